@@ -1,0 +1,226 @@
+"""Strict and lossless access to JSON text with built-in functions.
+
+On their own, Spark's JSON readers ignore trailing text, respell numbers (`2.50` becomes `2.5`)
+and, when reading text, cannot tell `3` from `"3"` or JSON null from a missing key. Loading and
+type inference depend on all of these. So before `from_json` runs, one regular expression turns
+every scalar into a string whose padding tells its kind. A value in that form is a *token*:
+
+    JSON             token
+    "three"          ' three'     a string: a space, then its text
+    2.50             '2.50 '      a number, true, false or null: as written, then a space
+    [1] or {...}     '["1 "]'     a container: compact JSON with tokens as its scalars
+    (missing key)    NULL
+
+The first half of this module reads documents into tokens; the second half reads tokens.
+"""
+
+from __future__ import annotations
+
+import secrets
+from collections.abc import Sequence
+
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+from tablewright.functions.sql import bind, literal
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_BARE_SCALAR = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null"
+_UP_TO_NEXT_SCALAR = rf'\G((?:[\s,\[\]{{}}]++|"{_STRING_BODY}"\s*+:)*+)'
+_NEXT_SCALAR = rf'{_UP_TO_NEXT_SCALAR}(?:"({_STRING_BODY})"|({_BARE_SCALAR})(?!\s*+:))'
+_NEXT_TOKEN = rf'{_UP_TO_NEXT_SCALAR}(?:(") ({_STRING_BODY}")|"([^ ]++) ")'
+
+_WHITE_SPACE = r"' \t\n\r'"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'malformed')"
+)
+# Random, so that no document can imitate the end marker that `_parse` puts behind it.
+_MARKER = "m" + secrets.token_hex(5)
+_TEXT = StringType()
+
+
+def _tokenize(document: str) -> str:
+    return f"""regexp_replace({document}, {literal(_NEXT_SCALAR)}, '$1"$3 $2"')"""
+
+
+def _parse(document: str, value_type: DataType) -> str:
+    """`document` as `value_type`, or NULL unless it is exactly one standard JSON value.
+
+    The document is read as the first of two array elements. The second is an end marker, which
+    arrives in its place only if the document ended where it should.
+    """
+    if isinstance(value_type, ArrayType):
+        marker, marker_text = f'["{_MARKER}"]', "get({}, 0)"
+    elif isinstance(value_type, StringType):
+        marker, marker_text = f'"{_MARKER}"', "{}"
+    else:
+        marker, marker_text = f'{{"{_MARKER}":"{_MARKER}"}}', f"{{}}['{_MARKER}']"
+    schema = StructType().add(_MARKER, ArrayType(value_type)).add("malformed", _TEXT)
+    wrapped = f"""concat('{{"{_MARKER}":[', {document}, ',{marker}]}}')"""
+    found = marker_text.format(f"get(parsed.{_MARKER}, 1)")
+    return bind(
+        "parsed",
+        f"from_json({wrapped}, {literal(schema.json())}, {_STRICT})",
+        f"IF(parsed.malformed IS NULL AND {found} = '{_MARKER}', parsed.{_MARKER}[0], NULL)",
+    )
+
+
+def _first_character(document: str) -> str:
+    return f"left(trim(LEADING {_WHITE_SPACE} FROM {document}), 1)"
+
+
+def _if_opens_with(character: str, document: str, value: str) -> str:
+    """Skip documents of another kind, which `from_json` would reject with a costly exception."""
+    return f"IF({_first_character(document)} = '{character}', {value}, NULL)"
+
+
+def is_json(document: str) -> str:
+    """Whether the text is exactly one standard JSON value."""
+    return (
+        f"IF({_first_character(document)} = '{{',"
+        f" {_parse(document, StructType().add(_MARKER, _TEXT))} IS NOT NULL,"
+        f" {_parse(_tokenize(document), _TEXT)} IS NOT NULL)"
+    )
+
+
+def document_kind(document: str) -> str:
+    """'object', 'array', 'string', 'boolean', 'null' or 'number', for valid JSON text."""
+    return (
+        f"CASE {_first_character(document)} WHEN '{{' THEN 'object' WHEN '[' THEN 'array'"
+        " WHEN '\"' THEN 'string' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'"
+        " WHEN 'n' THEN 'null' ELSE 'number' END"
+    )
+
+
+def object_keys(document: str) -> str:
+    """The distinct top-level keys in code point order, or NULL unless the text is an object."""
+    keys = f"sort_array(array_distinct(map_keys({_parse(document, MapType(_TEXT, _TEXT))})))"
+    return _if_opens_with("{", document, keys)
+
+
+def object_members(document: str) -> str:
+    """A map from each top-level key to its token, or NULL unless the text is an object.
+
+    Of repeated keys the last one counts.
+    """
+    last_of_each_key = bind(
+        "backwards",
+        "reverse(map_keys(written))",
+        "map_from_entries(filter(reverse(map_entries(written)),"
+        " (entry, i) -> array_position(backwards, entry.key) = i + 1))",
+    )
+    members = bind(
+        "written",
+        _parse(_tokenize(document), MapType(_TEXT, _TEXT)),
+        f"IF(size(array_distinct(map_keys(written))) < size(written), {last_of_each_key}, written)",
+    )
+    return _if_opens_with("{", document, members)
+
+
+def object_struct(document: str, schema: StructType) -> str:
+    """An object read as a (nested) struct of tokens, or NULL if it does not have that form."""
+    marked = StructType([*schema.fields, StructField(_MARKER, _TEXT)])
+    return _if_opens_with("{", document, _parse(_tokenize(document), marked))
+
+
+def object_tokens(document: str, keys: Sequence[str]) -> str:
+    """The tokens of distinct `keys` as an array in that order, or NULL for a non-object.
+
+    The parser skips all other members. Fields are renamed by position, because keys are
+    case-sensitive and struct fields are not.
+    """
+    picked = object_struct(document, StructType([StructField(key, _TEXT) for key in keys]))
+    names = [f"k{position}" for position in range(len(keys))]
+    renamed = ", ".join(f"{name}: string" for name in [*names, _MARKER])
+    tokens = ", ".join(f"picked.{name}" for name in names)
+    return bind(
+        "picked",
+        f"CAST({picked} AS struct<{renamed}>)",
+        f"IF(picked IS NULL, NULL, CAST(array({tokens}) AS array<string>))",
+    )
+
+
+def array_tokens(document: str) -> str:
+    """The tokens of an array's elements, or NULL unless the text is an array."""
+    return _if_opens_with("[", document, _parse(_tokenize(document), ArrayType(_TEXT)))
+
+
+def bare_names(document: str) -> str:
+    """The strings directly inside an array, or a lone string; otherwise an empty array.
+
+    Key tests treat these like the keys of an object, so `["email"]` has the key `email`.
+    """
+    lone = _if_opens_with('"', document, _parse(_tokenize(document), _TEXT))
+    tokens = f"coalesce({array_tokens(document)}, array({lone}))"
+    return f"transform(filter({tokens}, item -> {is_string('item')}), item -> substr(item, 2))"
+
+
+def is_string(token: str) -> str:
+    """Whether the token is a JSON string."""
+    return f"startswith({token}, ' ')"
+
+
+def is_object(token: str) -> str:
+    """Whether the token is an object. `from_json` reads its members as tokens in turn."""
+    return f"startswith({token}, '{{')"
+
+
+def is_array(token: str) -> str:
+    """Whether the token is an array. `from_json` reads its elements as tokens in turn."""
+    return f"startswith({token}, '[')"
+
+
+def is_container(token: str) -> str:
+    """Whether the token is an array or an object."""
+    return f"({is_array(token)} OR {is_object(token)})"
+
+
+def is_empty_string(token: str) -> str:
+    """Whether the token is the string ''."""
+    return f"({token} = ' ')"
+
+
+def is_filled(token: str) -> str:
+    """Whether the token carries a value, that is, neither JSON null nor ''."""
+    return f"({token} NOT IN (' ', 'null '))"
+
+
+def json_type(token: str) -> str:
+    """The token's JSON type. Numbers with a fraction or exponent are 'decimal', even `2.0`."""
+    return (
+        f"CASE WHEN {is_string(token)} THEN 'string' WHEN {is_array(token)} THEN 'array'"
+        f" WHEN {is_object(token)} THEN 'object' WHEN {token} = 'null ' THEN 'null'"
+        f" WHEN {token} IN ('true ', 'false ') THEN 'boolean'"
+        f" WHEN contains({token}, '.') OR contains({token}, 'e') OR contains({token}, 'E')"
+        f" THEN 'decimal' WHEN {token} IS NOT NULL THEN 'integer' END"
+    )
+
+
+def _compact_json(token: str) -> str:
+    return f"regexp_replace({token}, {literal(_NEXT_TOKEN)}, '$1$2$3$4')"
+
+
+def scalar_text(token: str) -> str:
+    """A string's content, or a number or boolean as written; NULL for everything else."""
+    return (
+        f"CASE WHEN {is_string(token)} THEN substr({token}, 2)"
+        f" WHEN endswith({token}, ' ') AND {token} <> 'null ' THEN rtrim({token}) END"
+    )
+
+
+def json_text(token: str) -> str:
+    """The token as text: like `scalar_text`, with compact JSON for arrays and objects."""
+    return f"IF({is_container(token)}, {_compact_json(token)}, {scalar_text(token)})"
+
+
+def json_value(token: str) -> str:
+    """The token as JSON. JSON null is 'null', so it stays distinct from a missing key."""
+    return (
+        f"CASE WHEN {is_string(token)} THEN {json_string(f'substr({token}, 2)')}"
+        f" WHEN {is_container(token)} THEN {_compact_json(token)} ELSE rtrim({token}) END"
+    )
+
+
+def json_string(text: str) -> str:
+    """Plain text quoted and escaped as a JSON string; NULL stays NULL."""
+    return f"IF({text} IS NULL, NULL, btrim(to_json(array({text})), '[]'))"

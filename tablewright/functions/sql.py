@@ -1,0 +1,56 @@
+"""Quoting and combining SQL expressions. Every name or key that comes from data passes here."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+
+def literal(text: str) -> str:
+    """A string literal. `$` is escaped so that Spark never expands `${...}` inside it."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def identifier(name: str) -> str:
+    """A column name, safe for reserved words, dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string_array(texts: Iterable[str]) -> str:
+    """An `array<string>` literal, typed even when empty."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
+def is_in(value: str, texts: Iterable[str]) -> str:
+    """Whether `value` is one of `texts`; false when there are none."""
+    options = ", ".join(map(literal, texts))
+    return f"({value} IN ({options}))" if options else "false"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """The disjunction of `conditions`; false when there are none."""
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """The conjunction of `conditions`; true when there are none."""
+    return f"({' AND '.join(conditions) or 'true'})"
+
+
+def count_true(conditions: Iterable[str]) -> str:
+    """How many of `conditions` hold."""
+    return f"({' + '.join(f'int({condition})' for condition in conditions) or '0'})"
+
+
+def bind(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once and let `body` use it as `name`, however often `body` mentions it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def once(value: str) -> str:
+    """A select item that is computed once per row.
+
+    Catalyst copies an ordinary column's expression into every filter it pushes down, which would
+    repeat a JSON parse. It pushes nothing through a generator, so a one-row generator is used.
+    """
+    return f"explode(array({value}))"

@@ -1,0 +1,47 @@
+"""Small text files in a folder on any file system that Spark is configured for."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's file system API, with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        entries = self._files.globStatus(self._child(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a new file appear whole. Returns False, replacing nothing, if the name is taken."""
+        draft = self._child(f".{name}.{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self.exists(name) and self._files.rename(draft, self._child(name)):
+            return True
+        self._files.delete(draft, False)
+        return False
