@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tablewright.discovery.shapes import is_record
+from tablewright.discovery.shapes import is_record, records_with_keys
 from tablewright.discovery.values import profile_classes
 from tablewright.functions.names import name_stem, name_words
 from tablewright.functions.sql import is_in, literal
@@ -94,7 +94,7 @@ def discover_entities(rows: DataFrame) -> Entities:
 
 def label_records(rows: DataFrame, entities: Entities) -> DataFrame:
     """The `stem` and `entity` of each record; the entity is NULL for a rare stem."""
-    records = with_stem(with_keys(rows).where(is_record("keys")))
+    records = with_stem(records_with_keys(rows))
     lookup = broadcast_if_small(entities.stems.select("stem", "entity"))
     return records.join(lookup, "stem", "left").select("id", "stem", "entity")
 

@@ -17,6 +17,11 @@ def is_record(keys: str) -> str:
     return f"(size({keys}) > 0 AND NOT array_contains({keys}, '{RAW_KEY}'))"
 
 
+def records_with_keys(rows: DataFrame) -> DataFrame:
+    """The buffer rows that are records, with their sorted `keys`."""
+    return with_keys(rows).where(is_record("keys"))
+
+
 def count_shapes(rows: DataFrame) -> DataFrame:
     """Each distinct shape with its frequency, an example and when it was seen."""
     return aggregate(
@@ -67,7 +72,7 @@ def cluster_by_shape(rows: DataFrame, min_key_rows: int = 10, percent: int = 70)
     Keys in fewer than `min_key_rows` records are ignored. Two records are linked if the keys they
     share are at least `percent` of the keys either has.
     """
-    records = with_keys(rows).where(is_record("keys")).select("id", "keys")
+    records = records_with_keys(rows).select("id", "keys")
     shapes = materialize(aggregate(records, ["keys"], shape_id="min(id)", n="count(*)"))
     memberships = shapes.selectExpr("shape_id", "n", "explode(keys) AS key")
     common = aggregate(memberships, ["key"], total="sum(n)").where(f"total >= {min_key_rows:d}")

@@ -76,11 +76,7 @@ def _if_opens_with(character: str, document: str, value: str) -> str:
 
 def is_json(document: str) -> str:
     """Whether the text is exactly one standard JSON value."""
-    return (
-        f"IF({_first_character(document)} = '{{',"
-        f" {_parse(document, StructType().add(_MARKER, _TEXT))} IS NOT NULL,"
-        f" {_parse(_tokenize(document), _TEXT)} IS NOT NULL)"
-    )
+    return f"({_parse(_tokenize(document), _TEXT)} IS NOT NULL)"
 
 
 def document_kind(document: str) -> str:
@@ -92,10 +88,14 @@ def document_kind(document: str) -> str:
     )
 
 
+def written_keys(document: str) -> str:
+    """The top-level keys as written, repeats included, or NULL unless the text is an object."""
+    return _if_opens_with("{", document, f"map_keys({_parse(document, MapType(_TEXT, _TEXT))})")
+
+
 def object_keys(document: str) -> str:
     """The distinct top-level keys in code point order, or NULL unless the text is an object."""
-    keys = f"sort_array(array_distinct(map_keys({_parse(document, MapType(_TEXT, _TEXT))})))"
-    return _if_opens_with("{", document, keys)
+    return f"sort_array(array_distinct({written_keys(document)}))"
 
 
 def object_members(document: str) -> str:
@@ -106,8 +106,8 @@ def object_members(document: str) -> str:
     last_of_each_key = bind(
         "backwards",
         "reverse(map_keys(written))",
-        "map_from_entries(filter(reverse(map_entries(written)),"
-        " (entry, i) -> array_position(backwards, entry.key) = i + 1))",
+        "map_from_entries(filter(map_entries(written),"
+        " (entry, i) -> array_position(backwards, entry.key) = size(backwards) - i))",
     )
     members = bind(
         "written",
@@ -117,6 +117,13 @@ def object_members(document: str) -> str:
     return _if_opens_with("{", document, members)
 
 
+def without_repeated_keys(document: str) -> str:
+    """An object rewritten with only the last member of each top-level key."""
+    member = f"concat({json_string('member.key')}, ':', {json_value('member.value')})"
+    members = f"transform(map_entries({object_members(document)}), member -> {member})"
+    return f"concat('{{', array_join({members}, ','), '}}')"
+
+
 def object_struct(document: str, schema: StructType) -> str:
     """An object read as a (nested) struct of tokens, or NULL if it does not have that form."""
     marked = StructType([*schema.fields, StructField(_MARKER, _TEXT)])

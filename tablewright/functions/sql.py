@@ -12,8 +12,9 @@ def literal(text: str) -> str:
 
 
 def identifier(name: str) -> str:
-    """A column name, safe for reserved words, dots and backticks."""
-    return "`" + name.replace("`", "``") + "`"
+    """A column name, safe for reserved words, dots, backticks and `${...}`."""
+    quoted = "`" + name.replace("`", "``") + "`"
+    return f"IDENTIFIER({literal(quoted)})" if "${" in name else quoted
 
 
 def string_array(texts: Iterable[str]) -> str:

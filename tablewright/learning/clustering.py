@@ -12,9 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.discovery.shapes import is_record
 from tablewright.functions.sql import bind, string_array
-from tablewright.operators.fields import with_keys
 from tablewright.runtime import aggregate, materialize, small_frame
 
 _SEED_SHAPES = 400
@@ -33,9 +31,8 @@ class Clustering:
         """SQL for the number of the cluster whose centre is most similar to an array of keys."""
         return _nearest(self.centres[:-1], keys)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """The records among buffer rows, with their `keys` and `cluster_no`."""
-        records = with_keys(rows).where(is_record("keys"))
+    def assign(self, records: DataFrame) -> DataFrame:
+        """Add the `cluster_no` to rows that have `keys`."""
         return records.selectExpr("*", f"{self.cluster_no('keys')} AS cluster_no")
 
     def describe(self, spark: SparkSession) -> DataFrame:
@@ -45,9 +42,9 @@ class Clustering:
         return small_frame(spark, rows, "cluster_no int, row_count bigint, typical_keys array<string>")
 
 
-def fit_clusters(rows: DataFrame, max_clusters: int = 16) -> Clustering:
-    """Divide the records among buffer rows into at most `max_clusters` clusters."""
-    shapes = materialize(aggregate(with_keys(rows).where(is_record("keys")), ["keys"], n="count(*)"))
+def fit_clusters(records: DataFrame, max_clusters: int = 16) -> Clustering:
+    """Divide records into at most `max_clusters` clusters, given their `keys` and a count `n`."""
+    shapes = materialize(aggregate(records, ["keys"], n="sum(n)"))
     centres = _seeds(shapes, max_clusters - 1)
     for passes in range(1, _MAX_PASSES + 1):
         moved, sizes = _recentre(shapes, centres)

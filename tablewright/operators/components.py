@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from tablewright.runtime import aggregate, materialize, small_frame
 
+Node = TypeVar("Node")
+
 MAX_COLLECTED_EDGES = 100_000
 
 
@@ -33,7 +36,7 @@ def connected_components(edges: DataFrame, max_collected: int = MAX_COLLECTED_ED
             moved = edges.join(leaders.withColumnRenamed("node", end), end)
             edges = moved.selectExpr(f"leader AS {end}", other)
 
-    roots = _union_find(zip(remaining["a"].to_pylist(), remaining["b"].to_pylist()))
+    roots = union_find(zip(remaining["a"].to_pylist(), remaining["b"].to_pylist()))
     labels = small_frame(edges.sparkSession, roots.items(), "node bigint, component bigint")
     for leaders in reversed(merges):
         merged = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
@@ -47,10 +50,11 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return aggregate(offers, ["node"], leader=f"min_by(offer, xxhash64(offer, {seed}))")
 
 
-def _union_find(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
-    parents: dict[int, int] = {}
+def union_find(edges: Iterable[tuple[Node, Node]]) -> dict[Node, Node]:
+    """The lowest connected node for each node of a graph that fits in memory."""
+    parents: dict[Node, Node] = {}
 
-    def root(node: int) -> int:
+    def root(node: Node) -> Node:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]

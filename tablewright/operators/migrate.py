@@ -16,10 +16,10 @@ from tablewright.plans.design import (
     INTEGER,
     JSON,
     LINEAGE,
-    TEXT,
     ColumnDesign,
     TableDesign,
     column_types,
+    common_type,
 )
 from tablewright.runtime import aggregate
 
@@ -135,10 +135,7 @@ def covering(design: TableDesign, actual: StructType | None) -> TableDesign:
     columns = []
     for name, kind in column_types(actual).items():
         column = designed.get(name, ColumnDesign(name, kind, ()))
-        if column.type != kind:
-            both_integers = {column.type, kind} == {INTEGER, BIGINT}
-            column = replace(column, type=BIGINT if both_integers else TEXT)
-        columns.append(column)
+        columns.append(replace(column, type=common_type([column.type, kind])))
     return design.with_columns(*columns)
 
 

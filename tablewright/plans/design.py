@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from enum import Enum
-from itertools import groupby
+from itertools import count, groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -46,6 +47,20 @@ def column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field_type(field) for field in schema if field.name not in LINEAGE}
 
 
+def common_type(types: Iterable[str]) -> str:
+    """The narrowest type that holds the values of all the given types."""
+    distinct = set(types)
+    if distinct == {INTEGER, BIGINT}:
+        return BIGINT
+    return distinct.pop() if len(distinct) == 1 else TEXT
+
+
+def free_name(base: str, taken: Collection[str]) -> str:
+    """`base`, or if that is taken the first of `base__2`, `base__3` and so on that is not."""
+    names = (base if rank == 1 else f"{base}__{rank}" for rank in count(1))
+    return next(name for name in names if name not in taken)
+
+
 @dataclass(frozen=True)
 class ColumnDesign:
     """A column and the top-level payload keys that feed it, best first.
@@ -90,7 +105,7 @@ class TableDesign:
 
     def __post_init__(self) -> None:
         uses = Counter(name.lower() for name in self.schema.names)
-        if clashes := sorted(name for name, count in uses.items() if count > 1):
+        if clashes := sorted(name for name, times in uses.items() if times > 1):
             raise ValueError(f"table {self.entity!r} repeats column names: {clashes}")
 
     @property

@@ -4,3 +4,25 @@ They never change that folder. A query that runs a job does so in a new trial wa
 `spark.checkpoint.dir` and returns what it reads back from there. Some queries have a DuckDB twin
 of the same name in `sql/`, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{m.name}") for m in iter_modules(__path__) if not m.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

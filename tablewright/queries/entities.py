@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.discovery import entities
+from tablewright.discovery.shapes import records_with_keys
 from tablewright.discovery.values import scalar_values
 from tablewright.functions.sql import is_in
 from tablewright.learning.classifier import agreed_labels, train_classifier
 from tablewright.learning.clustering import fit_clusters
+from tablewright.learning.designer import draft_schema
 from tablewright.learning.matcher import learn_columns, suggest_columns
 from tablewright.operators.buffer import waiting
 from tablewright.operators.fields import explode_fields
@@ -62,12 +64,12 @@ def entity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the records by their payloads alone. The label is shown only for comparison."""
     data = Dataset(spark, data_dir)
-    rows = waiting(data.buffer())
-    clustering = fit_clusters(rows)
+    records = records_with_keys(waiting(data.buffer()))
+    clustering = fit_clusters(records.selectExpr("keys", "1 AS n"))
     change = data.trial_warehouse(buffer=False, live=False).begin()
     change.replace(CLUSTER_PROFILES, clustering.describe(spark).coalesce(1))
     change.commit("fit_clusters", sizes=clustering.sizes)
-    labelled = clustering.assign(rows).join(agreed_labels(data.labels()), "id", "left")
+    labelled = clustering.assign(records).join(agreed_labels(data.labels()), "id", "left")
     return labelled.select("id", "cluster_no", "label")
 
 
@@ -84,3 +86,9 @@ def column_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
         "suggested_column",
         "confidence",
     )
+
+
+def schema_design_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draft of normalised tables for the waiting records, with merged fields and descriptions."""
+    data = Dataset(spark, data_dir)
+    return draft_schema(waiting(data.buffer()), data.live_tables())

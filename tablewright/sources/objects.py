@@ -26,26 +26,28 @@ _BYTES_PER_BATCH = 32 * 1024 * 1024
 def parse_payloads(objects: DataFrame) -> DataFrame:
     """Add the JSON payload that each object's `content` stands for.
 
-    Content that is one JSON value in UTF-8 is its own payload. Anything else is decoded with
-    replacement characters and kept as `{"_raw": text}`, so no upload is ever refused.
+    Content that is one JSON value in UTF-8 is its own payload. Readers disagree on repeated keys,
+    so only the last of each is stored. Anything else is decoded with replacement characters and
+    kept as `{"_raw": text}`, so no upload is ever refused.
 
     Adds `size_bytes`, `is_json`, `raw_text`, `raw_payload`, `payload_type` and `member_count`.
     """
     body = f"string(IF(substr(content, 1, 3) = {_BYTE_ORDER_MARK}, substr(content, 4), content))"
-    is_json = once(f"is_valid_utf8({body}) AND {js.is_json(body)}")
+    is_json = f"is_valid_utf8({body}) AND (_keys IS NOT NULL OR {js.is_json(body)})"
+    payload = f"""CASE WHEN NOT is_json THEN to_json(named_struct('{RAW_KEY}', raw_text))
+                       WHEN size(array_distinct(_keys)) < size(_keys) THEN {js.without_repeated_keys(body)}
+                       ELSE {body} END"""
+    members = f"coalesce(array_distinct(_keys), {js.array_tokens(body)})"
     return (
-        objects.selectExpr("*", f"{is_json} AS is_json")
+        objects.selectExpr("*", f"{once(js.written_keys(body))} AS _keys")
+        .selectExpr("*", f"{once(is_json)} AS is_json")
         .selectExpr("*", "IF(is_json, NULL, make_valid_utf8(string(content))) AS raw_text")
         .selectExpr(
-            "*",
+            "* EXCEPT (_keys)",
             "bigint(length(content)) AS size_bytes",
-            f"IF(is_json, {body}, to_json(named_struct('{RAW_KEY}', raw_text))) AS raw_payload",
-        )
-        .selectExpr(
-            "*",
-            f"{js.document_kind('raw_payload')} AS payload_type",
-            f"array_size(coalesce({js.object_keys('raw_payload')},"
-            f" {js.array_tokens('raw_payload')})) AS member_count",
+            f"{payload} AS raw_payload",
+            f"IF(is_json, {js.document_kind(body)}, 'object') AS payload_type",
+            f"IF(is_json, array_size({members}), 1) AS member_count",
         )
     )
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +25,7 @@ from tablewright.plans.design import (
     ColumnDesign,
     TableDesign,
     column_types,
+    free_name,
 )
 from tablewright.runtime import (
     aggregate,
@@ -136,7 +136,8 @@ class EvolvingTable:
         for key in sorted(frequent, key=lambda key: (key.field_key != key.base, key.field_key)):
             old = columns.get(key.field_key)
             if old is None or old.type != key.column_type:
-                name = old.name if old else _free_name(key.base, (c.name for c in columns.values()))
+                taken = {*LINEAGE, *(column.name for column in columns.values())}
+                name = old.name if old else free_name(key.base, taken)
                 columns[key.field_key] = ColumnDesign(name, key.column_type, (key.field_key,))
                 changes.append((batch_id, key.field_key, name, old and old.type, key.column_type))
                 first_batch = min(first_batch, key.first_batch)
@@ -188,9 +189,3 @@ class EvolvingTable:
         kept = {part: start for part, start in first_batches.items() if start < first}
         change.notes[self._first_batches_note] = kept | {written: first}
         change.tables[self.name] = Table(design.schema, (*kept, written))
-
-
-def _free_name(base: str, used: Iterable[str]) -> str:
-    taken = {*LINEAGE, *used}
-    names = (base if rank == 1 else f"{base}__{rank}" for rank in count(1))
-    return next(name for name in names if name not in taken)
