@@ -79,11 +79,7 @@ def discover_entities(rows: DataFrame) -> Entities:
             keys=f"sort_array(collect_list({core_key}))",
         )
     )
-    distinct_cores = materialize(
-        aggregate(cores, ["keys"], largest="min(struct(-stem_rows AS rank, stem))").selectExpr(
-            "*", "monotonically_increasing_id() AS node"
-        )
-    )
+    distinct_cores = aggregate(cores, ["keys"], largest="min(struct(-stem_rows AS rank, stem))")
     grouped = group_sets(distinct_cores, Containment(SHARED_KEY_PERCENT))
     names = aggregate(grouped, ["component"], entity="min(largest).stem")
     stems = cores.join(grouped.join(names, "component"), "keys").selectExpr(

@@ -9,12 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.discovery.entities import (
-    discover_entities,
-    match_live_tables,
-    record_fields,
-    with_stem,
-)
+from tablewright.discovery.entities import discover_entities, match_live_tables, record_fields, with_stem
 from tablewright.discovery.keys import inferred_type, name_columns, type_evidence
 from tablewright.discovery.shapes import is_record
 from tablewright.functions import json_values as js
@@ -32,13 +27,7 @@ from tablewright.plans.design import (
     column_types,
     field_type,
 )
-from tablewright.runtime import (
-    aggregate,
-    broadcast_if_small,
-    collect_bounded,
-    materialize,
-    small_frame,
-)
+from tablewright.runtime import aggregate, broadcast_if_small, collect_bounded, materialize, small_frame
 
 NEW_COLUMN_PERCENT = 1
 

@@ -83,9 +83,9 @@ def cluster_by_shape(rows: DataFrame, min_key_rows: int = 10, percent: int = 70)
             keys="sort_array(collect_list(key))",
         )
     )
-    sets = materialize(aggregate(reduced, ["keys"], node="min(shape_id)", n="sum(n)"))
+    sets = aggregate(reduced, ["keys"], first_id="min(shape_id)", n="sum(n)")
     grouped = group_sets(sets, Jaccard(percent))
-    clusters = aggregate(grouped, ["component"], cluster_id="min(node)", cluster_rows="sum(n)")
+    clusters = aggregate(grouped, ["component"], cluster_id="min(first_id)", cluster_rows="sum(n)")
     cluster_of_shape = materialize(
         reduced.join(grouped.select("keys", "component"), "keys")
         .join(clusters, "component")

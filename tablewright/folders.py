@@ -1,8 +1,10 @@
-"""Small text files in a folder on any file system that Spark is configured for."""
+"""Folders and small text files on any file system that Spark is configured for."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,15 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @contextmanager
+    def temporary_path(self) -> Iterator[str]:
+        """An unused path in this folder. What the block writes there is removed when it ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

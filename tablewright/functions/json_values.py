@@ -21,11 +21,14 @@ from collections.abc import Sequence
 
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from tablewright.functions.sql import bind, literal
+from tablewright.functions.sql import bind, literal, string_array
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_PUNCTUATION = r"[ \t\r\n,\[\]{}]*+"
+# The look-behind only saves time: a string that follows a colon need not be tried as a key.
+_KEY = rf'(?<!: )"{_STRING_BODY}"\s*+:'
 _BARE_SCALAR = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null"
-_UP_TO_NEXT_SCALAR = rf'\G((?:[\s,\[\]{{}}]++|"{_STRING_BODY}"\s*+:)*+)'
+_UP_TO_NEXT_SCALAR = rf"\G({_PUNCTUATION}(?:{_KEY}{_PUNCTUATION})*+)"
 _NEXT_SCALAR = rf'{_UP_TO_NEXT_SCALAR}(?:"({_STRING_BODY})"|({_BARE_SCALAR})(?!\s*+:))'
 _NEXT_TOKEN = rf'{_UP_TO_NEXT_SCALAR}(?:(") ({_STRING_BODY}")|"([^ ]++) ")'
 
@@ -152,14 +155,11 @@ def array_tokens(document: str) -> str:
     return _if_opens_with("[", document, _parse(_tokenize(document), ArrayType(_TEXT)))
 
 
-def bare_names(document: str) -> str:
-    """The strings directly inside an array, or a lone string; otherwise an empty array.
-
-    Key tests treat these like the keys of an object, so `["email"]` has the key `email`.
-    """
+def names_any(document: str, names: Sequence[str]) -> str:
+    """Whether the text is one of the names as a JSON string, or an array that directly holds one."""
     lone = _if_opens_with('"', document, _parse(_tokenize(document), _TEXT))
     tokens = f"coalesce({array_tokens(document)}, array({lone}))"
-    return f"transform(filter({tokens}, item -> {is_string('item')}), item -> substr(item, 2))"
+    return f"(arrays_overlap({tokens}, {string_array(' ' + name for name in names)}) IS true)"
 
 
 def is_string(token: str) -> str:
@@ -217,7 +217,7 @@ def scalar_text(token: str) -> str:
 
 def json_text(token: str) -> str:
     """The token as text: like `scalar_text`, with compact JSON for arrays and objects."""
-    return f"IF({is_container(token)}, {_compact_json(token)}, {scalar_text(token)})"
+    return f"coalesce({scalar_text(token)}, IF({is_container(token)}, {_compact_json(token)}, NULL))"
 
 
 def json_value(token: str) -> str:

@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.sql import all_of, any_of, count_true, identifier
 from tablewright.jobs import steps
-from tablewright.operators.buffer import (
-    ACCEPTED,
-    DEFAULT_THRESHOLD,
-    PENDING,
-    REJECTED,
-    settle,
-    with_status,
-)
+from tablewright.operators.buffer import ACCEPTED, DEFAULT_THRESHOLD, PENDING, REJECTED, settle, with_status
 from tablewright.operators.extract import Extraction, extract
 from tablewright.operators.numbering import number_rows
 from tablewright.plans.design import TableDesign
@@ -43,14 +36,15 @@ def run_batches(
     for design in designs:
         steps.start_proposal(change, design)
     buffer = steps.read_buffer(change)
-    with _judge_batches(extract(with_status(buffer, PENDING), designs), size).cached() as judged:
-        change.replace(BATCH_REPORTS, _report(judged))
+    with _judge_batches(extract(with_status(buffer, PENDING), designs), size).stashed() as (judged, _):
         writes = [
             partial(change.append, PROPOSED_PREFIX + target.entity, judged.rows(target))
             for target in judged.targets
         ]
         settled = settle(buffer, judged.frame.select("id", "is_accepted"))
-        in_parallel(warehouse.spark, [*writes, partial(change.replace, BUFFER, settled)])
+        writes.append(partial(change.replace, BUFFER, settled))
+        writes.append(partial(change.replace, BATCH_REPORTS, _report(judged)))
+        in_parallel(warehouse.spark, writes)
     return change.commit("run_batches", size=size).read(BATCH_REPORTS)
 
 

@@ -98,14 +98,13 @@ def claim_pending(warehouse: Warehouse) -> int:
     cycle_id = next_cycle_id(change)
     if _OPEN_CYCLE in change.notes:
         return cycle_id
-    buffer = steps.read_buffer(change)
-    claims = waiting(buffer).selectExpr(
+    claims = waiting(change.read(steps.stored_buffer(change))).selectExpr(
         "id", "bucket", "object_name", f"status = '{PENDING}' AS newly_claimed"
     )
     in_parallel(
         warehouse.spark,
         [
-            partial(change.replace, layout.BUFFER, claim(buffer)),
+            partial(change.replace, layout.BUFFER, claim(steps.read_buffer(change))),
             partial(change.append, layout.CYCLE_CLAIMS, _for_cycle(claims, cycle_id)),
         ],
     )
@@ -133,8 +132,7 @@ def load_and_settle(warehouse: Warehouse, cycle_id: int, proposal: Proposal) ->
 
     buffer = steps.read_buffer(change)
     claimed = proposal.assign(with_status(buffer, PROCESSING))
-    with extract(claimed, proposal.designs).cached() as extraction:
-        tally = extraction.tally()
+    with extract(claimed, proposal.designs).stashed() as (extraction, tally):
         rejected = set_status(extraction.rejected().frame.select(*buffer.columns), REJECTED)
         settled = without_status(buffer, PROCESSING).unionByName(rejected)
         verdicts = _for_cycle(extraction.verdicts(), cycle_id)
@@ -257,11 +255,12 @@ def _close(change: Change, cycle_id: int) -> None:
 
 
 def _report(snapshot: Snapshot, status: str, loads: Sequence[TableLoad], tally: Tally) -> DataFrame:
-    tables = [table for load in loads for table in (load.before, load.added)]
-    buffer_rows, *counts = snapshot.count_rows([steps.stored_buffer(snapshot), *tables])
+    sizes = in_parallel(snapshot.spark, [partial(snapshot.count_rows, load.before) for load in loads])
+    buffer_rows = snapshot.count_rows(steps.stored_buffer(snapshot))
     totals = (tally.rows, tally.accepted_rows, tally.rows - tally.accepted_rows, buffer_rows, status)
     lines = []
-    for load, before, added in zip(loads, counts[::2], counts[1::2]):
+    for load, before in zip(loads, sizes):
+        added = snapshot.count_rows(load.added)
         conflicts = tally.accepted.get(load.entity, 0) - added
         lines.append((load.entity, before, added, conflicts, before + added, *totals))
     return small_frame(snapshot.spark, lines, _REPORT)

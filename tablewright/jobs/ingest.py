@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tablewright.jobs.steps import current_tables, stored_buffer
 from tablewright.operators.buffer import PENDING
 from tablewright.operators.numbering import number_rows, unique_numbers
-from tablewright.runtime import cached, in_parallel, union_all
+from tablewright.runtime import in_parallel, observed, stashed, union_all
 from tablewright.sources.layout import BUFFER, INVALID_ENVELOPES, MISSING_OBJECTS, STAGED_OBJECTS
 from tablewright.sources.notifications import announced_objects, decode_deliveries, invalid_envelopes
 from tablewright.sources.objects import parse_payloads, scan_objects
@@ -40,7 +40,7 @@ def ingest_notified(warehouse: Warehouse, envelopes: DataFrame, objects: DataFra
     are neither stored nor staged earlier in `missing_objects`.
     """
     change = warehouse.begin()
-    with cached(decode_deliveries(envelopes)) as deliveries:
+    with stashed(decode_deliveries(envelopes)) as deliveries:
         announced = number_rows(announced_objects(deliveries), ["first_delivery_id"], "position")
         missing = announced.join(objects, _FILE, "left_anti").drop("position")
         if STAGED_OBJECTS in change.tables:
@@ -53,7 +53,7 @@ def ingest_notified(warehouse: Warehouse, envelopes: DataFrame, objects: DataFra
                 partial(change.replace, MISSING_OBJECTS, missing),
             ],
         )
-    counts = dict(zip(("staged", "invalid", "missing"), change.count_rows([added, *problems])))
+    counts = dict(zip(("staged", "invalid", "missing"), map(change.count_rows, [added, *problems])))
     return change.commit("ingest_notified", **counts).read(added)
 
 
@@ -69,12 +69,11 @@ def _stage(change: Change, objects: DataFrame) -> Table:
     rows = parse_payloads(objects).selectExpr(
         "*", f"{last_id:d} + position AS id", f"'{PENDING}' AS status"
     )
-    written = change.write(rows.select(*buffer.schema.names, "updated_at"))
+    rows, ids = observed(rows.select(*buffer.schema.names, "updated_at"), highest="max(id)")
+    written = change.write(rows)
     change.tables[BUFFER] = buffer.plus(written)
-
-    stored = change.read(written)
-    change.append(STAGED_OBJECTS, stored.select("id", *_UPLOAD))
-    change.notes[_LAST_ID] = stored.selectExpr("max(id)").collect()[0][0] or last_id
+    change.append(STAGED_OBJECTS, change.read(written).select("id", *_UPLOAD))
+    change.notes[_LAST_ID] = ids.get["highest"] or last_id
     return Table(buffer.schema, written.parts)
 
 

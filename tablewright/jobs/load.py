@@ -8,19 +8,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tablewright.functions.sql import identifier, literal
+from tablewright.functions.sql import identifier
 from tablewright.jobs import steps
 from tablewright.jobs.steps import TableLoad
 from tablewright.operators import migrate
 from tablewright.operators.buffer import waiting
 from tablewright.operators.extract import Extraction, Tally, Target, extract
 from tablewright.plans.design import TableDesign, column_types
-from tablewright.runtime import in_parallel, union_all
+from tablewright.runtime import in_parallel, small_frame
 from tablewright.sources.layout import PROPOSED_PREFIX
 from tablewright.sources.warehouse import Change, Snapshot, Warehouse
 
 TableWriter = Callable[[Change, Extraction, Tally, Target], TableLoad]
 
+_REPORT = """table_name string, rows_before bigint, rows_affected bigint, bad_rows bigint,
+    repeated_ids bigint, rows_after bigint"""
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -36,20 +39,16 @@ class LoadResult:
 
     def report(self) -> DataFrame:
         """Per table: its size before and after, and the rows added, left out and repeated."""
-        return union_all(self._report_line(load) for load in self.loads)
-
-    def _report_line(self, load: TableLoad) -> DataFrame:
-        before, added = self.snapshot.read(load.before), self.snapshot.read(load.added)
-        known = migrate.loaded_ids(before, self.tally.id_range).selectExpr("*", "true AS is_repeat")
-        rows = added.join(known, "source_id", "left").selectExpr("true AS is_added", "is_repeat")
-        return rows.union(before.selectExpr("false", "false")).selectExpr(
-            f"{literal(PROPOSED_PREFIX + load.entity)} AS table_name",
-            "count_if(NOT is_added) AS rows_before",
-            "count_if(is_added) AS rows_affected",
-            f"bigint({self.tally.failed[load.entity]}) AS bad_rows",
-            "count_if(is_repeat) AS repeated_ids",
-            "count(*) AS rows_after",
-        )
+        spark = self.snapshot.spark
+        lines = in_parallel(spark, [partial(self._report_line, load) for load in self.loads])
+        return small_frame(spark, lines, _REPORT)
+
+    def _report_line(self, load: TableLoad) -> tuple:
+        before, added = self.snapshot.count_rows(load.before), self.snapshot.count_rows(load.added)
+        known = migrate.loaded_ids(self.snapshot.read(load.before), self.tally.id_range)
+        repeated = self.snapshot.read(load.added).join(known, "source_id", "left_semi").count()
+        bad = self.tally.failed[load.entity]
+        return PROPOSED_PREFIX + load.entity, before, added, bad, repeated, before + added
 
 
 def create_tables(warehouse: Warehouse, designs: Sequence[TableDesign]) -> Snapshot:
@@ -81,7 +80,7 @@ def insert_ignore(warehouse: Warehouse, design: TableDesign, keys: Sequence[str]
     change = warehouse.begin()
     writer = _appender(lambda rows, table: migrate.without_conflicts(rows, table, keys))
     (load,), tally = _load(change, [design], writer)
-    inserted = change.read(load.added).count()
+    inserted = change.count_rows(load.added)
     ignored = tally.accepted_rows - inserted
     return LoadResult(change.commit("insert_ignore", inserted=inserted, ignored=ignored), [load], tally)
 
@@ -117,8 +116,7 @@ def _load(
     change: Change, designs: Sequence[TableDesign], writer: TableWriter
 ) -> tuple[list[TableLoad], Tally]:
     """Parse the waiting rows once, then write all tables and their quarantines side by side."""
-    with extract(waiting(steps.read_buffer(change)), designs).cached() as extraction:
-        tally = extraction.tally()
+    with extract(waiting(steps.read_buffer(change)), designs).stashed() as (extraction, tally):
         writes = [
             partial(write, change, extraction, tally, target)
             for write in (writer, steps.quarantine_rows)

@@ -57,13 +57,12 @@ def rebuild_models(
         raise ValueError(f"there are no models for {sorted(unknown)}")
     chosen = [model for model in models if not select or model.entity in select]
     change = warehouse.begin()
-    with extract(with_status(read_buffer(change), *MODELLED), chosen).cached() as extraction:
-        tally = extraction.tally()
+    with extract(with_status(read_buffer(change), *MODELLED), chosen).stashed() as (extraction, tally):
         builds = [partial(_build, change, extraction, target) for target in extraction.targets]
         tables, errors = zip(*in_parallel(warehouse.spark, builds))
 
     report = []
-    for model, written, error in zip(chosen, change.count_rows(tables), errors):
+    for model, written, error in zip(chosen, map(change.count_rows, tables), errors):
         matched, bad = tally.routed[model.entity], tally.failed[model.entity]
         status = "FAILED" if bad or error else "SUCCESS"
         name = PROPOSED_PREFIX + model.entity
@@ -102,7 +101,7 @@ def run_sql_model(warehouse: Warehouse, name: str, sql: str) -> SqlResult:
     query = _escape_braces(sql.rstrip("; \t\r\n"))
     try:
         rows = warehouse.spark.sql(f"WITH {bindings} SELECT * FROM (\n{query}\n)", **frames)
-        row_count = change.read(change.replace(table, rows)).count()
+        row_count = change.count_rows(change.replace(table, rows))
     except _SPARK_ERRORS as error:
         log.error("could not build %s: %s", table, error)
         return SqlResult(table, error=str(error))

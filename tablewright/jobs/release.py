@@ -27,7 +27,7 @@ _SIZES = "table_name string, entity string, row_count bigint, total_rows bigint,
 def table_sizes(snapshot: Snapshot, prefixes: tuple[str, ...] = ("",)) -> DataFrame:
     """The row and column count of each table whose name starts with one of the prefixes."""
     tables = {name: table for name, table in snapshot.tables.items() if name.startswith(prefixes)}
-    counts = snapshot.count_rows(list(tables.values()))
+    counts = in_parallel(snapshot.spark, [partial(snapshot.count_rows, t) for t in tables.values()])
     rows = [(name, count, len(tables[name].schema)) for name, count in zip(tables, counts)]
     return small_frame(snapshot.spark, rows, "table_name string, row_count bigint, column_count int")
 
@@ -35,7 +35,7 @@ def table_sizes(snapshot: Snapshot, prefixes: tuple[str, ...] = ("",)) -> DataFr
 def live_table_sizes(snapshot: Snapshot) -> tuple[str, DataFrame]:
     """Whether the live set has anything to backfill, and one row with the size of each table."""
     live = snapshot.with_prefix(LIVE_PREFIX)
-    counts = snapshot.count_rows(list(live.values()))
+    counts = in_parallel(snapshot.spark, [partial(snapshot.count_rows, t) for t in live.values()])
     state = review.live_state(counts)
     rows = [(LIVE_PREFIX + e, e, count, sum(counts), state) for e, count in zip(live, counts)]
     return state, small_frame(snapshot.spark, rows, _SIZES)
@@ -98,10 +98,10 @@ def merge_release(warehouse: Warehouse, designs: Sequence[TableDesign]) -> list[
     release, cleanup = Change(start), Change(start)
     for entity in start.with_prefix(PROPOSED_PREFIX).keys() - {d.entity for d in designs}:
         del release.tables[PROPOSED_PREFIX + entity]
+    steps.backfill_proposals(release, designs)
+
     buffer = steps.read_buffer(start)
-    with extract(waiting(buffer), designs).cached() as extraction:
-        backfill = partial(steps.backfill_proposals, release, designs)
-        tally, _ = in_parallel(warehouse.spark, [extraction.tally, backfill])
+    with extract(waiting(buffer), designs).stashed() as (extraction, tally):
         writes = [
             partial(write, release, extraction, tally, target)
             for write in (steps.load_new_rows, steps.quarantine_rows)

@@ -15,13 +15,7 @@ from tablewright.operators.extract import Extraction, Tally, Target
 from tablewright.plans.design import TableDesign
 from tablewright.runtime import in_parallel, spread, union_all
 from tablewright.sources import schemas
-from tablewright.sources.layout import (
-    BACKFILL_MISFITS,
-    BUFFER,
-    LIVE_PREFIX,
-    PROPOSED_PREFIX,
-    QUARANTINE_PREFIX,
-)
+from tablewright.sources.layout import BACKFILL_MISFITS, BUFFER, LIVE_PREFIX, PROPOSED_PREFIX, QUARANTINE_PREFIX
 from tablewright.sources.warehouse import Change, Snapshot, Table
 
 # The note that lists entities whose proposed table was created empty and lacks the live rows.
@@ -113,12 +107,11 @@ def backfill_proposals(change: Change, designs: Sequence[TableDesign]) -> None:
 def _carry_over(change: Change, design: TableDesign, table: Table) -> Table:
     if migrate.only_widens(table.schema, design):
         return table
-    rows = change.read(table)
-    expected = rows.count()
+    expected = change.count_rows(table)
     if expected == 0:
         return Table(design.schema)
-    copy = change.write(migrate.backfill(rows, design))
-    if (copied := change.read(copy).count()) != expected:
+    copy = change.write(migrate.backfill(change.read(table), design))
+    if (copied := change.count_rows(copy)) != expected:
         raise RuntimeError(f"the backfill of {design.entity!r} has {copied} of {expected} rows")
     return copy
 

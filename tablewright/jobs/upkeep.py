@@ -9,15 +9,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.functions.sql import literal
 from tablewright.jobs.steps import read_buffer, stored_buffer
-from tablewright.operators.buffer import (
-    PENDING,
-    REJECTED,
-    decisions,
-    set_status,
-    settle,
-    with_status,
-    without_status,
-)
+from tablewright.operators.buffer import PENDING, REJECTED, decisions, set_status, settle, with_status, without_status
 from tablewright.operators.duplicates import deduplicated, fullest_rows
 from tablewright.operators.extract import OK, extract
 from tablewright.operators.order_lines import order_lines

@@ -26,16 +26,8 @@ from tablewright.learning.clustering import Clustering, fit_clusters
 from tablewright.learning.matcher import learn_columns, suggest_columns
 from tablewright.operators.components import union_find
 from tablewright.operators.fields import with_members
-from tablewright.plans.design import (
-    BIGINT,
-    INTEGER,
-    MAX_DESIGN_COLUMNS,
-    TEXT,
-    column_types,
-    common_type,
-    free_name,
-)
-from tablewright.runtime import aggregate, cached, collect_bounded, in_parallel, materialize, small_frame
+from tablewright.plans.design import BIGINT, INTEGER, MAX_DESIGN_COLUMNS, TEXT, column_types, common_type, free_name
+from tablewright.runtime import aggregate, collect_bounded, in_parallel, materialize, small_frame, stashed
 
 _MIN_CONFIDENCE = 0.7
 _MAX_TOGETHER_PERCENT = 5
@@ -61,7 +53,7 @@ def draft_schema(rows: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
 
     table_of_row = once(bind("keys", "map_keys(members)", table_of_keys))
     records = with_members(rows).where(is_record("map_keys(members)"))
-    with cached(records.selectExpr("members", f"{table_of_row} AS entity")) as parsed:
+    with stashed(records.selectExpr("members", f"{table_of_row} AS entity")) as parsed:
         fields = parsed.selectExpr("entity", "explode(members) AS (field_key, token)")
         keys = materialize(_profile(fields, ["entity", "field_key"], "field_key"))
         keys = keys.join(aggregate(shapes, ["entity"], total="sum(n)"), "entity")

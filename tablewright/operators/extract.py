@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tablewright.functions.sql import all_of, any_of, count_true, literal
 from tablewright.operators.buffer import ACCEPTED, REJECTED
 from tablewright.operators.fields import FieldPicker
 from tablewright.plans.design import ColumnDesign, TableDesign
-from tablewright.runtime import aggregate, cached
+from tablewright.runtime import aggregate, observed, stashed
 
 OK, UNROUTED, CAST_FAILED = "ok", "unrouted", "cast_failed"
 ASSIGNED_TABLE = "assigned_table"
@@ -113,10 +114,11 @@ class Extraction:
         return self.where(f"NOT {any_of(target.kept for target in self.targets)}")
 
     @contextmanager
-    def cached(self) -> Iterator[Extraction]:
-        """Keep the parsed rows while several tables are written from them."""
-        with cached(self.frame):
-            yield self
+    def stashed(self) -> Iterator[tuple[Extraction, Tally]]:
+        """Parse and count the rows in one pass, and keep them while tables are written from them."""
+        counted, counts = observed(self.frame, **self._measures())
+        with stashed(counted) as frame:
+            yield self.over(frame), self._to_tally(counts.get)
 
     @property
     def entities(self) -> str:
@@ -169,27 +171,30 @@ class Extraction:
 
     def tally(self) -> Tally:
         """Count rows overall and per table in one pass."""
+        return self._to_tally(aggregate(self.frame, **self._measures()).collect()[0].asDict())
 
+    def _measures(self) -> dict[str, str]:
         def per_table(conditions: Iterator[str]) -> str:
             return f"array({', '.join(f'count_if({condition})' for condition in conditions)})"
 
-        (counts,) = aggregate(
-            self.frame,
+        return dict(
             total="count(*)",
             accepted_total=f"count_if(reason = '{OK}')",
             id_range="array(min(id), max(id))",
             routed=per_table(t.routed for t in self.targets),
             failed=per_table(t.failed for t in self.targets),
             accepted=per_table(f"{t.routed} AND reason = '{OK}'" for t in self.targets),
-        ).collect()
+        )
+
+    def _to_tally(self, counts: dict[str, Any]) -> Tally:
         entities = [target.entity for target in self.targets]
         return Tally(
-            rows=counts.total,
-            accepted_rows=counts.accepted_total,
-            id_range=tuple(counts.id_range) if counts.total else None,
-            routed=dict(zip(entities, counts.routed)),
-            failed=dict(zip(entities, counts.failed)),
-            accepted=dict(zip(entities, counts.accepted)),
+            rows=counts["total"],
+            accepted_rows=counts["accepted_total"],
+            id_range=tuple(counts["id_range"]) if counts["total"] else None,
+            routed=dict(zip(entities, counts["routed"])),
+            failed=dict(zip(entities, counts["failed"])),
+            accepted=dict(zip(entities, counts["accepted"])),
         )
 
 
@@ -202,24 +207,18 @@ def extract(
     an `assigned_table` column, a row can only belong to the design of that name.
 
     The result keeps the buffer's columns. Unless `keep_payloads` is set, `raw_payload` is kept on
-    rejected rows only, which halves what a load has to cache.
+    rejected rows only, which halves what a load has to stash.
     """
     targets = tuple(Target(design, slot) for slot, design in enumerate(designs))
-    picker = FieldPicker(
-        (key for design in designs for key in (*design.source_keys, *(design.selector_keys or ()))),
-        bare_names=any(design.match_bare_names for design in designs),
-    )
-    is_assigned = ASSIGNED_TABLE in rows.columns
-    cells = [f"{picker.find(c)} AS {cell}" for t in targets for cell, c in t.cells.items()]
-    routed = [f"{_belongs(t, picker, is_assigned)} AS {t.routed}" for t in targets]
+    picker = FieldPicker(key for d in designs for key in (*d.source_keys, *(d.selector_keys or ())))
+    cells = {cell: picker.find(column) for t in targets for cell, column in t.cells.items()}
+    routed = {t.routed: _belongs(t.design, picker, ASSIGNED_TABLE in rows.columns) for t in targets}
     failed = [f"{t.routed} AND {any_of(t.integer_checks.values())} AS {t.failed}" for t in targets]
     reason = f"""CASE WHEN {any_of(t.failed for t in targets)} THEN '{CAST_FAILED}'
                       WHEN {any_of(t.routed for t in targets)} THEN '{OK}'
                       ELSE '{UNROUTED}' END"""
     frame = (
-        picker.attach(rows)
-        .selectExpr("*", *cells)
-        .selectExpr(f"* EXCEPT ({picker.COLUMN})", *routed)
+        picker.with_columns(rows, cells | routed)
         .selectExpr("*", *failed, f"{count_true(t.routed for t in targets)} AS entity_count")
         .selectExpr("*", f"{reason} AS reason")
     )
@@ -228,9 +227,8 @@ def extract(
     return Extraction(frame, targets)
 
 
-def _belongs(target: Target, picker: FieldPicker, is_assigned: bool) -> str:
-    design = target.design
-    conditions = [f"{cell} IS NOT NULL" for cell, column in target.cells.items() if column.required]
+def _belongs(design: TableDesign, picker: FieldPicker, is_assigned: bool) -> str:
+    conditions = [f"{picker.find(c)} IS NOT NULL" for c in design.columns if c.required]
     if design.selector_keys is not None:
         conditions.append(picker.has_any(design.selector_keys, bare_names=design.match_bare_names))
     if is_assigned:

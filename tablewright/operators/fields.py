@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,45 +16,49 @@ from tablewright.plans.design import JSON, ColumnDesign, Lookup
 class FieldPicker:
     """Reads a fixed set of keys from each payload and skips all other members.
 
-    `attach` adds the parsed keys as one column; the other methods return SQL over that column.
+    `with_columns` does the reading; the other methods return the SQL to pass to it.
     """
 
-    COLUMN = "_picked"
-
-    def __init__(self, keys: Iterable[str], *, bare_names: bool = False) -> None:
-        """With `bare_names`, the strings of array and string payloads are read as well."""
+    def __init__(self, keys: Iterable[str]) -> None:
         self._positions = {key: position for position, key in enumerate(dict.fromkeys(keys))}
-        self._bare_names = bare_names
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        parts = ["tokens AS tokens", f"transform(tokens, t -> {js.json_text('t')}) AS texts"]
-        if self._bare_names:
-            parts.append(f"IF(tokens IS NULL, {js.bare_names('raw_payload')}, array()) AS names")
-        tokens = js.object_tokens("raw_payload", list(self._positions))
-        picked = bind("tokens", tokens, f"struct({', '.join(parts)})")
-        return rows.selectExpr("*", f"{once(picked)} AS {self.COLUMN}")
+    def with_columns(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """Add columns that are computed from the picked keys.
+
+        They come out of one generator. That keeps Catalyst from repeating the parse in filters,
+        and from compiling a wide design into a method too large for the JIT compiler.
+        """
+        if not columns:
+            return rows
+        values = f"struct({', '.join(f'{sql} AS {name}' for name, sql in columns.items())})"
+        text = f"IF(token IS NULL, NULL, {js.json_text('token')})"
+        with_texts = bind("texts", f"transform(tokens, token -> {text})", values)
+        picked = bind("tokens", js.object_tokens("raw_payload", list(self._positions)), with_texts)
+        return rows.selectExpr("*", f"inline(array({picked}))")
 
     def token(self, key: str) -> str:
-        return f"{self.COLUMN}.tokens[{self._positions[key]}]"
+        return f"tokens[{self._positions[key]}]"
 
     def text(self, key: str) -> str:
         """The key's text: NULL for a missing key, JSON null or a payload that is no object."""
-        return f"{self.COLUMN}.texts[{self._positions[key]}]"
+        return f"texts[{self._positions[key]}]"
 
     def json(self, key: str) -> str:
         """The key's value as JSON: NULL for a missing key, 'null' for JSON null."""
         return js.json_value(self.token(key))
 
     def has_any(self, keys: Sequence[str], *, bare_names: bool = False) -> str:
-        """Whether any of the keys is present, whatever it holds. Never NULL."""
+        """Whether any of the keys is present or, with `bare_names`, named by a non-object payload."""
         tests = [f"{self.token(key)} IS NOT NULL" for key in keys]
         if bare_names:
-            tests.append(f"arrays_overlap({self.COLUMN}.names, {string_array(keys)})")
+            tests.append(f"(tokens IS NULL AND {js.names_any('raw_payload', keys)})")
         return any_of(tests)
 
     def find(self, column: ColumnDesign) -> str:
         """What a column finds among its source keys: JSON for a json column, otherwise text."""
         read = self.json if column.type == JSON else self.text
+        if column.lookup is Lookup.PRESENT and len(column.keys) == 1:
+            return read(*column.keys)
         cases = []
         for key in column.keys:
             token, value = self.token(key), read(key)

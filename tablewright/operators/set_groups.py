@@ -1,12 +1,14 @@
 """Exact single-linkage grouping of sets, without comparing every set with every other.
 
-Two ideas keep the work far below all pairs:
-
-* Prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008). With each set's keys ordered from rarest to
-  most common, two linked sets must share a key among their first few. Only such keys form blocks,
-  so a key that a third of all sets have rarely brings two sets together.
-* Hubs. Grouping needs connectivity, not every link. Each block's sets are compared with its
-  smallest set first, and those that link to it need no comparison with one another.
+Each set's keys are ordered from rarest to most common. Three steps then cut the comparisons down:
+
+* Blocks. Two linked sets must share one of their first few keys (prefix filtering; Xiao, Wang, Lin
+  and Yu, WWW 2008), so sets only meet in the blocks of those keys.
+* Classes. If a key is the first that two sets share, only their sizes and their *tails* from that
+  key on decide the link. Sets that agree in both form one class and are compared once. The tails
+  of a very common key hold nothing but commoner keys, so its block has few classes.
+* Likely links. Grouping needs connectivity, not every link. Where a block is still crowded, MinHash
+  buckets connect most of it in linear time, and only classes that remain apart are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +21,10 @@ from pyspark.sql import DataFrame
 from tablewright.operators.components import connected_components
 from tablewright.runtime import aggregate, materialize
 
+_CROWDED_PAIRS = 1_000_000
 _ANCHORS_PER_TILE = 1_000
+# From the whole block down to near-identical tails: how many MinHashes a bucket's classes share.
+_BUCKET_DEPTHS = (0, 1, 2, 3, 5, 8, 12)
 
 
 class LinkRule(Protocol):
@@ -33,7 +38,7 @@ class LinkRule(Protocol):
 
 
 def _ceil_div(numerator: str, denominator: int) -> str:
-    return f"int((bigint({numerator}) + {denominator - 1}) DIV {denominator})"
+    return f"int(({numerator} + {denominator - 1}) DIV {denominator})"
 
 
 @dataclass(frozen=True)
@@ -63,74 +68,125 @@ class Containment:
 
 
 def group_sets(sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """Add a `component` that is equal for sets connected by a chain of links.
+    """Add a `component` that is equal for rows whose `keys` are connected by a chain of links.
 
-    `sets` has a unique bigint `node` and an array of distinct `keys`. It is read more than once,
-    so it should be materialized. An empty set links to nothing.
+    `keys` is an array without repeats. An empty one links to nothing.
     """
-    components = connected_components(spanning_links(sets, rule))
-    return sets.join(components, "node", "left").selectExpr(
-        "* EXCEPT (component)", "coalesce(component, node) AS component"
+    nodes = materialize(sets.selectExpr("*", "monotonically_increasing_id() AS node"))
+    components = connected_components(_spanning_edges(nodes, rule))
+    return nodes.join(components, "node", "left").selectExpr(
+        *sets.columns, "coalesce(component, node) AS component"
     )
 
 
-def spanning_links(sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """Links (`a`, `b`) that connect the same sets as all links would."""
-    blocks = materialize(_blocks(sets, rule))
-    to_hub = blocks.where("at_hub").selectExpr("node AS a", "hub AS b")
-
-    # An anchor plays the smaller set of a pair. It joins on the `at_hub` value its partners may
-    # have, which leaves out the pairs that the hub connects. Tiles split a large block over tasks.
-    anchors = blocks.where("is_anchor").selectExpr(
-        "key",
-        "pmod(xxhash64(node), tiles) AS tile",
-        "explode(IF(at_hub, array(false), array(false, true))) AS at_hub",
-        "node AS a",
-        "keys AS a_keys",
-    )
-    partners = blocks.selectExpr(
-        "key", "explode(sequence(0L, tiles - 1)) AS tile", "at_hub", "node AS b", "keys AS b_keys"
-    )
-    others = anchors.join(partners, ["key", "tile", "at_hub"]).where(
-        "(size(a_keys) < size(b_keys) OR (size(a_keys) = size(b_keys) AND a < b))"
-        f" AND {_linked(rule, 'a_keys', 'b_keys')}"
+def _spanning_edges(nodes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Edges that connect the same sets as all links would. Classes are nodes with negative ids."""
+    tails = materialize(_tails(nodes, rule))
+    # An anchor's tail is long enough for it to be the smaller set of a link, even to its own class.
+    classes = materialize(
+        tails.select("tail", "size")
+        .distinct()
+        .selectExpr(
+            "*",
+            "tail[0] AS key",
+            "-1 - monotonically_increasing_id() AS id",
+            f"size(tail) >= {rule.needed('size', 'size')} AS is_anchor",
+        )
     )
-    return to_hub.unionByName(others.select("a", "b"))
+    links = materialize(_class_links(classes, rule))
+    link_ends = links.selectExpr("explode(array(a, b)) AS id", "true AS has_link").distinct()
+    connected = classes.join(link_ends, "id", "left").where("is_anchor OR has_link")
+    return links.union(tails.join(connected, ["tail", "size"]).select("node", "id"))
 
 
-def _linked(rule: LinkRule, a: str, b: str) -> str:
-    needed = rule.needed(f"least(size({a}), size({b}))", f"greatest(size({a}), size({b}))")
-    return f"size(array_intersect({a}, {b})) >= {needed}"
-
-
-def _blocks(sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """One row per set and key of its prefix, with the hub of that key's block."""
-    memberships = sets.selectExpr("node", "explode(keys) AS key")
+def _tails(nodes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each set's `size`, with its `tail` from every prefix key that another set has too."""
+    memberships = nodes.selectExpr("node", "explode(keys) AS key")
     frequencies = aggregate(memberships, ["key"], frequency="count(*)")
     rarest_first = aggregate(
         memberships.join(frequencies, "key"),
         ["node"],
         ranked="sort_array(collect_list(struct(frequency, key)))",
+        size="int(count(*))",
     )
-    size = "size(ranked)"
-    members = materialize(
-        rarest_first.selectExpr(
-            "node",
-            "ranked.key AS keys",
-            f"{size} - {rule.needed(size, size)} AS last_anchor",
-            f"posexplode(slice(ranked, 1, {size} - {rule.fewest(size)} + 1)) AS (position, entry)",
-        )
-        .where("entry.frequency > 1")
-        .selectExpr("entry.key AS key", "node", "keys", "position <= last_anchor AS is_anchor")
+    prefix = f"slice(ranked.frequency, 1, size - {rule.fewest('size')} + 1)"
+    return (
+        rarest_first.selectExpr("*", f"posexplode({prefix}) AS (position, frequency)")
+        .where("frequency > 1")
+        .selectExpr("node", "size", "slice(ranked.key, position + 1, size) AS tail")
     )
-    hubs = aggregate(
-        members.where("is_anchor"),
+
+
+def _class_links(classes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Links (`a`, `b`) that connect the classes of each block as all their links would."""
+    crowded = aggregate(classes, ["key"], pairs="count_if(is_anchor) * count(*)").where(
+        f"pairs > {_CROWDED_PAIRS}"
+    )
+    if crowded.isEmpty():
+        return _compare(classes.selectExpr("*", "id AS label", "false AS in_main", "1L AS tiles"), rule)
+
+    likely = materialize(_likely_links(classes.join(crowded, "key", "left_semi"), rule))
+    components = connected_components(likely).withColumnRenamed("node", "id")
+    labelled = classes.join(components, "id", "left").selectExpr("*", "coalesce(component, id) AS label")
+    blocks = aggregate(
+        aggregate(labelled, ["key", "label"], n="count(*)", anchors="count_if(is_anchor)"),
         ["key"],
-        smallest="min_by(struct(node, keys), struct(size(keys), node))",
-        tiles=f"ceil(count(*) / {_ANCHORS_PER_TILE})",
+        main="max_by(label, struct(n, label))",
+        pairs="sum(anchors) * double(sum(n)) - max_by(anchors * double(n), struct(n, label))",
+    )
+    tiled = labelled.join(blocks, "key").selectExpr(
+        "*", "label = main AS in_main", f"floor(sqrt(pairs) / {_ANCHORS_PER_TILE}) + 1 AS tiles"
+    )
+    return likely.union(_compare(materialize(tiled), rule))
+
+
+def _likely_links(classes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Verified links from each class to one hub in each of its MinHash buckets."""
+    minhashes = (
+        f"transform(sequence(1, {max(_BUCKET_DEPTHS)}),"
+        " seed -> array_min(transform(tail, k -> hash(seed, k))))"
     )
-    return members.join(hubs, "key").selectExpr(
-        "* EXCEPT (smallest)",
-        "smallest.node AS hub",
-        f"{_linked(rule, 'keys', 'smallest.keys')} AS at_hub",
+    buckets = ", ".join(f"xxhash64(key, slice(minhashes, 1, {depth}))" for depth in _BUCKET_DEPTHS)
+    members = classes.selectExpr("*", f"{minhashes} AS minhashes").selectExpr(
+        "struct(id, size, tail) AS member", f"explode(array({buckets})) AS bucket"
     )
+    fewest_other_keys = "struct(member.size - size(member.tail), xxhash64(member.id, bucket))"
+    hubs = aggregate(members, ["bucket"], hub=f"min_by(member, {fewest_other_keys})")
+    return (
+        members.join(hubs, "bucket")
+        .where(f"member.id <> hub.id AND {_linked(rule, 'member', 'hub')}")
+        .selectExpr("member.id AS a", "hub.id AS b")
+    )
+
+
+def _compare(classes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Compare each anchor with the larger classes of its block that have another `label`.
+
+    Anchors join on the `in_main` values that their partners may have, so pairs within the block's
+    largest component are never formed. `tiles` splits the remaining work of a block over tasks.
+    """
+    described = "struct(id, size, tail, label)"
+    anchors = classes.where("is_anchor").selectExpr(
+        "key",
+        "pmod(xxhash64(id), tiles) AS tile",
+        "explode(IF(in_main, array(false), array(false, true))) AS in_main",
+        f"{described} AS anchor",
+    )
+    partners = classes.selectExpr(
+        "key", "explode(sequence(0L, tiles - 1)) AS tile", "in_main", f"{described} AS partner"
+    )
+    return (
+        anchors.join(partners, ["key", "tile", "in_main"])
+        .where(
+            "anchor.label <> partner.label"
+            " AND IF(anchor.size = partner.size, anchor.id < partner.id, anchor.size < partner.size)"
+            f" AND {_linked(rule, 'anchor', 'partner')}"
+        )
+        .selectExpr("anchor.id AS a", "partner.id AS b")
+    )
+
+
+def _linked(rule: LinkRule, a: str, b: str) -> str:
+    needed = rule.needed(f"least({a}.size, {b}.size)", f"greatest({a}.size, {b}.size)")
+    long_enough = f"least(size({a}.tail), size({b}.tail)) >= {needed}"
+    return f"{long_enough} AND size(array_intersect({a}.tail, {b}.tail)) >= {needed}"

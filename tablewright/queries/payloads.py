@@ -30,9 +30,9 @@ def key_presence(spark: SparkSession, data_dir: str) -> DataFrame:
         "has_user_key": presets.USERS_LOAD.selector_keys,
         "has_feedback_key": presets.FEEDBACK_LOAD.selector_keys,
     }
-    picker = FieldPicker((key for keys in tests.values() for key in keys), bare_names=True)
-    flags = (f"{picker.has_any(keys, bare_names=True)} AS {name}" for name, keys in tests.items())
-    return picker.attach(Dataset(spark, data_dir).buffer()).selectExpr("id", *flags)
+    picker = FieldPicker(key for keys in tests.values() for key in keys)
+    flags = {name: picker.has_any(keys, bare_names=True) for name, keys in tests.items()}
+    return picker.with_columns(Dataset(spark, data_dir).buffer(), flags).select("id", *flags)
 
 
 def alias_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +46,10 @@ def alias_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     keys = sorted({key for column in rules.values() for key in column.keys})
     picker = FieldPicker(keys)
-    return (
-        picker.attach(Dataset(spark, data_dir).buffer())
-        .where(f"coalesce({', '.join(map(picker.text, keys))}) IS NOT NULL")
-        .selectExpr("id", *(f"{picker.find(column)} AS {name}" for name, column in rules.items()))
-    )
+    columns = {name: picker.find(column) for name, column in rules.items()}
+    columns["any_text"] = f"coalesce({', '.join(map(picker.text, keys))})"
+    resolved = picker.with_columns(Dataset(spark, data_dir).buffer(), columns)
+    return resolved.where("any_text IS NOT NULL").select("id", *rules)
 
 
 def integer_casts(spark: SparkSession, data_dir: str) -> DataFrame:

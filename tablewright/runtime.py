@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -12,10 +12,12 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.folders import Folder
+
 T = TypeVar("T")
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -29,6 +31,8 @@ def build_session(app_name: str = "tablewright", settings: dict | None = None) -
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Observed row counts arrive through this queue, so it must not overflow on a large cluster.
+        "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=defaults | (settings or {})).getOrCreate()
@@ -59,14 +63,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """Have the next action on the returned frame also compute aggregates, saving them a pass."""
+    observation = Observation()
+    return frame.observe(observation, *_named(measures)), observation
+
+
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` for several actions. Its lineage stays, so lost blocks are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
+def stashed(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a large `frame` as Parquet in the shared folder until the block ends.
+
+    Unlike a cache it needs no executor memory and outlives lost executors, and unlike a checkpoint
+    it lets each action read only the columns it needs.
+    """
+    spark = frame.sparkSession
+    with Folder(spark, shared_folder(spark)).temporary_path() as path:
+        frame.write.parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
@@ -104,7 +117,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def aggregate(frame: DataFrame, by: Sequence[str] = (), /, **measures: str) -> DataFrame:
     """`groupBy(...).agg(...)` with each measure given as `name="SQL expression"`."""
-    return frame.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    return frame.groupBy(*by).agg(*_named(measures))
+
+
+def _named(expressions: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from tablewright.plans.design import JSON, TEXT, TableDesign, designs_from_spec,
 from tablewright.plans.presets import COLUMN_TYPES
 from tablewright.runtime import in_parallel, scratch_path, spread
 from tablewright.sources import schemas
-from tablewright.sources.folders import Folder
+from tablewright.folders import Folder
 from tablewright.sources.layout import BUFFER, LIVE_PREFIX
 from tablewright.sources.warehouse import Table, Warehouse
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
@@ -22,8 +21,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.runtime import union_all
-from tablewright.sources.folders import Folder
+from tablewright.runtime import observed
+from tablewright.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -57,14 +56,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.commits = Folder(spark, f"{self.root}/commits")
+        self._commits = Folder(spark, f"{self.root}/commits")
+        # Row counts by data folder. Folders never change, so each is counted at most once.
+        self.part_rows: dict[str, int] = {}
         self._known_version = 0
 
     def latest_version(self) -> int:
         """The number of the newest commit, found by probing so that a long log is never listed."""
         version, step = self._known_version, 1
         while step:
-            if self.commits.exists(_commit_name(version + step)):
+            if self._commits.exists(_commit_name(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
@@ -77,6 +78,7 @@ class Warehouse:
         if version == 0:
             return Snapshot(self, 0, {}, {})
         commit = self._read_commit(version)
+        self.part_rows.update(commit["part_rows"])
         tables = {
             name: Table(StructType.fromJson(table["schema"]), tuple(table["parts"]))
             for name, table in commit["tables"].items()
@@ -97,8 +99,22 @@ class Warehouse:
         versions = range(max(1, newest - last + 1), newest + 1)
         return [{"version": v, **self._read_commit(v)["summary"]} for v in versions]
 
+    def publish(self, snapshot: Snapshot, summary: dict[str, Any]) -> bool:
+        """Write a snapshot's commit file. Returns False if another job took its version first."""
+        parts = [part for table in snapshot.tables.values() for part in table.parts]
+        commit = {
+            "summary": summary,
+            "notes": snapshot.notes,
+            "tables": {
+                name: {"schema": table.schema.jsonValue(), "parts": table.parts}
+                for name, table in snapshot.tables.items()
+            },
+            "part_rows": {part: self.part_rows[part] for part in parts if part in self.part_rows},
+        }
+        return self._commits.publish_text(_commit_name(snapshot.version), json.dumps(commit))
+
     def _read_commit(self, version: int) -> dict[str, Any]:
-        return json.loads(self.commits.read_text(_commit_name(version)))
+        return json.loads(self._commits.read_text(_commit_name(version)))
 
 
 class Snapshot:
@@ -130,11 +146,13 @@ class Snapshot:
             table = self.tables[table]
         return self.spark.read.schema(table.schema).parquet(*table.parts)
 
-    def count_rows(self, tables: Sequence[Table]) -> list[int]:
-        """The stored size of each table, in one job that reads only Parquet footers."""
-        scans = [self.read(t).selectExpr(f"{n} AS n") for n, t in enumerate(tables) if t.parts]
-        counts = dict(union_all(scans).groupBy("n").count().collect()) if scans else {}
-        return [counts.get(n, 0) for n in range(len(tables))]
+    def count_rows(self, table: Table) -> int:
+        """A table's size. Rows are counted as they are written, so only attached folders are scanned."""
+        known = self.warehouse.part_rows
+        for part in table.parts:
+            if part not in known:
+                known[part] = self.read(Table(table.schema, (part,))).count()
+        return sum(known[part] for part in table.parts)
 
 
 class Change(Snapshot):
@@ -147,7 +165,9 @@ class Change(Snapshot):
     def write(self, rows: DataFrame) -> Table:
         """Store rows in a new folder that no table refers to yet."""
         path = f"{self.warehouse.root}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        counted, written = observed(rows, row_count="count(*)")
+        counted.write.parquet(path)
+        self.warehouse.part_rows[path] = written.get["row_count"]
         return Table(rows.schema.toNullable(), (path,))
 
     def create(self, name: str, schema: StructType) -> None:
@@ -180,11 +200,10 @@ class Change(Snapshot):
         for _ in range(_COMMIT_ATTEMPTS):
             tables = _merge(self.base.tables, self.tables, head.tables)
             notes = _merge(self.base.notes, self.notes, head.notes)
-            stored = {n: {"schema": t.schema.jsonValue(), "parts": t.parts} for n, t in tables.items()}
-            text = json.dumps({"summary": summary, "notes": notes, "tables": stored})
-            if self.warehouse.commits.publish_text(_commit_name(head.version + 1), text):
-                log.info("version %d: %s %s", head.version + 1, operation, report)
-                return Snapshot(self.warehouse, head.version + 1, tables, notes)
+            merged = Snapshot(self.warehouse, head.version + 1, tables, notes)
+            if self.warehouse.publish(merged, summary):
+                log.info("version %d: %s %s", merged.version, operation, report)
+                return merged
             head = self.warehouse.snapshot()
         raise CommitConflict(f"{operation} could not write a commit in {self.warehouse.root}")
 

@@ -27,13 +27,7 @@ from tablewright.plans.design import (
     column_types,
     free_name,
 )
-from tablewright.runtime import (
-    aggregate,
-    collect_bounded,
-    in_parallel,
-    small_frame,
-    stack_aggregates,
-)
+from tablewright.runtime import aggregate, collect_bounded, in_parallel, small_frame, stack_aggregates
 from tablewright.sources.layout import DRIFT_ALERTS, LIVE_PREFIX
 from tablewright.sources.warehouse import Change, Snapshot, Table, Warehouse
 from tablewright.streaming.sink import start_stream

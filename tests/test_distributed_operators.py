@@ -63,14 +63,16 @@ def test_contraction_joins_chains_and_stars(spark):
         (set_groups.Containment(50), lambda a, b: 2 * len(a & b) >= min(len(a), len(b)) > 0, 4000),
     ],
 )
-def test_set_groups_equal_all_pairs_linkage(spark, monkeypatch, rule, linked, vocabulary):
+@pytest.mark.parametrize("crowded_pairs", [10**9, 20])
+def test_set_groups_equal_all_pairs_linkage(spark, monkeypatch, rule, linked, vocabulary, crowded_pairs):
+    monkeypatch.setattr(set_groups, "_CROWDED_PAIRS", crowded_pairs)
     monkeypatch.setattr(set_groups, "_ANCHORS_PER_TILE", 3)
     random = Random(2)
     sets = [{f"k{int(vocabulary * random.random() ** 2)}" for _ in range(random.randrange(11))} for _ in range(700)]
-    frame = small_frame(spark, enumerate(map(list, sets)), "node bigint, keys array<string>")
+    frame = small_frame(spark, enumerate(map(list, sets)), "id bigint, keys array<string>")
     expected = set(map(frozenset, profiling.linked_groups(range(len(sets)), lambda a, b: linked(sets[a], sets[b]))))
     assert sum(len(group) > 1 for group in expected) > 5
-    assert partition(fetch(set_groups.group_sets(frame, rule))) == expected
+    assert partition(fetch(set_groups.group_sets(frame, rule).withColumnRenamed("id", "node"))) == expected
 
 
 def test_covering_sample_is_exact_with_a_short_list(spark, awkward):

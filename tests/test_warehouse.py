@@ -20,7 +20,7 @@ def test_tables_appear_together_and_only_on_commit(spark, warehouse):
     assert warehouse.snapshot().tables == {}
     change.commit("both")
     reopened = Warehouse(spark, warehouse.root).snapshot()
-    assert reopened.count_rows(list(reopened.tables.values())) == [2, 3]
+    assert [reopened.count_rows(table) for table in reopened.tables.values()] == [2, 3]
 
 
 def test_earlier_versions_stay_readable(warehouse):
