@@ -20,7 +20,7 @@ from tablewright.runtime import build_session
 from tablewright.sources import schemas
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.warehouse import Warehouse
-from tablewright.streaming import drift, intake, loading
+from tablewright.streaming import drift, evolving, intake, loading
 from tablewright.streaming.sink import read_stream
 
 _SHOWN_ROWS = 100
@@ -66,10 +66,12 @@ def _planner(warehouse: Warehouse, args: Namespace) -> cycle.Planner:
     return propose_schema if args.discover else cycle.fixed_plan(_designs(warehouse, args))
 
 
+def _objects(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    return warehouse.spark.read.schema(schemas.OBJECTS).parquet(args.objects)
+
+
 def _uploads(warehouse: Warehouse, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    spark = warehouse.spark
-    envelopes = spark.read.schema(schemas.ENVELOPES).parquet(args.envelopes)
-    return envelopes, spark.read.schema(schemas.OBJECTS).parquet(args.objects)
+    return warehouse.spark.read.schema(schemas.ENVELOPES).parquet(args.envelopes), _objects(warehouse, args)
 
 
 def _stream(start: Callable, schema: str, warehouse: Warehouse, args: Namespace) -> None:
@@ -101,7 +103,7 @@ def _cycle(warehouse: Warehouse, args: Namespace) -> object:
     result = cycle.run_cycle(warehouse, _planner(warehouse, args), threshold=args.threshold)
     if result.error is not None:
         raise JobFailed(f"{result.status}: {result.error}")
-    return result.report
+    return result.report()
 
 
 @_command("evolve", "--design")
@@ -197,8 +199,20 @@ def _stream_objects(warehouse: Warehouse, args: Namespace) -> None:
 @_command("stream-notifications", "folder", "objects", "--interval")
 def _stream_notifications(warehouse: Warehouse, args: Namespace) -> None:
     """Fetch the objects that arriving envelopes announce."""
-    objects = warehouse.spark.read.schema(schemas.OBJECTS).parquet(args.objects)
-    _stream(partial(intake.fetch_announced, objects=objects), schemas.ENVELOPES, warehouse, args)
+    start = partial(intake.fetch_announced, read_objects=partial(_objects, warehouse, args))
+    _stream(start, schemas.ENVELOPES, warehouse, args)
+
+
+@_command("stream-uploads", "folder", "objects", "--design", "--discover", "--threshold", "--interval")
+def _stream_uploads(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage the objects that arriving envelopes announce, and run a cycle whenever enough are waiting."""
+    start = partial(
+        loading.cycle_on_uploads,
+        read_objects=partial(_objects, warehouse, args),
+        planner=_planner(warehouse, args),
+        threshold=args.threshold,
+    )
+    _stream(start, schemas.ENVELOPES, warehouse, args)
 
 
 @_command("stream-cycles", "folder", "--design", "--discover", "--threshold", "--interval")
@@ -223,7 +237,7 @@ def _stream_alerts(warehouse: Warehouse, args: Namespace) -> None:
 @_command("stream-orders", "folder", "name", "--interval")
 def _stream_orders(warehouse: Warehouse, args: Namespace) -> None:
     """Grow an orders table whose schema follows the arriving payloads."""
-    _stream(partial(drift.EvolvingTable(args.name).follow, route=ORDERS_LOAD), schemas.STAGING, warehouse, args)
+    _stream(partial(evolving.EvolvingTable(args.name).follow, route=ORDERS_LOAD), schemas.STAGING, warehouse, args)
 
 
 @_command("tables")

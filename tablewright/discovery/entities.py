@@ -7,19 +7,17 @@ records are first grouped by the stem of their name, and stems with similar keys
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.discovery.shapes import is_record, records_with_keys
-from tablewright.discovery.values import profile_classes
-from tablewright.functions.names import name_stem, name_words
-from tablewright.functions.sql import is_in, literal
-from tablewright.operators.fields import with_keys, with_members
+from tablewright.discovery.stems import count_stem_shapes, label_by_stem, profile_stems, with_stem
+from tablewright.operators.fields import records_with_keys
+from tablewright.operators.joins import join_lookup
 from tablewright.operators.set_groups import Containment, group_sets
 from tablewright.plans.design import column_types
-from tablewright.runtime import aggregate, broadcast_if_small, materialize
+from tablewright.runtime import materialize, stash
 
 NEW_TABLE_PREFIX = "new_"
 
@@ -27,153 +25,60 @@ MIN_STEM_ROWS = 10
 CORE_KEY_PERCENT = 25
 SHARED_KEY_PERCENT = 50
 
-ALIAS_MIN_PERCENT = 5
-ALIAS_MAX_TOGETHER_PERCENT = 2
-ALIAS_COVERAGE_PERCENT = 95
 
+def discover_entities(shapes: DataFrame) -> DataFrame:
+    """Merge stems whose usual keys overlap, and name each group after its largest stem.
 
-@dataclass(frozen=True)
-class Entities:
-    """The outcome of `discover_entities`; both frames are materialized.
-
-    Attributes:
-        shapes: Object payloads counted as `n` per `stem` and sorted `keys`.
-        stems: The `entity`, `stem_rows` and `core_keys` of each `stem` that is frequent enough.
+    Takes payloads counted by stem and shape. Returns, materialized, the `entity`, `stem_rows` and
+    `core_keys` of each `stem` that is frequent enough.
     """
-
-    shapes: DataFrame
-    stems: DataFrame
-
-
-def with_stem(rows: DataFrame) -> DataFrame:
-    """Add the `stem` of each row's object name."""
-    return rows.selectExpr("*", f"{name_stem('object_name')} AS stem")
-
-
-def stem_shapes(rows: DataFrame) -> DataFrame:
-    """Count the object payloads per stem and shape. This is the only pass over the payloads."""
-    return materialize(aggregate(with_stem(with_keys(rows)), ["stem", "keys"], n="count(*)"))
-
-
-def profile_stems(shapes: DataFrame, min_rows: int = 1) -> DataFrame:
-    """How many of each stem's records have each key, given the `stem_shapes`."""
-    records = shapes.where(is_record("keys"))
-    sizes = aggregate(records, ["stem"], stem_rows="sum(n)").where(f"stem_rows >= {min_rows:d}")
-    keys = records.selectExpr("stem", "n", "explode(keys) AS field_key")
-    return (
-        aggregate(keys, ["stem", "field_key"], key_rows="sum(n)")
-        .join(sizes, "stem")
-        .selectExpr("*", "key_rows / stem_rows AS share")
-    )
-
-
-def discover_entities(rows: DataFrame) -> Entities:
-    """Merge stems whose usual keys overlap, and name each group after its largest stem."""
-    shapes = stem_shapes(rows)
     # A stem has at most four times as many core keys as its average record has keys.
-    core_key = f"IF(key_rows * 100 >= stem_rows * {CORE_KEY_PERCENT}, field_key, NULL)"
+    is_core = F.col("key_rows") * 100 >= F.col("stem_rows") * CORE_KEY_PERCENT
     cores = materialize(
-        aggregate(
-            profile_stems(shapes, MIN_STEM_ROWS),
-            ["stem", "stem_rows"],
-            keys=f"sort_array(collect_list({core_key}))",
-        )
+        profile_stems(shapes, MIN_STEM_ROWS)
+        .groupBy("stem", "stem_rows")
+        .agg(F.sort_array(F.collect_list(F.when(is_core, F.col("field_key")))).alias("keys"))
     )
-    distinct_cores = aggregate(cores, ["keys"], largest="min(struct(-stem_rows AS rank, stem))")
-    grouped = group_sets(distinct_cores, Containment(SHARED_KEY_PERCENT))
-    names = aggregate(grouped, ["component"], entity="min(largest).stem")
-    stems = cores.join(grouped.join(names, "component"), "keys").selectExpr(
-        "stem", "IF(size(keys) = 0, stem, entity) AS entity", "stem_rows", "keys AS core_keys"
+    distinct_cores = cores.groupBy("keys").agg(
+        F.min(F.struct(-F.col("stem_rows"), "stem")).alias("largest"), F.count("*").alias("stems")
     )
-    return Entities(shapes, materialize(stems))
-
-
-def label_records(rows: DataFrame, entities: Entities) -> DataFrame:
-    """The `stem` and `entity` of each record; the entity is NULL for a rare stem."""
-    records = with_stem(records_with_keys(rows))
-    lookup = broadcast_if_small(entities.stems.select("stem", "entity"))
-    return records.join(lookup, "stem", "left").select("id", "stem", "entity")
-
-
-def record_fields(rows: DataFrame, by_stem: DataFrame, label: str) -> DataFrame:
-    """(`label`, `field_key`, `token`) for the records whose stem a materialized lookup labels."""
-    records = with_stem(with_members(rows).where(is_record("map_keys(members)")))
-    labelled = records.join(broadcast_if_small(by_stem.select("stem", label)), "stem")
-    return labelled.selectExpr(label, "explode(members) AS (field_key, token)")
-
-
-def match_live_tables(entities: Entities, live: Mapping[str, StructType]) -> DataFrame:
-    """For each entity, the live table that shares most of its core keys, or a new table's name."""
-    columns = {table: list(column_types(live[table])) for table in sorted(live)}
-    keys = entities.stems.selectExpr("entity", "explode_outer(core_keys) AS key").distinct()
-    fits = []
-    for table, names in columns.items():
-        shared = f"count_if({is_in('key', names)})"
-        enough = f"{shared} * 100 >= greatest(1, least(count(key), {len(names)})) * {SHARED_KEY_PERCENT}"
-        fits.append(f"IF({enough}, struct(-{shared}, {literal(table)}), NULL)")
-    fit_type = "array<struct<rank: int, name: string>>"
-    best = aggregate(keys, ["entity"], fit=f"array_min(CAST(array({', '.join(fits)}) AS {fit_type}))")
-    sizes = aggregate(entities.stems, ["entity"], stem_count="count(*)", record_count="sum(stem_rows)")
-    return best.join(sizes, "entity").selectExpr(
+    grouped = group_sets(distinct_cores, Containment(SHARED_KEY_PERCENT), F.min("largest")["stem"].alias("entity"))
+    # Stems without core keys are equal as sets but share nothing, so each is an entity of its own.
+    entity = F.when(F.size("keys") == 0, F.col("stem")).otherwise(F.col("entity"))
+    stems = join_lookup(cores, grouped, ["keys"], weight="stems")
+    return materialize(stems.select("stem", entity.alias("entity"), "stem_rows", F.col("keys").alias("core_keys")))
+
+
+def label_records(rows: DataFrame) -> DataFrame:
+    """The `stem` and the discovered `entity` of each record; the entity is NULL for a rare stem."""
+    records = stash(with_stem(records_with_keys(rows)).select("id", "stem", "keys"))
+    stems = discover_entities(count_stem_shapes(records))
+    return label_by_stem(records, stems, "entity", how="left").select("id", "stem", "entity")
+
+
+def match_live_tables(stems: DataFrame, live: Mapping[str, StructType]) -> DataFrame:
+    """For each discovered entity, the live table that shares most of its core keys, or a new table's name."""
+    fits = F.array(*(_fit(table, schema) for table, schema in live.items()))
+    best_fits = (
+        stems.select("entity", F.explode_outer("core_keys").alias("key"))
+        .distinct()
+        .groupBy("entity")
+        .agg(F.array_min(fits.cast("array<struct<rank: int, name: string>>")).alias("fit"))
+    )
+    sizes = stems.groupBy("entity").agg(F.count("*").alias("stem_count"), F.sum("stem_rows").alias("record_count"))
+    return best_fits.join(sizes, "entity").select(
         "entity",
-        f"coalesce(fit.name, '{NEW_TABLE_PREFIX}' || entity) AS table_name",
-        "fit IS NOT NULL AS is_live",
-        "coalesce(-fit.rank, 0) AS shared_keys",
+        F.coalesce("fit.name", F.concat(F.lit(NEW_TABLE_PREFIX), "entity")).alias("table_name"),
+        F.col("fit").isNotNull().alias("is_live"),
+        F.coalesce(-F.col("fit.rank"), F.lit(0)).alias("shared_keys"),
         "stem_count",
         "record_count",
     )
 
 
-def discover_aliases(rows: DataFrame, entities: Entities) -> DataFrame:
-    """Pairs of keys that stand in for each other within a discovered entity."""
-    lookup = entities.stems.select("stem", "entity")
-    shapes = entities.shapes.where(is_record("keys")).join(lookup, "stem")
-    return alias_pairs(record_fields(rows, entities.stems, "entity"), shapes)
-
-
-def alias_pairs(fields: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Keys with the same class of values that rarely meet and together cover nearly all records.
-
-    They should be merged if they hold addresses or their names share a word.
-
-    Args:
-        fields: The (`entity`, `field_key`, `token`) rows of some records.
-        shapes: The same records, counted as `n` per `entity` and `keys`.
-    """
-    sizes = aggregate(shapes, ["entity"], total="sum(n)")
-    memberships = shapes.selectExpr("entity", "keys", "n", "explode(keys) AS field_key")
-    classes = profile_classes(fields, ["entity", "field_key"]).where("is_main")
-    keys = materialize(
-        aggregate(memberships, ["entity", "field_key"], key_rows="sum(n)")
-        .join(sizes, "entity")
-        .where(f"key_rows * 100 >= total * {ALIAS_MIN_PERCENT}")
-        .join(classes, ["entity", "field_key"])
-        .selectExpr(
-            "entity", "value_class", "total", "field_key", "key_rows", "key_rows * 100 DIV total AS percent"
-        )
-    )
-    # The shares of two aliases add up to about 100%, so each key looks in a few percent bands only.
-    bands = f"sequence({ALIAS_COVERAGE_PERCENT - 1} - percent, {100 + ALIAS_MAX_TOGETHER_PERCENT} - percent)"
-    group = ["entity", "value_class", "total"]
-    firsts = keys.selectExpr(*group, "field_key AS key_a", "key_rows AS a_rows", f"explode({bands}) AS band")
-    seconds = keys.selectExpr(*group, "field_key AS key_b", "key_rows AS b_rows", "percent AS band")
-    candidates = firsts.join(seconds, [*group, "band"]).where("key_a < key_b")
-    counted = aggregate(
-        memberships.withColumnRenamed("field_key", "key_a").join(candidates, ["entity", "key_a"]),
-        [*group, "key_a", "key_b", "a_rows", "b_rows"],
-        both_rows="sum(IF(array_contains(keys, key_b), n, 0))",
-    )
-    either = "(a_rows + b_rows - both_rows)"
-    share_a_word = f"arrays_overlap({name_words('key_a')}, {name_words('key_b')})"
-    return counted.where(
-        f"both_rows * 100 <= total * {ALIAS_MAX_TOGETHER_PERCENT}"
-        f" AND {either} * 100 >= total * {ALIAS_COVERAGE_PERCENT}"
-    ).selectExpr(
-        "entity",
-        "key_a",
-        "key_b",
-        "value_class",
-        "both_rows",
-        f"{either} / total AS coverage",
-        f"value_class = 'email' OR {share_a_word} AS should_merge",
-    )
+def _fit(table: str, schema: StructType) -> Column:
+    """An aggregate over an entity's keys that sorts lowest for the best table; NULL if it does not fit."""
+    names = list(column_types(schema))
+    shared = F.count_if(F.col("key").isin(names))
+    smaller_set = F.least(F.count("key"), F.lit(len(names)))
+    return F.when((shared > 0) & (shared * 100 >= smaller_set * SHARED_KEY_PERCENT), F.struct(-shared, F.lit(table)))

@@ -2,137 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions import json_values as js
-from tablewright.functions.names import column_base, is_time_like
-from tablewright.functions.sql import is_in
+from tablewright.functions import tokens
+from tablewright.functions.names import column_base
 from tablewright.functions.times import utc_day
-from tablewright.operators.fields import with_keys, with_members
+from tablewright.operators.fields import with_members
+from tablewright.operators.joins import join_lookup
 from tablewright.operators.numbering import number_within
-from tablewright.plans.design import BIGINT, INTEGER, JSON, LINEAGE, TEXT
-from tablewright.runtime import aggregate, materialize
+from tablewright.plans.design import LINEAGE
+from tablewright.runtime import materialize
 
-JSON_TYPES = ("string", "integer", "decimal", "boolean", "null", "array", "object")
 # SQL keywords that payloads use as keys and that most databases want quoted.
 RESERVED_WORDS = ("user", "order", "table", "group", "select", "where", "from")
 
-_FITS_INT, _FITS_BIGINT, _NESTED, _OTHER = 1, 2, 4, 8
-# Counting each payload at its first member gives the number of payloads without a second scan.
-_PAYLOADS = "count_if(coalesce(position, 0) = 0)"
-
-
-def type_evidence(token: str) -> str:
-    """What one value says about its column's type, as a bit. JSON null and '' say nothing.
-
-    Evidence is combined with `bit_or`, across values and across batches alike.
-    """
-    return f"""CASE WHEN NOT {js.is_filled(token)} THEN 0
-                    WHEN {js.is_container(token)} THEN {_NESTED}
-                    WHEN {js.json_type(token)} <> 'integer' THEN {_OTHER}
-                    WHEN try_cast({js.scalar_text(token)} AS int) IS NOT NULL THEN {_FITS_INT}
-                    WHEN try_cast({js.scalar_text(token)} AS bigint) IS NOT NULL THEN {_FITS_BIGINT}
-                    ELSE {_OTHER} END"""
-
-
-def inferred_type(key: str, evidence: str) -> str:
-    """The narrowest column type that holds every value behind the combined `type_evidence`."""
-    return f"""CASE WHEN {evidence} = {_NESTED} THEN '{JSON}'
-                    WHEN {is_time_like(key)} THEN '{TEXT}'
-                    WHEN {evidence} = {_FITS_INT} THEN '{INTEGER}'
-                    WHEN {evidence} IN ({_FITS_BIGINT}, {_FITS_BIGINT | _FITS_INT}) THEN '{BIGINT}'
-                    ELSE '{TEXT}' END"""
-
-
-def infer_types(fields: DataFrame) -> DataFrame:
-    """A column type for each key of (`field_key`, `token`) rows."""
-    return aggregate(
-        fields,
-        ["field_key"],
-        value_count=f"count_if({js.is_filled('token')})",
-        column_type=inferred_type("field_key", f"bit_or({type_evidence('token')})"),
-    )
-
-
-def _typed_fields(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Members with their position and JSON type; an empty object gives one row of NULLs."""
-    return (
-        with_members(rows)
-        .selectExpr(*keep, "posexplode_outer(members) AS (position, field_key, token)")
-        .selectExpr("*", f"{js.json_type('token')} AS json_type")
-    )
-
 
 def profile_keys(rows: DataFrame) -> DataFrame:
     """How often each key arrives, split by JSON type, with the range of its integers."""
-    integer = f"IF(json_type = 'integer', try_cast({js.scalar_text('token')} AS bigint), NULL)"
+    token, json_type = F.col("token"), F.col("json_type")
+    fields = _typed_fields(rows).withColumn("number", F.when(json_type == "integer", token.try_cast("bigint")))
+    counts = {
+        **{f"{kind}_count": F.count_if(json_type == kind) for kind in tokens.JSON_TYPES},
+        "empty_count": F.count_if(token == tokens.EMPTY_STRING),
+        "min_integer": F.min("number"),
+        "max_integer": F.max("number"),
+    }
     profile = materialize(
-        aggregate(
-            _typed_fields(rows),
-            ["field_key"],
-            payloads=_PAYLOADS,
-            row_count="count(*)",
-            **{f"{kind}_count": f"count_if(json_type = '{kind}')" for kind in JSON_TYPES},
-            empty_count=f"count_if({js.is_empty_string('token')})",
-            min_integer=f"min({integer})",
-            max_integer=f"max({integer})",
-        )
-    )
-    return (
-        profile.where("field_key IS NOT NULL")
-        .withColumn("payloads", profile.selectExpr("sum(payloads)").scalar())
-        .selectExpr(
-            "field_key",
-            "row_count",
-            "row_count / payloads AS share",
-            "* EXCEPT (field_key, row_count, payloads)",
+        fields.groupBy("field_key").agg(
+            F.count_if("is_first").alias("payloads"),
+            F.count("*").alias("row_count"),
+            *(count.alias(name) for name, count in counts.items()),
         )
     )
+    share = F.col("row_count") / profile.select(F.sum("payloads")).scalar()
+    return profile.where(F.col("field_key").isNotNull()).select("field_key", "row_count", share.alias("share"), *counts)
 
 
 def drift_by_day(rows: DataFrame) -> DataFrame:
-    """Per UTC day and key: its share of payloads, its main type, and whether either is news."""
-    dated = rows.where("received_at IS NOT NULL").withColumn(
-        "arrival_day", F.expr(utc_day("received_at"))
-    )
-    by_type = aggregate(
-        _typed_fields(dated, ["arrival_day"]),
-        ["arrival_day", "field_key", "json_type"],
-        payloads=_PAYLOADS,
-        type_count="count(*)",
-    )
+    """Per UTC day and key: its share of the payloads, its main type, and whether either is news."""
+    dated = rows.where(F.col("received_at").isNotNull()).withColumn("arrival_day", utc_day(F.col("received_at")))
     daily = materialize(
-        aggregate(
-            by_type,
-            ["arrival_day", "field_key"],
-            payloads="sum(payloads)",
-            row_count="sum(type_count)",
-            main_type="min_by(json_type, struct(-type_count, json_type))",
+        _typed_fields(dated, "arrival_day")
+        .groupBy("arrival_day", "field_key", "json_type")
+        .agg(F.count_if("is_first").alias("payloads"), F.count("*").alias("n"))
+        .groupBy("arrival_day", "field_key")
+        .agg(
+            F.sum("payloads").alias("payloads"),
+            F.sum("n").alias("row_count"),
+            F.min_by("json_type", F.struct(-F.col("n"), "json_type")).alias("main_type"),
         )
     )
-    totals = aggregate(daily, ["arrival_day"], day_rows="sum(payloads)")
-    earlier_type = "lag(main_type) OVER (PARTITION BY field_key ORDER BY arrival_day)"
-    return (
-        daily.where("field_key IS NOT NULL")
-        .join(totals, "arrival_day")
-        .selectExpr(
-            "arrival_day",
-            "field_key",
-            "row_count",
-            "row_count / day_rows AS share",
-            f"{earlier_type} IS NULL AS is_new",
-            "main_type",
-            f"coalesce(main_type <> {earlier_type}, false) AS type_changed",
-        )
+    days = daily.groupBy("arrival_day").agg(F.sum("payloads").alias("day_rows"))
+    earlier_type = F.lag("main_type").over(Window.partitionBy("field_key").orderBy("arrival_day"))
+    return join_lookup(daily.where(F.col("field_key").isNotNull()), days, ["arrival_day"], weight="day_rows").select(
+        "arrival_day",
+        "field_key",
+        "row_count",
+        (F.col("row_count") / F.col("day_rows")).alias("share"),
+        earlier_type.isNull().alias("is_new"),
+        "main_type",
+        (F.col("main_type") != F.coalesce(earlier_type, "main_type")).alias("type_changed"),
     )
 
 
-def distinct_keys(rows: DataFrame) -> DataFrame:
-    """Every top-level key that occurs, as `field_key`."""
-    return with_keys(rows).selectExpr("explode(keys) AS field_key").distinct()
+def distinct_keys(shapes: DataFrame) -> DataFrame:
+    """Every key that occurs in a `keys` column, as `field_key`."""
+    return shapes.select(F.explode("keys").alias("field_key")).distinct()
 
 
 def name_columns(keys: DataFrame) -> DataFrame:
@@ -141,11 +77,23 @@ def name_columns(keys: DataFrame) -> DataFrame:
     Keys that normalise to the same name get `__2`, `__3` and so on; a key that already is that
     name comes first. The lineage columns' names are never handed out.
     """
-    based = keys.selectExpr("field_key", f"{column_base('field_key')} AS base").selectExpr(
-        "*", "field_key <> base AS is_respelled"
+    key, base = F.col("field_key"), F.col("base")
+    based = keys.select(key, column_base(key).alias("base")).withColumn("is_respelled", key != base)
+    rank = F.col("place") + base.isin(*LINEAGE).cast("int")
+    return (
+        number_within(based, ["base"], ["is_respelled", "field_key"], "place")
+        .select(key, F.when(rank == 1, base).otherwise(F.concat_ws("__", base, rank)).alias("column_name"))
+        .withColumn("needs_quotes", F.col("column_name").isin(*RESERVED_WORDS))
+    )
+
+
+def _typed_fields(rows: DataFrame, *keep: str) -> DataFrame:
+    """Members with their JSON type. An empty object gives one row with a NULL key.
+
+    `is_first` holds for one row of each payload, so payloads are counted without a second scan.
+    """
+    return (
+        with_members(rows)
+        .select(*keep, F.posexplode_outer("members").alias("position", "field_key", "token"))
+        .withColumns({"is_first": F.coalesce("position", F.lit(0)) == 0, "json_type": tokens.json_type(F.col("token"))})
     )
-    ranked = number_within(based, ["base"], ["is_respelled", "field_key"], "place")
-    rank = f"(place + int({is_in('base', LINEAGE)}))"
-    return ranked.selectExpr(
-        "field_key", f"IF({rank} = 1, base, concat(base, '__', {rank})) AS column_name"
-    ).selectExpr("*", f"{is_in('column_name', RESERVED_WORDS)} AS needs_quotes")

@@ -6,19 +6,26 @@ import json
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-
-from tablewright.runtime import aggregate
+from pyspark.sql import functions as F
 
 # The walker travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COUNTS = "path string, json_type string, depth int, value_count bigint, row_count bigint"
-_ARROW_TYPES = (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64())
+_ARROW_COUNTS = pa.schema(
+    {
+        "path": pa.string(),
+        "json_type": pa.string(),
+        "depth": pa.int32(),
+        "value_count": pa.int64(),
+        "row_count": pa.int64(),
+    }
+)
 _PATH_SYNTAX = re.compile(r"[\\.\[]")
 _TYPE_NAMES = {
     dict: "object",
@@ -35,51 +42,68 @@ def profile_paths(rows: DataFrame) -> DataFrame:
     """Count values, and rows that have one, per path (like `$.items[].qty`) and JSON type.
 
     Built-in functions cannot recurse, and unnesting level by level would parse a value once for
-    each level above it. So each task walks its payloads once and emits partial counts.
+    each level above it. So each task walks its payloads and emits partial counts.
     """
-    partial = rows.where("raw_payload IS NOT NULL").select("raw_payload").mapInArrow(_count, _COUNTS)
-    return aggregate(
-        partial,
-        ["path", "json_type", "depth"],
-        value_count="sum(value_count)",
-        row_count="sum(row_count)",
+    return (
+        rows.select("raw_payload")
+        .dropna()
+        .mapInArrow(_count_paths, _COUNTS)
+        .groupBy("path", "json_type", "depth")
+        .agg(F.sum("value_count").alias("value_count"), F.sum("row_count").alias("row_count"))
     )
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_constant=_refuse)
+def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, rows = Counter(), Counter()
-        for document in batch["raw_payload"].to_pylist():
-            try:
-                found = _walk(decoder.decode(document))
-            except (ValueError, RecursionError):
-                continue
-            values.update(found)
-            rows.update(set(found))
+        for payload, copies in _distinct_outlines(batch["raw_payload"].to_pylist()):
+            for place, count in Counter(_walk(payload)).items():
+                values[place] += count * copies
+                rows[place] += copies
         counts = [
             (path.encode(errors="replace"), kind, depth, count, rows[path, kind, depth])
             for (path, kind, depth), count in values.items()
         ]
         if counts:
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*counts), _ARROW_TYPES)]
-            yield pa.record_batch(columns, ["path", "json_type", "depth", "value_count", "row_count"])
+            yield pa.record_batch(list(zip(*counts)), schema=_ARROW_COUNTS)
 
 
-def _walk(payload: object) -> list[tuple[str, str, int]]:
-    found, pending = [], [("$", 0, payload)]
+def _distinct_outlines(documents: list[str]) -> Iterator[tuple[object, int]]:
+    """One example of each outline among the valid documents, with its frequency. Most documents repeat one."""
+    decoder = json.JSONDecoder(parse_constant=_refuse)
+    examples, copies = {}, Counter()
+    for document in documents:
+        try:
+            payload = decoder.decode(document)
+        except (ValueError, RecursionError):
+            continue
+        outline = _outline(payload)
+        examples[outline] = payload
+        copies[outline] += 1
+    return ((examples[outline], count) for outline, count in copies.items())
+
+
+def _outline(payload: object) -> Hashable:
+    """A value that is equal for payloads that differ in nothing but their scalars' contents."""
+    outline, containers = [], [[payload]]
+    for container in containers:
+        keys, items = (tuple(container), container.values()) if type(container) is dict else ((), container)
+        types = tuple(map(type, items))
+        outline += keys, types
+        if dict in types or list in types:
+            containers += [item for item in items if type(item) in (dict, list)]
+    return tuple(outline)
+
+
+def _walk(payload: object) -> Iterator[tuple[str, str, int]]:
+    pending = [("$", 0, payload)]
     while pending:
         path, depth, value = pending.pop()
-        found.append((path, _TYPE_NAMES[type(value)], depth))
+        yield path, _TYPE_NAMES[type(value)], depth
         if isinstance(value, dict):
-            pending += [(f"{path}.{_escape(key)}", depth + 1, item) for key, item in value.items()]
+            pending += [(path + "." + _PATH_SYNTAX.sub(r"\\\g<0>", key), depth + 1, value[key]) for key in value]
         elif isinstance(value, list):
-            pending += [(f"{path}[]", depth + 1, item) for item in value]
-    return found
-
-
-def _escape(key: str) -> str:
-    return key if key.isidentifier() else _PATH_SYNTAX.sub(r"\\\g<0>", key)
+            pending += [(path + "[]", depth + 1, item) for item in value]
 
 
 def _refuse(constant: str) -> None:

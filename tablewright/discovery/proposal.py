@@ -2,35 +2,30 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.discovery.entities import discover_entities, match_live_tables, record_fields, with_stem
-from tablewright.discovery.keys import inferred_type, name_columns, type_evidence
-from tablewright.discovery.shapes import is_record
-from tablewright.functions import json_values as js
-from tablewright.functions.numbers import is_bad_integer
-from tablewright.functions.sql import any_of, bind, is_in, literal
+from tablewright.discovery.entities import discover_entities, match_live_tables
+from tablewright.discovery.keys import distinct_keys, name_columns
+from tablewright.discovery.stems import count_typed_shapes, label_by_stem, with_stem
+from tablewright.discovery.types import inferred_type, type_evidence, widened_type
+from tablewright.functions.columns import any_of
 from tablewright.operators.extract import ASSIGNED_TABLE
-from tablewright.plans.design import (
-    BIGINT,
-    INTEGER,
-    LINEAGE,
-    MAX_DESIGN_COLUMNS,
-    TEXT,
-    ColumnDesign,
-    TableDesign,
-    column_types,
-    field_type,
-)
-from tablewright.runtime import aggregate, broadcast_if_small, collect_bounded, materialize, small_frame
+from tablewright.operators.fields import with_members
+from tablewright.operators.joins import join_lookup
+from tablewright.plans.design import LINEAGE, MAX_DESIGN_COLUMNS, ColumnDesign, TableDesign, column_types, field_type
+from tablewright.runtime import collect_bounded, in_parallel, materialize, small_frame
 
 NEW_COLUMN_PERCENT = 1
 
+_DESCRIPTION = """table_name string, column_name string, column_no int, column_type string, origin string,
+    source_keys array<string>"""
+
 
 @dataclass(frozen=True)
 class Proposal:
@@ -39,16 +34,16 @@ class Proposal:
     designs: Sequence[TableDesign]
     stem_tables: DataFrame | None = None
 
+    @property
+    def is_discovered(self) -> bool:
+        return self.stem_tables is not None
+
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Prepare buffer rows for `extract`, tying each record to the table of its stem."""
-        if self.stem_tables is None:
+        """Prepare buffer rows for `extract`, tying each to the table of its stem."""
+        if not self.is_discovered:
             return rows
-        record = bind("keys", js.object_keys("raw_payload"), is_record("keys"))
-        return (
-            with_stem(rows)
-            .join(broadcast_if_small(self.stem_tables), "stem", "left")
-            .selectExpr(*rows.columns, f"IF({record}, table_name, NULL) AS {ASSIGNED_TABLE}")
-        )
+        labelled = join_lookup(with_stem(rows), self.stem_tables, ["stem"], weight="stem_rows", how="left")
+        return labelled.select(*rows.columns, F.col("table_name").alias(ASSIGNED_TABLE))
 
 
 def propose_schema(rows: DataFrame, live: Mapping[str, StructType]) -> Proposal:
@@ -57,85 +52,67 @@ def propose_schema(rows: DataFrame, live: Mapping[str, StructType]) -> Proposal:
     No live table or column is dropped, and integer columns only ever widen. Entities that fit no
     live table get a new one. A key gets a new column if at least 1% of a table's records have it.
     """
-    entities = discover_entities(rows)
-    stem_tables = materialize(
-        entities.stems.join(match_live_tables(entities, live), "entity").select(
-            "stem", "table_name", "stem_rows"
-        )
-    )
-    all_keys = entities.shapes.selectExpr("explode(keys) AS field_key").distinct()
-    feeds_live_column = any_of(
-        f"table_name = {literal(table)} AND {is_in('column_name', column_types(schema))}"
-        for table, schema in live.items()
+    shapes = count_typed_shapes(with_stem(with_members(rows)), evidence=type_evidence)
+    stem_tables, names = in_parallel(
+        rows.sparkSession, [partial(_stem_tables, shapes, live), partial(name_columns, distinct_keys(shapes))]
     )
-    sizes = aggregate(stem_tables, ["table_name"], table_rows="sum(stem_rows)")
-    feeds = (
-        _profile_tables(record_fields(rows, stem_tables, "table_name"))
-        .join(name_columns(all_keys), "field_key")
-        .join(sizes, "table_name")
-        .where(f"key_rows * 100 >= table_rows * {NEW_COLUMN_PERCENT} OR {feeds_live_column}")
-    )
-    per_table = sizes.select("table_name").join(feeds, "table_name", "left")
+    sizes = stem_tables.groupBy("table_name").agg(F.sum("stem_rows").alias("table_rows"))
+    table_rows = dict(collect_bounded(sizes, MAX_DESIGN_COLUMNS, "tables in the proposal"))
+    keys = _keys_that_merit_columns(label_by_stem(shapes, stem_tables, "table_name"), names, table_rows, live)
 
-    arriving: dict[str, dict[str, Row]] = defaultdict(dict)
-    for feed in collect_bounded(per_table, MAX_DESIGN_COLUMNS, "columns in the proposal"):
-        arriving[feed.table_name] |= {feed.column_name: feed} if feed.column_name else {}
-    designs = [
-        _design_table(table, column_types(live.get(table, StructType())), arriving[table])
-        for table in sorted(live.keys() | arriving.keys())
-    ]
-    return Proposal(designs, stem_tables.select("stem", "table_name"))
+    feeds: dict[str, dict[str, Row]] = {table: {} for table in sorted({*live, *table_rows})}
+    for key in collect_bounded(keys, MAX_DESIGN_COLUMNS, "columns in the proposal"):
+        feeds[key.table_name][key.column_name] = key
+    designs = [_design_table(table, column_types(live.get(table, StructType())), feeds[table]) for table in feeds]
+    return Proposal(designs, stem_tables)
 
 
-def describe_proposal(
-    spark: SparkSession, designs: Sequence[TableDesign], live: Mapping[str, StructType]
-) -> DataFrame:
+def describe_proposal(spark: SparkSession, designs: Sequence[TableDesign], live: Mapping[str, StructType]) -> DataFrame:
     """One row per designed column, with the keys that feed it and where it comes from."""
     rows = []
     for design in designs:
         known = live.get(design.entity, StructType()).names
         keys = {column.name: list(column.keys) for column in design.columns}
         for position, field in enumerate(design.schema, start=1):
-            name = field.name
-            origin = "lineage" if name in LINEAGE else "live" if name in known else "new"
-            rows.append((design.entity, name, position, field_type(field), origin, keys.get(name, [])))
-    return small_frame(
-        spark,
-        rows,
-        """table_name string, column_name string, column_no int, column_type string, origin string,
-        source_keys array<string>""",
-    )
+            origin = "lineage" if field.name in LINEAGE else "live" if field.name in known else "new"
+            rows.append((design.entity, field.name, position, field_type(field), origin, keys.get(field.name, [])))
+    return small_frame(spark, rows, _DESCRIPTION)
 
 
-def _profile_tables(fields: DataFrame) -> DataFrame:
-    texts = fields.selectExpr("*", f"{js.scalar_text('token')} AS text")
+def _stem_tables(shapes: DataFrame, live: Mapping[str, StructType]) -> DataFrame:
+    stems = discover_entities(shapes)
+    matched = join_lookup(stems, materialize(match_live_tables(stems, live)), ["entity"], weight="stem_count")
+    return materialize(matched.select("stem", "table_name", "stem_rows"))
 
-    def exceeds(sql_type: str) -> str:
-        return f"bool_or({js.is_container('token')} OR {is_bad_integer('text', sql_type)})"
 
-    return aggregate(
-        texts,
-        ["table_name", "field_key"],
-        key_rows="count(*)",
-        inferred_type=inferred_type("field_key", f"bit_or({type_evidence('token')})"),
-        exceeds_int=exceeds("int"),
-        exceeds_bigint=exceeds("bigint"),
+def _keys_that_merit_columns(
+    shapes: DataFrame, names: DataFrame, table_rows: Mapping[str, int], live: Mapping[str, StructType]
+) -> DataFrame:
+    """Per table, the keys that are frequent or bear the name of a live column, with their type evidence."""
+    sizes = small_frame(shapes.sparkSession, table_rows.items(), "table_name string, table_rows bigint")
+    is_frequent = F.col("key_rows") * 100 >= F.col("table_rows") * NEW_COLUMN_PERCENT
+    has_live_column = any_of(
+        (F.col("table_name") == table) & F.col("column_name").isin(list(column_types(schema)))
+        for table, schema in live.items()
+    )
+    return (
+        shapes.select("table_name", "n", F.inline("fields"))
+        .groupBy("table_name", "field_key")
+        .agg(F.sum("n").alias("key_rows"), F.bit_or("evidence").alias("evidence"))
+        .join(names, "field_key")
+        .join(F.broadcast(sizes), "table_name")
+        .where(is_frequent | has_live_column)
+        .withColumn("inferred_type", inferred_type(F.col("field_key"), F.col("evidence")))
     )
 
 
-def _design_table(table: str, live: Mapping[str, str], feeds: Mapping[str, Row]) -> TableDesign:
+def _design_table(table: str, stored: Mapping[str, str], feeds: Mapping[str, Row]) -> TableDesign:
+    """The stored columns in their order, then the new ones by name."""
     columns = []
-    for name in [*live, *sorted(feeds.keys() - live.keys())]:
-        feed = feeds.get(name)
-        if feed is None:
-            columns.append(ColumnDesign(name, live[name], ()))
-        else:
-            kind = _widened(live[name], feed) if name in live else feed.inferred_type
+    for name in [*stored, *sorted(feeds.keys() - stored.keys())]:
+        if feed := feeds.get(name):
+            kind = widened_type(stored[name], feed.evidence) if name in stored else feed.inferred_type
             columns.append(ColumnDesign(name, kind, (feed.field_key,)))
+        else:
+            columns.append(ColumnDesign(name, stored[name], ()))
     return TableDesign(table, tuple(columns))
-
-
-def _widened(live_type: str, feed: Row) -> str:
-    if live_type not in (INTEGER, BIGINT) or not feed.exceeds_int:
-        return live_type
-    return TEXT if feed.exceeds_bigint else BIGINT

@@ -1,26 +1,39 @@
 """Evidence for keys and links in typed tables: dependencies within one, shared values between two.
 
-Pairs are formed of columns, so their number is set by the schemas and not by the data.
+Pairs are formed of columns, so their number is set by the schemas and not by the data. Columns
+travel through the shuffles as numbers and get their names back at the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.sql import identifier, literal
+from tablewright.functions.columns import column_named, string_array
 from tablewright.plans.design import JSON, TEXT, field_type
-from tablewright.runtime import aggregate, materialize, union_all
+from tablewright.runtime import materialize, union_all
 
-_DIGEST_BYTES = 32
+_DIGEST_BYTES = 16
 
 
-def _compact(column: str) -> str:
-    """A stand-in that is equal for equal values and never longer than a SHA-256 digest."""
-    text = f"string({identifier(column)})"
-    return f"IF(octet_length({text}) < {_DIGEST_BYTES}, binary({text}), unhex(sha2({text}, 256)))"
+class _NumberedColumns:
+    """The columns of several tables that have a wanted type, numbered through."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], is_wanted: Callable[[str], bool]) -> None:
+        fields = [(entity, field) for entity, table in tables.items() for field in table.schema]
+        self._columns = [(entity, field.name) for entity, field in fields if is_wanted(field_type(field))]
+
+    def of(self, entity: str) -> dict[int, Column]:
+        return {number: column_named(name) for number, (owner, name) in enumerate(self._columns) if owner == entity}
+
+    def entity(self, number: str) -> Column:
+        return F.get(string_array(entity for entity, _ in self._columns), number)
+
+    def name(self, number: str) -> Column:
+        return F.get(string_array(name for _, name in self._columns), number)
 
 
 def functional_dependencies(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,29 +41,31 @@ def functional_dependencies(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     `violating_rows` is the fewest rows to remove for the dependency to hold (the g3 measure).
     """
-    value_pairs = []
-    for entity, table in tables.items():
-        names = [field.name for field in table.schema if field_type(field) != JSON]
-        pairs = ", ".join(
-            f"struct({literal(names[i])} AS a, {literal(names[j])} AS b, v{i} AS x, v{j} AS y)"
-            for i, j in combinations(range(len(names)), 2)
-        )
-        values = table.selectExpr(*(f"{_compact(name)} AS v{i}" for i, name in enumerate(names)))
-        value_pairs.append(values.selectExpr(f"{literal(entity)} AS entity", f"inline(array({pairs}))"))
-    filled = union_all(value_pairs).where("x IS NOT NULL AND y IS NOT NULL")
+    columns = _NumberedColumns(tables, lambda kind: kind != JSON)
+    value_pairs = union_all(_value_pairs(table, columns.of(entity)) for entity, table in tables.items())
     # Both directions of a column pair share one count of its value combinations.
-    combos = aggregate(filled, ["entity", "a", "b", "x", "y"], n="count(*)").selectExpr(
-        "entity", "stack(2, a, b, x, b, a, y) AS (determinant, dependent, value)", "n"
-    )
-    pair = ["entity", "determinant", "dependent"]
-    per_value = aggregate(combos, [*pair, "value"], total="sum(n)", majority="max(n)")
-    return aggregate(
-        per_value,
-        pair,
-        pair_rows="sum(total)",
-        determinant_values="count(*)",
-        violating_rows="sum(total - majority)",
-        strength="1 - sum(total - majority) / sum(total)",
+    both_directions = F.stack(F.lit(2), "a", "b", "x", "b", "a", "y").alias("source", "target", "value")
+    violating = F.sum(F.col("total") - F.col("majority"))
+    measures = {
+        "pair_rows": F.sum("total"),
+        "determinant_values": F.count("*"),
+        "violating_rows": violating,
+        "strength": 1 - violating / F.sum("total"),
+    }
+    return (
+        value_pairs.groupBy("a", "b", "x", "y")
+        .count()
+        .select(both_directions, "count")
+        .groupBy("source", "target", "value")
+        .agg(F.sum("count").alias("total"), F.max("count").alias("majority"))
+        .groupBy("source", "target")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .select(
+            columns.entity("source").alias("entity"),
+            columns.name("source").alias("determinant"),
+            columns.name("target").alias("dependent"),
+            *measures,
+        )
     )
 
 
@@ -60,37 +75,51 @@ def shared_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each value is reduced to the set of columns it occurs in. Only those sets, with their counts,
     are paired up.
     """
+    columns = _NumberedColumns(tables, lambda kind: kind == TEXT)
     cells = []
     for entity, table in tables.items():
-        values = ", ".join(
-            f"struct({literal(field.name)} AS name, {identifier(field.name)} AS value)"
-            for field in table.schema
-            if field_type(field) == TEXT
-        )
-        cells.append(table.selectExpr(f"{literal(entity)} AS entity", f"inline(array({values}))"))
-    holders = aggregate(
-        union_all(cells).where("value <> ''"),
-        ["value"],
-        columns="sort_array(collect_set(struct(entity, name)))",
-    )
-    column_sets = materialize(aggregate(holders, ["columns"], n="count(*)"))
-    sources = column_sets.selectExpr("explode(columns) AS source", "columns", "n")
-    sizes = aggregate(sources, ["source"], size="sum(n)")
-    links = sources.selectExpr("source", "explode(columns) AS target", "n").where(
-        "source.entity <> target.entity"
+        values = [F.struct(F.lit(n).alias("number"), value.alias("value")) for n, value in columns.of(entity).items()]
+        cells.append(table.select(F.inline(F.array(*values))))
+    holder_sets = materialize(
+        union_all(cells)
+        .where(F.col("value") != "")
+        .groupBy("value")
+        .agg(F.sort_array(F.collect_set("number")).alias("holders"))
+        .groupBy("holders")
+        .count()
     )
+    sources = holder_sets.withColumn("source", F.explode("holders"))
+    sizes = sources.groupBy("source").agg(F.sum("count"))
     return (
-        aggregate(links, ["source", "target"], shared_values="sum(n)")
+        sources.withColumn("target", F.explode("holders"))
+        .where(columns.entity("source") != columns.entity("target"))
+        .groupBy("source", "target")
+        .agg(F.sum("count").alias("shared_values"))
         .join(sizes.toDF("source", "from_values"), "source")
         .join(sizes.toDF("target", "to_values"), "target")
-        .selectExpr(
-            "source.entity AS from_entity",
-            "source.name AS from_column",
-            "target.entity AS to_entity",
-            "target.name AS to_column",
+        .select(
+            columns.entity("source").alias("from_entity"),
+            columns.name("source").alias("from_column"),
+            columns.entity("target").alias("to_entity"),
+            columns.name("target").alias("to_column"),
             "from_values",
             "to_values",
             "shared_values",
-            "shared_values / from_values AS containment",
+            (F.col("shared_values") / F.col("from_values")).alias("containment"),
         )
     )
+
+
+def _value_pairs(table: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
+    """For each row and two columns `a` and `b` that it fills: stand-ins `x` and `y` for their values."""
+    values = table.select(*(_stand_in(value).alias(f"v{number}") for number, value in columns.items()))
+    pairs = [(F.lit(a), F.lit(b), f"v{a}", f"v{b}") for a, b in combinations(columns, 2)]
+    stacked = F.stack(F.lit(len(pairs)), *(cell for pair in pairs for cell in pair))
+    return values.select(stacked.alias("a", "b", "x", "y")).dropna()
+
+
+def _stand_in(value: Column) -> Column:
+    """Short values stand for themselves, and longer ones are replaced by 128 bits of their SHA-256."""
+    text = value.cast("string").cast("binary")
+    digest = F.unhex(F.substring(F.sha2(text, 256), 1, 2 * _DIGEST_BYTES))
+    return F.when(F.length(text) < _DIGEST_BYTES, text).otherwise(digest)

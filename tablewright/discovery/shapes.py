@@ -3,67 +3,67 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.operators.fields import with_keys
+from tablewright.operators.fields import records_with_keys, with_keys
+from tablewright.operators.joins import join_lookup
 from tablewright.operators.set_groups import Jaccard, group_sets
-from tablewright.runtime import aggregate, broadcast_if_small, materialize, small_frame
-from tablewright.sources.objects import RAW_KEY
+from tablewright.runtime import materialize, stash
 
-_PICKS = "pick_no int, id bigint, object_name string, new_keys int, gain bigint, covered_share double"
+_KEYS_PER_STRIP = 64
 
 
-def is_record(keys: str) -> str:
-    """Whether an object with these keys is structured data: not empty, and no wrapped text."""
-    return f"(size({keys}) > 0 AND NOT array_contains({keys}, '{RAW_KEY}'))"
+def describe_shapes(rows: DataFrame) -> DataFrame:
+    """Each distinct shape with its frequency, an example and when it was seen."""
+    return (
+        with_keys(rows)
+        .groupBy(F.col("keys").alias("shape_keys"))
+        .agg(
+            F.min("id").alias("example_id"),
+            F.count("*").alias("row_count"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
+        .withColumn("key_count", F.size("shape_keys"))
+        .select("example_id", "shape_keys", "key_count", "row_count", "first_seen", "last_seen")
+    )
 
 
-def records_with_keys(rows: DataFrame) -> DataFrame:
-    """The buffer rows that are records, with their sorted `keys`."""
-    return with_keys(rows).where(is_record("keys"))
+def count_shapes(payloads: DataFrame) -> DataFrame:
+    """Count payloads that have `keys` as `n` per shape. The `shape_id` is their lowest id."""
+    return materialize(payloads.groupBy("keys").agg(F.count("*").alias("n"), F.min("id").alias("shape_id")))
 
 
-def count_shapes(rows: DataFrame) -> DataFrame:
-    """Each distinct shape with its frequency, an example and when it was seen."""
-    return aggregate(
-        with_keys(rows),
-        ["keys"],
-        example_id="min(id)",
-        row_count="count(*)",
-        first_seen="min(received_at)",
-        last_seen="max(received_at)",
-    ).selectExpr(
-        "example_id", "keys AS shape_keys", "size(keys) AS key_count", "* EXCEPT (keys, example_id)"
-    )
+def count_keys(shapes: DataFrame) -> DataFrame:
+    """The number of payloads that have each `key` of counted shapes, as `key_rows`."""
+    memberships = shapes.select(F.explode("keys").alias("key"), "n")
+    return materialize(memberships.groupBy("key").agg(F.sum("n").alias("key_rows")))
 
 
 def cooccurring_keys(rows: DataFrame) -> DataFrame:
     """How often each two keys arrive in the same payload, and their Jaccard similarity.
 
     The pairs are the result here. They are listed once per shape, not per row, and the keys of a
-    very wide shape are dealt out to different tasks first.
+    very wide shape are first dealt out to different tasks in strips.
     """
-    shapes = materialize(aggregate(with_keys(rows), ["keys"], n="count(*)", shape_id="min(id)"))
-    firsts = shapes.selectExpr("*", "posexplode(keys) AS (position, key_a)")
-    key_rows = aggregate(firsts, ["key_a"], total="sum(n)")
-    strips = shapes.selectExpr(
-        "*", "explode(sequence(0, size(keys), 64)) AS start"
-    ).repartition("shape_id", "start")
-    pairs = strips.selectExpr(
-        "keys", "n", "start", "posexplode(slice(keys, start + 1, 64)) AS (step, key_a)"
-    ).selectExpr("key_a", "explode(slice(keys, start + step + 2, size(keys))) AS key_b", "n")
-    return (
-        aggregate(pairs, ["key_a", "key_b"], both_rows="sum(n)")
-        .join(key_rows.toDF("key_a", "a_rows"), "key_a")
-        .join(key_rows.toDF("key_b", "b_rows"), "key_b")
-        .selectExpr(
-            "key_a",
-            "key_b",
-            "both_rows",
-            "a_rows",
-            "b_rows",
-            "both_rows / (a_rows + b_rows - both_rows) AS jaccard",
-        )
+    shapes = count_shapes(with_keys(rows))
+    starts = F.sequence(F.lit(1), F.size("keys"), F.lit(_KEYS_PER_STRIP))
+    later_keys = F.slice("keys", F.col("start") + F.col("step") + 1, F.size("keys"))
+    pairs = (
+        shapes.where(F.size("keys") > 1)
+        .withColumn("start", F.explode(starts))
+        .repartition("shape_id", "start")
+        .select("keys", "n", "start", F.posexplode(F.slice("keys", "start", _KEYS_PER_STRIP)).alias("step", "key_a"))
+        .select("key_a", F.explode(later_keys).alias("key_b"), "n")
+        .groupBy("key_a", "key_b")
+        .agg(F.sum("n").alias("both_rows"))
     )
+    key_rows = count_keys(shapes)
+    for side in "ab":
+        key, size = f"key_{side}", f"{side}_rows"
+        pairs = join_lookup(pairs, key_rows.toDF(key, size), [key], weight=size)
+    jaccard = F.col("both_rows") / (F.col("a_rows") + F.col("b_rows") - F.col("both_rows"))
+    return pairs.select("key_a", "key_b", "both_rows", "a_rows", "b_rows", jaccard.alias("jaccard"))
 
 
 def cluster_by_shape(rows: DataFrame, min_key_rows: int = 10, percent: int = 70) -> DataFrame:
@@ -72,68 +72,29 @@ def cluster_by_shape(rows: DataFrame, min_key_rows: int = 10, percent: int = 70)
     Keys in fewer than `min_key_rows` records are ignored. Two records are linked if the keys they
     share are at least `percent` of the keys either has.
     """
-    records = records_with_keys(rows).select("id", "keys")
-    shapes = materialize(aggregate(records, ["keys"], shape_id="min(id)", n="count(*)"))
-    memberships = shapes.selectExpr("shape_id", "n", "explode(keys) AS key")
-    common = aggregate(memberships, ["key"], total="sum(n)").where(f"total >= {min_key_rows:d}")
-    reduced = materialize(
-        aggregate(
-            memberships.join(common, "key", "left_semi"),
-            ["shape_id", "n"],
-            keys="sort_array(collect_list(key))",
-        )
-    )
-    sets = aggregate(reduced, ["keys"], first_id="min(shape_id)", n="sum(n)")
-    grouped = group_sets(sets, Jaccard(percent))
-    clusters = aggregate(grouped, ["component"], cluster_id="min(first_id)", cluster_rows="sum(n)")
-    cluster_of_shape = materialize(
-        reduced.join(grouped.select("keys", "component"), "keys")
-        .join(clusters, "component")
-        .select("shape_id", "cluster_id", "cluster_rows")
-        .join(shapes, "shape_id")
-        .select("keys", "cluster_id", "cluster_rows")
+    records = stash(records_with_keys(rows).select("id", "keys"))
+    reduced = materialize(_without_rare_keys(count_shapes(records), min_key_rows))
+    sets = reduced.groupBy("keys").agg(F.min("shape_id").alias("first_id"), F.sum("n").alias("set_rows"))
+    cluster = F.min("first_id").alias("cluster_id"), F.sum("set_rows").alias("cluster_rows")
+    clustered = join_lookup(reduced, group_sets(sets, Jaccard(percent), *cluster), ["keys"], weight="set_rows")
+    by_shape = materialize(clustered.select(F.col("all_keys").alias("keys"), "n", "cluster_id", "cluster_rows"))
+    return join_lookup(records, by_shape, ["keys"], weight="n", how="left").select(
+        "id",
+        F.coalesce("cluster_id", "id").alias("cluster_id"),
+        F.coalesce("cluster_rows", F.lit(1)).alias("cluster_rows"),
     )
-    return records.join(broadcast_if_small(cluster_of_shape), "keys", "left").selectExpr(
-        "id", "coalesce(cluster_id, id) AS cluster_id", "coalesce(cluster_rows, 1) AS cluster_rows"
-    )
-
 
-def covering_rows(rows: DataFrame, size: int = 50, shortlist: int = 500) -> DataFrame:
-    """Greedily pick up to `size` rows that together show the most frequent keys.
 
-    A key weighs as much as the number of rows that have it. Each pick is the row whose uncovered
-    keys weigh most, the lowest id on a tie. Gains only ever fall, so Spark ranks all shapes once
-    and picks are taken from the `shortlist` best until an unlisted shape might win. Then it ranks
-    them again. The result is that of the plain greedy algorithm, with far fewer passes.
-    """
-    spark = rows.sparkSession
-    shapes = aggregate(with_keys(rows), ["keys"], first="min(struct(id, object_name))", n="count(*)")
-    memberships = materialize(shapes).selectExpr("first.*", "n", "explode(keys) AS key")
-    weights = materialize(aggregate(memberships, ["key"], weight="sum(n)"))
-    total_weight = weights.selectExpr("coalesce(sum(weight), 0)").collect()[0][0]
-
-    picks: list[tuple] = []
-    covered: dict[str, int] = {}
-    while len(picks) < size and sum(covered.values()) < total_weight:
-        uncovered = weights.join(small_frame(spark, zip(covered), "key string"), "key", "left_anti")
-        ranked = aggregate(
-            memberships.join(uncovered, "key"),
-            ["id", "object_name"],
-            gain="sum(weight)",
-            weights="map_from_entries(collect_list(struct(key, weight)))",
+def _without_rare_keys(shapes: DataFrame, min_key_rows: int) -> DataFrame:
+    """The shapes that have common keys, with those as `keys` and the whole shape as `all_keys`."""
+    memberships = shapes.select("shape_id", "n", F.explode("keys").alias("key"))
+    common_key = F.when(F.col("key_rows") >= min_key_rows, F.col("key"))
+    return (
+        join_lookup(memberships, count_keys(shapes), ["key"], weight="key_rows")
+        .groupBy("shape_id", "n")
+        .agg(
+            F.sort_array(F.collect_list("key")).alias("all_keys"),
+            F.sort_array(F.collect_list(common_key)).alias("keys"),
         )
-        best = ranked.orderBy(["gain", "id"], ascending=[False, True]).take(shortlist)
-        unlisted_bound = (best[-1].gain, -best[-1].id) if len(best) == shortlist else (0, 0)
-        names = {shape.id: shape.object_name for shape in best}
-        offers = {shape.id: shape.weights for shape in best}
-        while len(picks) < size:
-            gain, negated_id = max((sum(offer.values()), -row_id) for row_id, offer in offers.items())
-            if gain == 0 or (gain, negated_id) < unlisted_bound:
-                break
-            row_id = -negated_id
-            new = offers[row_id]
-            covered |= new
-            share = sum(covered.values()) / total_weight
-            picks.append((len(picks) + 1, row_id, names[row_id], len(new), gain, share))
-            offers = {i: {k: w for k, w in offer.items() if k not in new} for i, offer in offers.items()}
-    return small_frame(spark, picks, _PICKS)
+        .where(F.size("keys") > 0)
+    )

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tablewright.functions import json_values as js
-from tablewright.functions.sql import literal
+from tablewright.functions import tokens
 from tablewright.functions.times import DATE_IN_WORDS, ISO_DATE
-from tablewright.runtime import aggregate, materialize
 
 # The first pattern that a scalar's text matches gives its class.
 _CLASS_PATTERNS = {
@@ -20,47 +19,45 @@ _CLASS_PATTERNS = {
 
 _HLL_PRECISION = 14
 _TRACKED_VALUES = 1_000
-_SKETCH_SIZE = 1_000
-_CANDIDATE_HASHES = 128
+_FREQUENCY_ERROR = 0.005
 
 
-def value_class(token: str) -> str:
-    """'json', 'integer', 'email', 'date' or 'text' for a filled token."""
-    cases = " ".join(
-        f"WHEN {js.scalar_text(token)} RLIKE {literal(pattern)} THEN '{name}'"
-        for name, pattern in _CLASS_PATTERNS.items()
-    )
-    return f"CASE WHEN {js.is_container(token)} THEN 'json' {cases} ELSE 'text' END"
+def value_class(token: Column) -> Column:
+    """'json', 'integer', 'email', 'date' or 'text'; NULL for JSON null and ''."""
+    text = tokens.to_scalar_text(token)
+    found = F.when(~tokens.is_filled(token), None).when(tokens.is_container(token), "json")
+    for name, pattern in _CLASS_PATTERNS.items():
+        found = found.when(text.rlike(pattern), name)
+    return found.otherwise("text")
 
 
 def scalar_values(fields: DataFrame) -> DataFrame:
-    """The strings, numbers and booleans among the fields, as `text_value`."""
-    texts = fields.selectExpr("* EXCEPT (token)", f"{js.scalar_text('token')} AS text_value")
-    return texts.where("text_value IS NOT NULL")
+    """The strings, numbers and booleans among the fields, as (`field_key`, `text_value`)."""
+    token = F.col("token")
+    scalars = fields.where(~tokens.is_container(token) & (token != tokens.JSON_NULL))
+    return scalars.select("field_key", tokens.to_scalar_text(token).alias("text_value"))
 
 
-def profile_classes(fields: DataFrame, by: Sequence[str] = ("field_key",)) -> DataFrame:
-    """The share of each value class per group, with the most frequent class marked."""
-    classes = fields.where(js.is_filled("token")).selectExpr(
-        *by, f"{value_class('token')} AS value_class"
-    )
-    group = f"PARTITION BY {', '.join(by)}"
-    return aggregate(classes, [*by, "value_class"], value_count="count(*)").selectExpr(
-        "*",
-        f"value_count / sum(value_count) OVER ({group}) AS share",
-        f"row_number() OVER ({group} ORDER BY value_count DESC, value_class) = 1 AS is_main",
+def profile_classes(fields: DataFrame) -> DataFrame:
+    """The share of each value class per key, with the most frequent class marked."""
+    per_key = Window.partitionBy("field_key")
+    return (
+        fields.where(tokens.is_filled(F.col("token")))
+        .groupBy("field_key", value_class(F.col("token")).alias("value_class"))
+        .agg(F.count("*").alias("value_count"))
+        .withColumn("share", F.col("value_count") / F.sum("value_count").over(per_key))
+        .withColumn("is_main", F.row_number().over(per_key.orderBy(F.desc("value_count"), "value_class")) == 1)
     )
 
 
 def estimate_cardinalities(fields: DataFrame) -> DataFrame:
     """Distinct scalar values per key, from a HyperLogLog sketch with 0.8% standard error."""
     # The sketch skips empty strings, so it is fed hashes.
-    sketch = f"hll_sketch_agg(xxhash64(text_value), {_HLL_PRECISION})"
-    return aggregate(
-        scalar_values(fields),
-        ["field_key"],
-        value_count="count(*)",
-        distinct_estimate=f"least(count(*), hll_sketch_estimate({sketch}))",
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("text_value"), _HLL_PRECISION))
+    return (
+        scalar_values(fields)
+        .groupBy("field_key")
+        .agg(F.count("*").alias("value_count"), F.least(F.count("*"), estimate).alias("distinct_estimate"))
     )
 
 
@@ -70,20 +67,19 @@ def length_quantiles(fields: DataFrame, percentiles: Sequence[int] = (50, 90, 99
     A key has few distinct lengths however many values it has, so a histogram of them is as small
     as a quantile sketch would be, and exact.
     """
-    lengths = fields.where(js.is_string("token")).selectExpr(
-        "field_key", f"length({js.scalar_text('token')}) AS length"
-    )
-    histogram = aggregate(lengths, ["field_key", "length"], n="count(*)").selectExpr(
-        "*",
-        "sum(n) OVER (PARTITION BY field_key ORDER BY length) AS up_to",
-        "sum(n) OVER (PARTITION BY field_key) AS total",
+    token, length, per_key = F.col("token"), F.col("length"), Window.partitionBy("field_key")
+    histogram = (
+        fields.where(tokens.is_string(token))
+        .groupBy("field_key", F.length(tokens.to_scalar_text(token)).alias("length"))
+        .count()
+        .withColumns({"up_to": F.sum("count").over(per_key.orderBy(length)), "total": F.sum("count").over(per_key)})
     )
-    return aggregate(
-        histogram,
-        ["field_key"],
-        value_count="sum(n)",
-        **{f"p{p}": f"min(IF(up_to * 100 >= total * {p:d}, length, NULL))" for p in percentiles},
-        max_length="max(length)",
+    quantiles = [
+        F.min(F.when(F.col("up_to") * 100 >= F.col("total") * percent, length)).alias(f"p{percent}")
+        for percent in percentiles
+    ]
+    return histogram.groupBy("field_key").agg(
+        F.sum("count").alias("value_count"), *quantiles, F.max(length).alias("max_length")
     )
 
 
@@ -93,67 +89,16 @@ def frequent_values(fields: DataFrame, min_share: float = 0.05, min_values: int
     Estimates are off by less than 0.5% of the key's values. The cut is lowered by that much, so
     that no frequent value is missed.
     """
-    cut = min_share - 0.005
-    if cut < 0.005:
+    cut = min_share - _FREQUENCY_ERROR
+    if cut < _FREQUENCY_ERROR:
         raise ValueError("shares below 1% are lost in the error of the sketch")
-    tops = aggregate(
-        scalar_values(fields),
-        ["field_key"],
-        value_count="count(*)",
-        top=f"approx_top_k(text_value, {int(2 / cut)}, {_TRACKED_VALUES})",
-    )
+    top = F.call_function("approx_top_k", F.col("text_value"), F.lit(int(2 / cut)), F.lit(_TRACKED_VALUES))
     return (
-        tops.where(f"value_count >= {min_values:d}")
-        .selectExpr("field_key", "value_count", "inline(top) AS (text_value, count_estimate)")
-        .where(f"count_estimate >= {cut:f} * value_count")
+        scalar_values(fields)
+        .groupBy("field_key")
+        .agg(F.count("*").alias("value_count"), top.alias("top"))
+        .where(F.col("value_count") >= min_values)
+        .select("field_key", "value_count", F.inline("top").alias("text_value", "count_estimate"))
+        .where(F.col("count_estimate") >= F.col("value_count") * cut)
         .select("field_key", "text_value", "value_count", "count_estimate")
     )
-
-
-def value_overlaps(fields: DataFrame, similarity: float = 0.3, min_values: int = 20) -> DataFrame:
-    """Pairs of keys whose sets of non-empty strings have about the given Jaccard similarity or more.
-
-    Each set is reduced to its lowest hashes (a bottom-k sketch), which is exact for small sets and
-    has a standard error below 0.016 otherwise. Pairs are reported from two thirds of `similarity`,
-    so that estimation error does not hide one that reaches it.
-    """
-    hashes = (
-        fields.where(f"{js.is_string('token')} AND {js.is_filled('token')}")
-        .selectExpr("field_key", "xxhash64(token) AS hash")
-        .distinct()
-    )
-    # Spark applies this limit in every task before the shuffle, so no key's values meet in one.
-    lowest = hashes.selectExpr(
-        "*", "row_number() OVER (PARTITION BY field_key ORDER BY hash) AS place"
-    ).where(f"place <= {_SKETCH_SIZE}")
-    sketches = aggregate(lowest, ["field_key"], sketch="sort_array(collect_list(hash))")
-    sketches = materialize(sketches.where(f"size(sketch) >= {min_values:d}"))
-
-    fewest_shared = int(2 * min_values * similarity / (1 + similarity))
-    pairs = _pairs_sharing_hashes(sketches, skip=min(fewest_shared - 1, _CANDIDATE_HASHES // 16))
-    for side in "ab":
-        pairs = pairs.join(sketches.toDF(f"key_{side}", side), f"key_{side}")
-    sample = f"slice(sort_array(array_union(a, b)), 1, {_SKETCH_SIZE})"
-    estimate = f"size(array_intersect({sample}, array_intersect(a, b))) / size({sample})"
-    return pairs.selectExpr("key_a", "key_b", f"{estimate} AS similarity_estimate").where(
-        f"similarity_estimate >= {similarity * 2 / 3:f}"
-    )
-
-
-def _pairs_sharing_hashes(sketches: DataFrame, skip: int) -> DataFrame:
-    """Candidate pairs: keys that share one of their lowest hashes.
-
-    Similar keys share more than `skip` of those, so each key can leave out its `skip` most
-    widespread ones. That keeps placeholders like 'n/a' from pairing every key with every other.
-    """
-    entries = sketches.selectExpr("field_key", f"explode(slice(sketch, 1, {_CANDIDATE_HASHES})) AS hash")
-    shared = aggregate(entries, ["hash"], holders="count(*)").where("holders > 1")
-    widest_first = "row_number() OVER (PARTITION BY field_key ORDER BY holders DESC, hash)"
-    telling = (
-        entries.join(shared, "hash")
-        .selectExpr("hash", "field_key", f"{widest_first} AS place")
-        .where(f"place > {skip}")
-        .drop("place")
-    )
-    matches = telling.toDF("hash", "key_a").join(telling.toDF("hash", "key_b"), "hash")
-    return matches.where("key_a < key_b").select("key_a", "key_b").distinct()

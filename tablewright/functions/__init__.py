@@ -1,6 +1 @@
-"""Scalar building blocks, written as Spark SQL expressions.
-
-Each function takes SQL expressions (usually a column name) and returns one, for use in
-`selectExpr`, `where` or `F.expr`. Table designs expand into hundreds of these, and text reaches
-the JVM in one call where a tree of `Column` objects takes one call per node.
-"""
+"""Scalar building blocks. Each takes and returns `Column`s and uses built-in functions only."""

@@ -4,32 +4,34 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from tablewright.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_EXTENSION = literal(r"\.[A-Za-z]++\z")
+_EXTENSION = r"\.[A-Za-z]++\z"
 
 
-def ascii_lower(text: str) -> str:
+def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def name_stem(object_name: str) -> str:
+def name_stem(object_name: Column) -> Column:
     """The family a file name belongs to: 'daily/_Order-17.json' has the stem 'order'."""
-    bare = f"regexp_replace(substring_index({object_name}, '/', -1), {_EXTENSION}, '')"
-    return ascii_lower(f"trim(LEADING '._' FROM trim(TRAILING '{digits} -_' FROM {bare}))")
+    bare = F.regexp_replace(F.substring_index(object_name, "/", -1), _EXTENSION, "")
+    unnumbered = F.rtrim(bare, F.lit(digits + " -_"))
+    return ascii_lower(F.ltrim(unnumbered, F.lit("._")))
 
 
-def name_words(key: str) -> str:
+def name_words(key: Column) -> Column:
     """The runs of ASCII letters and digits in a key, in lower case."""
-    return f"regexp_extract_all({ascii_lower(key)}, '[a-z0-9]+', 0)"
+    return F.regexp_extract_all(ascii_lower(key), F.lit("[a-z0-9]+"), 0)
 
 
-def column_base(key: str) -> str:
+def column_base(key: Column) -> Column:
     """A key as a plain identifier: 'Full Name' gives 'full_name' and '2fa' gives 'f_2fa'."""
-    return f"regexp_replace(array_join({name_words(key)}, '_'), '^(?![a-z])', 'f_')"
+    return F.regexp_replace(F.array_join(name_words(key), "_"), "^(?![a-z])", "f_")
 
 
-def is_time_like(key: str) -> str:
+def is_time_like(key: Column) -> Column:
     """Whether a key is named like a point in time, so that a number there is no quantity."""
-    return f"({key} = 'timestamp' OR endswith({key}, '_at') OR endswith({key}, '_date'))"
+    return (key == "timestamp") | key.endswith("_at") | key.endswith("_date")

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from tablewright.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_INTEGER = literal(r"^\s*+[+-]?+[0-9]++\s*+\z")
-_AMOUNT = literal(r"^-?[0-9]{1,15}(\.[0-9]{1,15})?\z")
+_INTEGER = r"^\s*+[+-]?+[0-9]++\s*+\z"
+_AMOUNT = r"^-?[0-9]{1,15}(\.[0-9]{1,15})?\z"
 
 
-def to_integer(text: str, sql_type: str = "int") -> str:
-    """The value of a signed run of ASCII digits, padded or not, if it fits; otherwise NULL."""
-    return f"IF({text} RLIKE {_INTEGER}, try_cast({text} AS {sql_type}), NULL)"
+def to_integer(text: Column, sql_type: str = "int") -> Column:
+    """The value of a signed run of ASCII digits, padded or not, if it fits the type; otherwise NULL."""
+    return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
 
 
-def is_bad_integer(text: str, sql_type: str = "int", *, strict: bool = False) -> str:
-    """Whether the text is present but no integer. '' counts as missing unless `strict`."""
-    present = f"{text} IS NOT NULL" if strict else f"coalesce({text}, '') <> ''"
-    return f"({present} AND {to_integer(text, sql_type)} IS NULL)"
-
-
-def to_cents(text: str) -> str:
+def to_cents(text: Column) -> Column:
     """A plain decimal amount times 100, halves going away from zero; NULL for other text."""
-    return f"IF({text} RLIKE {_AMOUNT}, bigint(round(try_cast({text} AS decimal(30, 15)) * 100)), NULL)"
+    return F.when(text.rlike(_AMOUNT), F.round(text.try_cast("decimal(30, 15)") * 100).cast("bigint"))

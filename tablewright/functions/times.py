@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from tablewright.functions.sql import literal, string_array
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions.columns import string_array
 
 # English month names, as they are written in dates such as 'June 5, 2026'.
-MONTHS = (
-    "January February March April May June July August September October November December"
-).split()
+MONTHS = "January February March April May June July August September October November December".split()
 
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DATE_IN_WORDS = rf"({'|'.join(MONTHS)}) ([0-9]{{1,2}}), ([0-9]{{4}})"
@@ -21,38 +22,41 @@ _DATE_FORMS = {
     "epoch_seconds": "[0-9]{10}",
     "epoch_millis": "[0-9]{13}",
 }
+_HOUR_SECONDS, _DAY_SECONDS = 3_600, 86_400
 
 
-def date_form(text: str) -> str:
+def date_form(text: Column) -> Column:
     """The name of the date notation that the whole text has, or NULL. The date need not exist."""
-    patterns = {form: literal(rf"^{pattern}\z") for form, pattern in _DATE_FORMS.items()}
-    cases = " ".join(f"WHEN {text} RLIKE {regex} THEN '{form}'" for form, regex in patterns.items())
-    return f"CASE {cases} END"
+    return F.coalesce(*(F.when(text.rlike(rf"^{pattern}\z"), form) for form, pattern in _DATE_FORMS.items()))
 
 
-def to_instant(text: str, form: str) -> str:
+def to_instant(text: Column, form: Column) -> Column:
     """The instant that text in a known `date_form` names, or NULL if there is no such day.
 
     Bare dates are midnight UTC.
     """
-    month, day, year = (f"regexp_extract({text}, {literal(DATE_IN_WORDS)}, {n})" for n in (1, 2, 3))
-    month_no = f"array_position({string_array(MONTHS)}, {month})"
-    return f"""CASE
-        WHEN {form} = 'epoch_seconds' THEN timestamp_seconds(bigint({text}))
-        WHEN {form} = 'epoch_millis' THEN timestamp_millis(bigint({text}))
-        WHEN startswith({text}, '0000-') OR endswith({text}, ', 0000') THEN NULL
-        WHEN {form} = 'iso_time' THEN try_cast({text} AS timestamp_ltz)
-        WHEN {form} = 'iso_date' THEN try_cast({text} || 'T00:00:00Z' AS timestamp_ltz)
-        WHEN {form} = 'words' THEN
-            try_cast(concat({year}, '-', {month_no}, '-', {day}, 'T00:00:00Z') AS timestamp_ltz)
-    END"""
-
-
-def utc_day(instant: str) -> str:
+    month, day, year = (F.regexp_extract(text, DATE_IN_WORDS, group) for group in (1, 2, 3))
+    month_no = F.array_position(string_array(MONTHS), month)
+    return (
+        F.when(form == "epoch_seconds", F.timestamp_seconds(text.try_cast("bigint")))
+        .when(form == "epoch_millis", F.timestamp_millis(text.try_cast("bigint")))
+        .when(text.startswith("0000-") | text.endswith(", 0000"), None)
+        .when(form == "iso_time", text.try_cast("timestamp_ltz"))
+        .when(form == "iso_date", _midnight(text))
+        .when(form == "words", _midnight(F.concat_ws("-", year, month_no, day)))
+    )
+
+
+def utc_day(instant: Column) -> Column:
     """The UTC calendar day of a timestamp."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(instant: Column) -> Column:
     """The start of the UTC hour that a timestamp lies in."""
-    return f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), 3600))"
+    seconds = F.unix_seconds(instant)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(_HOUR_SECONDS)))
+
+
+def _midnight(date: Column) -> Column:
+    return F.concat(date, F.lit("T00:00:00Z")).try_cast("timestamp_ltz")

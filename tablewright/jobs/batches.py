@@ -10,19 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import all_of, any_of, count_true, identifier
-from tablewright.jobs import steps
-from tablewright.operators.buffer import ACCEPTED, DEFAULT_THRESHOLD, PENDING, REJECTED, settle, with_status
-from tablewright.operators.extract import Extraction, extract
+from tablewright.functions.columns import string_array
+from tablewright.jobs import proposed, staging
+from tablewright.operators.buffer import ACCEPTED, DEFAULT_THRESHOLD, PENDING, REJECTED, has_status, settle
+from tablewright.operators.extract import Extraction, Target, extract
+from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.numbering import number_rows
 from tablewright.plans.design import TableDesign
 from tablewright.plans.presets import LOADS
-from tablewright.runtime import aggregate, in_parallel
-from tablewright.sources.layout import BATCH_REPORTS, BUFFER, PROPOSED_PREFIX
-from tablewright.sources.warehouse import Warehouse
+from tablewright.runtime import in_parallel, stashed
+from tablewright.sources.layout import BATCH_REPORTS, PROPOSED_PREFIX
+from tablewright.sources.warehouse import Change, Warehouse
 
 
 def run_batches(
@@ -33,43 +34,67 @@ def run_batches(
     Batches do not depend on one another, so they all run at once. Leftover rows keep waiting.
     """
     change = warehouse.begin()
-    for design in designs:
-        steps.start_proposal(change, design)
-    buffer = steps.read_buffer(change)
-    with _judge_batches(extract(with_status(buffer, PENDING), designs), size).stashed() as (judged, _):
-        writes = [
-            partial(change.append, PROPOSED_PREFIX + target.entity, judged.rows(target))
-            for target in judged.targets
-        ]
-        settled = settle(buffer, judged.frame.select("id", "is_accepted"))
-        writes.append(partial(change.replace, BUFFER, settled))
-        writes.append(partial(change.replace, BATCH_REPORTS, _report(judged)))
-        in_parallel(warehouse.spark, writes)
+    with (
+        extract(staging.rows_to_parse(change, PENDING), designs).stashed() as (extraction, _),
+        stashed(_judge(extraction, size)) as judged,
+    ):
+        in_parallel(
+            change.spark,
+            [
+                *(partial(_load, change, extraction, judged, target) for target in extraction.targets),
+                partial(_settle, change, judged),
+                partial(change.replace, BATCH_REPORTS, _report(judged, designs)),
+            ],
+        )
     return change.commit("run_batches", size=size).read(BATCH_REPORTS)
 
 
-def _judge_batches(extraction: Extraction, size: int) -> Extraction:
-    """Keep the rows of full batches, and spread each failure over its batch."""
-    in_batch = "OVER (PARTITION BY cycle_no)"
-    failures = {t.failed: F.expr(f"bool_or({t.failed}) {in_batch}") for t in extraction.targets}
-    frame = (
-        number_rows(extraction.frame.drop("raw_payload"), ["id"], "position")
-        .selectExpr("*", f"(position - 1) DIV {size:d} + 1 AS cycle_no")
-        .withColumns({**failures, "batch_rows": F.expr(f"count(*) {in_batch}")})
-        .where(f"batch_rows = {size:d}")
-        .selectExpr("*", f"NOT {all_of(failures)} AS is_accepted")
+def _judge(extraction: Extraction, size: int) -> DataFrame:
+    """For each row of a full batch: its `entities`, and its batch's `cycle_no`, `failed_loads` and verdict.
+
+    Only ids and flags are sorted; the payloads stay where they are.
+    """
+    targets, batch = extraction.targets, Window.partitionBy("cycle_no")
+    flags = extraction.frame.select(
+        "id", extraction.entities.alias("entities"), F.array(*(target.failed for target in targets)).alias("failed")
+    )
+    failed_loads = string_array(
+        F.when(F.bool_or(F.col("failed")[target.slot]).over(batch), target.entity) for target in targets
     )
-    return extraction.over(frame)
-
-
-def _report(judged: Extraction) -> DataFrame:
-    return aggregate(
-        judged.frame,
-        ["cycle_no"],
-        first_id="min(id)",
-        last_id="max(id)",
-        **{identifier(f"{t.entity}_loaded"): f"count_if({t.kept})" for t in judged.targets},
-        failed_loads=f"max({count_true(t.failed for t in judged.targets)})",
-        verdict=f"IF(bool_or(is_accepted), '{ACCEPTED}', '{REJECTED}')",
-        lost_rows=f"count_if(is_accepted AND NOT {any_of(t.kept for t in judged.targets)})",
+    return (
+        number_rows(flags, ["id"], "position")
+        .withColumn("cycle_no", F.ceil(F.col("position") / size))
+        .withColumns({"failed_loads": failed_loads, "batch_rows": F.count("*").over(batch)})
+        .where(F.col("batch_rows") == size)
+        .select("id", "entities", "cycle_no", F.array_compact("failed_loads").alias("failed_loads"))
+        .withColumn("is_accepted", F.size("failed_loads") < len(targets))
+    )
+
+
+def _load(change: Change, extraction: Extraction, judged: DataFrame, target: Target) -> None:
+    has_loaded = F.array_contains(F.array_except("entities", "failed_loads"), target.entity)
+    loaded = broadcast_if_small(judged.where(has_loaded).select(F.col("id").alias("source_id")))
+    proposed.start_table(change, target.design)
+    change.append(PROPOSED_PREFIX + target.entity, extraction.rows(target).join(loaded, "source_id", "left_semi"))
+
+
+def _settle(change: Change, judged: DataFrame) -> None:
+    """Batches cover all pending rows up to some id, so only the rare rejected ones need a join."""
+    (last_id,) = judged.select(F.max("id")).first()
+    rejected = broadcast_if_small(judged.where(~F.col("is_accepted")).select("id", "is_accepted"))
+    is_judged = has_status(PENDING) & (F.col("id") <= last_id)
+    decision = F.when(is_judged, F.coalesce("is_accepted", F.lit(True)))
+    decided = staging.read_backlog(change).join(rejected, "id", "left").withColumn("is_accepted", decision)
+    staging.replace_backlog(change, settle(decided))
+
+
+def _report(judged: DataFrame, designs: Sequence[TableDesign]) -> DataFrame:
+    landed = F.array_except("entities", "failed_loads")
+    return judged.groupBy("cycle_no").agg(
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        *(F.count_if(F.array_contains(landed, design.entity)).alias(f"{design.entity}_loaded") for design in designs),
+        F.max(F.size("failed_loads")).alias("failed_loads"),
+        F.when(F.bool_or("is_accepted"), ACCEPTED).otherwise(REJECTED).alias("verdict"),
+        F.count_if(F.col("is_accepted") & (F.size(landed) == 0)).alias("lost_rows"),
     )

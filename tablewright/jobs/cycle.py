@@ -10,45 +10,32 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.discovery.proposal import Proposal, describe_proposal
-from tablewright.jobs import steps
-from tablewright.jobs.steps import TableLoad
-from tablewright.operators.buffer import (
-    DEFAULT_THRESHOLD,
-    PENDING,
-    PROCESSING,
-    REJECTED,
-    claim,
-    gate,
-    set_status,
-    settle,
-    sweep,
-    waiting,
-    with_status,
-    without_status,
-)
-from tablewright.operators.extract import Tally, extract
-from tablewright.operators.migrate import covering, loaded_ids
+from tablewright.functions.columns import string_array
+from tablewright.jobs import cycle_log, proposed, staging
+from tablewright.jobs.proposed import TableLoad
+from tablewright.operators import buffer
+from tablewright.operators.buffer import BUFFERED, DEFAULT_THRESHOLD, PENDING, PROCESSING, REJECTED
+from tablewright.operators.extract import Extraction, Tally, extract
 from tablewright.plans.design import TableDesign
+from tablewright.plans.evolution import covering
 from tablewright.plans.presets import LOADS
-from tablewright.runtime import aggregate, in_parallel, small_frame, union_all
+from tablewright.runtime import in_parallel, small_frame
 from tablewright.sources import layout
 from tablewright.sources.warehouse import Change, CommitConflict, Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-NO_ROWS, BUFFERED, COMPLETE = "no_rows", "buffered", "complete"
-DESIGN_FAILED, LOAD_FAILED = "design_failed", "load_failed"
+NO_ROWS, COMPLETE, DESIGN_FAILED, LOAD_FAILED = "no_rows", "complete", "design_failed", "load_failed"
 
-_LAST_CYCLE, _OPEN_CYCLE = "last_cycle", "open_cycle"
-_REPORT = """entity string, backfilled_rows bigint, loaded_rows bigint, conflict_rows bigint,
-    total_rows bigint, claimed_rows bigint, accepted_rows bigint, rejected_rows bigint,
-    buffer_rows bigint, cycle_status string"""
+_REPORT = """entity string, backfilled_rows bigint, loaded_rows bigint, conflict_rows bigint, total_rows bigint,
+    claimed_rows bigint, accepted_rows bigint, rejected_rows bigint, buffer_rows bigint, cycle_status string"""
 
 
 @dataclass(frozen=True)
@@ -59,110 +46,35 @@ class CycleResult:
     status: str
     cycle_id: int | None = None
     loads: Sequence[TableLoad] = ()
-    tally: Tally | None = None
     error: str | None = None
 
-    @cached_property
     def report(self) -> DataFrame:
         """One line per table, counted from what is stored. Without a load, the tables as they are."""
         if self.status == COMPLETE:
-            return _of_cycle(self.snapshot.read(layout.CYCLE_REPORTS), self.cycle_id)
-        tables = steps.current_tables(self.snapshot).items()
+            return cycle_log.recorded(self.snapshot, layout.CYCLE_REPORTS, self.cycle_id)
+        tables = proposed.current_tables(self.snapshot).items()
         loads = [TableLoad(entity, table, Table(table.schema)) for entity, table in tables]
         return _report(self.snapshot, self.status, loads, Tally(0, 0, None, {}, {}, {}))
 
 
 Planner = Callable[[DataFrame, Mapping[str, StructType]], Proposal]
-Loader = Callable[[Warehouse, int, Proposal], CycleResult]
+Loader = Callable[[Warehouse, Proposal], CycleResult]
 
 
 def fixed_plan(designs: Sequence[TableDesign]) -> Planner:
     """A planner that uses given designs, widened where the existing tables hold more."""
-    return lambda _, current: Proposal([covering(d, current.get(d.entity)) for d in designs])
+    return lambda _, current: Proposal([covering(design, current.get(design.entity)) for design in designs])
 
 
 BUILT_IN_PLAN = fixed_plan(LOADS)
 
 
-def next_cycle_id(snapshot: Snapshot) -> int:
-    """The id of the open cycle, or else of the one that would start now. Ids count from 1."""
-    return snapshot.notes.get(_LAST_CYCLE, 0) + 1
-
-
-def claim_pending(warehouse: Warehouse) -> int:
-    """Open a cycle over all pending and processing rows, and return its id.
-
-    While a cycle is open this changes nothing, so later arrivals wait for the next one.
-    """
-    change = warehouse.begin()
-    cycle_id = next_cycle_id(change)
-    if _OPEN_CYCLE in change.notes:
-        return cycle_id
-    claims = waiting(change.read(steps.stored_buffer(change))).selectExpr(
-        "id", "bucket", "object_name", f"status = '{PENDING}' AS newly_claimed"
-    )
-    in_parallel(
-        warehouse.spark,
-        [
-            partial(change.replace, layout.BUFFER, claim(steps.read_buffer(change))),
-            partial(change.append, layout.CYCLE_CLAIMS, _for_cycle(claims, cycle_id)),
-        ],
-    )
-    change.notes[_OPEN_CYCLE] = cycle_id
-    change.commit("claim_pending", cycle_id=cycle_id)
-    return cycle_id
-
-
-def claimed_rows(snapshot: Snapshot, cycle_id: int) -> DataFrame:
-    """The rows that a cycle claimed, and whether each was pending until then."""
-    return _of_cycle(snapshot.read(layout.CYCLE_CLAIMS), cycle_id)
-
-
-def load_and_settle(warehouse: Warehouse, cycle_id: int, proposal: Proposal) -> CycleResult:
-    """Load the processing rows by a proposal, and close the cycle.
-
-    A row that belongs to no table, or has a bad integer for any, loads nowhere and stays in the
-    buffer as rejected. Live tables that the proposal does not mention are carried forward.
-    """
-    change = warehouse.begin()
-    current = steps.current_schemas(change)
-    untouched = sorted(current.keys() - {design.entity for design in proposal.designs})
-    designs = [*proposal.designs, *(covering(TableDesign(e, ()), current[e]) for e in untouched)]
-    steps.backfill_proposals(change, designs)
-
-    buffer = steps.read_buffer(change)
-    claimed = proposal.assign(with_status(buffer, PROCESSING))
-    with extract(claimed, proposal.designs).stashed() as (extraction, tally):
-        rejected = set_status(extraction.rejected().frame.select(*buffer.columns), REJECTED)
-        settled = without_status(buffer, PROCESSING).unionByName(rejected)
-        verdicts = _for_cycle(extraction.verdicts(), cycle_id)
-        described = describe_proposal(warehouse.spark, designs, current)
-        load = partial(steps.load_new_rows, change, extraction.accepted(), tally)
-        *loads, remaining, _, _ = in_parallel(
-            warehouse.spark,
-            [
-                *(partial(load, target) for target in extraction.targets),
-                partial(change.write, settled),
-                partial(change.append, layout.CYCLE_VERDICTS, verdicts),
-                partial(change.replace, layout.SCHEMA_PROPOSAL, described.coalesce(1)),
-            ],
-        )
-    change.tables[layout.BUFFER] = remaining
-    report = _for_cycle(_report(change, COMPLETE, loads, tally), cycle_id)
-    change.append(layout.CYCLE_REPORTS, report.coalesce(1))
-    _close(change, cycle_id)
-    snapshot = change.commit(
-        "finish_cycle", cycle_id=cycle_id, claimed=tally.rows, accepted=tally.accepted_rows
-    )
-    return CycleResult(snapshot, COMPLETE, cycle_id, loads, tally)
-
-
 def run_cycle(
     warehouse: Warehouse,
     planner: Planner = BUILT_IN_PLAN,
     *,
     threshold: int = DEFAULT_THRESHOLD,
-    loader: Loader = load_and_settle,
+    loader: Loader | None = None,
     reject_on_failure: bool = True,
 ) -> CycleResult:
     """Finish the open cycle or, if at least `threshold` rows are pending, run a new one.
@@ -170,93 +82,134 @@ def run_cycle(
     Args:
         planner: Designs the tables from the claimed rows and the current schemas. Pass
             `propose_schema` to have them discovered.
-        loader: Loads and settles the claimed rows.
+        loader: Loads and settles the claimed rows, in place of `load_and_settle`.
         reject_on_failure: What to do when a step raises. If set, a failed design rejects the rows
             this cycle newly claimed and a failed load rejects all that are still processing.
             Otherwise the error is raised and the cycle stays open.
     """
-    snapshot = warehouse.snapshot()
-    if _OPEN_CYCLE not in snapshot.notes and threshold > 0:
-        (backlog,) = gate(snapshot.read(steps.stored_buffer(snapshot)), threshold).collect()
-        if backlog.gate_status == BUFFERED:
-            return CycleResult(snapshot, BUFFERED if backlog.pending_count else NO_ROWS)
-    cycle_id = claim_pending(warehouse)
+    change = warehouse.begin()
+    if not cycle_log.has_open_cycle(change):
+        gate = buffer.gate(staging.read_backlog(change), threshold).first()
+        if gate.gate_status == BUFFERED:
+            return CycleResult(change.base, BUFFERED if gate.pending_count else NO_ROWS)
+        _open_cycle(change)
+        change.commit("open_cycle", cycle_id=cycle_log.next_cycle_id(change))
+
     failure = DESIGN_FAILED
     try:
         proposal = _plan(warehouse.snapshot(), planner)
         failure = LOAD_FAILED
-        return loader(warehouse, cycle_id, proposal)
+        return (loader or load_and_settle)(warehouse, proposal)
     except Exception as error:
         if isinstance(error, CommitConflict) or not reject_on_failure:
             raise
-        log.exception("cycle %d: %s", cycle_id, failure)
-        return _settle_failure(warehouse, cycle_id, failure, str(error))
+        log.error("cycle %d ended with %s: %s", cycle_log.next_cycle_id(change), failure, error)
+        return _settle_failure(warehouse, failure, str(error))
 
 
 def resume_cycle(warehouse: Warehouse, planner: Planner = BUILT_IN_PLAN) -> CycleResult:
     """Finish the cycle whose rows are processing, whoever claimed them. Pending rows keep waiting."""
     snapshot = warehouse.snapshot()
-    unfinished = with_status(snapshot.read(steps.stored_buffer(snapshot)), PROCESSING)
-    if _OPEN_CYCLE not in snapshot.notes and unfinished.isEmpty():
+    unfinished = buffer.with_status(staging.read_backlog(snapshot), PROCESSING)
+    if not cycle_log.has_open_cycle(snapshot) and unfinished.isEmpty():
         return CycleResult(snapshot, NO_ROWS)
-    return load_and_settle(warehouse, next_cycle_id(snapshot), _plan(snapshot, planner))
+    return load_and_settle(warehouse, _plan(snapshot, planner))
 
 
-def row_fates(snapshot: Snapshot) -> DataFrame:
-    """Each verdict of each cycle, with how many tables hold the row now; pending rows are 'waiting'."""
-    fates = with_status(snapshot.read(steps.stored_buffer(snapshot)), PENDING).selectExpr(
-        "id", "bigint(NULL) AS cycle_no", "'waiting' AS verdict", "string(NULL) AS reason"
-    )
-    if layout.CYCLE_VERDICTS in snapshot.tables:
-        verdicts = snapshot.read(layout.CYCLE_VERDICTS)
-        fates = fates.union(verdicts.select("id", "cycle_id", "verdict", "reason"))
-    held = [small_frame(snapshot.spark, [], "id bigint")]
-    held += [loaded_ids(snapshot.read(t)).toDF("id") for t in steps.current_tables(snapshot).values()]
-    return fates.join(aggregate(union_all(held), ["id"], n="count(*)"), "id", "left").selectExpr(
-        "* EXCEPT (n)", "int(coalesce(n, 0)) AS tables_loaded"
-    )
+def claim_pending(warehouse: Warehouse) -> int:
+    """Open a cycle over all pending and processing rows for an outside loader, and return its id.
+
+    Unlike `run_cycle`, this writes the new statuses into the buffer's files, where any reader sees
+    them. While a cycle is open it changes nothing, so later arrivals wait for the next one.
+    """
+    change = warehouse.begin()
+    cycle_id = cycle_log.next_cycle_id(change)
+    if not cycle_log.has_open_cycle(change):
+        _open_cycle(change)
+        staging.replace_backlog(change, staging.read_backlog(change))
+        change.commit("claim_pending", cycle_id=cycle_id)
+    return cycle_id
+
+
+def load_and_settle(warehouse: Warehouse, proposal: Proposal) -> CycleResult:
+    """Load the processing rows by a proposal, and close the cycle.
+
+    A row that belongs to no table, or has a bad integer for any, loads nowhere and stays in the
+    buffer as rejected. Live tables that the proposal does not mention are carried forward.
+    """
+    change = warehouse.begin()
+    cycle_id, current = cycle_log.next_cycle_id(change), proposed.current_schemas(change)
+    untouched = sorted(current.keys() - {design.entity for design in proposal.designs})
+    carried = [covering(TableDesign(entity, ()), current[entity]) for entity in untouched]
+    proposed.backfill(change, [*proposal.designs, *carried])
+    if proposal.is_discovered:
+        change.replace(layout.SCHEMA_PROPOSAL, describe_proposal(change.spark, proposal.designs, current).coalesce(1))
+
+    claimed = proposal.assign(staging.rows_to_parse(change, PROCESSING))
+    with extract(claimed, proposal.designs).stashed() as (extraction, tally):
+        load = partial(proposed.load_new_rows, change, extraction.accepted(), tally)
+        *loads, _, _ = in_parallel(
+            change.spark,
+            [
+                *(partial(load, target) for target in extraction.targets),
+                partial(_settle, change, extraction),
+                partial(cycle_log.record, change, layout.CYCLE_VERDICTS, extraction.verdicts()),
+            ],
+        )
+    cycle_log.record(change, layout.CYCLE_REPORTS, _report(change, COMPLETE, loads, tally).coalesce(1))
+    cycle_log.mark_closed(change)
+    snapshot = change.commit("finish_cycle", cycle_id=cycle_id, claimed=tally.rows, accepted=tally.accepted_rows)
+    return CycleResult(snapshot, COMPLETE, cycle_id, loads)
+
+
+def _open_cycle(change: Change) -> None:
+    newly_claimed = buffer.has_status(PENDING).alias("newly_claimed")
+    claims = buffer.waiting(staging.read_backlog(change)).select("id", "bucket", "object_name", newly_claimed)
+    cycle_log.record(change, layout.CYCLE_CLAIMS, claims)
+    staging.claim_backlog(change)
+    cycle_log.mark_open(change)
 
 
 def _plan(snapshot: Snapshot, planner: Planner) -> Proposal:
-    claimed = with_status(steps.read_buffer(snapshot), PROCESSING)
-    return planner(claimed, steps.current_schemas(snapshot))
+    return planner(staging.rows_to_parse(snapshot, PROCESSING), proposed.current_schemas(snapshot))
 
 
-def _settle_failure(warehouse: Warehouse, cycle_id: int, failure: str, error: str) -> CycleResult:
+def _settle(change: Change, extraction: Extraction) -> None:
+    """Replace the claimed rows by the rejected ones among them, which needs no join on ids."""
+    unclaimed = buffer.without_status(staging.read_backlog(change), PROCESSING)
+    rejected = buffer.sweep(extraction.rejected().frame.select(*unclaimed.columns))
+    staging.replace_backlog(change, unclaimed.unionByName(rejected))
+
+
+def _settle_failure(warehouse: Warehouse, failure: str, error: str) -> CycleResult:
     change = warehouse.begin()
-    buffer = change.read(layout.BUFFER)
+    cycle_id, backlog = cycle_log.next_cycle_id(change), staging.read_backlog(change)
     if failure == DESIGN_FAILED:
-        failed = claimed_rows(change, cycle_id).where("newly_claimed")
-        settled = settle(buffer, failed.selectExpr("id", "false AS is_accepted"))
+        failed = cycle_log.claimed_rows(change, cycle_id).where("newly_claimed")
+        settled = buffer.settle(backlog.join(failed.select("id", F.lit(False).alias("is_accepted")), "id", "left"))
     else:
-        failed, settled = with_status(buffer, PROCESSING), sweep(buffer)
-    verdicts = failed.selectExpr(
+        failed, settled = buffer.with_status(backlog, PROCESSING), buffer.sweep(backlog)
+    verdicts = failed.select(
         "id",
-        f"'{REJECTED}' AS verdict",
-        f"'{failure}' AS reason",
-        "0 AS entity_count",
-        "CAST(array() AS array<string>) AS entities",
+        F.lit(REJECTED).alias("verdict"),
+        F.lit(failure).alias("reason"),
+        F.lit(0).alias("entity_count"),
+        string_array([]).alias("entities"),
     )
     in_parallel(
-        warehouse.spark,
+        change.spark,
         [
-            partial(change.replace, layout.BUFFER, settled),
-            partial(change.append, layout.CYCLE_VERDICTS, _for_cycle(verdicts, cycle_id)),
+            partial(staging.replace_backlog, change, settled),
+            partial(cycle_log.record, change, layout.CYCLE_VERDICTS, verdicts),
         ],
     )
-    _close(change, cycle_id)
+    cycle_log.mark_closed(change)
     snapshot = change.commit("fail_cycle", cycle_id=cycle_id, status=failure, error=error)
     return CycleResult(snapshot, failure, cycle_id, error=error)
 
 
-def _close(change: Change, cycle_id: int) -> None:
-    change.notes.pop(_OPEN_CYCLE, None)
-    change.notes[_LAST_CYCLE] = cycle_id
-
-
 def _report(snapshot: Snapshot, status: str, loads: Sequence[TableLoad], tally: Tally) -> DataFrame:
-    sizes = in_parallel(snapshot.spark, [partial(snapshot.count_rows, load.before) for load in loads])
-    buffer_rows = snapshot.count_rows(steps.stored_buffer(snapshot))
+    buffer_rows, *sizes = snapshot.count_all([staging.stored_buffer(snapshot), *(load.before for load in loads)])
     totals = (tally.rows, tally.accepted_rows, tally.rows - tally.accepted_rows, buffer_rows, status)
     lines = []
     for load, before in zip(loads, sizes):
@@ -264,11 +217,3 @@ def _report(snapshot: Snapshot, status: str, loads: Sequence[TableLoad], tally:
         conflicts = tally.accepted.get(load.entity, 0) - added
         lines.append((load.entity, before, added, conflicts, before + added, *totals))
     return small_frame(snapshot.spark, lines, _REPORT)
-
-
-def _for_cycle(rows: DataFrame, cycle_id: int) -> DataFrame:
-    return rows.selectExpr(f"bigint({cycle_id:d}) AS cycle_id", "*")
-
-
-def _of_cycle(rows: DataFrame, cycle_id: int) -> DataFrame:
-    return rows.where(f"cycle_id = {cycle_id:d}").drop("cycle_id")

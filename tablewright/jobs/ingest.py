@@ -7,72 +7,95 @@ from their buckets. The library itself never deletes an upload.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.jobs.steps import current_tables, stored_buffer
+from tablewright.jobs.staging import stored_buffer
 from tablewright.operators.buffer import PENDING
+from tablewright.operators.joins import broadcast_if_small, not_in_history
 from tablewright.operators.numbering import number_rows, unique_numbers
 from tablewright.runtime import in_parallel, observed, stashed, union_all
-from tablewright.sources.layout import BUFFER, INVALID_ENVELOPES, MISSING_OBJECTS, STAGED_OBJECTS
+from tablewright.sources import layout
 from tablewright.sources.notifications import announced_objects, decode_deliveries, invalid_envelopes
-from tablewright.sources.objects import parse_payloads, scan_objects
-from tablewright.sources.warehouse import Change, Table, Warehouse
+from tablewright.sources.objects import parse_payloads
+from tablewright.sources.schemas import FILE
+from tablewright.sources.upload_folder import NameDecoder, UploadFolder
+from tablewright.sources.warehouse import Change, Snapshot, Table, Warehouse
 
 _LAST_ID = "last_id"
-_FILE = ["bucket", "object_name"]
-_UPLOAD = [*_FILE, "updated_at"]
+# A file that is uploaded again under the same name is a new upload.
+_UPLOAD = [*FILE, "updated_at"]
 
 
-def ingest_folder(warehouse: Warehouse, folder: str, *, escaped_names: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class Intake:
+    """What came of some envelopes: new buffer rows, undecodable envelopes, and objects that are gone."""
+
+    staged: Table
+    invalid: Table
+    missing: Table
+
+
+def ingest_folder(warehouse: Warehouse, folder: str, decode_name: NameDecoder | None = None) -> DataFrame:
     """Stage the files under `folder/<bucket>/` that are new or changed, and return the new rows."""
     change = warehouse.begin()
-    objects = scan_objects(warehouse.spark, folder, escaped_names=escaped_names)
-    added = stage_objects(change, _not_yet_staged(change, objects))
-    return change.commit("ingest_folder", folder=folder).read(added)
+    uploads = UploadFolder(warehouse.spark, folder, decode_name)
+    added = stage_objects(change, uploads.read(_not_yet_staged(change, uploads.listing(), _UPLOAD)))
+    return change.commit("ingest_folder", folder=folder, staged=change.count_rows(added)).read(added)
 
 
 def ingest_notified(warehouse: Warehouse, envelopes: DataFrame, objects: DataFrame) -> DataFrame:
     """Stage each announced object once, in the order of announcement, and return the new rows.
 
-    Envelopes that cannot be decoded are listed in `invalid_envelopes`, and announced objects that
-    are neither stored nor staged earlier in `missing_objects`.
+    This run's undecodable envelopes are listed in `invalid_envelopes`, and the announced objects
+    that are neither stored nor staged earlier in `missing_objects`.
     """
     change = warehouse.begin()
+    intake = stage_announced(change, envelopes, objects)
+    change.tables |= {layout.INVALID_ENVELOPES: intake.invalid, layout.MISSING_OBJECTS: intake.missing}
+    staged, invalid, missing = map(change.count_rows, (intake.staged, intake.invalid, intake.missing))
+    return change.commit("ingest_notified", staged=staged, invalid=invalid, missing=missing).read(intake.staged)
+
+
+def stage_announced(change: Change, envelopes: DataFrame, objects: DataFrame) -> Intake:
+    """Append the uploads that envelopes announce to the buffer, unless they were staged before.
+
+    Everything is decided on names and times first, so the objects' content is joined only once.
+    """
     with stashed(decode_deliveries(envelopes)) as deliveries:
-        announced = number_rows(announced_objects(deliveries), ["first_delivery_id"], "position")
-        missing = announced.join(objects, _FILE, "left_anti").drop("position")
-        if STAGED_OBJECTS in change.tables:
-            missing = missing.join(change.read(STAGED_OBJECTS), _FILE, "left_anti")
-        added, *problems = in_parallel(
-            warehouse.spark,
-            [
-                partial(_stage, change, _not_yet_staged(change, objects).join(announced, _FILE)),
-                partial(change.replace, INVALID_ENVELOPES, invalid_envelopes(deliveries)),
-                partial(change.replace, MISSING_OBJECTS, missing),
-            ],
-        )
-    counts = dict(zip(("staged", "invalid", "missing"), map(change.count_rows, [added, *problems])))
-    return change.commit("ingest_notified", **counts).read(added)
+        located = announced_objects(deliveries).join(objects.select(*_UPLOAD), FILE, "left")
+        announced = number_rows(located, ["first_delivery_id"], "position")
+        is_stored = F.col("updated_at").isNotNull()
+
+        def stage() -> Table:
+            new = _not_yet_staged(change, announced.where(is_stored), _UPLOAD)
+            return _stage(change, objects.join(broadcast_if_small(new), _UPLOAD))
+
+        def list_missing() -> Table:
+            gone = announced.where(~is_stored).select(*FILE, "first_delivery_id", "received_at")
+            return change.write(_not_yet_staged(change.base, gone, FILE))
+
+        list_invalid = partial(change.write, invalid_envelopes(deliveries))
+        return Intake(*in_parallel(change.spark, [stage, list_invalid, list_missing]))
 
 
 def stage_objects(change: Change, objects: DataFrame) -> Table:
     """Append objects to the buffer as pending rows that were received now, in no set order."""
-    received = objects.selectExpr("*", "current_timestamp() AS received_at")
-    return _stage(change, unique_numbers(received, "position"))
+    return _stage(change, unique_numbers(objects.withColumn("received_at", F.current_timestamp()), "position"))
 
 
 def _stage(change: Change, objects: DataFrame) -> Table:
     """Append objects that have a `received_at` and a unique positive `position`."""
     buffer, last_id = stored_buffer(change), _last_id(change)
-    rows = parse_payloads(objects).selectExpr(
-        "*", f"{last_id:d} + position AS id", f"'{PENDING}' AS status"
-    )
-    rows, ids = observed(rows.select(*buffer.schema.names, "updated_at"), highest="max(id)")
+    rows = parse_payloads(objects).withColumns({"id": F.col("position") + last_id, "status": F.lit(PENDING)})
+    rows, ids = observed(rows.select(*buffer.schema.names, "updated_at"), highest=F.max("id"))
     written = change.write(rows)
-    change.tables[BUFFER] = buffer.plus(written)
-    change.append(STAGED_OBJECTS, change.read(written).select("id", *_UPLOAD))
+    change.tables[layout.BUFFER] = buffer.plus(written)
+    change.append(layout.STAGED_OBJECTS, change.read(written).select("id", *_UPLOAD))
     change.notes[_LAST_ID] = ids.get["highest"] or last_id
     return Table(buffer.schema, written.parts)
 
@@ -81,12 +104,13 @@ def _last_id(change: Change) -> int:
     """The highest id in use. It is remembered, because accepted rows take theirs out of the buffer."""
     if _LAST_ID in change.notes:
         return change.notes[_LAST_ID]
-    ids = [change.read(t).selectExpr("source_id AS id") for t in current_tables(change).values()]
+    loaded = [*change.with_prefix(layout.LIVE_PREFIX).values(), *change.with_prefix(layout.PROPOSED_PREFIX).values()]
+    ids = [change.read(table).select(F.col("source_id").alias("id")) for table in loaded]
     ids.append(change.read(stored_buffer(change)).select("id"))
-    return union_all(ids).selectExpr("greatest(max(id), 0)").collect()[0][0]
+    return union_all(ids).select(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
 
-def _not_yet_staged(change: Change, objects: DataFrame) -> DataFrame:
-    if STAGED_OBJECTS not in change.tables:
-        return objects
-    return objects.join(change.read(STAGED_OBJECTS), _UPLOAD, "left_anti")
+def _not_yet_staged(snapshot: Snapshot, uploads: DataFrame, on: Sequence[str]) -> DataFrame:
+    if layout.STAGED_OBJECTS not in snapshot.tables:
+        return uploads
+    return not_in_history(uploads, snapshot.read(layout.STAGED_OBJECTS), on)

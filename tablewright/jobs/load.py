@@ -8,26 +8,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tablewright.functions.sql import identifier
-from tablewright.jobs import steps
-from tablewright.jobs.steps import TableLoad
-from tablewright.operators import migrate
-from tablewright.operators.buffer import waiting
+from tablewright.functions.columns import quoted
+from tablewright.jobs import proposed, staging
+from tablewright.jobs.proposed import TableLoad
+from tablewright.operators.buffer import WAITING
 from tablewright.operators.extract import Extraction, Tally, Target, extract
+from tablewright.operators.migrate import loaded_ids, without_conflicts
 from tablewright.plans.design import TableDesign, column_types
+from tablewright.plans.evolution import covering, fit_to_table
 from tablewright.runtime import in_parallel, small_frame
 from tablewright.sources.layout import PROPOSED_PREFIX
 from tablewright.sources.warehouse import Change, Snapshot, Warehouse
 
 TableWriter = Callable[[Change, Extraction, Tally, Target], TableLoad]
 
-_REPORT = """table_name string, rows_before bigint, rows_affected bigint, bad_rows bigint,
-    repeated_ids bigint, rows_after bigint"""
+_REPORT = """table_name string, rows_before bigint, rows_affected bigint, bad_rows bigint, repeated_ids bigint,
+    rows_after bigint"""
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The warehouse after a load, what each table gained, and the counts of the extraction."""
+    """The warehouse after a load, what each table gained, and the counts of the rows that were routed."""
 
     snapshot: Snapshot
     loads: list[TableLoad]
@@ -45,53 +46,51 @@ class LoadResult:
 
     def _report_line(self, load: TableLoad) -> tuple:
         before, added = self.snapshot.count_rows(load.before), self.snapshot.count_rows(load.added)
-        known = migrate.loaded_ids(self.snapshot.read(load.before), self.tally.id_range)
+        known = loaded_ids(self.snapshot.read(load.before), self.tally.id_range)
         repeated = self.snapshot.read(load.added).join(known, "source_id", "left_semi").count()
-        bad = self.tally.failed[load.entity]
-        return PROPOSED_PREFIX + load.entity, before, added, bad, repeated, before + added
+        return PROPOSED_PREFIX + load.entity, before, added, self.tally.failed[load.entity], repeated, before + added
 
 
 def create_tables(warehouse: Warehouse, designs: Sequence[TableDesign]) -> Snapshot:
     """Create an empty proposed table for each design that has none."""
     change = warehouse.begin()
-    steps.create_empty_proposals(change, designs)
+    proposed.create_empty_tables(change, designs)
     return change.commit("create_tables", created=sorted(change.tables.keys() - change.base.tables))
 
 
 def append_loads(warehouse: Warehouse, designs: Sequence[TableDesign]) -> LoadResult:
     """Append all fitting rows. The tables have no key, so a rerun appends them again."""
     change = warehouse.begin()
-    loads, tally = _load(change, designs, _appender(lambda rows, table: rows))
+    loads, tally = _load(change, designs, _appender(lambda rows, _: rows))
     return LoadResult(change.commit("append_loads", **_counts(tally)), loads, tally)
 
 
 def evolve_tables(warehouse: Warehouse, designs: Sequence[TableDesign]) -> LoadResult:
     """Build the next version of each table: every earlier row and value, plus the rows that are new."""
     change = warehouse.begin()
-    current = steps.current_schemas(change)
-    designs = [migrate.covering(design, current.get(design.entity)) for design in designs]
-    steps.backfill_proposals(change, designs)
-    loads, tally = _load(change, designs, steps.load_new_rows)
+    current = proposed.current_schemas(change)
+    designs = [covering(design, current.get(design.entity)) for design in designs]
+    proposed.backfill(change, designs)
+    loads, tally = _load(change, designs, proposed.load_new_rows)
     return LoadResult(change.commit("evolve_tables", **_counts(tally)), loads, tally)
 
 
 def insert_ignore(warehouse: Warehouse, design: TableDesign, keys: Sequence[str]) -> LoadResult:
     """Insert the first waiting row of each key that the table does not have; ignore the others."""
     change = warehouse.begin()
-    writer = _appender(lambda rows, table: migrate.without_conflicts(rows, table, keys))
-    (load,), tally = _load(change, [design], writer)
+    (load,), tally = _load(change, [design], _appender(partial(without_conflicts, keys=keys)))
     inserted = change.count_rows(load.added)
-    ignored = tally.accepted_rows - inserted
-    return LoadResult(change.commit("insert_ignore", inserted=inserted, ignored=ignored), [load], tally)
+    snapshot = change.commit("insert_ignore", inserted=inserted, ignored=tally.accepted_rows - inserted)
+    return LoadResult(snapshot, [load], tally)
 
 
 def repair_load(warehouse: Warehouse, design: TableDesign) -> LoadResult:
     """Append to a table whose columns differ from the design, leaving its schema as it is."""
     change = warehouse.begin()
-    schema = steps.start_proposal(change, design).schema
+    schema = proposed.start_table(change, design).schema
     designed, actual = column_types(design.schema), column_types(schema)
-    writer = _appender(lambda rows, table: rows.select(*map(identifier, table.columns)))
-    loads, tally = _load(change, [migrate.fit_to_table(design, schema)], writer)
+    writer = _appender(lambda rows, table: rows.select(*map(quoted, table.columns)))
+    loads, tally = _load(change, [fit_to_table(design, schema)], writer)
     snapshot = change.commit(
         "repair_load",
         dropped_columns=[name for name in designed if name not in actual],
@@ -105,21 +104,20 @@ def _appender(choose: Callable[[DataFrame, DataFrame], DataFrame]) -> TableWrite
     """A writer that appends what `choose(extracted rows, existing table)` returns."""
 
     def append(change: Change, extraction: Extraction, _: Tally, target: Target) -> TableLoad:
-        before = steps.start_proposal(change, target.design)
+        before = proposed.start_table(change, target.design)
         rows = choose(extraction.rows(target), change.read(before))
         return TableLoad(target.entity, before, change.append(PROPOSED_PREFIX + target.entity, rows))
 
     return append
 
 
-def _load(
-    change: Change, designs: Sequence[TableDesign], writer: TableWriter
-) -> tuple[list[TableLoad], Tally]:
+def _load(change: Change, designs: Sequence[TableDesign], writer: TableWriter) -> tuple[list[TableLoad], Tally]:
     """Parse the waiting rows once, then write all tables and their quarantines side by side."""
-    with extract(waiting(steps.read_buffer(change)), designs).stashed() as (extraction, tally):
+    payloads = staging.rows_to_parse(change, *WAITING).select("id", "object_name", "raw_payload")
+    with extract(payloads, designs).routed().stashed() as (extraction, tally):
         writes = [
             partial(write, change, extraction, tally, target)
-            for write in (writer, steps.quarantine_rows)
+            for write in (writer, proposed.quarantine_rows)
             for target in extraction.targets
         ]
         return in_parallel(change.spark, writes)[: len(designs)], tally

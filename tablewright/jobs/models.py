@@ -7,32 +7,32 @@ it is now and hold none of the live rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions.sql import identifier
-from tablewright.jobs.steps import read_buffer
-from tablewright.operators.buffer import MODELLED, with_status
-from tablewright.operators.extract import Extraction, Target, extract
+from tablewright.functions.columns import quoted
+from tablewright.jobs import staging
+from tablewright.operators.buffer import MODELLED
+from tablewright.operators.extract import Extraction, Tally, Target, extract
 from tablewright.operators.fields import describe_fields
 from tablewright.plans.design import TableDesign
 from tablewright.plans.presets import MODELS
-from tablewright.runtime import in_parallel, small_frame
-from tablewright.sources.layout import MODEL_PREFIX, PROPOSED_PREFIX, QUARANTINE_PREFIX
-from tablewright.sources.warehouse import Change, Table, Warehouse
+from tablewright.runtime import in_parallel, small_frame, spread
+from tablewright.sources.layout import BUFFER, MODEL_PREFIX, PROPOSED_PREFIX, QUARANTINE_PREFIX
+from tablewright.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
 FIELDS_VIEW = "staging_fields"
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
-_REPORT = """model string, matched_rows bigint, bad_rows bigint, rows_written bigint,
-    column_count int, strict_status string, error string"""
+_REPORT = """model string, matched_rows bigint, bad_rows bigint, rows_written bigint, column_count int,
+    strict_status string, error string"""
 
 
 @dataclass(frozen=True)
@@ -57,51 +57,26 @@ def rebuild_models(
         raise ValueError(f"there are no models for {sorted(unknown)}")
     chosen = [model for model in models if not select or model.entity in select]
     change = warehouse.begin()
-    with extract(with_status(read_buffer(change), *MODELLED), chosen).stashed() as (extraction, tally):
-        builds = [partial(_build, change, extraction, target) for target in extraction.targets]
-        tables, errors = zip(*in_parallel(warehouse.spark, builds))
-
-    report = []
-    for model, written, error in zip(chosen, map(change.count_rows, tables), errors):
-        matched, bad = tally.routed[model.entity], tally.failed[model.entity]
-        status = "FAILED" if bad or error else "SUCCESS"
-        name = PROPOSED_PREFIX + model.entity
-        report.append((name, matched, bad, written, len(model.schema), status, error))
+    payloads = staging.rows_to_parse(change, *MODELLED).select("id", "object_name", "raw_payload")
+    with extract(payloads, chosen).routed().stashed() as (extraction, tally):
+        builds = [partial(_build, change, extraction, tally, target) for target in extraction.targets]
+        report = in_parallel(warehouse.spark, builds)
     change.commit("rebuild_models", models=report)
     return small_frame(warehouse.spark, report, _REPORT)
 
 
-def _build(change: Change, extraction: Extraction, target: Target) -> tuple[Table, str | None]:
-    name = MODEL_PREFIX + target.entity
-    try:
-        frames = (extraction.rows(target), extraction.quarantine(target))
-        table, quarantine = in_parallel(change.spark, [partial(change.write, f) for f in frames])
-    except _SPARK_ERRORS as error:
-        log.exception("could not build %s", name)
-        return Table(target.design.schema), str(error)
-    change.tables.update({name: table, QUARANTINE_PREFIX + name: quarantine})
-    return table, None
-
-
 def run_sql_model(warehouse: Warehouse, name: str, sql: str) -> SqlResult:
-    """Store the result of a Spark SQL query as `model_<name>`.
+    """Store the result of a Spark SQL query as `model_<name>`. A failing query changes nothing.
 
     The query sees the warehouse's tables by name, and the buffer's fields as `staging_fields`
-    (`id`, `object_name`, `status`, `field_key`, `json_type`, `text_value`, `json_value`). These
-    are common table expressions around it, so the session gains no views, and a statement that is
-    not a query is an error.
+    (`id`, `object_name`, `status`, `field_key`, `json_type`, `text_value`, `scalar_text`, `json_value`).
     """
     change, table = warehouse.begin(), MODEL_PREFIX + name
+    buffer = staging.read_buffer(change)
     views = {view: change.read(view) for view in change.tables if view.lower() in sql.lower()}
-    views[FIELDS_VIEW] = describe_fields(read_buffer(change), "id", "object_name", "status")
-    frames = {f"view{n}": frame for n, frame in enumerate(views.values())}
-    bindings = ", ".join(
-        f"{_escape_braces(identifier(view))} AS (TABLE {{{slot}}})" for view, slot in zip(views, frames)
-    )
-    query = _escape_braces(sql.rstrip("; \t\r\n"))
+    views |= {BUFFER: buffer, FIELDS_VIEW: describe_fields(spread(buffer, "id"), "id", "object_name", "status")}
     try:
-        rows = warehouse.spark.sql(f"WITH {bindings} SELECT * FROM (\n{query}\n)", **frames)
-        row_count = change.count_rows(change.replace(table, rows))
+        row_count = change.count_rows(change.replace(table, _query(warehouse.spark, sql, views)))
     except _SPARK_ERRORS as error:
         log.error("could not build %s: %s", table, error)
         return SqlResult(table, error=str(error))
@@ -109,5 +84,34 @@ def run_sql_model(warehouse: Warehouse, name: str, sql: str) -> SqlResult:
     return SqlResult(table, row_count)
 
 
+def _build(change: Change, extraction: Extraction, tally: Tally, target: Target) -> tuple:
+    """Replace one model's table and quarantine, and return its line of the report."""
+    name, written, error = MODEL_PREFIX + target.entity, 0, None
+    try:
+        frames = (extraction.rows(target), extraction.quarantine(target))
+        table, quarantine = in_parallel(change.spark, [partial(change.write, frame) for frame in frames])
+    except _SPARK_ERRORS as failure:
+        log.error("could not build %s: %s", name, failure)
+        error = str(failure)
+    else:
+        change.tables.update({name: table, QUARANTINE_PREFIX + name: quarantine})
+        written = change.count_rows(table)
+    matched, bad = tally.routed[target.entity], tally.failed[target.entity]
+    status = "SUCCESS" if error is None and not bad else "FAILED"
+    return PROPOSED_PREFIX + target.entity, matched, bad, written, len(target.design.schema), status, error
+
+
+def _query(spark: SparkSession, sql: str, views: Mapping[str, DataFrame]) -> DataFrame:
+    """Run a query with frames bound to names.
+
+    The names are common table expressions around the query. So the session gains no views, and a
+    statement that is not a query, such as DROP TABLE, is an error.
+    """
+    frames = {f"view{number}": frame for number, frame in enumerate(views.values())}
+    bindings = ", ".join(f"{_escape_braces(quoted(view))} AS (TABLE {{{slot}}})" for view, slot in zip(views, frames))
+    query = _escape_braces(sql.rstrip("; \t\r\n"))
+    return spark.sql(f"WITH {bindings} SELECT * FROM (\n{query}\n)", **frames)
+
+
 def _escape_braces(text: str) -> str:
     return text.replace("{", "{{").replace("}", "}}")

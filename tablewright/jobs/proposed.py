@@ -1,25 +1,25 @@
-"""Steps that several jobs share. They edit an open change and leave the commit to the job."""
+"""Steps on the proposed tables that several jobs share. They edit a change and leave the commit to the job."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tablewright.functions.sql import literal
 from tablewright.operators import migrate
 from tablewright.operators.extract import Extraction, Tally, Target
 from tablewright.plans.design import TableDesign
-from tablewright.runtime import in_parallel, spread, union_all
-from tablewright.sources import schemas
-from tablewright.sources.layout import BACKFILL_MISFITS, BUFFER, LIVE_PREFIX, PROPOSED_PREFIX, QUARANTINE_PREFIX
+from tablewright.plans.evolution import narrowed_columns, only_widens
+from tablewright.runtime import in_parallel, union_all
+from tablewright.sources import layout
+from tablewright.sources.layout import LIVE_PREFIX, PROPOSED_PREFIX
 from tablewright.sources.warehouse import Change, Snapshot, Table
 
 # The note that lists entities whose proposed table was created empty and lacks the live rows.
-AWAITING_BACKFILL = "awaiting_backfill"
+_AWAITING_BACKFILL = "awaiting_backfill"
 
 
 @dataclass(frozen=True)
@@ -30,23 +30,6 @@ class TableLoad:
     before: Table
     added: Table
 
-    def with_origin(self, snapshot: Snapshot, before: str, added: str) -> DataFrame:
-        """The stored rows, with one of the two labels in an `_origin` column."""
-        return union_all(
-            snapshot.read(table).selectExpr("*", f"{literal(label)} AS _origin")
-            for table, label in ((self.before, before), (self.added, added))
-        )
-
-
-def stored_buffer(snapshot: Snapshot) -> Table:
-    """The buffer table, which is empty until something is staged."""
-    return snapshot.tables.get(BUFFER) or Table(StructType.fromDDL(schemas.BUFFER))
-
-
-def read_buffer(snapshot: Snapshot) -> DataFrame:
-    """The buffer's rows, on enough partitions to parse them with all cores."""
-    return spread(snapshot.read(stored_buffer(snapshot)), "id")
-
 
 def current_tables(snapshot: Snapshot) -> dict[str, Table]:
     """The newest table of each entity.
@@ -58,62 +41,45 @@ def current_tables(snapshot: Snapshot) -> dict[str, Table]:
 
 
 def current_schemas(snapshot: Snapshot) -> dict[str, StructType]:
+    """The schemas of the `current_tables`."""
     return {entity: table.schema for entity, table in current_tables(snapshot).items()}
 
 
-def start_proposal(change: Change, design: TableDesign) -> Table:
+def start_table(change: Change, design: TableDesign) -> Table:
     """An entity's proposed table. If absent, it starts as a copy of the live table, or empty."""
     start = change.tables.get(LIVE_PREFIX + design.entity, Table(design.schema))
     return change.tables.setdefault(PROPOSED_PREFIX + design.entity, start)
 
 
-def create_empty_proposals(change: Change, designs: Sequence[TableDesign]) -> None:
+def create_empty_tables(change: Change, designs: Sequence[TableDesign]) -> None:
     """Create the proposed tables that are absent, without rows."""
-    awaiting = set(change.notes.get(AWAITING_BACKFILL, ()))
+    awaiting = set(change.notes.get(_AWAITING_BACKFILL, ()))
     for design in designs:
-        proposed = PROPOSED_PREFIX + design.entity
-        if proposed not in change.tables and LIVE_PREFIX + design.entity in change.tables:
+        name = PROPOSED_PREFIX + design.entity
+        if name not in change.tables and LIVE_PREFIX + design.entity in change.tables:
             awaiting.add(design.entity)
-        change.create(proposed, design.schema)
-    change.notes[AWAITING_BACKFILL] = sorted(awaiting)
+        change.create(name, design.schema)
+    change.notes[_AWAITING_BACKFILL] = sorted(awaiting)
 
 
-def backfill_proposals(change: Change, designs: Sequence[TableDesign]) -> None:
+def backfill(change: Change, designs: Sequence[TableDesign]) -> None:
     """Start each design's proposed table from all earlier rows of its entity.
 
     Where a design only adds columns or widens integers, the new table shares the old files. Other
     tables are rewritten and recounted, and values that no longer fit go to `backfill_misfits`.
     """
-    awaiting = set(change.notes.get(AWAITING_BACKFILL, ()))
+    awaiting = set(change.notes.get(_AWAITING_BACKFILL, ()))
     current, live = current_tables(change), change.with_prefix(LIVE_PREFIX)
-    sources = [(d, live[d.entity]) for d in designs if d.entity in awaiting]
-    sources += [(d, current[d.entity]) for d in designs if d.entity in current]
-
-    carried = in_parallel(change.spark, [partial(_carry_over, change, *pair) for pair in sources])
-    for design in designs:
-        parts = [table for (owner, _), table in zip(sources, carried) if owner is design]
-        change.tables[PROPOSED_PREFIX + design.entity] = reduce(Table.plus, parts, Table(design.schema))
-    change.notes[AWAITING_BACKFILL] = sorted(awaiting - {design.entity for design in designs})
-
-    misfits = [
-        migrate.misfits(change.read(table), design.entity, column)
-        for design, table in sources
-        for column in migrate.narrowed_columns(table.schema, design)
-    ]
-    if misfits:
-        change.append(BACKFILL_MISFITS, union_all(misfits))
+    sources = [(design, live[design.entity]) for design in designs if design.entity in awaiting]
+    sources += [(design, current[design.entity]) for design in designs if design.entity in current]
 
-
-def _carry_over(change: Change, design: TableDesign, table: Table) -> Table:
-    if migrate.only_widens(table.schema, design):
-        return table
-    expected = change.count_rows(table)
-    if expected == 0:
-        return Table(design.schema)
-    copy = change.write(migrate.backfill(change.read(table), design))
-    if (copied := change.count_rows(copy)) != expected:
-        raise RuntimeError(f"the backfill of {design.entity!r} has {copied} of {expected} rows")
-    return copy
+    copy_jobs = [partial(_carry_over, change, design, table) for design, table in sources]
+    _, *copies = in_parallel(change.spark, [partial(_record_misfits, change, sources), *copy_jobs])
+    tables = {design.entity: Table(design.schema) for design in designs}
+    for (design, _), copy in zip(sources, copies):
+        tables[design.entity] = tables[design.entity].plus(copy)
+    change.tables |= {PROPOSED_PREFIX + entity: table for entity, table in tables.items()}
+    change.notes[_AWAITING_BACKFILL] = sorted(awaiting - tables.keys())
 
 
 def load_new_rows(change: Change, extraction: Extraction, tally: Tally, target: Target) -> TableLoad:
@@ -127,13 +93,47 @@ def load_new_rows(change: Change, extraction: Extraction, tally: Tally, target:
 
 def quarantine_rows(change: Change, extraction: Extraction, tally: Tally, target: Target) -> None:
     """Keep the rows that a bad integer bars from a proposed table, each once."""
-    name = QUARANTINE_PREFIX + PROPOSED_PREFIX + target.entity
+    name = layout.QUARANTINE_PREFIX + PROPOSED_PREFIX + target.entity
     rows = extraction.quarantine(target)
     change.create(name, rows.schema.toNullable())
     if tally.failed[target.entity]:
         _append_new(change, name, rows, tally)
 
 
+def make_live(change: Change) -> list[str]:
+    """Put the proposed tables, if there are any, in place of all live and scratch tables. Returns their entities."""
+    proposed = change.with_prefix(PROPOSED_PREFIX)
+    if unfilled := sorted(proposed.keys() & change.notes.pop(_AWAITING_BACKFILL, ())):
+        raise ValueError(f"backfill {unfilled} first: their live rows would be lost")
+    if proposed:
+        replaced = (LIVE_PREFIX, PROPOSED_PREFIX, *layout.SCRATCH_PREFIXES)
+        kept = {name: table for name, table in change.tables.items() if not name.startswith(replaced)}
+        change.tables = kept | {LIVE_PREFIX + entity: table for entity, table in proposed.items()}
+    return list(proposed)
+
+
+def _carry_over(change: Change, design: TableDesign, table: Table) -> Table:
+    if only_widens(design, table.schema):
+        return table
+    expected = change.count_rows(table)
+    if expected == 0:
+        return Table(design.schema)
+    copy = change.write(migrate.backfill(change.read(table), design))
+    if (copied := change.count_rows(copy)) != expected:
+        raise RuntimeError(f"the backfill of {design.entity!r} has {copied} of {expected} rows")
+    return copy
+
+
+def _record_misfits(change: Change, sources: Sequence[tuple[TableDesign, Table]]) -> None:
+    misfits = [
+        migrate.misfits(change.read(table), design.entity, column)
+        for design, table in sources
+        for column in narrowed_columns(design, table.schema)
+    ]
+    if misfits:
+        change.append(layout.BACKFILL_MISFITS, union_all(misfits))
+
+
 def _append_new(change: Change, name: str, rows: DataFrame, tally: Tally) -> Table:
     if change.tables[name].parts:
         rows = migrate.not_yet_loaded(rows, change.read(name), tally.id_range)

@@ -6,72 +6,86 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.discovery.proposal import describe_proposal, propose_schema
-from tablewright.jobs import steps
-from tablewright.jobs.cycle import BUILT_IN_PLAN, Planner, next_cycle_id, run_cycle
+from tablewright.jobs import cycle_log, proposed, staging
+from tablewright.jobs.cycle import BUILT_IN_PLAN, Planner, run_cycle
 from tablewright.jobs.ingest import ingest_notified
-from tablewright.jobs.steps import TableLoad
+from tablewright.jobs.proposed import TableLoad
 from tablewright.operators import review
-from tablewright.operators.buffer import DEFAULT_THRESHOLD, WAITING, waiting, without_status
-from tablewright.operators.extract import extract
+from tablewright.operators.buffer import DEFAULT_THRESHOLD, WAITING, without_status
+from tablewright.operators.extract import Target, extract
+from tablewright.operators.migrate import next_version
 from tablewright.plans.design import TableDesign
-from tablewright.runtime import in_parallel, small_frame
-from tablewright.sources import layout
-from tablewright.sources.layout import LIVE_PREFIX, PROPOSED_PREFIX
+from tablewright.runtime import in_parallel, small_frame, union_all
+from tablewright.sources.layout import LIVE_PREFIX, PROPOSED_PREFIX, RELEASE_SUMMARIES, SCHEMA_PROPOSAL
 from tablewright.sources.warehouse import Change, Snapshot, Warehouse
 
-_SIZES = "table_name string, entity string, row_count bigint, total_rows bigint, live_state string"
+_TABLE_SIZES = "table_name string, row_count bigint, column_count int"
+_LIVE_SIZES = "table_name string, entity string, row_count bigint, total_rows bigint, live_state string"
 
 
 def table_sizes(snapshot: Snapshot, prefixes: tuple[str, ...] = ("",)) -> DataFrame:
     """The row and column count of each table whose name starts with one of the prefixes."""
     tables = {name: table for name, table in snapshot.tables.items() if name.startswith(prefixes)}
-    counts = in_parallel(snapshot.spark, [partial(snapshot.count_rows, t) for t in tables.values()])
+    counts = snapshot.count_all(tables.values())
     rows = [(name, count, len(tables[name].schema)) for name, count in zip(tables, counts)]
-    return small_frame(snapshot.spark, rows, "table_name string, row_count bigint, column_count int")
+    return small_frame(snapshot.spark, rows, _TABLE_SIZES)
 
 
 def live_table_sizes(snapshot: Snapshot) -> tuple[str, DataFrame]:
     """Whether the live set has anything to backfill, and one row with the size of each table."""
     live = snapshot.with_prefix(LIVE_PREFIX)
-    counts = in_parallel(snapshot.spark, [partial(snapshot.count_rows, t) for t in live.values()])
+    counts = snapshot.count_all(live.values())
     state = review.live_state(counts)
-    rows = [(LIVE_PREFIX + e, e, count, sum(counts), state) for e, count in zip(live, counts)]
-    return state, small_frame(snapshot.spark, rows, _SIZES)
+    rows = [(LIVE_PREFIX + entity, entity, count, sum(counts), state) for entity, count in zip(live, counts)]
+    return state, small_frame(snapshot.spark, rows, _LIVE_SIZES)
 
 
 def propose_tables(warehouse: Warehouse) -> DataFrame:
     """Discover a design from the waiting rows, store it and create its tables without rows."""
     change = warehouse.begin()
-    current = steps.current_schemas(change)
-    designs = propose_schema(waiting(steps.read_buffer(change)), current).designs
-    described = describe_proposal(warehouse.spark, designs, current)
-    change.replace(layout.SCHEMA_PROPOSAL, described.coalesce(1))
-    steps.create_empty_proposals(change, designs)
-    snapshot = change.commit("propose_tables", tables=[design.entity for design in designs])
-    return snapshot.read(layout.SCHEMA_PROPOSAL)
+    current = proposed.current_schemas(change)
+    designs = propose_schema(staging.rows_to_parse(change, *WAITING), current).designs
+    change.replace(SCHEMA_PROPOSAL, describe_proposal(change.spark, designs, current).coalesce(1))
+    proposed.create_empty_tables(change, designs)
+    return change.commit("propose_tables", tables=[design.entity for design in designs]).read(SCHEMA_PROPOSAL)
 
 
 def review_release(warehouse: Warehouse, designs: Sequence[TableDesign]) -> DataFrame:
     """Summarise what `merge_release` would do, and keep the summary under the next cycle's id."""
     change = warehouse.begin()
-    live = {entity: change.read(table) for entity, table in change.with_prefix(LIVE_PREFIX).items()}
-    summary = review.summarize_release(extract(waiting(steps.read_buffer(change)), designs), live)
-    cycle_id = next_cycle_id(change)
-    stored = summary.selectExpr(f"bigint({cycle_id}) AS cycle_id", "*")
-    if layout.RELEASE_SUMMARIES in change.tables:
-        earlier = change.read(layout.RELEASE_SUMMARIES).where(f"cycle_id <> {cycle_id}")
-        stored = earlier.unionByName(stored)
-    change.replace(layout.RELEASE_SUMMARIES, stored.coalesce(1))
-    summaries = change.commit("review_release", cycle_id=cycle_id).read(layout.RELEASE_SUMMARIES)
-    return summaries.where(f"cycle_id = {cycle_id}").drop("cycle_id")
+    cycle_id, live = cycle_log.next_cycle_id(change), change.with_prefix(LIVE_PREFIX)
+    judged = extract(staging.rows_to_parse(change, *WAITING), [design.deciding_part() for design in designs])
+    tally, sizes = in_parallel(change.spark, [judged.tally, partial(change.count_all, live.values())])
+    schemas = {entity: table.schema for entity, table in live.items()}
+    summary = review.summarize_release(change.spark, schemas, dict(zip(live, sizes)), designs, tally)
+
+    summaries = cycle_log.with_cycle_id(summary, cycle_id)
+    if RELEASE_SUMMARIES in change.tables:
+        summaries = summaries.unionByName(change.read(RELEASE_SUMMARIES).where(F.col("cycle_id") != cycle_id))
+    change.replace(RELEASE_SUMMARIES, summaries.coalesce(1))
+    return cycle_log.recorded(change.commit("review_release", cycle_id=cycle_id), RELEASE_SUMMARIES, cycle_id)
+
+
+def document_release(snapshot: Snapshot, designs: Sequence[TableDesign]) -> DataFrame:
+    """The data dictionary of the tables that `merge_release` would publish. Nothing is changed."""
+    live = {entity: snapshot.read(table) for entity, table in snapshot.with_prefix(LIVE_PREFIX).items()}
+    payloads = staging.rows_to_parse(snapshot, *WAITING).select("id", "object_name", "raw_payload")
+    with extract(payloads, designs).routed().stashed() as (extraction, tally):
+
+        def document(target: Target) -> DataFrame:
+            table = next_version(live.get(target.entity), extraction.rows(target), target.design, tally.id_range)
+            return review.document_columns(table, target.design)
+
+        return union_all(in_parallel(snapshot.spark, [partial(document, target) for target in extraction.targets]))
 
 
 def backfill_tables(warehouse: Warehouse, designs: Sequence[TableDesign]) -> Snapshot:
     """Create the designs' proposed tables and copy the live rows into them."""
     change = warehouse.begin()
-    steps.backfill_proposals(change, designs)
+    proposed.backfill(change, designs)
     return change.commit("backfill_tables", tables=[design.entity for design in designs])
 
 
@@ -82,7 +96,7 @@ def promote(warehouse: Warehouse) -> list[str]:
     nothing changes. No data moves, and readers see either the old set or the new one.
     """
     change = warehouse.begin()
-    entities = _swap(change)
+    entities = proposed.make_live(change)
     if entities:
         change.commit("promote", tables=entities)
     return entities
@@ -96,23 +110,23 @@ def merge_release(warehouse: Warehouse, designs: Sequence[TableDesign]) -> list[
     """
     start = warehouse.snapshot()
     release, cleanup = Change(start), Change(start)
-    for entity in start.with_prefix(PROPOSED_PREFIX).keys() - {d.entity for d in designs}:
+    for entity in start.with_prefix(PROPOSED_PREFIX).keys() - {design.entity for design in designs}:
         del release.tables[PROPOSED_PREFIX + entity]
-    steps.backfill_proposals(release, designs)
+    proposed.backfill(release, designs)
 
-    buffer = steps.read_buffer(start)
-    with extract(waiting(buffer), designs).stashed() as (extraction, tally):
+    with extract(staging.rows_to_parse(start, *WAITING), designs).stashed() as (extraction, tally):
         writes = [
             partial(write, release, extraction, tally, target)
-            for write in (steps.load_new_rows, steps.quarantine_rows)
+            for write in (proposed.load_new_rows, proposed.quarantine_rows)
             for target in extraction.targets
         ]
+        others = without_status(staging.read_backlog(start), *WAITING)
+        unplaced = extraction.kept_nowhere().frame.select(*others.columns)
+        writes.append(partial(staging.replace_backlog, cleanup, others.unionByName(unplaced)))
         loads = in_parallel(warehouse.spark, writes)[: len(designs)]
-        release.commit("merge_release", tables=_swap(release), quarantined_rows=tally.failed)
 
-        unplaced = extraction.kept_nowhere().frame.select(*buffer.columns)
-        cleanup.replace(layout.BUFFER, without_status(buffer, *WAITING).unionByName(unplaced))
-        cleanup.commit("clean_buffer")
+    release.commit("merge_release", tables=proposed.make_live(release), quarantined_rows=tally.failed)
+    cleanup.commit("clean_buffer")
     return loads
 
 
@@ -130,14 +144,3 @@ def release_uploads(
     ingest_notified(warehouse, envelopes, objects)
     run_cycle(warehouse, planner, threshold=threshold, reject_on_failure=False)
     return promote(warehouse)
-
-
-def _swap(change: Change) -> list[str]:
-    proposed = change.with_prefix(PROPOSED_PREFIX)
-    if unfilled := sorted(proposed.keys() & change.notes.pop(steps.AWAITING_BACKFILL, ())):
-        raise ValueError(f"backfill {unfilled} first: their live rows would be lost")
-    if proposed:
-        replaced = (LIVE_PREFIX, PROPOSED_PREFIX, *layout.SCRATCH_PREFIXES)
-        kept = {name: t for name, t in change.tables.items() if not name.startswith(replaced)}
-        change.tables = kept | {LIVE_PREFIX + entity: table for entity, table in proposed.items()}
-    return list(proposed)

@@ -6,98 +6,93 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.sql import literal
-from tablewright.jobs.steps import read_buffer, stored_buffer
-from tablewright.operators.buffer import PENDING, REJECTED, decisions, set_status, settle, with_status, without_status
-from tablewright.operators.duplicates import deduplicated, fullest_rows
+from tablewright.jobs import staging
+from tablewright.operators.buffer import PENDING, REJECTED, decisions, set_status, settle, without_status
+from tablewright.operators.duplicates import count_copies, deduplicated
 from tablewright.operators.extract import OK, extract
+from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.order_lines import order_lines
-from tablewright.operators.reconcile import object_states
+from tablewright.operators.reconcile import LEFTOVER, UNANNOUNCED, object_states
 from tablewright.plans.design import TableDesign
-from tablewright.runtime import aggregate, in_parallel, materialize, union_all
+from tablewright.runtime import in_parallel, materialize, observed, stash, union_all
 from tablewright.sources import layout
-from tablewright.sources.layout import BUFFER, LIVE_PREFIX
+from tablewright.sources.layout import LIVE_PREFIX
 from tablewright.sources.notifications import decode_deliveries, finished_uploads
+from tablewright.sources.schemas import FILE
 from tablewright.sources.warehouse import Warehouse
 
 
 def settle_buffer(warehouse: Warehouse, marks: DataFrame) -> dict[str, int]:
     """Apply (`staging_id`, `mark`) rows to the buffer, and count the rows removed and rejected."""
     change = warehouse.begin()
-    buffer, decided = change.read(stored_buffer(change)), decisions(marks)
-    effects = aggregate(
-        buffer.join(decided, "id"),
-        removed="count_if(is_accepted)",
-        rejected="count_if(NOT is_accepted)",
-    )
-    (counts,), _ = in_parallel(
-        warehouse.spark, [effects.collect, partial(change.replace, BUFFER, settle(buffer, decided))]
-    )
-    change.commit("settle_buffer", **counts.asDict())
-    return counts.asDict()
+    decided = staging.read_buffer(change).join(broadcast_if_small(materialize(decisions(marks))), "id", "left")
+    is_accepted = F.col("is_accepted")
+    decided, counts = observed(decided, removed=F.count_if(is_accepted), rejected=F.count_if(~is_accepted))
+    staging.replace_buffer(change, settle(decided))
+    change.commit("settle_buffer", **counts.get)
+    return counts.get
 
 
 def retry_rejected(warehouse: Warehouse, designs: Sequence[TableDesign]) -> DataFrame:
     """Make the rejected rows that the designs accept pending again; return each row's outcome."""
     change = warehouse.begin()
-    buffer = read_buffer(change)
-    extraction = extract(with_status(buffer, REJECTED), designs, keep_payloads=True)
-    retried = materialize(
-        set_status(extraction.frame, PENDING, where=f"reason = '{OK}'").selectExpr(
-            *buffer.columns,
-            f"{extraction.entities} AS entities",
-            f"IF(reason = '{OK}', 'recovered', reason) AS outcome",
+    others = without_status(staging.read_buffer(change), REJECTED)
+    extraction = extract(staging.rows_to_parse(change, REJECTED), [design.deciding_part() for design in designs])
+    is_recovered = F.col("reason") == OK
+    outcome = F.when(is_recovered, "recovered").otherwise(F.col("reason"))
+    retried = stash(
+        set_status(extraction.frame, PENDING, where=is_recovered).select(
+            *others.columns, extraction.entities.alias("entities"), outcome.alias("outcome")
         )
     )
-    others = without_status(buffer, REJECTED)
-    change.replace(BUFFER, others.unionByName(retried.select(*buffer.columns)))
+    staging.replace_buffer(change, others.unionByName(retried.select(*others.columns)))
     change.commit("retry_rejected")
-    return retried.selectExpr("id", "entities", "outcome", "status AS new_status")
+    return retried.select("id", "entities", "outcome", F.col("status").alias("new_status"))
 
 
 def deduplicate_live_tables(warehouse: Warehouse) -> DataFrame:
-    """Keep the fullest row per source id in every live table; return each id's copies and versions."""
+    """Keep the fullest row per source id in every live table; return each id's copies and versions before."""
     change = warehouse.begin()
+    live = {entity: change.read(table) for entity, table in change.with_prefix(LIVE_PREFIX).items()}
+    if not live:
+        raise LookupError(f"no live tables in {warehouse.root}")
 
-    def deduplicate(entity: str) -> DataFrame:
-        table = change.read(LIVE_PREFIX + entity)
-        fullest = materialize(fullest_rows(table))
-        change.replace(LIVE_PREFIX + entity, deduplicated(table, fullest).to(table.schema))
-        return fullest.selectExpr(f"{literal(entity)} AS entity", "* EXCEPT (kept)")
+    def rewrite(entity: str) -> None:
+        change.replace(LIVE_PREFIX + entity, deduplicated(live[entity]).to(live[entity].schema))
 
-    entities = list(change.with_prefix(LIVE_PREFIX))
-    if not entities:
-        raise LookupError(f"no live tables in {warehouse.root}")
-    findings = in_parallel(warehouse.spark, [partial(deduplicate, entity) for entity in entities])
-    change.commit("deduplicate_live_tables", tables=entities)
-    return union_all(findings)
+    in_parallel(warehouse.spark, [partial(rewrite, entity) for entity in live])
+    change.commit("deduplicate_live_tables", tables=list(live))
+    return union_all(count_copies(table).select(F.lit(entity).alias("entity"), "*") for entity, table in live.items())
 
 
 def reconcile_buckets(warehouse: Warehouse, envelopes: DataFrame, objects: DataFrame) -> DataFrame:
     """Return each object's state, and list the objects left to delete and those left to stage."""
     change = warehouse.begin()
-    uploads = finished_uploads(decode_deliveries(envelopes))
-    states = materialize(object_states(objects, uploads, change.read(stored_buffer(change))))
+    states = stash(object_states(objects, finished_uploads(decode_deliveries(envelopes)), staging.read_buffer(change)))
 
     def write_list(name: str, state: str) -> None:
-        change.replace(name, states.where(f"object_state = '{state}'").select("bucket", "object_name"))
+        change.replace(name, states.where(F.col("object_state") == state).select(*FILE))
 
-    lists = {layout.LEFTOVER_OBJECTS: "leftover", layout.UNANNOUNCED_OBJECTS: "unannounced"}
-    in_parallel(warehouse.spark, [partial(write_list, *entry) for entry in lists.items()])
-    change.commit("reconcile_buckets")
+    lists = {layout.LEFTOVER_OBJECTS: LEFTOVER, layout.UNANNOUNCED_OBJECTS: UNANNOUNCED}
+    in_parallel(warehouse.spark, [partial(write_list, name, state) for name, state in lists.items()])
+    change.commit("reconcile_buckets", **{name: change.count_rows(change.tables[name]) for name in lists})
     return states
 
 
 def write_order_lines(warehouse: Warehouse) -> DataFrame:
     """Rebuild the `order_lines` child table from the live orders, and return it."""
     change = warehouse.begin()
-    change.replace(layout.ORDER_LINES, order_lines(change.read(LIVE_PREFIX + "orders")))
-    return change.commit("write_order_lines").read(layout.ORDER_LINES)
+    lines = change.replace(layout.ORDER_LINES, order_lines(change.read(LIVE_PREFIX + "orders")))
+    return change.commit("write_order_lines", rows=change.count_rows(lines)).read(lines)
 
 
 def compact_table(warehouse: Warehouse, name: str) -> None:
     """Rewrite a table that many appends have left in small files into files of even size."""
     change = warehouse.begin()
-    change.replace(name, change.read(name).hint("rebalance"))
+    if name == layout.BUFFER:
+        staging.replace_buffer(change, staging.read_buffer(change).hint("rebalance"))
+    else:
+        change.replace(name, change.read(name).hint("rebalance"))
     change.commit("compact_table", table=name)

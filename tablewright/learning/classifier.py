@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.discovery.shapes import is_record
-from tablewright.functions.json_values import object_keys
+from tablewright.functions import documents
+from tablewright.functions.columns import let, null, once, string_array
 from tablewright.functions.names import name_stem
-from tablewright.functions.sql import bind, once, string_array
-from tablewright.runtime import aggregate, collect_bounded, in_parallel, materialize
+from tablewright.operators.fields import is_record
+from tablewright.runtime import collect_bounded, in_parallel, stashed
 from tablewright.sources.warehouse import Snapshot, Warehouse
 
 _NOTE = "entity_classifier"
@@ -35,25 +35,24 @@ class EntityClassifier:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_entity` and its probability as `confidence`."""
         if self.model is None:
-            return rows.selectExpr("*", "string(NULL) AS predicted_entity", "double(NULL) AS confidence")
+            return rows.withColumns({"predicted_entity": null("string"), "confidence": null("double")})
         scored = self.model.transform(_with_features(rows))
-        best = "int(array_position(scores, array_max(scores)))"
-        return scored.withColumn("scores", vector_to_array(F.col("probability"))).selectExpr(
+        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        return scored.withColumn("scores", vector_to_array(F.col("probability"))).select(
             *rows.columns,
-            f"element_at({string_array(self.entities)}, {best}) AS predicted_entity",
-            "array_max(scores) AS confidence",
+            F.element_at(string_array(self.entities), best).alias("predicted_entity"),
+            F.array_max("scores").alias("confidence"),
         )
 
 
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """(`id`, `label`, `is_test`) for the rows whose labels name exactly one entity."""
-    per_row = aggregate(
-        labels.selectExpr("staging_id AS id", "entity", "is_test"),
-        ["id"],
-        label="IF(min(entity) = max(entity), min(entity), NULL)",
-        is_test="bool_or(is_test)",
+    label = F.when(F.min("entity") == F.max("entity"), F.min("entity"))
+    return (
+        labels.groupBy(F.col("staging_id").alias("id"))
+        .agg(label.alias("label"), F.bool_or("is_test").alias("is_test"))
+        .where(F.col("label").isNotNull())
     )
-    return per_row.where("label IS NOT NULL")
 
 
 def fit_classifier(examples: DataFrame) -> EntityClassifier:
@@ -65,9 +64,8 @@ def fit_classifier(examples: DataFrame) -> EntityClassifier:
     entities = sorted(row.label for row in labels)
     if not entities:
         return EntityClassifier([], None)
-    training = _with_features(examples).selectExpr(
-        "features", f"double(array_position({string_array(entities)}, label) - 1) AS label"
-    )
+    label_no = (F.array_position(string_array(entities), F.col("label")) - 1).cast("double")
+    training = _with_features(examples).select("features", label_no.alias("label"))
     return EntityClassifier(entities, NaiveBayes(smoothing=_SMOOTHING, predictionCol="").fit(training))
 
 
@@ -76,18 +74,13 @@ def train_classifier(warehouse: Warehouse, rows: DataFrame, labels: DataFrame) -
 
     Its accuracy on the held-out rows is recorded in the warehouse's history.
     """
-    labelled = materialize(
-        rows.join(agreed_labels(labels), "id").select("object_name", "raw_payload", "label", "is_test")
-    )
-    classifier = fit_classifier(labelled.where("NOT is_test"))
-    scores = aggregate(
-        classifier.predict(labelled.where("is_test")),
-        test_rows="count(*)",
-        accuracy="avg(int(predicted_entity = label))",
-    )
-    path = f"{warehouse.root}/models/{uuid.uuid4().hex}" if classifier.model else None
-    save = [partial(classifier.model.save, path)] if path else []
-    (held_out,), *_ = in_parallel(warehouse.spark, [scores.collect, *save])
+    with stashed(rows.select("id", "object_name", "raw_payload").join(agreed_labels(labels), "id")) as labelled:
+        classifier = fit_classifier(labelled.where(~F.col("is_test")))
+        is_right = (F.col("predicted_entity") == F.col("label")).cast("int")
+        scores = classifier.predict(labelled.where("is_test")).agg(
+            F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")
+        )
+        held_out, path = in_parallel(warehouse.spark, [scores.first, partial(_save_model, warehouse, classifier)])
 
     change = warehouse.begin()
     change.notes[_NOTE] = {"entities": classifier.entities, "path": path}
@@ -100,18 +93,25 @@ def load_classifier(snapshot: Snapshot) -> EntityClassifier:
     if _NOTE not in snapshot.notes:
         raise LookupError(f"no classifier was trained in {snapshot.warehouse.root}")
     saved = snapshot.notes[_NOTE]
-    return EntityClassifier(saved["entities"], saved["path"] and NaiveBayesModel.load(saved["path"]))
+    return EntityClassifier(saved["entities"], NaiveBayesModel.load(saved["path"]) if saved["path"] else None)
+
+
+def _save_model(warehouse: Warehouse, classifier: EntityClassifier) -> str | None:
+    if classifier.model is None:
+        return None
+    path = f"{warehouse.root}/models/{uuid.uuid4().hex}"
+    classifier.model.save(path)
+    return path
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
     """Hash the keys and the stem. A stem means something else on a file that is no record."""
-    stem = name_stem("object_name")
-    terms = bind(
-        "keys",
-        object_keys("raw_payload"),
-        f"""IF({is_record("keys")},
-               concat(transform(keys, key -> lower(key)), array('record named ' || {stem})),
-               array('no record', 'no record named ' || {stem}))""",
-    )
+    stem = name_stem(F.col("object_name"))
+
+    def terms(keys: Column) -> Column:
+        of_record = F.array_append(F.transform(keys, F.lower), F.concat(F.lit("record named "), stem))
+        of_other = string_array(["no record", F.concat(F.lit("no record named "), stem)])
+        return F.when(is_record(keys), of_record).otherwise(of_other)
+
     hashing = HashingTF(numFeatures=_FEATURE_SLOTS, binary=True, inputCol="terms", outputCol="features")
-    return hashing.transform(rows.selectExpr("*", f"{once(terms)} AS terms"))
+    return hashing.transform(rows.withColumn("terms", once(let(documents.keys(F.col("raw_payload")), terms))))

@@ -10,10 +10,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.functions.sql import bind, string_array
-from tablewright.runtime import aggregate, materialize, small_frame
+from tablewright.discovery.shapes import count_shapes
+from tablewright.functions.columns import let, null, once, string_array
+from tablewright.operators.fields import records_with_keys
+from tablewright.operators.joins import join_lookup
+from tablewright.plans.design import MAX_DESIGN_COLUMNS
+from tablewright.runtime import collect_bounded, materialize, small_frame, stash
+from tablewright.sources.layout import CLUSTER_PROFILES
+from tablewright.sources.warehouse import Warehouse
+
+Centre = tuple[str, ...]
+
+MAX_CLUSTERS = 16
 
 _SEED_SHAPES = 400
 _CENTRE_PERCENT = 40
@@ -22,18 +33,14 @@ _MAX_PASSES = 5
 
 @dataclass(frozen=True)
 class Clustering:
-    """The usual keys and the size of each cluster. The last one takes records that match no other."""
+    """The usual keys and the size of each cluster. The last one takes the records that match no other."""
 
-    centres: list[tuple[str, ...]]
+    centres: list[Centre]
     sizes: list[int]
 
-    def cluster_no(self, keys: str) -> str:
-        """SQL for the number of the cluster whose centre is most similar to an array of keys."""
-        return _nearest(self.centres[:-1], keys)
-
-    def assign(self, records: DataFrame) -> DataFrame:
-        """Add the `cluster_no` to rows that have `keys`."""
-        return records.selectExpr("*", f"{self.cluster_no('keys')} AS cluster_no")
+    def assign(self, shapes: DataFrame) -> DataFrame:
+        """Add the `cluster_no` whose centre is most similar to each row's `keys`."""
+        return _assign(shapes, self.centres[:-1])
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per cluster that has records, with its size and typical keys."""
@@ -42,9 +49,20 @@ class Clustering:
         return small_frame(spark, rows, "cluster_no int, row_count bigint, typical_keys array<string>")
 
 
-def fit_clusters(records: DataFrame, max_clusters: int = 16) -> Clustering:
-    """Divide records into at most `max_clusters` clusters, given their `keys` and a count `n`."""
-    shapes = materialize(aggregate(records, ["keys"], n="sum(n)"))
+def cluster_records(warehouse: Warehouse, rows: DataFrame, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
+    """The `cluster_no` of each record among buffer rows. The clusters are described in `cluster_profiles`."""
+    records = stash(records_with_keys(rows).select("id", "keys"))
+    shapes = count_shapes(records)
+    clustering = fit_clusters(shapes, max_clusters)
+
+    change = warehouse.begin()
+    change.replace(CLUSTER_PROFILES, clustering.describe(warehouse.spark).coalesce(1))
+    change.commit("cluster_records", sizes=clustering.sizes)
+    return join_lookup(records, materialize(clustering.assign(shapes)), ["keys"], weight="n").select("id", "cluster_no")
+
+
+def fit_clusters(shapes: DataFrame, max_clusters: int = MAX_CLUSTERS) -> Clustering:
+    """Divide materialized, distinct shapes into clusters, given their `keys` and their number of rows `n`."""
     centres = _seeds(shapes, max_clusters - 1)
     for passes in range(1, _MAX_PASSES + 1):
         moved, sizes = _recentre(shapes, centres)
@@ -54,25 +72,23 @@ def fit_clusters(records: DataFrame, max_clusters: int = 16) -> Clustering:
     return Clustering([*centres, ()], sizes)
 
 
-def _nearest(centres: list[tuple[str, ...]], keys: str) -> str:
-    if not centres:
-        return "0"
-    jaccard = bind(
-        "shared",
-        f"size(filter(centre, key -> array_contains({keys}, key)))",
-        f"shared / (size({keys}) + size(centre) - shared)",
-    )
-    return bind(
-        "scores",
-        f"transform(array({', '.join(map(string_array, centres))}), centre -> {jaccard})",
-        f"IF(array_max(scores) > 0, int(array_position(scores, array_max(scores))) - 1, {len(centres)})",
-    )
+def _assign(shapes: DataFrame, centres: list[Centre]) -> DataFrame:
+    def similarity(centre: Column) -> Column:
+        shared = F.size(F.filter(centre, lambda key: F.array_contains("keys", key)))
+        return let(shared, lambda count: count / (F.size("keys") + F.size(centre) - count))
+
+    def nearest(scores: Column) -> Column:
+        best = F.array_max(scores)
+        return F.when(best > 0, F.array_position(scores, best).cast("int") - 1).otherwise(len(centres))
+
+    all_centres = F.array(*map(string_array, centres)).cast("array<array<string>>")
+    return shapes.withColumn("cluster_no", once(let(F.transform(all_centres, similarity), nearest)))
 
 
-def _seeds(shapes: DataFrame, count: int) -> list[tuple[str, ...]]:
+def _seeds(shapes: DataFrame, count: int) -> list[Centre]:
     """Starting centres: from a weighted sample, the shapes that greedily explain the most rows."""
-    uniform = "(pmod(xxhash64(keys), 1000000) + 1)"
-    sample = shapes.selectExpr("*", f"{uniform} / n AS draw").orderBy("draw", "keys").take(_SEED_SHAPES)
+    draw = (F.pmod(F.xxhash64("keys"), F.lit(1_000_000)) + 1) / F.col("n")
+    sample = shapes.orderBy(draw, "keys").take(_SEED_SHAPES)
     sets = [frozenset(shape["keys"]) for shape in sample]
     weights = np.array([shape.n for shape in sample], dtype=np.int64)
     closeness = np.array([[1000 * len(a & b) // len(a | b) for b in sets] for a in sets], np.int64)
@@ -87,21 +103,23 @@ def _seeds(shapes: DataFrame, count: int) -> list[tuple[str, ...]]:
     return seeds
 
 
-def _recentre(
-    shapes: DataFrame, centres: list[tuple[str, ...]]
-) -> tuple[list[tuple[str, ...]], list[int]]:
+def _recentre(shapes: DataFrame, centres: list[Centre]) -> tuple[list[Centre], list[int]]:
     """Assign all shapes to centres; return each cluster's usual keys, and all cluster sizes."""
     # The added NULL key counts every row once, which gives the cluster's size.
-    members = shapes.selectExpr(f"{_nearest(centres, 'keys')} AS cluster_no", "keys", "n").selectExpr(
-        "cluster_no", "n", "explode(array_append(keys, string(NULL))) AS key"
+    counts = materialize(
+        _assign(shapes, centres)
+        .select("cluster_no", "n", F.explode(F.array_append("keys", null("string"))).alias("key"))
+        .groupBy("cluster_no", "key")
+        .agg(F.sum("n").alias("n"))
     )
-    counts = materialize(aggregate(members, ["cluster_no", "key"], n="sum(n)"))
-    totals = counts.where("key IS NULL").selectExpr("cluster_no", "n AS total")
-    usual = counts.join(totals, "cluster_no").where(f"n * 100 >= total * {_CENTRE_PERCENT}").collect()
-
-    sizes = {row.cluster_no: row.total for row in usual}
-    moved = [
-        tuple(sorted(r.key for r in usual if r.cluster_no == number and r.key is not None)) or centre
-        for number, centre in enumerate(centres)
-    ]
-    return moved, [sizes.get(number, 0) for number in range(len(centres) + 1)]
+    one_per_cluster = counts.where(F.col("key").isNull()).select("cluster_no", F.col("n").alias("total"))
+    is_usual = F.col("n") * 100 >= F.col("total") * _CENTRE_PERCENT
+    usual = counts.join(F.broadcast(one_per_cluster), "cluster_no").where(is_usual)
+
+    sizes = [0] * (len(centres) + 1)
+    usual_keys: list[list[str]] = [[] for _ in sizes]
+    for row in collect_bounded(usual, MAX_DESIGN_COLUMNS, "keys in the cluster centres"):
+        sizes[row.cluster_no] = row.total
+        if row.key is not None:
+            usual_keys[row.cluster_no].append(row.key)
+    return [tuple(sorted(keys)) or centre for keys, centre in zip(usual_keys, centres)], sizes

@@ -8,191 +8,139 @@ The draft is meant to be read and edited by a person before it is released.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tablewright.discovery.entities import alias_pairs, stem_shapes
-from tablewright.discovery.keys import inferred_type, type_evidence
+from tablewright.discovery.aliases import alias_pairs
 from tablewright.discovery.proposal import NEW_COLUMN_PERCENT
-from tablewright.discovery.shapes import is_record
+from tablewright.discovery.stems import count_typed_shapes, with_stem
+from tablewright.discovery.types import inferred_type, type_evidence
 from tablewright.discovery.values import scalar_values, value_class
-from tablewright.functions import json_values as js
+from tablewright.functions import tokens
+from tablewright.functions.columns import any_of
 from tablewright.functions.names import column_base, name_words
-from tablewright.functions.sql import any_of, bind, is_in, literal, once, string_array
-from tablewright.learning.clustering import Clustering, fit_clusters
-from tablewright.learning.matcher import learn_columns, suggest_columns
-from tablewright.operators.components import union_find
-from tablewright.operators.fields import with_members
-from tablewright.plans.design import BIGINT, INTEGER, MAX_DESIGN_COLUMNS, TEXT, column_types, common_type, free_name
-from tablewright.runtime import aggregate, collect_bounded, in_parallel, materialize, small_frame, stashed
+from tablewright.learning import drafts
+from tablewright.learning.clustering import fit_clusters
+from tablewright.learning.matcher import learn_columns
+from tablewright.operators.fields import is_record, with_members
+from tablewright.operators.joins import broadcast_if_small, join_lookup
+from tablewright.plans.design import MAX_DESIGN_COLUMNS, column_types
+from tablewright.runtime import collect_bounded, in_parallel, materialize, small_frame, stashed
 
 _MIN_CONFIDENCE = 0.7
 _MAX_TOGETHER_PERCENT = 5
-_CLASS_NOUNS = {
-    "email": "An e-mail address",
-    "date": "A date, as text",
-    "integer": "A whole number",
-    "json": "Nested JSON",
-    "text": "Text",
-}
-_DRAFT = """table_name string, parent_table string, column_no int, column_name string,
-    column_type string, source_keys array<string>, fill_rate double, description string"""
+_TRAITS = {"value_class": value_class, "evidence": type_evidence, "is_array": tokens.is_array}
 
 
 def draft_schema(rows: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of the tables drafted for the records among buffer rows."""
     spark = rows.sparkSession
-    by_stem = stem_shapes(rows).where(is_record("keys"))
-    clustering = fit_clusters(by_stem)
-    names = string_array(_name_clusters(by_stem, clustering, live))
-    table_of_keys = f"{names}[{clustering.cluster_no('keys')}]"
-    shapes = materialize(aggregate(by_stem, ["keys"], n="sum(n)").selectExpr("*", f"{table_of_keys} AS entity"))
-
-    table_of_row = once(bind("keys", "map_keys(members)", table_of_keys))
-    records = with_members(rows).where(is_record("map_keys(members)"))
-    with stashed(records.selectExpr("members", f"{table_of_row} AS entity")) as parsed:
-        fields = parsed.selectExpr("entity", "explode(members) AS (field_key, token)")
-        keys = materialize(_profile(fields, ["entity", "field_key"], "field_key"))
-        keys = keys.join(aggregate(shapes, ["entity"], total="sum(n)"), "entity")
-        frequent = keys.where(f"present * 100 >= total * {NEW_COLUMN_PERCENT}")
-        links = _same_field(fields, shapes, keys, frequent, live)
-        columns, links, elements = in_parallel(
+    records = with_stem(with_members(rows)).where(is_record(F.map_keys("members")))
+    with stashed(records.select("stem", "members")) as parsed:
+        fields = parsed.select(F.explode("members").alias("field_key", "token"))
+        shapes, lookalikes, list_members = in_parallel(
             spark,
             [
-                partial(collect_bounded, frame, MAX_DESIGN_COLUMNS, "columns in the draft")
-                for frame in (frequent, links.join(keys, ["entity", "field_key"]), _elements(fields, frequent))
+                partial(_shapes_by_table, parsed, live),
+                partial(_lookalike_columns, fields, live),
+                partial(_list_members, fields),
             ],
         )
-    return small_frame(spark, _draft(columns, links, elements), _DRAFT)
-
-
-def _name_clusters(by_stem: DataFrame, clustering: Clustering, live: Mapping[str, DataFrame]) -> list[str]:
-    """Give each cluster to the table that has most of its usual keys, the largest cluster first.
-
-    A cluster that fits no table starts one, named after its most common file name.
-    """
-    stems = by_stem.selectExpr(f"{clustering.cluster_no('keys')} AS cluster_no", f"{column_base('stem')} AS name", "n")
-    counts = aggregate(stems, ["cluster_no", "name"], n="sum(n)")
-    usual = dict(aggregate(counts, ["cluster_no"], name="min_by(name, struct(-n, name))").collect())
-    tables = {table: set(column_types(live[table].schema)) for table in sorted(live)}
-    names = [""] * len(clustering.centres)
-    for number in sorted(range(len(names)), key=lambda number: -clustering.sizes[number]):
-        centre = set(clustering.centres[number])
-        shared = {table: len(keys & centre) for table, keys in tables.items()}
-        fitting = [table for table, count in shared.items() if 2 * count > len(centre)]
-        plural = usual.get(number, "record").removesuffix("s") + "s" if centre else "other_records"
-        names[number] = max(fitting, key=shared.get, default=plural)
-        tables.setdefault(names[number], centre)
-    return names
-
-
-def _profile(fields: DataFrame, by: Sequence[str], key: str) -> DataFrame:
-    filled = js.is_filled("token")
-    per_class = aggregate(
-        fields.selectExpr("*", f"IF({filled}, {value_class('token')}, NULL) AS value_class"),
-        [*by, "value_class"],
-        n="count(*)",
-        arrays=f"count_if({js.is_array('token')})",
-        evidence=f"bit_or({type_evidence('token')})",
+    sizes = shapes.groupBy("entity").agg(F.sum("n").alias("total"))
+    keys = materialize(_profile(shapes.select("entity", "n", F.inline("fields")), "entity", sizes))
+    links = _same_field(shapes, keys, lookalikes, live).join(keys, ["entity", "field_key"])
+    return drafts.describe_draft(spark, _collect(keys.where("is_frequent")), _collect(links), list_members)
+
+
+def _shapes_by_table(parsed: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
+    """The typed shapes of the records, each with the table that its cluster goes to as `entity`."""
+    shapes = count_typed_shapes(parsed, **_TRAITS)
+    clustering = fit_clusters(materialize(shapes.groupBy("keys").agg(F.sum("n").alias("n"))))
+    clustered = materialize(clustering.assign(shapes))
+    usual_stems = (
+        clustered.groupBy("cluster_no", column_base(F.col("stem")).alias("name"))
+        .agg(F.sum("n").alias("n"))
+        .groupBy("cluster_no")
+        .agg(F.min_by("name", F.struct(-F.col("n"), "name")))
     )
-    return aggregate(
-        per_class,
-        by,
-        base=column_base(key),
-        present="sum(n)",
-        filled="sum(IF(value_class IS NULL, 0, n))",
-        arrays="sum(arrays)",
-        value_class="max_by(value_class, struct(value_class IS NOT NULL, n, value_class))",
-        column_type=inferred_type(key, "bit_or(evidence)"),
+    live_columns = {entity: set(column_types(table.schema)) for entity, table in live.items()}
+    names = drafts.name_tables(clustering, dict(usual_stems.collect()), live_columns)
+    return clustered.withColumn("entity", F.get(F.lit(names), "cluster_no"))
+
+
+def _lookalike_columns(fields: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
+    """(`field_key`, `other`) for the keys whose values clearly resemble a live column's."""
+    if not live:
+        return small_frame(fields.sparkSession, [], "field_key string, other string")
+    matches = learn_columns(live.values()).suggest(scalar_values(fields))
+    confident = matches.where(F.col("confidence") >= _MIN_CONFIDENCE)
+    return materialize(confident.select("field_key", F.col("suggested_column").alias("other")))
+
+
+def _list_members(fields: DataFrame) -> list[Row]:
+    """Profile the frequent members of the elements of each `list_key`. A scalar element is its own 'value'."""
+    element = F.col("element")
+    as_member = F.create_map(F.lit("value"), element)
+    members = F.when(tokens.is_object(element), F.from_json(element, "map<string, string>")).otherwise(as_member)
+    cells = materialize(
+        fields.where(tokens.is_array(F.col("token")))
+        .select(F.col("field_key").alias("list_key"), F.explode(F.from_json("token", "array<string>")).alias("element"))
+        .select("list_key", F.posexplode(members).alias("position", "field_key", "token"))
+        .groupBy("list_key", "field_key", *(trait(F.col("token")).alias(name) for name, trait in _TRAITS.items()))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("position") == 0).alias("elements"))
     )
-
-
-def _same_field(
-    fields: DataFrame, shapes: DataFrame, keys: DataFrame, frequent: DataFrame, live: Mapping[str, DataFrame]
-) -> DataFrame:
-    """(`entity`, `field_key`, `other`) for keys that carry the same field as a frequent key."""
-    letters = f"nullif(array_join({name_words('field_key')}, ''), '') AS letters"
-    spellings = keys.selectExpr("entity", "field_key", letters).join(
-        frequent.selectExpr("entity", "field_key AS other", letters), ["entity", "letters"]
+    sizes = cells.groupBy("list_key").agg(F.sum("elements").alias("total"))
+    return _collect(_profile(cells, "list_key", sizes.where(F.col("total") > 1)).where("is_frequent"))
+
+
+def _profile(cells: DataFrame, owner: str, sizes: DataFrame) -> DataFrame:
+    """Sum up values that are counted as `n` by their traits, per `owner` and key. `sizes` has each owner's `total`."""
+    key, n = F.col("field_key"), F.col("n")
+    is_filled = F.col("value_class").isNotNull()
+    keys = (
+        cells.groupBy(owner, key, "value_class")
+        .agg(
+            F.sum(n).alias("n"),
+            F.sum(n * F.col("is_array").cast("int")).alias("arrays"),
+            F.bit_or("evidence").alias("evidence"),
+        )
+        .groupBy(owner, key)
+        .agg(
+            column_base(key).alias("base"),
+            F.sum(n).alias("present"),
+            F.sum(n * is_filled.cast("int")).alias("filled"),
+            F.sum("arrays").alias("arrays"),
+            F.max_by("value_class", F.struct(is_filled, n, "value_class")).alias("value_class"),
+            inferred_type(key, F.bit_or("evidence")).alias("column_type"),
+        )
     )
-    aliases = alias_pairs(fields, shapes).where("should_merge").select("entity", "key_a", "key_b")
-    candidates = spellings.drop("letters").union(aliases)
-    if live:
-        matches = suggest_columns(scalar_values(fields), learn_columns(live.values()))
-        in_own_table = any_of(f"entity = {literal(e)} AND {is_in('other', live[e].columns)}" for e in live)
-        renames = keys.join(matches.where(f"confidence >= {_MIN_CONFIDENCE}"), "field_key")
-        renames = renames.selectExpr("entity", "field_key", "suggested_column AS other").where(in_own_table)
-        candidates = candidates.union(renames)
-
-    memberships = shapes.selectExpr("entity", "keys", "n", "explode(keys) AS field_key")
-    together = aggregate(
-        memberships.join(candidates.distinct(), ["entity", "field_key"]),
-        ["entity", "field_key", "other"],
-        percent="100 * sum(IF(array_contains(keys, other), n, 0)) / sum(n)",
+    is_frequent = F.col("present") * 100 >= F.col("total") * NEW_COLUMN_PERCENT
+    return join_lookup(keys, materialize(sizes), [owner], weight="total").withColumn("is_frequent", is_frequent)
+
+
+def _same_field(shapes: DataFrame, keys: DataFrame, lookalikes: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
+    """(`entity`, `field_key`, `other`) for keys that seem to carry the same field and rarely meet."""
+    letters = F.nullif(F.array_join(name_words(F.col("field_key")), ""), F.lit("")).alias("letters")
+    frequent = keys.where("is_frequent").select("entity", F.col("field_key").alias("other"), letters)
+    spellings = keys.select("entity", "field_key", letters).join(frequent, ["entity", "letters"])
+    aliases = alias_pairs(shapes).where("should_merge").withColumnsRenamed({"key_a": "field_key", "key_b": "other"})
+    in_own_table = any_of((F.col("entity") == name) & F.col("other").isin(live[name].columns) for name in live)
+    renames = keys.join(lookalikes, "field_key").where(in_own_table)
+
+    pair = ["entity", "field_key", "other"]
+    candidates = materialize(spellings.select(pair).union(aliases.select(pair)).union(renames.select(pair)).distinct())
+    together = F.sum(F.col("n") * F.array_contains("keys", F.col("other")).cast("int"))
+    return (
+        shapes.select("entity", "keys", "n", F.explode("keys").alias("field_key"))
+        .join(broadcast_if_small(candidates), ["entity", "field_key"])
+        .groupBy(pair)
+        .agg((together * 100 <= F.sum("n") * _MAX_TOGETHER_PERCENT).alias("rarely_meet"))
+        .where("rarely_meet")
     )
-    return together.where(f"percent <= {_MAX_TOGETHER_PERCENT}")
 
 
-def _elements(fields: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Profile the members of the elements of list fields; a scalar element is its own 'value'."""
-    lists = frequent.where("arrays * 2 > filled").select("entity", "field_key")
-    members = f"IF({js.is_object('element')}, from_json(element, 'map<string, string>'), map('value', element))"
-    cells = (
-        fields.where(js.is_array("token"))
-        .selectExpr("entity", "field_key", "explode(from_json(token, 'array<string>')) AS element")
-        .selectExpr("entity", "field_key", f"explode({members}) AS (member, token)")
-    )
-    profile = _profile(cells, ["entity", "field_key", "member"], "member").join(lists, ["entity", "field_key"])
-    totals = aggregate(profile, ["entity", "field_key"], total="max(present)")
-    return profile.join(totals, ["entity", "field_key"]).where(f"present * 100 >= total * {NEW_COLUMN_PERCENT}")
-
-
-def _draft(columns: Sequence[Row], links: Sequence[Row], elements: Sequence[Row]) -> Iterator[tuple]:
-    keys = {(key.entity, key.field_key): key for key in columns}
-    links = [link for link in links if (link.entity, link.other) in keys]
-    keys |= {(link.entity, link.field_key): link for link in links}
-    field_of = union_find(((link.entity, link.field_key), (link.entity, link.other)) for link in links)
-
-    tables: dict[str, dict[tuple, list[Row]]] = defaultdict(lambda: defaultdict(list))
-    for name, key in sorted(keys.items(), key=lambda item: (-item[1].present, item[0])):
-        tables[key.entity][field_of.get(name, name)].append(key)
-    members: dict[tuple, list[Row]] = defaultdict(list)
-    for member in sorted(elements, key=lambda member: (-member.present, member.member)):
-        members[member.entity, member.field_key].append(member)
-
-    for table, fields in sorted(tables.items()):
-        own = [
-            ("source_id", BIGINT, [], 1.0, "The buffer row that this record came from."),
-            ("source_object", TEXT, [], 1.0, "The uploaded file that held this record."),
-        ]
-        for merged in fields.values():
-            if listed := members.get((table, merged[0].field_key)):
-                child = [
-                    ("source_id", BIGINT, [], 1.0, f"The row of {table} that this element belongs to."),
-                    ("position", INTEGER, [], 1.0, f"The element's place in {merged[0].field_key}."),
-                    *(_column([member], [member.member]) for member in listed),
-                ]
-                yield from _numbered(f"{table}_{merged[0].base}", table, child)
-            else:
-                own.append(_column(merged, [key.field_key for key in merged]))
-        yield from _numbered(table, None, own)
-
-
-def _column(merged: Sequence[Row], source_keys: list[str]) -> tuple:
-    main = merged[0]
-    fill_rate = min(1.0, sum(key.filled for key in merged) / main.total)
-    description = f"{_CLASS_NOUNS.get(main.value_class, 'No values yet')}, filled in {fill_rate:.0%} of rows."
-    if len(merged) > 1:
-        description += f" Also arrives as {', '.join(map(repr, source_keys[1:]))}."
-    column_type = common_type(key.column_type for key in merged if key.filled)
-    return main.base, column_type, source_keys, fill_rate, description
-
-
-def _numbered(table: str, parent: str | None, columns: Sequence[tuple]) -> Iterator[tuple]:
-    names: list[str] = []
-    for base, *details in columns:
-        names.append(free_name(base, names))
-        yield table, parent, len(names), names[-1], *details
+def _collect(columns: DataFrame) -> list[Row]:
+    return collect_bounded(columns, MAX_DESIGN_COLUMNS, "columns in the draft")

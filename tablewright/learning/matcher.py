@@ -1,80 +1,85 @@
 """Recognising a column by its values, so that a renamed key can be mapped to it.
 
 A column is modelled as histograms over several views of its values: their pattern of letters and
-digits, their length, and their first and last word. A key gets the column whose
-histograms overlap most with its own (the Bhattacharyya coefficient). Whole distributions are
-compared because single values are ambiguous: a 3 may be a rating or a quantity.
+digits, their length, and their first and last word. A key gets the column whose histograms overlap
+most with its own (the Bhattacharyya coefficient). Whole distributions are compared because single
+values are ambiguous: a 3 may be a rating or a quantity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tablewright.functions.sql import identifier, literal
+from tablewright.operators.joins import broadcast_if_small
+from tablewright.operators.migrate import explode_cells
 from tablewright.plans.design import JSON, column_types
-from tablewright.runtime import aggregate, materialize, union_all
+from tablewright.runtime import materialize, union_all
 
 _SLOTS_PER_VIEW = 1024
-_WORD_RUNS = literal(r"\p{L}++(?: \p{L}++)*+")
-_FIRST_WORD = literal(r"\p{L}++|[0-9]{1,4}")
+_WORD_RUNS = r"\p{L}++(?: \p{L}++)*+"
+_FIRST_WORD = r"\p{L}++|[0-9]{1,4}"
 
-_VIEWS = (
-    f"translate(regexp_replace(text_value, {_WORD_RUNS}, 'a'), '012345678', '999999999')",
-    "string(int(3 * log2(length(text_value))))",
-    f"lower(regexp_extract(text_value, {_FIRST_WORD}, 0))",
-    "lower(substring_index(text_value, ' ', -1))",
-)
 
+@dataclass(frozen=True)
+class ColumnMatcher:
+    """The names of the learned columns, and their value histograms. Made by `learn_columns`."""
 
-def learn_columns(tables: Iterable[DataFrame]) -> DataFrame:
-    """The value histograms of the tables' scalar columns. Columns of the same name are one."""
-    cells = []
-    for table in tables:
-        values = ", ".join(
-            f"struct({literal(name)} AS column_name, string({identifier(name)}) AS text_value)"
-            for name, kind in column_types(table.schema).items()
-            if kind != JSON
+    names: list[str]
+    histograms: DataFrame
+
+    def suggest(self, values: DataFrame, min_values: int = 20) -> DataFrame:
+        """The column that each key of (`field_key`, `text_value`) rows resembles most, whatever it is called."""
+        keys = _histograms(values, "field_key").where(F.col("value_count") >= min_values)
+        learned = broadcast_if_small(self.histograms.withColumnRenamed("share", "column_share"))
+        # Decimal sums do not depend on their order, so close scores rank alike on every run.
+        overlap = F.sum(F.sqrt(F.col("share") * F.col("column_share")).cast("decimal(8, 7)"))
+        closest = F.min_by("column_name", F.struct(-F.col("overlap"), "column_name"))
+        return (
+            keys.join(learned, ["view", "slot"], "left")
+            .groupBy("field_key", "value_count", "column_name")
+            .agg(F.coalesce(overlap, F.lit(0)).alias("overlap"))
+            .groupBy("field_key", "value_count")
+            .agg(
+                F.col("field_key").isin(self.names).alias("is_known"),
+                F.coalesce(closest, F.lit(min(self.names, default=None))).alias("suggested_column"),
+                F.least(F.max("overlap").cast("double"), F.lit(1.0)).alias("confidence"),
+            )
         )
-        cells.append(table.selectExpr(f"inline(array({values}))"))
-    return materialize(_histograms(union_all(cells), "column_name").drop("value_count"))
-
-
-def suggest_columns(values: DataFrame, columns: DataFrame, min_values: int = 20) -> DataFrame:
-    """The learned column that each key's values resemble most, whatever the key is called.
-
-    Args:
-        values: (`field_key`, `text_value`) rows.
-        columns: The result of `learn_columns`.
-    """
-    keys = _histograms(values, "field_key").where(f"value_count >= {min_values:d}")
-    learned = columns.withColumnRenamed("share", "column_share")
-    # Decimal sums do not depend on their order, so close scores rank alike on every run.
-    scores = aggregate(
-        keys.join(learned, ["view", "slot"], "left"),
-        ["field_key", "value_count", "column_name"],
-        overlap="coalesce(sum(CAST(sqrt(share * column_share) AS decimal(8, 7))), 0)",
-    )
-    best = aggregate(
-        scores,
-        ["field_key", "value_count"],
-        closest="min_by(column_name, struct(-overlap, column_name))",
-        confidence=f"least(double(max(overlap)) / {len(_VIEWS)}, 1)",
-    )
-    return best.withColumn("fallback", columns.selectExpr("min(column_name)").scalar()).selectExpr(
-        "field_key", "value_count", "coalesce(closest, fallback) AS suggested_column", "confidence"
-    )
+
+
+def learn_columns(tables: Iterable[DataFrame]) -> ColumnMatcher:
+    """Learn the scalar columns of one or more tables, lineage aside. Columns of the same name are one."""
+    cells, names = [], set()
+    for table in tables:
+        scalars = [name for name, kind in column_types(table.schema).items() if kind != JSON]
+        cells.append(explode_cells(table, scalars))
+        names.update(scalars)
+    return ColumnMatcher(sorted(names), materialize(_histograms(union_all(cells), "column_name").drop("value_count")))
+
+
+def _views(text: Column) -> list[Column]:
+    return [
+        F.translate(F.regexp_replace(text, _WORD_RUNS, "a"), "012345678", "999999999"),
+        F.floor(3 * F.log2(F.length(text))),
+        F.lower(F.regexp_extract(text, _FIRST_WORD, 0)),
+        F.lower(F.substring_index(text, " ", -1)),
+    ]
 
 
 def _histograms(values: DataFrame, owner: str) -> DataFrame:
-    """Each owner's share of values per view and hash slot: a bounded number of rows per owner."""
-    slots = ", ".join(f"pmod(hash({view}), {_SLOTS_PER_VIEW})" for view in _VIEWS)
-    features = values.where("text_value <> ''").selectExpr(
-        owner, f"posexplode(array({slots})) AS (view, slot)"
-    )
+    """Each owner's values by view and hash slot, as shares that add up to 1: a bounded number of rows each."""
+    text = F.col("text_value")
+    slots = [F.pmod(F.hash(view), F.lit(_SLOTS_PER_VIEW)) for view in _views(text)]
+    total = F.sum("count").over(Window.partitionBy(owner))
     return (
-        aggregate(features, [owner, "view", "slot"], n="count(*)")
-        .selectExpr("*", f"sum(n) OVER (PARTITION BY {owner}) DIV {len(_VIEWS)} AS value_count")
-        .selectExpr(owner, "value_count", "view", "slot", "n / value_count AS share")
+        values.where(text != "")
+        .select(owner, F.posexplode(F.array(*slots)).alias("view", "slot"))
+        .groupBy(owner, "view", "slot")
+        .count()
+        .withColumns({"share": F.col("count") / total, "value_count": F.floor(total / len(slots))})
+        .drop("count")
     )

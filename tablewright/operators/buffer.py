@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import is_in, literal
-from tablewright.runtime import aggregate
-
 PENDING, PROCESSING, ACCEPTED, REJECTED = "pending", "processing", "accepted", "rejected"
 WAITING = (PENDING, PROCESSING)
 MODELLED = (*WAITING, ACCEPTED)
 
+BUFFERED, READY = "buffered", "ready"
 DEFAULT_THRESHOLD = 10
 
 
+def has_status(*statuses: str) -> Column:
+    """Whether a row has exactly one of the statuses."""
+    return F.col("status").isin(*statuses)
+
+
 def with_status(buffer: DataFrame, *statuses: str) -> DataFrame:
-    """The rows that have exactly one of the statuses."""
-    return buffer.where(is_in("status", statuses))
+    """The rows that have one of the statuses."""
+    return buffer.where(has_status(*statuses))
 
 
 def without_status(buffer: DataFrame, *statuses: str) -> DataFrame:
     """The rows that `with_status` leaves out."""
-    return buffer.where(f"status IS NULL OR NOT {is_in('status', statuses)}")
+    return buffer.where(F.col("status").isNull() | ~has_status(*statuses))
 
 
 def waiting(buffer: DataFrame) -> DataFrame:
@@ -30,17 +33,17 @@ def waiting(buffer: DataFrame) -> DataFrame:
     return with_status(buffer, *WAITING)
 
 
-def set_status(buffer: DataFrame, status: str, where: str = "true") -> DataFrame:
-    """Give a new status to the rows that meet a SQL condition."""
-    return buffer.withColumn("status", F.expr(f"IF({where}, {literal(status)}, status)"))
+def set_status(buffer: DataFrame, status: str, where: Column) -> DataFrame:
+    """Give a new status to the rows that meet a condition."""
+    return buffer.withColumn("status", F.when(where, status).otherwise(F.col("status")))
 
 
 def gate(buffer: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """One row that tells whether enough rows are pending to start a cycle."""
-    return with_status(buffer, PENDING).selectExpr(
-        "count(*) AS pending_count",
-        f"{threshold:d} AS threshold",
-        f"IF(count(*) < {threshold:d}, 'buffered', 'ready') AS gate_status",
+    return with_status(buffer, PENDING).agg(
+        F.count("*").alias("pending_count"),
+        F.lit(threshold).alias("threshold"),
+        F.when(F.count("*") < threshold, BUFFERED).otherwise(READY).alias("gate_status"),
     )
 
 
@@ -51,21 +54,25 @@ def sample(buffer: DataFrame, size: int = 50) -> DataFrame:
 
 def claim(buffer: DataFrame) -> DataFrame:
     """Move every pending row to processing."""
-    return set_status(buffer, PROCESSING, where=f"status = '{PENDING}'")
+    return set_status(buffer, PROCESSING, where=has_status(PENDING))
 
 
 def sweep(buffer: DataFrame) -> DataFrame:
     """Reject every row that is still processing."""
-    return set_status(buffer, REJECTED, where=f"status = '{PROCESSING}'")
+    return set_status(buffer, REJECTED, where=has_status(PROCESSING))
 
 
 def decisions(marks: DataFrame) -> DataFrame:
-    """Reduce (`staging_id`, `mark`) rows to one `is_accepted` per id; accepted beats rejected."""
-    known = marks.where(is_in("mark", (ACCEPTED, REJECTED))).selectExpr("staging_id AS id", "mark")
-    return aggregate(known, ["id"], is_accepted=f"bool_or(mark = '{ACCEPTED}')")
+    """Reduce (`staging_id`, `mark`) rows to one `is_accepted` per `id`; accepted beats rejected."""
+    return (
+        marks.where(F.col("mark").isin(ACCEPTED, REJECTED))
+        .groupBy(F.col("staging_id").alias("id"))
+        .agg(F.bool_or(F.col("mark") == ACCEPTED).alias("is_accepted"))
+    )
 
 
-def settle(buffer: DataFrame, decided: DataFrame) -> DataFrame:
-    """Remove accepted rows and mark rejected ones, given one `is_accepted` per decided `id`."""
-    remaining = buffer.join(decided, "id", "left").where("is_accepted IS NOT true")
-    return set_status(remaining, REJECTED, where="NOT is_accepted").select(*buffer.columns)
+def settle(decided: DataFrame) -> DataFrame:
+    """Remove the buffer rows whose `is_accepted` is true and reject those where it is false."""
+    is_accepted = F.col("is_accepted")
+    remaining = decided.where(~is_accepted.eqNullSafe(True))
+    return set_status(remaining, REJECTED, where=~is_accepted).drop("is_accepted")

@@ -6,8 +6,10 @@ from collections.abc import Iterable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.runtime import aggregate, materialize, small_frame
+from tablewright.operators.joins import join_lookup
+from tablewright.runtime import materialize, small_frame
 
 Node = TypeVar("Node")
 
@@ -24,32 +26,22 @@ def connected_components(edges: DataFrame, max_collected: int = MAX_COLLECTED_ED
     """
     merges = []
     while True:
-        edges = materialize(
-            edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-        remaining = edges.limit(max_collected + 1).toArrow()
-        if remaining.num_rows <= max_collected:
+        proper = edges.where(F.col("a") != F.col("b"))
+        edges = materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        remaining = edges.take(max_collected + 1)
+        if len(remaining) <= max_collected:
             break
-        leaders = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(leaders)
-        for end, other in ("ab", "ba"):
-            moved = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = moved.selectExpr(f"leader AS {end}", other)
-
-    roots = union_find(zip(remaining["a"].to_pylist(), remaining["b"].to_pylist()))
-    labels = small_frame(edges.sparkSession, roots.items(), "node bigint, component bigint")
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        edges = _contract(edges, merges[-1])
+
+    labels = small_frame(edges.sparkSession, union_find(remaining).items(), "node bigint, component bigint")
     for leaders in reversed(merges):
+        # Both sides are materialized, so adaptive execution can split a leader with many followers.
         merged = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialize(merged.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels = materialize(merged.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return aggregate(offers, ["node"], leader=f"min_by(offer, xxhash64(offer, {seed}))")
-
-
 def union_find(edges: Iterable[tuple[Node, Node]]) -> dict[Node, Node]:
     """The lowest connected node for each node of a graph that fits in memory."""
     parents: dict[Node, Node] = {}
@@ -64,3 +56,21 @@ def union_find(edges: Iterable[tuple[Node, Node]]) -> dict[Node, Node]:
         low, high = sorted((root(a), root(b)))
         parents[high] = low
     return {node: root(node) for node in parents}
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's `degree`, and as its `leader` the one that hashes lowest of it and its neighbours."""
+    rank_a, rank_b, rank_offer = (F.xxhash64(name, F.lit(seed)) for name in ("a", "b", "offer"))
+    lower_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+        .groupBy("node")
+        .agg(F.min_by("offer", rank_offer).alias("leader"), F.count("*").alias("degree"))
+    )
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end, other_end in ("ab", "ba"):
+        moved = join_lookup(edges, leaders.withColumnRenamed("node", end), [end], weight="degree")
+        edges = moved.select(F.col("leader").alias(end), other_end)
+    return edges

@@ -3,50 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.operators.migrate import count_filled
+from tablewright.functions.columns import count_filled
+from tablewright.operators.joins import join_lookup
 from tablewright.operators.numbering import number_within
-from tablewright.runtime import aggregate, materialize
-
-_FILE = ["bucket", "object_name"]
+from tablewright.runtime import materialize
+from tablewright.sources.schemas import FILE
 
 
 def restaged_files(buffer: DataFrame) -> DataFrame:
     """Every buffer row after the first of its file: a 'repeat' of an earlier payload or a 'new_version'.
 
-    Payloads are compared by SHA-256, so only their digests are shuffled.
+    Payloads are compared by SHA-256, so only their digests are shuffled. No step brings all copies
+    of a file together in one task.
     """
-    digests = buffer.selectExpr("id", *_FILE, "unhex(sha2(raw_payload, 256)) AS digest")
-    restaged = aggregate(buffer, _FILE, first_id="min(id)", copies="count(*)").where("copies > 1")
-    copies = materialize(digests.join(restaged.drop("copies"), _FILE))
-    versions = aggregate(copies, ["first_id", "digest"], id="min(id)")
-    numbered = number_within(copies.drop("digest"), ["first_id"], ["id"], "copy_no")
+    files = buffer.groupBy(*FILE).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    restaged = materialize(files.where(F.col("copies") > 1))
+    digests = buffer.select("id", *FILE, F.unhex(F.sha2("raw_payload", 256)).alias("digest"))
+    copies = materialize(join_lookup(digests, restaged, FILE, weight="copies").drop("copies"))
+
+    versions = copies.groupBy("first_id", "digest").agg(F.min("id").alias("id"))
     return (
-        numbered.where("copy_no > 1")
-        .join(versions.selectExpr("id", "'new_version' AS kind"), "id", "left")
-        .selectExpr("id", *_FILE, "first_id", "copy_no", "coalesce(kind, 'repeat') AS copy_kind")
+        number_within(copies.drop("digest"), ["first_id"], ["id"], "copy_no")
+        .where(F.col("copy_no") > 1)
+        .join(versions.select("id", F.lit("new_version").alias("copy_kind")), "id", "left")
+        .fillna({"copy_kind": "repeat"})
+        .select("id", *FILE, "first_id", "copy_no", "copy_kind")
     )
 
 
-def fullest_rows(table: DataFrame) -> DataFrame:
-    """Per non-null source id: its fullest row as `kept`, and how many copies and versions it had.
+def deduplicated(table: DataFrame) -> DataFrame:
+    """The fullest row of each source id. Rows without a source id cannot be matched and all stay.
 
     Equally full rows are told apart by their values, so every run keeps the same one.
     """
-    rows = table.where("source_id IS NOT NULL").selectExpr(
-        "source_id", f"{count_filled(table.columns)} AS filled", "struct(*) AS version"
-    )
-    versions = aggregate(rows, ["source_id", "filled", "version"], copies="count(*)")
-    return aggregate(
-        versions,
-        ["source_id"],
-        copies="sum(copies)",
-        versions="count(*)",
-        filled_columns="max(filled)",
-        kept="max(struct(filled, version)).version",
+    fullest = _versions(table).groupBy("source_id").agg(F.max(F.struct("filled", "version")).alias("fullest"))
+    return fullest.select("fullest.version.*").unionByName(table.where(F.col("source_id").isNull()))
+
+
+def count_copies(table: DataFrame) -> DataFrame:
+    """Per source id: its rows, how many of them differ, and the filled columns of the fullest."""
+    return (
+        _versions(table)
+        .groupBy("source_id", "filled", "version")
+        .count()
+        .groupBy("source_id")
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"), F.max("filled").alias("filled_columns"))
     )
 
 
-def deduplicated(table: DataFrame, fullest: DataFrame) -> DataFrame:
-    """The table with only its `fullest_rows`. Rows without a source id cannot be matched and stay."""
-    return fullest.select("kept.*").unionByName(table.where("source_id IS NULL"))
+def _versions(table: DataFrame) -> DataFrame:
+    identified = table.where(F.col("source_id").isNotNull())
+    return identified.select("source_id", count_filled(table.columns).alias("filled"), F.struct("*").alias("version"))

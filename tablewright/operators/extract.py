@@ -2,78 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import is_bad_integer, to_integer
-from tablewright.functions.sql import all_of, any_of, count_true, literal
+from tablewright.functions import tokens
+from tablewright.functions.columns import all_of, any_of, count_true, string_array
 from tablewright.operators.buffer import ACCEPTED, REJECTED
 from tablewright.operators.fields import FieldPicker
-from tablewright.plans.design import ColumnDesign, TableDesign
-from tablewright.runtime import aggregate, observed, stashed
+from tablewright.plans.design import BIGINT, INTEGER, JSON, TEXT, ColumnDesign, TableDesign
+from tablewright.runtime import observed, stashed
+from tablewright.sources.objects import RAW_KEY
 
 OK, UNROUTED, CAST_FAILED = "ok", "unrouted", "cast_failed"
 ASSIGNED_TABLE = "assigned_table"
 
 _FAILURES = "array<struct<column_name: string, text_value: string>>"
+_CONVERTERS = {
+    TEXT: tokens.to_text,
+    JSON: tokens.to_json,
+    INTEGER: lambda token: tokens.to_integer(token, "int"),
+    BIGINT: lambda token: tokens.to_integer(token, "bigint"),
+}
 
 
 @dataclass(frozen=True)
 class Target:
-    """A design and the columns that hold its results in an extraction."""
+    """One design within an extraction, and the expressions that tell how a row fares under it."""
 
     design: TableDesign
     slot: int
+    picker: FieldPicker
 
     @property
     def entity(self) -> str:
         return self.design.entity
 
     @property
-    def routed(self) -> str:
+    def routed(self) -> Column:
         """The row belongs to the table."""
-        return f"routed_{self.slot}"
+        return F.col(f"routed_{self.slot}")
 
     @property
-    def failed(self) -> str:
+    def failed(self) -> Column:
         """The row belongs to the table but has a bad integer for it."""
-        return f"failed_{self.slot}"
+        return self.routed & F.col(f"misfit_{self.slot}")
 
     @property
-    def kept(self) -> str:
+    def kept(self) -> Column:
         """The row belongs to the table and fits it."""
-        return f"({self.routed} AND NOT {self.failed})"
+        return self.routed & ~F.col(f"misfit_{self.slot}")
 
     @property
-    def cells(self) -> dict[str, ColumnDesign]:
-        """The columns that hold what each design column found, before any cast."""
-        return {f"cell_{self.slot}_{n}": column for n, column in enumerate(self.design.columns)}
+    def failures(self) -> Column:
+        """The row's bad integers as an array of (`column_name`, `text_value`)."""
+        entries = [
+            F.when(self._is_bad(column), F.struct(F.lit(column.name), self.text(column.name)))
+            for column in self.design.columns
+            if column.is_integer
+        ]
+        return F.array_compact(F.array(*entries)).cast(_FAILURES)
 
-    def cell(self, column_name: str) -> str:
-        return next(cell for cell, column in self.cells.items() if column.name == column_name)
+    def text(self, column_name: str) -> Column:
+        """What a column of the design finds in the row, as text."""
+        return tokens.to_text(self.picker.find(self.design.column(column_name)))
 
-    @property
-    def integer_checks(self) -> dict[str, str]:
-        """For each integer cell, the condition under which it cannot be loaded."""
-        return {
-            cell: is_bad_integer(cell, column.sql_type, strict=self.design.strict_integers)
-            for cell, column in self.cells.items()
-            if column.is_integer
-        }
+    def flags(self, is_assigned: bool) -> list[Column]:
+        """The two columns that `routed`, `failed` and `kept` are read from."""
+        design, picker = self.design, self.picker
+        conditions = [picker.has_value(column) for column in design.columns if column.required]
+        if design.selector_keys is not None:
+            conditions.append(picker.has_any(design.selector_keys, bare_names=design.match_bare_names))
+        if is_assigned:
+            conditions += [F.col(ASSIGNED_TABLE).eqNullSafe(design.entity), picker.is_record()]
+        is_misfit = any_of(self._is_bad(column) for column in design.columns if column.is_integer)
+        return [all_of(conditions).alias(f"routed_{self.slot}"), is_misfit.alias(f"misfit_{self.slot}")]
 
-    @property
-    def failures(self) -> str:
-        """The row's bad integers as an array of (`column_name`, `text_value`)."""
-        entries = ", ".join(
-            f"IF({is_bad}, named_struct('name', {literal(self.cells[cell].name)}, 'text', {cell}), NULL)"
-            for cell, is_bad in self.integer_checks.items()
-        )
-        return f"CAST(array_compact(array({entries})) AS {_FAILURES})"
+    def _is_bad(self, column: ColumnDesign) -> Column:
+        return tokens.is_bad_integer(self.picker.find(column), column.sql_type, strict=self.design.strict_integers)
 
 
 @dataclass(frozen=True)
@@ -90,7 +101,7 @@ class Tally:
 
 @dataclass(frozen=True)
 class Extraction:
-    """One row per buffer row, with what every design found in it. Made by `extract`."""
+    """One row per buffer row, with the values that the designs read from it. Made by `extract`."""
 
     frame: DataFrame
     targets: tuple[Target, ...]
@@ -99,138 +110,142 @@ class Extraction:
         """The same designs over other rows that have this extraction's columns."""
         return Extraction(frame, self.targets)
 
-    def where(self, condition: str) -> Extraction:
+    def where(self, condition: Column) -> Extraction:
+        """The rows that meet a condition."""
         return self.over(self.frame.where(condition))
 
+    def routed(self) -> Extraction:
+        """The rows that belong to some table, whether or not they fit it."""
+        return self.where(any_of(target.routed for target in self.targets))
+
     def accepted(self) -> Extraction:
         """The rows that belong to some table and fit every table they belong to."""
-        return self.where(f"reason = '{OK}'")
+        return self.where(F.col("reason") == OK)
 
     def rejected(self) -> Extraction:
-        return self.where(f"reason <> '{OK}'")
+        """The rows that `accepted` leaves out."""
+        return self.where(F.col("reason") != OK)
 
     def kept_nowhere(self) -> Extraction:
         """The rows that no table takes, even when each table decides for itself."""
-        return self.where(f"NOT {any_of(target.kept for target in self.targets)}")
+        return self.where(~any_of(target.kept for target in self.targets))
 
     @contextmanager
     def stashed(self) -> Iterator[tuple[Extraction, Tally]]:
-        """Parse and count the rows in one pass, and keep them while tables are written from them."""
-        counted, counts = observed(self.frame, **self._measures())
+        """Parse and count the rows in one pass, and keep them while tables are written from them.
+
+        Only rejected rows keep their `raw_payload`, so the stash is about as large as the new rows.
+        """
+        slim = self.frame.withColumn("raw_payload", F.when(F.col("reason") != OK, F.col("raw_payload")))
+        counted, counts = observed(slim, **self._measures())
         with stashed(counted) as frame:
             yield self.over(frame), self._to_tally(counts.get)
 
     @property
-    def entities(self) -> str:
-        """SQL for the names of the tables a row belongs to, in code point order."""
+    def entities(self) -> Column:
+        """The names of the tables that a row belongs to, in code point order."""
         ordered = sorted(self.targets, key=lambda target: target.entity)
-        names = ", ".join(f"IF({t.routed}, {literal(t.entity)}, NULL)" for t in ordered)
-        return f"CAST(array_compact(array({names})) AS array<string>)"
+        return F.array_compact(string_array(F.when(target.routed, target.entity) for target in ordered))
 
     def rows(self, target: Target) -> DataFrame:
         """The typed rows of one table, lineage first."""
-        values = [
-            to_integer(cell, column.sql_type) if column.is_integer else cell
-            for cell, column in target.cells.items()
-        ]
-        kept = self.frame.where(target.kept).selectExpr("id", "object_name", *values)
-        return kept.toDF(*target.design.schema.names)
+        # One loop converts all columns of a type. With an expression per column, a wide table
+        # compiles into a method that is too large for the JIT compiler and runs three times slower.
+        found: dict[str, list[Column]] = defaultdict(list)
+        cells = []
+        for column in target.design.columns:
+            cells.append(F.get(f"{column.type}_values", len(found[column.type])))
+            found[column.type].append(target.picker.find(column))
+        converted = [F.transform(F.array(*found[kind]), _CONVERTERS[kind]).alias(f"{kind}_values") for kind in found]
+        return (
+            self.frame.where(target.kept)
+            .select("id", "object_name", *converted)
+            .select("id", "object_name", *cells)
+            .toDF(*target.design.schema.names)
+        )
 
     def quarantine(self, target: Target) -> DataFrame:
         """The rows that a bad integer keeps out of one table, with the values and the payload."""
-        return self.frame.where(target.failed).selectExpr(
-            "id AS source_id",
-            "object_name AS source_object",
-            f"{target.failures} AS failures",
+        return self.frame.where(target.failed).select(
+            F.col("id").alias("source_id"),
+            F.col("object_name").alias("source_object"),
+            target.failures.alias("failures"),
             "raw_payload",
         )
 
     def cast_failures(self) -> DataFrame:
         """One row per value that would make a load fail."""
-        per_table = ", ".join(
-            f"{literal(t.entity)}, IF({t.failed}, {t.failures}, NULL)" for t in self.targets
+        per_table = [
+            F.struct(F.lit(target.entity).alias("entity"), F.when(target.failed, target.failures).alias("failures"))
+            for target in self.targets
+        ]
+        return (
+            self.frame.where(F.col("reason") == CAST_FAILED)
+            .select("id", F.inline(F.array(*per_table)))
+            .select("id", "entity", F.inline("failures"))
         )
-        return self.frame.selectExpr(
-            "id", f"explode(map({per_table})) AS (entity, failures)"
-        ).selectExpr("id", "entity", "inline(failures)")
 
     def routes(self) -> DataFrame:
         """One row per buffer row and table it belongs to, or 'unrouted' if there is none."""
-        routed = self.frame.selectExpr("id", f"explode_outer({self.entities}) AS entity")
-        return routed.selectExpr("id", f"coalesce(entity, '{UNROUTED}') AS entity")
+        return self.frame.select("id", F.explode_outer(self.entities).alias("entity")).fillna({"entity": UNROUTED})
 
     def verdicts(self) -> DataFrame:
         """Accepted or rejected for each row, with the reason and the tables it belongs to."""
-        return self.frame.selectExpr(
-            "id",
-            f"IF(reason = '{OK}', '{ACCEPTED}', '{REJECTED}') AS verdict",
-            "reason",
-            "entity_count",
-            f"{self.entities} AS entities",
-        )
+        verdict = F.when(F.col("reason") == OK, ACCEPTED).otherwise(REJECTED).alias("verdict")
+        return self.frame.select("id", verdict, "reason", "entity_count", self.entities.alias("entities"))
 
     def tally(self) -> Tally:
         """Count rows overall and per table in one pass."""
-        return self._to_tally(aggregate(self.frame, **self._measures()).collect()[0].asDict())
-
-    def _measures(self) -> dict[str, str]:
-        def per_table(conditions: Iterator[str]) -> str:
-            return f"array({', '.join(f'count_if({condition})' for condition in conditions)})"
-
-        return dict(
-            total="count(*)",
-            accepted_total=f"count_if(reason = '{OK}')",
-            id_range="array(min(id), max(id))",
-            routed=per_table(t.routed for t in self.targets),
-            failed=per_table(t.failed for t in self.targets),
-            accepted=per_table(f"{t.routed} AND reason = '{OK}'" for t in self.targets),
-        )
+        measures = [measure.alias(name) for name, measure in self._measures().items()]
+        return self._to_tally(self.frame.agg(*measures).first().asDict())
+
+    def _measures(self) -> dict[str, Column]:
+        def per_table(conditions: Iterable[Column]) -> Column:
+            return F.array(*map(F.count_if, conditions))
 
-    def _to_tally(self, counts: dict[str, Any]) -> Tally:
+        is_accepted = F.col("reason") == OK
+        return {
+            "rows": F.count("*"),
+            "accepted_rows": F.count_if(is_accepted),
+            "id_range": F.array(F.min("id"), F.max("id")),
+            "routed": per_table(target.routed for target in self.targets),
+            "failed": per_table(target.failed for target in self.targets),
+            "accepted": per_table(target.routed & is_accepted for target in self.targets),
+        }
+
+    def _to_tally(self, counts: Mapping[str, Any]) -> Tally:
         entities = [target.entity for target in self.targets]
         return Tally(
-            rows=counts["total"],
-            accepted_rows=counts["accepted_total"],
-            id_range=tuple(counts["id_range"]) if counts["total"] else None,
+            rows=counts["rows"],
+            accepted_rows=counts["accepted_rows"],
+            id_range=tuple(counts["id_range"]) if counts["rows"] else None,
             routed=dict(zip(entities, counts["routed"])),
             failed=dict(zip(entities, counts["failed"])),
             accepted=dict(zip(entities, counts["accepted"])),
         )
 
 
-def extract(
-    rows: DataFrame, designs: Sequence[TableDesign], *, keep_payloads: bool = False
-) -> Extraction:
-    """Apply all designs to each buffer row, with one parse and no shuffle.
+def extract(rows: DataFrame, designs: Sequence[TableDesign]) -> Extraction:
+    """Apply all designs to each buffer row, in a batch or a stream, with one parse and no shuffle.
 
     Designs apply independently, so a row may belong to none, one or several tables. If `rows` has
-    an `assigned_table` column, a row can only belong to the design of that name.
+    an `assigned_table` column, only records belong anywhere, and only to the design of that name.
 
-    The result keeps the buffer's columns. Unless `keep_payloads` is set, `raw_payload` is kept on
-    rejected rows only, which halves what a load has to stash.
+    The result keeps the columns of `rows` and adds `entity_count` and `reason`, which is 'ok',
+    'unrouted' or 'cast_failed'.
     """
-    targets = tuple(Target(design, slot) for slot, design in enumerate(designs))
-    picker = FieldPicker(key for d in designs for key in (*d.source_keys, *(d.selector_keys or ())))
-    cells = {cell: picker.find(column) for t in targets for cell, column in t.cells.items()}
-    routed = {t.routed: _belongs(t.design, picker, ASSIGNED_TABLE in rows.columns) for t in targets}
-    failed = [f"{t.routed} AND {any_of(t.integer_checks.values())} AS {t.failed}" for t in targets]
-    reason = f"""CASE WHEN {any_of(t.failed for t in targets)} THEN '{CAST_FAILED}'
-                      WHEN {any_of(t.routed for t in targets)} THEN '{OK}'
-                      ELSE '{UNROUTED}' END"""
+    is_assigned = ASSIGNED_TABLE in rows.columns
+    keys = [key for design in designs for key in (*design.source_keys, *(design.selector_keys or ()))]
+    picker = FieldPicker([*keys, RAW_KEY] if is_assigned else keys)
+    targets = tuple(Target(design, slot, picker) for slot, design in enumerate(designs))
+    reason = (
+        F.when(any_of(target.failed for target in targets), CAST_FAILED)
+        .when(any_of(target.routed for target in targets), OK)
+        .otherwise(UNROUTED)
+    )
     frame = (
-        picker.with_columns(rows, cells | routed)
-        .selectExpr("*", *failed, f"{count_true(t.routed for t in targets)} AS entity_count")
-        .selectExpr("*", f"{reason} AS reason")
+        picker.read(rows)
+        .select("*", *(flag for target in targets for flag in target.flags(is_assigned)))
+        .withColumns({"entity_count": count_true(target.routed for target in targets), "reason": reason})
     )
-    if not keep_payloads:
-        frame = frame.withColumn("raw_payload", F.expr(f"IF(reason = '{OK}', NULL, raw_payload)"))
     return Extraction(frame, targets)
-
-
-def _belongs(design: TableDesign, picker: FieldPicker, is_assigned: bool) -> str:
-    conditions = [f"{picker.find(c)} IS NOT NULL" for c in design.columns if c.required]
-    if design.selector_keys is not None:
-        conditions.append(picker.has_any(design.selector_keys, bare_names=design.match_bare_names))
-    if is_assigned:
-        conditions.append(f"{ASSIGNED_TABLE} <=> {literal(design.entity)}")
-    return all_of(conditions)

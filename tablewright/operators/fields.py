@@ -2,136 +2,138 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions import json_values as js
-from tablewright.functions.numbers import is_bad_integer, to_integer
-from tablewright.functions.sql import any_of, bind, once, string_array
+from tablewright.functions import documents, tokens
+from tablewright.functions.columns import null, once
 from tablewright.functions.times import date_form, to_instant
-from tablewright.plans.design import JSON, ColumnDesign, Lookup
+from tablewright.plans.design import JSON, ColumnDesign, Precedence
+from tablewright.sources.objects import RAW_KEY
 
 
 class FieldPicker:
     """Reads a fixed set of keys from each payload and skips all other members.
 
-    `with_columns` does the reading; the other methods return the SQL to pass to it.
+    `read` does the parsing. The other methods give expressions over the frame that it returns.
     """
 
     def __init__(self, keys: Iterable[str]) -> None:
-        self._positions = {key: position for position, key in enumerate(dict.fromkeys(keys))}
-
-    def with_columns(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add columns that are computed from the picked keys.
-
-        They come out of one generator. That keeps Catalyst from repeating the parse in filters,
-        and from compiling a wide design into a method too large for the JIT compiler.
-        """
-        if not columns:
-            return rows
-        values = f"struct({', '.join(f'{sql} AS {name}' for name, sql in columns.items())})"
-        text = f"IF(token IS NULL, NULL, {js.json_text('token')})"
-        with_texts = bind("texts", f"transform(tokens, token -> {text})", values)
-        picked = bind("tokens", js.object_tokens("raw_payload", list(self._positions)), with_texts)
-        return rows.selectExpr("*", f"inline(array({picked}))")
-
-    def token(self, key: str) -> str:
-        return f"tokens[{self._positions[key]}]"
-
-    def text(self, key: str) -> str:
-        """The key's text: NULL for a missing key, JSON null or a payload that is no object."""
-        return f"texts[{self._positions[key]}]"
-
-    def json(self, key: str) -> str:
-        """The key's value as JSON: NULL for a missing key, 'null' for JSON null."""
-        return js.json_value(self.token(key))
-
-    def has_any(self, keys: Sequence[str], *, bare_names: bool = False) -> str:
+        self._tokens = {key: F.col(f"picked.k{position}") for position, key in enumerate(dict.fromkeys(keys))}
+
+    def read(self, rows: DataFrame) -> DataFrame:
+        """Add the column `picked`, which is NULL unless the payload is an object."""
+        return rows.withColumn("picked", once(documents.pick(F.col("raw_payload"), list(self._tokens))))
+
+    def token(self, key: str) -> Column:
+        """The key's token: NULL if the key is missing or the payload is no object."""
+        return self._tokens[key]
+
+    def has_any(self, keys: Sequence[str], *, bare_names: bool = False) -> Column:
         """Whether any of the keys is present or, with `bare_names`, named by a non-object payload."""
-        tests = [f"{self.token(key)} IS NOT NULL" for key in keys]
-        if bare_names:
-            tests.append(f"(tokens IS NULL AND {js.names_any('raw_payload', keys)})")
-        return any_of(tests)
-
-    def find(self, column: ColumnDesign) -> str:
-        """What a column finds among its source keys: JSON for a json column, otherwise text."""
-        read = self.json if column.type == JSON else self.text
-        if column.lookup is Lookup.PRESENT and len(column.keys) == 1:
-            return read(*column.keys)
-        cases = []
-        for key in column.keys:
-            token, value = self.token(key), read(key)
-            if column.lookup is Lookup.PRESENT:
-                cases.append(f"WHEN {token} IS NOT NULL THEN {value}")
-            else:
-                cases.append(f"WHEN {js.is_filled(token)} THEN {value}")
-            if column.lookup is Lookup.NON_NULL:
-                cases.append(f"WHEN {js.is_empty_string(token)} THEN NULL")
-        return f"CASE {' '.join(cases)} END" if cases else "string(NULL)"
+        is_member = _first(map(self.token, keys)).isNotNull()
+        if not bare_names:
+            return is_member
+        return F.when(F.col("picked").isNull(), documents.names_any(F.col("raw_payload"), keys)).otherwise(is_member)
+
+    def find(self, column: ColumnDesign) -> Column:
+        """The token that a column takes from its source keys, or NULL."""
+        candidates = map(self.token, column.keys)
+        if column.precedence is Precedence.PRESENT:
+            return _first(candidates)
+        if column.precedence is Precedence.NON_EMPTY:
+            return _first(F.when(tokens.is_filled(token), token) for token in candidates)
+        found = _first(F.when(token != tokens.JSON_NULL, token) for token in candidates)
+        return F.when(found != tokens.EMPTY_STRING, found)
+
+    def has_value(self, column: ColumnDesign) -> Column:
+        """Whether the column will be filled. JSON null fills a json column only."""
+        token = self.find(column)
+        return token.isNotNull() if column.type == JSON else (token != tokens.JSON_NULL).eqNullSafe(True)
+
+    def is_record(self) -> Column:
+        """The same test as `is_record`, without listing all keys. `_raw` must be among those picked."""
+        is_unwrapped = F.col("picked").isNotNull() & self.token(RAW_KEY).isNull()
+        return is_unwrapped & ~documents.is_empty_object(F.col("raw_payload"))
+
+
+def _first(candidates: Iterable[Column]) -> Column:
+    return F.coalesce(*(list(candidates) or [null("string")]))
+
+
+def is_record(keys: Column) -> Column:
+    """Whether an object with these keys is structured data: not empty, and no wrapped text."""
+    return (F.size(keys) > 0) & ~F.array_contains(keys, RAW_KEY)
 
 
 def with_keys(rows: DataFrame) -> DataFrame:
     """The rows whose payload is an object, with its sorted distinct keys as `keys`."""
-    keys = once(js.object_keys("raw_payload"))
-    return rows.selectExpr("*", f"{keys} AS keys").where("keys IS NOT NULL")
+    return rows.withColumn("keys", once(documents.keys(F.col("raw_payload")))).where(F.col("keys").isNotNull())
+
+
+def records_with_keys(rows: DataFrame) -> DataFrame:
+    """The rows that are records, with their sorted `keys`."""
+    return with_keys(rows).where(is_record(F.col("keys")))
 
 
 def with_members(rows: DataFrame) -> DataFrame:
     """The rows whose payload is an object, with a map from key to token as `members`."""
-    members = once(js.object_members("raw_payload"))
-    return rows.selectExpr("*", f"{members} AS members").where("members IS NOT NULL")
+    members = once(documents.members(F.col("raw_payload")))
+    return rows.withColumn("members", members).where(F.col("members").isNotNull())
 
 
 def explode_fields(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per member of each object payload: the `keep` columns, `field_key` and `token`."""
-    members = js.object_members("raw_payload")
-    return rows.selectExpr(*keep, f"explode({members}) AS (field_key, token)")
-
-
-def explode_texts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per payload and listed key that has text: `id`, `field_key` and `text_value`."""
-    tokens = f"map_from_arrays({string_array(keys)}, {js.object_tokens('raw_payload', keys)})"
-    return (
-        rows.selectExpr("id", f"explode({tokens}) AS (field_key, token)")
-        .selectExpr("id", "field_key", f"{js.json_text('token')} AS text_value")
-        .where("text_value IS NOT NULL")
-    )
+    return rows.select(*keep, F.explode(documents.members(F.col("raw_payload"))).alias("field_key", "token"))
 
 
 def describe_fields(rows: DataFrame, *keep: str) -> DataFrame:
     """Every top-level field with its JSON type, its text and its JSON."""
-    return explode_fields(rows, *keep).selectExpr(
+    token = F.col("token")
+    return explode_fields(rows, *keep).select(
         *keep,
         "field_key",
-        f"{js.json_type('token')} AS json_type",
-        f"{js.json_text('token')} AS text_value",
-        f"{js.json_value('token')} AS json_value",
+        tokens.json_type(token).alias("json_type"),
+        tokens.to_text(token).alias("text_value"),
+        tokens.to_scalar_text(token).alias("scalar_text"),
+        tokens.to_json(token).alias("json_value"),
     )
 
 
 def integer_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The listed keys as integers, and whether the lenient and the strict rule refuse them."""
-    return explode_texts(rows, keys).selectExpr(
-        "*",
-        f"{to_integer('text_value')} AS int_value",
-        f"{is_bad_integer('text_value')} AS lenient_error",
-        f"{is_bad_integer('text_value', strict=True)} AS strict_error",
+    token = F.col("token")
+    return _listed_values(rows, keys).select(
+        "id",
+        "field_key",
+        "text_value",
+        tokens.to_integer(token).alias("int_value"),
+        tokens.is_bad_integer(token).alias("lenient_error"),
+        tokens.is_bad_integer(token, strict=True).alias("strict_error"),
     )
 
 
 def date_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The listed keys as instants, with the notation each was in ('other' if it is no date)."""
+    text, form = F.col("text_value"), F.col("date_form")
+    return (
+        _listed_values(rows, keys)
+        .where(tokens.is_filled(F.col("token")))
+        .select("id", "field_key", text, date_form(text).alias("date_form"))
+        .withColumn("parsed_at", to_instant(text, form))
+        .withColumn("date_form", F.when(F.col("parsed_at").isNull(), "other").otherwise(form))
+    )
+
+
+def _listed_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per payload and listed key that holds anything but JSON null."""
+    picker = FieldPicker(keys)
+    fields = [F.struct(F.lit(key).alias("field_key"), picker.token(key).alias("token")) for key in keys]
     return (
-        explode_texts(rows, keys)
-        .where("text_value <> ''")
-        .selectExpr("*", f"{date_form('text_value')} AS form")
-        .selectExpr("*", f"{to_instant('text_value', 'form')} AS parsed_at")
-        .selectExpr(
-            "id",
-            "field_key",
-            "text_value",
-            "IF(parsed_at IS NULL, 'other', form) AS date_form",
-            "parsed_at",
-        )
+        picker.read(rows)
+        .select("id", F.inline(F.array(*fields)))
+        .where(F.col("token") != tokens.JSON_NULL)
+        .withColumn("text_value", tokens.to_text(F.col("token")))
     )

@@ -1,100 +1,77 @@
-"""Moving rows between schemas: backfills, conflict-free inserts, and fitting a load to a table."""
+"""Moving rows between schemas: backfills, conflict-free inserts, and tables as cells."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.json_values import json_string
+from tablewright.functions.columns import all_of, column_named, null, string_array
 from tablewright.functions.numbers import to_integer
-from tablewright.functions.sql import any_of, count_true, identifier, literal
-from tablewright.plans.design import (
-    BIGINT,
-    INTEGER,
-    JSON,
-    LINEAGE,
-    ColumnDesign,
-    TableDesign,
-    column_types,
-    common_type,
-)
-from tablewright.runtime import aggregate
-
-
-def convert(column: ColumnDesign, stored_type: str | None) -> str:
-    """SQL that turns the stored column of the same name, if there is one, into `column`."""
-    stored = identifier(column.name)
+from tablewright.functions.tokens import json_string
+from tablewright.operators.joins import broadcast_if_small
+from tablewright.plans.design import JSON, LINEAGE, ColumnDesign, TableDesign, column_types
+
+IdRange = tuple[int, int]
+
+
+def convert(column: ColumnDesign, stored_type: str | None) -> Column:
+    """The stored column of the same name, if there is one, in the type of `column`."""
     if stored_type is None:
-        return f"CAST(NULL AS {column.sql_type})"
+        return null(column.sql_type)
+    stored = column_named(column.name)
     if stored_type == column.type:
         return stored
+    text = stored.cast("string")
     if column.is_integer:
-        return to_integer(f"string({stored})", column.sql_type)
-    return json_string(f"string({stored})") if column.type == JSON else f"string({stored})"
+        return to_integer(text, column.sql_type)
+    return json_string(text) if column.type == JSON else text
 
 
 def backfill(live: DataFrame, design: TableDesign) -> DataFrame:
     """All live rows in a design's schema. New columns and values that do not fit become NULL."""
     stored = column_types(live.schema)
     values = [convert(column, stored.get(column.name)) for column in design.columns]
-    return live.selectExpr("bigint(source_id)", "source_object", *values).toDF(*design.schema.names)
-
-
-def only_widens(stored: StructType, design: TableDesign) -> bool:
-    """Whether Parquet files of the stored schema can be read under the design as they are."""
-    proposed = column_types(design.schema)
-    return all(
-        proposed.get(name) == kind or (kind, proposed.get(name)) == (INTEGER, BIGINT)
-        for name, kind in column_types(stored).items()
-    )
-
-
-def narrowed_columns(stored: StructType, design: TableDesign) -> list[ColumnDesign]:
-    """The design's columns whose new type cannot hold every value of the stored one."""
-    types = column_types(stored)
-    return [
-        column
-        for column in design.columns
-        if column.is_integer and types.get(column.name, INTEGER) not in (INTEGER, column.type)
-    ]
+    return live.select(F.col("source_id").cast("bigint"), "source_object", *values).toDF(*design.schema.names)
 
 
 def misfits(live: DataFrame, entity: str, column: ColumnDesign) -> DataFrame:
     """The live values that a narrowed column turns into NULL."""
-    stored = identifier(column.name)
+    stored = column_named(column.name)
     converted = convert(column, column_types(live.schema)[column.name])
-    return live.where(f"{stored} IS NOT NULL AND {converted} IS NULL").selectExpr(
-        f"{literal(entity)} AS entity",
+    return live.where(stored.isNotNull() & converted.isNull()).select(
+        F.lit(entity).alias("entity"),
         *LINEAGE,
-        f"{literal(column.name)} AS column_name",
-        f"string({stored}) AS text_value",
+        F.lit(column.name).alias("column_name"),
+        stored.cast("string").alias("text_value"),
     )
 
 
-def loaded_ids(table: DataFrame, id_range: tuple[int, int] | None = None) -> DataFrame:
+def loaded_ids(table: DataFrame, id_range: IdRange | None = None) -> DataFrame:
     """The distinct source ids of a table.
 
     Ids rise with arrival, so the id range of a batch lets Parquet skip most of a large table.
     """
-    within = "IS NOT NULL" if id_range is None else "BETWEEN {:d} AND {:d}".format(*id_range)
-    return table.where(f"source_id {within}").select("source_id").distinct()
+    source_id = F.col("source_id")
+    return table.where(source_id.between(*id_range) if id_range else source_id.isNotNull()).select(source_id).distinct()
 
 
-def not_yet_loaded(
-    incoming: DataFrame, table: DataFrame, id_range: tuple[int, int] | None = None
-) -> DataFrame:
-    """The incoming rows whose source id the table does not hold."""
-    return incoming.join(loaded_ids(table, id_range), "source_id", "left_anti")
+def not_yet_loaded(incoming: DataFrame, table: DataFrame, id_range: IdRange | None = None) -> DataFrame:
+    """The incoming rows whose source id the table does not hold.
 
+    Usually few of the table's ids lie in the range of a batch, and then the batch is not shuffled.
+    """
+    return incoming.join(broadcast_if_small(loaded_ids(table, id_range)), "source_id", "left_anti")
 
-def next_version(live: DataFrame | None, incoming: DataFrame, design: TableDesign) -> DataFrame:
+
+def next_version(
+    live: DataFrame | None, incoming: DataFrame, design: TableDesign, id_range: IdRange | None = None
+) -> DataFrame:
     """A table after a release: its backfilled live rows plus the incoming rows that are new."""
     if live is None:
         return incoming
-    return backfill(live, design).unionByName(not_yet_loaded(incoming, live))
+    return backfill(live, design).unionByName(not_yet_loaded(incoming, live, id_range))
 
 
 def without_conflicts(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,57 +80,35 @@ def without_conflicts(incoming: DataFrame, existing: DataFrame, keys: Sequence[s
     Of incoming rows with the same key, the lowest source id wins. This is an aggregation, so a
     hot key shrinks to one row per task before the shuffle. A key with a NULL never conflicts.
     """
-    columns = [identifier(key) for key in keys]
-    key = f"IF({any_of(f'{c} IS NULL' for c in columns)}, NULL, struct({', '.join(columns)}))"
-    keyed = incoming.selectExpr(
-        "struct(*) AS candidate", f"{key} AS key", f"IF({key} IS NULL, source_id, NULL) AS keyless"
+    columns = [column_named(key) for key in keys]
+    has_key = all_of(column.isNotNull() for column in columns)
+    key = F.when(has_key, F.struct(*columns)).alias("key")
+    firsts = (
+        incoming.select(F.struct("*").alias("candidate"), key, F.when(~has_key, F.col("source_id")).alias("keyless"))
+        .groupBy("key", "keyless")
+        .agg(F.min_by("candidate", "candidate.source_id").alias("winner"))
     )
-    firsts = aggregate(keyed, ["key", "keyless"], winner="min_by(candidate, candidate.source_id)")
-    taken = existing.selectExpr(f"{key} AS key").distinct()
-    return firsts.join(taken, "key", "left_anti").select("winner.*")
-
+    return firsts.join(existing.select(key).distinct(), "key", "left_anti").select("winner.*")
 
-def fit_to_table(design: TableDesign, actual: StructType) -> TableDesign:
-    """Adapt a design to the types and extra columns of a table that differs from it.
 
-    Designed columns that the table lacks stay, because they may decide which rows belong.
-    """
-    designed = {column.name: column for column in design.columns}
-    return design.with_columns(
-        *(
-            replace(designed[name], type=kind) if name in designed else ColumnDesign(name, kind, ())
-            for name, kind in column_types(actual).items()
-        )
+def explode_cells(table: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
+    """One row per non-null value in the named columns: the `keep` columns, `column_name` and `text_value`."""
+    values = string_array(column_named(name).cast("string") for name in names)
+    return (
+        table.select(*keep, F.posexplode(values).alias("position", "text_value"))
+        .where(F.col("text_value").isNotNull())
+        .select(*keep, F.get(string_array(names), "position").alias("column_name"), "text_value")
     )
 
 
-def covering(design: TableDesign, actual: StructType | None) -> TableDesign:
-    """Extend a design so that backfilling an existing table into it loses no column or value."""
-    if actual is None:
-        return design
-    designed = {column.name: column for column in design.columns}
-    columns = []
-    for name, kind in column_types(actual).items():
-        column = designed.get(name, ColumnDesign(name, kind, ()))
-        columns.append(replace(column, type=common_type([column.type, kind])))
-    return design.with_columns(*columns)
-
-
-def count_filled(columns: Sequence[str]) -> str:
-    """SQL for how many of the named columns are not NULL in a row."""
-    return count_true(f"{identifier(column)} IS NOT NULL" for column in columns)
-
-
 def to_cells(table: DataFrame, entity: str) -> DataFrame:
     """A table as one row per non-null cell, so that tables of any schema can be stacked."""
-    cells = []
-    for name, kind in column_types(table.schema).items():
-        value, nothing = f"string({identifier(name)})", "string(NULL)"
-        text, json = (nothing, value) if kind == JSON else (value, nothing)
-        cells.append(f"struct({literal(name)}, {text}, {json})")
-    cell_type = "struct<column_name: string, text_value: string, json_value: string>"
-    return table.selectExpr(
-        f"{literal(entity)} AS entity",
+    types = column_types(table.schema)
+    is_json = F.col("column_name").isin([name for name, kind in types.items() if kind == JSON])
+    return explode_cells(table, list(types), *LINEAGE).select(
+        F.lit(entity).alias("entity"),
         *LINEAGE,
-        f"inline(CAST(array({', '.join(cells)}) AS array<{cell_type}>))",
-    ).where("text_value IS NOT NULL OR json_value IS NOT NULL")
+        "column_name",
+        F.when(~is_json, F.col("text_value")).alias("text_value"),
+        F.when(is_json, F.col("text_value")).alias("json_value"),
+    )

@@ -10,42 +10,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.runtime import aggregate, materialize, small_frame
+from tablewright.runtime import materialize, small_frame
 
-# The low 33 bits of this id count the rows of a partition from 0.
-_ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
 _MAX_PARTITIONS = 2**24
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position by the `order` columns, from 1 and without gaps."""
     ranges = _sorted_ranges(rows, order)
-    sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
+    sizes = dict(sorted(ranges.groupBy("range_no").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=1))
-    one_per_partition = small_frame(rows.sparkSession, starts, "_range int, _start bigint")
-    return ranges.join(F.broadcast(one_per_partition), "_range").selectExpr(
-        "* EXCEPT (_range, _row, _start)", f"_start + _row AS {name}"
-    )
+    one_per_partition = small_frame(rows.sparkSession, starts, "range_no int, range_start bigint")
+    position = F.col("range_start") + F.col("row_in_range")
+    return ranges.join(F.broadcast(one_per_partition), "range_no").select(*rows.columns, position.alias(name))
 
 
-def number_within(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
+def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position in its group, from 1. Group columns must not be NULL."""
-    by_group = ", ".join(group)
     ranges = _sorted_ranges(rows, [*group, *order])
-    pieces = aggregate(ranges, [*group, "_range"], _size="count(*)", _first="min(_row)")
-    shifts = pieces.selectExpr(
-        *group,
-        "_range",
-        f"sum(_size) OVER (PARTITION BY {by_group} ORDER BY _range) - _size - _first + 1 AS _shift",
-    )
-    return ranges.join(shifts, [*group, "_range"]).selectExpr(
-        *rows.columns, f"_row + _shift AS {name}"
-    )
+    piece = [*group, "range_no"]
+    pieces = ranges.groupBy(*piece).agg(F.count("*").alias("size"), F.min("row_in_range").alias("first_row"))
+    earlier_rows = F.sum("size").over(Window.partitionBy(*group).orderBy("range_no")) - F.col("size")
+    shifts = pieces.select(*piece, (earlier_rows - F.col("first_row") + 1).alias("shift"))
+    return ranges.join(shifts, piece).select(*rows.columns, (F.col("row_in_range") + F.col("shift")).alias(name))
 
 
 def unique_numbers(rows: DataFrame, name: str) -> DataFrame:
@@ -53,12 +43,14 @@ def unique_numbers(rows: DataFrame, name: str) -> DataFrame:
 
     They depend on the partitioning, so write the result before using it twice.
     """
-    number = f"{_ROW_IN_PARTITION} * {_MAX_PARTITIONS} + spark_partition_id() + 1"
-    return rows.selectExpr("*", f"{number} AS {name}")
+    return rows.withColumn(name, _row_in_partition() * _MAX_PARTITIONS + F.spark_partition_id() + 1)
+
+
+def _row_in_partition() -> Column:
+    """The lower 33 bits of this id are documented to count the rows of a partition."""
+    return F.monotonically_increasing_id() % 2**33
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        ranges.selectExpr("*", "spark_partition_id() AS _range", f"{_ROW_IN_PARTITION} AS _row")
-    )
+    return materialize(ranges.withColumns({"range_no": F.spark_partition_id(), "row_in_range": _row_in_partition()}))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions import json_values as js
+from tablewright.functions import documents, tokens
 from tablewright.functions.numbers import to_cents, to_integer
 from tablewright.plans.design import LINEAGE
 
@@ -13,23 +14,24 @@ _ELEMENT = "name string, qty string, price string"
 
 def order_lines(orders: DataFrame) -> DataFrame:
     """One line per object in a non-empty `items` array, or else one line 0 for the order's `item`."""
-    elements = orders.selectExpr(
-        *LINEAGE,
-        "item",
-        "quantity",
-        "price_cents",
-        f"posexplode_outer({js.array_tokens('items')}) AS (position, element)",
-    ).where(f"IF(position IS NULL, item IS NOT NULL, {js.is_object('element')})")
-
-    def own_or_listed(own: str, listed: str) -> str:
-        return f"IF(position IS NULL, {own}, {listed})"
-
-    quantity = own_or_listed("string(quantity)", js.scalar_text("line.qty"))
-    own_price = to_integer("string(price_cents)", "bigint")
-    return elements.selectExpr("*", f"from_json(element, '{_ELEMENT}') AS line").selectExpr(
-        *LINEAGE,
-        "coalesce(position + 1, 0) AS line_no",
-        f"{own_or_listed('item', js.json_text('line.name'))} AS item",
-        f"{to_integer(quantity)} AS quantity",
-        f"{own_or_listed(own_price, to_cents(js.scalar_text('line.price')))} AS price_cents",
+    listed = F.posexplode_outer(documents.elements(F.col("items"))).alias("position", "element")
+    line = F.col("line")
+
+    def either(own: Column, from_list: Column) -> Column:
+        return F.when(F.col("position").isNull(), own).otherwise(from_list)
+
+    # A release may have widened the order's own numbers to text, so they are read through text.
+    own_quantity = to_integer(F.col("quantity").cast("string"))
+    own_price = to_integer(F.col("price_cents").cast("string"), "bigint")
+    return (
+        orders.select(*LINEAGE, "item", "quantity", "price_cents", listed)
+        .where(either(F.col("item").isNotNull(), tokens.is_object(F.col("element"))))
+        .withColumn("line", F.from_json("element", _ELEMENT))
+        .select(
+            *LINEAGE,
+            either(F.lit(0), F.col("position") + 1).alias("line_no"),
+            either(F.col("item"), tokens.to_text(line["name"])).alias("item"),
+            either(own_quantity, tokens.to_integer(line["qty"])).alias("quantity"),
+            either(own_price, to_cents(tokens.to_scalar_text(line["price"]))).alias("price_cents"),
+        )
     )

@@ -9,13 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.sql import identifier, literal
+from tablewright.functions.columns import null
 from tablewright.operators.buffer import REJECTED
 from tablewright.operators.extract import UNROUTED
-from tablewright.runtime import aggregate, union_all
+from tablewright.plans.design import LINEAGE
+from tablewright.runtime import union_all
+from tablewright.sources.schemas import FILE
 
-_FILE = ["bucket", "object_name"]
+LEFTOVER, UNANNOUNCED = "leftover", "unannounced"
 
 
 def object_states(objects: DataFrame, uploads: DataFrame, buffer: DataFrame) -> DataFrame:
@@ -24,79 +27,78 @@ def object_states(objects: DataFrame, uploads: DataFrame, buffer: DataFrame) ->
     'leftover' was staged but is still stored, 'waiting' is stored and announced, 'unannounced' is
     only stored, 'done' was staged and is gone, and 'missing' was announced and never seen.
     """
-    sightings = union_all(
+
+    def sightings(rows: DataFrame, source: str, time: str) -> DataFrame:
+        return rows.select(*FILE, F.lit(source).alias("source"), F.col(time).alias("seen_at"))
+
+    stacked = union_all(
         [
-            objects.selectExpr(*_FILE, "'stored' AS source", "updated_at AS seen_at"),
-            uploads.selectExpr(*_FILE, "'announced' AS source", "delivered_at AS seen_at"),
-            buffer.selectExpr(*_FILE, "'staged' AS source", "received_at AS seen_at"),
+            sightings(objects, "stored", "updated_at"),
+            sightings(uploads, "announced", "delivered_at"),
+            sightings(buffer, "staged", "received_at"),
         ]
     )
-    files = aggregate(
-        sightings,
-        _FILE,
-        is_stored="bool_or(source = 'stored')",
-        deliveries="count_if(source = 'announced')",
-        staged_rows="count_if(source = 'staged')",
-        stored_at="max(IF(source = 'stored', seen_at, NULL))",
-        staged_at="max(IF(source = 'staged', seen_at, NULL))",
+    source, seen_at = F.col("source"), F.col("seen_at")
+    files = stacked.groupBy(*FILE).agg(
+        F.bool_or(source == "stored").alias("is_stored"),
+        F.count_if(source == "announced").alias("deliveries"),
+        F.count_if(source == "staged").alias("staged_rows"),
+        F.max(F.when(source == "stored", seen_at)).alias("stored_at"),
+        F.max(F.when(source == "staged", seen_at)).alias("staged_at"),
     )
-    return files.where("is_stored OR deliveries > 0").selectExpr(
-        *_FILE,
-        """CASE WHEN staged_at >= stored_at THEN 'leftover'
-                WHEN is_stored THEN IF(deliveries > 0, 'waiting', 'unannounced')
-                ELSE IF(staged_rows > 0, 'done', 'missing') END AS object_state""",
-        "deliveries",
-        "staged_rows",
+    is_stored, is_announced = F.col("is_stored"), F.col("deliveries") > 0
+    state = (
+        F.when(F.col("staged_at") >= F.col("stored_at"), LEFTOVER)
+        .when(is_stored & is_announced, "waiting")
+        .when(is_stored, UNANNOUNCED)
+        .when(F.col("staged_rows") > 0, "done")
+        .otherwise("missing")
     )
+    return files.where(is_stored | is_announced).select(*FILE, state.alias("object_state"), "deliveries", "staged_rows")
 
 
 def trace_lineage(buffer: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
     """For each source id: its buffer status, and its rows in each live table as `<entity>_rows`."""
-    buffered = buffer.selectExpr(
-        "id AS source_id", "object_name AS source_object", "status", "int(NULL) AS table_no"
-    )
-    loaded = [
-        table.selectExpr("source_id", "source_object", "string(NULL) AS status", f"{n} AS table_no")
-        for n, table in enumerate(live.values())
-    ]
-    in_buffer = "table_no IS NULL"
-    per_table = {identifier(f"{name}_rows"): f"count_if(table_no = {n})" for n, name in enumerate(live)}
-    return aggregate(
-        union_all([buffered, *loaded]).where("source_id IS NOT NULL"),
-        ["source_id"],
-        source_object=f"coalesce(min(IF({in_buffer}, source_object, NULL)), min(source_object))",
-        buffer_status="min(status)",
-        **per_table,
-        found_in=f"IF(bool_and({in_buffer}), 'buffer', IF(bool_or({in_buffer}), 'both', 'live'))",
+    sources = [buffer.select("id", "object_name", "status", null("int"))]
+    sources += [table.select(*LINEAGE, null("string"), F.lit(number)) for number, table in enumerate(live.values())]
+    table_no, name = F.col("table_no"), F.col("source_object")
+    in_buffer = table_no.isNull()
+    found_in = F.when(F.bool_and(in_buffer), "buffer").when(F.bool_or(in_buffer), "both").otherwise("live")
+    return (
+        union_all(source.toDF(*LINEAGE, "status", "table_no") for source in sources)
+        .where(F.col("source_id").isNotNull())
+        .groupBy("source_id")
+        .agg(
+            F.coalesce(F.min(F.when(in_buffer, name)), F.min(name)).alias("source_object"),
+            F.min("status").alias("buffer_status"),
+            *(F.count_if(table_no == number).alias(f"{entity}_rows") for number, entity in enumerate(live)),
+            found_in.alias("found_in"),
+        )
     )
 
 
-def load_outcomes(
-    verdicts: DataFrame, before: Mapping[str, DataFrame], added: Mapping[str, DataFrame]
-) -> DataFrame:
+def load_outcomes(verdicts: DataFrame, before: Mapping[str, DataFrame], added: Mapping[str, DataFrame]) -> DataFrame:
     """What a cycle did with each claimed row in each of its tables, and how many copies are there.
 
-    `before` and `added` hold, by entity, the rows the cycle found and the rows it wrote.
+    `before` and `added` hold, by entity, the rows that the cycle found and the rows that it wrote.
     """
-    routes = verdicts.selectExpr("id", "verdict", "explode_outer(entities) AS entity").selectExpr(
-        "id", f"coalesce(entity, '{UNROUTED}') AS entity", "verdict AS source"
-    )
+    routes = verdicts.select("id", F.explode_outer("entities").alias("entity"), F.col("verdict").alias("source"))
     stored = [
-        rows.selectExpr("source_id AS id", f"{literal(entity)} AS entity", f"'{source}' AS source")
-        for source, tables in (("before", before), ("added", added))
+        rows.select("source_id", F.lit(entity), F.lit(label)).toDF(*routes.columns)
+        for label, tables in (("before", before), ("added", added))
         for entity, rows in tables.items()
     ]
-    is_stored = "source IN ('before', 'added')"
+    source = F.col("source")
+    is_stored = source.isin("before", "added")
+    outcome = (
+        F.when(F.bool_or(source == REJECTED), REJECTED)
+        .when(F.bool_or(source == "added"), "loaded")
+        .otherwise("already_loaded")
+    )
     return (
-        aggregate(
-            union_all([routes, *stored]),
-            ["id", "entity"],
-            is_claimed=f"bool_or(NOT {is_stored})",
-            outcome=f"""CASE WHEN bool_or(source = '{REJECTED}') THEN 'rejected'
-                             WHEN bool_or(source = 'added') THEN 'loaded'
-                             ELSE 'already_loaded' END""",
-            copies=f"count_if({is_stored})",
-        )
+        union_all([routes.fillna({"entity": UNROUTED}), *stored])
+        .groupBy("id", "entity")
+        .agg(F.bool_or(~is_stored).alias("is_claimed"), outcome.alias("outcome"), F.count_if(is_stored).alias("copies"))
         .where("is_claimed")
         .drop("is_claimed")
     )

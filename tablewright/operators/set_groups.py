@@ -16,10 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.operators.components import connected_components
-from tablewright.runtime import aggregate, materialize
+from tablewright.operators.joins import join_lookup
+from tablewright.runtime import materialize
 
 _CROWDED_PAIRS = 1_000_000
 _ANCHORS_PER_TILE = 1_000
@@ -28,30 +30,26 @@ _BUCKET_DEPTHS = (0, 1, 2, 3, 5, 8, 12)
 
 
 class LinkRule(Protocol):
-    """When two sets are linked. Sizes and results are SQL expressions."""
+    """When two sets are linked."""
 
-    def needed(self, smaller: str, larger: str) -> str:
+    def needed(self, smaller: Column, larger: Column) -> Column:
         """How many keys two sets of these sizes must share."""
 
-    def fewest(self, size: str) -> str:
+    def fewest(self, size: Column) -> Column:
         """The fewest keys that a set of this size can share with any smaller set it is linked to."""
 
 
-def _ceil_div(numerator: str, denominator: int) -> str:
-    return f"int(({numerator} + {denominator - 1}) DIV {denominator})"
-
-
 @dataclass(frozen=True)
 class Jaccard:
     """The shared keys are at least `percent` of the union."""
 
     percent: int
 
-    def needed(self, smaller: str, larger: str) -> str:
-        return _ceil_div(f"({smaller} + {larger}) * {self.percent}L", 100 + self.percent)
+    def needed(self, smaller: Column, larger: Column) -> Column:
+        return F.ceil((smaller + larger) * self.percent / (100 + self.percent))
 
-    def fewest(self, size: str) -> str:
-        return _ceil_div(f"{size} * {self.percent}L", 100)
+    def fewest(self, size: Column) -> Column:
+        return F.ceil(size * self.percent / 100).cast("int")
 
 
 @dataclass(frozen=True)
@@ -60,133 +58,137 @@ class Containment:
 
     percent: int
 
-    def needed(self, smaller: str, larger: str) -> str:
-        return _ceil_div(f"{smaller} * {self.percent}L", 100)
+    def needed(self, smaller: Column, larger: Column) -> Column:
+        return F.ceil(smaller * self.percent / 100)
 
-    def fewest(self, size: str) -> str:
-        return "1"
+    def fewest(self, size: Column) -> Column:
+        return F.lit(1)
 
 
-def group_sets(sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """Add a `component` that is equal for rows whose `keys` are connected by a chain of links.
+def group_sets(sets: DataFrame, rule: LinkRule, *summaries: Column) -> DataFrame:
+    """Group the rows whose `keys` are connected by a chain of links.
 
-    `keys` is an array without repeats. An empty one links to nothing.
+    `keys` is an array without repeats; an empty one links to nothing. `summaries` are named
+    aggregates over a group. Returns the rows with their group's summaries, materialized.
     """
-    nodes = materialize(sets.selectExpr("*", "monotonically_increasing_id() AS node"))
+    nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(_spanning_edges(nodes, rule))
-    return nodes.join(components, "node", "left").selectExpr(
-        *sets.columns, "coalesce(component, node) AS component"
-    )
+    labelled = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = materialize(labelled.groupBy("component").agg(F.count("*").alias("group_size"), *summaries))
+    grouped = join_lookup(labelled, groups, ["component"], weight="group_size")
+    return materialize(grouped.drop("component", "node", "group_size"))
 
 
 def _spanning_edges(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     """Edges that connect the same sets as all links would. Classes are nodes with negative ids."""
+    size = F.col("size")
     tails = materialize(_tails(nodes, rule))
-    # An anchor's tail is long enough for it to be the smaller set of a link, even to its own class.
-    classes = materialize(
-        tails.select("tail", "size")
-        .distinct()
-        .selectExpr(
-            "*",
-            "tail[0] AS key",
-            "-1 - monotonically_increasing_id() AS id",
-            f"size(tail) >= {rule.needed('size', 'size')} AS is_anchor",
-        )
-    )
+    described = {
+        "key": F.col("tail")[0],
+        "id": -1 - F.monotonically_increasing_id(),
+        # An anchor's tail is long enough for it to be the smaller set of a link, even to its own class.
+        "is_anchor": F.size("tail") >= rule.needed(size, size),
+    }
+    classes = materialize(tails.select("tail", "size").distinct().withColumns(described))
     links = materialize(_class_links(classes, rule))
-    link_ends = links.selectExpr("explode(array(a, b)) AS id", "true AS has_link").distinct()
-    connected = classes.join(link_ends, "id", "left").where("is_anchor OR has_link")
+
+    link_ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(True).alias("has_link")).distinct()
+    connected = classes.join(link_ends, "id", "left").where(F.col("is_anchor") | F.col("has_link"))
     return links.union(tails.join(connected, ["tail", "size"]).select("node", "id"))
 
 
 def _tails(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     """Each set's `size`, with its `tail` from every prefix key that another set has too."""
-    memberships = nodes.selectExpr("node", "explode(keys) AS key")
-    frequencies = aggregate(memberships, ["key"], frequency="count(*)")
-    rarest_first = aggregate(
-        memberships.join(frequencies, "key"),
-        ["node"],
-        ranked="sort_array(collect_list(struct(frequency, key)))",
-        size="int(count(*))",
+    memberships = nodes.select("node", F.explode("keys").alias("key"))
+    frequencies = materialize(memberships.groupBy("key").agg(F.count("*").alias("frequency")))
+    rarest_first = (
+        join_lookup(memberships, frequencies, ["key"], weight="frequency")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "key"))).alias("ranked"))
     )
-    prefix = f"slice(ranked.frequency, 1, size - {rule.fewest('size')} + 1)"
+    size = F.size("ranked")
+    prefix = F.slice("ranked.frequency", 1, size - rule.fewest(size) + 1)
     return (
-        rarest_first.selectExpr("*", f"posexplode({prefix}) AS (position, frequency)")
-        .where("frequency > 1")
-        .selectExpr("node", "size", "slice(ranked.key, position + 1, size) AS tail")
+        rarest_first.select("node", "ranked", F.posexplode(prefix).alias("position", "frequency"))
+        .where(F.col("frequency") > 1)
+        .select("node", size.alias("size"), F.slice("ranked.key", F.col("position") + 1, size).alias("tail"))
     )
 
 
 def _class_links(classes: DataFrame, rule: LinkRule) -> DataFrame:
     """Links (`a`, `b`) that connect the classes of each block as all their links would."""
-    crowded = aggregate(classes, ["key"], pairs="count_if(is_anchor) * count(*)").where(
-        f"pairs > {_CROWDED_PAIRS}"
-    )
+    blocks = classes.groupBy("key").agg((F.count_if("is_anchor") * F.count("*").cast("double")).alias("pairs"))
+    crowded = blocks.where(F.col("pairs") > _CROWDED_PAIRS)
     if crowded.isEmpty():
-        return _compare(classes.selectExpr("*", "id AS label", "false AS in_main", "1L AS tiles"), rule)
+        return _compare(classes.withColumns({"label": F.col("id"), "in_main": F.lit(False), "tiles": F.lit(1)}), rule)
 
-    likely = materialize(_likely_links(classes.join(crowded, "key", "left_semi"), rule))
+    likely = materialize(_likely_links(classes.join(materialize(crowded), "key", "left_semi"), rule))
     components = connected_components(likely).withColumnRenamed("node", "id")
-    labelled = classes.join(components, "id", "left").selectExpr("*", "coalesce(component, id) AS label")
-    blocks = aggregate(
-        aggregate(labelled, ["key", "label"], n="count(*)", anchors="count_if(is_anchor)"),
-        ["key"],
-        main="max_by(label, struct(n, label))",
-        pairs="sum(anchors) * double(sum(n)) - max_by(anchors * double(n), struct(n, label))",
-    )
-    tiled = labelled.join(blocks, "key").selectExpr(
-        "*", "label = main AS in_main", f"floor(sqrt(pairs) / {_ANCHORS_PER_TILE}) + 1 AS tiles"
-    )
-    return likely.union(_compare(materialize(tiled), rule))
+    labelled = classes.join(components, "id", "left").withColumn("label", F.coalesce("component", "id"))
+    return likely.union(_compare(materialize(_tiled(labelled)), rule))
 
 
 def _likely_links(classes: DataFrame, rule: LinkRule) -> DataFrame:
     """Verified links from each class to one hub in each of its MinHash buckets."""
-    minhashes = (
-        f"transform(sequence(1, {max(_BUCKET_DEPTHS)}),"
-        " seed -> array_min(transform(tail, k -> hash(seed, k))))"
+    seeds = F.sequence(F.lit(1), F.lit(max(_BUCKET_DEPTHS)))
+    minhashes = F.transform(seeds, lambda seed: F.array_min(F.transform("tail", lambda key: F.hash(seed, key))))
+    buckets = F.array(*(F.xxhash64("key", F.slice("minhashes", 1, depth)) for depth in _BUCKET_DEPTHS))
+    members = classes.withColumn("minhashes", minhashes).select(
+        F.struct("id", "size", "tail").alias("member"), F.explode(buckets).alias("bucket")
     )
-    buckets = ", ".join(f"xxhash64(key, slice(minhashes, 1, {depth}))" for depth in _BUCKET_DEPTHS)
-    members = classes.selectExpr("*", f"{minhashes} AS minhashes").selectExpr(
-        "struct(id, size, tail) AS member", f"explode(array({buckets})) AS bucket"
-    )
-    fewest_other_keys = "struct(member.size - size(member.tail), xxhash64(member.id, bucket))"
-    hubs = aggregate(members, ["bucket"], hub=f"min_by(member, {fewest_other_keys})")
+    member, hub = F.col("member"), F.col("hub")
+    fewest_other_keys = F.struct(member["size"] - F.size(member["tail"]), F.xxhash64(member["id"], "bucket"))
+    hubs = members.groupBy("bucket").agg(F.min_by(member, fewest_other_keys).alias("hub"), F.count("*").alias("n"))
     return (
-        members.join(hubs, "bucket")
-        .where(f"member.id <> hub.id AND {_linked(rule, 'member', 'hub')}")
-        .selectExpr("member.id AS a", "hub.id AS b")
+        join_lookup(members, materialize(hubs.where(F.col("n") > 1)), ["bucket"], weight="n")
+        .where((member["id"] != hub["id"]) & _linked(rule, member, hub))
+        .select(member["id"].alias("a"), hub["id"].alias("b"))
     )
 
 
+def _tiled(classes: DataFrame) -> DataFrame:
+    """Mark the largest component of each block, and cut the comparisons that remain into `tiles`."""
+    components = classes.groupBy("key", "label").agg(
+        F.count("*").cast("double").alias("n"), F.count_if("is_anchor").alias("anchors")
+    )
+    by_size = F.struct("n", "label")
+    open_pairs = F.sum("anchors") * F.sum("n") - F.max_by(F.col("anchors") * F.col("n"), by_size)
+    blocks = components.groupBy("key").agg(
+        F.max_by("label", by_size).alias("main"),
+        F.sum("n").alias("block_size"),
+        (F.floor(F.sqrt(open_pairs) / _ANCHORS_PER_TILE) + 1).alias("tiles"),
+    )
+    in_blocks = join_lookup(classes, materialize(blocks), ["key"], weight="block_size")
+    return in_blocks.withColumn("in_main", F.col("label") == F.col("main"))
+
+
 def _compare(classes: DataFrame, rule: LinkRule) -> DataFrame:
     """Compare each anchor with the larger classes of its block that have another `label`.
 
     Anchors join on the `in_main` values that their partners may have, so pairs within the block's
     largest component are never formed. `tiles` splits the remaining work of a block over tasks.
     """
-    described = "struct(id, size, tail, label)"
-    anchors = classes.where("is_anchor").selectExpr(
+    described = F.struct("id", "size", "tail", "label")
+    partner_kinds = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
+    anchors = classes.where("is_anchor").select(
         "key",
-        "pmod(xxhash64(id), tiles) AS tile",
-        "explode(IF(in_main, array(false), array(false, true))) AS in_main",
-        f"{described} AS anchor",
-    )
-    partners = classes.selectExpr(
-        "key", "explode(sequence(0L, tiles - 1)) AS tile", "in_main", f"{described} AS partner"
+        F.pmod(F.xxhash64("id"), "tiles").alias("tile"),
+        F.explode(partner_kinds).alias("in_main"),
+        described.alias("anchor"),
     )
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    partners = classes.select("key", every_tile.alias("tile"), "in_main", described.alias("partner"))
+
+    anchor, partner = F.col("anchor"), F.col("partner")
+    is_smaller = F.struct(anchor["size"], anchor["id"]) < F.struct(partner["size"], partner["id"])
     return (
         anchors.join(partners, ["key", "tile", "in_main"])
-        .where(
-            "anchor.label <> partner.label"
-            " AND IF(anchor.size = partner.size, anchor.id < partner.id, anchor.size < partner.size)"
-            f" AND {_linked(rule, 'anchor', 'partner')}"
-        )
-        .selectExpr("anchor.id AS a", "partner.id AS b")
+        .where((anchor["label"] != partner["label"]) & is_smaller & _linked(rule, anchor, partner))
+        .select(anchor["id"].alias("a"), partner["id"].alias("b"))
     )
 
 
-def _linked(rule: LinkRule, a: str, b: str) -> str:
-    needed = rule.needed(f"least({a}.size, {b}.size)", f"greatest({a}.size, {b}.size)")
-    long_enough = f"least(size({a}.tail), size({b}.tail)) >= {needed}"
-    return f"{long_enough} AND size(array_intersect({a}.tail, {b}.tail)) >= {needed}"
+def _linked(rule: LinkRule, a: Column, b: Column) -> Column:
+    needed = rule.needed(F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"]))
+    is_long_enough = F.least(F.size(a["tail"]), F.size(b["tail"])) >= needed
+    return is_long_enough & (F.size(F.array_intersect(a["tail"], b["tail"])) >= needed)

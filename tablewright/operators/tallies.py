@@ -4,39 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions import json_values as js
-from tablewright.functions.sql import any_of, is_in, literal
-from tablewright.operators.buffer import ACCEPTED, MODELLED, REJECTED, WAITING, with_status
-from tablewright.operators.extract import CAST_FAILED, OK, UNROUTED, Extraction, extract
+from tablewright.functions import documents, tokens
+from tablewright.functions.columns import any_of, null
+from tablewright.operators.buffer import ACCEPTED, MODELLED, REJECTED, WAITING, has_status, with_status
+from tablewright.operators.extract import CAST_FAILED, OK, UNROUTED, Extraction, Target, extract
+from tablewright.operators.joins import join_lookup
 from tablewright.plans.design import TableDesign
-from tablewright.runtime import aggregate, materialize
+from tablewright.runtime import aggregate_lines, materialize
+
+_ROUTE_COUNTS = "entity string, row_count bigint, shared_rows bigint"
+_VERDICT_COUNTS = "verdict string, reason string, row_count bigint, total_rows bigint, share double, example_id bigint"
 
 
 def count_routes(extraction: Extraction) -> DataFrame:
     """Rows per table and rows that land nowhere, with how many also land in another table."""
-    conditions = {t.entity: t.routed for t in extraction.targets} | {UNROUTED: "entity_count = 0"}
-    rows = ", ".join(
-        f"{literal(entity)}, count_if({routed}), count_if({routed} AND entity_count > 1)"
-        for entity, routed in conditions.items()
-    )
-    return extraction.frame.selectExpr(
-        f"stack({len(conditions)}, {rows}) AS (entity, row_count, shared_rows)"
-    )
+    entity_count = F.col("entity_count")
+    routes = {target.entity: target.routed for target in extraction.targets} | {UNROUTED: entity_count == 0}
+    lines = [(entity, F.count_if(routed), F.count_if(routed & (entity_count > 1))) for entity, routed in routes.items()]
+    return aggregate_lines(extraction.frame, lines, _ROUTE_COUNTS)
 
 
 def count_verdicts(extraction: Extraction) -> DataFrame:
     """Rows per verdict and reason, with their share and an example. Unused reasons count 0."""
-    verdicts = {OK: ACCEPTED, UNROUTED: REJECTED, CAST_FAILED: REJECTED}
-    rows = ", ".join(
-        f"'{verdict}', '{reason}', count_if(reason = '{reason}'), count(*),"
-        f" min(IF(reason = '{reason}', id, NULL))"
-        for reason, verdict in verdicts.items()
-    )
-    return extraction.frame.selectExpr(
-        f"stack({len(verdicts)}, {rows}) AS (verdict, reason, row_count, total_rows, example_id)"
-    ).selectExpr("* EXCEPT (example_id)", "try_divide(row_count, total_rows) AS share", "example_id")
+    lines = []
+    for verdict, reason in ((ACCEPTED, OK), (REJECTED, UNROUTED), (REJECTED, CAST_FAILED)):
+        applies = F.col("reason") == reason
+        rows, total = F.count_if(applies), F.count("*")
+        lines.append((verdict, reason, rows, total, F.try_divide(rows, total), F.min(F.when(applies, F.col("id")))))
+    return aggregate_lines(extraction.frame, lines, _VERDICT_COUNTS)
 
 
 def unread_fields(rows: DataFrame, designs: Sequence[TableDesign]) -> DataFrame:
@@ -44,32 +42,30 @@ def unread_fields(rows: DataFrame, designs: Sequence[TableDesign]) -> DataFrame:
 
     Accepted rows leave the buffer, so these values are gone once a cycle has run.
     """
-    accepted = extract(rows, designs, keep_payloads=True).accepted()
-    is_read = any_of(f"{t.routed} AND {is_in('k', t.design.source_keys)}" for t in accepted.targets)
-    members = js.object_members("raw_payload")
-    lost_keys = f"map_keys(map_filter({members}, (k, t) -> {js.is_filled('t')} AND NOT {is_read}))"
+    accepted = extract(rows, designs).accepted()
+
+    def is_lost(key: Column, token: Column) -> Column:
+        is_read = any_of(target.routed & key.isin(*target.design.source_keys) for target in accepted.targets)
+        return ~is_read & tokens.is_filled(token)
+
+    lost_keys = F.map_keys(F.map_filter(documents.members(F.col("raw_payload")), is_lost))
     # The added NULL key counts every row once, which gives the size of each route in the same pass.
-    losses = accepted.frame.selectExpr(
+    losses = accepted.frame.select(
         "id",
-        f"array_join({accepted.entities}, '+') AS route",
-        f"explode(concat(array(string(NULL)), coalesce({lost_keys}, array()))) AS field_key",
+        F.array_join(accepted.entities, "+").alias("route"),
+        F.explode(F.array_append(lost_keys, null("string"))).alias("field_key"),
     )
     counts = materialize(
-        aggregate(losses, ["route", "field_key"], lost_values="count(*)", example_id="min(id)")
-    )
-    route_sizes = counts.where("field_key IS NULL").selectExpr("route", "lost_values AS route_rows")
-    return (
-        counts.where("field_key IS NOT NULL")
-        .join(route_sizes, "route")
-        .select("route", "field_key", "lost_values", "route_rows", "example_id")
+        losses.groupBy("route", "field_key").agg(F.count("*").alias("lost_values"), F.min("id").alias("example_id"))
     )
+    is_total = F.col("field_key").isNull()
+    route_sizes = counts.where(is_total).select("route", F.col("lost_values").alias("route_rows"))
+    sized = join_lookup(counts.where(~is_total), route_sizes, ["route"], weight="route_rows")
+    return sized.select("route", "field_key", "lost_values", "route_rows", "example_id")
 
 
 def compare_loads_with_models(
-    buffer: DataFrame,
-    loads: Sequence[TableDesign],
-    models: Sequence[TableDesign],
-    address_columns: Mapping[str, str],
+    buffer: DataFrame, loads: Sequence[TableDesign], models: Sequence[TableDesign], address_columns: Mapping[str, str]
 ) -> DataFrame:
     """Rows that only a load or only its model takes, or to which they give different addresses.
 
@@ -77,24 +73,29 @@ def compare_loads_with_models(
     """
     both = extract(with_status(buffer, *MODELLED), (*loads, *models))
     model_of = {target.entity: target for target in both.targets[len(loads) :]}
-    sides = []
-    for load in both.targets[: len(loads)]:
-        model, address = model_of[load.entity], address_columns[load.entity]
-        in_load = f"({load.kept} AND {is_in('status', WAITING)})"
-        sides.append(
-            f"{literal(load.entity)}, {in_load}, {model.kept},"
-            f" IF({in_load}, {load.cell(address)}, NULL), IF({model.kept}, {model.cell(address)}, NULL)"
-        )
-    compared = both.frame.selectExpr(
-        "id AS source_id",
-        f"stack({len(sides)}, {', '.join(sides)})"
-        " AS (entity, in_load, in_model, load_email, model_email)",
+    comparisons = [
+        _compare(load, model_of[load.entity], address_columns[load.entity]) for load in both.targets[: len(loads)]
+    ]
+    difference = (
+        F.when(~F.col("in_model"), "load_only")
+        .when(~F.col("in_load"), "model_only")
+        .when(~F.col("load_email").eqNullSafe(F.col("model_email")), "email_differs")
+    )
+    return (
+        both.frame.select(F.col("id").alias("source_id"), F.inline(F.array_compact(F.array(*comparisons))))
+        .select("entity", "source_id", difference.alias("difference"), "load_email", "model_email")
+        .where(F.col("difference").isNotNull())
     )
-    return compared.where("in_load <> in_model OR NOT load_email <=> model_email").selectExpr(
-        "entity",
-        "source_id",
-        """CASE WHEN NOT in_model THEN 'load_only' WHEN NOT in_load THEN 'model_only'
-                ELSE 'email_differs' END AS difference""",
-        "load_email",
-        "model_email",
+
+
+def _compare(load: Target, model: Target, address: str) -> Column:
+    """What a load and its model each make of a row; NULL if neither takes it."""
+    in_load = load.kept & has_status(*WAITING)
+    sides = F.struct(
+        F.lit(load.entity).alias("entity"),
+        in_load.alias("in_load"),
+        model.kept.alias("in_model"),
+        F.when(in_load, load.text(address)).alias("load_email"),
+        F.when(model.kept, model.text(address)).alias("model_email"),
     )
+    return F.when(in_load | model.kept, sides)

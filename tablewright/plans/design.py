@@ -21,7 +21,7 @@ _SPARK_TYPES = {TEXT: StringType(), INTEGER: IntegerType(), BIGINT: LongType(),
 _TYPE_METADATA = "column_type"
 
 
-class Lookup(Enum):
+class Precedence(Enum):
     """Which of a column's source keys supplies its value."""
 
     PRESENT = "the first key that is present, whatever it holds"
@@ -71,7 +71,7 @@ class ColumnDesign:
     name: str
     type: str
     keys: tuple[str, ...]
-    lookup: Lookup = Lookup.NON_EMPTY
+    precedence: Precedence = Precedence.NON_EMPTY
     required: bool = False
 
     def __post_init__(self) -> None:
@@ -146,5 +146,5 @@ def designs_from_spec(spec: DataFrame) -> list[TableDesign]:
 def _specified_column(row: Row) -> ColumnDesign:
     column_type = row.column_type if row.column_type in (INTEGER, JSON) else TEXT
     keys = tuple(key for key in row.source_keys if key is not None)
-    lookup = Lookup.PRESENT if column_type == JSON else Lookup.NON_EMPTY
-    return ColumnDesign(row.column_name, column_type, keys, lookup, row.is_required)
+    precedence = Precedence.PRESENT if column_type == JSON else Precedence.NON_EMPTY
+    return ColumnDesign(row.column_name, column_type, keys, precedence, row.is_required)

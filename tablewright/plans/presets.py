@@ -7,7 +7,7 @@ The row conditions overlap on purpose: any payload with an `email` is both a use
 
 from __future__ import annotations
 
-from tablewright.plans.design import BIGINT, INTEGER, JSON, TEXT, ColumnDesign, Lookup, TableDesign
+from tablewright.plans.design import BIGINT, INTEGER, JSON, TEXT, ColumnDesign, Precedence, TableDesign
 
 # The type of every built-in column that is not text.
 COLUMN_TYPES = {
@@ -23,26 +23,24 @@ COLUMN_TYPES = {
 }
 
 
-def _columns(names: str, lookup: Lookup) -> tuple[ColumnDesign, ...]:
-    return tuple(
-        ColumnDesign(name, COLUMN_TYPES.get(name, TEXT), (name,), lookup) for name in names.split()
-    )
+def _columns(names: str, precedence: Precedence) -> tuple[ColumnDesign, ...]:
+    return tuple(ColumnDesign(name, COLUMN_TYPES.get(name, TEXT), (name,), precedence) for name in names.split())
 
 
 def _as_sent(names: str) -> tuple[ColumnDesign, ...]:
     """Columns that take the key of the same name unchanged."""
-    return _columns(names, Lookup.PRESENT)
+    return _columns(names, Precedence.PRESENT)
 
 
 def _non_empty(names: str) -> tuple[ColumnDesign, ...]:
     """Columns that take the key of the same name, with NULL for ''."""
-    return _columns(names, Lookup.NON_EMPTY)
+    return _columns(names, Precedence.NON_EMPTY)
 
 
 ORDERS_LOAD = TableDesign(
     "orders",
     (
-        ColumnDesign("customer_email", TEXT, ("customer_email",), Lookup.PRESENT, required=True),
+        ColumnDesign("customer_email", TEXT, ("customer_email",), Precedence.PRESENT, required=True),
         *_as_sent("item quantity price_cents ordered_at notes items"),
     ),
     selector_keys=("item", "items", "customer_email", "customer"),
@@ -94,7 +92,7 @@ USERS_MODEL = TableDesign(
 FEEDBACK_MODEL = TableDesign(
     "feedback",
     (
-        ColumnDesign("email", TEXT, ("user", "email"), Lookup.NON_NULL),
+        ColumnDesign("email", TEXT, ("user", "email"), Precedence.NON_NULL),
         *_non_empty("submitted_at timestamp"),
         *_as_sent("rating"),
         *_non_empty("score comment feedback"),
@@ -120,9 +118,7 @@ USERS_EVOLVED = USERS_LOAD.with_columns(
     )
 )
 FEEDBACK_EVOLVED = FEEDBACK_LOAD.with_columns(
-    *_as_sent(
-        "category nps session_id sentiment helpdesk_ticket page_url browser region feature_flags"
-    )
+    *_as_sent("category nps session_id sentiment helpdesk_ticket page_url browser region feature_flags")
 )
 
 # The column that holds the person's address in each built-in table.

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.discovery.proposal import propose_schema
-from tablewright.functions.sql import literal
+from tablewright.functions.columns import count_filled
 from tablewright.jobs import cycle, upkeep
 from tablewright.jobs.batches import run_batches
+from tablewright.jobs.cycle_log import claimed_rows
 from tablewright.operators.buffer import gate, sample
-from tablewright.operators.migrate import count_filled
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.reconcile import load_outcomes
 from tablewright.plans.design import column_types
-from tablewright.runtime import small_frame, union_all
+from tablewright.runtime import aggregate_lines, small_frame, union_all
 from tablewright.sources import schemas
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.layout import BUFFER, CYCLE_VERDICTS
@@ -33,7 +34,7 @@ def staging_claim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim every pending row, and list all rows that are processing in id order."""
     warehouse = Dataset(spark, data_dir).trial_warehouse(live=False)
     cycle_id = cycle.claim_pending(warehouse)
-    return number_rows(cycle.claimed_rows(warehouse.snapshot(), cycle_id), ["id"], "claim_no")
+    return number_rows(claimed_rows(warehouse.snapshot(), cycle_id), ["id"], "claim_no")
 
 
 def staging_settle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,26 +53,24 @@ def rejected_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one cycle with the built-in loads, and return its report."""
-    warehouse = Dataset(spark, data_dir).trial_warehouse()
-    return cycle.run_cycle(warehouse, reject_on_failure=False).report
+    return cycle.run_cycle(Dataset(spark, data_dir).trial_warehouse(), reject_on_failure=False).report()
 
 
 def cycle_run_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one cycle that discovers its own tables, and report what each of them received."""
     warehouse = Dataset(spark, data_dir).trial_warehouse()
     result = cycle.run_cycle(warehouse, propose_schema, threshold=0, reject_on_failure=False)
-    sizes = [small_frame(spark, [], "entity string, column_count int, loaded_cells bigint")]
-    for load in result.loads:
-        filled = count_filled(list(column_types(load.added.schema)))
-        sizes.append(
-            result.snapshot.read(load.added).selectExpr(
-                f"{literal(load.entity)} AS entity",
-                f"{len(load.added.schema)} AS column_count",
-                f"coalesce(sum({filled}), 0) AS loaded_cells",
-            )
+    cell_counts = union_all(
+        aggregate_lines(
+            result.snapshot.read(load.added),
+            [(load.entity, len(load.added.schema), F.sum(count_filled(column_types(load.added.schema))))],
+            "entity string, column_count int, loaded_cells bigint",
         )
-    return result.report.join(union_all(sizes), "entity").selectExpr(
-        "entity AS table_name",
+        for load in result.loads
+    )
+    report = result.report().join(cell_counts, "entity").fillna({"loaded_cells": 0})
+    return report.select(
+        F.col("entity").alias("table_name"),
         "column_count",
         "backfilled_rows",
         "loaded_rows",
@@ -95,5 +94,5 @@ def cycle_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cycle_batch_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the backlog in all-or-nothing batches of ten, and count the rows that loses."""
+    """Work off the backlog in all-or-nothing batches of ten, and count the rows that this loses."""
     return run_batches(Dataset(spark, data_dir).trial_warehouse(live=False))

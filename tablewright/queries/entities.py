@@ -3,92 +3,75 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.discovery import entities
-from tablewright.discovery.shapes import records_with_keys
+from tablewright.discovery.aliases import discover_aliases
+from tablewright.discovery.entities import discover_entities, label_records, match_live_tables
+from tablewright.discovery.stems import count_stem_shapes, profile_stems, with_stem
 from tablewright.discovery.values import scalar_values
-from tablewright.functions.sql import is_in
 from tablewright.learning.classifier import agreed_labels, train_classifier
-from tablewright.learning.clustering import fit_clusters
+from tablewright.learning.clustering import cluster_records
 from tablewright.learning.designer import draft_schema
-from tablewright.learning.matcher import learn_columns, suggest_columns
+from tablewright.learning.matcher import learn_columns
 from tablewright.operators.buffer import waiting
-from tablewright.operators.fields import explode_fields
-from tablewright.plans.design import JSON, column_types
+from tablewright.operators.fields import explode_fields, with_keys
 from tablewright.sources.dataset import Dataset
-from tablewright.sources.layout import CLUSTER_PROFILES
+from tablewright.sources.warehouse import scratch_warehouse
 
 
 def stem_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of each family of file names, the main hint to what a file holds."""
-    return entities.profile_stems(entities.stem_shapes(waiting(Dataset(spark, data_dir).buffer())))
+    return profile_stems(_stem_shapes(Dataset(spark, data_dir)))
 
 
 def entity_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity of each record, from merging file name families with similar keys."""
-    rows = waiting(Dataset(spark, data_dir).buffer())
-    return entities.label_records(rows, entities.discover_entities(rows))
+    return label_records(waiting(Dataset(spark, data_dir).buffer()))
 
 
 def entity_match_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each discovered entity extends a live table or needs a new one."""
     data = Dataset(spark, data_dir)
-    found = entities.discover_entities(waiting(data.buffer()))
-    return entities.match_live_tables(found, data.live_schemas())
+    return match_live_tables(discover_entities(_stem_shapes(data)), data.live_schemas())
 
 
 def alias_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different keys that carry the same field within an entity."""
-    rows = waiting(Dataset(spark, data_dir).buffer())
-    return entities.discover_aliases(rows, entities.discover_entities(rows))
+    return discover_aliases(waiting(Dataset(spark, data_dir).buffer()))
 
 
 def entity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labelled rows which entity a row is, and classify the whole buffer."""
     data = Dataset(spark, data_dir)
     buffer, labels = data.buffer(), data.labels()
-    classifier = train_classifier(data.trial_warehouse(buffer=False, live=False), buffer, labels)
+    classifier = train_classifier(scratch_warehouse(spark), buffer, labels)
+    role = F.when(F.col("label").isNull(), "unlabelled").when(F.col("is_test"), "test").otherwise("train")
     return (
         classifier.predict(buffer)
         .join(agreed_labels(labels), "id", "left")
-        .selectExpr(
-            "id",
-            "CASE WHEN label IS NULL THEN 'unlabelled' WHEN is_test THEN 'test' ELSE 'train' END AS role",
-            "label",
-            "predicted_entity",
-            "confidence",
-        )
+        .select("id", role.alias("role"), "label", "predicted_entity", "confidence")
     )
 
 
 def entity_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the records by their payloads alone. The label is shown only for comparison."""
     data = Dataset(spark, data_dir)
-    records = records_with_keys(waiting(data.buffer()))
-    clustering = fit_clusters(records.selectExpr("keys", "1 AS n"))
-    change = data.trial_warehouse(buffer=False, live=False).begin()
-    change.replace(CLUSTER_PROFILES, clustering.describe(spark).coalesce(1))
-    change.commit("fit_clusters", sizes=clustering.sizes)
-    labelled = clustering.assign(records).join(agreed_labels(data.labels()), "id", "left")
-    return labelled.select("id", "cluster_no", "label")
+    clustered = cluster_records(scratch_warehouse(spark), waiting(data.buffer()))
+    return clustered.join(agreed_labels(data.labels()), "id", "left").select("id", "cluster_no", "label")
 
 
 def column_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live column for every arriving key, chosen by its values so that renames do not matter."""
     data = Dataset(spark, data_dir)
-    live = list(data.live_tables().values())
-    known = {name for t in live for name, kind in column_types(t.schema).items() if kind != JSON}
     values = scalar_values(explode_fields(waiting(data.buffer())))
-    return suggest_columns(values, learn_columns(live)).selectExpr(
-        "field_key",
-        "value_count",
-        f"{is_in('field_key', sorted(known))} AS is_known",
-        "suggested_column",
-        "confidence",
-    )
+    return learn_columns(data.live_tables().values()).suggest(values)
 
 
 def schema_design_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """A draft of normalised tables for the waiting records, with merged fields and descriptions."""
     data = Dataset(spark, data_dir)
     return draft_schema(waiting(data.buffer()), data.live_tables())
+
+
+def _stem_shapes(data: Dataset) -> DataFrame:
+    return count_stem_shapes(with_stem(with_keys(waiting(data.buffer()))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.jobs import load
 from tablewright.jobs.models import rebuild_models, run_sql_model
@@ -74,8 +75,9 @@ def insert_ignore_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live users plus the first waiting row of each address they lack."""
     warehouse = Dataset(spark, data_dir).trial_warehouse()
     result = load.insert_ignore(warehouse, presets.USERS_LOAD, ["email"])
-    merged = result.loads[0].with_origin(result.snapshot, "existing", "inserted")
-    return merged.withColumnRenamed("_origin", "origin")
+    (users,) = result.loads
+    parts = {"existing": users.before, "inserted": users.added}
+    return union_all(result.snapshot.read(part).withColumn("origin", F.lit(origin)) for origin, part in parts.items())
 
 
 def load_repair(spark: SparkSession, data_dir: str) -> DataFrame:

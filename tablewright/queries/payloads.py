@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions import tokens
+from tablewright.functions.columns import any_of
 from tablewright.operators.buffer import waiting
 from tablewright.operators.fields import FieldPicker, date_values, describe_fields, integer_values
 from tablewright.plans import presets
@@ -13,13 +15,7 @@ from tablewright.sources.dataset import Dataset
 
 def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level field of every buffered payload as JSON and, if it is a scalar, as text."""
-    return describe_fields(Dataset(spark, data_dir).buffer(), "id").selectExpr(
-        "id",
-        "field_key",
-        "json_type",
-        "IF(json_type IN ('array', 'object'), NULL, text_value) AS scalar_text",
-        "json_value",
-    )
+    return describe_fields(Dataset(spark, data_dir).buffer(), "id").drop("text_value")
 
 
 def key_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +27,8 @@ def key_presence(spark: SparkSession, data_dir: str) -> DataFrame:
         "has_feedback_key": presets.FEEDBACK_LOAD.selector_keys,
     }
     picker = FieldPicker(key for keys in tests.values() for key in keys)
-    flags = {name: picker.has_any(keys, bare_names=True) for name, keys in tests.items()}
-    return picker.with_columns(Dataset(spark, data_dir).buffer(), flags).select("id", *flags)
+    flags = [picker.has_any(keys, bare_names=True).alias(name) for name, keys in tests.items()]
+    return picker.read(Dataset(spark, data_dir).buffer()).select("id", *flags)
 
 
 def alias_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +42,11 @@ def alias_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     keys = sorted({key for column in rules.values() for key in column.keys})
     picker = FieldPicker(keys)
-    columns = {name: picker.find(column) for name, column in rules.items()}
-    columns["any_text"] = f"coalesce({', '.join(map(picker.text, keys))})"
-    resolved = picker.with_columns(Dataset(spark, data_dir).buffer(), columns)
-    return resolved.where("any_text IS NOT NULL").select("id", *rules)
+    return (
+        picker.read(Dataset(spark, data_dir).buffer())
+        .where(any_of(picker.token(key) != tokens.JSON_NULL for key in keys))
+        .select("id", *(tokens.to_text(picker.find(column)).alias(name) for name, column in rules.items()))
+    )
 
 
 def integer_casts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.discovery import keys, shapes, values
+from tablewright.discovery.covering import covering_rows
+from tablewright.discovery.overlaps import value_overlaps
 from tablewright.discovery.paths import profile_paths
+from tablewright.discovery.types import infer_types
 from tablewright.operators.buffer import waiting
-from tablewright.operators.fields import explode_fields
+from tablewright.operators.fields import explode_fields, with_keys
 from tablewright.sources.dataset import Dataset
 
 
@@ -26,12 +29,12 @@ def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """A column type for each arriving key."""
-    return keys.infer_types(_waiting_fields(spark, data_dir))
+    return infer_types(_waiting_fields(spark, data_dir))
 
 
 def column_naming(spark: SparkSession, data_dir: str) -> DataFrame:
     """A safe and unique column name for each arriving key."""
-    return keys.name_columns(keys.distinct_keys(_waiting_rows(spark, data_dir)))
+    return keys.name_columns(keys.distinct_keys(with_keys(_waiting_rows(spark, data_dir))))
 
 
 def drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +69,12 @@ def frequent_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_value_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that draw on the same values, as candidates for renamed fields and links."""
-    return values.value_overlaps(_waiting_fields(spark, data_dir))
+    return value_overlaps(_waiting_fields(spark, data_dir))
 
 
 def shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct key sets, with their frequency and an example."""
-    return shapes.count_shapes(_waiting_rows(spark, data_dir))
+    return shapes.describe_shapes(_waiting_rows(spark, data_dir))
 
 
 def key_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +89,4 @@ def shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covering_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to fifty rows that together show as many of the arriving fields as possible."""
-    return shapes.covering_rows(_waiting_rows(spark, data_dir))
+    return covering_rows(_waiting_rows(spark, data_dir))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from typing import TypeVar
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,24 +18,25 @@ from pyspark.sql.types import StructType
 
 from tablewright.folders import Folder
 
-T = TypeVar("T")
+_MAX_CONCURRENT_JOBS = 8
+_MAX_TASKS_PER_SPLIT = 8
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_CONCURRENT_JOBS = 8
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every expression triples the time it takes to build a wide design.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Observed row counts arrive through this queue, so it must not overflow on a large cluster.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
+}
 
 
-def build_session(app_name: str = "tablewright", settings: dict | None = None) -> SparkSession:
-    """Start a session; the master and cluster sizing come from spark-submit or `settings`."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Observed row counts arrive through this queue, so it must not overflow on a large cluster.
-        "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
-    }
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+def build_session(app_name: str = "tablewright", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. The master and the cluster's size come from spark-submit or `settings`."""
+    return SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,51 +57,44 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, where it outlives any executor."""
+    """Compute a summary once into the shared folder, where it outlives any executor."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
     return frame.checkpoint()
 
 
-def observed(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
-    """Have the next action on the returned frame also compute aggregates, saving them a pass."""
-    observation = Observation()
-    return frame.observe(observation, *_named(measures)), observation
+def stash(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Like `materialize`, for frames as long as the input: they are kept compressed and by column."""
+    path = path or scratch_path(frame.sparkSession, "stash")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def stashed(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a large `frame` as Parquet in the shared folder until the block ends.
-
-    Unlike a cache it needs no executor memory and outlives lost executors, and unlike a checkpoint
-    it lets each action read only the columns it needs.
-    """
+    """A `stash` that is removed again when the block ends."""
     spark = frame.sparkSession
     with Folder(spark, shared_folder(spark)).temporary_path() as path:
-        frame.write.parquet(path)
-        yield spark.read.schema(frame.schema).parquet(path)
+        yield stash(frame, path)
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Hand a file scan with few splits to all cores. Large scans are returned unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 0 < scan.rdd.getNumPartitions() <= cores // 2:
-        return scan.repartition(cores, *key)
-    return scan
-
+def observed(frame: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the returned frame also compute aggregates, saving them a pass."""
+    observation = Observation()
+    return frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a materialized lookup table and mark it for broadcast if it is small.
 
-    A larger one is left to a shuffle join, in which adaptive execution splits hot keys.
-    """
-    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Cut up a file scan that would leave most cores idle while it is parsed. Large scans stay unshuffled."""
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if 0 < splits <= cores // 2:
+        return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), *unique_key)
+    return scan
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect metadata-sized rows, failing instead of truncating when there are too many."""
+    """Collect schema-sized rows, failing instead of truncating when there are too many."""
     rows = frame.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"more than {limit} {what}")
@@ -108,20 +102,10 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A local relation for report-sized rows; Spark knows its size and runs no task for it."""
+    """A local relation for report-sized rows. Spark knows its size and needs no Python worker for it."""
     struct = StructType.fromDDL(schema)
     columns = list(zip(*rows)) or [()] * len(struct)
-    table = pa.table([list(column) for column in columns], names=struct.names)
-    return spark.createDataFrame(table, struct)
-
-
-def aggregate(frame: DataFrame, by: Sequence[str] = (), /, **measures: str) -> DataFrame:
-    """`groupBy(...).agg(...)` with each measure given as `name="SQL expression"`."""
-    return frame.groupBy(*by).agg(*_named(measures))
-
-
-def _named(expressions: Mapping[str, str]) -> list[Column]:
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+    return spark.createDataFrame(pa.table([list(column) for column in columns], names=struct.names), struct)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -129,23 +113,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
-def stack_aggregates(
-    spark: SparkSession, schema: str, tables: Sequence[tuple[DataFrame, Sequence[str]]]
-) -> DataFrame:
-    """Scan each table once to compute several result rows, each given as a list of aggregates."""
-    nothing = small_frame(spark, [], schema)
-    names = ", ".join(nothing.columns)
-    results = [
-        table.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
-        for table, rows in tables
-        if rows
-    ]
-    return union_all([nothing, *results])
+def aggregate_lines(frame: DataFrame, lines: Sequence[Sequence], schema: str) -> DataFrame:
+    """Scan `frame` once to compute several result rows, each a sequence of aggregates and constants."""
+    nothing = small_frame(frame.sparkSession, [], schema)
+    if not lines:
+        return nothing
+    cells = [F.lit(cell) for line in lines for cell in line]
+    return nothing.union(frame.select(F.stack(F.lit(len(lines)), *cells)))
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together, so the tail of one does not idle the cluster."""
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
+    """Submit independent Spark actions together, so that the tail of one does not idle the cluster."""
     with_job_properties = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(with_job_properties(action)) for action in actions]
         return [future.result() for future in futures]

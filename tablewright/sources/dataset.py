@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewright.folders import Folder
 from tablewright.plans.design import JSON, TEXT, TableDesign, designs_from_spec, field_type, typed_field
 from tablewright.plans.presets import COLUMN_TYPES
-from tablewright.runtime import in_parallel, scratch_path, spread
+from tablewright.runtime import in_parallel, spread
 from tablewright.sources import schemas
-from tablewright.folders import Folder
 from tablewright.sources.layout import BUFFER, LIVE_PREFIX
-from tablewright.sources.warehouse import Table, Warehouse
+from tablewright.sources.warehouse import Table, Warehouse, scratch_warehouse
 
 
 class Dataset:
@@ -24,9 +24,11 @@ class Dataset:
         self.folder = folder.rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where a table of the folder is stored."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str, schema: str | StructType) -> DataFrame:
+        """A table of the folder as it is stored."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def buffer(self) -> DataFrame:
@@ -35,11 +37,11 @@ class Dataset:
 
     def objects(self) -> DataFrame:
         """The files that are in the buckets now."""
-        return self.read("bucket_objects", schemas.OBJECTS)
+        return spread(self.read("bucket_objects", schemas.OBJECTS), *schemas.FILE)
 
     def envelopes(self) -> DataFrame:
         """The log of pushed notifications."""
-        return self.read("push_envelopes", schemas.ENVELOPES)
+        return spread(self.read("push_envelopes", schemas.ENVELOPES), "delivery_id")
 
     def marks(self) -> DataFrame:
         """Buffer ids that a loader marked as accepted or rejected."""
@@ -81,7 +83,7 @@ class Dataset:
 
     def trial_warehouse(self, *, buffer: bool = True, live: bool = True) -> Warehouse:
         """A new warehouse in the shared folder, for running jobs without touching the dataset."""
-        warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
+        warehouse = scratch_warehouse(self.spark)
         self.attach_to(warehouse, buffer=buffer, live=live)
         return warehouse
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions import json_values as js
-from tablewright.functions.sql import all_of, once
+from tablewright.functions import documents, tokens
+from tablewright.functions.columns import all_of, once
 from tablewright.functions.times import utc_hour
-from tablewright.runtime import aggregate
+from tablewright.sources.schemas import FILE
 
 UPLOAD_EVENT = "OBJECT_FINALIZE"
+ACCEPTED, IGNORED, INVALID = "accepted", "ignored", "invalid"
 
 # The fields of a push envelope.
 _ENVELOPE = """
@@ -21,86 +23,87 @@ _ENVELOPE = """
         publishTime: string>,
     subscription string
 """
-_MESSAGE = "envelope.message"
-_ATTRIBUTES = "envelope.message.attributes"
-
-
-def _strings_or_missing(*tokens: str) -> str:
-    return all_of(f"coalesce({js.is_string(token)}, true)" for token in tokens)
-
-
-def _text_or_empty(token: str) -> str:
-    return f"coalesce({js.scalar_text(token)}, '')"
 
 
 def decode_deliveries(envelopes: DataFrame) -> DataFrame:
-    """Validate each envelope `body`, in a batch or a stream.
+    """Validate the `body` of each envelope, in a batch or a stream.
 
     Adds `bucket`, `object_name`, `event_type` and `message_id` ('' where missing) and `outcome`:
     'accepted' for a finished upload, 'ignored' for any other event and 'invalid' for a body that
-    is broken or has a field of the wrong type.
+    is broken or has a field of the wrong type. Only invalid deliveries keep their `body`.
     """
-    envelope = js.object_struct("body", StructType.fromDDL(_ENVELOPE))
-    well_typed = _strings_or_missing(
-        "envelope.subscription",
-        *(f"{_MESSAGE}.{field}" for field in ("data", "messageId", "publishTime")),
+    envelope = documents.to_struct(F.col("body"), StructType.fromDDL(_ENVELOPE))
+    message, attributes = F.col("envelope.message"), F.col("envelope.message.attributes")
+    is_well_typed = message.isNotNull() & _strings_or_missing(
+        F.col("envelope.subscription"), message["data"], message["messageId"], message["publishTime"]
     )
-    bucket, object_name = f"{_ATTRIBUTES}.bucketId", f"{_ATTRIBUTES}.objectId"
-    event_type = _text_or_empty(f"{_ATTRIBUTES}.eventType")
-    return envelopes.selectExpr("*", f"{once(envelope)} AS envelope").selectExpr(
-        "* EXCEPT (envelope)",
-        f"{_text_or_empty(bucket)} AS bucket",
-        f"{_text_or_empty(object_name)} AS object_name",
-        f"{event_type} AS event_type",
-        f"{_text_or_empty(f'{_MESSAGE}.messageId')} AS message_id",
-        f"""CASE WHEN {_MESSAGE} IS NULL OR NOT {well_typed} THEN 'invalid'
-                 WHEN {event_type} <> '{UPLOAD_EVENT}' THEN 'ignored'
-                 WHEN {_strings_or_missing(bucket, object_name)} THEN 'accepted'
-                 ELSE 'invalid' END AS outcome""",
+    outcome = (
+        F.when(~is_well_typed, INVALID)
+        .when(~attributes["eventType"].eqNullSafe(tokens.of_string(UPLOAD_EVENT)), IGNORED)
+        .when(_strings_or_missing(attributes["bucketId"], attributes["objectId"]), ACCEPTED)
+        .otherwise(INVALID)
+    )
+    return envelopes.withColumn("envelope", once(envelope)).select(
+        "delivery_id",
+        "delivered_at",
+        _text_or_empty(attributes["bucketId"]).alias("bucket"),
+        _text_or_empty(attributes["objectId"]).alias("object_name"),
+        _text_or_empty(attributes["eventType"]).alias("event_type"),
+        _text_or_empty(message["messageId"]).alias("message_id"),
+        outcome.alias("outcome"),
+        F.when(outcome == INVALID, F.col("body")).alias("body"),
     )
 
 
 def finished_uploads(deliveries: DataFrame) -> DataFrame:
     """The decoded deliveries that announce an upload, redeliveries included."""
-    return deliveries.where("outcome = 'accepted'")
+    return deliveries.where(F.col("outcome") == ACCEPTED)
 
 
 def invalid_envelopes(deliveries: DataFrame) -> DataFrame:
     """The deliveries that could not be decoded, as they were sent."""
-    return deliveries.where("outcome = 'invalid'").select("delivery_id", "delivered_at", "body")
+    return deliveries.where(F.col("outcome") == INVALID).select("delivery_id", "delivered_at", "body")
 
 
 def announced_objects(deliveries: DataFrame) -> DataFrame:
     """One row per announced object, with its first delivery by id and by time."""
-    return aggregate(
-        finished_uploads(deliveries),
-        ["bucket", "object_name"],
-        first_delivery_id="min(delivery_id)",
-        received_at="min(delivered_at)",
+    return (
+        finished_uploads(deliveries)
+        .groupBy(*FILE)
+        .agg(F.min("delivery_id").alias("first_delivery_id"), F.min("delivered_at").alias("received_at"))
     )
 
 
+def distinct_messages(deliveries: DataFrame) -> DataFrame:
+    """The upload announcements without redeliveries. Those without a message id cannot be matched and all stay."""
+    unmatched = F.when(F.col("message_id") == "", F.col("delivery_id")).alias("unmatched_id")
+    return finished_uploads(deliveries).select("message_id", *FILE, unmatched).distinct().drop("unmatched_id")
+
+
 def hourly_outcomes(deliveries: DataFrame) -> DataFrame:
     """Count deliveries per UTC hour and outcome, and those that repeat an earlier message.
 
     Messages are first reduced to one row per hour and outcome, so the window that finds a
     message's first delivery stays small however often the message came.
     """
-    hourly = deliveries.selectExpr(
-        f"{utc_hour('delivered_at')} AS hour_start",
+    is_matchable = (F.col("outcome") != INVALID) & (F.col("message_id") != "")
+    messages = deliveries.groupBy(
+        F.when(is_matchable, F.col("message_id")).alias("message"),
+        utc_hour(F.col("delivered_at")).alias("hour_start"),
         "outcome",
-        "IF(outcome = 'invalid', '', message_id) AS message_id",
-        "delivery_id",
-    )
-    messages = aggregate(
-        hourly,
-        ["message_id", "hour_start", "outcome"],
-        deliveries="count(*)",
-        first_id="min(delivery_id)",
-    ).selectExpr("*", "first_id = min(first_id) OVER (PARTITION BY message_id) AS has_original")
-    return aggregate(
-        messages,
-        ["hour_start", "outcome"],
-        deliveries="sum(deliveries)",
-        redeliveries="sum(IF(message_id = '', 0, deliveries - int(has_original)))",
+    ).agg(F.count("*").alias("deliveries"), F.min("delivery_id").alias("first_id"))
+    has_original = F.col("first_id") == F.min("first_id").over(Window.partitionBy("message"))
+    repeats = F.when(F.col("message").isNull(), 0).otherwise(F.col("deliveries") - has_original.cast("int"))
+    return (
+        messages.withColumn("repeats", repeats)
+        .groupBy("hour_start", "outcome")
+        .agg(F.sum("deliveries").alias("deliveries"), F.sum("repeats").alias("redeliveries"))
     )
+
+
+def _strings_or_missing(*fields: Column) -> Column:
+    return all_of(token.isNull() | tokens.is_string(token) for token in fields)
+
+
+def _text_or_empty(token: Column) -> Column:
+    return F.coalesce(tokens.to_scalar_text(token), F.lit(""))

@@ -1,27 +1,17 @@
-"""Uploaded files: reading a folder tree of them, and turning their bytes into JSON payloads."""
+"""Turning the bytes of uploaded objects into JSON payloads."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from urllib.parse import unquote
+from codecs import BOM_UTF8
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions import json_values as js
-from tablewright.functions.sql import once
-from tablewright.runtime import materialize, small_frame, union_all
-from tablewright.sources import schemas
+from tablewright.functions import documents
+from tablewright.functions.columns import once
 
 RAW_KEY = "_raw"
 
-_BYTE_ORDER_MARK = "X'EFBBBF'"
-_ENTRIES = "path string, is_folder boolean, updated_at timestamp"
-_INSTANT = pa.timestamp("us", "UTC")
-_ENTRIES_PER_TASK = 20_000
-_BYTES_PER_BATCH = 32 * 1024 * 1024
-
 
 def parse_payloads(objects: DataFrame) -> DataFrame:
     """Add the JSON payload that each object's `content` stands for.
@@ -32,85 +22,29 @@ def parse_payloads(objects: DataFrame) -> DataFrame:
 
     Adds `size_bytes`, `is_json`, `raw_text`, `raw_payload`, `payload_type` and `member_count`.
     """
-    body = f"string(IF(substr(content, 1, 3) = {_BYTE_ORDER_MARK}, substr(content, 4), content))"
-    is_json = f"is_valid_utf8({body}) AND (_keys IS NOT NULL OR {js.is_json(body)})"
-    payload = f"""CASE WHEN NOT is_json THEN to_json(named_struct('{RAW_KEY}', raw_text))
-                       WHEN size(array_distinct(_keys)) < size(_keys) THEN {js.without_repeated_keys(body)}
-                       ELSE {body} END"""
-    members = f"coalesce(array_distinct(_keys), {js.array_tokens(body)})"
+    content, keys, is_json = F.col("content"), F.col("written_keys"), F.col("is_json")
+    after_mark = F.substr(content, F.lit(len(BOM_UTF8) + 1))
+    body = F.when(F.startswith(content, F.lit(BOM_UTF8)), after_mark).otherwise(content).cast("string")
+    is_valid = F.is_valid_utf8(body) & (keys.isNotNull() | documents.is_json(body))
+
+    raw_text = F.make_valid_utf8(content.cast("string"))
+    payload = (
+        F.when(~is_json, F.to_json(F.struct(raw_text.alias(RAW_KEY))))
+        .when(documents.has_repeats(keys), documents.without_repeated_keys(body))
+        .otherwise(body)
+    )
+    member_count = F.array_size(F.coalesce(F.array_distinct(keys), documents.elements(body)))
     return (
-        objects.selectExpr("*", f"{once(js.written_keys(body))} AS _keys")
-        .selectExpr("*", f"{once(is_json)} AS is_json")
-        .selectExpr("*", "IF(is_json, NULL, make_valid_utf8(string(content))) AS raw_text")
-        .selectExpr(
-            "* EXCEPT (_keys)",
-            "bigint(length(content)) AS size_bytes",
-            f"{payload} AS raw_payload",
-            f"IF(is_json, {js.document_kind(body)}, 'object') AS payload_type",
-            f"IF(is_json, array_size({members}), 1) AS member_count",
+        objects.withColumn("written_keys", once(documents.written_keys(body)))
+        .withColumn("is_json", once(is_valid))
+        .withColumns(
+            {
+                "size_bytes": F.length(content).cast("bigint"),
+                "raw_text": F.when(~is_json, raw_text),
+                "raw_payload": payload,
+                "payload_type": F.when(is_json, documents.kind(body)).otherwise("object"),
+                "member_count": F.when(is_json, member_count).otherwise(1),
+            }
         )
+        .drop("written_keys")
     )
-
-
-def scan_objects(spark: SparkSession, root: str, *, escaped_names: bool = False) -> DataFrame:
-    """Read every file under `root/<bucket>/` whole, as one row per object.
-
-    Spark's `binaryFile` source skips empty files and names that start with '.' or '_', and holds
-    the whole listing in one process. Here the executors list the tree level by level, and the
-    files are dealt out evenly before they are read, however unevenly the folders are filled.
-
-    Args:
-        root: An absolute path, or a URI that `pyarrow.fs` can open.
-        escaped_names: File names are percent-encoded forms of the object names.
-    """
-    filesystem, base = fs.FileSystem.from_uri(root)
-    prefix = base.rstrip("/") + "/"
-    decode = unquote if escaped_names else str
-
-    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        types = (pa.string(), pa.string(), _INSTANT, pa.binary())
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
-        return pa.record_batch(columns, names=["bucket", "object_name", "updated_at", "content"])
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for file in (entry for batch in batches for entry in batch.to_pylist()):
-            with filesystem.open_input_stream(file["path"], compression=None) as stream:
-                content = stream.read()
-            relative = file["path"].removeprefix(prefix)
-            bucket, name = relative.split("/", 1) if "/" in relative else ("", relative)
-            rows.append((decode(bucket), decode(name), file["updated_at"], content))
-            size += len(content)
-            if size >= _BYTES_PER_BATCH:
-                yield to_batch(rows)
-                rows, size = [], 0
-        if rows:
-            yield to_batch(rows)
-
-    return _list_files(spark, filesystem, base).mapInArrow(read_files, schemas.OBJECTS)
-
-
-def _list_files(spark: SparkSession, filesystem: fs.FileSystem, base: str) -> DataFrame:
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            entries = filesystem.get_file_info(fs.FileSelector(folder))
-            listing = {
-                "path": pa.array([entry.path for entry in entries], pa.string()),
-                "is_folder": pa.array([e.type == fs.FileType.Directory for e in entries], pa.bool_()),
-                "updated_at": pa.array([entry.mtime for entry in entries], _INSTANT),
-            }
-            yield from pa.table(listing).to_batches(_ENTRIES_PER_TASK)
-
-    def deal_out(entries: DataFrame, count: int) -> DataFrame:
-        tasks = max(spark.sparkContext.defaultParallelism, count // _ENTRIES_PER_TASK)
-        return entries.repartition(max(1, min(tasks, count)), "path")
-
-    folders, folder_count = small_frame(spark, [(base,)], "path string"), 1
-    files, file_count = [], 0
-    while folder_count:
-        level = materialize(deal_out(folders, folder_count).mapInArrow(list_folders, _ENTRIES))
-        counts = dict(level.groupBy("is_folder").count().collect())
-        files.append(level.where("NOT is_folder"))
-        file_count += counts.get(False, 0)
-        folders, folder_count = level.where("is_folder"), counts.get(True, 0)
-    return deal_out(union_all(files), file_count)

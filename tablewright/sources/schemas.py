@@ -1,5 +1,8 @@
 """Schemas of the fixed tables. Entity tables take theirs from a design."""
 
+# The columns that name an uploaded file. A name is unique within its bucket only.
+FILE = ["bucket", "object_name"]
+
 _ARRIVAL = "id bigint, bucket string, object_name string, received_at timestamp, status string"
 
 STAGING = f"{_ARRIVAL}, raw_payload string"
@@ -9,7 +12,5 @@ OBJECTS = "bucket string, object_name string, updated_at timestamp, content bina
 ENVELOPES = "delivery_id bigint, delivered_at timestamp, body string"
 MARKS = "staging_id bigint, mark string"
 LABELS = "staging_id bigint, entity string, is_test boolean"
-SPEC = (
-    "entity string, column_name string, column_no int, column_type string,"
-    " source_keys array<string>, is_selector boolean, is_required boolean"
-)
+SPEC = """entity string, column_name string, column_no int, column_type string, source_keys array<string>,
+    is_selector boolean, is_required boolean"""

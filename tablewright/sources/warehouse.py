@@ -14,15 +14,18 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.runtime import observed
 from tablewright.folders import Folder
+from tablewright.runtime import in_parallel, observed, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +47,14 @@ class Table:
         """The rows of both tables, under this table's schema."""
         return Table(self.schema, self.parts + other.parts)
 
-    def minus(self, other: Table) -> Table:
-        """The rows that are stored in folders which `other` does not have."""
-        excluded = set(other.parts)
-        return Table(self.schema, tuple(part for part in self.parts if part not in excluded))
+    def only(self, parts: Iterable[str]) -> Table:
+        """The rows that are stored in the given folders."""
+        chosen = set(parts)
+        return Table(self.schema, tuple(part for part in self.parts if part in chosen))
+
+    def without(self, parts: Iterable[str]) -> Table:
+        """The rows that are stored in any other folder."""
+        return self.only(set(self.parts).difference(parts))
 
 
 class Warehouse:
@@ -124,9 +131,7 @@ class Snapshot:
     out or the last batch taken from a stream.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, version: int, tables: dict[str, Table], notes: dict[str, Any]
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, version: int, tables: dict[str, Table], notes: dict[str, Any]) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.version = version
@@ -154,6 +159,10 @@ class Snapshot:
                 known[part] = self.read(Table(table.schema, (part,))).count()
         return sum(known[part] for part in table.parts)
 
+    def count_all(self, tables: Iterable[Table]) -> list[int]:
+        """The sizes of several tables, scanned side by side where they are not known."""
+        return in_parallel(self.spark, [partial(self.count_rows, table) for table in tables])
+
 
 class Change(Snapshot):
     """A private copy of a snapshot whose `tables` and `notes` are edited and then committed."""
@@ -165,7 +174,7 @@ class Change(Snapshot):
     def write(self, rows: DataFrame) -> Table:
         """Store rows in a new folder that no table refers to yet."""
         path = f"{self.warehouse.root}/data/{uuid.uuid4().hex}"
-        counted, written = observed(rows, row_count="count(*)")
+        counted, written = observed(rows, row_count=F.count("*"))
         counted.write.parquet(path)
         self.warehouse.part_rows[path] = written.get["row_count"]
         return Table(rows.schema.toNullable(), (path,))
@@ -185,9 +194,13 @@ class Change(Snapshot):
         types = {field.name: field.dataType.simpleString() for field in self.tables[name].schema}
         if misfits := [column for column, kind in rows.dtypes if types.get(column) != kind]:
             raise ValueError(f"columns {misfits} do not fit the table {name!r}")
-        added = Table(self.tables[name].schema, self.write(rows).parts)
-        self.tables[name] = self.tables[name].plus(added)
-        return added
+        return self.extend(name, self.write(rows))
+
+    def extend(self, name: str, written: Table) -> Table:
+        """Add rows that are already written, creating the table if needed, and return them as a part of it."""
+        self.create(name, written.schema)
+        self.tables[name] = self.tables[name].plus(written)
+        return self.tables[name].only(written.parts)
 
     def commit(self, operation: str, **report: Any) -> Snapshot:
         """Make all edits visible at once, and keep `report` in the warehouse's history.
@@ -208,6 +221,11 @@ class Change(Snapshot):
         raise CommitConflict(f"{operation} could not write a commit in {self.warehouse.root}")
 
 
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse in the shared folder."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
@@ -226,6 +244,6 @@ def _merge_appends(name: str, before: Any, ours: Any, theirs: Any) -> Table:
     """Combine two edits of a table, which is safe if one of them only appended rows."""
     if all(isinstance(t, Table) and t.schema == before.schema for t in (before, ours, theirs)):
         for appended, other in ((theirs, ours), (ours, theirs)):
-            if not before.minus(appended).parts:
-                return other.plus(appended.minus(before))
+            if not before.without(appended.parts).parts:
+                return other.plus(appended.without(before.parts))
     raise CommitConflict(f"{name!r} was changed by another job")

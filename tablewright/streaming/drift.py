@@ -1,185 +1,60 @@
-"""Streams that watch payloads drift away from a schema, or that follow them."""
+"""Watching a stream for payloads that drift away from the live schema."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.discovery.keys import inferred_type, type_evidence
-from tablewright.functions.json_values import json_text
-from tablewright.functions.names import column_base
-from tablewright.functions.numbers import is_bad_integer
-from tablewright.functions.sql import any_of, identifier, is_in, literal
-from tablewright.operators.buffer import waiting
-from tablewright.operators.extract import extract
+from tablewright.functions import tokens
 from tablewright.operators.fields import explode_fields
-from tablewright.plans.design import (
-    BIGINT,
-    INTEGER,
-    LINEAGE,
-    MAX_DESIGN_COLUMNS,
-    ColumnDesign,
-    TableDesign,
-    column_types,
-    free_name,
-)
-from tablewright.runtime import aggregate, collect_bounded, in_parallel, small_frame, stack_aggregates
+from tablewright.plans.design import BIGINT, INTEGER, column_types
 from tablewright.sources.layout import DRIFT_ALERTS, LIVE_PREFIX
-from tablewright.sources.warehouse import Change, Snapshot, Table, Warehouse
+from tablewright.sources.warehouse import Change, Warehouse
 from tablewright.streaming.sink import start_stream
 
-_CHANGES = "batch_id bigint, field_key string, column_name string, old_type string, new_type string"
-_COLUMNS = """field_key string, column_name string, column_type string, filled_count bigint,
-    table_rows bigint"""
 
+def alert_on_drift(rows: DataFrame, warehouse: Warehouse, *, interval: str | None = None) -> StreamingQuery:
+    """Keep `drift_alerts` up to date: keys that no live table has, and integers it cannot take.
 
-def alert_on_drift(
-    rows: DataFrame, warehouse: Warehouse, *, interval: str | None = None
-) -> StreamingQuery:
-    """Keep `drift_alerts` up to date: keys that no live table has, and integers it cannot take."""
+    Each batch is checked against the tables that are live at that time, so a release quiets the
+    alerts that it answers.
+    """
 
     def update(change: Change, batch: DataFrame, _: int) -> None:
-        alerts = _raise_alerts(batch, [t.schema for t in change.with_prefix(LIVE_PREFIX).values()])
+        alerts = _raise_alerts(batch, [table.schema for table in change.with_prefix(LIVE_PREFIX).values()])
         if DRIFT_ALERTS in change.tables:
-            alerts = change.read(DRIFT_ALERTS).unionByName(alerts)
-        totals = aggregate(
-            alerts,
-            ["field_key", "alert_kind"],
-            row_count="sum(row_count)",
-            first_id="min(first_id)",
-            first_seen="min(first_seen)",
-            last_seen="max(last_seen)",
+            alerts = alerts.unionByName(change.read(DRIFT_ALERTS))
+        totals = alerts.groupBy("field_key", "alert_kind").agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("first_id").alias("first_id"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         change.replace(DRIFT_ALERTS, totals)
 
-    return start_stream(rows, warehouse, "alert_on_drift", update, interval=interval)
+    fields = explode_fields(rows, "id", "received_at")
+    return start_stream(fields, warehouse, "alert_on_drift", update, interval=interval)
 
 
-def _raise_alerts(rows: DataFrame, live: Sequence[StructType]) -> DataFrame:
+def _raise_alerts(fields: DataFrame, live: Iterable[StructType]) -> DataFrame:
+    """One alert of a single row for each field that the live schemas cannot take."""
+    key, token = F.col("field_key"), F.col("token")
     columns = sorted({column for schema in live for column in column_types(schema).items()})
-    bad_integer = any_of(
-        f"{is_in('field_key', (name for name, kind in columns if kind == column_type))}"
-        f" AND {is_bad_integer(json_text('token'), sql_type)}"
-        for column_type, sql_type in ((INTEGER, "int"), (BIGINT, "bigint"))
-    )
-    kind = f"""CASE WHEN NOT {is_in("field_key", dict(columns))} THEN 'unknown_key'
-                    WHEN {bad_integer} THEN 'bad_integer' END"""
-    return (
-        explode_fields(rows, "id", "received_at")
-        .selectExpr(
-            "field_key",
-            f"{kind} AS alert_kind",
-            "bigint(1) AS row_count",
-            "id AS first_id",
-            "received_at AS first_seen",
-            "received_at AS last_seen",
-        )
-        .where("alert_kind IS NOT NULL")
-    )
-
-
-class EvolvingTable:
-    """A table that gains columns and widens types as the payloads of a stream demand.
-
-    A key gets a column once `min_rows` rows have had it. Its earlier values must appear then, and
-    a type change must not respell any, so the payloads are kept in `<name>_payloads`. A schema
-    change rewrites the batches since the changed keys first came; older files stay as they are.
-    Each change is recorded in `<name>_schema_changes`.
-    """
-
-    def __init__(self, name: str, min_rows: int = 10) -> None:
-        self.name = name
-        self.min_rows = min_rows
-        self.payloads_table = f"{name}_payloads"
-        self.keys_table = f"{name}_keys"
-        self.changes_table = f"{name}_schema_changes"
-        self._columns_note = f"columns:{name}"
-        self._first_batches_note = f"first_batches:{name}"
-
-    def follow(
-        self, rows: DataFrame, warehouse: Warehouse, route: TableDesign, *, interval: str | None = None
-    ) -> StreamingQuery:
-        """Append the waiting rows of a stream that belong to `route`, whatever they hold."""
-        routed = extract(waiting(rows), [route], keep_payloads=True).where("entity_count > 0")
-        payloads = routed.frame.select("id", "object_name", "raw_payload")
-        return start_stream(payloads, warehouse, f"evolve_{self.name}", self._append, interval=interval)
-
-    def columns(self, snapshot: Snapshot) -> dict[str, ColumnDesign]:
-        """The table's columns by payload key, lineage aside."""
-        stored = snapshot.notes.get(self._columns_note, ())
-        return {key: ColumnDesign(name, kind, (key,)) for key, name, kind in stored}
 
-    def describe(self, snapshot: Snapshot) -> DataFrame:
-        """Each column's key and type, and how many of the stored rows have a value in it."""
-        lines = [
-            f"{literal(key)}, {literal(c.name)}, '{c.type}', count({identifier(c.name)}), count(*)"
-            for key, c in self.columns(snapshot).items()
-        ]
-        return stack_aggregates(snapshot.spark, _COLUMNS, [(snapshot.read(self.name), lines)])
-
-    def _append(self, change: Change, batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.selectExpr(f"bigint({batch_id}) AS batch_id", "*")
-        arrived = change.read(change.append(self.payloads_table, numbered))
-        frequent = self._update_keys(change, arrived)
-
-        columns, changes, first_batch = self.columns(change), [], batch_id
-        for key in sorted(frequent, key=lambda key: (key.field_key != key.base, key.field_key)):
-            old = columns.get(key.field_key)
-            if old is None or old.type != key.column_type:
-                taken = {*LINEAGE, *(column.name for column in columns.values())}
-                name = old.name if old else free_name(key.base, taken)
-                columns[key.field_key] = ColumnDesign(name, key.column_type, (key.field_key,))
-                changes.append((batch_id, key.field_key, name, old and old.type, key.column_type))
-                first_batch = min(first_batch, key.first_batch)
-        change.notes[self._columns_note] = [[key, c.name, c.type] for key, c in columns.items()]
-
-        design = TableDesign(self.name, tuple(columns.values()))
-        writes = [partial(self._write_since, change, design, first_batch, batch_id)]
-        if changes:
-            log_rows = small_frame(change.spark, changes, _CHANGES).coalesce(1)
-            writes.append(partial(change.append, self.changes_table, log_rows))
-        in_parallel(change.spark, writes)
-
-    def _update_keys(self, change: Change, arrived: DataFrame) -> list[Row]:
-        """Add a batch to the running key statistics, and return the keys that merit a column."""
-        seen = explode_fields(arrived, "batch_id").selectExpr(
-            "field_key",
-            "bigint(1) AS row_count",
-            f"{type_evidence('token')} AS evidence",
-            "batch_id AS first_batch",
-        )
-        if self.keys_table in change.tables:
-            seen = seen.unionByName(change.read(self.keys_table))
-        totals = aggregate(
-            seen,
-            ["field_key"],
-            row_count="sum(row_count)",
-            evidence="bit_or(evidence)",
-            first_batch="min(first_batch)",
-        )
-        stored = change.read(change.replace(self.keys_table, totals))
-        frequent = stored.where(f"row_count >= {self.min_rows:d}").selectExpr(
-            "field_key",
-            f"{column_base('field_key')} AS base",
-            f"{inferred_type('field_key', 'evidence')} AS column_type",
-            "first_batch",
-        )
-        return collect_bounded(frequent, MAX_DESIGN_COLUMNS, f"columns in {self.name}")
-
-    def _write_since(self, change: Change, design: TableDesign, first: int, batch_id: int) -> None:
-        """Write the batches from `first` on, in place of the table parts that hold any of them."""
-        parts = change.tables.get(self.name, Table(design.schema)).parts
-        known = change.notes.get(self._first_batches_note, {})
-        first_batches = {part: known.get(part, 0) for part in parts}
-        if first < batch_id:
-            first = max(start for start in first_batches.values() if start <= first)
-        extraction = extract(change.read(self.payloads_table).where(f"batch_id >= {first}"), [design])
-        (written,) = change.write(extraction.rows(*extraction.targets)).parts
-
-        kept = {part: start for part, start in first_batches.items() if start < first}
-        change.notes[self._first_batches_note] = kept | {written: first}
-        change.tables[self.name] = Table(design.schema, (*kept, written))
+    def is_bad(column_type: str, sql_type: str) -> Column:
+        names = [name for name, kind in columns if kind == column_type]
+        return key.isin(names) & tokens.is_bad_integer(token, sql_type)
+
+    is_unknown = ~key.isin([name for name, _ in columns])
+    return fields.where(is_unknown | is_bad(INTEGER, "int") | is_bad(BIGINT, "bigint")).select(
+        key,
+        F.when(is_unknown, "unknown_key").otherwise("bad_integer").alias("alert_kind"),
+        F.lit(1).cast("bigint").alias("row_count"),
+        F.col("id").alias("first_id"),
+        F.col("received_at").alias("first_seen"),
+        F.col("received_at").alias("last_seen"),
+    )

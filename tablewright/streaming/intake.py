@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.jobs.ingest import stage_objects
-from tablewright.runtime import in_parallel
+from tablewright.operators.joins import broadcast_if_small, not_in_history
+from tablewright.runtime import in_parallel, materialize, stashed
 from tablewright.sources.layout import INVALID_ENVELOPES, NOTIFICATIONS
-from tablewright.sources.notifications import decode_deliveries, finished_uploads, invalid_envelopes
+from tablewright.sources.notifications import decode_deliveries, distinct_messages, invalid_envelopes
 from tablewright.sources.objects import parse_payloads
+from tablewright.sources.schemas import FILE
 from tablewright.sources.warehouse import Change, Warehouse
 from tablewright.streaming.sink import start_stream
 
-_FILE = ["bucket", "object_name"]
+# Called for every batch, so that a running stream sees the objects that were uploaded since it started.
+ObjectReader = Callable[[], DataFrame]
 
 
-def stage_arrivals(
-    objects: DataFrame, warehouse: Warehouse, *, interval: str | None = None
-) -> StreamingQuery:
-    """Append each arriving object to the buffer, and list it in `staged_objects` for deletion."""
+def stage_arrivals(objects: DataFrame, warehouse: Warehouse, *, interval: str | None = None) -> StreamingQuery:
+    """Append each arriving object to the buffer, and list it in `staged_objects`.
+
+    Source files are left alone. A caller who wants them deleted once they are staged opens the
+    stream with Spark's `cleanSource` option, under which a failed delete is only logged.
+    """
 
     def stage(change: Change, batch: DataFrame, _: int) -> None:
         stage_objects(change, batch)
@@ -30,45 +37,39 @@ def stage_arrivals(
 
 
 def fetch_announced(
-    envelopes: DataFrame, warehouse: Warehouse, objects: DataFrame, *, interval: str | None = None
+    envelopes: DataFrame, warehouse: Warehouse, read_objects: ObjectReader, *, interval: str | None = None
 ) -> StreamingQuery:
     """Append each announced upload to `notifications`, with the payload of the object it names.
 
-    Redeliveries are dropped however late they come, so the state store keeps every message id and
-    has no watermark. Deliveries without a message id cannot be matched and are all kept. Invalid
-    envelopes go to `invalid_envelopes`.
+    That table is also the memory of which messages were seen, so a redelivery is dropped however
+    late it comes. Invalid envelopes go to `invalid_envelopes`.
     """
-    unmatched = "IF(outcome = 'invalid' OR message_id = '', delivery_id, NULL)"
-    first_deliveries = (
-        decode_deliveries(envelopes)
-        .where("outcome <> 'ignored'")
-        .selectExpr(
-            "* EXCEPT (body)",
-            "IF(outcome = 'invalid', body, NULL) AS body",
-            f"{unmatched} AS unmatched_id",
-        )
-        .dropDuplicates(["message_id", *_FILE, "unmatched_id"])
-    )
 
     def fetch(change: Change, batch: DataFrame, _: int) -> None:
-        # Written first, so that the stateful part of the plan runs exactly once.
-        deliveries = change.read(change.write(batch))
-        uploads = finished_uploads(deliveries)
-        named = objects.join(uploads.select(*_FILE).distinct(), _FILE, "left_semi")
-        fetched = uploads.join(parse_payloads(named), _FILE, "left").selectExpr(
-            "message_id",
-            *_FILE,
-            "size_bytes IS NOT NULL AS is_found",
-            "size_bytes",
-            "is_json",
-            "raw_payload",
-        )
-        in_parallel(
-            change.spark,
-            [
-                partial(change.append, NOTIFICATIONS, fetched),
-                partial(change.append, INVALID_ENVELOPES, invalid_envelopes(deliveries)),
-            ],
-        )
-
-    return start_stream(first_deliveries, warehouse, "fetch_announced", fetch, interval=interval)
+        with stashed(batch) as deliveries:
+            in_parallel(
+                change.spark,
+                [
+                    partial(_append_notifications, change, deliveries, read_objects()),
+                    partial(change.append, INVALID_ENVELOPES, invalid_envelopes(deliveries)),
+                ],
+            )
+
+    return start_stream(decode_deliveries(envelopes), warehouse, "fetch_announced", fetch, interval=interval)
+
+
+def _append_notifications(change: Change, deliveries: DataFrame, objects: DataFrame) -> None:
+    messages = materialize(distinct_messages(deliveries))
+    named_objects = objects.join(broadcast_if_small(messages.select(*FILE).distinct()), FILE, "left_semi")
+    if NOTIFICATIONS in change.tables:
+        messages = _unseen(messages, change.read(NOTIFICATIONS))
+    is_found = F.col("size_bytes").isNotNull().alias("is_found")
+    fetched = messages.join(parse_payloads(named_objects), FILE, "left")
+    change.append(NOTIFICATIONS, fetched.select("message_id", *FILE, is_found, "size_bytes", "is_json", "raw_payload"))
+
+
+def _unseen(messages: DataFrame, seen: DataFrame) -> DataFrame:
+    """Where message ids rise with time, their range in a batch lets Parquet skip most of the history."""
+    message_id = F.col("message_id")
+    lowest, highest = messages.where(message_id != "").select(F.min(message_id), F.max(message_id)).first()
+    return not_in_history(messages, seen.where(message_id.between(lowest, highest)), ["message_id", *FILE])

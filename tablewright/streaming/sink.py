@@ -32,11 +32,12 @@ def start_stream(
     interval: str | None = None,
     after_commit: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Let `step(change, batch, batch_id)` edit the warehouse once for each batch.
+    """Let `step(change, batch, batch_id)` edit the warehouse once for each batch of a stateless stream.
 
     Spark replays a batch if it stopped before saving its progress. The batch id is committed with
-    the step's tables, so a replay is recognised and adds nothing. `after_commit` runs on replays
-    too, and must be safe to repeat. Progress is saved in the warehouse under `name`.
+    the step's tables, so a replay is recognised and adds nothing. For the same reason, a step keeps
+    whatever it must remember in tables too. `after_commit` runs on replays as well, and must be safe
+    to repeat. Progress is saved in the warehouse under `name`.
     """
     last_batch = f"last_batch:{name}"
 
@@ -46,9 +47,6 @@ def start_stream(
             step(change, batch, batch_id)
             change.notes[last_batch] = batch_id
             change.commit(name, batch_id=batch_id)
-        else:
-            # Stateful operators save their state only when the whole batch has been read.
-            batch.write.format("noop").mode("append").save()
         if after_commit:
             after_commit()
 

@@ -61,7 +61,8 @@ def schema_diff(tables):
         status = "NEW" if not old else "DROPPED" if not new else "UNCHANGED" if old == new else "MODIFIED"
         for name in old.keys() | new.keys():
             change = "added" if name not in old else "dropped" if name not in new else "retyped"
-            yield entity, name, old.get(name), new.get(name), "same" if old.get(name) == new.get(name) else change, status
+            types = old.get(name), new.get(name)
+            yield entity, name, *types, "same" if types[0] == types[1] else change, status
 
 
 def review_summary(tables):

@@ -171,7 +171,8 @@ def _envelopes(random: Random, objects: list[tuple], buffer: list[tuple]) -> lis
 
 
 def _live_tables(random: Random, buffer_ids: list[int]) -> dict[str, list[dict]]:
-    addresses = ["hot@shop.example"] * 3 + ["HOT@shop.example", "", None, "person1@shop.example", "person2@shop.example"]
+    addresses = ["hot@shop.example"] * 3 + ["HOT@shop.example", "", None]
+    addresses += ["person1@shop.example", "person2@shop.example"]
     words, integers = ["lamp", "kettle", "", None, 'a "b"', "long " * 20], [1, 2, 2147483647, None]
     choices = {
         "prod_orders": {

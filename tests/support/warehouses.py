@@ -11,6 +11,7 @@ from unittest.mock import patch
 
 import pytest
 
+from tablewright.jobs.staging import read_buffer
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.warehouse import Change, Warehouse
 from tests.support.tables import fetch, staged, write_tables
@@ -38,7 +39,7 @@ def column(warehouse: Warehouse, table: str, name: str = "source_id") -> list:
 
 
 def statuses(warehouse: Warehouse) -> dict[int, str]:
-    return {row.id: row.status for row in fetch(warehouse.read("staging_raw"))}
+    return {row.id: row.status for row in fetch(read_buffer(warehouse.snapshot()))}
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tablewright.discovery.proposal import propose_schema
-from tablewright.jobs import cycle, upkeep
+from tablewright.jobs import cycle, staging, upkeep
 from tablewright.jobs.batches import run_batches
 from tablewright.jobs.release import promote
 from tablewright.plans.presets import ORDERS_EVOLVED
@@ -19,7 +19,7 @@ UNLOADABLE = [staged(90, {"_raw": "a note"}), *orders([91], quantity="many", ema
 
 def arrive(warehouse, rows):
     change = warehouse.begin()
-    change.append("staging_raw", small_frame(warehouse.spark, rows, schemas.STAGING))
+    staging.append_rows(change, small_frame(warehouse.spark, rows, schemas.STAGING))
     change.commit("arrival")
 
 
@@ -33,7 +33,8 @@ def test_nine_rows_wait_and_the_tenth_starts_a_cycle(warehouse):
     assert cycle.run_cycle(warehouse).status == "complete"
 
     assert (column(warehouse, "dev_orders"), column(warehouse, "dev_users")) == (list(range(8)), [])
-    assert_rows(warehouse.read("staging_raw").select("id", "status", "raw_payload"), [(r[0], "rejected", r[-1]) for r in UNLOADABLE])
+    left = warehouse.read("staging_raw").select("id", "status", "raw_payload")
+    assert_rows(left, [(row[0], "rejected", row[-1]) for row in UNLOADABLE])
     reasons = warehouse.read("cycle_verdicts").where("verdict = 'rejected'").select("id", "reason")
     assert_rows(reasons, [(90, "unrouted"), (91, "cast_failed")])
     assert warehouse.snapshot().with_prefix("prod_") == live
@@ -59,9 +60,38 @@ def test_rows_that_arrive_after_the_claim_wait(warehouse):
     assert cycle.claim_pending(warehouse) == 1
     arrive(warehouse, orders([2]))
     assert cycle.claim_pending(warehouse) == 1
+    assert_rows(warehouse.read("staging_raw").select("id", "status"), [(1, "processing"), (2, "pending")])
+    cycle.run_cycle(warehouse)
+    assert (column(warehouse, "dev_orders"), statuses(warehouse)) == ([1], {2: "pending"})
+
+
+@pytest.mark.parametrize("compact", [False, True])
+def test_a_cycle_claims_without_rewriting_and_later_arrivals_stay_out_of_it(warehouse, compact):
+    fill(warehouse, staging_raw=orders([1]))
+    stored = warehouse.snapshot().tables["staging_raw"]
+    with stopped_at("commit", 2):
+        cycle.run_cycle(warehouse, threshold=1)
+    assert warehouse.snapshot().tables["staging_raw"] == stored
+
+    arrive(warehouse, orders([2]))
+    if compact:
+        upkeep.compact_table(warehouse, "staging_raw")
     assert statuses(warehouse) == {1: "processing", 2: "pending"}
     cycle.run_cycle(warehouse)
     assert (column(warehouse, "dev_orders"), statuses(warehouse)) == ([1], {2: "pending"})
+    cycle.run_cycle(warehouse, threshold=1)
+    assert (column(warehouse, "dev_orders"), statuses(warehouse)) == ([1, 2], {})
+
+
+def test_rows_that_earlier_cycles_rejected_are_not_read_or_written_again(warehouse):
+    fill(warehouse, staging_raw=UNLOADABLE)
+    cycle.run_cycle(warehouse, threshold=1)
+    (rejected_part,) = warehouse.snapshot().tables["staging_raw"].parts
+    arrive(warehouse, orders([1]))
+    assert_rows(staging.read_backlog(warehouse.snapshot()).select("id"), [(1,)])
+    cycle.run_cycle(warehouse, threshold=1)
+    assert rejected_part in warehouse.snapshot().tables["staging_raw"].parts
+    assert statuses(warehouse) == {90: "rejected", 91: "rejected"}
 
 
 def test_a_failed_design_rejects_the_new_claims_only(warehouse):
@@ -89,7 +119,8 @@ def test_a_failed_load_rejects_all_claimed_rows_and_a_retry_recovers_them(wareho
 
 def test_cycles_build_on_one_another_and_never_lose_a_table_column_or_value(warehouse):
     readings = [staged(n, {"device": "d", "level": n}, name=f"reading-{n}.json") for n in range(20, 30)]
-    fill(warehouse, staging_raw=orders(range(10), quantity=2**40, color="red") + readings, prod_orders=[{"source_id": -1, "quantity": 3}])
+    drifted = orders(range(10), quantity=2**40, color="red")
+    fill(warehouse, staging_raw=drifted + readings, prod_orders=[{"source_id": -1, "quantity": 3}])
     cycle.run_cycle(warehouse, propose_schema)
     arrive(warehouse, orders([10], quantity=2**41))
     cycle.run_cycle(warehouse, threshold=1)

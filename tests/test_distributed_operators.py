@@ -1,20 +1,21 @@
 """The paths that only large inputs take, forced onto small ones."""
 
+from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablewright import runtime
-from tablewright.discovery.shapes import covering_rows
-from tablewright.operators import set_groups
+from tablewright.discovery.covering import covering_rows
+from tablewright.operators import joins, set_groups
 from tablewright.operators.buffer import waiting
 from tablewright.operators.components import connected_components
 from tablewright.operators.migrate import without_conflicts
 from tablewright.operators.numbering import number_rows, number_within, unique_numbers
-from tablewright.queries.entities import entity_discover
+from tablewright.queries import all_queries
 from tablewright.runtime import collect_bounded, small_frame
 from tablewright.sources.dataset import Dataset
-from tests.brute_force import entities, profiling
+from tests.brute_force import cycles, entities, intake, profiling
 from tests.brute_force import values as v
 from tests.support.tables import assert_rows, fetch
 
@@ -27,6 +28,16 @@ def uncoalesced(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Shuffle every join, and salt all but the rarest keys."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def partition(rows):
     return {frozenset(row.node for row in group) for group in v.group(rows, lambda row: row.component).values()}
 
@@ -72,7 +83,8 @@ def test_set_groups_equal_all_pairs_linkage(spark, monkeypatch, rule, linked, vo
     frame = small_frame(spark, enumerate(map(list, sets)), "id bigint, keys array<string>")
     expected = set(map(frozenset, profiling.linked_groups(range(len(sets)), lambda a, b: linked(sets[a], sets[b]))))
     assert sum(len(group) > 1 for group in expected) > 5
-    assert partition(fetch(set_groups.group_sets(frame, rule).withColumnRenamed("id", "node"))) == expected
+    grouped = set_groups.group_sets(frame, rule, F.min("id").alias("first_id"))
+    assert_rows(grouped.select("id", "first_id"), [(member, min(group)) for group in expected for member in group])
 
 
 def test_covering_sample_is_exact_with_a_short_list(spark, awkward):
@@ -80,9 +92,36 @@ def test_covering_sample_is_exact_with_a_short_list(spark, awkward):
     assert_rows(picks, list(profiling.covering_sample(awkward))[:20])
 
 
-def test_lookups_that_are_too_large_to_broadcast_are_joined(spark, awkward, monkeypatch):
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
-    assert_rows(entity_discover(spark, awkward.folder), entities.entity_discover(awkward))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one_and_splits_the_hot_key(spark, nothing_is_small, uncoalesced, how):
+    rows = spark.range(900).withColumn("key", F.when(F.col("id") < 300, -1).otherwise(F.col("id") % 200))
+    lookup = rows.groupBy("key").count().where(F.col("key") < 150)
+    joined = joins.join_lookup(rows, lookup, ["key"], weight="count", how=how)
+    assert_rows(joined, rows.join(lookup, "key", how).collect())
+    placed = fetch(joined.select("key", F.spark_partition_id().alias("task")))
+    assert max(Counter(row.task for row in placed if row.key == -1).values()) < 150
+
+
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_rows_are_checked_against_history_whatever_their_size(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    assert_rows(joins.not_in_history(spark.range(98, 102), spark.range(100), ["id"]), [(100,), (101,)])
+
+
+@pytest.mark.parametrize(
+    "brute_force",
+    [
+        cycles.cycle_run_discovered,
+        entities.alias_discover,
+        entities.entity_discover,
+        intake.staged_duplicates,
+        profiling.drift_timeline,
+        profiling.key_cooccurrence,
+        profiling.shape_clusters,
+    ],
+)
+def test_queries_are_the_same_when_nothing_can_be_broadcast(spark, awkward, nothing_is_small, brute_force):
+    assert_rows(all_queries()[brute_force.__name__](spark, awkward.folder), brute_force(awkward))
 
 
 def test_keys_with_a_null_never_conflict(spark):

@@ -37,7 +37,9 @@ def check_lengths(spark, tables):
 def check_frequent_values(spark, tables):
     counts = {key: Counter(texts) for key, texts in texts_by_key(tables).items() if len(texts) >= 100}
     rows = fetch(profiling.frequent_values_approx(spark, tables.folder))
-    required = {(key, text) for key in counts for text, n in counts[key].most_common(20) if n * 20 >= counts[key].total()}
+    required = {
+        (key, text) for key, seen in counts.items() for text, n in seen.most_common(20) if n * 20 >= seen.total()
+    }
     assert required <= {(row.field_key, row.text_value) for row in rows}
     for row in rows:
         exact = counts[row.field_key][row.text_value]

@@ -4,9 +4,10 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablewright.functions import json_values as js
-from tablewright.functions.sql import identifier, literal
+from tablewright.functions import documents, tokens
+from tablewright.functions.columns import column_named
 from tablewright.runtime import small_frame
 from tablewright.sources.objects import parse_payloads
 from tests.brute_force import values as v
@@ -21,7 +22,8 @@ def random_document(random, depth=0):
         return random.choice(["", "", " ", "\n\t"])
 
     def string():
-        return json.dumps("".join(random.choices(CHARACTERS, k=random.randrange(4))), ensure_ascii=random.random() < 0.5)
+        text = "".join(random.choices(CHARACTERS, k=random.randrange(4)))
+        return json.dumps(text, ensure_ascii=random.random() < 0.5)
 
     kind = random.random() + depth * 0.25
     items = [random_document(random, depth + 1) for _ in range(random.randrange(4))] if kind < 0.8 else []
@@ -47,27 +49,28 @@ def written_members(document):
 
 
 @pytest.fixture(scope="module")
-def documents(spark):
+def texts(spark):
     """Made-up JSON, half of it deliberately corrupted at one place."""
     random = Random(3)
-    texts = [random_document(random) for _ in range(3000)]
-    for text in list(texts):
+    written = [random_document(random) for _ in range(3000)]
+    for text in list(written):
         at = random.randrange(len(text))
-        texts.append(text[:at] + random.choice(["", *CHARACTERS]) + text[at + random.randrange(2) :])
-    return small_frame(spark, zip(texts), "text string")
+        written.append(text[:at] + random.choice(["", *CHARACTERS]) + text[at + random.randrange(2) :])
+    return small_frame(spark, zip(written), "text string")
 
 
-def test_only_standard_json_is_valid(documents):
-    rows = fetch(documents.selectExpr("text", f"{js.is_json('text')} AS valid"))
+def test_only_standard_json_is_valid(texts):
+    rows = fetch(texts.withColumn("valid", documents.is_json(F.col("text"))))
     assert [row.text for row in rows if row.valid == (v.parse(row.text) is v.INVALID)] == []
     assert 1000 < sum(not row.valid for row in rows) < 3000
 
 
-def test_members_keep_their_type_and_spelling(documents):
-    members = documents.selectExpr("text", f"explode({js.object_members('text')}) AS (key, token)")
-    read = members.selectExpr("text", "key", *(f("token") for f in (js.json_type, js.json_text, js.json_value)))
+def test_members_keep_their_type_and_spelling(texts):
+    members = texts.select("text", F.explode(documents.members(F.col("text"))).alias("key", "token"))
+    token = F.col("token")
+    read = members.select("text", "key", tokens.json_type(token), tokens.to_text(token), tokens.to_json(token))
     expected = []
-    for row in fetch(documents):
+    for row in fetch(texts):
         if isinstance(payload := v.parse(row.text), dict):
             for key, written in written_members(row.text).items():
                 text = written if isinstance(payload[key], (dict, list)) else v.text(payload[key])
@@ -75,10 +78,12 @@ def test_members_keep_their_type_and_spelling(documents):
     assert_rows(read.toDF("document", "key", "type", "text", "written"), expected)
 
 
-def test_listing_and_picking_keys_agree_with_the_members(documents):
+def test_listing_and_picking_keys_agree_with_the_members(texts):
     keys = ["", "a", "A", '"', "\\", "$"]
-    picked = f"transform({js.object_tokens('text', keys)}, token -> {js.json_value('token')})"
-    for row in fetch(documents.selectExpr("text", f"{js.object_keys('text')} AS keys", f"{picked} AS picked")):
+    text = F.col("text")
+    picked = F.array(*(tokens.to_json(F.col(f"struct.k{position}")) for position in range(len(keys))))
+    read = texts.withColumns({"keys": documents.keys(text), "struct": documents.pick(text, keys)})
+    for row in fetch(read.withColumn("picked", F.when(F.col("struct").isNotNull(), picked))):
         if isinstance(payload := v.parse(row.text), dict):
             assert row.keys == sorted(payload)
             assert row.picked == list(map(written_members(row.text).get, keys))
@@ -89,9 +94,9 @@ def test_listing_and_picking_keys_agree_with_the_members(documents):
 def test_large_documents_are_read_whole(spark):
     payload = {"note": 'x"\\' * 400_000, "list": list(range(100_000)), "last": "end"}
     document = small_frame(spark, [(json.dumps(payload),)], "text string")
-    members = document.selectExpr(f"explode({js.object_members('text')}) AS (key, token)")
-    texts = dict(members.selectExpr("key", js.json_text("token")).collect())
-    assert texts == payload | {"list": json.dumps(payload["list"], separators=(",", ":"))}
+    members = document.select(F.explode(documents.members(F.col("text"))).alias("key", "token"))
+    read = dict(members.select("key", tokens.to_text(F.col("token"))).collect())
+    assert read == payload | {"list": json.dumps(payload["list"], separators=(",", ":"))}
 
 
 def test_invalid_utf8_is_replaced_as_python_does(spark):
@@ -106,7 +111,7 @@ def test_only_the_last_of_repeated_keys_is_staged(spark):
     assert parse_payloads(upload).first().raw_payload == '{"b":[2.50],"a":null}'
 
 
-def test_names_and_literals_cannot_break_out_of_their_quotes(spark):
+def test_names_cannot_break_out_of_their_quotes(spark):
     for text in ("it's", "\\' OR 1=1 --", "a`b", "${env:HOME}", "\\u0041", "50\\%", "two\nlines", ":name ?", "a.b"):
-        row = spark.range(1).toDF(text).selectExpr(identifier(text), literal(text)).first()
+        row = spark.range(1).toDF(text).select(column_named(text), F.lit(text)).first()
         assert tuple(row) == (0, text)

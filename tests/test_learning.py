@@ -3,14 +3,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablewright.discovery.shapes import records_with_keys
+from tablewright.discovery.shapes import count_shapes
 from tablewright.discovery.values import scalar_values
 from tablewright.learning.classifier import load_classifier, train_classifier
 from tablewright.learning.clustering import fit_clusters
-from tablewright.learning.matcher import learn_columns, suggest_columns
+from tablewright.learning.matcher import learn_columns
 from tablewright.operators.buffer import waiting
-from tablewright.operators.fields import explode_fields
+from tablewright.operators.fields import explode_fields, records_with_keys
 from tablewright.queries import entities
 from tablewright.sources.dataset import Dataset
 from tests.brute_force import values as v
@@ -72,9 +73,10 @@ def test_clusters_agree_with_the_labels(spark, sample):
 
 
 def test_clusters_do_not_depend_on_partitioning(spark, awkward):
-    records = records_with_keys(Dataset(spark, awkward.folder).buffer()).selectExpr("keys", "1 AS n")
-    clustering = fit_clusters(records.coalesce(1), max_clusters=5)
-    assert clustering == fit_clusters(records.repartition(7), max_clusters=5)
+    records = records_with_keys(Dataset(spark, awkward.folder).buffer())
+    shapes = count_shapes(records)
+    clustering = fit_clusters(shapes.coalesce(1), max_clusters=5)
+    assert clustering == fit_clusters(shapes.repartition(7), max_clusters=5)
     assert sum(clustering.sizes) == records.count()
 
 
@@ -95,10 +97,10 @@ def test_matcher_recognises_known_columns_under_any_name(spark, sample):
 
     data = Dataset(spark, sample.folder)
     values = scalar_values(explode_fields(waiting(data.buffer())))
-    renamed = values.selectExpr("'renamed ' || field_key AS field_key", "text_value")
+    renamed = values.withColumn("field_key", F.concat(F.lit("renamed "), "field_key"))
     assert_rows(
-        suggest_columns(renamed, learn_columns(data.live_tables().values())),
-        [(f"renamed {row.field_key}", row.value_count, row.suggested_column, row.confidence) for row in rows],
+        learn_columns(data.live_tables().values()).suggest(renamed),
+        [(f"renamed {row.field_key}", row.value_count, False, row.suggested_column, row.confidence) for row in rows],
     )
 
 

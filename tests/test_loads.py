@@ -106,7 +106,9 @@ def test_a_sql_model_is_stored_and_counted(warehouse):
     assert warehouse.spark.sql("SHOW VIEWS").isEmpty()
 
 
-@pytest.mark.parametrize("sql", ["SELECT nothing FROM prod_users", "DROP TABLE prod_users", "SELECT int(status) AS n FROM staging_raw"])
+@pytest.mark.parametrize(
+    "sql", ["SELECT nothing FROM prod_users", "DROP TABLE prod_users", "SELECT int(status) AS n FROM staging_raw"]
+)
 def test_a_failing_sql_model_reports_its_error_and_changes_nothing(warehouse, sql):
     fill(warehouse, staging_raw=orders([1]))
     assert run_sql_model(warehouse, "broken", sql).error

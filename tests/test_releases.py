@@ -33,7 +33,8 @@ def test_promotion_replaces_the_whole_live_set(filled):
         release.promote(filled)
     assert filled.snapshot().tables == reader.tables
     assert release.promote(filled) == ["orders", "users"]
-    assert [name for name in filled.snapshot().tables if name.startswith(("prod_", "dev_", "_"))] == ["prod_orders", "prod_users"]
+    visible = [name for name in filled.snapshot().tables if name.startswith(("prod_", "dev_", "_"))]
+    assert visible == ["prod_orders", "prod_users"]
     assert (reader.read("prod_orders").count(), filled.read("prod_orders").count()) == (2, 3)
 
 
@@ -86,7 +87,8 @@ def test_uploads_are_released_alike_when_every_step_is_followed_by_a_stop(spark,
         assert not warehouse.snapshot().with_prefix("prod_")
     assert release.release_uploads(warehouse, data.envelopes(), data.objects()) == ["feedback", "orders", "users"]
     for table in ("prod_orders", "prod_users", "prod_feedback"):
-        assert column(warehouse, table, "source_object") == sorted(r[1] for r in first_release(awkward) if r[0] == table)
+        expected = sorted(name for published_in, name, *_ in first_release(awkward) if published_in == table)
+        assert column(warehouse, table, "source_object") == expected
     assert set(statuses(warehouse).values()) == {"rejected"}
 
 

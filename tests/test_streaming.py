@@ -8,17 +8,18 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablewright.jobs.cycle import row_fates
+from tablewright.jobs.cycle_log import row_fates
 from tablewright.plans.presets import ORDERS_LOAD
 from tablewright.sources import schemas
 from tablewright.sources.warehouse import Change
-from tablewright.streaming.drift import EvolvingTable, alert_on_drift
+from tablewright.streaming.drift import alert_on_drift
+from tablewright.streaming.evolving import EvolvingTable
 from tablewright.streaming.intake import fetch_announced, stage_arrivals
-from tablewright.streaming.loading import cycle_on_threshold, fan_out
+from tablewright.streaming.loading import cycle_on_threshold, cycle_on_uploads, fan_out
 from tablewright.streaming.sink import read_stream
 from tests.support.awkward import START
 from tests.support.tables import assert_rows, envelope, fetch, staged, write_table
-from tests.support.warehouses import column, failing, fill, orders
+from tests.support.warehouses import column, failing, fill, orders, statuses
 
 SCHEMAS = {"staging_raw": schemas.STAGING, "bucket_objects": schemas.OBJECTS, "push_envelopes": schemas.ENVELOPES}
 
@@ -58,8 +59,8 @@ def test_objects_are_staged_once_and_later_batches_get_higher_ids(deliver, wareh
 
 
 def test_messages_are_remembered_across_restarts_and_replays(deliver, warehouse):
-    objects = fill(warehouse, bucket_objects=[("b", "here", START, b"[1]")]).objects()
-    send = partial(deliver, partial(fetch_announced, objects=objects), table="push_envelopes")
+    data = fill(warehouse, bucket_objects=[("b", "here", START, b"[1]")])
+    send = partial(deliver, partial(fetch_announced, read_objects=data.objects), table="push_envelopes")
     bodies = [envelope("b", "here", "m1"), envelope("b", "here", "m1"), envelope("b", "gone"), "broken"]
     lose_progress(lambda: send([(n, START, body) for n, body in enumerate(bodies)]))
     send([(n, START.replace(year=2030), body) for n, body in enumerate(bodies, 10)])
@@ -88,6 +89,25 @@ def test_rows_wait_across_restarts_until_they_reach_the_threshold(deliver, wareh
     assert column(warehouse, "dev_orders") == [1, 2, 4, 5, 6]
 
 
+def test_announced_uploads_are_staged_once_and_loaded_when_enough_wait(spark, deliver, warehouse, tmp_path):
+    def upload(name):
+        order = b'{"customer_email": "a@shop.example"}'
+        write_table(tmp_path / "bucket" / f"{name}.parquet", "bucket_objects", [("b", name, START, order)])
+        return envelope("b", name)
+
+    read_objects = partial(spark.read.parquet, str(tmp_path / "bucket"))
+    send = partial(deliver, partial(cycle_on_uploads, read_objects=read_objects, threshold=2), table="push_envelopes")
+    first = upload("first")
+    lose_progress(lambda: send([(1, START, first), (2, START, "broken")]))
+    send([(3, START, first), (4, START, envelope("b", "gone"))])
+    assert statuses(warehouse) == {1: "pending"}
+
+    send([(5, START, upload("second"))])
+    assert (column(warehouse, "dev_orders", "source_object"), statuses(warehouse)) == (["first", "second"], {})
+    assert column(warehouse, "invalid_envelopes", "delivery_id") == [2]
+    assert column(warehouse, "missing_objects", "object_name") == ["gone"]
+
+
 def test_a_stop_between_two_tables_loses_and_repeats_nothing(deliver, warehouse):
     rows = orders([1], email="a@shop.example") + orders([2], quantity="x")
     with failing("write", 2, OSError("the disk is full")), pytest.raises(StreamingQueryException):
@@ -123,5 +143,9 @@ def test_an_evolving_table_backfills_new_columns_and_rewrites_only_what_it_must(
     assert first_part in warehouse.snapshot().tables["grown"].parts
     assert_rows(
         warehouse.read("grown_schema_changes").where("batch_id > 0"),
-        [(2, "size", "size", None, "integer"), (2, "Item", "item__2", None, "text"), (3, "size", "size", "integer", "text")],
+        [
+            (2, "size", "size", None, "integer"),
+            (2, "Item", "item__2", None, "text"),
+            (3, "size", "size", "integer", "text"),
+        ],
     )
