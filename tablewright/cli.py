@@ -12,12 +12,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.discovery.proposal import propose_schema
-from tablewright.jobs import cycle, ingest, load, models, release, upkeep
+from tablewright.jobs import batches, cycle, ingest, load, models, release, staging, upkeep
+from tablewright.learning.classifier import load_classifier, train_classifier
+from tablewright.learning.designer import draft_schema
+from tablewright.operators.buffer import DEFAULT_THRESHOLD, WAITING
 from tablewright.plans.design import TableDesign, designs_from_spec
 from tablewright.plans.presets import LOADS, ORDERS_LOAD
 from tablewright.queries import all_queries
 from tablewright.runtime import build_session
-from tablewright.sources import schemas
+from tablewright.sources import layout, schemas
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming import drift, evolving, intake, loading
@@ -29,12 +32,13 @@ _ARGUMENTS = {
     "envelopes": {"help": "Parquet path of the push notifications"},
     "objects": {"help": "Parquet path of the uploaded objects"},
     "marks": {"help": "Parquet path of (staging_id, mark) rows"},
+    "labels": {"help": "Parquet path of (staging_id, entity, is_test) rows"},
     "name": {"help": "the table or model"},
     "file": {"help": "a file that holds one Spark SQL query"},
     "entities": {"nargs": "*", "help": "default: all"},
     "--design": {"help": "Parquet or JSON lines, one row per column; default: the built-in loads"},
     "--discover": {"action": "store_true", "help": "derive the design from the claimed rows"},
-    "--threshold": {"type": int, "default": cycle.DEFAULT_THRESHOLD, "help": "pending rows that start a cycle"},
+    "--threshold": {"type": int, "default": DEFAULT_THRESHOLD, "help": "pending rows that start a cycle"},
     "--interval": {"help": "keep running, e.g. '1 minute'; default: stop when caught up"},
 }
 
@@ -106,6 +110,18 @@ def _cycle(warehouse: Warehouse, args: Namespace) -> object:
     return result.report()
 
 
+@_command("batches", "--design", "--threshold")
+def _batches(warehouse: Warehouse, args: Namespace) -> object:
+    """Work off the pending rows in all-or-nothing batches. Rows of a failed load are lost."""
+    return batches.run_batches(warehouse, _designs(warehouse, args), args.threshold)
+
+
+@_command("load", "--design")
+def _load(warehouse: Warehouse, args: Namespace) -> object:
+    """Append the waiting rows to the proposed tables, without checking for repeats."""
+    return load.append_loads(warehouse, _designs(warehouse, args)).report()
+
+
 @_command("evolve", "--design")
 def _evolve(warehouse: Warehouse, args: Namespace) -> object:
     """Build the next proposed tables without settling the buffer."""
@@ -118,12 +134,31 @@ def _propose(warehouse: Warehouse, _: Namespace) -> object:
     return release.propose_tables(warehouse)
 
 
+@_command("draft")
+def _draft(warehouse: Warehouse, _: Namespace) -> object:
+    """Draft normalised tables for the waiting rows with the learned models."""
+    snapshot = warehouse.snapshot()
+    return draft_schema(staging.rows_to_parse(snapshot, *WAITING), snapshot.read_all(layout.LIVE_PREFIX))
+
+
 @_command("review", "--design")
 def _review(warehouse: Warehouse, args: Namespace) -> object:
     """Summarise what releasing a design would do."""
     return release.review_release(warehouse, _designs(warehouse, args))
 
 
+@_command("dictionary", "--design")
+def _dictionary(warehouse: Warehouse, args: Namespace) -> object:
+    """List the columns that releasing a design would publish, and how well they are filled."""
+    return release.document_release(warehouse.snapshot(), _designs(warehouse, args))
+
+
+@_command("backfill", "--design")
+def _backfill(warehouse: Warehouse, args: Namespace) -> object:
+    """Copy the live rows into a design's proposed tables."""
+    return release.table_sizes(release.backfill_tables(warehouse, _designs(warehouse, args)), (layout.PROPOSED_PREFIX,))
+
+
 @_command("release", "--design")
 def _release(warehouse: Warehouse, args: Namespace) -> object:
     """Make an approved design the live set, and clean the buffer."""
@@ -160,6 +195,12 @@ def _sql(warehouse: Warehouse, args: Namespace) -> object:
     return {result.table: result.row_count}
 
 
+@_command("claim")
+def _claim(warehouse: Warehouse, _: Namespace) -> object:
+    """Move the pending rows to processing for an outside loader."""
+    return {"cycle_id": cycle.claim_pending(warehouse)}
+
+
 @_command("settle", "marks")
 def _settle(warehouse: Warehouse, args: Namespace) -> object:
     """Apply lists of accepted and rejected ids to the buffer."""
@@ -190,6 +231,22 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
     upkeep.compact_table(warehouse, args.name)
 
 
+@_command("train", "labels")
+def _train(warehouse: Warehouse, args: Namespace) -> object:
+    """Learn from labelled buffer rows which entity a row is, and save the model."""
+    labels = warehouse.spark.read.schema(schemas.LABELS).parquet(args.labels)
+    train_classifier(warehouse, staging.read_buffer(warehouse.snapshot()), labels)
+    return warehouse.history(last=1)
+
+
+@_command("classify")
+def _classify(warehouse: Warehouse, _: Namespace) -> object:
+    """Predict the entity of each waiting row with the saved model."""
+    snapshot = warehouse.snapshot()
+    predicted = load_classifier(snapshot).predict(staging.rows_to_parse(snapshot, *WAITING))
+    return predicted.select("id", "object_name", "predicted_entity", "confidence")
+
+
 @_command("stream-objects", "folder", "--interval")
 def _stream_objects(warehouse: Warehouse, args: Namespace) -> None:
     """Stage the objects that arrive in a Parquet folder."""
@@ -264,12 +321,13 @@ def _parser() -> ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query on a folder of exported tables.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("folder", **_ARGUMENTS["folder"])
-    query.add_argument("--out", help="write the whole result to this new Parquet folder")
     for name, (handler, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.add_argument("warehouse", help="the warehouse's root folder")
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+    for command in commands.choices.values():
+        command.add_argument("--out", help="write a resulting table whole to this new Parquet folder")
     return parser
 
 
@@ -288,7 +346,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except JobFailed as failure:
         log.error("%s", failure)
         return 1
-    if getattr(args, "out", None):
+    if isinstance(result, DataFrame) and args.out:
         result.write.parquet(args.out)
     elif isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=60)

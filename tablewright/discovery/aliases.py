@@ -30,7 +30,7 @@ def alias_pairs(shapes: DataFrame) -> DataFrame:
     They should be merged if they hold addresses or their names share a word. `shapes` are typed
     shapes with the trait `value_class`, and with an `entity`.
     """
-    candidates = materialize(_candidates(_common_keys(shapes)))
+    candidates = _candidates(_common_keys(shapes))
     memberships = shapes.select("entity", "keys", "n", F.explode("keys").alias("key_a"))
     counted = (
         join_lookup(memberships, candidates, ["entity", "key_a"], weight="a_rows")
@@ -55,7 +55,7 @@ def alias_pairs(shapes: DataFrame) -> DataFrame:
 
 def _common_keys(shapes: DataFrame) -> DataFrame:
     """Each entity's frequent keys with their main value class: at most 20 per key of an average record."""
-    sizes = materialize(shapes.groupBy("entity").agg(F.sum("n").alias("total")))
+    sizes = shapes.groupBy("entity").agg(F.sum("n").alias("total"))
     most_frequent_class = F.struct(F.col("value_class").isNull(), -F.col("n"), "value_class")
     keys = (
         shapes.select("entity", "n", F.inline("fields"))

@@ -27,7 +27,7 @@ def covering_rows(rows: DataFrame, size: int = 50, shortlist: int = 500) -> Data
     spark = rows.sparkSession
     first_row = F.min(F.struct("id", "object_name")).alias("first")
     shapes = materialize(with_keys(rows).groupBy("keys").agg(first_row, F.count("*").alias("n")))
-    weights = count_keys(shapes)
+    weights = materialize(count_keys(shapes))
     (total_weight,) = weights.select(F.coalesce(F.sum("key_rows"), F.lit(0))).first()
     memberships = shapes.select("first.*", F.explode("keys").alias("key"))
     weighted = join_lookup(memberships, weights, ["key"], weight="key_rows")

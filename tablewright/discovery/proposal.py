@@ -81,7 +81,7 @@ def describe_proposal(spark: SparkSession, designs: Sequence[TableDesign], live:
 
 def _stem_tables(shapes: DataFrame, live: Mapping[str, StructType]) -> DataFrame:
     stems = discover_entities(shapes)
-    matched = join_lookup(stems, materialize(match_live_tables(stems, live)), ["entity"], weight="stem_count")
+    matched = join_lookup(stems, match_live_tables(stems, live), ["entity"], weight="stem_count")
     return materialize(matched.select("stem", "table_name", "stem_rows"))
 
 

@@ -37,7 +37,7 @@ def count_shapes(payloads: DataFrame) -> DataFrame:
 def count_keys(shapes: DataFrame) -> DataFrame:
     """The number of payloads that have each `key` of counted shapes, as `key_rows`."""
     memberships = shapes.select(F.explode("keys").alias("key"), "n")
-    return materialize(memberships.groupBy("key").agg(F.sum("n").alias("key_rows")))
+    return memberships.groupBy("key").agg(F.sum("n").alias("key_rows"))
 
 
 def cooccurring_keys(rows: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def cooccurring_keys(rows: DataFrame) -> DataFrame:
         .groupBy("key_a", "key_b")
         .agg(F.sum("n").alias("both_rows"))
     )
-    key_rows = count_keys(shapes)
+    key_rows = materialize(count_keys(shapes))
     for side in "ab":
         key, size = f"key_{side}", f"{side}_rows"
         pairs = join_lookup(pairs, key_rows.toDF(key, size), [key], weight=size)
@@ -77,7 +77,7 @@ def cluster_by_shape(rows: DataFrame, min_key_rows: int = 10, percent: int = 70)
     sets = reduced.groupBy("keys").agg(F.min("shape_id").alias("first_id"), F.sum("n").alias("set_rows"))
     cluster = F.min("first_id").alias("cluster_id"), F.sum("set_rows").alias("cluster_rows")
     clustered = join_lookup(reduced, group_sets(sets, Jaccard(percent), *cluster), ["keys"], weight="set_rows")
-    by_shape = materialize(clustered.select(F.col("all_keys").alias("keys"), "n", "cluster_id", "cluster_rows"))
+    by_shape = clustered.select(F.col("all_keys").alias("keys"), "n", "cluster_id", "cluster_rows")
     return join_lookup(records, by_shape, ["keys"], weight="n", how="left").select(
         "id",
         F.coalesce("cluster_id", "id").alias("cluster_id"),

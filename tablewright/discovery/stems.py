@@ -52,12 +52,12 @@ def profile_stems(shapes: DataFrame, min_rows: int = 1) -> DataFrame:
         .groupBy("stem", "field_key")
         .agg(F.sum("n").alias("key_rows"))
     )
-    sized = join_lookup(keys, materialize(sizes), ["stem"], weight="stem_rows")
+    sized = join_lookup(keys, sizes, ["stem"], weight="stem_rows")
     return sized.withColumn("share", F.col("key_rows") / F.col("stem_rows"))
 
 
 def label_by_stem(payloads: DataFrame, stems: DataFrame, label: str, how: str = "inner") -> DataFrame:
-    """The records among payloads or shapes, with the `label` that materialized `stems` give their stem."""
+    """The records among payloads or shapes, with the `label` that `stems` give their stem."""
     records = payloads.where(is_record(F.col("keys")))
     lookup = stems.select("stem", label, "stem_rows")
     return join_lookup(records, lookup, ["stem"], weight="stem_rows", how=how).drop("stem_rows")

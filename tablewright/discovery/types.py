@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import tokens
 from tablewright.functions.names import is_time_like
-from tablewright.plans.design import BIGINT, INTEGER, JSON, TEXT
+from tablewright.plans.design import BIGINT, INTEGER, INTEGER_TYPES, JSON, TEXT
 
 # What a value can be, as bits. `_QUOTED` is added to the first three for a JSON string.
 _FITS_INT, _FITS_BIGINT, _NO_INTEGER, _NESTED, _QUOTED = 1, 2, 4, 8, 16
@@ -38,7 +38,7 @@ def inferred_type(key: Column, evidence: Column) -> Column:
 
 def widened_type(stored_type: str, evidence: int) -> str:
     """The type for an existing column. An integer column takes digit strings too, and widens for the rest."""
-    if stored_type not in (INTEGER, BIGINT):
+    if stored_type not in INTEGER_TYPES:
         return stored_type
     if evidence & (_NO_INTEGER | _NESTED):
         return TEXT

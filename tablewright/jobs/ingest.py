@@ -18,7 +18,7 @@ from tablewright.jobs.staging import stored_buffer
 from tablewright.operators.buffer import PENDING
 from tablewright.operators.joins import broadcast_if_small, not_in_history
 from tablewright.operators.numbering import number_rows, unique_numbers
-from tablewright.runtime import in_parallel, observed, stashed, union_all
+from tablewright.runtime import in_even_files, in_parallel, observed, stashed, union_all
 from tablewright.sources import layout
 from tablewright.sources.notifications import announced_objects, decode_deliveries, invalid_envelopes
 from tablewright.sources.objects import parse_payloads
@@ -77,9 +77,9 @@ def stage_announced(change: Change, envelopes: DataFrame, objects: DataFrame) ->
 
         def list_missing() -> Table:
             gone = announced.where(~is_stored).select(*FILE, "first_delivery_id", "received_at")
-            return change.write(_not_yet_staged(change.base, gone, FILE))
+            return change.write(in_even_files(_not_yet_staged(change.base, gone, FILE)))
 
-        list_invalid = partial(change.write, invalid_envelopes(deliveries))
+        list_invalid = partial(change.write, in_even_files(invalid_envelopes(deliveries)))
         return Intake(*in_parallel(change.spark, [stage, list_invalid, list_missing]))
 
 

@@ -22,7 +22,7 @@ from tablewright.operators.extract import Extraction, Tally, Target, extract
 from tablewright.operators.fields import describe_fields
 from tablewright.plans.design import TableDesign
 from tablewright.plans.presets import MODELS
-from tablewright.runtime import in_parallel, small_frame, spread
+from tablewright.runtime import in_even_files, in_parallel, small_frame, spread
 from tablewright.sources.layout import BUFFER, MODEL_PREFIX, PROPOSED_PREFIX, QUARANTINE_PREFIX
 from tablewright.sources.warehouse import Change, Warehouse
 
@@ -88,7 +88,7 @@ def _build(change: Change, extraction: Extraction, tally: Tally, target: Target)
     """Replace one model's table and quarantine, and return its line of the report."""
     name, written, error = MODEL_PREFIX + target.entity, 0, None
     try:
-        frames = (extraction.rows(target), extraction.quarantine(target))
+        frames = (extraction.rows(target), in_even_files(extraction.quarantine(target)))
         table, quarantine = in_parallel(change.spark, [partial(change.write, frame) for frame in frames])
     except _SPARK_ERRORS as failure:
         log.error("could not build %s: %s", name, failure)

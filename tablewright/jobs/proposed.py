@@ -13,7 +13,7 @@ from tablewright.operators import migrate
 from tablewright.operators.extract import Extraction, Tally, Target
 from tablewright.plans.design import TableDesign
 from tablewright.plans.evolution import narrowed_columns, only_widens
-from tablewright.runtime import in_parallel, union_all
+from tablewright.runtime import in_even_files, in_parallel, union_all
 from tablewright.sources import layout
 from tablewright.sources.layout import LIVE_PREFIX, PROPOSED_PREFIX
 from tablewright.sources.warehouse import Change, Snapshot, Table
@@ -97,7 +97,7 @@ def quarantine_rows(change: Change, extraction: Extraction, tally: Tally, target
     rows = extraction.quarantine(target)
     change.create(name, rows.schema.toNullable())
     if tally.failed[target.entity]:
-        _append_new(change, name, rows, tally)
+        _append_new(change, name, in_even_files(rows), tally)
 
 
 def make_live(change: Change) -> list[str]:
@@ -131,7 +131,7 @@ def _record_misfits(change: Change, sources: Sequence[tuple[TableDesign, Table]]
         for column in narrowed_columns(design, table.schema)
     ]
     if misfits:
-        change.append(layout.BACKFILL_MISFITS, union_all(misfits))
+        change.append(layout.BACKFILL_MISFITS, in_even_files(union_all(misfits)))
 
 
 def _append_new(change: Change, name: str, rows: DataFrame, tally: Tally) -> Table:

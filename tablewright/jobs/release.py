@@ -71,7 +71,7 @@ def review_release(warehouse: Warehouse, designs: Sequence[TableDesign]) -> Data
 
 def document_release(snapshot: Snapshot, designs: Sequence[TableDesign]) -> DataFrame:
     """The data dictionary of the tables that `merge_release` would publish. Nothing is changed."""
-    live = {entity: snapshot.read(table) for entity, table in snapshot.with_prefix(LIVE_PREFIX).items()}
+    live = snapshot.read_all(LIVE_PREFIX)
     payloads = staging.rows_to_parse(snapshot, *WAITING).select("id", "object_name", "raw_payload")
     with extract(payloads, designs).routed().stashed() as (extraction, tally):
 

@@ -16,7 +16,7 @@ from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.order_lines import order_lines
 from tablewright.operators.reconcile import LEFTOVER, UNANNOUNCED, object_states
 from tablewright.plans.design import TableDesign
-from tablewright.runtime import in_parallel, materialize, observed, stash, union_all
+from tablewright.runtime import in_even_files, in_parallel, observed, stash, union_all
 from tablewright.sources import layout
 from tablewright.sources.layout import LIVE_PREFIX
 from tablewright.sources.notifications import decode_deliveries, finished_uploads
@@ -27,7 +27,7 @@ from tablewright.sources.warehouse import Warehouse
 def settle_buffer(warehouse: Warehouse, marks: DataFrame) -> dict[str, int]:
     """Apply (`staging_id`, `mark`) rows to the buffer, and count the rows removed and rejected."""
     change = warehouse.begin()
-    decided = staging.read_buffer(change).join(broadcast_if_small(materialize(decisions(marks))), "id", "left")
+    decided = staging.read_buffer(change).join(broadcast_if_small(decisions(marks)), "id", "left")
     is_accepted = F.col("is_accepted")
     decided, counts = observed(decided, removed=F.count_if(is_accepted), rejected=F.count_if(~is_accepted))
     staging.replace_buffer(change, settle(decided))
@@ -73,7 +73,7 @@ def reconcile_buckets(warehouse: Warehouse, envelopes: DataFrame, objects: DataF
     states = stash(object_states(objects, finished_uploads(decode_deliveries(envelopes)), staging.read_buffer(change)))
 
     def write_list(name: str, state: str) -> None:
-        change.replace(name, states.where(F.col("object_state") == state).select(*FILE))
+        change.replace(name, in_even_files(states.where(F.col("object_state") == state).select(*FILE)))
 
     lists = {layout.LEFTOVER_OBJECTS: LEFTOVER, layout.UNANNOUNCED_OBJECTS: UNANNOUNCED}
     in_parallel(warehouse.spark, [partial(write_list, name, state) for name, state in lists.items()])
@@ -92,7 +92,7 @@ def compact_table(warehouse: Warehouse, name: str) -> None:
     """Rewrite a table that many appends have left in small files into files of even size."""
     change = warehouse.begin()
     if name == layout.BUFFER:
-        staging.replace_buffer(change, staging.read_buffer(change).hint("rebalance"))
+        staging.replace_buffer(change, in_even_files(staging.read_buffer(change)))
     else:
-        change.replace(name, change.read(name).hint("rebalance"))
+        change.replace(name, in_even_files(change.read(name)))
     change.commit("compact_table", table=name)

@@ -58,7 +58,7 @@ def cluster_records(warehouse: Warehouse, rows: DataFrame, max_clusters: int = M
     change = warehouse.begin()
     change.replace(CLUSTER_PROFILES, clustering.describe(warehouse.spark).coalesce(1))
     change.commit("cluster_records", sizes=clustering.sizes)
-    return join_lookup(records, materialize(clustering.assign(shapes)), ["keys"], weight="n").select("id", "cluster_no")
+    return join_lookup(records, clustering.assign(shapes), ["keys"], weight="n").select("id", "cluster_no")
 
 
 def fit_clusters(shapes: DataFrame, max_clusters: int = MAX_CLUSTERS) -> Clustering:

@@ -118,7 +118,7 @@ def _profile(cells: DataFrame, owner: str, sizes: DataFrame) -> DataFrame:
         )
     )
     is_frequent = F.col("present") * 100 >= F.col("total") * NEW_COLUMN_PERCENT
-    return join_lookup(keys, materialize(sizes), [owner], weight="total").withColumn("is_frequent", is_frequent)
+    return join_lookup(keys, sizes, [owner], weight="total").withColumn("is_frequent", is_frequent)
 
 
 def _same_field(shapes: DataFrame, keys: DataFrame, lookalikes: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
@@ -131,7 +131,7 @@ def _same_field(shapes: DataFrame, keys: DataFrame, lookalikes: DataFrame, live:
     renames = keys.join(lookalikes, "field_key").where(in_own_table)
 
     pair = ["entity", "field_key", "other"]
-    candidates = materialize(spellings.select(pair).union(aliases.select(pair)).union(renames.select(pair)).distinct())
+    candidates = spellings.select(pair).union(aliases.select(pair)).union(renames.select(pair)).distinct()
     together = F.sum(F.col("n") * F.array_contains("keys", F.col("other")).cast("int"))
     return (
         shapes.select("entity", "keys", "n", F.explode("keys").alias("field_key"))

@@ -19,7 +19,7 @@ def restaged_files(buffer: DataFrame) -> DataFrame:
     of a file together in one task.
     """
     files = buffer.groupBy(*FILE).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    restaged = materialize(files.where(F.col("copies") > 1))
+    restaged = files.where(F.col("copies") > 1)
     digests = buffer.select("id", *FILE, F.unhex(F.sha2("raw_payload", 256)).alias("digest"))
     copies = materialize(join_lookup(digests, restaged, FILE, weight="copies").drop("copies"))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from tablewright.functions import tokens
 from tablewright.functions.columns import all_of, any_of, count_true, string_array
 from tablewright.operators.buffer import ACCEPTED, REJECTED
 from tablewright.operators.fields import FieldPicker
-from tablewright.plans.design import BIGINT, INTEGER, JSON, TEXT, ColumnDesign, TableDesign
+from tablewright.plans.design import BIGINT, INTEGER, INTEGER_TYPES, JSON, TEXT, ColumnDesign, TableDesign
 from tablewright.runtime import observed, stashed
 from tablewright.sources.objects import RAW_KEY
 
@@ -26,8 +26,8 @@ _FAILURES = "array<struct<column_name: string, text_value: string>>"
 _CONVERTERS = {
     TEXT: tokens.to_text,
     JSON: tokens.to_json,
-    INTEGER: lambda token: tokens.to_integer(token, "int"),
-    BIGINT: lambda token: tokens.to_integer(token, "bigint"),
+    INTEGER: lambda token: tokens.to_integer(token, INTEGER),
+    BIGINT: lambda token: tokens.to_integer(token, BIGINT),
 }
 
 
@@ -43,48 +43,58 @@ class Target:
     def entity(self) -> str:
         return self.design.entity
 
-    @property
+    @cached_property
     def routed(self) -> Column:
         """The row belongs to the table."""
         return F.col(f"routed_{self.slot}")
 
-    @property
+    @cached_property
     def failed(self) -> Column:
         """The row belongs to the table but has a bad integer for it."""
-        return self.routed & F.col(f"misfit_{self.slot}")
+        return F.col(f"failed_{self.slot}")
 
-    @property
+    @cached_property
     def kept(self) -> Column:
         """The row belongs to the table and fits it."""
-        return self.routed & ~F.col(f"misfit_{self.slot}")
+        return self.routed & ~self.failed
 
-    @property
     def failures(self) -> Column:
         """The row's bad integers as an array of (`column_name`, `text_value`)."""
-        entries = [
-            F.when(self._is_bad(column), F.struct(F.lit(column.name), self.text(column.name)))
-            for column in self.design.columns
-            if column.is_integer
-        ]
-        return F.array_compact(F.array(*entries)).cast(_FAILURES)
+        by_type = self.design.columns_by_type()
+        per_type = [self._failures(kind, by_type[kind]) for kind in INTEGER_TYPES if kind in by_type]
+        return F.concat(F.array().cast(_FAILURES), *per_type)
 
     def text(self, column_name: str) -> Column:
         """What a column of the design finds in the row, as text."""
         return tokens.to_text(self.picker.find(self.design.column(column_name)))
 
-    def flags(self, is_assigned: bool) -> list[Column]:
-        """The two columns that `routed`, `failed` and `kept` are read from."""
+    def routing_test(self, is_assigned: bool) -> Column:
+        """The select item that `routed` refers to."""
         design, picker = self.design, self.picker
         conditions = [picker.has_value(column) for column in design.columns if column.required]
         if design.selector_keys is not None:
             conditions.append(picker.has_any(design.selector_keys, bare_names=design.match_bare_names))
         if is_assigned:
-            conditions += [F.col(ASSIGNED_TABLE).eqNullSafe(design.entity), picker.is_record()]
-        is_misfit = any_of(self._is_bad(column) for column in design.columns if column.is_integer)
-        return [all_of(conditions).alias(f"routed_{self.slot}"), is_misfit.alias(f"misfit_{self.slot}")]
+            conditions.append(F.col(ASSIGNED_TABLE).eqNullSafe(design.entity))
+        return all_of(conditions).alias(f"routed_{self.slot}")
+
+    def failure_test(self) -> Column:
+        """The select item that `failed` refers to."""
+        by_type = self.design.columns_by_type()
+        found = {kind: self.picker.find_all(by_type[kind]) for kind in INTEGER_TYPES if kind in by_type}
+        tests = [F.exists(candidates, self._is_bad(kind)) for kind, candidates in found.items()]
+        return (self.routed & any_of(tests)).alias(f"failed_{self.slot}")
+
+    def _is_bad(self, kind: str) -> Callable[[Column], Column]:
+        return lambda token: tokens.is_bad_integer(token, kind, strict=self.design.strict_integers)
+
+    def _failures(self, kind: str, columns: Sequence[ColumnDesign]) -> Column:
+        def entry(name: Column, token: Column) -> Column:
+            described = F.struct(name.alias("column_name"), tokens.to_text(token).alias("text_value"))
+            return F.when(self._is_bad(kind)(token), described)
 
-    def _is_bad(self, column: ColumnDesign) -> Column:
-        return tokens.is_bad_integer(self.picker.find(column), column.sql_type, strict=self.design.strict_integers)
+        names = string_array(column.name for column in columns)
+        return F.array_compact(F.zip_with(names, self.picker.find_all(columns), entry))
 
 
 @dataclass(frozen=True)
@@ -151,16 +161,14 @@ class Extraction:
         """The typed rows of one table, lineage first."""
         # One loop converts all columns of a type. With an expression per column, a wide table
         # compiles into a method that is too large for the JIT compiler and runs three times slower.
-        found: dict[str, list[Column]] = defaultdict(list)
-        cells = []
-        for column in target.design.columns:
-            cells.append(F.get(f"{column.type}_values", len(found[column.type])))
-            found[column.type].append(target.picker.find(column))
-        converted = [F.transform(F.array(*found[kind]), _CONVERTERS[kind]).alias(f"{kind}_values") for kind in found]
+        converted, cells = [], {}
+        for kind, columns in target.design.columns_by_type().items():
+            converted.append(F.transform(target.picker.find_all(columns), _CONVERTERS[kind]).alias(f"{kind}_values"))
+            cells |= {column: f"{kind}_values[{position}]" for position, column in enumerate(columns)}
         return (
             self.frame.where(target.kept)
             .select("id", "object_name", *converted)
-            .select("id", "object_name", *cells)
+            .selectExpr("id", "object_name", *(cells[column] for column in target.design.columns))
             .toDF(*target.design.schema.names)
         )
 
@@ -169,14 +177,14 @@ class Extraction:
         return self.frame.where(target.failed).select(
             F.col("id").alias("source_id"),
             F.col("object_name").alias("source_object"),
-            target.failures.alias("failures"),
+            target.failures().alias("failures"),
             "raw_payload",
         )
 
     def cast_failures(self) -> DataFrame:
         """One row per value that would make a load fail."""
         per_table = [
-            F.struct(F.lit(target.entity).alias("entity"), F.when(target.failed, target.failures).alias("failures"))
+            F.struct(F.lit(target.entity).alias("entity"), F.when(target.failed, target.failures()).alias("failures"))
             for target in self.targets
         ]
         return (
@@ -243,9 +251,12 @@ def extract(rows: DataFrame, designs: Sequence[TableDesign]) -> Extraction:
         .when(any_of(target.routed for target in targets), OK)
         .otherwise(UNROUTED)
     )
+    picked = picker.read(rows)
+    if is_assigned:
+        picked = picked.withColumn(ASSIGNED_TABLE, F.when(picker.is_record(), F.col(ASSIGNED_TABLE)))
     frame = (
-        picker.read(rows)
-        .select("*", *(flag for target in targets for flag in target.flags(is_assigned)))
+        picked.select("*", *(target.routing_test(is_assigned) for target in targets))
+        .select("*", *(target.failure_test() for target in targets))
         .withColumns({"entity_count": count_true(target.routed for target in targets), "reason": reason})
     )
     return Extraction(frame, targets)

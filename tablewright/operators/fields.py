@@ -8,11 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import documents, tokens
-from tablewright.functions.columns import null, once
+from tablewright.functions.columns import once
 from tablewright.functions.times import date_form, to_instant
 from tablewright.plans.design import JSON, ColumnDesign, Precedence
 from tablewright.sources.objects import RAW_KEY
 
+# How each precedence treats one of a column's source keys. A design can have hundreds of keys, and
+# SQL text reaches the JVM in one call where `Column` objects take several calls for every node.
+_CHOICES = {
+    Precedence.PRESENT: "WHEN {token} IS NOT NULL THEN {token}",
+    Precedence.NON_EMPTY: "WHEN {token} NOT IN ('{null}', '{empty}') THEN {token}",
+    Precedence.NON_NULL: "WHEN {token} = '{empty}' THEN NULL WHEN {token} <> '{null}' THEN {token}",
+}
+
 
 class FieldPicker:
     """Reads a fixed set of keys from each payload and skips all other members.
@@ -21,32 +29,30 @@ class FieldPicker:
     """
 
     def __init__(self, keys: Iterable[str]) -> None:
-        self._tokens = {key: F.col(f"picked.k{position}") for position, key in enumerate(dict.fromkeys(keys))}
+        self._fields = {key: f"picked.k{position}" for position, key in enumerate(dict.fromkeys(keys))}
 
     def read(self, rows: DataFrame) -> DataFrame:
         """Add the column `picked`, which is NULL unless the payload is an object."""
-        return rows.withColumn("picked", once(documents.pick(F.col("raw_payload"), list(self._tokens))))
+        return rows.withColumn("picked", once(documents.pick(F.col("raw_payload"), list(self._fields))))
 
     def token(self, key: str) -> Column:
         """The key's token: NULL if the key is missing or the payload is no object."""
-        return self._tokens[key]
+        return F.col(self._fields[key])
 
     def has_any(self, keys: Sequence[str], *, bare_names: bool = False) -> Column:
         """Whether any of the keys is present or, with `bare_names`, named by a non-object payload."""
-        is_member = _first(map(self.token, keys)).isNotNull()
+        is_member = F.expr(self._choice(keys, Precedence.PRESENT)).isNotNull()
         if not bare_names:
             return is_member
         return F.when(F.col("picked").isNull(), documents.names_any(F.col("raw_payload"), keys)).otherwise(is_member)
 
     def find(self, column: ColumnDesign) -> Column:
         """The token that a column takes from its source keys, or NULL."""
-        candidates = map(self.token, column.keys)
-        if column.precedence is Precedence.PRESENT:
-            return _first(candidates)
-        if column.precedence is Precedence.NON_EMPTY:
-            return _first(F.when(tokens.is_filled(token), token) for token in candidates)
-        found = _first(F.when(token != tokens.JSON_NULL, token) for token in candidates)
-        return F.when(found != tokens.EMPTY_STRING, found)
+        return F.expr(self._choice(column.keys, column.precedence))
+
+    def find_all(self, columns: Iterable[ColumnDesign]) -> Column:
+        """What each of the columns finds, as an array."""
+        return F.expr(f"array({', '.join(self._choice(column.keys, column.precedence) for column in columns)})")
 
     def has_value(self, column: ColumnDesign) -> Column:
         """Whether the column will be filled. JSON null fills a json column only."""
@@ -58,9 +64,10 @@ class FieldPicker:
         is_unwrapped = F.col("picked").isNotNull() & self.token(RAW_KEY).isNull()
         return is_unwrapped & ~documents.is_empty_object(F.col("raw_payload"))
 
-
-def _first(candidates: Iterable[Column]) -> Column:
-    return F.coalesce(*(list(candidates) or [null("string")]))
+    def _choice(self, keys: Sequence[str], precedence: Precedence) -> str:
+        constants = {"null": tokens.JSON_NULL, "empty": tokens.EMPTY_STRING}
+        cases = [_CHOICES[precedence].format(token=self._fields[key], **constants) for key in keys]
+        return f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS string)"
 
 
 def is_record(keys: Column) -> Column:

@@ -7,19 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.runtime import materialize, observed
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_ROWS_PER_KEY = 2_000_000
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame, which should be materialized or cheap to compute again."""
-    (size,) = frame.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return (size or 0) <= MAX_BROADCAST_BYTES
-
-
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a frame for broadcast if it is small. A larger one is left to a shuffle join."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+    """Compute a frame, and mark it for broadcast if it is small. A larger one is left to a shuffle join."""
+    frame, is_small = _measured(frame)
+    return F.broadcast(frame) if is_small else frame
 
 
 def not_in_history(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -27,14 +24,14 @@ def not_in_history(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> Da
 
     If the rows are few, the history is cut down to their keys as it is scanned, and not shuffled.
     """
-    keys = rows.select(*on).distinct()
-    if fits_broadcast(keys):
+    keys, is_small = _measured(rows.select(*on))
+    if is_small:
         history = history.join(F.broadcast(keys), list(on), "left_semi")
     return rows.join(history, list(on), "left_anti")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, weight: str, how: str = "inner") -> DataFrame:
-    """Add the columns of a materialized `lookup`, which has one row per key, to rows with skewed keys.
+    """Add the columns of `lookup`, which has one row per key, to rows whose keys may be skewed.
 
     A small lookup is broadcast. Otherwise each hot key is salted: its rows are dealt out over
     several tasks, and its lookup row is copied to each of them.
@@ -43,7 +40,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, weight
         weight: The lookup column that tells about how many of the rows have the key.
         how: 'inner', 'left' or 'left_semi'.
     """
-    if fits_broadcast(lookup):
+    lookup, is_small = _measured(lookup)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
     salts = F.greatest(F.ceil(F.col(weight) / MAX_ROWS_PER_KEY), F.lit(1))
     hot_keys = broadcast_if_small(lookup.select(*on, salts.alias("salts")).where(F.col("salts") > 1))
@@ -54,3 +52,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, weight
     )
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "salt"], how).drop("salt", "salts")
+
+
+def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize a frame, and tell from the same pass whether it is small enough to broadcast."""
+    sized, size = observed(frame, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    stored = materialize(sized)
+    return stored, (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES

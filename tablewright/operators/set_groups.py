@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.components import connected_components
-from tablewright.operators.joins import join_lookup
+from tablewright.operators.joins import broadcast_if_small, join_lookup
 from tablewright.runtime import materialize
 
 _CROWDED_PAIRS = 1_000_000
@@ -69,14 +69,13 @@ def group_sets(sets: DataFrame, rule: LinkRule, *summaries: Column) -> DataFrame
     """Group the rows whose `keys` are connected by a chain of links.
 
     `keys` is an array without repeats; an empty one links to nothing. `summaries` are named
-    aggregates over a group. Returns the rows with their group's summaries, materialized.
+    aggregates over a group. Returns the rows with their group's summaries.
     """
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(_spanning_edges(nodes, rule))
     labelled = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    groups = materialize(labelled.groupBy("component").agg(F.count("*").alias("group_size"), *summaries))
-    grouped = join_lookup(labelled, groups, ["component"], weight="group_size")
-    return materialize(grouped.drop("component", "node", "group_size"))
+    groups = labelled.groupBy("component").agg(F.count("*").alias("group_size"), *summaries)
+    return join_lookup(labelled, groups, ["component"], weight="group_size").drop("component", "node", "group_size")
 
 
 def _spanning_edges(nodes: DataFrame, rule: LinkRule) -> DataFrame:
@@ -100,7 +99,7 @@ def _spanning_edges(nodes: DataFrame, rule: LinkRule) -> DataFrame:
 def _tails(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     """Each set's `size`, with its `tail` from every prefix key that another set has too."""
     memberships = nodes.select("node", F.explode("keys").alias("key"))
-    frequencies = materialize(memberships.groupBy("key").agg(F.count("*").alias("frequency")))
+    frequencies = memberships.groupBy("key").agg(F.count("*").alias("frequency"))
     rarest_first = (
         join_lookup(memberships, frequencies, ["key"], weight="frequency")
         .groupBy("node")
@@ -122,7 +121,7 @@ def _class_links(classes: DataFrame, rule: LinkRule) -> DataFrame:
     if crowded.isEmpty():
         return _compare(classes.withColumns({"label": F.col("id"), "in_main": F.lit(False), "tiles": F.lit(1)}), rule)
 
-    likely = materialize(_likely_links(classes.join(materialize(crowded), "key", "left_semi"), rule))
+    likely = materialize(_likely_links(classes.join(broadcast_if_small(crowded), "key", "left_semi"), rule))
     components = connected_components(likely).withColumnRenamed("node", "id")
     labelled = classes.join(components, "id", "left").withColumn("label", F.coalesce("component", "id"))
     return likely.union(_compare(materialize(_tiled(labelled)), rule))
@@ -140,7 +139,7 @@ def _likely_links(classes: DataFrame, rule: LinkRule) -> DataFrame:
     fewest_other_keys = F.struct(member["size"] - F.size(member["tail"]), F.xxhash64(member["id"], "bucket"))
     hubs = members.groupBy("bucket").agg(F.min_by(member, fewest_other_keys).alias("hub"), F.count("*").alias("n"))
     return (
-        join_lookup(members, materialize(hubs.where(F.col("n") > 1)), ["bucket"], weight="n")
+        join_lookup(members, hubs.where(F.col("n") > 1), ["bucket"], weight="n")
         .where((member["id"] != hub["id"]) & _linked(rule, member, hub))
         .select(member["id"].alias("a"), hub["id"].alias("b"))
     )
@@ -158,7 +157,7 @@ def _tiled(classes: DataFrame) -> DataFrame:
         F.sum("n").alias("block_size"),
         (F.floor(F.sqrt(open_pairs) / _ANCHORS_PER_TILE) + 1).alias("tiles"),
     )
-    in_blocks = join_lookup(classes, materialize(blocks), ["key"], weight="block_size")
+    in_blocks = join_lookup(classes, blocks, ["key"], weight="block_size")
     return in_blocks.withColumn("in_main", F.col("label") == F.col("main"))
 
 

@@ -42,10 +42,10 @@ def unread_fields(rows: DataFrame, designs: Sequence[TableDesign]) -> DataFrame:
 
     Accepted rows leave the buffer, so these values are gone once a cycle has run.
     """
-    accepted = extract(rows, designs).accepted()
+    accepted = extract(rows, [design.deciding_part() for design in designs]).accepted()
 
     def is_lost(key: Column, token: Column) -> Column:
-        is_read = any_of(target.routed & key.isin(*target.design.source_keys) for target in accepted.targets)
+        is_read = any_of(target.routed & key.isin(*designs[target.slot].source_keys) for target in accepted.targets)
         return ~is_read & tokens.is_filled(token)
 
     lost_keys = F.map_keys(F.map_filter(documents.members(F.col("raw_payload")), is_lost))

@@ -14,6 +14,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tablewright.runtime import collect_bounded
 
 TEXT, INTEGER, BIGINT, JSON = "text", "integer", "bigint", "json"
+# These two are also the names of their SQL types.
+INTEGER_TYPES = (INTEGER, BIGINT)
 LINEAGE = ("source_id", "source_object")
 MAX_DESIGN_COLUMNS = 100_000
 
@@ -80,7 +82,7 @@ class ColumnDesign:
 
     @property
     def is_integer(self) -> bool:
-        return self.type in (INTEGER, BIGINT)
+        return self.type in INTEGER_TYPES
 
     @property
     def sql_type(self) -> str:
@@ -119,8 +121,14 @@ class TableDesign:
         return tuple(dict.fromkeys(key for column in self.columns for key in column.keys))
 
     def column(self, name: str) -> ColumnDesign:
+        """The column of a given name."""
         return {column.name: column for column in self.columns}[name]
 
+    def columns_by_type(self) -> dict[str, list[ColumnDesign]]:
+        """The columns of each type that occurs, in table order."""
+        types = dict.fromkeys(column.type for column in self.columns)
+        return {kind: [column for column in self.columns if column.type == kind] for kind in types}
+
     def deciding_part(self) -> TableDesign:
         """Only the columns that decide whether a row belongs and fits; cheaper to extract."""
         return replace(self, columns=tuple(c for c in self.columns if c.required or c.is_integer))

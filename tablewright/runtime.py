@@ -93,6 +93,11 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan
 
 
+def in_even_files(frame: DataFrame) -> DataFrame:
+    """Shuffle rows into evenly sized files. A thin selection would otherwise leave a tiny file per input split."""
+    return frame.hint("rebalance")
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect schema-sized rows, failing instead of truncating when there are too many."""
     rows = frame.take(limit + 1)

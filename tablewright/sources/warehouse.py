@@ -151,6 +151,10 @@ class Snapshot:
             table = self.tables[table]
         return self.spark.read.schema(table.schema).parquet(*table.parts)
 
+    def read_all(self, prefix: str) -> dict[str, DataFrame]:
+        """The rows of the tables `with_prefix`."""
+        return {name: self.read(table) for name, table in self.with_prefix(prefix).items()}
+
     def count_rows(self, table: Table) -> int:
         """A table's size. Rows are counted as they are written, so only attached folders are scanned."""
         known = self.warehouse.part_rows

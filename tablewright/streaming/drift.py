@@ -45,12 +45,12 @@ def _raise_alerts(fields: DataFrame, live: Iterable[StructType]) -> DataFrame:
     key, token = F.col("field_key"), F.col("token")
     columns = sorted({column for schema in live for column in column_types(schema).items()})
 
-    def is_bad(column_type: str, sql_type: str) -> Column:
-        names = [name for name, kind in columns if kind == column_type]
-        return key.isin(names) & tokens.is_bad_integer(token, sql_type)
+    def is_bad(integer_type: str) -> Column:
+        names = [name for name, kind in columns if kind == integer_type]
+        return key.isin(names) & tokens.is_bad_integer(token, integer_type)
 
     is_unknown = ~key.isin([name for name, _ in columns])
-    return fields.where(is_unknown | is_bad(INTEGER, "int") | is_bad(BIGINT, "bigint")).select(
+    return fields.where(is_unknown | is_bad(INTEGER) | is_bad(BIGINT)).select(
         key,
         F.when(is_unknown, "unknown_key").otherwise("bad_integer").alias("alert_kind"),
         F.lit(1).cast("bigint").alias("row_count"),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.jobs.ingest import stage_objects
 from tablewright.operators.joins import broadcast_if_small, not_in_history
-from tablewright.runtime import in_parallel, materialize, stashed
+from tablewright.runtime import in_even_files, in_parallel, materialize, stashed
 from tablewright.sources.layout import INVALID_ENVELOPES, NOTIFICATIONS
 from tablewright.sources.notifications import decode_deliveries, distinct_messages, invalid_envelopes
 from tablewright.sources.objects import parse_payloads
@@ -51,7 +51,7 @@ def fetch_announced(
                 change.spark,
                 [
                     partial(_append_notifications, change, deliveries, read_objects()),
-                    partial(change.append, INVALID_ENVELOPES, invalid_envelopes(deliveries)),
+                    partial(change.append, INVALID_ENVELOPES, in_even_files(invalid_envelopes(deliveries))),
                 ],
             )
 
