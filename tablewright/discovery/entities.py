@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from tablewright.discovery.stems import count_stem_shapes, label_by_stem, profile_stems, with_stem
 from tablewright.operators.fields import records_with_keys
 from tablewright.operators.joins import join_lookup
-from tablewright.operators.set_groups import Containment, group_sets
+from tablewright.operators.link_rules import Containment
+from tablewright.operators.set_groups import group_sets
 from tablewright.plans.design import column_types
 from tablewright.runtime import materialize, stash
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import tokens
 from tablewright.operators.joins import join_lookup
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, on_all_cores
 
 _SKETCH_SIZE = 1_000
-_CANDIDATE_HASHES = 128
+_CANDIDATE_HASHES = 256
 _KEYS_PER_TILE = 100
 
 
@@ -27,7 +27,8 @@ def value_overlaps(fields: DataFrame, similarity: float = 0.3, min_values: int =
     """
     sketches = materialize(_sketches(fields).where(F.size("sketch") >= min_values))
     fewest_shared = int(2 * min_values * similarity / (1 + similarity))
-    pairs = _candidate_pairs(sketches, skip=min(fewest_shared - 1, _CANDIDATE_HASHES // 16))
+    pairs = _candidate_pairs(sketches, similarity, skip=min(fewest_shared - 1, _CANDIDATE_HASHES // 16))
+    pairs = on_all_cores(pairs, "key_a", "key_b")
     for side in "ab":
         pairs = pairs.join(sketches.toDF(f"key_{side}", side), f"key_{side}")
 
@@ -51,15 +52,19 @@ def _sketches(fields: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(sketches: DataFrame, skip: int) -> DataFrame:
-    """Keys that share one of their lowest hashes.
+def _candidate_pairs(sketches: DataFrame, similarity: float, skip: int) -> DataFrame:
+    """Keys that share at least half as many of their lowest hashes as similar keys are expected to.
 
     Similar keys share more than `skip` of those, so each key can leave out its `skip` most
     widespread ones. That keeps placeholders like 'n/a' from pairing every key with every other.
     A hash that many keys still share is split into tiles, so that no task gets all its pairs.
     """
-    entries = sketches.select("field_key", F.explode(F.slice("sketch", 1, _CANDIDATE_HASHES)).alias("hash"))
-    shared = materialize(entries.groupBy("hash").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
+    lowest = F.slice("sketch", 1, _CANDIDATE_HASHES)
+    needed = F.size(lowest) * (similarity / 2) - skip
+    entries = sketches.select("field_key", needed.alias("needed"), lowest.alias("hashes")).select(
+        "field_key", "needed", F.explode("hashes").alias("hash")
+    )
+    shared = entries.groupBy("hash").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     widest_first = Window.partitionBy("field_key").orderBy(F.desc("holders"), "hash")
     telling = (
         join_lookup(entries, shared, ["hash"], weight="holders")
@@ -67,7 +72,14 @@ def _candidate_pairs(sketches: DataFrame, skip: int) -> DataFrame:
         .where(F.col("rank") > skip)
     )
     key, tiles = F.col("field_key"), F.ceil(F.col("holders") / _KEYS_PER_TILE)
-    firsts = telling.select("hash", F.pmod(F.xxhash64(key), tiles).alias("tile"), key.alias("key_a"))
+    firsts = telling.select("hash", F.pmod(F.xxhash64(key), tiles).alias("tile"), key.alias("key_a"), "needed")
     seconds = telling.select("hash", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), key.alias("key_b"))
-    matches = firsts.join(seconds, ["hash", "tile"]).where(F.col("key_a") < F.col("key_b"))
-    return matches.select("key_a", "key_b").distinct()
+    return (
+        on_all_cores(firsts, "hash", "tile")
+        .join(on_all_cores(seconds, "hash", "tile"), ["hash", "tile"])
+        .where(F.col("key_a") < F.col("key_b"))
+        .groupBy("key_a", "key_b", "needed")
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+        .select("key_a", "key_b")
+    )

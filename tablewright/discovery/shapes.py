@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.fields import records_with_keys, with_keys
 from tablewright.operators.joins import join_lookup
-from tablewright.operators.set_groups import Jaccard, group_sets
-from tablewright.runtime import materialize, stash
+from tablewright.operators.link_rules import Jaccard
+from tablewright.operators.set_groups import group_sets
+from tablewright.runtime import materialize, on_all_cores, stash
 
 _KEYS_PER_STRIP = 64
 
@@ -52,7 +53,7 @@ def cooccurring_keys(rows: DataFrame) -> DataFrame:
     pairs = (
         shapes.where(F.size("keys") > 1)
         .withColumn("start", F.explode(starts))
-        .repartition("shape_id", "start")
+        .transform(on_all_cores, "shape_id", "start")
         .select("keys", "n", "start", F.posexplode(F.slice("keys", "start", _KEYS_PER_STRIP)).alias("step", "key_a"))
         .select("key_a", F.explode(later_keys).alias("key_b"), "n")
         .groupBy("key_a", "key_b")

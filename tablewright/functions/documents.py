@@ -60,25 +60,14 @@ def has_repeats(written: Column) -> Column:
 def members(document: Column) -> Column:
     """A map from each top-level key to its token, or NULL unless the text is an object.
 
-    Of repeated keys the last one counts.
+    A repeated key keeps its first place and its last value.
     """
-
-    def last_of_each_key(written: Column) -> Column:
-        def last_entries(backwards: Column) -> Column:
-            return F.filter(
-                F.map_entries(written),
-                lambda entry, index: F.array_position(backwards, entry["key"]) == F.size(backwards) - index,
-            )
-
-        deduplicated = F.map_from_entries(let(F.reverse(F.map_keys(written)), last_entries))
-        return F.when(has_repeats(F.map_keys(written)), deduplicated).otherwise(written)
-
     parsed = _parse(tokens.tokenize(document), MapType(_TEXT, _TEXT))
-    return _if_opens_with("{", document, let(parsed, last_of_each_key))
+    return _if_opens_with("{", document, let(parsed, _last_of_each_key))
 
 
 def without_repeated_keys(document: Column) -> Column:
-    """An object rewritten with only the last member of each top-level key."""
+    """An object rewritten with each top-level key once, as in `members`."""
     written = F.transform(
         F.map_entries(members(document)),
         lambda member: F.concat_ws(":", tokens.json_string(member["key"]), tokens.to_json(member["value"])),
@@ -134,6 +123,19 @@ def _parse(document: Column, value_type: DataType) -> Column:
     return let(F.from_json(wrapped, schema, _STRICT), first_if_marked)
 
 
+def _last_of_each_key(written: Column) -> Column:
+    """`from_json` leaves repeated keys in its maps, and a lookup would find the first of them."""
+    all_keys = F.map_keys(written)
+    distinct_keys = F.array_distinct(all_keys)
+
+    def last_values(backwards: Column) -> Column:
+        places_from_end = F.transform(distinct_keys, lambda key: F.array_position(backwards, key).cast("int"))
+        return F.transform(places_from_end, lambda place: F.element_at(F.map_values(written), -place))
+
+    deduplicated = F.map_from_arrays(distinct_keys, let(F.reverse(all_keys), last_values))
+    return F.when(has_repeats(all_keys), deduplicated).otherwise(written)
+
+
 def _first_character(document: Column) -> Column:
     return F.substring(F.ltrim(document, F.lit(" \t\n\r")), 1, 1)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.discovery.shapes import count_shapes
-from tablewright.functions.columns import let, null, once, string_array
+from tablewright.functions.columns import let, null, once
 from tablewright.operators.fields import records_with_keys
 from tablewright.operators.joins import join_lookup
 from tablewright.plans.design import MAX_DESIGN_COLUMNS
@@ -73,16 +73,19 @@ def fit_clusters(shapes: DataFrame, max_clusters: int = MAX_CLUSTERS) -> Cluster
 
 
 def _assign(shapes: DataFrame, centres: list[Centre]) -> DataFrame:
-    def similarity(centre: Column) -> Column:
-        shared = F.size(F.filter(centre, lambda key: F.array_contains("keys", key)))
-        return let(shared, lambda count: count / (F.size("keys") + F.size(centre) - count))
+    def similarity(shared: Column, size: Column) -> Column:
+        return shared / (F.size("keys") + size - shared)
+
+    def count_shared(centre: Centre) -> Column:
+        return F.size(F.filter("keys", lambda key: key.isin(*centre)))
 
     def nearest(scores: Column) -> Column:
         best = F.array_max(scores)
         return F.when(best > 0, F.array_position(scores, best).cast("int") - 1).otherwise(len(centres))
 
-    all_centres = F.array(*map(string_array, centres)).cast("array<array<string>>")
-    return shapes.withColumn("cluster_no", once(let(F.transform(all_centres, similarity), nearest)))
+    sizes = F.lit([len(centre) for centre in centres])
+    scores = F.zip_with(F.array(*map(count_shared, centres)), sizes, similarity)
+    return shapes.withColumn("cluster_no", once(let(scores, nearest)))
 
 
 def _seeds(shapes: DataFrame, count: int) -> list[Centre]:

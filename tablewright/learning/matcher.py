@@ -20,8 +20,8 @@ from tablewright.plans.design import JSON, column_types
 from tablewright.runtime import materialize, union_all
 
 _SLOTS_PER_VIEW = 1024
-_WORD_RUNS = r"\p{L}++(?: \p{L}++)*+"
-_FIRST_WORD = r"\p{L}++|[0-9]{1,4}"
+_WORD_RUNS = r"\p{L}+(?: \p{L}+)*+"
+_FIRST_WORD = r"\p{L}+|[0-9]{1,4}"
 
 
 @dataclass(frozen=True)

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_lookup
-from tablewright.runtime import materialize, small_frame
+from tablewright.runtime import collect_bounded, materialize, observed, small_frame
 
 Node = TypeVar("Node")
 
-MAX_COLLECTED_EDGES = 100_000
+MAX_COLLECTED_EDGES = 50_000
 
 
 def connected_components(edges: DataFrame, max_collected: int = MAX_COLLECTED_EDGES) -> DataFrame:
@@ -27,14 +27,16 @@ def connected_components(edges: DataFrame, max_collected: int = MAX_COLLECTED_ED
     merges = []
     while True:
         proper = edges.where(F.col("a") != F.col("b"))
-        edges = materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        remaining = edges.take(max_collected + 1)
-        if len(remaining) <= max_collected:
+        distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        counted, size = observed(distinct, edges=F.count("*"))
+        edges = materialize(counted)
+        if size.get["edges"] <= max_collected:
             break
         merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
         edges = _contract(edges, merges[-1])
 
-    labels = small_frame(edges.sparkSession, union_find(remaining).items(), "node bigint, component bigint")
+    roots = union_find(collect_bounded(edges, max_collected, "edges"))
+    labels = small_frame(edges.sparkSession, roots.items(), "node bigint, component bigint")
     for leaders in reversed(merges):
         # Both sides are materialized, so adaptive execution can split a leader with many followers.
         merged = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")

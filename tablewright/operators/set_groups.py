@@ -1,68 +1,33 @@
 """Exact single-linkage grouping of sets, without comparing every set with every other.
 
-Each set's keys are ordered from rarest to most common. Three steps then cut the comparisons down:
+Each set's keys are ordered from rarest to most common. Three ideas then cut the comparisons down:
 
 * Blocks. Two linked sets must share one of their first few keys (prefix filtering; Xiao, Wang, Lin
   and Yu, WWW 2008), so sets only meet in the blocks of those keys.
 * Classes. If a key is the first that two sets share, only their sizes and their *tails* from that
   key on decide the link. Sets that agree in both form one class and are compared once. The tails
   of a very common key hold nothing but commoner keys, so its block has few classes.
-* Likely links. Grouping needs connectivity, not every link. Where a block is still crowded, MinHash
-  buckets connect most of it in linear time, and only classes that remain apart are compared.
+* Passes. Grouping needs connectivity, not every link. Where a block is still crowded, sets that
+  differ in one key are connected first, by hashing. The block is then searched in slices that grow
+  from pass to pass, and each pass leaves out the pairs that earlier ones have connected.
+
+In the graph that is built, sets are nodes with ids from 0 and classes are nodes with negative ids.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Protocol
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.components import connected_components
 from tablewright.operators.joins import broadcast_if_small, join_lookup
-from tablewright.runtime import materialize
+from tablewright.operators.link_rules import LinkRule
+from tablewright.runtime import materialize, on_all_cores
 
-_CROWDED_PAIRS = 1_000_000
+_CROWDED_PAIRS = 4_000_000
+_FIRST_SLICE_SIZE = 128
+_SLICE_GROWTH = 16
 _ANCHORS_PER_TILE = 1_000
-# From the whole block down to near-identical tails: how many MinHashes a bucket's classes share.
-_BUCKET_DEPTHS = (0, 1, 2, 3, 5, 8, 12)
-
-
-class LinkRule(Protocol):
-    """When two sets are linked."""
-
-    def needed(self, smaller: Column, larger: Column) -> Column:
-        """How many keys two sets of these sizes must share."""
-
-    def fewest(self, size: Column) -> Column:
-        """The fewest keys that a set of this size can share with any smaller set it is linked to."""
-
-
-@dataclass(frozen=True)
-class Jaccard:
-    """The shared keys are at least `percent` of the union."""
-
-    percent: int
-
-    def needed(self, smaller: Column, larger: Column) -> Column:
-        return F.ceil((smaller + larger) * self.percent / (100 + self.percent))
-
-    def fewest(self, size: Column) -> Column:
-        return F.ceil(size * self.percent / 100).cast("int")
-
-
-@dataclass(frozen=True)
-class Containment:
-    """The shared keys are at least `percent` of the smaller set."""
-
-    percent: int
-
-    def needed(self, smaller: Column, larger: Column) -> Column:
-        return F.ceil(smaller * self.percent / 100)
-
-    def fewest(self, size: Column) -> Column:
-        return F.lit(1)
 
 
 def group_sets(sets: DataFrame, rule: LinkRule, *summaries: Column) -> DataFrame:
@@ -72,28 +37,44 @@ def group_sets(sets: DataFrame, rule: LinkRule, *summaries: Column) -> DataFrame
     aggregates over a group. Returns the rows with their group's summaries.
     """
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(_spanning_edges(nodes, rule))
-    labelled = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = _with_components(nodes, rule)
     groups = labelled.groupBy("component").agg(F.count("*").alias("group_size"), *summaries)
     return join_lookup(labelled, groups, ["component"], weight="group_size").drop("component", "node", "group_size")
 
 
-def _spanning_edges(nodes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Edges that connect the same sets as all links would. Classes are nodes with negative ids."""
-    size = F.col("size")
+def _with_components(nodes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Add a `component` that is equal for connected sets."""
     tails = materialize(_tails(nodes, rule))
-    described = {
-        "key": F.col("tail")[0],
-        "id": -1 - F.monotonically_increasing_id(),
-        # An anchor's tail is long enough for it to be the smaller set of a link, even to its own class.
-        "is_anchor": F.size("tail") >= rule.needed(size, size),
-    }
-    classes = materialize(tails.select("tail", "size").distinct().withColumns(described))
-    links = materialize(_class_links(classes, rule))
-
-    link_ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(True).alias("has_link")).distinct()
-    connected = classes.join(link_ends, "id", "left").where(F.col("is_anchor") | F.col("has_link"))
-    return links.union(tails.join(connected, ["tail", "size"]).select("node", "id"))
+    classes = materialize(_classes(tails, rule))
+    members = tails.join(classes, ["tail", "size"]).select("node", "id", "is_anchor")
+    nodes = nodes.withColumn("component", F.col("node"))
+
+    blocks = classes.groupBy("key").agg(F.count("*").alias("block_size"), F.count_if("is_anchor").alias("anchors"))
+    is_crowded = F.col("anchors").cast("double") * F.col("block_size") > _CROWDED_PAIRS
+    (largest_crowd,) = blocks.where(is_crowded).select(F.max("block_size")).first()
+    if largest_crowd is None:
+        whole_blocks = {"slice": F.lit(0), "label": F.col("id"), "in_main": F.lit(False), "tiles": F.lit(1)}
+        links = _links(classes.withColumns(whole_blocks), rule)
+        return _merged(nodes, _with_members(links, members.withColumnRenamed("node", "component")))
+
+    members = materialize(members)
+    classes = join_lookup(classes, blocks, ["key"], weight="block_size")
+    nodes, slice_size = materialize(_merged(nodes, _near_copies(nodes, rule))), _FIRST_SLICE_SIZE
+    while True:
+        slices = F.when(is_crowded, F.ceil(F.col("block_size") / slice_size)).otherwise(1)
+        sliced = classes.withColumn("slice", F.pmod(F.xxhash64("id", F.lit(slice_size)), slices))
+        placed_members = members.join(nodes.select("node", "component"), "node")
+        nodes = materialize(_merged(nodes, _new_edges(sliced, placed_members, rule)))
+        if slice_size >= largest_crowd:
+            return nodes
+        slice_size *= _SLICE_GROWTH
+
+
+def _merged(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nodes after joining the components that edges lead between."""
+    merges = connected_components(edges).toDF("component", "merged")
+    moved = nodes.join(merges, "component", "left")
+    return moved.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _tails(nodes: DataFrame, rule: LinkRule) -> DataFrame:
@@ -114,80 +95,105 @@ def _tails(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     )
 
 
-def _class_links(classes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Links (`a`, `b`) that connect the classes of each block as all their links would."""
-    blocks = classes.groupBy("key").agg((F.count_if("is_anchor") * F.count("*").cast("double")).alias("pairs"))
-    crowded = blocks.where(F.col("pairs") > _CROWDED_PAIRS)
-    if crowded.isEmpty():
-        return _compare(classes.withColumns({"label": F.col("id"), "in_main": F.lit(False), "tiles": F.lit(1)}), rule)
+def _classes(tails: DataFrame, rule: LinkRule) -> DataFrame:
+    size = F.col("size")
+    bits = F.transform("tail", lambda key: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(key)))
+    described = {
+        "id": -1 - F.monotonically_increasing_id(),
+        "key": F.col("tail")[0],
+        "length": F.size("tail"),
+        # Each key flips one bit, so two tails differ in at least as many keys as their bitmaps do in bits.
+        "bitmap": _xor(bits),
+        # An anchor's tail is long enough for it to be the smaller set of a link, even to its own class.
+        "is_anchor": F.size("tail") >= rule.needed(size, size),
+    }
+    return tails.select("tail", "size").distinct().withColumns(described)
 
-    likely = materialize(_likely_links(classes.join(broadcast_if_small(crowded), "key", "left_semi"), rule))
-    components = connected_components(likely).withColumnRenamed("node", "id")
-    labelled = classes.join(components, "id", "left").withColumn("label", F.coalesce("component", "id"))
-    return likely.union(_compare(materialize(_tiled(labelled)), rule))
 
+def _links(classes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Links between `label`s, from comparing each anchor with the larger classes of its slice.
 
-def _likely_links(classes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Verified links from each class to one hub in each of its MinHash buckets."""
-    seeds = F.sequence(F.lit(1), F.lit(max(_BUCKET_DEPTHS)))
-    minhashes = F.transform(seeds, lambda seed: F.array_min(F.transform("tail", lambda key: F.hash(seed, key))))
-    buckets = F.array(*(F.xxhash64("key", F.slice("minhashes", 1, depth)) for depth in _BUCKET_DEPTHS))
-    members = classes.withColumn("minhashes", minhashes).select(
-        F.struct("id", "size", "tail").alias("member"), F.explode(buckets).alias("bucket")
+    Anchors join on the `in_main` values that their partners may have, so pairs within the slice's
+    largest component are never formed. `tiles` splits the remaining work of a slice over tasks.
+    """
+    compared = ("id", "label", "size", "length", "bitmap", "tail")
+    a, b = ({name: F.col(f"{side}_{name}") for name in compared} for side in "ab")
+    partner_kinds = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
+    anchors = (
+        classes.where("is_anchor")
+        .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+        .select("key", "slice", "tile", F.explode(partner_kinds).alias("in_main"), *compared)
+        .withColumnsRenamed({name: f"a_{name}" for name in compared})
+    )
+    partners = (
+        classes.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
+        .select("key", "slice", "tile", "in_main", *compared)
+        .withColumnsRenamed({name: f"b_{name}" for name in compared})
     )
-    member, hub = F.col("member"), F.col("hub")
-    fewest_other_keys = F.struct(member["size"] - F.size(member["tail"]), F.xxhash64(member["id"], "bucket"))
-    hubs = members.groupBy("bucket").agg(F.min_by(member, fewest_other_keys).alias("hub"), F.count("*").alias("n"))
+
+    needed = rule.needed(a["size"], b["size"])
+    is_smaller = (a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["id"] < b["id"]))
+    may_link = a["length"] + b["length"] - F.bit_count(a["bitmap"].bitwiseXOR(b["bitmap"])) >= 2 * needed
+    do_link = F.size(F.array_intersect(a["tail"], b["tail"])) >= needed
+    meeting = ["key", "slice", "tile", "in_main"]
     return (
-        join_lookup(members, hubs.where(F.col("n") > 1), ["bucket"], weight="n")
-        .where((member["id"] != hub["id"]) & _linked(rule, member, hub))
-        .select(member["id"].alias("a"), hub["id"].alias("b"))
+        on_all_cores(anchors, *meeting)
+        .join(on_all_cores(partners, *meeting), meeting)
+        .where(is_smaller & may_link & (b["length"] >= needed) & (a["label"] != b["label"]) & do_link)
+        .select(a["label"].alias("a"), b["label"].alias("b"))
     )
 
 
+def _with_members(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The links, plus edges from each class that is an anchor or has a link to the components of its sets."""
+    links = materialize(links)
+    link_ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(True).alias("has_link")).distinct()
+    connected = members.join(broadcast_if_small(link_ends), "id", "left").where(F.col("is_anchor") | F.col("has_link"))
+    return links.union(connected.select("component", "id"))
+
+
+def _near_copies(nodes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Links among sets that are equal once each drops at most one key. Each is compared with the first only."""
+    hashes = F.transform("keys", lambda key: F.xxhash64(key))
+    buckets = (
+        nodes.where(F.size("keys") > 0)
+        .select("node", _xor(hashes).alias("whole"), F.array_append(hashes, F.lit(0).cast("bigint")).alias("hashes"))
+        .select("node", F.explode(F.transform("hashes", lambda hashed: hashed.bitwiseXOR(F.col("whole")))))
+        .toDF("a", "bucket")
+    )
+    firsts = buckets.groupBy("bucket").agg(F.min("a").alias("b"), F.count("*").alias("n")).where(F.col("n") > 1)
+    pairs = join_lookup(buckets, firsts, ["bucket"], weight="n").where(F.col("a") != F.col("b"))
+    for end in "ab":
+        pairs = pairs.join(nodes.select("node", "keys").toDF(end, f"{end}_keys"), end)
+    sizes = F.size("a_keys"), F.size("b_keys")
+    do_link = F.size(F.array_intersect("a_keys", "b_keys")) >= rule.needed(F.least(*sizes), F.greatest(*sizes))
+    return pairs.where(do_link).select("a", "b")
+
+
+def _new_edges(classes: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
+    """One pass over sliced classes. Each is labelled with the component that holds all its sets, or its own id."""
+    common_component = F.when(F.min("component") == F.max("component"), F.min("component"))
+    labels = members.groupBy("id").agg(F.coalesce(common_component, "id").alias("label"))
+    labelled = materialize(classes.join(labels, "id"))
+    mixed = labelled.where(F.col("label") == F.col("id")).select("id")
+    return _with_members(_links(_tiled(labelled), rule).distinct(), members.join(mixed, "id"))
+
+
 def _tiled(classes: DataFrame) -> DataFrame:
-    """Mark the largest component of each block, and cut the comparisons that remain into `tiles`."""
-    components = classes.groupBy("key", "label").agg(
+    """Mark the largest component of each slice as `in_main`, and cut the other comparisons into `tiles`."""
+    components = classes.groupBy("key", "slice", "label").agg(
         F.count("*").cast("double").alias("n"), F.count_if("is_anchor").alias("anchors")
     )
     by_size = F.struct("n", "label")
     open_pairs = F.sum("anchors") * F.sum("n") - F.max_by(F.col("anchors") * F.col("n"), by_size)
-    blocks = components.groupBy("key").agg(
+    slices = components.groupBy("key", "slice").agg(
         F.max_by("label", by_size).alias("main"),
-        F.sum("n").alias("block_size"),
+        F.sum("n").alias("classes"),
         (F.floor(F.sqrt(open_pairs) / _ANCHORS_PER_TILE) + 1).alias("tiles"),
     )
-    in_blocks = join_lookup(classes, blocks, ["key"], weight="block_size")
-    return in_blocks.withColumn("in_main", F.col("label") == F.col("main"))
-
-
-def _compare(classes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Compare each anchor with the larger classes of its block that have another `label`.
-
-    Anchors join on the `in_main` values that their partners may have, so pairs within the block's
-    largest component are never formed. `tiles` splits the remaining work of a block over tasks.
-    """
-    described = F.struct("id", "size", "tail", "label")
-    partner_kinds = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
-    anchors = classes.where("is_anchor").select(
-        "key",
-        F.pmod(F.xxhash64("id"), "tiles").alias("tile"),
-        F.explode(partner_kinds).alias("in_main"),
-        described.alias("anchor"),
-    )
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    partners = classes.select("key", every_tile.alias("tile"), "in_main", described.alias("partner"))
-
-    anchor, partner = F.col("anchor"), F.col("partner")
-    is_smaller = F.struct(anchor["size"], anchor["id"]) < F.struct(partner["size"], partner["id"])
-    return (
-        anchors.join(partners, ["key", "tile", "in_main"])
-        .where((anchor["label"] != partner["label"]) & is_smaller & _linked(rule, anchor, partner))
-        .select(anchor["id"].alias("a"), partner["id"].alias("b"))
-    )
+    tiled = join_lookup(classes, slices, ["key", "slice"], weight="classes")
+    return tiled.withColumn("in_main", F.col("label") == F.col("main"))
 
 
-def _linked(rule: LinkRule, a: Column, b: Column) -> Column:
-    needed = rule.needed(F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"]))
-    is_long_enough = F.least(F.size(a["tail"]), F.size(b["tail"])) >= needed
-    return is_long_enough & (F.size(F.array_intersect(a["tail"], b["tail"])) >= needed)
+def _xor(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total.bitwiseXOR(number))

@@ -93,6 +93,11 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan
 
 
+def on_all_cores(frame: DataFrame, *key: str) -> DataFrame:
+    """Deal out rows that each expand into much work. Adaptive execution would judge them by size and merge them."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def in_even_files(frame: DataFrame) -> DataFrame:
     """Shuffle rows into evenly sized files. A thin selection would otherwise leave a tiny file per input split."""
     return frame.hint("rebalance")

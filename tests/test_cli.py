@@ -1,9 +1,39 @@
-"""The command line, from a folder of uploads to a published table."""
+"""The command line, from a folder of uploads to a published table, and each command by itself."""
 
 import json
+from pathlib import Path
+
+import pytest
 
 from tablewright.cli import main
-from tests.support.warehouses import column
+from tablewright.queries import all_queries
+from tests.support.awkward import START
+from tests.support.tables import envelope, write_table
+from tests.support.warehouses import column, fill, orders
+
+# The tables of a made-up shop.
+SHOP = {
+    "staging_raw": [*orders([1, 2], color="red"), *orders([3], "rejected")],
+    "prod_orders": [{"source_id": 0, "item": "lamp"}] * 2,
+    "bucket_objects": [("inbox", "order-9.json", START, b'{"customer_email": "a@shop.example"}')],
+    "push_envelopes": [(1, START, envelope("inbox", "order-9.json"))],
+    "settle_marks": [(1, "accepted")],
+    "record_labels": [(1, "orders", False), (2, "orders", True)],
+}
+
+
+@pytest.fixture
+def run(warehouse, tmp_path):
+    """Run a command line on the shop's warehouse; `{table}` in it stands for a folder that holds the table."""
+    fill(warehouse, **SHOP)
+    for table, rows in SHOP.items():
+        write_table(tmp_path / table / "rows.parquet", table, rows)
+
+    def run_line(line):
+        command, *arguments = line.format(out=tmp_path / "out", **{table: tmp_path / table for table in SHOP}).split()
+        assert main([command, warehouse.root, *arguments]) == 0
+
+    return run_line
 
 
 def test_uploads_are_staged_loaded_by_a_design_file_and_published(warehouse, tmp_path, capsys):
@@ -29,6 +59,55 @@ def test_uploads_are_staged_loaded_by_a_design_file_and_published(warehouse, tmp
     assert column(warehouse, "prod_parcels", "weight") == [0, 1, 2]
 
 
+@pytest.mark.parametrize(
+    ("line", "table", "rows"),
+    [
+        ("ingest-notified {push_envelopes} {bucket_objects}", "staging_raw", 4),
+        ("batches --threshold 2", "dev_orders", 4),
+        ("load", "dev_orders", 4),
+        ("evolve", "dev_orders", 4),
+        ("backfill", "dev_orders", 2),
+        ("propose", "schema_proposal", 31),
+        ("review", "release_summaries", 3),
+        ("release", "prod_orders", 4),
+        ("release-uploads {push_envelopes} {bucket_objects} --threshold 3", "prod_orders", 5),
+        ("models orders", "model_orders", 2),
+        ("claim", "cycle_claims", 2),
+        ("settle {settle_marks}", "staging_raw", 2),
+        ("reconcile {push_envelopes} {bucket_objects}", "unannounced_objects", 0),
+        ("deduplicate", "prod_orders", 1),
+        ("compact prod_orders", "prod_orders", 2),
+        ("stream-objects {bucket_objects}", "staging_raw", 4),
+        ("stream-notifications {push_envelopes} {bucket_objects}", "notifications", 1),
+        ("stream-uploads {push_envelopes} {bucket_objects} --threshold 3", "dev_orders", 5),
+        ("stream-cycles {staging_raw}", "staging_raw", 5),
+        ("stream-fanout {staging_raw}", "dev_orders", 4),
+        ("stream-alerts {staging_raw}", "drift_alerts", 1),
+        ("stream-orders {staging_raw} grown", "grown", 2),
+    ],
+)
+def test_a_command_writes_its_table(run, warehouse, line, table, rows):
+    run(line)
+    assert warehouse.read(table).count() == rows
+
+
+@pytest.mark.parametrize(
+    ("lines", "rows"),
+    [
+        (["tables"], 4),
+        (["show prod_orders"], 2),
+        (["dictionary"], 31),
+        (["draft"], 5),
+        (["retry"], 1),
+        (["train {record_labels}", "classify"], 2),
+    ],
+)
+def test_a_command_returns_its_report(spark, run, tmp_path, lines, rows):
+    for line in lines:
+        run(line + " --out {out}")
+    assert spark.read.parquet(str(tmp_path / "out")).count() == rows
+
+
 def test_a_failed_job_sets_the_exit_status(warehouse, tmp_path):
     (tmp_path / "broken.sql").write_text("SELECT nothing")
     assert main(["sql", warehouse.root, "broken", str(tmp_path / "broken.sql")]) == 1
@@ -37,3 +116,8 @@ def test_a_failed_job_sets_the_exit_status(warehouse, tmp_path):
 def test_a_query_result_can_be_written(spark, awkward, tmp_path):
     assert main(["query", "route_counts", awkward.folder, "--out", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
+
+
+def test_every_query_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, query in all_queries().items() if not query.__doc__ or f"`{name}`" not in readme] == []

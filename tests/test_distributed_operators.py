@@ -10,6 +10,7 @@ from tablewright.discovery.covering import covering_rows
 from tablewright.operators import joins, set_groups
 from tablewright.operators.buffer import waiting
 from tablewright.operators.components import connected_components
+from tablewright.operators.link_rules import Containment, Jaccard
 from tablewright.operators.migrate import without_conflicts
 from tablewright.operators.numbering import number_rows, number_within, unique_numbers
 from tablewright.queries import all_queries
@@ -70,14 +71,15 @@ def test_contraction_joins_chains_and_stars(spark):
 @pytest.mark.parametrize(
     ("rule", "linked", "vocabulary"),
     [
-        (set_groups.Jaccard(70), lambda a, b: 10 * len(a & b) >= 7 * len(a | b) > 0, 30),
-        (set_groups.Containment(50), lambda a, b: 2 * len(a & b) >= min(len(a), len(b)) > 0, 4000),
+        (Jaccard(70), lambda a, b: 10 * len(a & b) >= 7 * len(a | b) > 0, 30),
+        (Containment(50), lambda a, b: 2 * len(a & b) >= min(len(a), len(b)) > 0, 4000),
     ],
 )
-@pytest.mark.parametrize("crowded_pairs", [10**9, 20])
+@pytest.mark.parametrize("crowded_pairs", [10**9, 1])
 def test_set_groups_equal_all_pairs_linkage(spark, monkeypatch, rule, linked, vocabulary, crowded_pairs):
     monkeypatch.setattr(set_groups, "_CROWDED_PAIRS", crowded_pairs)
     monkeypatch.setattr(set_groups, "_ANCHORS_PER_TILE", 3)
+    monkeypatch.setattr(set_groups, "_FIRST_SLICE_SIZE", 8)
     random = Random(2)
     sets = [{f"k{int(vocabulary * random.random() ** 2)}" for _ in range(random.randrange(11))} for _ in range(700)]
     frame = small_frame(spark, enumerate(map(list, sets)), "id bigint, keys array<string>")
@@ -87,6 +89,18 @@ def test_set_groups_equal_all_pairs_linkage(spark, monkeypatch, rule, linked, vo
     assert_rows(grouped.select("id", "first_id"), [(member, min(group)) for group in expected for member in group])
 
 
+def test_freely_combined_optional_keys_are_grouped_exactly(spark, monkeypatch):
+    monkeypatch.setattr(set_groups, "_CROWDED_PAIRS", 10_000)
+    random = Random(4)
+    sets = [{"id", *(f"k{n}" for n in range(28) if random.random() < 0.25)} for _ in range(2000)]
+    groups = profiling.linked_groups(
+        range(len(sets)), lambda a, b: 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])
+    )
+    frame = small_frame(spark, enumerate(map(list, sets)), "id bigint, keys array<string>")
+    grouped = set_groups.group_sets(frame, Jaccard(70), F.min("id").alias("first_id"))
+    assert_rows(grouped.select("id", "first_id"), [(member, min(group)) for group in groups for member in group])
+
+
 def test_covering_sample_is_exact_with_a_short_list(spark, awkward):
     picks = covering_rows(waiting(Dataset(spark, awkward.folder).buffer()), size=20, shortlist=6)
     assert_rows(picks, list(profiling.covering_sample(awkward))[:20])

@@ -108,7 +108,7 @@ def test_invalid_utf8_is_replaced_as_python_does(spark):
 
 def test_only_the_last_of_repeated_keys_is_staged(spark):
     upload = small_frame(spark, [(b'{"a": 1, "b": [2.50], "a": null}',)], "content binary")
-    assert parse_payloads(upload).first().raw_payload == '{"b":[2.50],"a":null}'
+    assert parse_payloads(upload).first().raw_payload == '{"a":null,"b":[2.50]}'
 
 
 def test_names_cannot_break_out_of_their_quotes(spark):
