@@ -22,7 +22,7 @@ from tablewright.queries import all_queries
 from tablewright.runtime import build_session
 from tablewright.sources import layout, schemas
 from tablewright.sources.dataset import Dataset
-from tablewright.sources.warehouse import Warehouse
+from tablewright.sources.warehouse import CommitConflict, NotInWarehouse, Warehouse
 from tablewright.streaming import drift, evolving, intake, loading
 from tablewright.streaming.sink import read_stream
 
@@ -107,7 +107,7 @@ def _cycle(warehouse: Warehouse, args: Namespace) -> object:
     result = cycle.run_cycle(warehouse, _planner(warehouse, args), threshold=args.threshold)
     if result.error is not None:
         raise JobFailed(f"{result.status}: {result.error}")
-    return result.report()
+    return result.report() if result.status == cycle.COMPLETE else {"status": result.status}
 
 
 @_command("batches", "--design", "--threshold")
@@ -343,7 +343,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = all_queries()[args.name](spark, args.folder)
         else:
             result = _COMMANDS[args.command][0](Warehouse(spark, args.warehouse), args)
-    except JobFailed as failure:
+    except (JobFailed, NotInWarehouse, CommitConflict) as failure:
         log.error("%s", failure)
         return 1
     if isinstance(result, DataFrame) and args.out:

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through Hadoop's file system API, with the session's credentials."""
+    """A folder reached through Hadoop's file system API, with the session's credentials.
+
+    Attributes:
+        path: The absolute path with its scheme, which means the same from any working directory.
+        uri: The same with special characters escaped.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        qualified = self._files.makeQualified(self._hadoop_path(path))
+        self.path, self.uri = qualified.toString().rstrip("/"), qualified.toUri().toASCIIString()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -30,6 +38,7 @@ class Folder:
             self._files.delete(self._child(name), True)
 
     def exists(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
         return self._files.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
@@ -38,6 +47,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -56,3 +66,9 @@ class Folder:
             return True
         self._files.delete(draft, False)
         return False
+
+
+def arrow_filesystem(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """A file system that Python tasks can use, and `path` within it. A bare path means what it does to Spark."""
+    uri = path if "://" in path else Folder(spark, path).uri
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

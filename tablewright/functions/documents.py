@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tablewright.functions import tokens
-from tablewright.functions.columns import let, string_array
+from tablewright.functions.columns import any_of, let, string_array
 
 _TEXT = StringType()
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
@@ -42,6 +42,14 @@ def is_empty_object(document: Column) -> Column:
     return document.rlike(r"^\s*+\{\s*+\}\s*+\z")
 
 
+def may_mention(document: Column, names: Iterable[str]) -> Column:
+    """A test without parsing that is false only if no key or string in the text is one of the names.
+
+    Text with a backslash always passes, because it could spell a name with escapes.
+    """
+    return any_of(document.contains(text) for text in [*(f'"{name}"' for name in dict.fromkeys(names)), "\\"])
+
+
 def written_keys(document: Column) -> Column:
     """The top-level keys as written, repeats included, or NULL unless the text is an object."""
     return _if_opens_with("{", document, F.map_keys(_parse(document, MapType(_TEXT, _TEXT))))

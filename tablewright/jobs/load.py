@@ -12,7 +12,7 @@ from tablewright.functions.columns import quoted
 from tablewright.jobs import proposed, staging
 from tablewright.jobs.proposed import TableLoad
 from tablewright.operators.buffer import WAITING
-from tablewright.operators.extract import Extraction, Tally, Target, extract
+from tablewright.operators.extract import Extraction, Tally, Target, extract_routed
 from tablewright.operators.migrate import loaded_ids, without_conflicts
 from tablewright.plans.design import TableDesign, column_types
 from tablewright.plans.evolution import covering, fit_to_table
@@ -113,8 +113,7 @@ def _appender(choose: Callable[[DataFrame, DataFrame], DataFrame]) -> TableWrite
 
 def _load(change: Change, designs: Sequence[TableDesign], writer: TableWriter) -> tuple[list[TableLoad], Tally]:
     """Parse the waiting rows once, then write all tables and their quarantines side by side."""
-    payloads = staging.rows_to_parse(change, *WAITING).select("id", "object_name", "raw_payload")
-    with extract(payloads, designs).routed().stashed() as (extraction, tally):
+    with extract_routed(staging.rows_to_parse(change, *WAITING), designs).stashed() as (extraction, tally):
         writes = [
             partial(write, change, extraction, tally, target)
             for write in (writer, proposed.quarantine_rows)

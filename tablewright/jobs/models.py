@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.functions.columns import quoted
 from tablewright.jobs import staging
 from tablewright.operators.buffer import MODELLED
-from tablewright.operators.extract import Extraction, Tally, Target, extract
+from tablewright.operators.extract import Extraction, Tally, Target, extract_routed
 from tablewright.operators.fields import describe_fields
 from tablewright.plans.design import TableDesign
 from tablewright.plans.presets import MODELS
@@ -57,8 +57,7 @@ def rebuild_models(
         raise ValueError(f"there are no models for {sorted(unknown)}")
     chosen = [model for model in models if not select or model.entity in select]
     change = warehouse.begin()
-    payloads = staging.rows_to_parse(change, *MODELLED).select("id", "object_name", "raw_payload")
-    with extract(payloads, chosen).routed().stashed() as (extraction, tally):
+    with extract_routed(staging.rows_to_parse(change, *MODELLED), chosen).stashed() as (extraction, tally):
         builds = [partial(_build, change, extraction, tally, target) for target in extraction.targets]
         report = in_parallel(warehouse.spark, builds)
     change.commit("rebuild_models", models=report)

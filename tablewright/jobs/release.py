@@ -15,7 +15,7 @@ from tablewright.jobs.ingest import ingest_notified
 from tablewright.jobs.proposed import TableLoad
 from tablewright.operators import review
 from tablewright.operators.buffer import DEFAULT_THRESHOLD, WAITING, without_status
-from tablewright.operators.extract import Target, extract
+from tablewright.operators.extract import Target, extract, extract_routed
 from tablewright.operators.migrate import next_version
 from tablewright.plans.design import TableDesign
 from tablewright.runtime import in_parallel, small_frame, union_all
@@ -72,8 +72,7 @@ def review_release(warehouse: Warehouse, designs: Sequence[TableDesign]) -> Data
 def document_release(snapshot: Snapshot, designs: Sequence[TableDesign]) -> DataFrame:
     """The data dictionary of the tables that `merge_release` would publish. Nothing is changed."""
     live = snapshot.read_all(LIVE_PREFIX)
-    payloads = staging.rows_to_parse(snapshot, *WAITING).select("id", "object_name", "raw_payload")
-    with extract(payloads, designs).routed().stashed() as (extraction, tally):
+    with extract_routed(staging.rows_to_parse(snapshot, *WAITING), designs).stashed() as (extraction, tally):
 
         def document(target: Target) -> DataFrame:
             table = next_version(live.get(target.entity), extraction.rows(target), target.design, tally.id_range)

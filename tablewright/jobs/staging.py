@@ -43,7 +43,7 @@ def rows_to_parse(snapshot: Snapshot, *statuses: str) -> DataFrame:
 
 
 def append_rows(change: Change, rows: DataFrame) -> Table:
-    """Add rows to the buffer, creating it if it is absent."""
+    """Add rows that bring their own unique ids to the buffer, creating it if it is absent."""
     change.create(BUFFER, stored_buffer(change).schema)
     return change.append(BUFFER, rows)
 

@@ -21,7 +21,7 @@ from tablewright.sources import layout
 from tablewright.sources.layout import LIVE_PREFIX
 from tablewright.sources.notifications import decode_deliveries, finished_uploads
 from tablewright.sources.schemas import FILE
-from tablewright.sources.warehouse import Warehouse
+from tablewright.sources.warehouse import NotInWarehouse, Warehouse
 
 
 def settle_buffer(warehouse: Warehouse, marks: DataFrame) -> dict[str, int]:
@@ -55,9 +55,9 @@ def retry_rejected(warehouse: Warehouse, designs: Sequence[TableDesign]) -> Data
 def deduplicate_live_tables(warehouse: Warehouse) -> DataFrame:
     """Keep the fullest row per source id in every live table; return each id's copies and versions before."""
     change = warehouse.begin()
-    live = {entity: change.read(table) for entity, table in change.with_prefix(LIVE_PREFIX).items()}
+    live = change.read_all(LIVE_PREFIX)
     if not live:
-        raise LookupError(f"no live tables in {warehouse.root}")
+        raise NotInWarehouse(f"no live tables in {warehouse.root}")
 
     def rewrite(entity: str) -> None:
         change.replace(LIVE_PREFIX + entity, deduplicated(live[entity]).to(live[entity].schema))

@@ -17,7 +17,7 @@ from tablewright.functions.columns import let, null, once, string_array
 from tablewright.functions.names import name_stem
 from tablewright.operators.fields import is_record
 from tablewright.runtime import collect_bounded, in_parallel, stashed
-from tablewright.sources.warehouse import Snapshot, Warehouse
+from tablewright.sources.warehouse import NotInWarehouse, Snapshot, Warehouse
 
 _NOTE = "entity_classifier"
 _FEATURE_SLOTS = 2**14
@@ -91,7 +91,7 @@ def train_classifier(warehouse: Warehouse, rows: DataFrame, labels: DataFrame) -
 def load_classifier(snapshot: Snapshot) -> EntityClassifier:
     """The classifier that was last trained in a warehouse."""
     if _NOTE not in snapshot.notes:
-        raise LookupError(f"no classifier was trained in {snapshot.warehouse.root}")
+        raise NotInWarehouse(f"no classifier was trained in {snapshot.warehouse.root}")
     saved = snapshot.notes[_NOTE]
     return EntityClassifier(saved["entities"], NaiveBayesModel.load(saved["path"]) if saved["path"] else None)
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import tokens
 from tablewright.functions.columns import all_of, any_of, count_true, string_array
 from tablewright.operators.buffer import ACCEPTED, REJECTED
-from tablewright.operators.fields import FieldPicker
+from tablewright.operators.fields import FieldPicker, mentioning
 from tablewright.plans.design import BIGINT, INTEGER, INTEGER_TYPES, JSON, TEXT, ColumnDesign, TableDesign
 from tablewright.runtime import observed, stashed
 from tablewright.sources.objects import RAW_KEY
@@ -124,10 +125,6 @@ class Extraction:
         """The rows that meet a condition."""
         return self.over(self.frame.where(condition))
 
-    def routed(self) -> Extraction:
-        """The rows that belong to some table, whether or not they fit it."""
-        return self.where(any_of(target.routed for target in self.targets))
-
     def accepted(self) -> Extraction:
         """The rows that belong to some table and fit every table they belong to."""
         return self.where(F.col("reason") == OK)
@@ -260,3 +257,16 @@ def extract(rows: DataFrame, designs: Sequence[TableDesign]) -> Extraction:
         .withColumns({"entity_count": count_true(target.routed for target in targets), "reason": reason})
     )
     return Extraction(frame, targets)
+
+
+def extract_routed(rows: DataFrame, designs: Sequence[TableDesign]) -> Extraction:
+    """`extract` for jobs that only fill tables: just the rows that belong to one, whether or not they fit it.
+
+    Most other payloads are never parsed. Of the buffer's columns, the lineage and the payload are kept.
+    """
+    payloads = rows.select("id", "object_name", "raw_payload")
+    entry_keys = [design.entry_keys for design in designs]
+    if None not in entry_keys:
+        payloads = mentioning(payloads, chain(*entry_keys))
+    extraction = extract(payloads, designs)
+    return extraction.where(any_of(target.routed for target in extraction.targets))

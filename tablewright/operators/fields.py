@@ -75,6 +75,11 @@ def is_record(keys: Column) -> Column:
     return (F.size(keys) > 0) & ~F.array_contains(keys, RAW_KEY)
 
 
+def mentioning(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Leave out payloads that cannot have any of the keys. That costs a small fraction of parsing them."""
+    return rows.where(documents.may_mention(F.col("raw_payload"), keys))
+
+
 def with_keys(rows: DataFrame) -> DataFrame:
     """The rows whose payload is an object, with its sorted distinct keys as `keys`."""
     return rows.withColumn("keys", once(documents.keys(F.col("raw_payload")))).where(F.col("keys").isNotNull())
@@ -139,7 +144,7 @@ def _listed_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     picker = FieldPicker(keys)
     fields = [F.struct(F.lit(key).alias("field_key"), picker.token(key).alias("token")) for key in keys]
     return (
-        picker.read(rows)
+        picker.read(mentioning(rows, keys))
         .select("id", F.inline(F.array(*fields)))
         .where(F.col("token") != tokens.JSON_NULL)
         .withColumn("text_value", tokens.to_text(F.col("token")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import documents, tokens
 from tablewright.functions.columns import any_of, null
 from tablewright.operators.buffer import ACCEPTED, MODELLED, REJECTED, WAITING, has_status, with_status
-from tablewright.operators.extract import CAST_FAILED, OK, UNROUTED, Extraction, Target, extract
+from tablewright.operators.extract import CAST_FAILED, OK, UNROUTED, Extraction, Target, extract, extract_routed
 from tablewright.operators.joins import join_lookup
 from tablewright.plans.design import TableDesign
 from tablewright.runtime import aggregate_lines, materialize
@@ -42,7 +42,7 @@ def unread_fields(rows: DataFrame, designs: Sequence[TableDesign]) -> DataFrame:
 
     Accepted rows leave the buffer, so these values are gone once a cycle has run.
     """
-    accepted = extract(rows, [design.deciding_part() for design in designs]).accepted()
+    accepted = extract_routed(rows, [design.deciding_part() for design in designs]).accepted()
 
     def is_lost(key: Column, token: Column) -> Column:
         is_read = any_of(target.routed & key.isin(*designs[target.slot].source_keys) for target in accepted.targets)

@@ -120,6 +120,11 @@ class TableDesign:
         """Every key that some column reads."""
         return tuple(dict.fromkeys(key for column in self.columns for key in column.keys))
 
+    @property
+    def entry_keys(self) -> tuple[str, ...] | None:
+        """Keys of which every payload that belongs has at least one, or `None` if there are no such keys."""
+        return next((column.keys for column in self.columns if column.required), self.selector_keys)
+
     def column(self, name: str) -> ColumnDesign:
         """The column of a given name."""
         return {column.name: column for column in self.columns}[name]

@@ -1,7 +1,7 @@
 """Ready-made queries: functions of `(spark, data_dir)` over a folder of exported tables.
 
 They never change that folder. A query that runs a job does so in a new trial warehouse under
-`spark.checkpoint.dir` and returns what it reads back from there. Some queries have a DuckDB twin
+`spark.checkpoint.dir` and returns what it reads back from there. Some queries have a DuckDB statement
 of the same name in `sql/`, which the tests compare them with.
 """
 

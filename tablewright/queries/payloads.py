@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.functions import tokens
 from tablewright.functions.columns import any_of
 from tablewright.operators.buffer import waiting
-from tablewright.operators.fields import FieldPicker, date_values, describe_fields, integer_values
+from tablewright.operators.fields import FieldPicker, date_values, describe_fields, integer_values, mentioning
 from tablewright.plans import presets
 from tablewright.plans.design import TEXT, ColumnDesign
 from tablewright.sources.dataset import Dataset
@@ -43,7 +43,7 @@ def alias_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = sorted({key for column in rules.values() for key in column.keys})
     picker = FieldPicker(keys)
     return (
-        picker.read(Dataset(spark, data_dir).buffer())
+        picker.read(mentioning(Dataset(spark, data_dir).buffer(), keys))
         .where(any_of(picker.token(key) != tokens.JSON_NULL for key in keys))
         .select("id", *(tokens.to_text(picker.find(column)).alias(name) for name, column in rules.items()))
     )

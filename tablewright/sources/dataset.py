@@ -21,11 +21,11 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self._folder = Folder(spark, folder)
 
     def path(self, name: str) -> str:
         """Where a table of the folder is stored."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self._folder.path}/{name}.parquet"
 
     def read(self, name: str, schema: str | StructType) -> DataFrame:
         """A table of the folder as it is stored."""
@@ -58,7 +58,7 @@ class Dataset:
     def live_schemas(self, *entities: str) -> dict[str, StructType]:
         """The schema of the given live tables by entity, or of all that the folder holds."""
         if not entities:
-            files = Folder(self.spark, self.folder).names(f"{LIVE_PREFIX}*.parquet")
+            files = self._folder.names(f"{LIVE_PREFIX}*.parquet")
             entities = tuple(f.removeprefix(LIVE_PREFIX).removesuffix(".parquet") for f in files)
         found = in_parallel(self.spark, [partial(self._live_schema, e) for e in entities])
         return dict(zip(entities, found))
@@ -79,7 +79,7 @@ class Dataset:
         if taken := sorted(tables.keys() & change.tables.keys()):
             raise ValueError(f"the warehouse already has the tables {taken}")
         change.tables |= {name: Table(tables[name], (self.path(name),)) for name in tables}
-        change.commit("attach", folder=self.folder, tables=sorted(tables))
+        change.commit("attach", folder=self._folder.path, tables=sorted(tables))
 
     def trial_warehouse(self, *, buffer: bool = True, live: bool = True) -> Warehouse:
         """A new warehouse in the shared folder, for running jobs without touching the dataset."""

@@ -14,6 +14,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.folders import arrow_filesystem
 from tablewright.runtime import materialize, small_frame, union_all
 from tablewright.sources import schemas
 
@@ -26,7 +27,7 @@ _BYTES_PER_BATCH = 32 * 1024 * 1024
 
 
 class UploadFolder:
-    """The files under an absolute path, or under a URI that `pyarrow.fs` can open.
+    """The files under a folder on any file system that `pyarrow.fs` can open.
 
     `decode_name` turns folder and file names back into bucket and object names where the uploader
     has escaped them, as `F.url_decode` does for percent-encoding.
@@ -34,7 +35,7 @@ class UploadFolder:
 
     def __init__(self, spark: SparkSession, root: str, decode_name: NameDecoder | None = None) -> None:
         self.spark = spark
-        self._filesystem, self._base = fs.FileSystem.from_uri(root)
+        self._filesystem, self._base = arrow_filesystem(spark, root)
         self._decode_name = decode_name or (lambda name: name)
 
     def listing(self) -> DataFrame:

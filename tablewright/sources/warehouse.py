@@ -36,6 +36,10 @@ class CommitConflict(RuntimeError):
     """Another job changed the same table or note. Nothing was committed; run the job again."""
 
 
+class NotInWarehouse(LookupError):
+    """A table or model that a job needs does not exist."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A schema and the Parquet folders that hold the rows. Columns a folder lacks read as NULL."""
@@ -62,7 +66,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).path
         self._commits = Folder(spark, f"{self.root}/commits")
         # Row counts by data folder. Folders never change, so each is counted at most once.
         self.part_rows: dict[str, int] = {}
@@ -147,7 +151,7 @@ class Snapshot:
         """The rows of a table, given by name or as returned from a write."""
         if isinstance(table, str):
             if table not in self.tables:
-                raise LookupError(f"no table {table!r} in {self.warehouse.root}")
+                raise NotInWarehouse(f"no table {table!r} in {self.warehouse.root}")
             table = self.tables[table]
         return self.spark.read.schema(table.schema).parquet(*table.parts)
 

@@ -12,7 +12,7 @@ from tablewright.discovery.types import inferred_type, type_evidence
 from tablewright.functions.columns import quoted
 from tablewright.functions.names import column_base
 from tablewright.operators.buffer import waiting
-from tablewright.operators.extract import extract
+from tablewright.operators.extract import extract, extract_routed
 from tablewright.operators.fields import explode_fields
 from tablewright.plans.design import LINEAGE, MAX_DESIGN_COLUMNS, ColumnDesign, TableDesign, free_name
 from tablewright.runtime import collect_bounded, in_parallel, small_frame
@@ -45,7 +45,7 @@ class EvolvingTable:
         self, rows: DataFrame, warehouse: Warehouse, route: TableDesign, *, interval: str | None = None
     ) -> StreamingQuery:
         """Append the waiting rows of a stream that belong to `route`, whatever they hold."""
-        routed = extract(waiting(rows), [route.deciding_part()]).routed()
+        routed = extract_routed(waiting(rows), [route.deciding_part()])
         payloads = routed.frame.select("id", "object_name", "raw_payload")
         return start_stream(payloads, warehouse, f"evolve_{self.name}", self._append, interval=interval)
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -23,7 +24,7 @@ class Stop(BaseException):
 
 def fill(warehouse: Warehouse, *, live: bool = True, **tables: Iterable) -> Dataset:
     """Attach a buffer and live tables that hold the given rows, and return their dataset."""
-    folder = write_tables(Path(warehouse.root).with_name(uuid.uuid4().hex), **tables).folder
+    folder = write_tables(Path(urlsplit(warehouse.root).path).with_name(uuid.uuid4().hex), **tables).folder
     data = Dataset(warehouse.spark, folder)
     data.attach_to(warehouse, live=live)
     return data

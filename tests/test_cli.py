@@ -1,6 +1,7 @@
 """The command line, from a folder of uploads to a published table, and each command by itself."""
 
 import json
+from os.path import relpath
 from pathlib import Path
 
 import pytest
@@ -111,6 +112,16 @@ def test_a_command_returns_its_report(spark, run, tmp_path, lines, rows):
 def test_a_failed_job_sets_the_exit_status(warehouse, tmp_path):
     (tmp_path / "broken.sql").write_text("SELECT nothing")
     assert main(["sql", warehouse.root, "broken", str(tmp_path / "broken.sql")]) == 1
+    assert main(["show", warehouse.root, "no_such_table"]) == 1
+
+
+def test_relative_paths_are_recorded_in_full(warehouse, tmp_path):
+    uploads = tmp_path / "my uploads ü"
+    (uploads / "inbox").mkdir(parents=True)
+    (uploads / "inbox" / "note.txt").write_text("hello")
+    assert main(["ingest-folder", relpath(tmp_path / "warehouse"), relpath(uploads)]) == 0
+    (part,) = warehouse.snapshot().tables["staging_raw"].parts
+    assert part.startswith(f"file:{tmp_path}/") and column(warehouse, "staging_raw", "bucket") == ["inbox"]
 
 
 def test_a_query_result_can_be_written(spark, awkward, tmp_path):

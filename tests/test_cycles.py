@@ -1,7 +1,5 @@
 """Thresholds, restarts and failures of a cycle."""
 
-from pathlib import Path
-
 import pytest
 
 from tablewright.discovery.proposal import propose_schema
@@ -137,7 +135,7 @@ def test_settling_twice_equals_settling_once(warehouse):
     for removed in (1, 0):
         assert upkeep.settle_buffer(warehouse, data.marks()) == {"removed": removed, "rejected": 1}
         assert statuses(warehouse) == {2: "rejected", 3: "pending"}
-    assert Path(data.path("staging_raw")).exists()
+    assert_rows(data.buffer(), orders([1, 2, 3]))
 
 
 def test_batches_are_accepted_unless_every_load_fails(warehouse):

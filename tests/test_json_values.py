@@ -91,6 +91,14 @@ def test_listing_and_picking_keys_agree_with_the_members(texts):
             assert (row.keys, row.picked) == (None, None)
 
 
+def test_the_quick_check_for_keys_never_misses_one(texts):
+    names = ["a", "é", '"', "/"]
+    rows = fetch(texts.withColumn("passes", documents.may_mention(F.col("text"), names)))
+    objects = [(row.passes, v.parse(row.text)) for row in rows if isinstance(v.parse(row.text), dict)]
+    assert all(passes for passes, payload in objects if payload.keys() & names)
+    assert sum(not passes for passes, _ in objects) > 100
+
+
 def test_large_documents_are_read_whole(spark):
     payload = {"note": 'x"\\' * 400_000, "list": list(range(100_000)), "last": "end"}
     document = small_frame(spark, [(json.dumps(payload),)], "text string")

@@ -3,9 +3,9 @@
 import pytest
 
 from tablewright.operators.buffer import gate, waiting
-from tablewright.operators.extract import extract
+from tablewright.operators.extract import extract, extract_routed
 from tablewright.operators.migrate import loaded_ids
-from tablewright.plans.presets import LOADS
+from tablewright.plans.presets import LOADS, ORDERS_LOAD
 from tablewright.runtime import spread
 from tablewright.sources import schemas
 from tablewright.sources.dataset import Dataset
@@ -35,6 +35,11 @@ def test_a_load_is_one_pruned_scan_with_one_parse_and_no_shuffle(data, plan_of):
     assert "ReadSchema: struct<id:bigint,object_name:string,status:string,raw_payload:string>" in plan
 
 
+def test_a_single_load_skips_other_payloads_before_parsing(data, plan_of):
+    plan = plan_of(extract_routed(data.read("staging_raw", schemas.STAGING), [ORDERS_LOAD]).frame)
+    assert 'StringContains(raw_payload,"customer_email")' in plan and plan.count("from_json(") == 1
+
+
 def test_envelopes_are_parsed_once(data, plan_of):
     assert plan_of(finished_uploads(decode_deliveries(data.envelopes()))).count("from_json(") == 1
 
