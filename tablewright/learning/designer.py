@@ -27,7 +27,7 @@ from tablewright.learning.clustering import fit_clusters
 from tablewright.learning.matcher import learn_columns
 from tablewright.operators.fields import is_record, with_members
 from tablewright.operators.joins import broadcast_if_small, join_lookup
-from tablewright.plans.design import MAX_DESIGN_COLUMNS, column_types
+from tablewright.plans.design import INTEGER, MAX_DESIGN_COLUMNS, column_types
 from tablewright.runtime import collect_bounded, in_parallel, materialize, small_frame, stashed
 
 _MIN_CONFIDENCE = 0.7
@@ -99,12 +99,13 @@ def _list_members(fields: DataFrame) -> list[Row]:
 def _profile(cells: DataFrame, owner: str, sizes: DataFrame) -> DataFrame:
     """Sum up values that are counted as `n` by their traits, per `owner` and key. `sizes` has each owner's `total`."""
     key, n = F.col("field_key"), F.col("n")
-    is_filled = F.col("value_class").isNotNull()
+    is_filled, is_integer = F.col("value_class").isNotNull(), inferred_type(key, F.col("evidence")) == INTEGER
     keys = (
         cells.groupBy(owner, key, "value_class")
         .agg(
             F.sum(n).alias("n"),
             F.sum(n * F.col("is_array").cast("int")).alias("arrays"),
+            F.sum(n * is_integer.cast("int")).alias("integers"),
             F.bit_or("evidence").alias("evidence"),
         )
         .groupBy(owner, key)
@@ -113,6 +114,7 @@ def _profile(cells: DataFrame, owner: str, sizes: DataFrame) -> DataFrame:
             F.sum(n).alias("present"),
             F.sum(n * is_filled.cast("int")).alias("filled"),
             F.sum("arrays").alias("arrays"),
+            F.sum("integers").alias("integers"),
             F.max_by("value_class", F.struct(is_filled, n, "value_class")).alias("value_class"),
             inferred_type(key, F.bit_or("evidence")).alias("column_type"),
         )

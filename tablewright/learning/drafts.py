@@ -13,6 +13,7 @@ from tablewright.operators.components import union_find
 from tablewright.plans.design import BIGINT, INTEGER, TEXT, common_type, free_name
 from tablewright.runtime import small_frame
 
+_MOSTLY_PERCENT = 85
 _DRAFT = """table_name string, parent_table string, column_no int, column_name string, column_type string,
     source_keys array<string>, fill_rate double, description string"""
 _CLASS_NOUNS = {
@@ -106,12 +107,17 @@ def _draft(table: str, fields: Sequence[Sequence[Row]], members: Mapping[str, Se
 
 
 def _column(field: Sequence[Row]) -> _DraftColumn:
+    """A column for the keys of one field. A few mistyped values do not turn a count into text."""
     main, *others = field
-    fill_rate = min(1.0, sum(key.filled for key in field) / main.total)
+    filled, integers = sum(key.filled for key in field), sum(key.integers for key in field)
+    fill_rate = min(1.0, filled / main.total)
     description = f"{_CLASS_NOUNS[main.value_class]}, filled in {fill_rate:.0%} of rows."
     if others:
         description += f" Also arrives as {', '.join(repr(key.field_key) for key in others)}."
     column_type = common_type(key.column_type for key in field if key.filled)
+    if column_type == TEXT and integers * 100 > filled * _MOSTLY_PERCENT:
+        column_type = INTEGER
+        description += f" {filled - integers} of {filled} values are not plain integers and may be quarantined."
     return _DraftColumn(main.base, column_type, [key.field_key for key in field], fill_rate, description)
 
 

@@ -123,6 +123,8 @@ def test_draft_merges_renamed_keys_splits_off_lists_and_covers_the_values(spark,
     assert "manager_email" not in sources["users", "email"]
     assert "customerEmail" in sources["orders", "customer_email"]
     assert ("orders_items", "qty") in sources and ("orders", "items") not in sources
+    types = {(column.table_name, column.column_name): column.column_type for column in draft}
+    assert (types["orders", "quantity"], types["feedback", "timestamp"]) == ("integer", "text")
 
     placed = set().union(*sources.values(), (table.partition("_")[2] for table, _ in sources))
     keys = [key for row in v.records(sample) for key in v.members(row)]
