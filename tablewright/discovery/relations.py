@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column_named, string_array
+from tablewright.functions.columns import string_array, values_as_text
 from tablewright.plans.design import JSON, TEXT, field_type
 from tablewright.runtime import materialize, union_all
 
@@ -26,8 +26,9 @@ class _NumberedColumns:
         fields = [(entity, field) for entity, table in tables.items() for field in table.schema]
         self._columns = [(entity, field.name) for entity, field in fields if is_wanted(field_type(field))]
 
-    def of(self, entity: str) -> dict[int, Column]:
-        return {number: column_named(name) for number, (owner, name) in enumerate(self._columns) if owner == entity}
+    def of(self, entity: str) -> dict[int, str]:
+        """The names of one table's columns by their consecutive numbers."""
+        return {number: name for number, (owner, name) in enumerate(self._columns) if owner == entity}
 
     def entity(self, number: str) -> Column:
         return F.get(string_array(entity for entity, _ in self._columns), number)
@@ -76,12 +77,8 @@ def shared_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     are paired up.
     """
     columns = _NumberedColumns(tables, lambda kind: kind == TEXT)
-    cells = []
-    for entity, table in tables.items():
-        values = [F.struct(F.lit(n).alias("number"), value.alias("value")) for n, value in columns.of(entity).items()]
-        cells.append(table.select(F.inline(F.array(*values))))
     holder_sets = materialize(
-        union_all(cells)
+        union_all(_numbered_values(table, columns.of(entity)) for entity, table in tables.items())
         .where(F.col("value") != "")
         .groupBy("value")
         .agg(F.sort_array(F.collect_set("number")).alias("holders"))
@@ -110,16 +107,21 @@ def shared_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _value_pairs(table: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
+def _numbered_values(table: DataFrame, columns: Mapping[int, str]) -> DataFrame:
+    """One row per cell: its column's `number` and its `value`."""
+    cells = table.select(F.posexplode(values_as_text(table, columns.values())).alias("position", "value"))
+    return cells.select((F.col("position") + min(columns)).alias("number"), "value")
+
+
+def _value_pairs(table: DataFrame, columns: Mapping[int, str]) -> DataFrame:
     """For each row and two columns `a` and `b` that it fills: stand-ins `x` and `y` for their values."""
-    values = table.select(*(_stand_in(value).alias(f"v{number}") for number, value in columns.items()))
-    pairs = [(F.lit(a), F.lit(b), f"v{a}", f"v{b}") for a, b in combinations(columns, 2)]
-    stacked = F.stack(F.lit(len(pairs)), *(cell for pair in pairs for cell in pair))
-    return values.select(stacked.alias("a", "b", "x", "y")).dropna()
+    stand_ins = table.select(F.transform(values_as_text(table, columns.values()), _stand_in).alias("cells"))
+    values = stand_ins.selectExpr(*(f"cells[{position}] AS v{number}" for position, number in enumerate(columns)))
+    pairs = [f"{a}, {b}, v{a}, v{b}" for a, b in combinations(columns, 2)]
+    return values.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b, x, y)").dropna()
 
 
-def _stand_in(value: Column) -> Column:
+def _stand_in(text: Column) -> Column:
     """Short values stand for themselves, and longer ones are replaced by 128 bits of their SHA-256."""
-    text = value.cast("string").cast("binary")
     digest = F.unhex(F.substring(F.sha2(text, 256), 1, 2 * _DIGEST_BYTES))
-    return F.when(F.length(text) < _DIGEST_BYTES, text).otherwise(digest)
+    return F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(digest)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,13 @@ def string_array(texts: Iterable[str | Column]) -> Column:
     return F.array(*map(F.lit, texts)).cast("array<string>")
 
 
+def values_as_text(table: DataFrame, names: Iterable[str]) -> Column:
+    """The named columns of a table as one `array<string>`."""
+    types = dict(table.dtypes)
+    values = [quoted(name) if types[name] == "string" else column_named(name).cast("string") for name in names]
+    return F.array(*values).cast("array<string>")
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of `conditions`; false when there are none."""
     return reduce(or_, list(conditions) or [F.lit(False)])

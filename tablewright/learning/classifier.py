@@ -12,10 +12,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import documents
 from tablewright.functions.columns import let, null, once, string_array
 from tablewright.functions.names import name_stem
-from tablewright.operators.fields import is_record
+from tablewright.operators.fields import is_record, payload_keys
 from tablewright.runtime import collect_bounded, in_parallel, stashed
 from tablewright.sources.warehouse import NotInWarehouse, Snapshot, Warehouse
 
@@ -114,4 +113,4 @@ def _with_features(rows: DataFrame) -> DataFrame:
         return F.when(is_record(keys), of_record).otherwise(of_other)
 
     hashing = HashingTF(numFeatures=_FEATURE_SLOTS, binary=True, inputCol="terms", outputCol="features")
-    return hashing.transform(rows.withColumn("terms", once(let(documents.keys(F.col("raw_payload")), terms))))
+    return hashing.transform(rows.withColumn("terms", once(let(payload_keys(), terms))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,18 @@ class FieldPicker:
         return f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS string)"
 
 
+@cache
+def payload_keys() -> Column:
+    """The sorted distinct keys of `raw_payload`, or NULL unless it is an object."""
+    return documents.keys(F.col("raw_payload"))
+
+
+@cache
+def payload_members() -> Column:
+    """The members of `raw_payload` as a map from key to token, or NULL unless it is an object."""
+    return documents.members(F.col("raw_payload"))
+
+
 def is_record(keys: Column) -> Column:
     """Whether an object with these keys is structured data: not empty, and no wrapped text."""
     return (F.size(keys) > 0) & ~F.array_contains(keys, RAW_KEY)
@@ -82,7 +95,7 @@ def mentioning(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 def with_keys(rows: DataFrame) -> DataFrame:
     """The rows whose payload is an object, with its sorted distinct keys as `keys`."""
-    return rows.withColumn("keys", once(documents.keys(F.col("raw_payload")))).where(F.col("keys").isNotNull())
+    return rows.withColumn("keys", once(payload_keys())).where(F.col("keys").isNotNull())
 
 
 def records_with_keys(rows: DataFrame) -> DataFrame:
@@ -92,13 +105,12 @@ def records_with_keys(rows: DataFrame) -> DataFrame:
 
 def with_members(rows: DataFrame) -> DataFrame:
     """The rows whose payload is an object, with a map from key to token as `members`."""
-    members = once(documents.members(F.col("raw_payload")))
-    return rows.withColumn("members", members).where(F.col("members").isNotNull())
+    return rows.withColumn("members", once(payload_members())).where(F.col("members").isNotNull())
 
 
 def explode_fields(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per member of each object payload: the `keep` columns, `field_key` and `token`."""
-    return rows.select(*keep, F.explode(documents.members(F.col("raw_payload"))).alias("field_key", "token"))
+    return rows.select(*keep, F.explode(payload_members()).alias("field_key", "token"))
 
 
 def describe_fields(rows: DataFrame, *keep: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import all_of, column_named, null, string_array
+from tablewright.functions.columns import all_of, column_named, null, string_array, values_as_text
 from tablewright.functions.numbers import to_integer
 from tablewright.functions.tokens import json_string
 from tablewright.operators.joins import broadcast_if_small
@@ -93,9 +93,8 @@ def without_conflicts(incoming: DataFrame, existing: DataFrame, keys: Sequence[s
 
 def explode_cells(table: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
     """One row per non-null value in the named columns: the `keep` columns, `column_name` and `text_value`."""
-    values = string_array(column_named(name).cast("string") for name in names)
     return (
-        table.select(*keep, F.posexplode(values).alias("position", "text_value"))
+        table.select(*keep, F.posexplode(values_as_text(table, names)).alias("position", "text_value"))
         .where(F.col("text_value").isNotNull())
         .select(*keep, F.get(string_array(names), "position").alias("column_name"), "text_value")
     )

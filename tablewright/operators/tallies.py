@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import documents, tokens
+from tablewright.functions import tokens
 from tablewright.functions.columns import any_of, null
 from tablewright.operators.buffer import ACCEPTED, MODELLED, REJECTED, WAITING, has_status, with_status
 from tablewright.operators.extract import CAST_FAILED, OK, UNROUTED, Extraction, Target, extract, extract_routed
+from tablewright.operators.fields import payload_members
 from tablewright.operators.joins import join_lookup
 from tablewright.plans.design import TableDesign
 from tablewright.runtime import aggregate_lines, materialize
@@ -48,7 +49,7 @@ def unread_fields(rows: DataFrame, designs: Sequence[TableDesign]) -> DataFrame:
         is_read = any_of(target.routed & key.isin(*designs[target.slot].source_keys) for target in accepted.targets)
         return ~is_read & tokens.is_filled(token)
 
-    lost_keys = F.map_keys(F.map_filter(documents.members(F.col("raw_payload")), is_lost))
+    lost_keys = F.map_keys(F.map_filter(payload_members(), is_lost))
     # The added NULL key counts every row once, which gives the size of each route in the same pass.
     losses = accepted.frame.select(
         "id",
