@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,13 +70,11 @@ class FieldPicker:
         return f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS string)"
 
 
-@cache
 def payload_keys() -> Column:
     """The sorted distinct keys of `raw_payload`, or NULL unless it is an object."""
     return documents.keys(F.col("raw_payload"))
 
 
-@cache
 def payload_members() -> Column:
     """The members of `raw_payload` as a map from key to token, or NULL unless it is an object."""
     return documents.members(F.col("raw_payload"))

@@ -46,6 +46,7 @@ def _with_components(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     """Add a `component` that is equal for connected sets."""
     tails = materialize(_tails(nodes, rule))
     classes = materialize(_classes(tails, rule))
+    # Both sides are materialized, so adaptive execution can split a class with very many members.
     members = tails.join(classes, ["tail", "size"]).select("node", "id", "is_anchor")
     nodes = nodes.withColumn("component", F.col("node"))
 

@@ -107,6 +107,11 @@ def test_large_documents_are_read_whole(spark):
     assert read == payload | {"list": json.dumps(payload["list"], separators=(",", ":"))}
 
 
+def test_deep_documents_are_read_up_to_the_limit_of_the_parser(spark):
+    nested = small_frame(spark, [(n, '{"a":' * n + "1" + "}" * n) for n in (990, 1010)], "depth int, text string")
+    assert_rows(nested.select("depth", documents.members(F.col("text")).isNotNull()), [(990, True), (1010, False)])
+
+
 def test_invalid_utf8_is_replaced_as_python_does(spark):
     random = Random(5)
     contents = [bytes(random.choices(b"A\x80\x90\xa0\xbf\xc2\xe0\xed\xf0\xf4\xff", k=5)) for _ in range(2000)]

@@ -58,6 +58,15 @@ def test_objects_are_staged_once_and_later_batches_get_higher_ids(deliver, wareh
     assert column(warehouse, "staged_objects", "id") == [row.id for row in rows]
 
 
+def test_a_caller_can_have_spark_delete_source_files_once_they_are_staged(spark, warehouse, tmp_path):
+    for n in range(3):
+        write_table(tmp_path / "arrivals" / f"{n}.parquet", "bucket_objects", [("b", str(n), START, b"1")])
+    reader = spark.readStream.schema(schemas.OBJECTS).options(cleanSource="delete", maxFilesPerTrigger=1)
+    stage_arrivals(reader.parquet(str(tmp_path / "arrivals")), warehouse).awaitTermination()
+    assert column(warehouse, "staging_raw", "object_name") == ["0", "1", "2"]
+    assert len(list((tmp_path / "arrivals").iterdir())) < 3
+
+
 def test_messages_are_remembered_across_restarts_and_replays(deliver, warehouse):
     data = fill(warehouse, bucket_objects=[("b", "here", START, b"[1]")])
     send = partial(deliver, partial(fetch_announced, read_objects=data.objects), table="push_envelopes")
