@@ -55,11 +55,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
+        """Like `publish`, for text."""
+        return self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a new file appear whole. Returns False, replacing nothing, if the name is taken."""
         draft = self._child(f".{name}.{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.exists(name) and self._files.rename(draft, self._child(name)):

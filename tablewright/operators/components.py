@@ -8,12 +8,13 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_lookup
+from tablewright.operators.joins import join_salted
 from tablewright.runtime import collect_bounded, materialize, observed, small_frame
 
 Node = TypeVar("Node")
 
 MAX_COLLECTED_EDGES = 50_000
+_PASSES_IN_NODE_ORDER = 2
 
 
 def connected_components(edges: DataFrame, max_collected: int = MAX_COLLECTED_EDGES) -> DataFrame:
@@ -21,8 +22,9 @@ def connected_components(edges: DataFrame, max_collected: int = MAX_COLLECTED_ED
 
     Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the
     neighbour that hashes lowest, which shrinks any graph, long chains included, by a constant
-    factor per pass. Once at most `max_collected` edges remain they are resolved in memory.
-    Nodes whose only edge leads to themselves are left out.
+    factor per pass. The first passes take the lowest neighbour itself, which ends a star around its
+    lowest node at once. When at most `max_collected` edges remain they are resolved in memory; with 0,
+    no edge leaves the executors. Nodes whose only edge leads to themselves are left out.
     """
     merges = []
     while True:
@@ -37,9 +39,12 @@ def connected_components(edges: DataFrame, max_collected: int = MAX_COLLECTED_ED
 
     roots = union_find(collect_bounded(edges, max_collected, "edges"))
     labels = small_frame(edges.sparkSession, roots.items(), "node bigint, component bigint")
+    if merges and not roots:
+        labels = merges.pop().select("node", F.col("leader").alias("component"))
     for leaders in reversed(merges):
-        # Both sides are materialized, so adaptive execution can split a leader with many followers.
-        merged = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        followed = leaders.groupBy("leader").agg(F.count("*").alias("followers"))
+        known = materialize(followed.join(labels.withColumnRenamed("node", "leader"), "leader"))
+        merged = join_salted(leaders, known, ["leader"], weight="followers", how="left")
         labels = materialize(merged.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
@@ -61,8 +66,10 @@ def union_find(edges: Iterable[tuple[Node, Node]]) -> dict[Node, Node]:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `degree`, and as its `leader` the one that hashes lowest of it and its neighbours."""
-    rank_a, rank_b, rank_offer = (F.xxhash64(name, F.lit(seed)) for name in ("a", "b", "offer"))
+    """Each node's `degree`, and as its `leader` the one that ranks lowest of it and its neighbours."""
+    rank_a, rank_b, rank_offer = (
+        F.col(name) if seed < _PASSES_IN_NODE_ORDER else F.xxhash64(name, F.lit(seed)) for name in ("a", "b", "offer")
+    )
     lower_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
@@ -73,6 +80,6 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end, other_end in ("ab", "ba"):
-        moved = join_lookup(edges, leaders.withColumnRenamed("node", end), [end], weight="degree")
+        moved = join_salted(edges, leaders.withColumnRenamed("node", end), [end], weight="degree")
         edges = moved.select(F.col("leader").alias(end), other_end)
     return edges

@@ -43,13 +43,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, weight
     lookup, is_small = _measured(lookup)
     if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, weight=weight, how=how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, weight: str, how: str = "inner") -> DataFrame:
+    """Like `join_lookup`, for a stored lookup that grows with the data and is therefore never broadcast."""
     salts = F.greatest(F.ceil(F.col(weight) / MAX_ROWS_PER_KEY), F.lit(1))
     hot_keys = broadcast_if_small(lookup.select(*on, salts.alias("salts")).where(F.col("salts") > 1))
-    salted = (
-        rows.withColumn("salt", F.xxhash64(*rows.columns))
-        .join(hot_keys, list(on), "left")
-        .withColumn("salt", F.pmod("salt", F.coalesce("salts", F.lit(1))))
-    )
+    salt = F.when(F.col("salts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), "salts"))
+    salted = rows.join(hot_keys, list(on), "left").withColumn("salt", salt)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "salt"], how).drop("salt", "salts")
 

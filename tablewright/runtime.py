@@ -20,6 +20,7 @@ from tablewright.folders import Folder
 
 _MAX_CONCURRENT_JOBS = 8
 _MAX_TASKS_PER_SPLIT = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -79,6 +80,17 @@ def stashed(frame: DataFrame) -> Iterator[DataFrame]:
         yield stash(frame, path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, for steps that store all that they compute."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def observed(frame: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned frame also compute aggregates, saving them a pass."""
     observation = Observation()
