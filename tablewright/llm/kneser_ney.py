@@ -1,7 +1,8 @@
-"""Interpolated modified Kneser-Ney models (Chen and Goodman, 1998) of UTF-8 bytes, one per language.
+"""Interpolated modified Kneser-Ney models (Chen and Goodman, 1998) of UTF-8 bytes.
 
-Bytes need no word boundaries and leave nothing out of vocabulary. Unlike a model of words, a model of
-bytes also does not learn a document by heart because it has copies.
+Bytes need no word boundaries and leave nothing out of vocabulary. Rows have a `text`, a `lang` and a
+`half` (0 or 1), none of them null, and there is a model for each language and half, so that a text can be
+scored by one that has not seen it. The model of the language '' is that of all languages together.
 
 The recursion p(b | context) = share + backoff(context) * p(b | shorter context) is stored unrolled.
 A context weighs ln backoff, and an n-gram weighs the logarithm of the factor by which its own share
@@ -54,7 +55,7 @@ class NgramModel:
     shards: DataFrame
 
     def score(self, rows: DataFrame, *others: Measure, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-        """Replace `text` by its `perplexity` per byte under the model of its `lang`, and by other measures.
+        """Replace `text` by its `perplexity` per byte under the model of its `lang` and `half`, and by other measures.
 
         The end of a text counts as a byte. In an unknown language every text has perplexity 256.
         `max_broadcast_keys`, at 12 bytes a key, changes where keys are looked up and not the result.
@@ -90,7 +91,7 @@ class NgramModel:
 def train_ngram_model(
     rows: DataFrame, order: int = 5, learn_from: Callable[[pa.Array], np.ndarray] | None = None
 ) -> NgramModel:
-    """Count the n-grams of all (`lang`, `text`) rows, neither of them null, and estimate the model. None is pruned.
+    """Count the n-grams of all rows and estimate the models. No n-gram is pruned.
 
     Args:
         learn_from: Marks the texts of a block that the probabilities shall describe; all by default.
@@ -123,7 +124,12 @@ class _SortedWeights:
 
 
 def _with_language_hash(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("language", F.xxhash64("lang"))
+    return rows.withColumn("language", _language_hash(F.col("lang"), F.col("half")))
+
+
+def _language_hash(lang: Column, half: Column) -> Column:
+    """Names one model. The lowest bit is its half."""
+    return F.xxhash64(lang).bitwiseAND(-2) + half
 
 
 def _ngrams(block: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -155,7 +161,7 @@ def _weigh(block: pa.RecordBatch, order: int, frequent: _SortedWeights) -> Seque
     for rows, ids, languages, grams in _ngrams(block, order):
         suffixes = [_last_bytes(grams, length) for length in range(1, order + 1)]
         codes = np.stack([*suffixes, *(-(suffix >> 8) for suffix in suffixes)], axis=1)
-        keys = xxhash64(codes ^ languages[:, None])
+        keys = xxhash64(codes ^ xxhash64(languages)[:, None])
         is_frequent, weights = (found.reshape(keys.shape) for found in frequent.find(keys.ravel()))
         totals += np.bincount(rows, weights.sum(axis=1, dtype=np.float64)[ids], block.num_rows).astype(np.int64)
         unsettled = np.flatnonzero(~is_frequent.all(axis=1)[ids])
@@ -181,7 +187,10 @@ def _count(rows: DataFrame, order: int, learn_from: Callable[[pa.Array], np.ndar
 
     texts = _with_language_hash(rows).select("language", "text")
     counted = map_batches(texts, count_blocks, "language bigint, gram bigint, uses bigint, count bigint")
-    levels = [stash(summed(counted, F.col("gram"), F.col("count"), order))]
+    by_language = summed(counted, F.col("gram"), F.col("count"), order)
+    models = F.array_distinct(F.array("language", _language_hash(F.lit(""), F.col("language").bitwiseAND(1))))
+    by_model = by_language.withColumn("language", F.explode(models))
+    levels = [stash(summed(by_model, F.col("gram"), F.col("count"), order))]
     for length in range(order - 1, 0, -1):
         # A shorter n-gram counts the different bytes before it, unless it starts a text and so has none.
         starts_text = F.shiftright("gram", 8 * (length - 1)) % 256 == _START
@@ -226,7 +235,7 @@ def _weights(grams: DataFrame, order: int) -> DataFrame:
         longer = grams.where(F.col("length") == length + 1).withColumn("suffix", _last_bytes(F.col("gram"), length))
         level = longer.join(known, ["language", "suffix"])
     return union_all(parts).select(
-        F.xxhash64(F.col("code").bitwiseXOR(F.col("language"))).alias("key"),
+        F.xxhash64(F.col("code").bitwiseXOR(F.xxhash64("language"))).alias("key"),
         F.round(F.col("nats") * _UNITS_PER_NAT).cast("int").alias("weight"),
         F.floor(F.log2("uses")).cast("int").alias("tier"),
     )

@@ -22,13 +22,15 @@ _MIN_WORDS_PER_SYMBOL = 10
 def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, min_ratio: float = 2.5) -> DataFrame:
     """Decide for each (`doc_id`, `text`, `lang`) row whether it is `kept`.
 
-    The model of a language describes all of its ordinary documents: those that pass the base rules of
-    `surface.Surface` and have at most one symbol in ten words. Junk that taught the model would look normal
-    to it. A document is kept if it passes the base rules and its perplexity is inside its language's band.
-    Above the band lie gibberish and markup debris, and below it text that hardly varies.
+    The models of a language describe all of its ordinary documents: those that pass the base rules of
+    `surface.Surface` and have at most one symbol in ten words. Whatever taught a model looks normal to it,
+    so the corpus is halved by a hash of the text, and each half is scored by the model of the other.
+    A document is kept if it passes the base rules and its perplexity is inside its language's band.
+    Above the band lie gibberish and markup debris, and below it text that is nothing but stock phrases.
 
-    Rows with a null or empty `lang` form one language, ''. A language without an ordinary document has
-    no band and keeps nothing. A null or empty text fails the base rules. Equal rows get equal verdicts.
+    Rows with a null or empty `lang` are scored by the model of all languages and share a band. A language
+    without an ordinary document has no band and keeps nothing. A null or empty text fails the base rules.
+    Equal rows get equal verdicts.
 
     Args:
         order: The length of the longest n-grams.
@@ -40,8 +42,10 @@ def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, m
         `doc_id`, the counts of `Surface`, `kept`, `perplexity`, `lower_bound`, `upper_bound`, `lang`, `text_hash`.
     """
     rows = identified(documents, F.coalesce(F.col("lang"), F.lit("")).alias("lang"))
+    half = F.col("text_hash").bitwiseAND(1)
     with freeing_shuffles(documents.sparkSession):
-        scores = stash(train_ngram_model(rows, order, learn_from=_ordinary_texts).score(rows, SURFACE))
+        model = train_ngram_model(rows.withColumn("half", half), order, learn_from=_ordinary_texts)
+        scores = stash(model.score(rows.withColumn("half", 1 - half), SURFACE))
     bands = perplexity_bands(scores.where(_is_ordinary(scores)), fence, min_ratio)
     in_band = F.coalesce(F.col("perplexity").between(F.col("lower_bound"), F.col("upper_bound")), F.lit(False))
     return scores.join(broadcast_if_small(bands), "lang", "left").select(
