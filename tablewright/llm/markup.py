@@ -33,7 +33,8 @@ LAYOUT_TAGS = frozenset(
 )
 _BLOCK_TAGS = PARAGRAPH_TAGS | LAYOUT_TAGS
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_CLOSED_BY_THEIR_LIKE = frozenset("a li dt dd tr td th option".split())
+_CLOSED_BY_THEIR_LIKE = frozenset("a li dt dd option".split())
+_TABLE_LEVELS = {"table": 0, "tr": 1, "td": 2, "th": 2}
 
 # Furniture is what surrounds an article. These are its elements, and the words in its classes, ids and roles.
 _FURNITURE_TAGS = frozenset("nav aside menu header footer form dialog button select svg".split())
@@ -70,6 +71,7 @@ class _Element:
     name: str
     parent: _Element | None
     block: str
+    table_part: str = "table"
     is_link: bool = False
     in_article: bool = False
     is_furniture: bool = False
@@ -167,11 +169,14 @@ class Page:
             self._close("p")
         if self._current.name == name and name in _CLOSED_BY_THEIR_LIKE:
             self._close(name)
+        while 0 < _TABLE_LEVELS.get(name, 0) <= _TABLE_LEVELS[self._current.table_part]:
+            self._close(self._current.table_part)
         parent = self._current
         element = _Element(
             name,
             parent,
             block=name if name in _BLOCK_TAGS else parent.block,
+            table_part=name if name in _TABLE_LEVELS else parent.table_part,
             is_link=parent.is_link or name == "a",
             in_article=parent.in_article or name in ("article", "main"),
             is_furniture=_looks_like_furniture(name, attributes, parent.in_article),
