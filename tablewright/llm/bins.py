@@ -2,6 +2,8 @@
 
 The search raises the sum of the squared fills (Fleszar and Hindi, 2002). Shifting load from an emptier
 bin to a fuller one always does, so the free space gathers in ever fewer bins until some are empty.
+Where that stalls, full bins trade two items for one of the same total. This changes no fill, but hands
+the underfull bins smaller items, which are easier to place.
 """
 
 from __future__ import annotations
@@ -9,11 +11,13 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import combinations
+from random import Random
 
 Bin = list[int]
 
 # How many items the fuller bin gives and takes: a move, one for one, and two for one in both directions.
 _EXCHANGES = ((0, 1), (1, 1), (2, 1), (1, 2))
+_FULL_ENOUGH = 0.998
 
 
 class _Shelves:
@@ -40,11 +44,21 @@ class _Shelves:
         return next(reversed(self._bins[size]))
 
 
-def best_fit_decreasing(lengths: Iterable[int], capacity: int) -> list[Bin]:
-    """Put each length, the longest first, into the fullest bin that has room for it."""
+def pack_lengths(lengths: Iterable[int], capacity: int) -> list[Bin]:
+    """The better of two searches. Longest first is usually the best start, but it pairs up middling lengths."""
+    lengths = sorted(lengths, reverse=True)
+    bins = tighten(best_fit(lengths, capacity), capacity)
+    if (len(bins) - 1) * capacity * _FULL_ENOUGH < sum(lengths):
+        return bins
+    Random(0).shuffle(lengths)
+    return min(bins, tighten(best_fit(lengths, capacity), capacity), key=len)
+
+
+def best_fit(lengths: Iterable[int], capacity: int) -> list[Bin]:
+    """Put each length in turn into the fullest bin that has room for it."""
     bins: list[Bin] = []
     by_fill = _Shelves()
-    for length in sorted(lengths, reverse=True):
+    for length in lengths:
         if (fill := by_fill.at_most(capacity - length)) < 0:
             number, fill = len(bins), 0
             bins.append([])
@@ -59,9 +73,15 @@ def best_fit_decreasing(lengths: Iterable[int], capacity: int) -> list[Bin]:
 def tighten(bins: Iterable[Bin], capacity: int) -> list[Bin]:
     """Exchange lengths between underfull bins until no exchange lets a bin take load from one that is no fuller."""
     bins = [list(lengths) for lengths in bins]
-    while _Sweep([lengths for lengths in bins if 0 < sum(lengths) < capacity], capacity).run():
+    while True:
+        underfull = [lengths for lengths in bins if sum(lengths) < capacity]
+        while _Sweep(underfull, capacity).run():
+            underfull = [lengths for lengths in underfull if 0 < sum(lengths) < capacity]
         bins = [lengths for lengths in bins if lengths]
-    return bins
+        could_save_a_bin = len(underfull) * capacity - sum(map(sum, underfull)) >= capacity
+        full = (lengths for lengths in bins if sum(lengths) == capacity)
+        if not (could_save_a_bin and _Sweep(underfull, capacity).loosen(full)):
+            return bins
 
 
 class _Sweep:
@@ -86,6 +106,17 @@ class _Sweep:
                 changed = True
         return changed
 
+    def loosen(self, full_bins: Iterable[Bin]) -> bool:
+        """Let each full bin give two items for one of the same total. Returns whether any did."""
+        changed = False
+        for target in full_bins:
+            for total, pair in _bundles(target)[2].items():
+                if self._offers[1].at_most(total) == total:
+                    self._exchange(target, pair, 1, total)
+                    changed = True
+                    break
+        return changed
+
     def _top_up(self, target: Bin) -> bool:
         room, own = self._capacity - sum(target), _bundles(target)
         gain, given, count = max(
@@ -93,10 +124,14 @@ class _Sweep:
             for gives, taken in _EXCHANGES
             for total, bundle in own[gives].items()
         )
-        if gain <= 0:
-            return False
-        number = self._offers[count].latest(sum(given) + gain)
-        taken, source = self._bundles[number][count][sum(given) + gain], self._bins[number]
+        if gain > 0:
+            self._exchange(target, given, count, sum(given) + gain)
+        return gain > 0
+
+    def _exchange(self, target: Bin, given: tuple[int, ...], count: int, total: int) -> None:
+        """Give some items of the target to a waiting bin, for `count` of its items that have this total."""
+        number = self._offers[count].latest(total)
+        taken, source = self._bundles[number][count][total], self._bins[number]
         self._withdraw(number)
         for lengths, origin, destination in ((taken, source, target), (given, target, source)):
             for length in lengths:
@@ -104,7 +139,6 @@ class _Sweep:
                 destination.append(length)
         if source:
             self._enter(number)
-        return True
 
     def _enter(self, number: int) -> None:
         self._bundles[number] = _bundles(self._bins[number])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import binaries, expand, offsets_of, owners, run_starts, segment_sums
 from tablewright.llm.batches import MEGABYTE, blocks, map_batches, ship_library
-from tablewright.llm.bins import Bin, best_fit_decreasing, tighten
+from tablewright.llm.bins import Bin, pack_lengths, tighten
 from tablewright.llm.documents import identified
 from tablewright.llm.encoding import Encoder
 from tablewright.operators.numbering import unique_numbers
@@ -60,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, pieces_per_task: int = 20_0
     is_short, is_full = F.coalesce(F.col("length").between(1, capacity - 1), F.lit(False)), F.col("length") == capacity
 
     def pack_anew(group: pa.Table) -> pa.Table:
-        return _placed(group, tighten(best_fit_decreasing(group["length"].to_pylist(), capacity), capacity))
+        return _placed(group, pack_lengths(group["length"].to_pylist(), capacity))
 
     def pack_further(group: pa.Table) -> pa.Table:
         group = group.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
