@@ -21,7 +21,7 @@ from tablewright.llm.arrays import offsets_of
 from tablewright.runtime import scratch_path
 
 MEGABYTE = 2**20
-MAX_BLOCK_ROWS = 2**14
+MAX_BLOCK_ROWS = 2**13
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 

@@ -23,18 +23,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import bytes_of, factorize, lists, offsets_of, owners, xxhash64
+from tablewright.llm.arrays import bytes_of, factorize, lists, offsets_of, segment_sums, xxhash64
 from tablewright.llm.batches import MEGABYTE, Measure, blocks, map_batches, measured
 from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.numbering import unique_numbers
 from tablewright.runtime import stash, union_all
 
+TextFilter = Callable[[pa.Array], np.ndarray]
+
 MAX_ORDER = 6
 MAX_BROADCAST_KEYS = 4_000_000
 
 # These two bytes never occur in UTF-8, so they can stand before and after a text.
 _START, _END = 0xFE, 0xFF
-_GRAM_BITS = 8 * MAX_ORDER
+_TAG_SHIFT = 8 * MAX_ORDER + 1
+_TAG_MASK = -1 << _TAG_SHIFT
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole numbers, so that their sum does not depend on the order of its terms.
 _UNITS_PER_NAT = 1_000_000
@@ -89,17 +92,18 @@ class NgramModel:
 
 
 def train_ngram_model(
-    rows: DataFrame, order: int = 5, learn_from: Callable[[pa.Array], np.ndarray] | None = None
+    rows: DataFrame, order: int = 5, learn_from: TextFilter | None = None, *, pooled: bool = True
 ) -> NgramModel:
     """Count the n-grams of all rows and estimate the models. No n-gram is pruned.
 
     Args:
         learn_from: Marks the texts of a block that the probabilities shall describe; all by default.
             The n-grams of the others are counted too, so that their frequent ones are quick to look up.
+        pooled: Whether to build the model of all languages, which doubles the size.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
-    entries = stash(_weights(stash(_discounted(stash(_count(rows, order, learn_from)))), order))
+    entries = stash(_weights(stash(_discounted(stash(_count(rows, order, learn_from, pooled)))), order))
     shard = F.pmod("key", F.lit(entries.count() // _KEYS_PER_SHARD + 1))
     arrays = entries.groupBy("tier", shard).agg(F.sort_array(F.collect_list(F.struct("key", "weight"))).alias("sorted"))
     shards = arrays.select("tier", F.col("sorted.key").alias("keys"), F.col("sorted.weight").alias("weights"))
@@ -115,12 +119,11 @@ class _SortedWeights:
         """Whether each key is here, and its weight or 0."""
         if not len(self.keys):
             return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int32)
-        ids, distinct = factorize(wanted)
         # Searches in ascending order stay in the processor's cache.
-        ascending, places = np.argsort(distinct), np.empty(len(distinct), np.intp)
-        places[ascending] = np.minimum(np.searchsorted(self.keys, distinct[ascending]), len(self.keys) - 1)
-        is_here = self.keys[places] == distinct
-        return is_here[ids], (self.weights[places] * is_here)[ids]
+        ascending, places = np.argsort(wanted), np.empty(len(wanted), np.intp)
+        places[ascending] = np.minimum(np.searchsorted(self.keys, wanted[ascending]), len(self.keys) - 1)
+        is_here = self.keys[places] == wanted
+        return is_here, self.weights[places] * is_here
 
 
 def _with_language_hash(rows: DataFrame) -> DataFrame:
@@ -132,54 +135,72 @@ def _language_hash(lang: Column, half: Column) -> Column:
     return F.xxhash64(lang).bitwiseAND(-2) + half
 
 
-def _ngrams(block: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """In bounded stretches: the row and n-gram number of each byte, then each number's language and n-gram.
+def _windows(texts: pa.Array, tags: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In bounded stretches: every run of `order` bytes under the tag of its text, and where each text's begin.
 
-    An n-gram is the number made of a leading 1 and its bytes, so shifting out the last gives its context.
+    A run that ends in a start byte lies between two texts and is no n-gram.
     """
-    texts = block["text"].cast(pa.binary())
-    data, offsets = bytes_of(pc.binary_join_element_wise(bytes([_START] * (order - 1)), texts, bytes([_END]), b""))
+    marked = pc.binary_join_element_wise(bytes([_START] * (order - 1)), texts.cast(pa.binary()), bytes([_END]), b"")
+    data, offsets = bytes_of(marked)
     windows = np.ndarray(len(data), ">u8", data.tobytes() + bytes([_START] * 7), strides=(1,))
-    language_ids, languages = factorize(block["language"].to_numpy())
-    tags = language_ids.astype(np.int64) << _GRAM_BITS
     for start in range(0, len(data), _BLOCK_BYTES):
-        grams = (windows[start : start + _BLOCK_BYTES] >> (64 - 8 * order)).view(np.int64)
-        rows = owners(np.diff(offsets.clip(start, start + _BLOCK_BYTES)))
-        is_predicted = grams.astype(np.uint8) != _START
-        ids, distinct = factorize((grams | tags[rows])[is_predicted])
-        yield rows[is_predicted], ids, languages[distinct >> _GRAM_BITS], _last_bytes(distinct, order)
+        bounds = offsets.clip(start, start + _BLOCK_BYTES) - start
+        tagged = (windows[start : start + _BLOCK_BYTES] >> (64 - 8 * order)).view(np.int64)
+        tagged |= np.repeat(tags.astype(np.int64) << _TAG_SHIFT, np.diff(bounds))
+        yield tagged, bounds
+
+
+def _ending(tagged: np.ndarray, length: int) -> np.ndarray:
+    """The tag and the n-gram of the last bytes. An n-gram is the number made of a leading 1 and its bytes."""
+    return tagged & (_TAG_MASK | 256**length - 1) | 256**length
 
 
-def _last_bytes(gram: np.ndarray | Column, length: int) -> np.ndarray | Column:
-    return gram % 256**length + 256**length
+def _terms(windows: np.ndarray, languages: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the n-grams and the contexts of each length: the distinct keys, and which of them each window has."""
+    ids = np.arange(len(windows))
+    for length in range(order, 0, -1):
+        ending_ids, windows = factorize(_ending(windows, length))
+        ids, grams = ending_ids[ids], windows & ~_TAG_MASK
+        yield xxhash64(grams ^ languages[windows >> _TAG_SHIFT]), ids
+        context_ids, contexts = factorize(windows & _TAG_MASK | grams >> 8)
+        yield xxhash64(-(contexts & ~_TAG_MASK) ^ languages[contexts >> _TAG_SHIFT]), context_ids[ids]
 
 
 def _weigh(block: pa.RecordBatch, order: int, frequent: _SortedWeights) -> Sequence:
     """Per text: its bytes, the weight of its frequent keys, and every other key that it needs."""
-    totals = np.zeros(block.num_rows, np.int64)
-    rare_rows, rare_keys = [], []
-    for rows, ids, languages, grams in _ngrams(block, order):
-        suffixes = [_last_bytes(grams, length) for length in range(1, order + 1)]
-        codes = np.stack([*suffixes, *(-(suffix >> 8) for suffix in suffixes)], axis=1)
-        keys = xxhash64(codes ^ xxhash64(languages)[:, None])
-        is_frequent, weights = (found.reshape(keys.shape) for found in frequent.find(keys.ravel()))
-        totals += np.bincount(rows, weights.sum(axis=1, dtype=np.float64)[ids], block.num_rows).astype(np.int64)
-        unsettled = np.flatnonzero(~is_frequent.all(axis=1)[ids])
-        position, term = np.nonzero(~is_frequent[ids[unsettled]])
-        rare_rows.append(rows[unsettled[position]])
-        rare_keys.append(keys[ids[unsettled[position]], term])
-    rare_counts = np.bincount(np.concatenate(rare_rows), minlength=block.num_rows)
-    return pc.binary_length(block["text"]), totals, lists(np.concatenate(rare_keys), offsets_of(rare_counts))
-
-
-def _count(rows: DataFrame, order: int, learn_from: Callable[[pa.Array], np.ndarray] | None) -> DataFrame:
+    tags, languages = factorize(xxhash64(block["language"].to_numpy()))
+    totals, rare_rows, rare_keys = np.zeros(block.num_rows, np.int64), [], []
+    for tagged, bounds in _windows(block["text"], tags, order):
+        ids, windows = factorize(tagged)
+        is_ngram, weights, misses = windows.astype(np.uint8) != _START, np.zeros(len(windows), np.int64), []
+        for keys, key_ids in _terms(windows, languages, order):
+            is_frequent, found = frequent.find(keys)
+            weights += found[key_ids]
+            misses.append((~is_frequent[key_ids] & is_ngram, keys, key_ids))
+        totals += segment_sums((weights * is_ngram)[ids], bounds)
+
+        unsettled = np.flatnonzero(np.logical_or.reduce([is_missed for is_missed, _, _ in misses])[ids])
+        for is_missed, keys, key_ids in misses:
+            places = unsettled[is_missed[ids[unsettled]]]
+            rare_rows.append(np.searchsorted(bounds, places, "right") - 1)
+            rare_keys.append(keys[key_ids[ids[places]]])
+    rows = np.concatenate(rare_rows)
+    by_text = np.concatenate(rare_keys)[np.argsort(rows, kind="stable")]
+    return pc.binary_length(block["text"]), totals, lists(by_text, offsets_of(np.bincount(rows, minlength=len(totals))))
+
+
+def _count(rows: DataFrame, order: int, learn_from: TextFilter | None, pooled: bool) -> DataFrame:
     """Every n-gram up to the order, with its `uses` in all texts and its Kneser-Ney `count`."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for block in blocks(batches, "text", _BLOCK_BYTES):
-            is_learned = learn_from(block["text"]) if learn_from else np.ones(block.num_rows, bool)
-            for row, ids, languages, grams in _ngrams(block, order):
-                yield languages, grams, np.bincount(ids), np.bincount(ids[is_learned[row]], minlength=len(grams))
+            is_learned = learn_from(block["text"]) if learn_from else True
+            language_ids, languages = factorize(block["language"].to_numpy())
+            for tagged, _ in _windows(block["text"], 2 * language_ids + is_learned, order):
+                windows, uses = (column.to_numpy() for column in pc.value_counts(pa.array(tagged)).flatten())
+                is_ngram = windows.astype(np.uint8) != _START
+                windows, uses, tags = windows[is_ngram], uses[is_ngram], windows[is_ngram] >> _TAG_SHIFT
+                yield languages[tags >> 1], _ending(windows, order) & ~_TAG_MASK, uses, uses * (tags & 1)
 
     def summed(grams: DataFrame, gram: Column, count: Column, length: int) -> DataFrame:
         grouped = grams.select("language", gram.alias("gram"), "uses", count.alias("count")).groupBy("language", "gram")
@@ -187,18 +208,24 @@ def _count(rows: DataFrame, order: int, learn_from: Callable[[pa.Array], np.ndar
 
     texts = _with_language_hash(rows).select("language", "text")
     counted = map_batches(texts, count_blocks, "language bigint, gram bigint, uses bigint, count bigint")
-    by_language = summed(counted, F.col("gram"), F.col("count"), order)
-    models = F.array_distinct(F.array("language", _language_hash(F.lit(""), F.col("language").bitwiseAND(1))))
-    by_model = by_language.withColumn("language", F.explode(models))
-    levels = [stash(summed(by_model, F.col("gram"), F.col("count"), order))]
+    longest = stash(summed(counted, F.col("gram"), F.col("count"), order))
+    if pooled:
+        all_languages = _language_hash(F.lit(""), F.col("language").bitwiseAND(1))
+        twice = longest.withColumn("language", F.explode(F.array_distinct(F.array("language", all_languages))))
+        longest = stash(summed(twice, F.col("gram"), F.col("count"), order))
+    levels = [longest]
     for length in range(order - 1, 0, -1):
         # A shorter n-gram counts the different bytes before it, unless it starts a text and so has none.
         starts_text = F.shiftright("gram", 8 * (length - 1)) % 256 == _START
         count = F.when(starts_text, F.col("count")).otherwise(F.least("count", F.lit(1)))
-        levels.append(summed(levels[-1], _last_bytes(F.col("gram"), length), count, length))
+        levels.append(summed(levels[-1], _last_bytes(length), count, length))
     return union_all(levels)
 
 
+def _last_bytes(length: int) -> Column:
+    return F.col("gram") % 256**length + 256**length
+
+
 def _discounted(grams: DataFrame) -> DataFrame:
     """Add each n-gram's own `share` of its context, and the `backoff` that the context leaves to shorter ones."""
     seen = [F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)]
@@ -227,13 +254,15 @@ def _weights(grams: DataFrame, order: int) -> DataFrame:
     contexts = grams.groupBy("language", (-F.shiftright("gram", 8)).alias("code"))
     parts = [contexts.agg(F.sum("uses").alias("uses"), F.log(F.max("backoff")).alias("nats"))]
     backed_off = F.col("backoff") * F.col("shorter")
+    gain, probability = F.log1p(F.col("share") / backed_off), F.col("share") + backed_off
     level = grams.where(F.col("length") == 1).withColumn("shorter", F.lit(1 / 256))
     for length in range(1, order + 1):
-        gain = F.log1p(F.col("share") / backed_off)
-        parts.append(level.select("language", F.col("gram").alias("code"), "uses", gain.alias("nats")))
-        known = level.select("language", F.col("gram").alias("suffix"), (F.col("share") + backed_off).alias("shorter"))
-        longer = grams.where(F.col("length") == length + 1).withColumn("suffix", _last_bytes(F.col("gram"), length))
-        level = longer.join(known, ["language", "suffix"])
+        entries = level.select("language", "gram", "uses", gain, probability).toDF(*parts[0].columns, "shorter")
+        if length < order:
+            entries = stash(entries)
+            longer = grams.where(F.col("length") == length + 1).withColumn("code", _last_bytes(length))
+            level = longer.join(entries.drop("uses", "nats"), ["language", "code"])
+        parts.append(entries.drop("shorter"))
     return union_all(parts).select(
         F.xxhash64(F.col("code").bitwiseXOR(F.xxhash64("language"))).alias("key"),
         F.round(F.col("nats") * _UNITS_PER_NAT).cast("int").alias("weight"),

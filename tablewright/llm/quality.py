@@ -42,9 +42,9 @@ def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, m
         `doc_id`, the counts of `Surface`, `kept`, `perplexity`, `lower_bound`, `upper_bound`, `lang`, `text_hash`.
     """
     rows = identified(documents, F.coalesce(F.col("lang"), F.lit("")).alias("lang"))
-    half = F.col("text_hash").bitwiseAND(1)
+    half, has_unlabelled = F.col("text_hash").bitwiseAND(1), rows.where(F.col("lang") == "").count() > 0
     with freeing_shuffles(documents.sparkSession):
-        model = train_ngram_model(rows.withColumn("half", half), order, learn_from=_ordinary_texts)
+        model = train_ngram_model(rows.withColumn("half", half), order, _ordinary_texts, pooled=has_unlabelled)
         scores = stash(model.score(rows.withColumn("half", 1 - half), SURFACE))
     bands = perplexity_bands(scores.where(_is_ordinary(scores)), fence, min_ratio)
     in_band = F.coalesce(F.col("perplexity").between(F.col("lower_bound"), F.col("upper_bound")), F.lit(False))
