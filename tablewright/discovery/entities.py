@@ -6,6 +6,7 @@ records are first grouped by the stem of their name, and stems with similar keys
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,30 +14,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.discovery.stems import count_stem_shapes, label_by_stem, profile_stems, with_stem
-from tablewright.operators.fields import records_with_keys
-from tablewright.operators.joins import join_lookup
+from tablewright.operators.fields import is_record, records_with_keys
+from tablewright.operators.joins import join_lookup, materialize_lookup
 from tablewright.operators.link_rules import Containment
 from tablewright.operators.set_groups import group_sets
 from tablewright.plans.design import column_types
-from tablewright.runtime import materialize, stash
+from tablewright.runtime import materialize, stashed
 
 NEW_TABLE_PREFIX = "new_"
 
 MIN_STEM_ROWS = 10
+SMALL_STEM_PERCENT = 10
 CORE_KEY_PERCENT = 25
 SHARED_KEY_PERCENT = 50
 
 
-def discover_entities(shapes: DataFrame) -> DataFrame:
+def discover_entities(shapes: DataFrame, *, small_stems: bool = False) -> DataFrame:
     """Merge stems whose usual keys overlap, and name each group after its largest stem.
 
     Takes payloads counted by stem and shape. Returns, materialized, the `entity`, `stem_rows` and
-    `core_keys` of each `stem` that is frequent enough.
+    `core_keys` of each `stem` that has ten records or, with `small_stems`, a tenth of all records.
     """
+    min_rows = MIN_STEM_ROWS
+    if small_stems:
+        (records,) = shapes.where(is_record(F.col("keys"))).select(F.sum("n")).first()
+        min_rows = min(min_rows, math.ceil((records or 0) * SMALL_STEM_PERCENT / 100))
     # A stem has at most four times as many core keys as its average record has keys.
     is_core = F.col("key_rows") * 100 >= F.col("stem_rows") * CORE_KEY_PERCENT
     cores = materialize(
-        profile_stems(shapes, MIN_STEM_ROWS)
+        profile_stems(shapes, min_rows)
         .groupBy("stem", "stem_rows")
         .agg(F.sort_array(F.collect_list(F.when(is_core, F.col("field_key")))).alias("keys"))
     )
@@ -47,14 +53,15 @@ def discover_entities(shapes: DataFrame) -> DataFrame:
     # Stems without core keys are equal as sets but share nothing, so each is an entity of its own.
     entity = F.when(F.size("keys") == 0, F.col("stem")).otherwise(F.col("entity"))
     stems = join_lookup(cores, grouped, ["keys"], weight="stems")
-    return materialize(stems.select("stem", entity.alias("entity"), "stem_rows", F.col("keys").alias("core_keys")))
+    named = stems.select("stem", entity.alias("entity"), "stem_rows", F.col("keys").alias("core_keys"))
+    return materialize_lookup(named)
 
 
 def label_records(rows: DataFrame) -> DataFrame:
     """The `stem` and the discovered `entity` of each record; the entity is NULL for a rare stem."""
-    records = stash(with_stem(records_with_keys(rows)).select("id", "stem", "keys"))
-    stems = discover_entities(count_stem_shapes(records))
-    return label_by_stem(records, stems, "entity", how="left").select("id", "stem", "entity")
+    with stashed(with_stem(records_with_keys(rows)).select("id", "stem", "keys")) as records:
+        stems = discover_entities(count_stem_shapes(records))
+        return materialize(label_by_stem(records, stems, "entity", how="left").select("id", "stem", "entity"))
 
 
 def match_live_tables(stems: DataFrame, live: Mapping[str, StructType]) -> DataFrame:

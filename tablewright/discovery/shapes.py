@@ -9,7 +9,7 @@ from tablewright.operators.fields import records_with_keys, with_keys
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.link_rules import Jaccard
 from tablewright.operators.set_groups import group_sets
-from tablewright.runtime import materialize, on_all_cores, stash
+from tablewright.runtime import materialize, on_all_cores, stashed
 
 _KEYS_PER_STRIP = 64
 
@@ -73,17 +73,14 @@ def cluster_by_shape(rows: DataFrame, min_key_rows: int = 10, percent: int = 70)
     Keys in fewer than `min_key_rows` records are ignored. Two records are linked if the keys they
     share are at least `percent` of the keys either has.
     """
-    records = stash(records_with_keys(rows).select("id", "keys"))
-    reduced = materialize(_without_rare_keys(count_shapes(records), min_key_rows))
-    sets = reduced.groupBy("keys").agg(F.min("shape_id").alias("first_id"), F.sum("n").alias("set_rows"))
-    cluster = F.min("first_id").alias("cluster_id"), F.sum("set_rows").alias("cluster_rows")
-    clustered = join_lookup(reduced, group_sets(sets, Jaccard(percent), *cluster), ["keys"], weight="set_rows")
-    by_shape = clustered.select(F.col("all_keys").alias("keys"), "n", "cluster_id", "cluster_rows")
-    return join_lookup(records, by_shape, ["keys"], weight="n", how="left").select(
-        "id",
-        F.coalesce("cluster_id", "id").alias("cluster_id"),
-        F.coalesce("cluster_rows", F.lit(1)).alias("cluster_rows"),
-    )
+    with stashed(records_with_keys(rows).select("id", "keys")) as records:
+        reduced = materialize(_without_rare_keys(count_shapes(records), min_key_rows))
+        sets = reduced.groupBy("keys").agg(F.min("shape_id").alias("first_id"), F.sum("n").alias("set_rows"))
+        cluster = F.min("first_id").alias("cluster_id"), F.sum("set_rows").alias("cluster_rows")
+        clustered = join_lookup(reduced, group_sets(sets, Jaccard(percent), *cluster), ["keys"], weight="set_rows")
+        by_shape = clustered.select(F.col("all_keys").alias("keys"), "n", "cluster_id", "cluster_rows")
+        labelled = join_lookup(records, by_shape, ["keys"], weight="n", how="left").fillna({"cluster_rows": 1})
+        return materialize(labelled.select("id", F.coalesce("cluster_id", "id").alias("cluster_id"), "cluster_rows"))
 
 
 def _without_rare_keys(shapes: DataFrame, min_key_rows: int) -> DataFrame:

@@ -59,5 +59,4 @@ def profile_stems(shapes: DataFrame, min_rows: int = 1) -> DataFrame:
 def label_by_stem(payloads: DataFrame, stems: DataFrame, label: str, how: str = "inner") -> DataFrame:
     """The records among payloads or shapes, with the `label` that `stems` give their stem."""
     records = payloads.where(is_record(F.col("keys")))
-    lookup = stems.select("stem", label, "stem_rows")
-    return join_lookup(records, lookup, ["stem"], weight="stem_rows", how=how).drop("stem_rows")
+    return join_lookup(records, stems, ["stem"], weight="stem_rows", how=how).select(*records.columns, label)

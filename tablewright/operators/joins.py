@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,18 @@ from tablewright.runtime import materialize, observed
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_ROWS_PER_KEY = 2_000_000
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+
+def materialize_lookup(frame: DataFrame) -> DataFrame:
+    """Materialize a frame and measure it in the same pass. The joins here then take it as it is."""
+    if frame in _measured_bytes:
+        return frame
+    sized, size = observed(frame, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    stored = materialize(sized)
+    _measured_bytes[stored] = size.get["bytes"] or 0
+    return stored
+
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute a frame, and mark it for broadcast if it is small. A larger one is left to a shuffle join."""
@@ -57,7 +70,5 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, weight
 
 
 def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize a frame, and tell from the same pass whether it is small enough to broadcast."""
-    sized, size = observed(frame, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    stored = materialize(sized)
-    return stored, (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
+    stored = materialize_lookup(frame)
+    return stored, _measured_bytes[stored] <= MAX_BROADCAST_BYTES

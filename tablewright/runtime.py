@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from typing import Any
 
@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.folders import Folder
 
+Keeper = Callable[[DataFrame], DataFrame]
+
 _MAX_CONCURRENT_JOBS = 8
 _MAX_TASKS_PER_SPLIT = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,19 +68,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stash(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Like `materialize`, for frames as long as the input: they are kept compressed and by column."""
+def stash(frame: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Like `materialize`, for frames as long as the input: they are kept compressed and by column.
+
+    A filter on the column `partition_by` then reads only its own files.
+    """
     path = path or scratch_path(frame.sparkSession, "stash")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def stashed(frame: DataFrame) -> Iterator[DataFrame]:
+def stashed(frame: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """A `stash` that is removed again when the block ends."""
     spark = frame.sparkSession
     with Folder(spark, shared_folder(spark)).temporary_path() as path:
-        yield stash(frame, path)
+        yield stash(frame, path, partition_by)
 
 
 @contextmanager
@@ -91,6 +97,13 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keeper]:
+    """A function that stashes the steps of a long computation. They and their shuffle files end with the block."""
+    with ExitStack() as steps, freeing_shuffles(spark):
+        yield lambda frame: steps.enter_context(stashed(frame))
+
+
 def observed(frame: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned frame also compute aggregates, saving them a pass."""
     observation = Observation()
@@ -127,7 +140,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A local relation for report-sized rows. Spark knows its size and needs no Python worker for it."""
     struct = StructType.fromDDL(schema)
     columns = list(zip(*rows)) or [()] * len(struct)
-    return spark.createDataFrame(pa.table([list(column) for column in columns], names=struct.names), struct)
+    return spark.createDataFrame(pa.table([list(column) for column in columns], schema=to_arrow_schema(struct)), struct)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
