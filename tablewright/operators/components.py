@@ -15,6 +15,8 @@ Node = TypeVar("Node")
 
 MAX_COLLECTED_EDGES = 50_000
 _PASSES_IN_NODE_ORDER = 2
+_EDGES_PER_TASK = 200_000
+_MIN_TASKS = 8
 
 
 def connected_components(edges: DataFrame, max_collected: int = MAX_COLLECTED_EDGES) -> DataFrame:
@@ -26,25 +28,29 @@ def connected_components(edges: DataFrame, max_collected: int = MAX_COLLECTED_ED
     lowest node at once. When at most `max_collected` edges remain they are resolved in memory; with 0,
     no edge leaves the executors. Nodes whose only edge leads to themselves are left out.
     """
-    merges = []
+    merges, tasks = [], None
     while True:
         proper = edges.where(F.col("a") != F.col("b"))
         distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        counted, size = observed(distinct, edges=F.count("*"))
+        counted, size = observed(distinct.coalesce(tasks) if tasks else distinct, edges=F.count("*"))
         edges = materialize(counted)
         if size.get["edges"] <= max_collected:
             break
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        edges = _contract(edges, merges[-1])
-
-    roots = union_find(collect_bounded(edges, max_collected, "edges"))
+        # The graph shrinks from pass to pass, and the number of tasks shrinks with it.
+        tasks = size.get["edges"] // _EDGES_PER_TASK + _MIN_TASKS
+        edges = edges.coalesce(tasks)
+        leaders = materialize(_lowest_neighbours(edges, seed=len(merges)).coalesce(tasks))
+        merges.append((leaders, tasks))
+        edges = _contract(edges, leaders, tasks)
+
+    roots = union_find(collect_bounded(edges, max_collected, "edges")) if size.get["edges"] else {}
     labels = small_frame(edges.sparkSession, roots.items(), "node bigint, component bigint")
     if merges and not roots:
-        labels = merges.pop().select("node", F.col("leader").alias("component"))
-    for leaders in reversed(merges):
+        labels = merges.pop()[0].select("node", F.col("leader").alias("component"))
+    for leaders, tasks in reversed(merges):
         followed = leaders.groupBy("leader").agg(F.count("*").alias("followers"))
-        known = materialize(followed.join(labels.withColumnRenamed("node", "leader"), "leader"))
-        merged = join_salted(leaders, known, ["leader"], weight="followers", how="left")
+        known = materialize(followed.join(labels.withColumnRenamed("node", "leader"), "leader").coalesce(tasks))
+        merged = join_salted(leaders, known, ["leader"], weight="followers", how="left").coalesce(tasks)
         labels = materialize(merged.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
@@ -78,8 +84,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, tasks: int) -> DataFrame:
     for end, other_end in ("ab", "ba"):
         moved = join_salted(edges, leaders.withColumnRenamed("node", end), [end], weight="degree")
-        edges = moved.select(F.col("leader").alias(end), other_end)
+        edges = moved.select(F.col("leader").alias(end), other_end).coalesce(tasks)
     return edges
