@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import json
-import re
 import sys
 from collections import Counter
 from collections.abc import Hashable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.nested import ROOT, Decimal, Integer, Reader, encoded, member_path
+
 # The walker travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,13 +27,13 @@ _ARROW_COUNTS = pa.schema(
         "row_count": pa.int64(),
     }
 )
-_PATH_SYNTAX = re.compile(r"[\\.\[]")
+_PATHS_PER_BATCH = 1_000
 _TYPE_NAMES = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "integer",
-    float: "decimal",
+    Integer: "integer",
+    Decimal: "decimal",
     bool: "boolean",
     type(None): "null",
 }
@@ -41,8 +42,7 @@ _TYPE_NAMES = {
 def profile_paths(rows: DataFrame) -> DataFrame:
     """Count values, and rows that have one, per path (like `$.items[].qty`) and JSON type.
 
-    Built-in functions cannot recurse, and unnesting level by level would parse a value once for
-    each level above it. So each task walks its payloads and emits partial counts.
+    Each task walks its payloads and emits partial counts.
     """
     return (
         rows.select("raw_payload")
@@ -60,22 +60,21 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for place, count in Counter(_walk(payload)).items():
                 values[place] += count * copies
                 rows[place] += copies
-        counts = [
-            (path.encode(errors="replace"), kind, depth, count, rows[path, kind, depth])
+        counts = (
+            (encoded(path), kind, depth, count, rows[path, kind, depth])
             for (path, kind, depth), count in values.items()
-        ]
-        if counts:
-            yield pa.record_batch(list(zip(*counts)), schema=_ARROW_COUNTS)
+        )
+        for some in batched(counts, _PATHS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=_ARROW_COUNTS)
 
 
 def _distinct_outlines(documents: list[str]) -> Iterator[tuple[object, int]]:
     """One example of each outline among the valid documents, with its frequency. Most documents repeat one."""
-    decoder = json.JSONDecoder(parse_constant=_refuse)
-    examples, copies = {}, Counter()
+    reader, examples, copies = Reader(), {}, Counter()
     for document in documents:
         try:
-            payload = decoder.decode(document)
-        except (ValueError, RecursionError):
+            payload = reader.read(document)
+        except ValueError:
             continue
         outline = _outline(payload)
         examples[outline] = payload
@@ -96,15 +95,11 @@ def _outline(payload: object) -> Hashable:
 
 
 def _walk(payload: object) -> Iterator[tuple[str, str, int]]:
-    pending = [("$", 0, payload)]
+    pending = [(ROOT, 0, payload)]
     while pending:
         path, depth, value = pending.pop()
         yield path, _TYPE_NAMES[type(value)], depth
         if isinstance(value, dict):
-            pending += [(path + "." + _PATH_SYNTAX.sub(r"\\\g<0>", key), depth + 1, value[key]) for key in value]
+            pending += [(member_path(path, key), depth + 1, item) for key, item in value.items()]
         elif isinstance(value, list):
             pending += [(path + "[]", depth + 1, item) for item in value]
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")

@@ -1,4 +1,8 @@
-"""Reading JSON text strictly: exactly one standard value, or NULL. Values come out as `tokens`."""
+"""Reading JSON text strictly: exactly one standard value, or NULL. Values come out as `tokens`.
+
+There is no limit on lengths or depth. The rare text that Spark's parser refuses for its size is read a
+second time through `outlines`; all other text is parsed once.
+"""
 
 from __future__ import annotations
 
@@ -10,18 +14,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from tablewright.functions import tokens
+from tablewright.functions import outlines, tokens
 from tablewright.functions.columns import any_of, let, string_array
 
 _TEXT = StringType()
+_UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
+# Shorter text cannot nest deeply enough to be refused for its size.
+_MIN_OVERSIZED_BYTES = 1_900
 # Random, so that no document can imitate the end marker that `_parse` puts behind it.
 _MARKER = "m" + secrets.token_hex(5)
+_ONLY_MARKER = StructType([StructField(_MARKER, _TEXT)])
 
 
 def is_json(document: Column) -> Column:
     """Whether the text is exactly one standard JSON value."""
-    return _parse(tokens.tokenize(document), _TEXT).isNotNull()
+    return _parse(tokens.tokenize(document), _TEXT).isNotNull() | _oversized(document).isNotNull()
 
 
 def kind(document: Column) -> Column:
@@ -52,7 +60,8 @@ def may_mention(document: Column, names: Iterable[str]) -> Column:
 
 def written_keys(document: Column) -> Column:
     """The top-level keys as written, repeats included, or NULL unless the text is an object."""
-    return _if_opens_with("{", document, F.map_keys(_parse(document, MapType(_TEXT, _TEXT))))
+    found = F.map_keys(_parse(document, MapType(_TEXT, _TEXT)))
+    return _if_opens_with("{", document, F.coalesce(found, _every_other(_oversized(document), 0)))
 
 
 def keys(document: Column) -> Column:
@@ -70,22 +79,25 @@ def members(document: Column) -> Column:
 
     A repeated key keeps its first place and its last value.
     """
-    parsed = _parse(tokens.tokenize(document), MapType(_TEXT, _TEXT))
-    return _if_opens_with("{", document, let(parsed, _last_of_each_key))
+    parsed = let(_parse(tokens.tokenize(document), MapType(_TEXT, _TEXT)), _without_repeats)
+    return _if_opens_with("{", document, F.coalesce(parsed, _oversized_members(document)))
 
 
-def without_repeated_keys(document: Column) -> Column:
-    """An object rewritten with each top-level key once, as in `members`."""
+def to_object(members: Column) -> Column:
+    """The JSON text of a map from key to token."""
     written = F.transform(
-        F.map_entries(members(document)),
+        F.map_entries(members),
         lambda member: F.concat_ws(":", tokens.json_string(member["key"]), tokens.to_json(member["value"])),
     )
     return F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}"))
 
 
 def to_struct(document: Column, schema: StructType) -> Column:
-    """An object read as a (nested) struct of tokens, or NULL if it does not have that form."""
-    marked = StructType([*schema.fields, StructField(_MARKER, _TEXT)])
+    """An object read as a (nested) struct of tokens, or NULL if it does not have that form.
+
+    This is for messages of a fixed form, and gives oversized keys and values no second reading.
+    """
+    marked = StructType([*schema, *_ONLY_MARKER])
     return _if_opens_with("{", document, _parse(tokens.tokenize(document), marked))
 
 
@@ -95,13 +107,21 @@ def pick(document: Column, wanted: Sequence[str]) -> Column:
     The parser skips all other members. Fields go by position, because keys are case-sensitive and
     struct fields are not.
     """
-    picked = to_struct(document, StructType([StructField(key, _TEXT) for key in wanted]))
-    return picked.cast(StructType([StructField(f"k{position}", _TEXT) for position in range(len(wanted) + 1)]))
+    by_position = StructType([StructField(f"k{position}", _TEXT) for position in range(len(wanted) + 1)])
+    picked = to_struct(document, StructType([StructField(key, _TEXT) for key in wanted])).cast(by_position)
+
+    def pick_from(found: Column) -> Column:
+        names = F.from_json(F.lit(json.dumps(list(wanted))), ArrayType(_TEXT), _UNLIMITED)
+        entries = F.transform(names, lambda key, position: F.struct(F.format_string("k%d", position), found[key]))
+        return F.when(found.isNotNull(), F.from_json(F.to_json(F.map_from_entries(entries)), by_position, _UNLIMITED))
+
+    return F.coalesce(picked, _if_opens_with("{", document, let(_oversized_members(document), pick_from)))
 
 
 def elements(document: Column) -> Column:
     """The tokens of an array's elements, or NULL unless the text is an array."""
-    return _if_opens_with("[", document, _parse(tokens.tokenize(document), ArrayType(_TEXT)))
+    found = _parse(tokens.tokenize(document), ArrayType(_TEXT))
+    return _if_opens_with("[", document, F.coalesce(found, _oversized(document)))
 
 
 def names_any(document: Column, names: Sequence[str]) -> Column:
@@ -128,20 +148,38 @@ def _parse(document: Column, value_type: DataType) -> Column:
 
     wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), document, F.lit(f",{marker}]}}"))
     schema = StructType().add(_MARKER, ArrayType(value_type)).add("malformed", _TEXT)
-    return let(F.from_json(wrapped, schema, _STRICT), first_if_marked)
+    return let(F.from_json(wrapped, schema, _STRICT | _UNLIMITED), first_if_marked)
+
+
+def _oversized(document: Column) -> Column:
+    """The `outlines.flattened` content of a long, valid container; NULL for any other text."""
+    skipped = F.concat(F.lit('{"":'), outlines.with_empty_strings(document), F.lit("}"))
+    is_long, is_valid = F.octet_length(document) >= _MIN_OVERSIZED_BYTES, _parse(skipped, _ONLY_MARKER).isNotNull()
+    return F.when(is_long & is_valid, _parse(outlines.flattened(tokens.tokenize(document)), ArrayType(_TEXT)))
 
 
-def _last_of_each_key(written: Column) -> Column:
+def _oversized_members(document: Column) -> Column:
+    return let(_oversized(document), lambda flat: _last_of_each_key(_every_other(flat, 0), _every_other(flat, 1)))
+
+
+def _every_other(items: Column, first: int) -> Column:
+    return F.filter(items, lambda _, position: position % 2 == first)
+
+
+def _without_repeats(written: Column) -> Column:
     """`from_json` leaves repeated keys in its maps, and a lookup would find the first of them."""
     all_keys = F.map_keys(written)
+    return F.when(has_repeats(all_keys), _last_of_each_key(all_keys, F.map_values(written))).otherwise(written)
+
+
+def _last_of_each_key(all_keys: Column, values: Column) -> Column:
     distinct_keys = F.array_distinct(all_keys)
 
     def last_values(backwards: Column) -> Column:
-        places_from_end = F.transform(distinct_keys, lambda key: F.array_position(backwards, key).cast("int"))
-        return F.transform(places_from_end, lambda place: F.element_at(F.map_values(written), -place))
+        places_from_end = F.transform(distinct_keys, lambda key: F.array_position(backwards[0], key).cast("int"))
+        return F.transform(places_from_end, lambda place: F.element_at(backwards[1], place))
 
-    deduplicated = F.map_from_arrays(distinct_keys, let(F.reverse(all_keys), last_values))
-    return F.when(has_repeats(all_keys), deduplicated).otherwise(written)
+    return F.map_from_arrays(distinct_keys, let(F.array(F.reverse(all_keys), F.reverse(values)), last_values))
 
 
 def _first_character(document: Column) -> Column:

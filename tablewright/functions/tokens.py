@@ -107,6 +107,12 @@ def to_json(token: Column) -> Column:
     )
 
 
+def text_or_json(token: Column) -> list[Column]:
+    """Two select items of which one is NULL: a scalar's `text_value`, and a container's `json_value`."""
+    nested = F.when(is_container(token), _untokenize(token))
+    return [to_scalar_text(token).alias("text_value"), nested.alias("json_value")]
+
+
 def to_integer(token: Column, sql_type: str = "int") -> Column:
     """The integer that a number or a string spells, if it fits the type; otherwise NULL."""
     # An integer may be padded with white space, so the token's own padding can stay.

@@ -9,8 +9,6 @@ from tablewright.functions import documents, tokens
 from tablewright.functions.numbers import to_cents, to_integer
 from tablewright.plans.design import LINEAGE
 
-_ELEMENT = "name string, qty string, price string"
-
 
 def order_lines(orders: DataFrame) -> DataFrame:
     """One line per object in a non-empty `items` array, or else one line 0 for the order's `item`."""
@@ -26,7 +24,7 @@ def order_lines(orders: DataFrame) -> DataFrame:
     return (
         orders.select(*LINEAGE, "item", "quantity", "price_cents", listed)
         .where(either(F.col("item").isNotNull(), tokens.is_object(F.col("element"))))
-        .withColumn("line", F.from_json("element", _ELEMENT))
+        .withColumn("line", documents.members(tokens.to_json(F.col("element"))))
         .select(
             *LINEAGE,
             either(F.lit(0), F.col("position") + 1).alias("line_no"),

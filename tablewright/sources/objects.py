@@ -30,7 +30,7 @@ def parse_payloads(objects: DataFrame) -> DataFrame:
     raw_text = F.make_valid_utf8(content.cast("string"))
     payload = (
         F.when(~is_json, F.to_json(F.struct(raw_text.alias(RAW_KEY))))
-        .when(documents.has_repeats(keys), documents.without_repeated_keys(body))
+        .when(documents.has_repeats(keys), documents.to_object(documents.members(body)))
         .otherwise(body)
     )
     member_count = F.array_size(F.coalesce(F.array_distinct(keys), documents.elements(body)))

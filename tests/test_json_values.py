@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import documents, tokens
 from tablewright.functions.columns import column_named
+from tablewright.operators.nested import Reader
 from tablewright.runtime import small_frame
 from tablewright.sources.objects import parse_payloads
 from tests.brute_force import values as v
@@ -107,9 +108,34 @@ def test_large_documents_are_read_whole(spark):
     assert read == payload | {"list": json.dumps(payload["list"], separators=(",", ":"))}
 
 
-def test_deep_documents_are_read_up_to_the_limit_of_the_parser(spark):
-    nested = small_frame(spark, [(n, '{"a":' * n + "1" + "}" * n) for n in (990, 1010)], "depth int, text string")
-    assert_rows(nested.select("depth", documents.members(F.col("text")).isNotNull()), [(990, True), (1010, False)])
+@pytest.mark.parametrize("oversized", ['"deep":' + "[" * 1100 + "]" * 1100, f'"{"k" * 50_001}":0'], ids=["deep", "key"])
+def test_documents_that_the_parser_refuses_for_their_size_are_read_alike(texts, oversized):
+    def read(text):
+        members = F.map_filter(documents.members(text), lambda key, _: F.length(key) < 4)
+        picked = documents.pick(text, ["a", '"'])
+        found = {
+            "valid": documents.is_json(text),
+            "keys": F.size(documents.written_keys(text)),
+            "raw_payload": documents.to_object(members),
+            "json_value": tokens.to_json(F.coalesce(picked["k0"], picked["k1"])),
+        }
+        return opened.select("rest", *(value.alias(name) for name, value in found.items()))
+
+    objects = texts.where(F.col("text").startswith("{") & (F.crc32("text") % 8 == 0))
+    opened = objects.select(F.substr("text", F.lit(2)).alias("rest")).repartition(4)
+    ordinary = read(F.concat(F.lit('{"tiny":0,'), "rest")).collect()
+    assert {row.valid for row in ordinary} == {True, False}
+    assert_rows(read(F.concat(F.lit("{" + oversized + ","), "rest")), ordinary)
+
+
+def test_any_depth_is_read_as_the_recursive_parser_reads_it(texts):
+    reader = Reader()
+    for row in fetch(texts):
+        try:
+            value = reader._read_inside_out(row.text)
+        except ValueError:
+            value = v.INVALID
+        assert value == v.parse(row.text)
 
 
 def test_invalid_utf8_is_replaced_as_python_does(spark):
