@@ -34,6 +34,7 @@ def run_batches(
     Batches do not depend on one another, so they all run at once. Leftover rows keep waiting.
     """
     change = warehouse.begin()
+    designs = proposed.fit_designs(change, designs)
     with (
         extract(staging.rows_to_parse(change, PENDING), designs).stashed() as (extraction, _),
         stashed(_judge(extraction, size)) as judged,
@@ -74,7 +75,6 @@ def _judge(extraction: Extraction, size: int) -> DataFrame:
 def _load(change: Change, extraction: Extraction, judged: DataFrame, target: Target) -> None:
     has_loaded = F.array_contains(F.array_except("entities", "failed_loads"), target.entity)
     loaded = broadcast_if_small(judged.where(has_loaded).select(F.col("id").alias("source_id")))
-    proposed.start_table(change, target.design)
     change.append(PROPOSED_PREFIX + target.entity, extraction.rows(target).join(loaded, "source_id", "left_semi"))
 
 

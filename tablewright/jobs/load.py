@@ -61,7 +61,7 @@ def create_tables(warehouse: Warehouse, designs: Sequence[TableDesign]) -> Snaps
 def append_loads(warehouse: Warehouse, designs: Sequence[TableDesign]) -> LoadResult:
     """Append all fitting rows. The tables have no key, so a rerun appends them again."""
     change = warehouse.begin()
-    loads, tally = _load(change, designs, _appender(lambda rows, _: rows))
+    loads, tally = _load(change, proposed.fit_designs(change, designs), _appender(lambda rows, _: rows))
     return LoadResult(change.commit("append_loads", **_counts(tally)), loads, tally)
 
 
@@ -78,7 +78,8 @@ def evolve_tables(warehouse: Warehouse, designs: Sequence[TableDesign]) -> LoadR
 def insert_ignore(warehouse: Warehouse, design: TableDesign, keys: Sequence[str]) -> LoadResult:
     """Insert the first waiting row of each key that the table does not have; ignore the others."""
     change = warehouse.begin()
-    (load,), tally = _load(change, [design], _appender(partial(without_conflicts, keys=keys)))
+    writer = _appender(partial(without_conflicts, keys=keys))
+    (load,), tally = _load(change, proposed.fit_designs(change, [design]), writer)
     inserted = change.count_rows(load.added)
     snapshot = change.commit("insert_ignore", inserted=inserted, ignored=tally.accepted_rows - inserted)
     return LoadResult(snapshot, [load], tally)

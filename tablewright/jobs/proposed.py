@@ -1,18 +1,23 @@
-"""Steps on the proposed tables that several jobs share. They edit a change and leave the commit to the job."""
+"""Steps on the proposed tables that several jobs share. They edit a change and leave the commit to the job.
+
+A proposal is only a draft. Where its design drops or narrows a column, the rows as they were stay in the
+warehouse as the *original* of the copy until a promotion, and the next design starts from those again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators import migrate
 from tablewright.operators.extract import Extraction, Tally, Target
 from tablewright.plans.design import TableDesign
-from tablewright.plans.evolution import narrowed_columns, only_widens
+from tablewright.plans.evolution import covering, narrowed_columns, only_widens
 from tablewright.runtime import in_even_files, in_parallel, union_all
 from tablewright.sources import layout
 from tablewright.sources.layout import LIVE_PREFIX, PROPOSED_PREFIX
@@ -22,6 +27,10 @@ from tablewright.sources.warehouse import Change, Snapshot, Table
 _AWAITING_BACKFILL = "awaiting_backfill"
 
 
+class UnsafeRelease(ValueError):
+    """A release would lose rows, or is not the one that was reviewed. Nothing was changed."""
+
+
 @dataclass(frozen=True)
 class TableLoad:
     """The rows that a table held before a load, and the rows that the load added."""
@@ -32,17 +41,39 @@ class TableLoad:
 
 
 def current_tables(snapshot: Snapshot) -> dict[str, Table]:
-    """The newest table of each entity.
+    """The newest table of each entity: the proposed one, or else the live one."""
+    return snapshot.with_prefix(LIVE_PREFIX) | snapshot.with_prefix(PROPOSED_PREFIX)
 
-    An unpublished proposal goes before the live table: its rows have already left the buffer, so
-    the next version must build on it.
+
+def earlier_rows(snapshot: Snapshot, entity: str) -> list[Table]:
+    """All that an entity's next table must start from: its live rows and its unpublished ones, with every value.
+
+    Backfills, reviews and releases all go by this, so they agree.
     """
-    return snapshot.with_prefix(LIVE_PREFIX) | snapshot.with_prefix(PROPOSED_PREFIX)
+    live, draft = (snapshot.tables.get(prefix + entity) for prefix in (LIVE_PREFIX, PROPOSED_PREFIX))
+    lacks_live_rows = draft is None or entity in snapshot.notes.get(_AWAITING_BACKFILL, ())
+    return ([live] if live and lacks_live_rows else []) + (_uncopied(snapshot, draft) if draft else [])
 
 
 def current_schemas(snapshot: Snapshot) -> dict[str, StructType]:
-    """The schemas of the `current_tables`."""
-    return {entity: table.schema for entity, table in current_tables(snapshot).items()}
+    """For each entity, a schema that holds all its `earlier_rows`, with the newest table's columns first."""
+
+    def schema_of(entity: str) -> StructType:
+        newest, *older = (table.schema for table in reversed(earlier_rows(snapshot, entity)))
+        return reduce(covering, [newest, *older], TableDesign(entity, ())).schema if older else newest
+
+    return {entity: schema_of(entity) for entity in current_tables(snapshot)}
+
+
+def unpublished_rows(snapshot: Snapshot, entity: str) -> int:
+    """How many rows an entity has beyond those of its live table. They have usually left the buffer."""
+    live = snapshot.tables.get(LIVE_PREFIX + entity)
+    return max(sum(snapshot.count_all(earlier_rows(snapshot, entity))) - (snapshot.count_rows(live) if live else 0), 0)
+
+
+def original_name(part: str) -> str:
+    """The name of the table that a folder is a narrowed copy of, if it is one."""
+    return layout.ORIGINAL_PREFIX + part.rpartition("/")[2]
 
 
 def start_table(change: Change, design: TableDesign) -> Table:
@@ -63,23 +94,30 @@ def create_empty_tables(change: Change, designs: Sequence[TableDesign]) -> None:
 
 
 def backfill(change: Change, designs: Sequence[TableDesign]) -> None:
-    """Start each design's proposed table from all earlier rows of its entity.
+    """Start each design's proposed table from the `earlier_rows` of its entity.
 
     Where a design only adds columns or widens integers, the new table shares the old files. Other
     tables are rewritten and recounted, and values that no longer fit go to `backfill_misfits`.
     """
-    awaiting = set(change.notes.get(_AWAITING_BACKFILL, ()))
-    current, live = current_tables(change), change.with_prefix(LIVE_PREFIX)
-    sources = [(design, live[design.entity]) for design in designs if design.entity in awaiting]
-    sources += [(design, current[design.entity]) for design in designs if design.entity in current]
-
+    sources = [(design, table) for design in designs for table in earlier_rows(change, design.entity)]
     copy_jobs = [partial(_carry_over, change, design, table) for design, table in sources]
     _, *copies = in_parallel(change.spark, [partial(_record_misfits, change, sources), *copy_jobs])
-    tables = {design.entity: Table(design.schema) for design in designs}
-    for (design, _), copy in zip(sources, copies):
-        tables[design.entity] = tables[design.entity].plus(copy)
-    change.tables |= {PROPOSED_PREFIX + entity: table for entity, table in tables.items()}
-    change.notes[_AWAITING_BACKFILL] = sorted(awaiting - tables.keys())
+
+    for design in designs:
+        for part in change.tables.get(PROPOSED_PREFIX + design.entity, Table(design.schema)).parts:
+            change.tables.pop(original_name(part), None)
+        change.tables[PROPOSED_PREFIX + design.entity] = Table(design.schema)
+    for (design, table), copy in zip(sources, copies):
+        change.extend(PROPOSED_PREFIX + design.entity, copy)
+        if covering(design, table.schema) != design:
+            change.tables |= {original_name(part): table for part in copy.parts}
+    awaiting = set(change.notes.get(_AWAITING_BACKFILL, ()))
+    change.notes[_AWAITING_BACKFILL] = sorted(awaiting.difference(design.entity for design in designs))
+
+
+def fit_designs(change: Change, designs: Sequence[TableDesign]) -> list[TableDesign]:
+    """Start the designs' proposed tables, and widen each design to what its table holds by now."""
+    return [covering(design, start_table(change, design).schema) for design in designs]
 
 
 def load_new_rows(change: Change, extraction: Extraction, tally: Tally, target: Target) -> TableLoad:
@@ -88,7 +126,7 @@ def load_new_rows(change: Change, extraction: Extraction, tally: Tally, target:
     before = change.tables[name]
     if not tally.routed[target.entity]:
         return TableLoad(target.entity, before, Table(before.schema))
-    return TableLoad(target.entity, before, _append_new(change, name, extraction.rows(target), tally))
+    return TableLoad(target.entity, before, append_new(change, name, extraction.rows(target), tally))
 
 
 def quarantine_rows(change: Change, extraction: Extraction, tally: Tally, target: Target) -> None:
@@ -97,21 +135,34 @@ def quarantine_rows(change: Change, extraction: Extraction, tally: Tally, target
     rows = extraction.quarantine(target)
     change.create(name, rows.schema.toNullable())
     if tally.failed[target.entity]:
-        _append_new(change, name, in_even_files(rows), tally)
+        append_new(change, name, in_even_files(rows), tally)
+
+
+def append_new(change: Change, name: str, rows: DataFrame, tally: Tally) -> Table:
+    """Append the rows of an extraction whose source id a table does not hold yet."""
+    change.create(name, rows.schema.toNullable())
+    if tally.id_range and (nearby := change.around_ids(change.tables[name], *tally.id_range)).parts:
+        rows = migrate.not_yet_loaded(rows, change.read(nearby), tally.id_range)
+    return change.append(name, rows)
 
 
 def make_live(change: Change) -> list[str]:
     """Put the proposed tables, if there are any, in place of all live and scratch tables. Returns their entities."""
     proposed = change.with_prefix(PROPOSED_PREFIX)
     if unfilled := sorted(proposed.keys() & change.notes.pop(_AWAITING_BACKFILL, ())):
-        raise ValueError(f"backfill {unfilled} first: their live rows would be lost")
+        raise UnsafeRelease(f"backfill {unfilled} first: their live rows would be lost")
     if proposed:
-        replaced = (LIVE_PREFIX, PROPOSED_PREFIX, *layout.SCRATCH_PREFIXES)
+        replaced = (LIVE_PREFIX, PROPOSED_PREFIX, layout.ORIGINAL_PREFIX, *layout.SCRATCH_PREFIXES)
         kept = {name: table for name, table in change.tables.items() if not name.startswith(replaced)}
         change.tables = kept | {LIVE_PREFIX + entity: table for entity, table in proposed.items()}
     return list(proposed)
 
 
+def _uncopied(snapshot: Snapshot, draft: Table) -> list[Table]:
+    copies = [part for part in draft.parts if original_name(part) in snapshot.tables]
+    return [*(snapshot.tables[original_name(part)] for part in copies), draft.without(copies)]
+
+
 def _carry_over(change: Change, design: TableDesign, table: Table) -> Table:
     if only_widens(design, table.schema):
         return table
@@ -125,16 +176,14 @@ def _carry_over(change: Change, design: TableDesign, table: Table) -> Table:
 
 
 def _record_misfits(change: Change, sources: Sequence[tuple[TableDesign, Table]]) -> None:
+    """List what these copies lose, in place of what earlier drafts of the same entities lost."""
     misfits = [
         migrate.misfits(change.read(table), design.entity, column)
         for design, table in sources
         for column in narrowed_columns(design, table.schema)
     ]
+    redrafted = [design.entity for design, _ in sources if PROPOSED_PREFIX + design.entity in change.tables]
+    if misfits and layout.BACKFILL_MISFITS in change.tables:
+        misfits.append(change.read(layout.BACKFILL_MISFITS).where(~F.col("entity").isin(redrafted)))
     if misfits:
-        change.append(layout.BACKFILL_MISFITS, in_even_files(union_all(misfits)))
-
-
-def _append_new(change: Change, name: str, rows: DataFrame, tally: Tally) -> Table:
-    if change.tables[name].parts:
-        rows = migrate.not_yet_loaded(rows, change.read(name), tally.id_range)
-    return change.append(name, rows)
+        change.replace(layout.BACKFILL_MISFITS, in_even_files(union_all(misfits)))

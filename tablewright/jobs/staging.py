@@ -8,17 +8,27 @@ The other folders are the *backlog*.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators.buffer import WAITING, claim, has_status, with_status
-from tablewright.runtime import observed, spread
+from tablewright.runtime import observed, spread, union_all
 from tablewright.sources import schemas
-from tablewright.sources.layout import BUFFER
+from tablewright.sources.layout import BUFFER, LIVE_PREFIX, PROPOSED_PREFIX
 from tablewright.sources.warehouse import Change, Snapshot, Table
 
-_CLAIMED, _SETTLED = "claimed_folders", "settled_folders"
+_CLAIMED, _SETTLED, _LAST_ID = "claimed_folders", "settled_folders", "last_id"
+FOLDER_NOTES = (_CLAIMED, _SETTLED)
+
+
+class Backlog(NamedTuple):
+    """Rows that are written to take the backlog's place, and whether any of them waits."""
+
+    table: Table
+    has_waiting: bool
 
 
 def stored_buffer(snapshot: Snapshot) -> Table:
@@ -45,7 +55,26 @@ def rows_to_parse(snapshot: Snapshot, *statuses: str) -> DataFrame:
 def append_rows(change: Change, rows: DataFrame) -> Table:
     """Add rows that bring their own unique ids to the buffer, creating it if it is absent."""
     change.create(BUFFER, stored_buffer(change).schema)
-    return change.append(BUFFER, rows)
+    added = change.append(BUFFER, rows)
+    for part in added.parts:
+        reserve_ids(change, change.warehouse.part_ids[part][1])
+    return added
+
+
+def last_id(change: Change) -> int:
+    """The highest id in use. It is remembered from now on, because accepted rows take theirs out of the buffer."""
+    if _LAST_ID not in change.notes:
+        loaded = [*change.with_prefix(LIVE_PREFIX).values(), *change.with_prefix(PROPOSED_PREFIX).values()]
+        ids = [change.read(table).select(F.col("source_id").alias("id")) for table in loaded]
+        ids.append(change.read(stored_buffer(change)).select("id"))
+        change.notes[_LAST_ID] = union_all(ids).select(F.greatest(F.max("id"), F.lit(0))).first()[0]
+    return change.notes[_LAST_ID]
+
+
+def reserve_ids(change: Change, highest: int) -> None:
+    """Keep the ids up to this one from being handed out. Every job that brings ids into the warehouse calls it."""
+    if _LAST_ID in change.notes:
+        change.notes[_LAST_ID] = max(change.notes[_LAST_ID], highest)
 
 
 def claim_backlog(change: Change) -> None:
@@ -55,10 +84,20 @@ def claim_backlog(change: Change) -> None:
 
 def replace_backlog(change: Change, rows: DataFrame) -> None:
     """Store `rows` in place of what `read_backlog` returned."""
+    use_backlog(change, write_backlog(change, rows))
+
+
+def write_backlog(change: Change, rows: DataFrame) -> Backlog:
+    """The first half of `replace_backlog`, which leaves the buffer as it is."""
     counted, counts = observed(rows, waiting=F.count_if(has_status(*WAITING)))
+    return Backlog(change.write(counted), counts.get["waiting"] > 0)
+
+
+def use_backlog(change: Change, backlog: Backlog) -> None:
+    """The second half of `replace_backlog`."""
     settled = stored_buffer(change).only(change.notes.get(_SETTLED, ()))
-    change.tables[BUFFER] = settled.plus(change.write(counted))
-    change.notes[_SETTLED] = list((settled if counts.get["waiting"] else change.tables[BUFFER]).parts)
+    change.tables[BUFFER] = settled.plus(backlog.table)
+    change.notes[_SETTLED] = list((settled if backlog.has_waiting else change.tables[BUFFER]).parts)
     change.notes.pop(_CLAIMED, None)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.jobs import staging
+from tablewright.jobs.compaction import merge_all_folders
 from tablewright.operators.buffer import PENDING, REJECTED, decisions, set_status, settle, without_status
 from tablewright.operators.duplicates import count_copies, deduplicated
 from tablewright.operators.extract import OK, extract
@@ -16,7 +17,7 @@ from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.order_lines import order_lines
 from tablewright.operators.reconcile import LEFTOVER, UNANNOUNCED, object_states
 from tablewright.plans.design import TableDesign
-from tablewright.runtime import in_even_files, in_parallel, observed, stash, union_all
+from tablewright.runtime import in_even_files, in_parallel, observed, stashed, union_all
 from tablewright.sources import layout
 from tablewright.sources.layout import LIVE_PREFIX
 from tablewright.sources.notifications import decode_deliveries, finished_uploads
@@ -42,14 +43,14 @@ def retry_rejected(warehouse: Warehouse, designs: Sequence[TableDesign]) -> Data
     extraction = extract(staging.rows_to_parse(change, REJECTED), [design.deciding_part() for design in designs])
     is_recovered = F.col("reason") == OK
     outcome = F.when(is_recovered, "recovered").otherwise(F.col("reason"))
-    retried = stash(
-        set_status(extraction.frame, PENDING, where=is_recovered).select(
-            *others.columns, extraction.entities.alias("entities"), outcome.alias("outcome")
-        )
+    judged = set_status(extraction.frame, PENDING, where=is_recovered).select(
+        *others.columns, extraction.entities.alias("entities"), outcome.alias("outcome")
     )
-    staging.replace_buffer(change, others.unionByName(retried.select(*others.columns)))
-    change.commit("retry_rejected")
-    return retried.select("id", "entities", "outcome", F.col("status").alias("new_status"))
+    with stashed(judged) as retried:
+        staging.replace_buffer(change, others.unionByName(retried.select(*others.columns)))
+        outcomes = retried.select("id", "entities", "outcome", F.col("status").alias("new_status"))
+        change.replace(layout.RETRY_OUTCOMES, outcomes)
+    return change.commit("retry_rejected").read(layout.RETRY_OUTCOMES)
 
 
 def deduplicate_live_tables(warehouse: Warehouse) -> DataFrame:
@@ -70,7 +71,8 @@ def deduplicate_live_tables(warehouse: Warehouse) -> DataFrame:
 def reconcile_buckets(warehouse: Warehouse, envelopes: DataFrame, objects: DataFrame) -> DataFrame:
     """Return each object's state, and list the objects left to delete and those left to stage."""
     change = warehouse.begin()
-    states = stash(object_states(objects, finished_uploads(decode_deliveries(envelopes)), staging.read_buffer(change)))
+    found = object_states(objects, finished_uploads(decode_deliveries(envelopes)), staging.read_buffer(change))
+    states = change.read(change.replace(layout.OBJECT_STATES, found))
 
     def write_list(name: str, state: str) -> None:
         change.replace(name, in_even_files(states.where(F.col("object_state") == state).select(*FILE)))
@@ -91,8 +93,5 @@ def write_order_lines(warehouse: Warehouse) -> DataFrame:
 def compact_table(warehouse: Warehouse, name: str) -> None:
     """Rewrite a table that many appends have left in small files into files of even size."""
     change = warehouse.begin()
-    if name == layout.BUFFER:
-        staging.replace_buffer(change, in_even_files(staging.read_buffer(change)))
-    else:
-        change.replace(name, in_even_files(change.read(name)))
+    merge_all_folders(change, name)
     change.commit("compact_table", table=name)

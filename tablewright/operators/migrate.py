@@ -12,6 +12,7 @@ from tablewright.functions.numbers import to_integer
 from tablewright.functions.tokens import json_string
 from tablewright.operators.joins import broadcast_if_small
 from tablewright.plans.design import JSON, LINEAGE, ColumnDesign, TableDesign, column_types
+from tablewright.runtime import union_all
 
 IdRange = tuple[int, int]
 
@@ -66,12 +67,13 @@ def not_yet_loaded(incoming: DataFrame, table: DataFrame, id_range: IdRange | No
 
 
 def next_version(
-    live: DataFrame | None, incoming: DataFrame, design: TableDesign, id_range: IdRange | None = None
+    earlier: Sequence[DataFrame], incoming: DataFrame, design: TableDesign, id_range: IdRange | None = None
 ) -> DataFrame:
-    """A table after a release: its backfilled live rows plus the incoming rows that are new."""
-    if live is None:
+    """A table after a release: its backfilled earlier rows plus the incoming rows that are new."""
+    if not earlier:
         return incoming
-    return backfill(live, design).unionByName(not_yet_loaded(incoming, live, id_range))
+    backfilled = union_all(backfill(table, design) for table in earlier)
+    return backfilled.unionByName(not_yet_loaded(incoming, backfilled, id_range))
 
 
 def without_conflicts(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,13 +102,14 @@ def explode_cells(table: DataFrame, names: Sequence[str], *keep: str) -> DataFra
     )
 
 
-def to_cells(table: DataFrame, entity: str) -> DataFrame:
-    """A table as one row per non-null cell, so that tables of any schema can be stacked."""
-    types = column_types(table.schema)
+def to_cells(table: DataFrame, entity: str, *keep: str) -> DataFrame:
+    """A table as one row per non-null cell, so that tables of any schema can be stacked. `keep` columns stay whole."""
+    types = {name: kind for name, kind in column_types(table.schema).items() if name not in keep}
     is_json = F.col("column_name").isin([name for name, kind in types.items() if kind == JSON])
-    return explode_cells(table, list(types), *LINEAGE).select(
+    return explode_cells(table, list(types), *LINEAGE, *keep).select(
         F.lit(entity).alias("entity"),
         *LINEAGE,
+        *keep,
         "column_name",
         F.when(~is_json, F.col("text_value")).alias("text_value"),
         F.when(is_json, F.col("text_value")).alias("json_value"),

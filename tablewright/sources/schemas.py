@@ -2,6 +2,8 @@
 
 # The columns that name an uploaded file. A name is unique within its bucket only.
 FILE = ["bucket", "object_name"]
+# A file that is uploaded again under the same name is a new upload.
+UPLOAD = [*FILE, "updated_at"]
 
 _ARRIVAL = "id bigint, bucket string, object_name string, received_at timestamp, status string"
 

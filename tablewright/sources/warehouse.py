@@ -3,7 +3,7 @@
 Spark writes all data, each time into a new folder. A numbered commit file then says which folders
 make up which table. Readers see only what a commit names, so a job that stops midway changes
 nothing, and copying or renaming a table of any size moves no data. Nothing is overwritten or
-deleted, which keeps every earlier version readable.
+deleted, which keeps every earlier version readable. One job writes at a time; any number may read.
 
     <root>/data/<random name>/part-*.parquet
     <root>/commits/0000000007.json
@@ -25,15 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.folders import Folder
+from tablewright.functions.columns import null
 from tablewright.runtime import in_parallel, observed, scratch_path
 
 log = logging.getLogger(__name__)
 
-_COMMIT_ATTEMPTS = 20
+_ID_COLUMNS = {("source_id", "bigint"), ("id", "bigint")}
 
 
 class CommitConflict(RuntimeError):
-    """Another job changed the same table or note. Nothing was committed; run the job again."""
+    """Another job committed while this one ran. Nothing was changed; run the job again."""
 
 
 class NotInWarehouse(LookupError):
@@ -70,6 +71,8 @@ class Warehouse:
         self._commits = Folder(spark, f"{self.root}/commits")
         # Row counts by data folder. Folders never change, so each is counted at most once.
         self.part_rows: dict[str, int] = {}
+        # The lowest and the highest buffer id by data folder, where they are known.
+        self.part_ids: dict[str, list[int]] = {}
         self._known_version = 0
 
     def latest_version(self) -> int:
@@ -90,6 +93,7 @@ class Warehouse:
             return Snapshot(self, 0, {}, {})
         commit = self._read_commit(version)
         self.part_rows.update(commit["part_rows"])
+        self.part_ids.update(commit.get("part_ids", {}))
         tables = {
             name: Table(StructType.fromJson(table["schema"]), tuple(table["parts"]))
             for name, table in commit["tables"].items()
@@ -121,6 +125,7 @@ class Warehouse:
                 for name, table in snapshot.tables.items()
             },
             "part_rows": {part: self.part_rows[part] for part in parts if part in self.part_rows},
+            "part_ids": {part: self.part_ids[part] for part in parts if part in self.part_ids},
         }
         return self._commits.publish_text(_commit_name(snapshot.version), json.dumps(commit))
 
@@ -147,18 +152,26 @@ class Snapshot:
         names = sorted(name for name in self.tables if name.startswith(prefix))
         return {name.removeprefix(prefix): self.tables[name] for name in names}
 
+    def table(self, name: str) -> Table:
+        """The table of a given name, which must exist."""
+        if name not in self.tables:
+            raise NotInWarehouse(f"no table {name!r} in {self.warehouse.root}")
+        return self.tables[name]
+
     def read(self, table: str | Table) -> DataFrame:
         """The rows of a table, given by name or as returned from a write."""
-        if isinstance(table, str):
-            if table not in self.tables:
-                raise NotInWarehouse(f"no table {table!r} in {self.warehouse.root}")
-            table = self.tables[table]
+        table = self.table(table) if isinstance(table, str) else table
         return self.spark.read.schema(table.schema).parquet(*table.parts)
 
     def read_all(self, prefix: str) -> dict[str, DataFrame]:
         """The rows of the tables `with_prefix`."""
         return {name: self.read(table) for name, table in self.with_prefix(prefix).items()}
 
+    def around_ids(self, table: Table, lowest: int, highest: int) -> Table:
+        """The folders that may hold ids in a range. Ids rise with arrival, so for new rows these are few."""
+        ranges = {part: self.warehouse.part_ids.get(part, (lowest, highest)) for part in table.parts}
+        return table.only(part for part, (first, last) in ranges.items() if first <= highest and lowest <= last)
+
     def count_rows(self, table: Table) -> int:
         """A table's size. Rows are counted as they are written, so only attached folders are scanned."""
         known = self.warehouse.part_rows
@@ -180,12 +193,16 @@ class Change(Snapshot):
         self.base = base
 
     def write(self, rows: DataFrame) -> Table:
-        """Store rows in a new folder that no table refers to yet."""
+        """Store rows in a new folder that no table refers to yet. Without rows, the result names no folder."""
         path = f"{self.warehouse.root}/data/{uuid.uuid4().hex}"
-        counted, written = observed(rows, row_count=F.count("*"))
+        row_id = next((F.col(name) for name, kind in rows.dtypes if (name, kind) in _ID_COLUMNS), null("bigint"))
+        counted, written = observed(rows, row_count=F.count("*"), lowest=F.min(row_id), highest=F.max(row_id))
         counted.write.parquet(path)
-        self.warehouse.part_rows[path] = written.get["row_count"]
-        return Table(rows.schema.toNullable(), (path,))
+        found = written.get
+        self.warehouse.part_rows[path] = found["row_count"]
+        if found["lowest"] is not None:
+            self.warehouse.part_ids[path] = [found["lowest"], found["highest"]]
+        return Table(rows.schema.toNullable(), (path,) if found["row_count"] else ())
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table unless one of that name exists."""
@@ -211,22 +228,13 @@ class Change(Snapshot):
         return self.tables[name].only(written.parts)
 
     def commit(self, operation: str, **report: Any) -> Snapshot:
-        """Make all edits visible at once, and keep `report` in the warehouse's history.
-
-        Commits that others made in the meantime are kept if they touched other tables or only
-        appended rows, so uploads can be staged while a cycle runs.
-        """
+        """Make all edits visible at once, and keep `report` in the warehouse's history."""
         summary = {"operation": operation, "at": datetime.now(timezone.utc).isoformat(), **report}
-        head = self.base
-        for _ in range(_COMMIT_ATTEMPTS):
-            tables = _merge(self.base.tables, self.tables, head.tables)
-            notes = _merge(self.base.notes, self.notes, head.notes)
-            merged = Snapshot(self.warehouse, head.version + 1, tables, notes)
-            if self.warehouse.publish(merged, summary):
-                log.info("version %d: %s %s", merged.version, operation, report)
-                return merged
-            head = self.warehouse.snapshot()
-        raise CommitConflict(f"{operation} could not write a commit in {self.warehouse.root}")
+        head = Snapshot(self.warehouse, self.version + 1, dict(sorted(self.tables.items())), dict(self.notes))
+        if not self.warehouse.publish(head, summary):
+            raise CommitConflict(f"another job wrote to {self.warehouse.root} during {operation}")
+        log.info("version %d: %s %s", head.version, operation, report)
+        return head
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -236,22 +244,3 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
-
-
-def _merge(base: dict, ours: dict, theirs: dict) -> dict:
-    """Apply what we changed since `base` on top of `theirs`."""
-    merged = dict(theirs)
-    for name in base.keys() | ours.keys():
-        before, mine, other = base.get(name), ours.get(name), theirs.get(name)
-        if mine != before:
-            merged[name] = mine if other == before else _merge_appends(name, before, mine, other)
-    return {name: value for name, value in sorted(merged.items()) if value is not None}
-
-
-def _merge_appends(name: str, before: Any, ours: Any, theirs: Any) -> Table:
-    """Combine two edits of a table, which is safe if one of them only appended rows."""
-    if all(isinstance(t, Table) and t.schema == before.schema for t in (before, ours, theirs)):
-        for appended, other in ((theirs, ours), (ours, theirs)):
-            if not before.without(appended.parts).parts:
-                return other.plus(appended.without(before.parts))
-    raise CommitConflict(f"{name!r} was changed by another job")

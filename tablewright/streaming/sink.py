@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablewright.jobs.compaction import merge_small_folders
 from tablewright.sources.warehouse import Change, Warehouse
 
 BatchStep = Callable[[Change, DataFrame, int], object]
@@ -37,7 +38,7 @@ def start_stream(
     Spark replays a batch if it stopped before saving its progress. The batch id is committed with
     the step's tables, so a replay is recognised and adds nothing. For the same reason, a step keeps
     whatever it must remember in tables too. `after_commit` runs on replays as well, and must be safe
-    to repeat. Progress is saved in the warehouse under `name`.
+    to repeat. Progress is saved in the warehouse under `name`, and small folders are merged as they pile up.
     """
     last_batch = f"last_batch:{name}"
 
@@ -45,6 +46,7 @@ def start_stream(
         change = warehouse.begin()
         if batch_id > change.notes.get(last_batch, -1):
             step(change, batch, batch_id)
+            merge_small_folders(change)
             change.notes[last_batch] = batch_id
             change.commit(name, batch_id=batch_id)
         if after_commit:

@@ -12,7 +12,9 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from tablewright.jobs.staging import read_buffer
+from tablewright.jobs.staging import append_rows, read_buffer
+from tablewright.runtime import small_frame
+from tablewright.sources import schemas
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.warehouse import Change, Warehouse
 from tests.support.tables import fetch, staged, write_tables
@@ -30,6 +32,19 @@ def fill(warehouse: Warehouse, *, live: bool = True, **tables: Iterable) -> Data
     return data
 
 
+def arrive(warehouse: Warehouse, rows: Iterable[tuple]) -> None:
+    change = warehouse.begin()
+    append_rows(change, small_frame(warehouse.spark, rows, schemas.STAGING))
+    change.commit("arrival")
+
+
+def upload(folder: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def orders(ids: Iterable[int], status: str = "pending", **fields: object) -> list[tuple]:
     payloads = {n: {"customer_email": f"c{n}@shop.example", "item": "lamp", **fields} for n in ids}
     return [staged(n, payload, status, f"order-{n}.json") for n, payload in payloads.items()]

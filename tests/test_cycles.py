@@ -7,20 +7,12 @@ from tablewright.jobs import cycle, staging, upkeep
 from tablewright.jobs.batches import run_batches
 from tablewright.jobs.release import promote
 from tablewright.plans.presets import ORDERS_EVOLVED
-from tablewright.runtime import small_frame
-from tablewright.sources import schemas
 from tests.support.tables import assert_rows, staged
-from tests.support.warehouses import column, failing, fill, orders, statuses, stopped_at
+from tests.support.warehouses import arrive, column, failing, fill, orders, statuses, stopped_at
 
 UNLOADABLE = [staged(90, {"_raw": "a note"}), *orders([91], quantity="many", email="a@shop.example")]
 
 
-def arrive(warehouse, rows):
-    change = warehouse.begin()
-    staging.append_rows(change, small_frame(warehouse.spark, rows, schemas.STAGING))
-    change.commit("arrival")
-
-
 def test_nine_rows_wait_and_the_tenth_starts_a_cycle(warehouse):
     fill(warehouse)
     assert cycle.run_cycle(warehouse).status == "no_rows"

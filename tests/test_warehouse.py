@@ -1,4 +1,4 @@
-"""Atomic commits, and what happens when two jobs commit at once."""
+"""Atomic commits, for one writer at a time."""
 
 import pytest
 
@@ -37,16 +37,26 @@ def test_the_newest_of_many_commits_is_found(spark, warehouse):
         assert Warehouse(spark, warehouse.root).latest_version() == number
 
 
-@pytest.mark.parametrize(("slow", "fast", "expected"), [("replace", "append", [1, 2]), ("append", "append", [0, 1, 2])])
-def test_rows_appended_during_a_change_are_kept(spark, warehouse, slow, fast, expected):
-    commit_rows(warehouse, "append", 0, 1)
+def test_a_second_writer_is_refused_even_on_another_table(spark, warehouse):
     change = warehouse.begin()
-    getattr(change, slow)("t", spark.range(1, 2))
-    commit_rows(warehouse, fast, 2, 3)
+    change.append("t", spark.range(1))
     commit_rows(warehouse, "append", 9, 10, table="other")
-    change.commit("slow")
-    assert column(warehouse, "t", "id") == expected
-    assert column(warehouse, "other", "id") == [9]
+    with pytest.raises(CommitConflict):
+        change.commit("slow")
+    assert list(warehouse.snapshot().tables) == ["other"]
+
+
+def test_empty_writes_add_no_folder_and_folders_are_found_by_their_ids(spark, warehouse):
+    for start, end in ((0, 5), (5, 5), (5, 9)):
+        commit_rows(warehouse, "append", start, end)
+    reopened = Warehouse(spark, warehouse.root).snapshot()
+    table = reopened.table("t")
+    assert len(table.parts) == 2
+    assert [reopened.around_ids(table, *ids).parts for ids in ((4, 5), (8, 20), (9, 20))] == [
+        table.parts,
+        table.parts[1:],
+        (),
+    ]
 
 
 def test_two_rewrites_of_a_table_conflict(spark, warehouse):
