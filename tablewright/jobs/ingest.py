@@ -7,6 +7,7 @@ from their buckets. The library itself never deletes an upload.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,21 +15,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.jobs.staging import stored_buffer
+from tablewright.jobs import staging
 from tablewright.operators.buffer import PENDING
-from tablewright.operators.joins import broadcast_if_small, not_in_history
+from tablewright.operators.joins import not_in_history
 from tablewright.operators.numbering import number_rows, unique_numbers
-from tablewright.runtime import in_even_files, in_parallel, observed, stashed, union_all
+from tablewright.runtime import in_even_files, in_parallel, observed, stashed
 from tablewright.sources import layout
 from tablewright.sources.notifications import announced_objects, decode_deliveries, invalid_envelopes
+from tablewright.sources.object_stores import ObjectSource, open_store
 from tablewright.sources.objects import parse_payloads
-from tablewright.sources.schemas import FILE
+from tablewright.sources.schemas import FILE, UPLOAD
 from tablewright.sources.upload_folder import NameDecoder, UploadFolder
 from tablewright.sources.warehouse import Change, Snapshot, Table, Warehouse
 
-_LAST_ID = "last_id"
-# A file that is uploaded again under the same name is a new upload.
-_UPLOAD = [*FILE, "updated_at"]
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,11 @@ def ingest_folder(warehouse: Warehouse, folder: str, decode_name: NameDecoder |
     """Stage the files under `folder/<bucket>/` that are new or changed, and return the new rows."""
     change = warehouse.begin()
     uploads = UploadFolder(warehouse.spark, folder, decode_name)
-    added = stage_objects(change, uploads.read(_not_yet_staged(change, uploads.listing(), _UPLOAD)))
+    added = stage_files(change, uploads, uploads.listing())
     return change.commit("ingest_folder", folder=folder, staged=change.count_rows(added)).read(added)
 
 
-def ingest_notified(warehouse: Warehouse, envelopes: DataFrame, objects: DataFrame) -> DataFrame:
+def ingest_notified(warehouse: Warehouse, envelopes: DataFrame, objects: ObjectSource) -> DataFrame:
     """Stage each announced object once, in the order of announcement, and return the new rows.
 
     This run's undecodable envelopes are listed in `invalid_envelopes`, and the announced objects
@@ -61,53 +61,53 @@ def ingest_notified(warehouse: Warehouse, envelopes: DataFrame, objects: DataFra
     return change.commit("ingest_notified", staged=staged, invalid=invalid, missing=missing).read(intake.staged)
 
 
-def stage_announced(change: Change, envelopes: DataFrame, objects: DataFrame) -> Intake:
+def stage_announced(change: Change, envelopes: DataFrame, objects: ObjectSource) -> Intake:
     """Append the uploads that envelopes announce to the buffer, unless they were staged before.
 
-    Everything is decided on names and times first, so the objects' content is joined only once.
+    Everything is decided on names and times first, so only the content of new uploads is fetched.
     """
     with stashed(decode_deliveries(envelopes)) as deliveries:
-        located = announced_objects(deliveries).join(objects.select(*_UPLOAD), FILE, "left")
-        announced = number_rows(located, ["first_delivery_id"], "position")
-        is_stored = F.col("updated_at").isNotNull()
+        announced = number_rows(announced_objects(deliveries), ["first_delivery_id"], "position")
+        store = open_store(objects, announced)
+        located, is_stored = store.locate(announced), F.col("updated_at").isNotNull()
 
-        def stage() -> Table:
-            new = _not_yet_staged(change, announced.where(is_stored), _UPLOAD)
-            return _stage(change, objects.join(broadcast_if_small(new), _UPLOAD))
+        def stage() -> tuple[Table, int]:
+            return _stage(change, store.read(_not_yet_staged(change.base, located.where(is_stored), UPLOAD)))
 
-        def list_missing() -> Table:
-            gone = announced.where(~is_stored).select(*FILE, "first_delivery_id", "received_at")
-            return change.write(in_even_files(_not_yet_staged(change.base, gone, FILE)))
+        def list_missing(history: Snapshot, gone: DataFrame) -> Table:
+            named = gone.select(*FILE, "first_delivery_id", "received_at")
+            return change.write(in_even_files(_not_yet_staged(history, named, FILE)))
 
         list_invalid = partial(change.write, in_even_files(invalid_envelopes(deliveries)))
-        return Intake(*in_parallel(change.spark, [stage, list_invalid, list_missing]))
+        steps = [stage, list_invalid, partial(list_missing, change.base, located.where(~is_stored))]
+        (staged, vanished), invalid, missing = in_parallel(change.spark, steps)
+        return Intake(staged, invalid, list_missing(change, announced) if vanished else missing)
+
+
+def stage_files(change: Change, uploads: UploadFolder, files: DataFrame) -> Table:
+    """Append listed or located files to the buffer, unless they were staged before or are gone."""
+    stored = files.where(F.col("updated_at").isNotNull())
+    return stage_objects(change, uploads.read(_not_yet_staged(change, stored, UPLOAD)))
 
 
 def stage_objects(change: Change, objects: DataFrame) -> Table:
     """Append objects to the buffer as pending rows that were received now, in no set order."""
-    return _stage(change, unique_numbers(objects.withColumn("received_at", F.current_timestamp()), "position"))
+    staged, _ = _stage(change, unique_numbers(objects.withColumn("received_at", F.current_timestamp()), "position"))
+    return staged
 
 
-def _stage(change: Change, objects: DataFrame) -> Table:
-    """Append objects that have a `received_at` and a unique positive `position`."""
-    buffer, last_id = stored_buffer(change), _last_id(change)
-    rows = parse_payloads(objects).withColumns({"id": F.col("position") + last_id, "status": F.lit(PENDING)})
-    rows, ids = observed(rows.select(*buffer.schema.names, "updated_at"), highest=F.max("id"))
-    written = change.write(rows)
+def _stage(change: Change, objects: DataFrame) -> tuple[Table, int]:
+    """Append objects that have a `received_at` and a unique positive `position`, and count those without content."""
+    buffer, row_id = staging.stored_buffer(change), F.col("position") + staging.last_id(change)
+    objects, found = observed(objects, highest_id=F.max(row_id), vanished=F.count_if(F.col("content").isNull()))
+    rows = parse_payloads(objects.dropna(subset="content")).withColumns({"id": row_id, "status": F.lit(PENDING)})
+    written = change.write(rows.select(*buffer.schema.names, "updated_at"))
     change.tables[layout.BUFFER] = buffer.plus(written)
-    change.append(layout.STAGED_OBJECTS, change.read(written).select("id", *_UPLOAD))
-    change.notes[_LAST_ID] = ids.get["highest"] or last_id
-    return Table(buffer.schema, written.parts)
-
-
-def _last_id(change: Change) -> int:
-    """The highest id in use. It is remembered, because accepted rows take theirs out of the buffer."""
-    if _LAST_ID in change.notes:
-        return change.notes[_LAST_ID]
-    loaded = [*change.with_prefix(layout.LIVE_PREFIX).values(), *change.with_prefix(layout.PROPOSED_PREFIX).values()]
-    ids = [change.read(table).select(F.col("source_id").alias("id")) for table in loaded]
-    ids.append(change.read(stored_buffer(change)).select("id"))
-    return union_all(ids).select(F.greatest(F.max("id"), F.lit(0))).first()[0]
+    change.append(layout.STAGED_OBJECTS, change.read(written).select("id", *UPLOAD))
+    staging.reserve_ids(change, found.get["highest_id"] or 0)
+    if vanished := found.get["vanished"]:
+        log.warning("%d files vanished before they could be read", vanished)
+    return Table(buffer.schema, written.parts), vanished
 
 
 def _not_yet_staged(snapshot: Snapshot, uploads: DataFrame, on: Sequence[str]) -> DataFrame:

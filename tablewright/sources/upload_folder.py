@@ -1,42 +1,69 @@
 """A folder tree of uploaded files, laid out as `<root>/<bucket>/<object name>`.
 
 Spark's `binaryFile` source skips empty files and names that start with '.' or '_', and holds the
-whole listing in one process. Here the executors list the tree level by level. The listing is a
-DataFrame, so files that are already staged can be filtered out before any is opened.
+whole listing in one process. Here the executors list the tree level by level, or look up just the files
+that were announced. Both give a DataFrame, so files that are already staged are filtered out unopened.
 """
 
 from __future__ import annotations
 
+import errno
+import os
+import sys
 from collections.abc import Callable, Iterator
+from itertools import batched
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from tablewright.folders import arrow_filesystem
+from tablewright.folders import Folder, arrow_filesystem
 from tablewright.runtime import materialize, small_frame, union_all
-from tablewright.sources import schemas
+
+# This code travels with its tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NameDecoder = Callable[[Column], Column]
+PathEncoder = Callable[[Column, Column], Column]
 
 _ENTRIES = "path string, is_folder boolean, updated_at timestamp"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_TIMESTAMP = pa.timestamp("us", "UTC")
 _BUCKET_AND_NAME = r"(?s)^(?:([^/]*)/)?(.*)"
+_LEADS_ELSEWHERE = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
 _ENTRIES_PER_TASK = 20_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 
 
+def plain_path(bucket: Column, name: Column) -> Column:
+    """Where an object lies if nothing is escaped. Files directly in the root have the bucket ''."""
+    in_bucket = F.when(~bucket.contains("/"), F.concat(bucket, F.lit("/"), name))
+    return F.when((bucket == "") & ~name.contains("/"), name).otherwise(in_bucket)
+
+
 class UploadFolder:
     """The files under a folder on any file system that `pyarrow.fs` can open.
 
-    `decode_name` turns folder and file names back into bucket and object names where the uploader
-    has escaped them, as `F.url_decode` does for percent-encoding.
+    Where the uploader has escaped names, `decode_name` turns folder and file names back into bucket and
+    object names, as `F.url_decode` does, and `encode_path` gives the relative path of a bucket and name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, decode_name: NameDecoder | None = None) -> None:
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        decode_name: NameDecoder | None = None,
+        encode_path: PathEncoder = plain_path,
+    ) -> None:
+        self.spark, self._root = spark, root
         self._filesystem, self._base = arrow_filesystem(spark, root)
-        self._decode_name = decode_name or (lambda name: name)
+        self._prefix = self._base.rstrip("/") + "/"
+        self._decode_name, self._encode_path = decode_name or (lambda name: name), encode_path
 
     def listing(self) -> DataFrame:
         """The `bucket`, `object_name`, `updated_at` and `path` of every file, at any depth."""
@@ -46,47 +73,103 @@ class UploadFolder:
             levels.append(materialize(self._entries(_deal_out(folders, folder_count))))
             folders = levels[-1].where("is_folder")
             folder_count = folders.count()
-
-        relative_path = F.substr("path", F.lit(len(self._base.rstrip("/") + "/") + 1))
-        bucket, name = (self._decode_name(F.regexp_extract(relative_path, _BUCKET_AND_NAME, n)) for n in (1, 2))
         files = union_all(levels).where(~F.col("is_folder"))
-        return files.select(bucket.alias("bucket"), name.alias("object_name"), "updated_at", "path")
+        return files.select(*self._names(self._prefix), "updated_at", "path")
+
+    def arrivals(self, reader: DataStreamReader | None = None) -> DataFrame:
+        """The `bucket` and `object_name` of files as they appear, as a stream, with the options of `reader`.
+
+        Spark does not report empty files, hidden files or a second upload of a name; `listing` finds those.
+        """
+        root = Folder(self.spark, self._root).path
+        files = (reader or self.spark.readStream).load(root, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+        return files.select(*self._names(f"{root}/"))
+
+    def locate(self, names: DataFrame) -> DataFrame:
+        """Add the `path` and `updated_at` of named files, without listing any folder.
+
+        The time is NULL if there is no such file. A name that would lead out of the root names none.
+        """
+        filesystem, base = self._filesystem, self._base
 
-    def read(self, listing: DataFrame) -> DataFrame:
-        """Read listed files whole, as one object each. All tasks get as many, however full a folder is."""
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                times = [path and _modified(filesystem, base, path) for path in batch["path"].to_pylist()]
+                yield batch.append_column("updated_at", pa.array(times, _TIMESTAMP))
+
+        relative = self._encode_path(F.col("bucket"), F.col("object_name"))
+        path = F.when(~relative.rlike(_LEADS_ELSEWHERE), F.concat(F.lit(self._prefix), relative))
+        files = _deal_out(names.withColumn("path", path), names.count())
+        return materialize(files.mapInArrow(look_up, StructType([*files.schema]).add("updated_at", "timestamp")))
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """Replace the `path` of listed or located files by their `content`, which is NULL if one has vanished since.
+
+        All tasks get as many files, however full a folder is.
+        """
         filesystem = self._filesystem
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 contents, size = [], 0
                 for done, path in enumerate(batch["path"].to_pylist(), start=1):
-                    with filesystem.open_input_stream(path, compression=None) as stream:
-                        contents.append(stream.read())
-                    size += len(contents[-1])
+                    contents.append(_content(filesystem, path))
+                    size += len(contents[-1] or b"")
                     if size >= _BYTES_PER_BATCH or done == len(batch):
-                        files = batch[done - len(contents) : done].drop_columns(["path"])
-                        yield files.append_column("content", pa.array(contents, pa.binary()))
+                        named = batch[done - len(contents) : done].drop_columns(["path"])
+                        yield named.append_column("content", pa.array(contents, pa.binary()))
                         contents, size = [], 0
 
-        files = listing.select(*schemas.FILE, "updated_at", "path")
-        return _deal_out(files, files.count()).mapInArrow(read_files, schemas.OBJECTS)
+        schema = StructType([*files.drop("path").schema]).add("content", "binary")
+        return _deal_out(files, files.count()).mapInArrow(read_files, schema)
+
+    def _names(self, prefix: str) -> list[Column]:
+        relative_path = F.substr("path", F.lit(len(prefix) + 1))
+        bucket, name = (self._decode_name(F.regexp_extract(relative_path, _BUCKET_AND_NAME, n)) for n in (1, 2))
+        return [bucket.alias("bucket"), name.alias("object_name")]
 
     def _entries(self, folders: DataFrame) -> DataFrame:
         filesystem = self._filesystem
+        schema = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "updated_at": _TIMESTAMP})
 
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-                entries = filesystem.get_file_info(fs.FileSelector(folder))
-                listing = {
-                    "path": pa.array([entry.path for entry in entries], pa.string()),
-                    "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
-                    "updated_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
-                }
-                yield from pa.table(listing).to_batches(_ENTRIES_PER_TASK)
+                for page in batched(_scan(filesystem, folder), _ENTRIES_PER_TASK):
+                    yield pa.record_batch(list(zip(*page)), schema=schema)
 
         return folders.mapInArrow(list_folders, _ENTRIES)
 
 
+def _scan(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple]:
+    """A folder's entries. Local and mounted folders are streamed; for other stores Arrow returns them all at once."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        entries = (filesystem.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        entries = filesystem.get_file_info(fs.FileSelector(folder))
+    present = (entry for entry in entries if entry.type != fs.FileType.NotFound)
+    return ((entry.path, entry.type == fs.FileType.Directory, entry.mtime) for entry in present)
+
+
+def _modified(filesystem: fs.FileSystem, base: str, path: str) -> object:
+    try:
+        found = filesystem.get_file_info(path)
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None
+    may_be_link = found.is_file and isinstance(filesystem, fs.LocalFileSystem)
+    is_outside = may_be_link and not Path(path).resolve().is_relative_to(Path(base).resolve())
+    return found.mtime if found.is_file and not is_outside else None
+
+
+def _content(filesystem: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with filesystem.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None
+
+
 def _deal_out(entries: DataFrame, count: int) -> DataFrame:
     tasks = max(entries.sparkSession.sparkContext.defaultParallelism, count // _ENTRIES_PER_TASK)
     return entries.repartition(max(1, min(tasks, count)), "path")

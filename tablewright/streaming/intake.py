@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.jobs.ingest import stage_objects
-from tablewright.operators.joins import broadcast_if_small, not_in_history
+from tablewright.jobs.handover import Clearer, hand_over_staged
+from tablewright.jobs.ingest import stage_announced, stage_files, stage_objects
+from tablewright.operators.joins import join_salted, not_in_history
 from tablewright.runtime import in_even_files, in_parallel, materialize, stashed
-from tablewright.sources.layout import INVALID_ENVELOPES, NOTIFICATIONS
+from tablewright.sources.layout import INVALID_ENVELOPES, MISSING_OBJECTS, NOTIFICATIONS
 from tablewright.sources.notifications import decode_deliveries, distinct_messages, invalid_envelopes
+from tablewright.sources.object_stores import ObjectSource, open_store
 from tablewright.sources.objects import parse_payloads
 from tablewright.sources.schemas import FILE
+from tablewright.sources.upload_folder import UploadFolder
 from tablewright.sources.warehouse import Change, Warehouse
-from tablewright.streaming.sink import start_stream
+from tablewright.streaming.sink import BatchStep, start_stream
 
 # Called for every batch, so that a running stream sees the objects that were uploaded since it started.
-ObjectReader = Callable[[], DataFrame]
+ObjectReader = Callable[[], ObjectSource]
 
 
 def stage_arrivals(objects: DataFrame, warehouse: Warehouse, *, interval: str | None = None) -> StreamingQuery:
@@ -36,6 +39,52 @@ def stage_arrivals(objects: DataFrame, warehouse: Warehouse, *, interval: str |
     return start_stream(objects, warehouse, "stage_arrivals", stage, interval=interval)
 
 
+def stage_arriving_files(
+    names: DataFrame,
+    warehouse: Warehouse,
+    uploads: UploadFolder,
+    *,
+    clear: Clearer | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Stage each file of a stream of names, such as `uploads.arrivals()`, once. `clear` is as in `drain_buckets`."""
+
+    def stage(change: Change, batch: DataFrame, _: int) -> None:
+        stage_files(change, uploads, uploads.locate(batch.distinct()))
+
+    hand_over = clear and partial(hand_over_staged, warehouse, uploads, clear)
+    return start_stream(names, warehouse, "stage_arriving_files", stage, interval=interval, after_commit=hand_over)
+
+
+def drain_buckets(
+    envelopes: DataFrame,
+    warehouse: Warehouse,
+    uploads: UploadFolder,
+    *,
+    clear: Clearer | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Open just the files that arriving envelopes announce, and stage each once.
+
+    Invalid envelopes and missing files are listed in `invalid_envelopes` and `missing_objects`. Files stay
+    where they are, unless the folder's owner passes `clear`, which gets them once their rows are committed.
+    """
+    hand_over = clear and partial(hand_over_staged, warehouse, uploads, clear)
+    stage = staging_step(lambda: uploads)
+    return start_stream(envelopes, warehouse, "drain_buckets", stage, interval=interval, after_commit=hand_over)
+
+
+def staging_step(read_objects: ObjectReader) -> BatchStep:
+    """The step that stages what a batch of envelopes announces, and adds its problems to their tables."""
+
+    def stage(change: Change, batch: DataFrame, _: int) -> None:
+        intake = stage_announced(change, batch, read_objects())
+        change.extend(INVALID_ENVELOPES, intake.invalid)
+        change.extend(MISSING_OBJECTS, intake.missing)
+
+    return stage
+
+
 def fetch_announced(
     envelopes: DataFrame, warehouse: Warehouse, read_objects: ObjectReader, *, interval: str | None = None
 ) -> StreamingQuery:
@@ -58,14 +107,17 @@ def fetch_announced(
     return start_stream(decode_deliveries(envelopes), warehouse, "fetch_announced", fetch, interval=interval)
 
 
-def _append_notifications(change: Change, deliveries: DataFrame, objects: DataFrame) -> None:
+def _append_notifications(change: Change, deliveries: DataFrame, objects: ObjectSource) -> None:
     messages = materialize(distinct_messages(deliveries))
-    named_objects = objects.join(broadcast_if_small(messages.select(*FILE).distinct()), FILE, "left_semi")
     if NOTIFICATIONS in change.tables:
-        messages = _unseen(messages, change.read(NOTIFICATIONS))
-    is_found = F.col("size_bytes").isNotNull().alias("is_found")
-    fetched = messages.join(parse_payloads(named_objects), FILE, "left")
-    change.append(NOTIFICATIONS, fetched.select("message_id", *FILE, is_found, "size_bytes", "is_json", "raw_payload"))
+        messages = materialize(_unseen(messages, change.read(NOTIFICATIONS)))
+    store = open_store(objects, messages)
+    located = store.locate(messages.groupBy(*FILE).agg(F.count("*").alias("messages"))).dropna(subset="updated_at")
+    parsed, found = parse_payloads(store.read(located).dropna()), ["size_bytes", "is_json", "raw_payload"]
+    with stashed(parsed.select(*FILE, "messages", *found)) as read:
+        fetched = join_salted(messages, read, FILE, weight="messages", how="left")
+        is_found = F.col("size_bytes").isNotNull().alias("is_found")
+        change.append(NOTIFICATIONS, fetched.select("message_id", *FILE, is_found, *found))
 
 
 def _unseen(messages: DataFrame, seen: DataFrame) -> DataFrame:

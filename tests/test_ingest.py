@@ -1,21 +1,21 @@
 """Staging uploads from folders and from notifications. File contents are made up for the tests."""
 
 import os
+from unittest.mock import patch
+
+from pyspark.sql import functions as F
 
 from tablewright.jobs.cycle import run_cycle
 from tablewright.jobs.ingest import ingest_folder, ingest_notified
 from tablewright.jobs.upkeep import reconcile_buckets
+from tablewright.runtime import small_frame
+from tablewright.sources import schemas
 from tablewright.sources.dataset import Dataset
+from tablewright.sources.upload_folder import UploadFolder
 from tests.brute_force import intake
-from tests.support.tables import assert_rows, fetch
-from tests.support.warehouses import column
-
-
-def upload(folder, files):
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
+from tests.support.awkward import START
+from tests.support.tables import assert_rows, envelope, fetch
+from tests.support.warehouses import column, upload
 
 
 def test_every_file_is_one_row_whatever_its_name_depth_or_size(warehouse, tmp_path):
@@ -64,6 +64,20 @@ def test_notified_ingest_reports_problems_and_stages_nothing_twice(spark, wareho
     assert warehouse.read("staging_raw").count() == len(awkward["staging_raw"]) + len(staged)
 
 
+def test_a_file_that_vanishes_before_it_is_read_is_reported_as_missing(spark, warehouse, tmp_path):
+    uploads = UploadFolder(spark, upload(tmp_path / "uploads", {"b/stays": b"1", "b/goes": b"2"}))
+    read = UploadFolder.read
+
+    def read_too_late(self, files):
+        return read(self, files.withColumn("path", F.regexp_replace("path", "goes$", "gone")))
+
+    envelopes = [(n, START, envelope("b", name)) for n, name in enumerate(["stays", "goes"])]
+    with patch.object(UploadFolder, "read", read_too_late):
+        rows = ingest_notified(warehouse, small_frame(spark, envelopes, schemas.ENVELOPES), uploads)
+    assert_rows(rows.select("object_name"), [("stays",)])
+    assert column(warehouse, "missing_objects", "object_name") == ["goes"]
+
+
 def test_reconciliation_lists_what_to_delete_and_what_to_stage(spark, warehouse, awkward):
     data = Dataset(spark, awkward.folder)
     data.attach_to(warehouse, live=False)

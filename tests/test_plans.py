@@ -6,10 +6,13 @@ from tablewright.operators.buffer import gate, waiting
 from tablewright.operators.extract import extract, extract_routed
 from tablewright.operators.migrate import loaded_ids
 from tablewright.plans.presets import LOADS, ORDERS_LOAD
-from tablewright.runtime import spread
+from tablewright.runtime import small_frame, spread
 from tablewright.sources import schemas
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.notifications import decode_deliveries, finished_uploads
+from tablewright.sources.object_stores import may_be_named
+
+PARSES_OF_OVERSIZED_TEXT = 3
 
 
 @pytest.fixture
@@ -21,6 +24,11 @@ def plan_of(capsys):
     return explain
 
 
+def count_parses(plan):
+    """How often a plan parses ordinary text into a struct. Oversized text has its own reading, behind a length test."""
+    return plan.count("from_json(") - PARSES_OF_OVERSIZED_TEXT * plan.count("octet_length(")
+
+
 @pytest.fixture
 def data(spark, awkward):
     return Dataset(spark, awkward.folder)
@@ -29,7 +37,7 @@ def data(spark, awkward):
 def test_a_load_is_one_pruned_scan_with_one_parse_and_no_shuffle(data, plan_of):
     extraction = extract(waiting(data.read("staging_raw", schemas.STAGING)), LOADS).accepted()
     plan = plan_of(extraction.rows(extraction.targets[0]))
-    assert plan.count("from_json(") == 1
+    assert count_parses(plan) == 1 and plan.count("octet_length(") == 1
     assert "Exchange" not in plan and "Python" not in plan
     assert "PushedFilters: [In(status, [pending,processing])]" in plan
     assert "ReadSchema: struct<id:bigint,object_name:string,status:string,raw_payload:string>" in plan
@@ -37,7 +45,7 @@ def test_a_load_is_one_pruned_scan_with_one_parse_and_no_shuffle(data, plan_of):
 
 def test_a_single_load_skips_other_payloads_before_parsing(data, plan_of):
     plan = plan_of(extract_routed(data.read("staging_raw", schemas.STAGING), [ORDERS_LOAD]).frame)
-    assert 'StringContains(raw_payload,"customer_email")' in plan and plan.count("from_json(") == 1
+    assert 'StringContains(raw_payload,"customer_email")' in plan and count_parses(plan) == 1
 
 
 def test_envelopes_are_parsed_once(data, plan_of):
@@ -54,6 +62,12 @@ def test_the_check_for_loaded_rows_reads_only_the_id_range_of_the_batch(data, pl
     assert "ReadSchema: struct<source_id:bigint>" in plan
 
 
+def test_a_small_batch_pushes_its_names_into_the_scan_of_the_objects(spark, data, plan_of):
+    objects = data.read("bucket_objects", schemas.OBJECTS)
+    named = objects.where(may_be_named(small_frame(spark, [objects.first()[:2]], "bucket string, object_name string")))
+    assert named.count() == 1 and "GreaterThanOrEqual(object_name," in plan_of(named)
+
+
 def test_scans_that_already_fill_the_cores_are_not_shuffled(spark):
     wide = spark.range(0, 100, numPartitions=64)
     assert spread(wide, "id") is wide
