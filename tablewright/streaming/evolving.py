@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -9,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.discovery.types import inferred_type, type_evidence
-from tablewright.functions.columns import quoted
+from tablewright.functions import tokens
+from tablewright.functions.columns import column_named, null, quoted, string_array
 from tablewright.functions.names import column_base
 from tablewright.operators.buffer import waiting
-from tablewright.operators.extract import extract, extract_routed
-from tablewright.operators.fields import explode_fields
-from tablewright.plans.design import LINEAGE, MAX_DESIGN_COLUMNS, ColumnDesign, TableDesign, free_name
-from tablewright.runtime import collect_bounded, in_parallel, small_frame
+from tablewright.operators.extract import extract_routed
+from tablewright.operators.fields import with_members
+from tablewright.operators.joins import broadcast_if_small
+from tablewright.plans.design import BIGINT, INTEGER, LINEAGE, MAX_DESIGN_COLUMNS, ColumnDesign, TableDesign, free_name
+from tablewright.runtime import in_even_files, in_parallel, small_frame, stashed
 from tablewright.sources.warehouse import Change, Snapshot, Table, Warehouse
 from tablewright.streaming.sink import start_stream
 
+# The only JSON integer that an integer column would respell.
+_NEGATIVE_ZERO = "-0 "
 _CHANGES = "batch_id bigint, field_key string, column_name string, old_type string, new_type string"
 _COLUMNS = "field_key string, column_name string, column_type string, filled_count bigint, table_rows bigint"
 
@@ -26,28 +31,28 @@ _COLUMNS = "field_key string, column_name string, column_type string, filled_cou
 class EvolvingTable:
     """A table without a design, whose columns follow the keys that arrive.
 
-    A key gets a column once `min_rows` rows have had it. Its earlier values must appear then, and
-    a type change must not respell any, so the payloads are kept in `<name>_payloads`. A schema
-    change rewrites the batches since the changed keys first came; older files stay as they are.
+    A key gets a column once `min_rows` rows have had it. Until then its few values wait in
+    `<name>_waiting_values`, so a payload is parsed once and never again. A new column rewrites just the
+    folders with a waiting value for it, and a new type just those that have the column; widening an
+    integer to 64 bits rewrites nothing. Once the table has the most columns allowed, further keys keep waiting.
     Each change is recorded in `<name>_schema_changes`.
     """
 
     def __init__(self, name: str, min_rows: int = 10) -> None:
         self.name = name
         self.min_rows = min_rows
-        self.payloads_table = f"{name}_payloads"
+        self.waiting_table = f"{name}_waiting_values"
         self.keys_table = f"{name}_keys"
         self.changes_table = f"{name}_schema_changes"
         self._columns_note = f"columns:{name}"
-        self._first_batches_note = f"first_batches:{name}"
 
     def follow(
         self, rows: DataFrame, warehouse: Warehouse, route: TableDesign, *, interval: str | None = None
     ) -> StreamingQuery:
         """Append the waiting rows of a stream that belong to `route`, whatever they hold."""
         routed = extract_routed(waiting(rows), [route.deciding_part()])
-        payloads = routed.frame.select("id", "object_name", "raw_payload")
-        return start_stream(payloads, warehouse, f"evolve_{self.name}", self._append, interval=interval)
+        parsed = with_members(routed.frame).select("id", "object_name", "members").toDF(*LINEAGE, "members")
+        return start_stream(parsed, warehouse, f"evolve_{self.name}", self._append, interval=interval)
 
     def columns(self, snapshot: Snapshot) -> dict[str, ColumnDesign]:
         """The table's columns by payload key, lineage aside."""
@@ -62,60 +67,84 @@ class EvolvingTable:
         return small_frame(snapshot.spark, rows, _COLUMNS)
 
     def _append(self, change: Change, batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
-        frequent_keys = self._update_keys(change, change.read(change.append(self.payloads_table, numbered)))
-
-        columns, changes, first_batch = self.columns(change), [], batch_id
-        for key in sorted(frequent_keys, key=lambda key: (key.field_key != key.base, key.field_key)):
-            old = columns.get(key.field_key)
-            if old is None or old.type != key.column_type:
-                name = old.name if old else free_name(key.base, {*LINEAGE, *(c.name for c in columns.values())})
-                columns[key.field_key] = ColumnDesign(name, key.column_type, (key.field_key,))
-                changes.append((batch_id, key.field_key, name, old and old.type, key.column_type))
-                first_batch = min(first_batch, key.first_batch)
-        change.notes[self._columns_note] = [[key, column.name, column.type] for key, column in columns.items()]
-
-        design = TableDesign(self.name, tuple(columns.values()))
-        writes = [partial(self._write_since, change, design, first_batch, batch_id)]
-        if changes:
-            log_rows = small_frame(change.spark, changes, _CHANGES).coalesce(1)
-            writes.append(partial(change.append, self.changes_table, log_rows))
-        in_parallel(change.spark, writes)
-
-    def _update_keys(self, change: Change, arrived: DataFrame) -> list[Row]:
-        """Add a batch to the running key statistics, and return the keys that merit a column."""
-        seen = explode_fields(arrived, "batch_id").select(
-            "field_key",
-            F.lit(1).cast("bigint").alias("row_count"),
-            type_evidence(F.col("token")).alias("evidence"),
-            F.col("batch_id").alias("first_batch"),
+        with stashed(batch) as rows:
+            fields = rows.select("source_id", F.explode("members").alias("field_key", "token"))
+            before = self.columns(change)
+            columns = _grown(before, self._update_keys(change, fields, list(before)))
+            change.notes[self._columns_note] = [[key, column.name, column.type] for key, column in columns.items()]
+            design = TableDesign(self.name, tuple(columns.values()))
+
+            old_types = {key: column.type for key, column in before.items()}
+            changed = {key: column for key, column in columns.items() if column != before.get(key)}
+            rewritten = [new for key, new in changed.items() if (old_types.get(key), new.type) != (INTEGER, BIGINT)]
+            change.tables[self.name] = Table(design.schema, self._revised_parts(change, rewritten))
+
+            writes = {self.name: _typed(rows, design), self.waiting_table: _waiting(fields, list(columns))}
+            if changed:
+                lines = [(batch_id, key, new.name, old_types.get(key), new.type) for key, new in changed.items()]
+                writes[self.changes_table] = small_frame(change.spark, lines, _CHANGES).coalesce(1)
+            in_parallel(change.spark, [partial(change.append, name, frame) for name, frame in writes.items()])
+
+    def _update_keys(self, change: Change, fields: DataFrame, with_column: Sequence[str]) -> list[Row]:
+        """Add a batch to the running key statistics, and return the keys that have or merit a column."""
+        seen = fields.select(
+            "field_key", F.lit(1).cast("bigint").alias("row_count"), type_evidence(F.col("token")).alias("evidence")
         )
         if self.keys_table in change.tables:
             seen = seen.unionByName(change.read(self.keys_table))
         totals = seen.groupBy("field_key").agg(
-            F.sum("row_count").alias("row_count"),
-            F.bit_or("evidence").alias("evidence"),
-            F.min("first_batch").alias("first_batch"),
+            F.sum("row_count").alias("row_count"), F.bit_or("evidence").alias("evidence")
         )
-        stored = change.read(change.replace(self.keys_table, totals))
+        key, stored = F.col("field_key"), change.read(change.replace(self.keys_table, totals))
         frequent = stored.where(F.col("row_count") >= self.min_rows).select(
-            "field_key",
-            column_base(F.col("field_key")).alias("base"),
-            inferred_type(F.col("field_key"), F.col("evidence")).alias("column_type"),
-            "first_batch",
+            key, column_base(key).alias("base"), inferred_type(key, F.col("evidence")).alias("column_type")
         )
-        return collect_bounded(frequent, MAX_DESIGN_COLUMNS, f"columns in {self.name}")
-
-    def _write_since(self, change: Change, design: TableDesign, first: int, batch_id: int) -> None:
-        """Write the batches from `first` on, in place of the table parts that hold any of them."""
-        parts = change.tables.get(self.name, Table(design.schema)).parts
-        known = change.notes.get(self._first_batches_note, {})
-        first_batches = {part: known.get(part, 0) for part in parts}
-        if first < batch_id:
-            first = max(start for start in first_batches.values() if start <= first)
-        extraction = extract(change.read(self.payloads_table).where(F.col("batch_id") >= first), [design])
-        (written,) = change.write(extraction.rows(*extraction.targets)).parts
-
-        kept = {part: start for part, start in first_batches.items() if start < first}
-        change.notes[self._first_batches_note] = kept | {written: first}
-        change.tables[self.name] = Table(design.schema, (*kept, written))
+        return frequent.orderBy(~key.isin(with_column), key).take(MAX_DESIGN_COLUMNS)
+
+    def _revised_parts(self, change: Change, changed: Sequence[ColumnDesign]) -> tuple[str, ...]:
+        """The table's folders, with those rewritten that hold one of the changed columns or a value for it."""
+        table = change.tables.get(self.name)
+        if not (table and changed):
+            return table.parts if table else ()
+        key = F.col("field_key")
+        values = [F.max(F.when(key == column.keys[0], F.col("text_value"))) for column in changed]
+        due = change.read(self.waiting_table).where(key.isin([column.keys[0] for column in changed]))
+        due = broadcast_if_small(due.groupBy("source_id").agg(F.array(*values).alias("_due")))
+        ids = due.select(F.min("source_id"), F.max("source_id")).first()
+        nearby = change.around_ids(table, *ids).parts if ids[0] is not None else ()
+
+        def revise(part: str) -> tuple[str, ...]:
+            rows = change.spark.read.parquet(part)
+            has_column = any(column.name in rows.columns for column in changed)
+            if not has_column and (part not in nearby or rows.join(due, "source_id", "left_semi").isEmpty()):
+                return (part,)
+            cells = {}
+            for position, column in enumerate(changed):
+                stored = column_named(column.name).cast("string") if column.name in rows.columns else null("string")
+                cells[column.name] = F.coalesce(F.col("_due")[position], stored).cast(column.sql_type)
+            return change.write(rows.join(due, "source_id", "left").withColumns(cells).drop("_due")).parts
+
+        return sum(in_parallel(change.spark, [partial(revise, part) for part in table.parts]), ())
+
+
+def _grown(columns: Mapping[str, ColumnDesign], frequent_keys: Sequence[Row]) -> dict[str, ColumnDesign]:
+    grown, names = dict(columns), {*LINEAGE, *(column.name for column in columns.values())}
+    for key in sorted(frequent_keys, key=lambda key: (key.field_key != key.base, key.field_key)):
+        name = columns[key.field_key].name if key.field_key in columns else free_name(key.base, names)
+        names.add(name)
+        grown[key.field_key] = ColumnDesign(name, key.column_type, (key.field_key,))
+    return grown
+
+
+def _typed(rows: DataFrame, design: TableDesign) -> DataFrame:
+    """The types were chosen to hold every value, so a cast of its text is enough."""
+    found = F.transform(string_array(design.source_keys), lambda key: F.col("members")[key])
+    texts = F.transform(found, lambda token: F.when(tokens.is_filled(token), tokens.to_text(token)))
+    cells = (f"CAST(texts[{position}] AS {column.sql_type})" for position, column in enumerate(design.columns))
+    return rows.select(*LINEAGE, texts.alias("texts")).selectExpr(*LINEAGE, *cells).toDF(*design.schema.names)
+
+
+def _waiting(fields: DataFrame, with_column: Sequence[str]) -> DataFrame:
+    key, token = F.col("field_key"), F.col("token")
+    unplaced = fields.where(tokens.is_filled(token) & (~key.isin(with_column) | (token == _NEGATIVE_ZERO)))
+    return in_even_files(unplaced.select("source_id", "field_key", tokens.to_text(token).alias("text_value")))

@@ -1,25 +1,31 @@
 """Streams across restarts, replayed batches and stops between two writes."""
 
 import json
+import time
 from functools import partial
 from itertools import count
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tablewright.jobs.cycle import fixed_plan
 from tablewright.jobs.cycle_log import row_fates
+from tablewright.jobs.ingest import ingest_folder
+from tablewright.jobs.staging import read_backlog
 from tablewright.plans.presets import ORDERS_LOAD
 from tablewright.sources import schemas
+from tablewright.sources.upload_folder import UploadFolder
 from tablewright.sources.warehouse import Change
 from tablewright.streaming.drift import alert_on_drift
 from tablewright.streaming.evolving import EvolvingTable
-from tablewright.streaming.intake import fetch_announced, stage_arrivals
+from tablewright.streaming.intake import drain_buckets, fetch_announced, stage_arrivals, stage_arriving_files
 from tablewright.streaming.loading import cycle_on_threshold, cycle_on_uploads, fan_out
 from tablewright.streaming.sink import read_stream
 from tests.support.awkward import START
 from tests.support.tables import assert_rows, envelope, fetch, staged, write_table
-from tests.support.warehouses import column, failing, fill, orders, statuses
+from tests.support.warehouses import column, failing, fill, orders, statuses, upload
 
 SCHEMAS = {"staging_raw": schemas.STAGING, "bucket_objects": schemas.OBJECTS, "push_envelopes": schemas.ENVELOPES}
 
@@ -64,7 +70,52 @@ def test_a_caller_can_have_spark_delete_source_files_once_they_are_staged(spark,
     reader = spark.readStream.schema(schemas.OBJECTS).options(cleanSource="delete", maxFilesPerTrigger=1)
     stage_arrivals(reader.parquet(str(tmp_path / "arrivals")), warehouse).awaitTermination()
     assert column(warehouse, "staging_raw", "object_name") == ["0", "1", "2"]
-    assert len(list((tmp_path / "arrivals").iterdir())) < 3
+    deadline = time.monotonic() + 30
+    while len(list((tmp_path / "arrivals").iterdir())) == 3:
+        assert time.monotonic() < deadline, "Spark deletes in the background, but not this late"
+        time.sleep(0.1)
+
+
+def test_files_are_staged_as_they_arrive_and_a_later_listing_adds_only_what_spark_skips(spark, warehouse, tmp_path):
+    uploads = UploadFolder(spark, upload(tmp_path / "my uploads", {"b/50% é.json": b"1", "b/_hidden": b"2"}))
+    stage_arriving_files(uploads.arrivals(), warehouse, uploads).awaitTermination()
+    folder = upload(tmp_path / "my uploads", {"c/deep/later": b"3"})
+    stage_arriving_files(uploads.arrivals(), warehouse, uploads).awaitTermination()
+    assert column(warehouse, "staging_raw", "object_name") == ["50% é.json", "deep/later"]
+    assert_rows(ingest_folder(warehouse, folder).select("object_name"), [("_hidden",)])
+
+
+def test_only_announced_files_are_opened_and_handed_to_their_owner_once_stored(spark, deliver, warehouse, tmp_path):
+    files = {"b/one": b"1", "b/.empty": b"", "b/unannounced": b"3", "../outside": b"4"}
+    uploads, offered = UploadFolder(spark, upload(tmp_path / "uploads", files)), []
+    (tmp_path / "uploads" / "b" / "link").symlink_to(tmp_path / "outside")
+
+    def clear(rows):
+        offered.append(sorted(row.object_name for row in rows.collect()))
+        return rows.where((F.col("object_name") == "one") & (len(offered) == 1)).withColumn("error", F.lit("locked"))
+
+    send = partial(deliver, partial(drain_buckets, uploads=uploads, clear=clear), table="push_envelopes")
+    astray = [("b", "gone"), ("b", "../../outside"), ("..", "outside"), ("", "b/unannounced"), ("b", "link")]
+    bodies = [envelope(*name) for name in [("b", "one"), ("b", ".empty"), ("b", "x" * 5000), *astray]]
+    with patch.object(UploadFolder, "listing", side_effect=AssertionError("no folder may be listed")):
+        lose_progress(lambda: send([(n, START, body) for n, body in enumerate([*bodies, "broken"])]))
+        assert offered == []
+        send([(20, START, bodies[0])], [(21, START, bodies[0])])
+
+    assert offered == [[".empty", "one"], ["one"], []]
+    assert column(warehouse, "staging_raw", "object_name") == [".empty", "one"]
+    assert_rows(warehouse.read("missing_objects").select("bucket", "object_name"), [*astray, ("b", "x" * 5000)])
+    assert all((tmp_path / "uploads" / name).exists() for name in files)
+
+
+def test_the_number_of_folders_stays_bounded_over_thirty_batches(deliver, warehouse):
+    batches = [[*orders([2 * n]), staged(2 * n + 1, None)] for n in range(30)]
+    deliver(partial(cycle_on_threshold, planner=fixed_plan([ORDERS_LOAD]), threshold=2), *batches)
+    snapshots = map(warehouse.snapshot, range(1, warehouse.latest_version() + 1))
+    assert max(len(table.parts) for snapshot in snapshots for table in snapshot.tables.values()) <= 12
+    assert column(warehouse, "dev_orders") == list(range(0, 60, 2))
+    assert statuses(warehouse) == dict.fromkeys(range(1, 60, 2), "rejected")
+    assert read_backlog(warehouse.snapshot()).inputFiles() == []
 
 
 def test_messages_are_remembered_across_restarts_and_replays(deliver, warehouse):
@@ -158,3 +209,18 @@ def test_an_evolving_table_backfills_new_columns_and_rewrites_only_what_it_must(
             (3, "size", "size", "integer", "text"),
         ],
     )
+
+
+def test_a_schema_change_leaves_the_folders_without_the_key_alone(deliver, warehouse):
+    send = partial(deliver, partial(EvolvingTable("grown", min_rows=2).follow, route=ORDERS_LOAD))
+    negative_zero = (2, "b", "zero", START, "pending", '{"customer_email": "a@shop.example", "n": -0}')
+    send(orders([1], n=1, gift=True) + [negative_zero], orders([3], n=3))
+    with_gift, without = warehouse.snapshot().tables["grown"].parts
+    send(orders([4], n=2**40))
+    assert warehouse.snapshot().tables["grown"].parts[:2] == (with_gift, without)
+
+    send(orders([5], gift=False))
+    assert len({with_gift, without} & {*warehouse.snapshot().tables["grown"].parts}) == 1
+    assert column(warehouse, "grown", "gift") == [None, None, None, "false", "true"]
+    send(orders([6], n="many"))
+    assert column(warehouse, "grown", "n") == [None, "-0", "1", str(2**40), "3", "many"]
