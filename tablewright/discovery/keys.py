@@ -9,7 +9,7 @@ from tablewright.functions import tokens
 from tablewright.functions.names import column_base
 from tablewright.functions.times import utc_day
 from tablewright.operators.fields import with_members
-from tablewright.operators.joins import join_lookup
+from tablewright.operators.joins import broadcast_if_small, join_lookup
 from tablewright.operators.numbering import number_within
 from tablewright.plans.design import LINEAGE
 from tablewright.runtime import materialize
@@ -71,20 +71,23 @@ def distinct_keys(shapes: DataFrame) -> DataFrame:
     return shapes.select(F.explode("keys").alias("field_key")).distinct()
 
 
-def name_columns(keys: DataFrame) -> DataFrame:
-    """A safe and unique column name for each distinct `field_key`.
+def name_columns(keys: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """A safe and unique `column_name` for each distinct `field_key` that `known` has not named before.
 
     Keys that normalise to the same name get `__2`, `__3` and so on; a key that already is that
-    name comes first. The lineage columns' names are never handed out.
+    name comes first, unless an earlier key has taken it. The lineage columns' names are never handed out.
     """
     key, base = F.col("field_key"), F.col("base")
-    based = keys.select(key, column_base(key).alias("base")).withColumn("is_respelled", key != base)
-    rank = F.col("place") + base.isin(*LINEAGE).cast("int")
-    return (
-        number_within(based, ["base"], ["is_respelled", "field_key"], "place")
-        .select(key, F.when(rank == 1, base).otherwise(F.concat_ws("__", base, rank)).alias("column_name"))
-        .withColumn("needs_quotes", F.col("column_name").isin(*RESERVED_WORDS))
-    )
+    new = keys if known is None else keys.join(known, "field_key", "left_anti")
+    based = new.select(key, column_base(key).alias("base")).withColumn("is_respelled", key != base)
+    placed, taken = number_within(based, ["base"], ["is_respelled", "field_key"], "place"), base.isin(*LINEAGE)
+    if known is not None:
+        suffix = F.regexp_extract("column_name", r"__(\d+)\z", 1).try_cast("bigint")
+        ranks = known.groupBy(column_base(key).alias("base")).agg(F.greatest(F.max(suffix), F.lit(1)).alias("taken"))
+        placed, taken = placed.join(broadcast_if_small(ranks), "base", "left"), F.coalesce("taken", taken.cast("int"))
+    rank = F.col("place") + taken.cast("bigint")
+    name = F.when(rank == 1, base).otherwise(F.concat_ws("__", base, rank))
+    return placed.select(key, name.alias("column_name"), name.isin(*RESERVED_WORDS).alias("needs_quotes"))
 
 
 def _typed_fields(rows: DataFrame, *keep: str) -> DataFrame:

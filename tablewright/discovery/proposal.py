@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +19,44 @@ from tablewright.discovery.types import inferred_type, type_evidence, widened_ty
 from tablewright.functions.columns import any_of
 from tablewright.operators.extract import ASSIGNED_TABLE
 from tablewright.operators.fields import with_members
-from tablewright.operators.joins import join_lookup
+from tablewright.operators.joins import join_lookup, materialize_lookup
 from tablewright.plans.design import LINEAGE, MAX_DESIGN_COLUMNS, ColumnDesign, TableDesign, column_types, field_type
 from tablewright.runtime import collect_bounded, in_parallel, materialize, small_frame
 
 NEW_COLUMN_PERCENT = 1
 
 _DESCRIPTION = """table_name string, column_name string, column_no int, column_type string, origin string,
-    source_keys array<string>"""
+    source_keys array<string>, earlier_type string"""
+
+
+@dataclass(frozen=True)
+class KeyMemory:
+    """What earlier designs decided, so that a key never moves to another column.
+
+    Attributes:
+        names: The `column_name` of every `field_key` seen so far.
+        merged: By table and column, the keys of the columns that have several, best first.
+    """
+
+    names: DataFrame | None = None
+    merged: Mapping[str, Mapping[str, Sequence[str]]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Proposal:
-    """Table designs and, if they were discovered, the `table_name` that each `stem` goes to."""
+    """Table designs and, if they were discovered, how records get to them.
+
+    Attributes:
+        stem_tables: The `table_name` that each `stem` goes to.
+        new_names: The `column_name` of each `field_key` that was seen for the first time.
+        rare_fields: If set, the values that no column takes are kept. It lists by table the
+            groups of keys that are one field but too rarely filled for a column.
+    """
 
     designs: Sequence[TableDesign]
     stem_tables: DataFrame | None = None
+    new_names: DataFrame | None = None
+    rare_fields: Mapping[str, Sequence[tuple[str, ...]]] | None = None
 
     @property
     def is_discovered(self) -> bool:
@@ -46,73 +70,97 @@ class Proposal:
         return labelled.select(*rows.columns, F.col("table_name").alias(ASSIGNED_TABLE))
 
 
-def propose_schema(rows: DataFrame, live: Mapping[str, StructType]) -> Proposal:
+def propose_schema(
+    rows: DataFrame, live: Mapping[str, StructType], memory: KeyMemory = KeyMemory(), *, small_stems: bool = False
+) -> Proposal:
     """Design tables that hold everything the live tables do, plus the given buffer rows.
 
     No live table or column is dropped, and integer columns only ever widen. Entities that fit no
     live table get a new one. A key gets a new column if at least 1% of a table's records have it.
     """
     shapes = count_typed_shapes(with_stem(with_members(rows)), evidence=type_evidence)
-    stem_tables, names = in_parallel(
-        rows.sparkSession, [partial(_stem_tables, shapes, live), partial(name_columns, distinct_keys(shapes))]
+    stem_tables, new_names = in_parallel(
+        rows.sparkSession, [partial(_stem_tables, shapes, live, small_stems), partial(name_new_keys, shapes, memory)]
     )
+    names = new_names if memory.names is None else new_names.unionByName(memory.names)
     sizes = stem_tables.groupBy("table_name").agg(F.sum("stem_rows").alias("table_rows"))
     table_rows = dict(collect_bounded(sizes, MAX_DESIGN_COLUMNS, "tables in the proposal"))
-    keys = _keys_that_merit_columns(label_by_stem(shapes, stem_tables, "table_name"), names, table_rows, live)
+    keys = _keys_that_merit_columns(label_by_stem(shapes, stem_tables, "table_name"), names, table_rows, live, memory)
 
-    feeds: dict[str, dict[str, Row]] = {table: {} for table in sorted({*live, *table_rows})}
+    feeds: dict[str, list[Row]] = {table: [] for table in sorted({*live, *table_rows})}
     for key in collect_bounded(keys, MAX_DESIGN_COLUMNS, "columns in the proposal"):
-        feeds[key.table_name][key.column_name] = key
-    designs = [_design_table(table, column_types(live.get(table, StructType())), feeds[table]) for table in feeds]
-    return Proposal(designs, stem_tables)
+        feeds[key.table_name].append(key)
+    designs = [
+        _design_table(table, column_types(live.get(table, StructType())), memory.merged.get(table, {}), feeds[table])
+        for table in feeds
+    ]
+    return Proposal(designs, stem_tables, new_names)
+
+
+def name_new_keys(shapes: DataFrame, memory: KeyMemory) -> DataFrame:
+    """The materialized `column_name` of each `field_key` of the shapes that has none yet."""
+    return materialize(name_columns(distinct_keys(shapes), memory.names).drop("needs_quotes"))
 
 
 def describe_proposal(spark: SparkSession, designs: Sequence[TableDesign], live: Mapping[str, StructType]) -> DataFrame:
     """One row per designed column, with the keys that feed it and where it comes from."""
     rows = []
     for design in designs:
-        known = live.get(design.entity, StructType()).names
+        known = {stored.name: field_type(stored) for stored in live.get(design.entity, ())}
         keys = {column.name: list(column.keys) for column in design.columns}
-        for position, field in enumerate(design.schema, start=1):
-            origin = "lineage" if field.name in LINEAGE else "live" if field.name in known else "new"
-            rows.append((design.entity, field.name, position, field_type(field), origin, keys.get(field.name, [])))
+        for position, (name, kind) in enumerate(zip(design.schema.names, map(field_type, design.schema)), start=1):
+            origin = "lineage" if name in LINEAGE else "live" if name in known else "new"
+            rows.append((design.entity, name, position, kind, origin, keys.get(name, []), known.get(name)))
     return small_frame(spark, rows, _DESCRIPTION)
 
 
-def _stem_tables(shapes: DataFrame, live: Mapping[str, StructType]) -> DataFrame:
-    stems = discover_entities(shapes)
+def _stem_tables(shapes: DataFrame, live: Mapping[str, StructType], small_stems: bool) -> DataFrame:
+    stems = discover_entities(shapes, small_stems=small_stems)
     matched = join_lookup(stems, match_live_tables(stems, live), ["entity"], weight="stem_count")
-    return materialize(matched.select("stem", "table_name", "stem_rows"))
+    return materialize_lookup(matched.select("stem", "table_name", "stem_rows"))
 
 
 def _keys_that_merit_columns(
-    shapes: DataFrame, names: DataFrame, table_rows: Mapping[str, int], live: Mapping[str, StructType]
+    shapes: DataFrame,
+    names: DataFrame,
+    table_rows: Mapping[str, int],
+    live: Mapping[str, StructType],
+    memory: KeyMemory,
 ) -> DataFrame:
-    """Per table, the keys that are frequent or bear the name of a live column, with their type evidence."""
+    """Per table, the keys that are frequent or feed a live column, with their type evidence."""
     sizes = small_frame(shapes.sparkSession, table_rows.items(), "table_name string, table_rows bigint")
     is_frequent = F.col("key_rows") * 100 >= F.col("table_rows") * NEW_COLUMN_PERCENT
     has_live_column = any_of(
         (F.col("table_name") == table) & F.col("column_name").isin(list(column_types(schema)))
         for table, schema in live.items()
     )
+    is_merged = any_of(
+        (F.col("table_name") == table) & F.col("field_key").isin([key for keys in columns.values() for key in keys])
+        for table, columns in memory.merged.items()
+    )
     return (
         shapes.select("table_name", "n", F.inline("fields"))
         .groupBy("table_name", "field_key")
         .agg(F.sum("n").alias("key_rows"), F.bit_or("evidence").alias("evidence"))
         .join(names, "field_key")
         .join(F.broadcast(sizes), "table_name")
-        .where(is_frequent | has_live_column)
+        .where(is_frequent | has_live_column | is_merged)
         .withColumn("inferred_type", inferred_type(F.col("field_key"), F.col("evidence")))
     )
 
 
-def _design_table(table: str, stored: Mapping[str, str], feeds: Mapping[str, Row]) -> TableDesign:
+def _design_table(
+    table: str, stored: Mapping[str, str], merged: Mapping[str, Sequence[str]], keys: Sequence[Row]
+) -> TableDesign:
     """The stored columns in their order, then the new ones by name."""
+    merged_into = {key: name for name, sources in merged.items() for key in sources}
+    feeds = defaultdict(list)
+    for key in keys:
+        feeds[merged_into.get(key.field_key, key.column_name)].append(key)
+
     columns = []
     for name in [*stored, *sorted(feeds.keys() - stored.keys())]:
-        if feed := feeds.get(name):
-            kind = widened_type(stored[name], feed.evidence) if name in stored else feed.inferred_type
-            columns.append(ColumnDesign(name, kind, (feed.field_key,)))
-        else:
-            columns.append(ColumnDesign(name, stored[name], ()))
+        evidence = reduce(or_, (key.evidence for key in feeds[name]), 0)
+        kind = widened_type(stored[name], evidence) if name in stored else feeds[name][0].inferred_type
+        columns.append(ColumnDesign(name, kind, tuple(merged.get(name) or (key.field_key for key in feeds[name]))))
     return TableDesign(table, tuple(columns))

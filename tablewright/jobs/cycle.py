@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.discovery.proposal import Proposal, describe_proposal
+from tablewright.discovery.proposal import KeyMemory, Proposal
 from tablewright.functions.columns import string_array
-from tablewright.jobs import cycle_log, proposed, staging
+from tablewright.jobs import cycle_log, design_log, proposed, staging
 from tablewright.jobs.proposed import TableLoad
 from tablewright.operators import buffer
 from tablewright.operators.buffer import BUFFERED, DEFAULT_THRESHOLD, PENDING, PROCESSING, REJECTED
 from tablewright.operators.extract import Extraction, Tally, extract
+from tablewright.operators.overflow import overflow_values
 from tablewright.plans.design import TableDesign
 from tablewright.plans.evolution import covering
 from tablewright.plans.presets import LOADS
@@ -57,13 +58,17 @@ class CycleResult:
         return _report(self.snapshot, self.status, loads, Tally(0, 0, None, {}, {}, {}))
 
 
-Planner = Callable[[DataFrame, Mapping[str, StructType]], Proposal]
+Planner = Callable[[DataFrame, Mapping[str, StructType], KeyMemory], Proposal]
 Loader = Callable[[Warehouse, Proposal], CycleResult]
 
 
 def fixed_plan(designs: Sequence[TableDesign]) -> Planner:
     """A planner that uses given designs, widened where the existing tables hold more."""
-    return lambda _, current: Proposal([covering(design, current.get(design.entity)) for design in designs])
+
+    def plan(rows: DataFrame, current: Mapping[str, StructType], memory: KeyMemory) -> Proposal:
+        return Proposal([covering(design, current.get(design.entity)) for design in designs])
+
+    return plan
 
 
 BUILT_IN_PLAN = fixed_plan(LOADS)
@@ -80,8 +85,8 @@ def run_cycle(
     """Finish the open cycle or, if at least `threshold` rows are pending, run a new one.
 
     Args:
-        planner: Designs the tables from the claimed rows and the current schemas. Pass
-            `propose_schema` to have them discovered.
+        planner: Designs the tables from the claimed rows, the current schemas and earlier decisions.
+            Pass `propose_schema` or `propose_first_tables` to have them discovered.
         loader: Loads and settles the claimed rows, in place of `load_and_settle`.
         reject_on_failure: What to do when a step raises. If set, a failed design rejects the rows
             this cycle newly claimed and a failed load rejects all that are still processing.
@@ -142,20 +147,21 @@ def load_and_settle(warehouse: Warehouse, proposal: Proposal) -> CycleResult:
     untouched = sorted(current.keys() - {design.entity for design in proposal.designs})
     carried = [covering(TableDesign(entity, ()), current[entity]) for entity in untouched]
     proposed.backfill(change, [*proposal.designs, *carried])
-    if proposal.is_discovered:
-        change.replace(layout.SCHEMA_PROPOSAL, describe_proposal(change.spark, proposal.designs, current).coalesce(1))
 
     claimed = proposal.assign(staging.rows_to_parse(change, PROCESSING))
     with extract(claimed, proposal.designs).stashed() as (extraction, tally):
         load = partial(proposed.load_new_rows, change, extraction.accepted(), tally)
-        *loads, _, _ = in_parallel(
-            change.spark,
-            [
-                *(partial(load, target) for target in extraction.targets),
-                partial(_settle, change, extraction),
-                partial(cycle_log.record, change, layout.CYCLE_VERDICTS, extraction.verdicts()),
-            ],
-        )
+        writes = [
+            *(partial(load, target) for target in extraction.targets),
+            partial(_settle, change, extraction),
+            partial(cycle_log.record, change, layout.CYCLE_VERDICTS, extraction.verdicts()),
+        ]
+        if proposal.is_discovered:
+            writes.append(lambda: change.extend(layout.CYCLE_DESIGNS, design_log.remember(change, proposal, current)))
+        if proposal.rare_fields is not None:
+            overflow = overflow_values(claimed, proposal.designs, proposal.rare_fields)
+            writes.append(partial(proposed.append_new, change, layout.OVERFLOW_VALUES, overflow, tally))
+        loads = in_parallel(change.spark, writes)[: len(extraction.targets)]
     cycle_log.record(change, layout.CYCLE_REPORTS, _report(change, COMPLETE, loads, tally).coalesce(1))
     cycle_log.mark_closed(change)
     snapshot = change.commit("finish_cycle", cycle_id=cycle_id, claimed=tally.rows, accepted=tally.accepted_rows)
@@ -171,7 +177,8 @@ def _open_cycle(change: Change) -> None:
 
 
 def _plan(snapshot: Snapshot, planner: Planner) -> Proposal:
-    return planner(staging.rows_to_parse(snapshot, PROCESSING), proposed.current_schemas(snapshot))
+    claimed = staging.rows_to_parse(snapshot, PROCESSING)
+    return planner(claimed, proposed.current_schemas(snapshot), design_log.recall(snapshot))
 
 
 def _settle(change: Change, extraction: Extraction) -> None:

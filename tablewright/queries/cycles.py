@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.discovery.bootstrap import propose_first_tables
 from tablewright.discovery.proposal import propose_schema
 from tablewright.functions.columns import count_filled
 from tablewright.jobs import cycle, upkeep
 from tablewright.jobs.batches import run_batches
 from tablewright.jobs.cycle_log import claimed_rows
+from tablewright.jobs.design_log import field_values
 from tablewright.operators.buffer import gate, sample
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.reconcile import load_outcomes
@@ -80,6 +82,12 @@ def cycle_run_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cycle_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Design and load first tables from the buffer alone, with aliases merged, and return every value stored."""
+    warehouse = Dataset(spark, data_dir).trial_warehouse(live=False)
+    return field_values(cycle.run_cycle(warehouse, propose_first_tables, threshold=0, reject_on_failure=False).snapshot)
+
+
 def cycle_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the cycle that left rows processing, and tell what happened to each of them."""
     result = cycle.resume_cycle(Dataset(spark, data_dir).trial_warehouse())
