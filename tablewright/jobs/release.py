@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.discovery.proposal import describe_proposal, propose_schema
-from tablewright.jobs import cycle_log, proposed, staging
+from tablewright.discovery.proposal import propose_schema
+from tablewright.jobs import cycle_log, design_log, proposed, staging
 from tablewright.jobs.cycle import BUILT_IN_PLAN, Planner, run_cycle
 from tablewright.jobs.ingest import ingest_notified
-from tablewright.jobs.proposed import TableLoad
+from tablewright.jobs.proposed import TableLoad, UnsafeRelease
 from tablewright.operators import review
 from tablewright.operators.buffer import DEFAULT_THRESHOLD, WAITING, without_status
 from tablewright.operators.extract import Target, extract, extract_routed
 from tablewright.operators.migrate import next_version
 from tablewright.plans.design import TableDesign
 from tablewright.runtime import in_parallel, small_frame, union_all
-from tablewright.sources.layout import LIVE_PREFIX, PROPOSED_PREFIX, RELEASE_SUMMARIES, SCHEMA_PROPOSAL
+from tablewright.sources.layout import LIVE_PREFIX, PROPOSAL_REVIEW, PROPOSED_PREFIX, RELEASE_SUMMARIES, SCHEMA_PROPOSAL
+from tablewright.sources.object_stores import ObjectSource
 from tablewright.sources.warehouse import Change, Snapshot, Warehouse
 
+_REVIEWED = "reviewed_tables"
 _TABLE_SIZES = "table_name string, row_count bigint, column_count int"
 _LIVE_SIZES = "table_name string, entity string, row_count bigint, total_rows bigint, live_state string"
 
@@ -47,20 +50,44 @@ def propose_tables(warehouse: Warehouse) -> DataFrame:
     """Discover a design from the waiting rows, store it and create its tables without rows."""
     change = warehouse.begin()
     current = proposed.current_schemas(change)
-    designs = propose_schema(staging.rows_to_parse(change, *WAITING), current).designs
-    change.replace(SCHEMA_PROPOSAL, describe_proposal(change.spark, designs, current).coalesce(1))
-    proposed.create_empty_tables(change, designs)
-    return change.commit("propose_tables", tables=[design.entity for design in designs]).read(SCHEMA_PROPOSAL)
+    proposal = propose_schema(staging.rows_to_parse(change, *WAITING), current, design_log.recall(change))
+    design_log.remember(change, proposal, current)
+    proposed.create_empty_tables(change, proposal.designs)
+    return change.commit("propose_tables", tables=[design.entity for design in proposal.designs]).read(SCHEMA_PROPOSAL)
+
+
+def review_proposal(warehouse: Warehouse) -> DataFrame:
+    """Compare the stored proposed tables with the live ones, and tell what `promote` would lose.
+
+    The review is kept as `proposal_review`; no other table changes. With nothing proposed it is empty.
+    """
+    change = warehouse.begin()
+    drafts = change.with_prefix(PROPOSED_PREFIX)
+    live = change.with_prefix(LIVE_PREFIX) if drafts else {}
+    earlier = {entity: proposed.earlier_rows(change, entity) for entity in live | drafts}
+    tables = list({*live.values(), *drafts.values(), *(table for found in earlier.values() for table in found)})
+    counts = in_parallel(change.spark, [partial(review.count_values, change.read(table)) for table in tables])
+    census = dict(zip(tables, counts))
+    compared = review.compare_stored(
+        change.spark,
+        live={entity: census[table] for entity, table in live.items()},
+        proposed={entity: census[table] for entity, table in drafts.items()},
+        earlier={entity: [census[table] for table in found] for entity, found in earlier.items()},
+    )
+    change.replace(PROPOSAL_REVIEW, compared.coalesce(1))
+    change.notes[_REVIEWED] = _fingerprint(change)
+    return change.commit("review_proposal", tables=list(drafts)).read(PROPOSAL_REVIEW)
 
 
 def review_release(warehouse: Warehouse, designs: Sequence[TableDesign]) -> DataFrame:
     """Summarise what `merge_release` would do, and keep the summary under the next cycle's id."""
     change = warehouse.begin()
-    cycle_id, live = cycle_log.next_cycle_id(change), change.with_prefix(LIVE_PREFIX)
-    judged = extract(staging.rows_to_parse(change, *WAITING), [design.deciding_part() for design in designs])
-    tally, sizes = in_parallel(change.spark, [judged.tally, partial(change.count_all, live.values())])
-    schemas = {entity: table.schema for entity, table in live.items()}
-    summary = review.summarize_release(change.spark, schemas, dict(zip(live, sizes)), designs, tally)
+    cycle_id, lost = cycle_log.next_cycle_id(change), _left_behind(change, designs)
+    tally = extract(staging.rows_to_parse(change, *WAITING), [design.deciding_part() for design in designs]).tally()
+    sizes = {design.entity: sum(change.count_all(proposed.earlier_rows(change, design.entity))) for design in designs}
+    replaced = {entity: change.tables[PROPOSED_PREFIX + entity] for entity in lost} | change.with_prefix(LIVE_PREFIX)
+    schemas = {entity: table.schema for entity, table in replaced.items()}
+    summary = review.summarize_release(change.spark, schemas, sizes, lost, designs, tally)
 
     summaries = cycle_log.with_cycle_id(summary, cycle_id)
     if RELEASE_SUMMARIES in change.tables:
@@ -71,11 +98,11 @@ def review_release(warehouse: Warehouse, designs: Sequence[TableDesign]) -> Data
 
 def document_release(snapshot: Snapshot, designs: Sequence[TableDesign]) -> DataFrame:
     """The data dictionary of the tables that `merge_release` would publish. Nothing is changed."""
-    live = snapshot.read_all(LIVE_PREFIX)
     with extract_routed(staging.rows_to_parse(snapshot, *WAITING), designs).stashed() as (extraction, tally):
 
         def document(target: Target) -> DataFrame:
-            table = next_version(live.get(target.entity), extraction.rows(target), target.design, tally.id_range)
+            earlier = [snapshot.read(rows) for rows in proposed.earlier_rows(snapshot, target.entity)]
+            table = next_version(earlier, extraction.rows(target), target.design, tally.id_range)
             return review.document_columns(table, target.design)
 
         return union_all(in_parallel(snapshot.spark, [partial(document, target) for target in extraction.targets]))
@@ -88,28 +115,36 @@ def backfill_tables(warehouse: Warehouse, designs: Sequence[TableDesign]) -> Sna
     return change.commit("backfill_tables", tables=[design.entity for design in designs])
 
 
-def promote(warehouse: Warehouse) -> list[str]:
+def promote(warehouse: Warehouse, *, reviewed: bool = False) -> list[str]:
     """Make the proposed set the whole live set, and return the promoted entities.
 
     Live tables without a proposal disappear, and so do scratch tables. With nothing proposed,
     nothing changes. No data moves, and readers see either the old set or the new one.
+    With `reviewed`, the tables must be exactly those that `review_proposal` last saw.
     """
     change = warehouse.begin()
+    if reviewed and change.notes.get(_REVIEWED) != _fingerprint(change):
+        raise UnsafeRelease("the tables have changed since they were last reviewed")
     entities = proposed.make_live(change)
     if entities:
         change.commit("promote", tables=entities)
     return entities
 
 
-def merge_release(warehouse: Warehouse, designs: Sequence[TableDesign]) -> list[TableLoad]:
+def merge_release(
+    warehouse: Warehouse, designs: Sequence[TableDesign], *, discard_unpublished: bool = False
+) -> list[TableLoad]:
     """Carry out an approved design: backfill, load, make its tables the live set, clean the buffer.
 
     Each table decides for itself, so a row with a bad integer for one table can still land in
-    another. Rows that land nowhere stay in the buffer as they are.
+    another. Rows that land nowhere stay in the buffer as they are. If the design lacks a table into
+    which cycles have loaded rows, the release is refused unless `discard_unpublished` is set.
     """
-    start = warehouse.snapshot()
-    release, cleanup = Change(start), Change(start)
-    for entity in start.with_prefix(PROPOSED_PREFIX).keys() - {design.entity for design in designs}:
+    release = warehouse.begin()
+    start, lost = release.base, _left_behind(release, designs)
+    if any(lost.values()) and not discard_unpublished:
+        raise UnsafeRelease(f"the design has no table for these unpublished rows: {lost}")
+    for entity in lost:
         del release.tables[PROPOSED_PREFIX + entity]
     proposed.backfill(release, designs)
 
@@ -121,18 +156,19 @@ def merge_release(warehouse: Warehouse, designs: Sequence[TableDesign]) -> list[
         ]
         others = without_status(staging.read_backlog(start), *WAITING)
         unplaced = extraction.kept_nowhere().frame.select(*others.columns)
-        writes.append(partial(staging.replace_backlog, cleanup, others.unionByName(unplaced)))
-        loads = in_parallel(warehouse.spark, writes)[: len(designs)]
+        writes.append(partial(staging.write_backlog, release, others.unionByName(unplaced)))
+        *written, backlog = in_parallel(warehouse.spark, writes)
 
-    release.commit("merge_release", tables=proposed.make_live(release), quarantined_rows=tally.failed)
+    cleanup = Change(release.commit("merge_release", tables=proposed.make_live(release), quarantined_rows=tally.failed))
+    staging.use_backlog(cleanup, backlog)
     cleanup.commit("clean_buffer")
-    return loads
+    return written[: len(designs)]
 
 
 def release_uploads(
     warehouse: Warehouse,
     envelopes: DataFrame,
-    objects: DataFrame,
+    objects: ObjectSource,
     planner: Planner = BUILT_IN_PLAN,
     threshold: int = DEFAULT_THRESHOLD,
 ) -> list[str]:
@@ -143,3 +179,16 @@ def release_uploads(
     ingest_notified(warehouse, envelopes, objects)
     run_cycle(warehouse, planner, threshold=threshold, reject_on_failure=False)
     return promote(warehouse)
+
+
+def _left_behind(snapshot: Snapshot, designs: Sequence[TableDesign]) -> dict[str, int]:
+    """The number of unpublished rows of each proposed table that the designs lack."""
+    undesigned = snapshot.with_prefix(PROPOSED_PREFIX).keys() - {design.entity for design in designs}
+    return {entity: proposed.unpublished_rows(snapshot, entity) for entity in sorted(undesigned)}
+
+
+def _fingerprint(snapshot: Snapshot) -> str:
+    """Folders never change, so their names stand for the content of the live and the proposed set."""
+    sets = (snapshot.with_prefix(prefix) for prefix in (LIVE_PREFIX, PROPOSED_PREFIX))
+    described = [[(entity, table.schema.json(), table.parts) for entity, table in tables.items()] for tables in sets]
+    return hashlib.sha256(repr(described).encode()).hexdigest()
