@@ -6,31 +6,40 @@ it is now and hold none of the live rows.
 
 from __future__ import annotations
 
+import json
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tablewright.discovery.proposal import propose_schema
+from tablewright.discovery.stems import with_stem
+from tablewright.functions import tokens
 from tablewright.functions.columns import quoted
-from tablewright.jobs import staging
-from tablewright.operators.buffer import MODELLED
+from tablewright.jobs import design_log, proposed, staging
+from tablewright.operators.buffer import MODELLED, WAITING
 from tablewright.operators.extract import Extraction, Tally, Target, extract_routed
-from tablewright.operators.fields import describe_fields
-from tablewright.plans.design import TableDesign
+from tablewright.operators.fields import describe_fields, is_record, with_members
+from tablewright.plans.design import MAX_DESIGN_COLUMNS, TableDesign
+from tablewright.plans.model_sql import RECORDS_VIEW, model_sql
 from tablewright.plans.presets import MODELS
-from tablewright.runtime import in_even_files, in_parallel, small_frame, spread
-from tablewright.sources.layout import BUFFER, MODEL_PREFIX, PROPOSED_PREFIX, QUARANTINE_PREFIX
-from tablewright.sources.warehouse import Change, Warehouse
+from tablewright.runtime import collect_bounded, in_even_files, in_parallel, small_frame, spread
+from tablewright.sources.layout import BUFFER, MODEL_PREFIX, PROPOSED_PREFIX, QUARANTINE_PREFIX, SQL_MODELS
+from tablewright.sources.warehouse import Change, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 FIELDS_VIEW = "staging_fields"
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
+_STORED = "entity string, sql string, schema string"
 _REPORT = """model string, matched_rows bigint, bad_rows bigint, rows_written bigint, column_count int,
     strict_status string, error string"""
 
@@ -53,10 +62,7 @@ def rebuild_models(
     names each model after the proposed table it stands for; `strict_status` is what a build that
     tolerates no bad row would say.
     """
-    if unknown := set(select) - {model.entity for model in models}:
-        raise ValueError(f"there are no models for {sorted(unknown)}")
-    chosen = [model for model in models if not select or model.entity in select]
-    change = warehouse.begin()
+    change, chosen = warehouse.begin(), _selected(models, select)
     with extract_routed(staging.rows_to_parse(change, *MODELLED), chosen).stashed() as (extraction, tally):
         builds = [partial(_build, change, extraction, tally, target) for target in extraction.targets]
         report = in_parallel(warehouse.spark, builds)
@@ -69,18 +75,79 @@ def run_sql_model(warehouse: Warehouse, name: str, sql: str) -> SqlResult:
 
     The query sees the warehouse's tables by name, and the buffer's fields as `staging_fields`
     (`id`, `object_name`, `status`, `field_key`, `json_type`, `text_value`, `scalar_text`, `json_value`).
+    `staging_records` has the `id`, `object_name` and `stem` of each waiting record, and its filled values
+    by key in the maps `texts` and `jsons`.
     """
-    change, table = warehouse.begin(), MODEL_PREFIX + name
-    buffer = staging.read_buffer(change)
-    views = {view: change.read(view) for view in change.tables if view.lower() in sql.lower()}
-    views |= {BUFFER: buffer, FIELDS_VIEW: describe_fields(spread(buffer, "id"), "id", "object_name", "status")}
+    change = warehouse.begin()
+    tables = {view: change.read(view) for view in change.tables if view.lower() in sql.lower()}
+    result = _build_sql(change, name, sql, tables | _buffer_views(change, sql))
+    if result.error is None:
+        change.commit("run_sql_model", table=result.table, rows=result.row_count)
+    return result
+
+
+def write_discovered_models(warehouse: Warehouse) -> DataFrame:
+    """Discover tables for the waiting rows, and store in `sql_models` a query over the buffer for each."""
+    change = warehouse.begin()
+    waiting = staging.rows_to_parse(change, *WAITING)
+    proposal = propose_schema(waiting, proposed.current_schemas(change), design_log.recall(change))
+    stems = defaultdict(list)
+    for row in collect_bounded(proposal.stem_tables, MAX_DESIGN_COLUMNS, "stems to name in the models"):
+        stems[row.table_name].append(row.stem)
+    models = [(d.entity, model_sql(d, stems[d.entity]), d.schema.json()) for d in proposal.designs]
+    change.replace(SQL_MODELS, small_frame(change.spark, models, _STORED).coalesce(1))
+    return change.commit("write_discovered_models", models=[entity for entity, *_ in models]).read(SQL_MODELS)
+
+
+def rebuild_stored_models(warehouse: Warehouse, select: Collection[str] = ()) -> list[SqlResult]:
+    """Rebuild all of `sql_models`, or the `select`ed entities. One that fails keeps its earlier table."""
+    change = warehouse.begin()
+    models = _selected(collect_bounded(change.read(SQL_MODELS), MAX_DESIGN_COLUMNS, "models"), select)
+    views = _buffer_views(change, " ".join(model.sql for model in models))
+    builds = [
+        partial(_build_sql, change, model.entity, model.sql, views, StructType.fromJson(json.loads(model.schema)))
+        for model in models
+    ]
+    results = in_parallel(change.spark, builds)
+    change.commit("rebuild_stored_models", models=[astuple(result) for result in results])
+    return results
+
+
+def _selected(models: Sequence, select: Collection[str]) -> list:
+    if unknown := set(select) - {model.entity for model in models}:
+        raise ValueError(f"there are no models for {sorted(unknown)}")
+    return [model for model in models if not select or model.entity in select]
+
+
+def _buffer_views(snapshot: Snapshot, sql: str) -> dict[str, DataFrame]:
+    """The buffer, and those views of it that the SQL text names."""
+    views = {BUFFER: staging.read_buffer(snapshot)}
+    if FIELDS_VIEW in sql.lower():
+        views[FIELDS_VIEW] = describe_fields(spread(views[BUFFER], "id"), "id", "object_name", "status")
+    if RECORDS_VIEW in sql.lower():
+        # The stem comes before the parse, so a model parses only the records that it selects.
+        parsed = with_members(with_stem(staging.rows_to_parse(snapshot, *WAITING)))
+        filled = F.map_filter("members", lambda _, token: tokens.is_filled(token))
+        views[RECORDS_VIEW] = parsed.where(is_record(F.map_keys("members"))).select(
+            "id",
+            "object_name",
+            "stem",
+            F.transform_values(filled, lambda _, token: tokens.to_text(token)).alias("texts"),
+            F.transform_values(filled, lambda _, token: tokens.to_json(token)).alias("jsons"),
+        )
+    return views
+
+
+def _build_sql(
+    change: Change, name: str, sql: str, views: Mapping[str, DataFrame], schema: StructType | None = None
+) -> SqlResult:
+    table = MODEL_PREFIX + name
     try:
-        row_count = change.count_rows(change.replace(table, _query(warehouse.spark, sql, views)))
+        rows = _query(change.spark, sql, views)
+        return SqlResult(table, change.count_rows(change.replace(table, rows.to(schema) if schema else rows)))
     except _SPARK_ERRORS as error:
         log.error("could not build %s: %s", table, error)
         return SqlResult(table, error=str(error))
-    change.commit("run_sql_model", table=table, rows=row_count)
-    return SqlResult(table, row_count)
 
 
 def _build(change: Change, extraction: Extraction, tally: Tally, target: Target) -> tuple:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs import load
-from tablewright.jobs.models import rebuild_models, run_sql_model
+from tablewright.jobs.models import rebuild_models, rebuild_stored_models, run_sql_model, write_discovered_models
 from tablewright.operators.migrate import to_cells
+from tablewright.operators.review import describe_schemas
 from tablewright.plans import presets
-from tablewright.plans.design import TableDesign
+from tablewright.plans.design import LINEAGE, TableDesign
 from tablewright.runtime import union_all
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.layout import MODEL_PREFIX, PROPOSED_PREFIX
@@ -138,6 +139,21 @@ def models_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_models(Dataset(spark, data_dir).trial_warehouse(live=False)).drop("error")
 
 
+def models_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a SQL model for every discovered table, build each from its stored text, and return the cells built."""
+    warehouse = Dataset(spark, data_dir).trial_warehouse()
+    write_discovered_models(warehouse)
+    if errors := [result.error for result in rebuild_stored_models(warehouse) if result.error]:
+        raise ValueError(errors[0])
+    built = {PROPOSED_PREFIX + entity: table for entity, table in warehouse.snapshot().read_all(MODEL_PREFIX).items()}
+    types = describe_schemas(spark, {model: table.schema for model, table in built.items()})
+    return (
+        union_all(to_cells(table, model) for model, table in built.items())
+        .join(F.broadcast(types.withColumnRenamed("table_name", "entity")), ["entity", "column_name"])
+        .select(F.col("entity").alias("model"), *LINEAGE, "column_name", "column_type", "text_value", "json_value")
+    )
+
+
 def sql_model(spark: SparkSession, data_dir: str, sql: str = CUSTOMER_ACTIVITY_SQL) -> DataFrame:
     """Store the result of a SQL query; by default, each user's orders, spend and rating."""
     warehouse = Dataset(spark, data_dir).trial_warehouse()

@@ -1,6 +1,7 @@
 from collections import Counter
 
 from tests.brute_force import designs as d
+from tests.brute_force import entities, profiling
 from tests.brute_force import values as v
 from tests.brute_force.releases import proposal
 
@@ -64,6 +65,24 @@ def cycle_run_discovered(tables):
         yield table, len(columns), len(d.live_rows(tables, table)), len(new), len(rows) - len(new), cells, rejected
 
 
+def cycle_bootstrap(tables):
+    merges = {(pair[0], frozenset(pair[1:3])) for pair in entities.alias_discover(tables, small_stems=True) if pair[-1]}
+    for entity, rows in entities.entity_records(tables, small_stems=True).items():
+        aliased = {key for merged_in, keys in merges if merged_in == entity for key in keys}
+        groups = profiling.linked_groups(aliased, lambda a, b: (entity, frozenset((a, b))) in merges)
+        first_key = {key: min(keys) for keys in groups for key in keys}
+        cells = {
+            (first_key.get(key, key), row.id): value
+            for row in (rows if entity is not None else [])
+            for key, value in sorted(v.members(row).items())
+            if v.text(value)
+        }
+        for field, found in v.group(cells, lambda cell: cell[0]).items():
+            has_column = len(found) * 100 >= len(rows)
+            kind = profiling.column_type(field, [cells[cell] for cell in found]) if has_column else "overflow"
+            yield from ((entity, cell[1], field, kind, *d.stored_value(cells[cell], kind)) for cell in found)
+
+
 def cycle_resume(tables):
     copies = Counter((row["source_id"], e) for e in d.ENTITIES for row in d.live_rows(tables, e))
     for row in v.with_status(tables, "processing"):

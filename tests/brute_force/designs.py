@@ -114,3 +114,10 @@ def as_cells(entity, columns, rows):
             if cell is not None:
                 value = (None, cell) if spec_type(column) == "json" else (str(cell), None)
                 yield entity, *lineage, column.column_name, *value
+
+
+def stored_value(value, kind):
+    """A filled value as (text, JSON) after a trip through a column of a given type."""
+    if isinstance(value, (list, dict)):
+        return None, v.compact(value)
+    return str(int(value)) if kind in ("integer", "bigint") else v.text(value), None

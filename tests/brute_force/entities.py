@@ -4,7 +4,7 @@ from itertools import combinations
 
 from tests.brute_force import designs as d
 from tests.brute_force import values as v
-from tests.brute_force.profiling import linked_groups, value_classes
+from tests.brute_force.profiling import column_type, linked_groups, value_classes
 
 
 def stem_of(row):
@@ -23,19 +23,19 @@ def _overlap(a, b):
 
 
 @cache
-def _entities(tables):
+def _entities(tables, small_stems=False):
     """By entity, the core keys of each of its stems."""
-    sizes, cores = {}, {}
+    sizes, cores, total = {}, {}, len(v.records(tables))
     for stem, key, key_rows, stem_rows, _ in stem_profile(tables):
-        if stem_rows >= 10:
+        if stem_rows >= 10 or (small_stems and 10 * stem_rows >= total):
             sizes[stem] = stem_rows
             cores.setdefault(stem, set()).update([key] if 4 * key_rows >= stem_rows else [])
     groups = linked_groups(cores, lambda a, b: _overlap(cores[a], cores[b]))
     return {v.most_common({s: sizes[s] for s in stems}): {s: cores[s] for s in stems} for stems in groups}
 
 
-def entity_records(tables):
-    entity_of = {stem: entity for entity, stems in _entities(tables).items() for stem in stems}
+def entity_records(tables, small_stems=False):
+    entity_of = {stem: entity for entity, stems in _entities(tables, small_stems).items() for stem in stems}
     return v.group(v.records(tables), lambda row: entity_of.get(stem_of(row)))
 
 
@@ -43,20 +43,20 @@ def entity_discover(tables):
     return [(row.id, stem_of(row), entity) for entity, rows in entity_records(tables).items() for row in rows]
 
 
-def entity_match_live(tables):
-    records = entity_records(tables)
+def entity_match_live(tables, live=None):
+    records, live = entity_records(tables), live or {table: d.live_columns(table) for table in d.ENTITIES}
     for entity, stems in _entities(tables).items():
-        keys, columns = set().union(*stems.values()), {table: set(d.live_columns(table)) for table in d.ENTITIES}
+        keys, columns = set().union(*stems.values()), {table: set(names) for table, names in live.items()}
         fits = {table: len(keys & names) for table, names in columns.items() if _overlap(keys, names)}
         table = v.most_common(fits) if fits else f"new_{entity}"
         yield entity, table, bool(fits), fits.get(table, 0), len(stems), len(records[entity])
 
 
-def alias_discover(tables):
+def alias_discover(tables, small_stems=False):
     def words(key):
         return set(re.findall("[a-z0-9]+", v.ascii_lower(key)))
 
-    for entity, rows in entity_records(tables).items():
+    for entity, rows in entity_records(tables, small_stems).items():
         common = {k: value_classes(found) for k, found in v.values_by_key(rows).items() if len(found) * 20 >= len(rows)}
         main = {key: v.most_common(classes) for key, classes in common.items() if classes and entity is not None}
         for a, b in combinations(sorted(main), 2):
@@ -67,6 +67,33 @@ def alias_discover(tables):
                 yield entity, a, b, main[a], both, either / len(rows), merge
 
 
+def child_tables_discovered(tables):
+    def member(path, key):
+        return path + "." + key.replace("\\", "\\\\").replace(".", "\\.").replace("[", "\\[")
+
+    def scalars(value, path, table_path, positions):
+        if isinstance(value, list):
+            for n, item in enumerate(value, 1):
+                yield from scalars(item, path + "[]", path + "[]", [*positions, str(n)])
+        elif isinstance(value, dict):
+            for key, item in value.items():
+                yield from scalars(item, member(path, key), table_path, positions)
+        elif v.text(value):
+            yield table_path, ".".join(positions), path, value
+
+    found = [
+        (entity, row.id, *scalar)
+        for entity, rows in entity_records(tables).items()
+        for row in rows
+        for key, value in v.members(row).items()
+        if entity is not None and isinstance(value, (list, dict))
+        for scalar in scalars(value, member("$", key), member("$", key), [])
+    ]
+    for column in v.group(found, lambda cell: (cell[0], cell[4])).values():
+        kind = column_type("", [cell[5] for cell in column])
+        yield from ((*cell[:5], kind, d.stored_value(cell[5], kind)[0]) for cell in column)
+
+
 def labels(tables):
     """(label, is_test) by id, for the ids that have exactly one entity."""
     agreed = {}

@@ -3,6 +3,7 @@ from statistics import fmean
 
 from tests.brute_force import designs as d
 from tests.brute_force import values as v
+from tests.brute_force.releases import proposal
 
 
 def load_orders(tables):
@@ -123,3 +124,12 @@ def sql_model(tables):
         ratings = [row.rating for row in feedback[email] if row.rating is not None]
         spend, rating = sum(prices) if prices else None, fmean(ratings) if ratings else None
         yield email, len(orders[email]), spend, rating, pending[email]
+
+
+def models_discovered(tables):
+    for table, (rows, columns) in proposal(tables).items():
+        for row, (name, kind, _, key) in ((row, column) for row in rows for column in columns):
+            if text := v.key_text(row, key):
+                text = str(int(text)) if kind in ("integer", "bigint") else text
+                value = (None, v.key_json(row, key)) if kind == "json" else (text, None)
+                yield f"dev_{table}", row.id, row.object_name, name, kind, *value

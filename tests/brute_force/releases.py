@@ -14,21 +14,22 @@ def live_table_state(tables):
     return [(f"prod_{entity}", entity, size, sum(sizes.values()), state) for entity, size in sizes.items()]
 
 
-def proposal(tables):
+def proposal(tables, live_types=None, key_of=None):
     """By table: its records, and its columns as (name, type, origin, source key)."""
-    key_of = {name: key for key, name, _ in profiling.column_naming(tables)}
-    found, by_table = entities.entity_records(tables), {entity: [] for entity in d.ENTITIES}
-    for entity, table, *_ in entities.entity_match_live(tables):
+    live_types = live_types or _live_types()
+    key_of = key_of or {name: key for key, name, _ in profiling.column_naming(tables)}
+    found, by_table = entities.entity_records(tables), {table: [] for table in live_types}
+    for entity, table, *_ in entities.entity_match_live(tables, live_types):
         by_table.setdefault(table, []).extend(found[entity])
     proposed = {}
     for table, rows in by_table.items():
-        values, live = v.values_by_key(rows), d.live_columns(table) if table in d.ENTITIES else []
+        values, live = v.values_by_key(rows), live_types.get(table, {})
         columns = [(*column, "lineage", None) for column in LINEAGE]
-        for name in live:
-            kind, texts = d.live_type(name), [v.text(value) for value in values.get(key_of.get(name), [])]
-            if kind == "integer" and any(map(v.is_bad, texts)):
+        for name, kind in live.items():
+            texts = [v.text(value) for value in values.get(key_of.get(name), [])]
+            if kind in ("integer", "bigint") and any(map(v.is_bad, texts)):
                 kind = "text" if any(v.is_bad(text, 64) for text in texts) else "bigint"
-            columns.append((name, kind, "live", key_of.get(name)))
+            columns.append((name, kind, "live", key_of[name] if texts else None))
         for name, key in sorted(key_of.items()):
             if name not in live and key in values and len(values[key]) * 100 >= len(rows):
                 columns.append((name, profiling.column_type(key, values[key]), "new", key))
@@ -36,6 +37,52 @@ def proposal(tables):
     return proposed
 
 
+class OnlyStatus:
+    """A dataset's buffer rows of one status."""
+
+    def __init__(self, tables, status):
+        self.rows = v.with_status(tables, status)
+
+    def __getitem__(self, _):
+        return self.rows
+
+
+def after_cycle(stored, proposed):
+    """By table, its rows as dicts once the records of a proposal are added to the stored ones."""
+    tables = {}
+    for table, (records, columns) in proposed.items():
+        known = {row["source_id"] for row in stored.get(table, [])}
+        tables[table] = stored.get(table, []) + [
+            {name: v.key_text(row, key) or None for name, _, _, key in columns}
+            | {"source_id": row.id, "source_object": row.object_name}
+            for row in records
+            if row.id not in known
+        ]
+    return tables
+
+
+def count_filled(rows, name):
+    return sum(row.get(name) is not None for row in rows)
+
+
+def proposal_review(tables):
+    accepted = [row for row in v.with_status(tables, "processing") if d.reason(row) == "ok"]
+    first = {}
+    for entity, types in _live_types().items():
+        known, names = d.live_ids(tables, entity), [*dict(LINEAGE), *types]
+        loaded = [dict(zip(names, row)) for row in d.load(accepted, entity) if row[0] not in known]
+        first[entity] = d.live_rows(tables, entity) + loaded
+    proposed = proposal(OnlyStatus(tables, "pending"))
+    for table, rows in after_cycle(first, proposed).items():
+        live, new = d.live_rows(tables, table), {name: kind for name, kind, *_ in proposed[table][1]}
+        old = dict(LINEAGE) | _live_types()[table] if table in d.ENTITIES else {}
+        status = "NEW" if not old else "UNCHANGED" if old == new else "MODIFIED"
+        for name, kind in new.items():
+            change = "added" if name not in old else "same" if old[name] == kind else "retyped"
+            values = (count_filled(side, name) for side in (live, rows, rows))
+            yield table, name, old.get(name), kind, change, status, len(live), len(rows), len(rows), *values
+
+
 def schema_propose(tables):
     for table, (_, columns) in proposal(tables).items():
         yield from ((table, name, n, kind, origin) for n, (name, kind, origin, _) in enumerate(columns, 1))
