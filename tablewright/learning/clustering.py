@@ -18,8 +18,8 @@ from tablewright.functions.columns import let, null, once
 from tablewright.operators.fields import records_with_keys
 from tablewright.operators.joins import join_lookup
 from tablewright.plans.design import MAX_DESIGN_COLUMNS
-from tablewright.runtime import collect_bounded, materialize, small_frame, stash
-from tablewright.sources.layout import CLUSTER_PROFILES
+from tablewright.runtime import collect_bounded, materialize, small_frame, stashed
+from tablewright.sources.layout import CLUSTER_PROFILES, RECORD_CLUSTERS
 from tablewright.sources.warehouse import Warehouse
 
 Centre = tuple[str, ...]
@@ -28,7 +28,7 @@ MAX_CLUSTERS = 16
 
 _SEED_SHAPES = 400
 _CENTRE_PERCENT = 40
-_MAX_PASSES = 5
+_DRAWS = 2**48
 
 
 @dataclass(frozen=True)
@@ -50,26 +50,47 @@ class Clustering:
 
 
 def cluster_records(warehouse: Warehouse, rows: DataFrame, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
-    """The `cluster_no` of each record among buffer rows. The clusters are described in `cluster_profiles`."""
-    records = stash(records_with_keys(rows).select("id", "keys"))
-    shapes = count_shapes(records)
-    clustering = fit_clusters(shapes, max_clusters)
-
+    """Store and return each record's `cluster_no` as `record_clusters`, and describe them in `cluster_profiles`."""
     change = warehouse.begin()
+    with stashed(records_with_keys(rows).select("id", "keys")) as records:
+        shapes = count_shapes(records)
+        clustering = fit_clusters(shapes, max_clusters)
+        clustered = join_lookup(records, clustering.assign(shapes), ["keys"], weight="n")
+        change.replace(RECORD_CLUSTERS, clustered.select("id", "cluster_no"))
     change.replace(CLUSTER_PROFILES, clustering.describe(warehouse.spark).coalesce(1))
-    change.commit("cluster_records", sizes=clustering.sizes)
-    return join_lookup(records, clustering.assign(shapes), ["keys"], weight="n").select("id", "cluster_no")
+    return change.commit("cluster_records", sizes=clustering.sizes).read(RECORD_CLUSTERS)
 
 
 def fit_clusters(shapes: DataFrame, max_clusters: int = MAX_CLUSTERS) -> Clustering:
-    """Divide materialized, distinct shapes into clusters, given their `keys` and their number of rows `n`."""
-    centres = _seeds(shapes, max_clusters - 1)
-    for passes in range(1, _MAX_PASSES + 1):
-        moved, sizes = _recentre(shapes, centres)
-        if moved == centres or passes == _MAX_PASSES:
+    """Divide materialized, distinct shapes into clusters, given their `keys` and their number of rows `n`.
+
+    Records that share no key with any centre seed new clusters, in place of the smallest one if need be,
+    for as long as that leaves fewer of them.
+    """
+    slots = max_clusters - 1
+    best = _settle(shapes, _seeds(shapes, slots))
+    while unmatched := best.sizes[-1]:
+        centres, sizes = best.centres[:-1], best.sizes[:-1]
+        if len(centres) == slots:
+            if min(sizes, default=unmatched) >= unmatched:
+                break
+            del centres[sizes.index(min(sizes))]
+        strays = best.assign(shapes).where(F.col("cluster_no") == len(sizes))
+        trial = _settle(shapes, centres + _seeds(strays, slots - len(centres)))
+        if trial.sizes[-1] >= unmatched:
             break
-        centres = moved
-    return Clustering([*centres, ()], sizes)
+        best = trial
+    return best
+
+
+def _settle(shapes: DataFrame, centres: list[Centre]) -> Clustering:
+    """Move the centres until they are where they have been before."""
+    visited = [centres]
+    while True:
+        moved, sizes = _recentre(shapes, visited[-1])
+        if moved in visited:
+            return Clustering([*visited[-1], ()], sizes)
+        visited.append(moved)
 
 
 def _assign(shapes: DataFrame, centres: list[Centre]) -> DataFrame:
@@ -89,11 +110,16 @@ def _assign(shapes: DataFrame, centres: list[Centre]) -> DataFrame:
 
 
 def _seeds(shapes: DataFrame, count: int) -> list[Centre]:
-    """Starting centres: from a weighted sample, the shapes that greedily explain the most rows."""
-    draw = (F.pmod(F.xxhash64("keys"), F.lit(1_000_000)) + 1) / F.col("n")
-    sample = shapes.orderBy(draw, "keys").take(_SEED_SHAPES)
+    """Starting centres: from a sample of all shapes, those that greedily explain the most rows.
+
+    This is priority sampling (Duffield, Lund and Thorup, 2007). A drawn shape also stands for the like ones
+    that were not drawn, so an entity counts in full even if no two of its records have the same keys.
+    """
+    priority = (F.col("n").cast("double") * _DRAWS / (F.pmod(F.xxhash64("keys"), F.lit(_DRAWS)) + 1)).alias("priority")
+    sample = shapes.select("keys", "n", priority).orderBy(F.desc("priority"), "keys").take(_SEED_SHAPES + 1)
+    threshold = sample.pop().priority if len(sample) > _SEED_SHAPES else 0
     sets = [frozenset(shape["keys"]) for shape in sample]
-    weights = np.array([shape.n for shape in sample], dtype=np.int64)
+    weights = np.array([max(shape.n, round(threshold)) for shape in sample], dtype=np.int64)
     closeness = np.array([[1000 * len(a & b) // len(a | b) for b in sets] for a in sets], np.int64)
 
     seeds, explained = [], np.zeros_like(weights)

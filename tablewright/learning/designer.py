@@ -2,16 +2,18 @@
 
 Clusters of key sets become tables. Keys that carry the same field become one column: spelling
 variants, aliases, and renamed keys whose values are recognised as a live column's. Arrays become
-child tables. Names come from live tables or file names, and descriptions from what was measured.
-The draft is meant to be read and edited by a person before it is released.
+child tables, and so do large families of sparse keys, such as one key per sensor channel. Every other
+value has a place in its table's overflow column. Names come from live tables or file names, and
+descriptions from what was measured. `loader` stores a draft and loads records into it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.discovery.aliases import alias_pairs
@@ -19,44 +21,82 @@ from tablewright.discovery.proposal import NEW_COLUMN_PERCENT
 from tablewright.discovery.stems import count_typed_shapes, with_stem
 from tablewright.discovery.types import inferred_type, type_evidence
 from tablewright.discovery.values import scalar_values, value_class
-from tablewright.functions import tokens
+from tablewright.functions import documents, tokens
 from tablewright.functions.columns import any_of
 from tablewright.functions.names import column_base, name_words
 from tablewright.learning import drafts
-from tablewright.learning.clustering import fit_clusters
+from tablewright.learning.clustering import Centre, fit_clusters
 from tablewright.learning.matcher import learn_columns
+from tablewright.learning.wording import value_measures
 from tablewright.operators.fields import is_record, with_members
 from tablewright.operators.joins import broadcast_if_small, join_lookup
 from tablewright.plans.design import INTEGER, MAX_DESIGN_COLUMNS, column_types
-from tablewright.runtime import collect_bounded, in_parallel, materialize, small_frame, stashed
+from tablewright.runtime import collect_bounded, in_parallel, materialize, small_frame, stashed, union_all
 
 _MIN_CONFIDENCE = 0.7
 _MAX_TOGETHER_PERCENT = 5
+_MIN_FAMILY_KEYS = 12
+_SPARSE_PERCENT = 50
 _TRAITS = {"value_class": value_class, "evidence": type_evidence, "is_array": tokens.is_array}
 
 
-def draft_schema(rows: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of the tables drafted for the records among buffer rows."""
+@dataclass(frozen=True)
+class Draft:
+    """A learned design.
+
+    Attributes:
+        columns: One row per column, with the schema `drafts.DRAFT`.
+        routes: The usual keys of each cluster, and the table that it goes to.
+        rare_keys: The `table_name`, `overflow_key` and `fill_rate` of each key that goes to an overflow column.
+    """
+
+    columns: DataFrame
+    routes: list[tuple[Centre, str]]
+    rare_keys: DataFrame
+
+    def describe(self) -> DataFrame:
+        """The columns, and each overflow column again for every `overflow_key` that it takes."""
+        overflows = self.columns.where(F.col("role") == drafts.OVERFLOW).drop("fill_rate")
+        taken = self.rare_keys.join(F.broadcast(overflows), "table_name")
+        return self.columns.unionByName(taken.withColumn("source_keys", F.array("overflow_key")), True)
+
+
+def learn_design(rows: DataFrame, live: Mapping[str, DataFrame]) -> Draft:
+    """Draft tables for the records among buffer rows."""
     spark = rows.sparkSession
     records = with_stem(with_members(rows)).where(is_record(F.map_keys("members")))
-    with stashed(records.select("stem", "members")) as parsed:
-        fields = parsed.select(F.explode("members").alias("field_key", "token"))
-        shapes, lookalikes, list_members = in_parallel(
+    with stashed(records.select("id", "stem", "members")) as parsed:
+        fields = parsed.select("id", F.explode("members").alias("field_key", "token"))
+        (shapes, routes), lookalikes, list_members, measures = in_parallel(
             spark,
             [
                 partial(_shapes_by_table, parsed, live),
                 partial(_lookalike_columns, fields, live),
                 partial(_list_members, fields),
+                partial(materialize, _measure_values(fields, "field_key")),
             ],
         )
     sizes = shapes.groupBy("entity").agg(F.sum("n").alias("total"))
-    keys = materialize(_profile(shapes.select("entity", "n", F.inline("fields")), "entity", sizes))
+    families, keys = _split_off_families(_profile(shapes.select("entity", "n", F.inline("fields")), "entity", sizes))
     links = _same_field(shapes, keys, lookalikes, live).join(keys, ["entity", "field_key"])
-    return drafts.describe_draft(spark, _collect(keys.where("is_frequent")), _collect(links), list_members)
+    profiles = (_collect(found.join(measures, "field_key", "left")) for found in (keys.where("is_frequent"), links))
+    findings = drafts.Findings([table for _, table in routes], *profiles, list_members, families)
+
+    columns = small_frame(spark, drafts.draft_columns(findings), drafts.DRAFT)
+    takes_a_key = (F.col("role") == drafts.ELEMENT) | F.col("parent_table").isNull()
+    placed = columns.where(takes_a_key).select(F.coalesce("parent_table", "table_name"), F.explode("source_keys"))
+    rare = keys.join(F.broadcast(placed.toDF("entity", "field_key")), ["entity", "field_key"], "left_anti")
+    rare = rare.select("entity", "field_key", F.col("filled") / F.col("total"))
+    return Draft(columns, routes, rare.toDF("table_name", "overflow_key", "fill_rate"))
 
 
-def _shapes_by_table(parsed: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
-    """The typed shapes of the records, each with the table that its cluster goes to as `entity`."""
+def element_members(element: Column) -> Column:
+    """The members of a list element's token. An element that is no object is its own 'value'."""
+    return F.coalesce(documents.members(tokens.to_json(element)), F.create_map(F.lit("value"), element))
+
+
+def _shapes_by_table(parsed: DataFrame, live: Mapping[str, DataFrame]) -> tuple[DataFrame, list[tuple[Centre, str]]]:
+    """The typed shapes of the records, each with the table that its cluster goes to as `entity`, and those routes."""
     shapes = count_typed_shapes(parsed, **_TRAITS)
     clustering = fit_clusters(materialize(shapes.groupBy("keys").agg(F.sum("n").alias("n"))))
     clustered = materialize(clustering.assign(shapes))
@@ -68,7 +108,27 @@ def _shapes_by_table(parsed: DataFrame, live: Mapping[str, DataFrame]) -> DataFr
     )
     live_columns = {entity: set(column_types(table.schema)) for entity, table in live.items()}
     names = drafts.name_tables(clustering, dict(usual_stems.collect()), live_columns)
-    return clustered.withColumn("entity", F.get(F.lit(names), "cluster_no"))
+    return clustered.withColumn("entity", F.get(F.lit(names), "cluster_no")), list(zip(clustering.centres, names))
+
+
+def _split_off_families(keys: DataFrame) -> tuple[list[Row], DataFrame]:
+    """The profiles of the families whose keys together are common in a table, and of all other keys."""
+    is_sparse = F.col("present") * 100 < F.col("total") * _SPARSE_PERCENT
+    prefix = F.when(is_sparse, F.regexp_substr("field_key", F.lit("^[A-Za-z]+[_.-]")))
+    keys = materialize(keys.withColumn("prefix", prefix))
+    sums = [F.sum(name).alias(name) for name in ("filled", "integers")]
+    families = materialize(
+        keys.dropna(subset="prefix")
+        .groupBy("entity", "prefix", "total")
+        .agg(F.count("*").alias("key_count"), *sums)
+        .where((F.col("key_count") >= _MIN_FAMILY_KEYS) & (F.col("filled") >= F.col("total")))
+    )
+    return _collect(families), keys.join(F.broadcast(families), ["entity", "prefix"], "left_anti")
+
+
+def _measure_values(fields: DataFrame, *key: str) -> DataFrame:
+    token = F.col("token")
+    return fields.where(tokens.is_filled(token)).groupBy(*key).agg(*value_measures(token, F.xxhash64("id", token)))
 
 
 def _lookalike_columns(fields: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,19 +141,22 @@ def _lookalike_columns(fields: DataFrame, live: Mapping[str, DataFrame]) -> Data
 
 
 def _list_members(fields: DataFrame) -> list[Row]:
-    """Profile the frequent members of the elements of each `list_key`. A scalar element is its own 'value'."""
-    element = F.col("element")
-    as_member = F.create_map(F.lit("value"), element)
-    members = F.when(tokens.is_object(element), F.from_json(element, "map<string, string>")).otherwise(as_member)
-    cells = materialize(
-        fields.where(tokens.is_array(F.col("token")))
-        .select(F.col("field_key").alias("list_key"), F.explode(F.from_json("token", "array<string>")).alias("element"))
-        .select("list_key", F.posexplode(members).alias("position", "field_key", "token"))
-        .groupBy("list_key", "field_key", *(trait(F.col("token")).alias(name) for name, trait in _TRAITS.items()))
-        .agg(F.count("*").alias("n"), F.count_if(F.col("position") == 0).alias("elements"))
+    """Profile the frequent members of the elements of each `list_key`."""
+    token, member = F.col("token"), ["list_key", "field_key"]
+    members = (
+        fields.where(tokens.is_array(token))
+        .select("id", "field_key", F.explode(documents.elements(tokens.to_json(token))))
+        .toDF("id", "list_key", "element")
+        .select("id", "list_key", F.posexplode(element_members(F.col("element"))))
+        .toDF("id", "list_key", "position", "field_key", "token")
     )
-    sizes = cells.groupBy("list_key").agg(F.sum("elements").alias("total"))
-    return _collect(_profile(cells, "list_key", sizes.where(F.col("total") > 1)).where("is_frequent"))
+    with stashed(members) as parsed:
+        cells = parsed.groupBy(*member, *(trait(token).alias(name) for name, trait in _TRAITS.items())).agg(
+            F.count("*").alias("n"), F.count_if(F.col("position") == 0).alias("elements")
+        )
+        sizes = cells.groupBy("list_key").agg(F.sum("elements").alias("total"))
+        frequent = _profile(cells, "list_key", sizes.where(F.col("total") > 1)).where("is_frequent")
+        return _collect(frequent.join(_measure_values(parsed, *member), member, "left"))
 
 
 def _profile(cells: DataFrame, owner: str, sizes: DataFrame) -> DataFrame:
@@ -131,9 +194,12 @@ def _same_field(shapes: DataFrame, keys: DataFrame, lookalikes: DataFrame, live:
     aliases = alias_pairs(shapes).where("should_merge").withColumnsRenamed({"key_a": "field_key", "key_b": "other"})
     in_own_table = any_of((F.col("entity") == name) & F.col("other").isin(live[name].columns) for name in live)
     renames = keys.join(lookalikes, "field_key").where(in_own_table)
+    # Two common dates that hardly ever come together are the same date, whatever they are called.
+    common_dates = keys.where((F.col("value_class") == "date") & (F.col("present") * 4 >= F.col("total")))
+    dates = common_dates.join(common_dates.select("entity", F.col("field_key").alias("other")), "entity")
 
     pair = ["entity", "field_key", "other"]
-    candidates = spellings.select(pair).union(aliases.select(pair)).union(renames.select(pair)).distinct()
+    candidates = union_all(found.select(pair) for found in (spellings, aliases, renames, dates)).distinct()
     together = F.sum(F.col("n") * F.array_contains("keys", F.col("other")).cast("int"))
     return (
         shapes.select("entity", "keys", "n", F.explode("keys").alias("field_key"))

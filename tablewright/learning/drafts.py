@@ -6,29 +6,45 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row
 
 from tablewright.learning.clustering import Clustering
+from tablewright.learning.wording import describe_field
 from tablewright.operators.components import union_find
-from tablewright.plans.design import BIGINT, INTEGER, TEXT, common_type, free_name
-from tablewright.runtime import small_frame
+from tablewright.plans.design import BIGINT, INTEGER, JSON, TEXT, common_type, free_name
 
-_MOSTLY_PERCENT = 85
-_DRAFT = """table_name string, parent_table string, column_no int, column_name string, column_type string,
+# What a column is for. `source_keys` holds a field's keys, the key of an element's list, or a family's prefix.
+LINK, FIELD, ORIGINS, OVERFLOW = "link", "field", "origins", "overflow"
+POSITION, ELEMENT, FAMILY_KEY, FAMILY_VALUE = "position", "element", "family_key", "family_value"
+
+DRAFT = """table_name string, parent_table string, column_no int, column_name string, column_type string, role string,
     source_keys array<string>, fill_rate double, description string"""
-_CLASS_NOUNS = {
-    "email": "An e-mail address",
-    "date": "A date, as text",
-    "integer": "A whole number",
-    "json": "Nested JSON",
-    "text": "Text",
-    None: "No values yet",
-}
 
+_MOSTLY_PERCENT = 85
+
+
+class Findings(NamedTuple):
+    """The profiles that a draft is made from.
 
-class _DraftColumn(NamedTuple):
+    Attributes:
+        tables: The names of the tables that records can go to.
+        keys: Each key that is frequent in its table.
+        links: Each key that carries the same field as an `other` key of its table.
+        list_members: Each member of the elements of a `list_key`.
+        families: Each large set of sparse keys of a table that share a `prefix`.
+    """
+
+    tables: Sequence[str]
+    keys: Sequence[Row]
+    links: Sequence[Row]
+    list_members: Sequence[Row]
+    families: Sequence[Row]
+
+
+class _Column(NamedTuple):
     name: str
     type: str
+    role: str
     source_keys: list[str]
     fill_rate: float
     description: str
@@ -51,21 +67,22 @@ def name_tables(clustering: Clustering, stems: Mapping[int, str], live_columns:
     return names
 
 
-def describe_draft(
-    spark: SparkSession, keys: Sequence[Row], links: Sequence[Row], list_members: Sequence[Row]
-) -> DataFrame:
-    """One row per drafted column.
-
-    Args:
-        keys: The profile of each key that is frequent in its table.
-        links: The profile of each key that carries the same field as an `other` key of its table.
-        list_members: The profile of each member of the elements of a `list_key`.
-    """
+def draft_columns(findings: Findings) -> list[tuple]:
+    """One row of the schema `DRAFT` per drafted column."""
     members: dict[str, list[Row]] = defaultdict(list)
-    for member in sorted(list_members, key=_most_present_first):
+    for member in sorted(findings.list_members, key=_most_present_first):
         members[member.list_key].append(member)
-    tables = sorted(_merge_keys(keys, links).items())
-    return small_frame(spark, [row for table, fields in tables for row in _draft(table, fields, members)], _DRAFT)
+    fields = _merge_keys(findings.keys, findings.links)
+    rows, names = [], set(findings.tables)
+    for table in sorted(names):
+        lists = [field for field in fields.get(table, []) if _is_list(field[0], members)]
+        children = [(field[0].base, _list_table(table, field[0], members[field[0].field_key])) for field in lists]
+        children += [_family_table(family) for family in sorted(findings.families) if family.entity == table]
+        rows += _numbered(table, None, _main_table(table, [f for f in fields.get(table, []) if f not in lists]))
+        for suffix, columns in children:
+            names.add(name := free_name(f"{table}_{suffix}", names))
+            rows += _numbered(name, table, columns)
+    return rows
 
 
 def _most_present_first(key: Row) -> tuple[int, str]:
@@ -77,7 +94,10 @@ def _merge_keys(keys: Sequence[Row], links: Sequence[Row]) -> dict[str, list[lis
     profiles = {(key.entity, key.field_key): key for key in keys}
     links = [link for link in links if (link.entity, link.other) in profiles]
     profiles |= {(link.entity, link.field_key): link for link in links}
-    field_of = union_find(((link.entity, link.field_key), (link.entity, link.other)) for link in links)
+    pairs = [((link.entity, link.field_key), (link.entity, link.other)) for link in links]
+    # "X address" is just a longer way to say X, however often both are sent.
+    longer = (((table, key), (table, f"{key}_address")) for table, key in profiles)
+    field_of = union_find([*pairs, *(pair for pair in longer if pair[1] in profiles)])
 
     tables: dict[str, dict[tuple, list[Row]]] = defaultdict(lambda: defaultdict(list))
     for key in sorted(profiles.values(), key=_most_present_first):
@@ -86,43 +106,54 @@ def _merge_keys(keys: Sequence[Row], links: Sequence[Row]) -> dict[str, list[lis
     return {table: list(fields.values()) for table, fields in tables.items()}
 
 
-def _draft(table: str, fields: Sequence[Sequence[Row]], members: Mapping[str, Sequence[Row]]) -> Iterator[tuple]:
-    """The rows for a table, and for a child table in place of each field that is mostly a list."""
-    columns = [
-        _DraftColumn("source_id", BIGINT, [], 1.0, "The buffer row that this record came from."),
-        _DraftColumn("source_object", TEXT, [], 1.0, "The uploaded file that held this record."),
+def _is_list(key: Row, members: Mapping[str, Sequence[Row]]) -> bool:
+    return 2 * key.arrays > key.filled and key.field_key in members
+
+
+def _main_table(table: str, fields: Sequence[Sequence[Row]]) -> list[_Column]:
+    return [
+        *(_field_column(field, table.removesuffix("s")) for field in fields),
+        _Column("sent_as", JSON, ORIGINS, [], 1.0, "By column, the key its value came under, if not the first one."),
+        _Column("other_fields", JSON, OVERFLOW, [], 1.0, "By key, every value that has no other place."),
+    ]
+
+
+def _list_table(table: str, key: Row, members: Sequence[Row]) -> list[_Column]:
+    return [
+        _Column("position", INTEGER, POSITION, [], 1.0, f"The element's place in {key.field_key}, from 1."),
+        _Column("element", JSON, ELEMENT, [key.field_key], 1.0, f"The whole element, as the row of {table} sent it."),
+        *(_field_column([member], key.base.removesuffix("s")) for member in members),
     ]
-    for field in fields:
-        main = field[0]
-        if 2 * main.arrays > main.filled and main.field_key in members:
-            child = [
-                _DraftColumn("source_id", BIGINT, [], 1.0, f"The row of {table} that this element belongs to."),
-                _DraftColumn("position", INTEGER, [], 1.0, f"The element's place in {main.field_key}."),
-                *(_column([member]) for member in members[main.field_key]),
-            ]
-            yield from _numbered(f"{table}_{main.base}", table, child)
-        else:
-            columns.append(_column(field))
-    yield from _numbered(table, None, columns)
-
-
-def _column(field: Sequence[Row]) -> _DraftColumn:
-    """A column for the keys of one field. A few mistyped values do not turn a count into text."""
-    main, *others = field
+
+
+def _family_table(family: Row) -> tuple[str, list[_Column]]:
+    name = f"Which of the {family.key_count} keys that begin with {family.prefix!r} the value came under."
+    kind = INTEGER if family.integers * 100 > family.filled * _MOSTLY_PERCENT else TEXT
+    return f"{family.prefix[:-1].lower()}_values", [
+        _Column("name", TEXT, FAMILY_KEY, [family.prefix], 1.0, name),
+        _Column("value", kind, FAMILY_VALUE, [], 1.0, f"What the {family.entity.removesuffix('s')} had for that key."),
+    ]
+
+
+def _field_column(field: Sequence[Row], owner: str) -> _Column:
+    """A column for the keys of one field. A few mistyped values go to the overflow and do not decide its type."""
+    main = field[0]
     filled, integers = sum(key.filled for key in field), sum(key.integers for key in field)
-    fill_rate = min(1.0, filled / main.total)
-    description = f"{_CLASS_NOUNS[main.value_class]}, filled in {fill_rate:.0%} of rows."
-    if others:
-        description += f" Also arrives as {', '.join(repr(key.field_key) for key in others)}."
-    column_type = common_type(key.column_type for key in field if key.filled)
-    if column_type == TEXT and integers * 100 > filled * _MOSTLY_PERCENT:
-        column_type = INTEGER
-        description += f" {filled - integers} of {filled} values are not plain integers and may be quarantined."
-    return _DraftColumn(main.base, column_type, [key.field_key for key in field], fill_rate, description)
-
-
-def _numbered(table: str, parent: str | None, columns: Sequence[_DraftColumn]) -> Iterator[tuple]:
-    names: list[str] = []
-    for position, column in enumerate(columns, start=1):
-        names.append(free_name(column.name, names))
-        yield table, parent, position, *column._replace(name=names[-1])
+    kind = JSON if main.value_class == "json" else common_type(key.column_type for key in field if key.filled)
+    if kind == TEXT and integers * 100 > filled * _MOSTLY_PERCENT:
+        kind = INTEGER
+    # Of `user` and `email`, the name that says what the values are is the better one.
+    name = next((key.base for key in field if main.value_class in key.base.split("_")), main.base)
+    keys = [key.field_key for key in field]
+    return _Column(name, kind, FIELD, keys, min(1.0, filled / main.total), describe_field(name, owner, main))
+
+
+def _numbered(table: str, parent: str | None, columns: Sequence[_Column]) -> Iterator[tuple]:
+    lineage = [
+        _Column("source_id", BIGINT, LINK, [], 1.0, "The buffer row that the record came from."),
+        _Column("source_object", TEXT, LINK, [], 1.0, "The uploaded file that held the record."),
+    ]
+    names: set[str] = set()
+    for position, column in enumerate([*lineage, *columns], start=1):
+        names.add(name := free_name(column.name, names))
+        yield table, parent, position, *column._replace(name=name)

@@ -9,9 +9,11 @@ from tablewright.discovery.aliases import discover_aliases
 from tablewright.discovery.entities import discover_entities, label_records, match_live_tables
 from tablewright.discovery.stems import count_stem_shapes, profile_stems, with_stem
 from tablewright.discovery.values import scalar_values
+from tablewright.jobs.nesting import child_values, write_child_tables
 from tablewright.learning.classifier import agreed_labels, train_classifier
 from tablewright.learning.clustering import cluster_records
-from tablewright.learning.designer import draft_schema
+from tablewright.learning.designer import learn_design
+from tablewright.learning.loader import learned_values, load_learned_tables, store_learned_design
 from tablewright.learning.matcher import learn_columns
 from tablewright.operators.buffer import waiting
 from tablewright.operators.fields import explode_fields, with_keys
@@ -68,9 +70,25 @@ def column_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_design_learned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A draft of normalised tables for the waiting records, with merged fields and descriptions."""
+    """A draft of normalised tables for the waiting records, with descriptions and a place for every key."""
     data = Dataset(spark, data_dir)
-    return draft_schema(waiting(data.buffer()), data.live_tables())
+    return learn_design(waiting(data.buffer()), data.live_tables()).describe()
+
+
+def learned_design_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting records into a learned design, and find every value again. The label is only for comparison."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.trial_warehouse()
+    store_learned_design(warehouse)
+    labels = agreed_labels(data.labels()).select(F.col("id").alias("source_id"), "label")
+    return learned_values(load_learned_tables(warehouse)).join(labels, "source_id", "left")
+
+
+def child_tables_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split what is nested in the waiting records into typed child tables, and return every value stored there."""
+    warehouse = Dataset(spark, data_dir).trial_warehouse(live=False)
+    write_child_tables(warehouse)
+    return child_values(warehouse.snapshot())
 
 
 def _stem_shapes(data: Dataset) -> DataFrame:

@@ -1,6 +1,7 @@
 """Held-out accuracy and repeatability of the learned models."""
 
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from tablewright.learning.matcher import learn_columns
 from tablewright.operators.buffer import waiting
 from tablewright.operators.fields import explode_fields, records_with_keys
 from tablewright.queries import entities
+from tablewright.runtime import materialize, small_frame
 from tablewright.sources.dataset import Dataset
 from tests.brute_force import values as v
+from tests.brute_force.designs import stored_value
 from tests.brute_force.entities import labels
 from tests.support.tables import Tables, assert_rows, fetch
 
@@ -80,6 +83,19 @@ def test_clusters_do_not_depend_on_partitioning(spark, awkward):
     assert sum(clustering.sizes) == records.count()
 
 
+@pytest.mark.parametrize("seed_shapes", [400, 3])
+def test_entities_whose_records_all_differ_get_clusters_of_their_own(spark, monkeypatch, seed_shapes):
+    monkeypatch.setattr("tablewright.learning.clustering._SEED_SHAPES", seed_shapes)
+    chance, counts = Random(1), Counter({("item", "price", f"x{n}", f"y{n}"): 200 for n in range(30)})
+    for entity in "abc" * 3000:
+        counts[tuple(f"{entity}{n}" for n in range(20) if n < 4 or chance.random() < 0.5)] += 1
+    shapes = materialize(small_frame(spark, counts.items(), "keys array<string>, n bigint"))
+    assigned = fit_clusters(shapes).assign(shapes)
+    sizes = assigned.groupBy("cluster_no", F.col("keys")[0]).agg(F.sum("n").alias("n"))
+    assert sum(row[1] for row in sizes.groupBy("cluster_no").max("n").collect()) == counts.total()
+    assert assigned.where(F.col("keys")[0] != "item").select("cluster_no").distinct().count() >= 3
+
+
 def test_matcher_covers_every_key_with_enough_values(spark, tables):
     counts = {
         key: sum(isinstance(value, (str, bool)) and value != "" for value in values)
@@ -105,8 +121,8 @@ def test_matcher_recognises_known_columns_under_any_name(spark, sample):
 
 
 def test_draft_is_a_valid_design(spark, tables):
-    draft = fetch(entities.schema_design_learned(spark, tables.folder))
-    assert bool(draft) == bool(v.records(tables))
+    draft = fetch(entities.schema_design_learned(spark, tables.folder).where("overflow_key IS NULL"))
+    assert any(column.source_keys for column in draft) == bool(v.records(tables))
     drafted = v.group(draft, lambda column: column.table_name)
     for columns in drafted.values():
         assert [column.column_no for column in columns] == list(range(1, len(columns) + 1))
@@ -126,6 +142,42 @@ def test_draft_merges_renamed_keys_splits_off_lists_and_covers_the_values(spark,
     types = {(column.table_name, column.column_name): column.column_type for column in draft}
     assert (types["orders", "quantity"], types["feedback", "timestamp"]) == ("integer", "text")
 
-    placed = set().union(*sources.values(), (table.partition("_")[2] for table, _ in sources))
-    keys = [key for row in v.records(sample) for key in v.members(row)]
-    assert sum(key in placed for key in keys) >= 0.95 * len(keys)
+    assert {"signed_up", "signup_date"} <= sources["users", "signed_up"] and "user" in sources["feedback", "email"]
+    assert ("readings_ch_values", "value") in sources and sum(table == "readings" for table, _ in sources) < 12
+    (carrier,) = (column for column in draft if column.column_name == "carrier")
+    assert "categories, such as" in carrier.description
+
+    placed = {key for column in draft for key in column.source_keys}
+    assert all(key in placed or key.startswith("ch_") for row in v.records(sample) for key in v.members(row))
+
+
+def check_learned_load(spark, tables):
+    """The loaded values, after checking that they are exactly the filled values of the records."""
+    loaded, known = entities.learned_design_load(spark, tables.folder).cache(), labels(tables)
+    expected = [
+        (row.id, key, *stored_value(value, "text"), known.get(row.id, [None])[0])
+        for row in v.records(tables)
+        for key, value in v.members(row).items()
+        if v.text(value)
+    ]
+    assert_rows(loaded.drop("table_name", "place", "column_name"), expected)
+    rows = fetch(loaded)
+    cells = [row for row in rows if row.place == "column"]
+    assert len({(row.source_id, row.table_name) for row in rows}) == len({row.source_id for row in rows})
+    assert len({(row.source_id, row.column_name) for row in cells}) == len(cells)
+    feeds = {(row.table_name, row.field_key.removesuffix("_address"), row.column_name) for row in cells}
+    assert len(feeds) == len({feed[:2] for feed in feeds})
+    return rows
+
+
+def test_a_learned_design_gives_back_every_value(spark, tables):
+    check_learned_load(spark, tables)
+
+
+def test_learned_tables_agree_with_the_labels_and_hold_most_values_in_columns(spark, sample):
+    rows = check_learned_load(spark, sample)
+    assert sum(row.place == "column" for row in rows) >= 0.85 * len(rows)
+    records = {(row.source_id, row.table_name, row.label) for row in rows if row.label}
+    for side in (1, 2):
+        groups = v.group(records, lambda record: record[side]).values()
+        assert sum(max(Counter(record[1:] for record in group).values()) for group in groups) >= 0.9 * len(records)
