@@ -11,10 +11,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.discovery.bootstrap import propose_first_tables
 from tablewright.discovery.proposal import propose_schema
-from tablewright.jobs import batches, cycle, ingest, load, models, release, staging, upkeep
+from tablewright.jobs import batches, cycle, design_log, ingest, load, models, nesting, release, staging, upkeep
+from tablewright.jobs.proposed import UnsafeRelease
 from tablewright.learning.classifier import load_classifier, train_classifier
-from tablewright.learning.designer import draft_schema
+from tablewright.learning.loader import load_learned_tables, store_learned_design
 from tablewright.operators.buffer import DEFAULT_THRESHOLD, WAITING
 from tablewright.plans.design import TableDesign, designs_from_spec
 from tablewright.plans.presets import LOADS, ORDERS_LOAD
@@ -22,6 +24,8 @@ from tablewright.queries import all_queries
 from tablewright.runtime import build_session
 from tablewright.sources import layout, schemas
 from tablewright.sources.dataset import Dataset
+from tablewright.sources.object_stores import ObjectSource
+from tablewright.sources.upload_folder import UploadFolder
 from tablewright.sources.warehouse import CommitConflict, NotInWarehouse, Warehouse
 from tablewright.streaming import drift, evolving, intake, loading
 from tablewright.streaming.sink import read_stream
@@ -31,6 +35,7 @@ _ARGUMENTS = {
     "folder": {"help": "the folder to read"},
     "envelopes": {"help": "Parquet path of the push notifications"},
     "objects": {"help": "Parquet path of the uploaded objects"},
+    "uploads": {"help": "a folder of <bucket>/<object name> files"},
     "marks": {"help": "Parquet path of (staging_id, mark) rows"},
     "labels": {"help": "Parquet path of (staging_id, entity, is_test) rows"},
     "name": {"help": "the table or model"},
@@ -38,9 +43,14 @@ _ARGUMENTS = {
     "entities": {"nargs": "*", "help": "default: all"},
     "--design": {"help": "Parquet or JSON lines, one row per column; default: the built-in loads"},
     "--discover": {"action": "store_true", "help": "derive the design from the claimed rows"},
+    "--bootstrap": {"action": "store_true", "help": "--discover for few rows, merging alias keys"},
+    "--files": {"action": "store_true", "help": "OBJECTS is a folder of <bucket>/<object name> files"},
+    "--reviewed": {"action": "store_true", "help": "refuse unless review-proposal saw exactly these tables"},
+    "--discard-unpublished": {"action": "store_true", "help": "drop proposed tables that the design lacks"},
     "--threshold": {"type": int, "default": DEFAULT_THRESHOLD, "help": "pending rows that start a cycle"},
     "--interval": {"help": "keep running, e.g. '1 minute'; default: stop when caught up"},
 }
+_PLANNING = ("--design", "--discover", "--bootstrap", "--threshold")
 
 Handler = Callable[[Warehouse, Namespace], object]
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
@@ -67,17 +77,27 @@ def _designs(warehouse: Warehouse, args: Namespace) -> Sequence[TableDesign]:
 
 
 def _planner(warehouse: Warehouse, args: Namespace) -> cycle.Planner:
+    if args.bootstrap:
+        return propose_first_tables
     return propose_schema if args.discover else cycle.fixed_plan(_designs(warehouse, args))
 
 
-def _objects(warehouse: Warehouse, args: Namespace) -> DataFrame:
+def _objects(warehouse: Warehouse, args: Namespace) -> ObjectSource:
+    if args.files:
+        return UploadFolder(warehouse.spark, args.objects)
     return warehouse.spark.read.schema(schemas.OBJECTS).parquet(args.objects)
 
 
-def _uploads(warehouse: Warehouse, args: Namespace) -> tuple[DataFrame, DataFrame]:
+def _uploads(warehouse: Warehouse, args: Namespace) -> tuple[DataFrame, ObjectSource]:
     return warehouse.spark.read.schema(schemas.ENVELOPES).parquet(args.envelopes), _objects(warehouse, args)
 
 
+def _row_counts(results: Sequence[models.SqlResult]) -> dict[str, int]:
+    if failed := [f"{result.table}: {result.error}" for result in results if result.error is not None]:
+        raise JobFailed("; ".join(failed))
+    return {result.table: result.row_count for result in results}
+
+
 def _stream(start: Callable, schema: str, warehouse: Warehouse, args: Namespace) -> None:
     arrivals = read_stream(warehouse.spark, args.folder, schema)
     start(arrivals, warehouse, interval=args.interval).awaitTermination()
@@ -95,13 +115,13 @@ def _ingest_folder(warehouse: Warehouse, args: Namespace) -> object:
     return {"staged": ingest.ingest_folder(warehouse, args.folder).count()}
 
 
-@_command("ingest-notified", "envelopes", "objects")
+@_command("ingest-notified", "envelopes", "objects", "--files")
 def _ingest_notified(warehouse: Warehouse, args: Namespace) -> object:
     """Stage the objects that notifications announce."""
     return {"staged": ingest.ingest_notified(warehouse, *_uploads(warehouse, args)).count()}
 
 
-@_command("cycle", "--design", "--discover", "--threshold")
+@_command("cycle", *_PLANNING)
 def _cycle(warehouse: Warehouse, args: Namespace) -> object:
     """Claim, load and settle the pending rows, or finish a cycle that stopped."""
     result = cycle.run_cycle(warehouse, _planner(warehouse, args), threshold=args.threshold)
@@ -136,9 +156,32 @@ def _propose(warehouse: Warehouse, _: Namespace) -> object:
 
 @_command("draft")
 def _draft(warehouse: Warehouse, _: Namespace) -> object:
-    """Draft normalised tables for the waiting rows with the learned models."""
-    snapshot = warehouse.snapshot()
-    return draft_schema(staging.rows_to_parse(snapshot, *WAITING), snapshot.read_all(layout.LIVE_PREFIX))
+    """Draft and store normalised tables for the waiting rows with the learned models."""
+    return store_learned_design(warehouse)
+
+
+@_command("load-draft")
+def _load_draft(warehouse: Warehouse, _: Namespace) -> object:
+    """Rebuild the learned_* tables from the waiting rows, by the stored draft."""
+    return release.table_sizes(load_learned_tables(warehouse), (layout.LEARNED_PREFIX,))
+
+
+@_command("child-tables")
+def _child_tables(warehouse: Warehouse, _: Namespace) -> object:
+    """Rebuild the child_* tables from whatever is nested in the waiting rows."""
+    return nesting.write_child_tables(warehouse)
+
+
+@_command("columns")
+def _columns(warehouse: Warehouse, _: Namespace) -> object:
+    """Tell which discovered cycle added or widened each column."""
+    return design_log.column_history(warehouse.snapshot())
+
+
+@_command("review-proposal")
+def _review_proposal(warehouse: Warehouse, _: Namespace) -> object:
+    """Compare the stored proposed tables with the live ones, and tell what promoting them would lose."""
+    return release.review_proposal(warehouse)
 
 
 @_command("review", "--design")
@@ -159,22 +202,35 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> object:
     return release.table_sizes(release.backfill_tables(warehouse, _designs(warehouse, args)), (layout.PROPOSED_PREFIX,))
 
 
-@_command("release", "--design")
+@_command("release", "--design", "--discard-unpublished")
 def _release(warehouse: Warehouse, args: Namespace) -> object:
     """Make an approved design the live set, and clean the buffer."""
-    return [table.entity for table in release.merge_release(warehouse, _designs(warehouse, args))]
+    loads = release.merge_release(warehouse, _designs(warehouse, args), discard_unpublished=args.discard_unpublished)
+    return [table.entity for table in loads]
 
 
-@_command("release-uploads", "envelopes", "objects", "--design", "--discover", "--threshold")
+@_command("release-uploads", "envelopes", "objects", "--files", *_PLANNING)
 def _release_uploads(warehouse: Warehouse, args: Namespace) -> object:
     """Stage announced uploads, run a cycle and publish its tables."""
     return release.release_uploads(warehouse, *_uploads(warehouse, args), _planner(warehouse, args), args.threshold)
 
 
-@_command("promote")
-def _promote(warehouse: Warehouse, _: Namespace) -> object:
+@_command("promote", "--reviewed")
+def _promote(warehouse: Warehouse, args: Namespace) -> object:
     """Make the proposed tables the live set."""
-    return release.promote(warehouse)
+    return release.promote(warehouse, reviewed=args.reviewed)
+
+
+@_command("write-models")
+def _write_models(warehouse: Warehouse, _: Namespace) -> object:
+    """Store a SQL model for each table that is discovered in the waiting rows."""
+    return models.write_discovered_models(warehouse)
+
+
+@_command("build-models", "entities")
+def _build_models(warehouse: Warehouse, args: Namespace) -> object:
+    """Rebuild the tables of the stored SQL models."""
+    return _row_counts(models.rebuild_stored_models(warehouse, args.entities))
 
 
 @_command("models", "entities")
@@ -189,10 +245,7 @@ def _models(warehouse: Warehouse, args: Namespace) -> object:
 @_command("sql", "name", "file")
 def _sql(warehouse: Warehouse, args: Namespace) -> object:
     """Store the result of a query as the table model_NAME."""
-    result = models.run_sql_model(warehouse, args.name, Path(args.file).read_text())
-    if result.error is not None:
-        raise JobFailed(result.error)
-    return {result.table: result.row_count}
+    return _row_counts([models.run_sql_model(warehouse, args.name, Path(args.file).read_text())])
 
 
 @_command("claim")
@@ -253,14 +306,28 @@ def _stream_objects(warehouse: Warehouse, args: Namespace) -> None:
     _stream(intake.stage_arrivals, schemas.OBJECTS, warehouse, args)
 
 
-@_command("stream-notifications", "folder", "objects", "--interval")
+@_command("stream-files", "folder", "--interval")
+def _stream_files(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage the files that arrive under FOLDER/<bucket>/."""
+    uploads = UploadFolder(warehouse.spark, args.folder)
+    intake.stage_arriving_files(uploads.arrivals(), warehouse, uploads, interval=args.interval).awaitTermination()
+
+
+@_command("stream-announced", "folder", "uploads", "--interval")
+def _stream_announced(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage just the files that arriving envelopes announce."""
+    start = partial(intake.drain_buckets, uploads=UploadFolder(warehouse.spark, args.uploads))
+    _stream(start, schemas.ENVELOPES, warehouse, args)
+
+
+@_command("stream-notifications", "folder", "objects", "--files", "--interval")
 def _stream_notifications(warehouse: Warehouse, args: Namespace) -> None:
     """Fetch the objects that arriving envelopes announce."""
     start = partial(intake.fetch_announced, read_objects=partial(_objects, warehouse, args))
     _stream(start, schemas.ENVELOPES, warehouse, args)
 
 
-@_command("stream-uploads", "folder", "objects", "--design", "--discover", "--threshold", "--interval")
+@_command("stream-uploads", "folder", "objects", "--files", *_PLANNING, "--interval")
 def _stream_uploads(warehouse: Warehouse, args: Namespace) -> None:
     """Stage the objects that arriving envelopes announce, and run a cycle whenever enough are waiting."""
     start = partial(
@@ -272,7 +339,7 @@ def _stream_uploads(warehouse: Warehouse, args: Namespace) -> None:
     _stream(start, schemas.ENVELOPES, warehouse, args)
 
 
-@_command("stream-cycles", "folder", "--design", "--discover", "--threshold", "--interval")
+@_command("stream-cycles", "folder", *_PLANNING, "--interval")
 def _stream_cycles(warehouse: Warehouse, args: Namespace) -> None:
     """Buffer arriving rows, and run a cycle whenever enough are waiting."""
     start = partial(loading.cycle_on_threshold, planner=_planner(warehouse, args), threshold=args.threshold)
@@ -317,6 +384,7 @@ def _history(warehouse: Warehouse, _: Namespace) -> object:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tablewright", description="Turn JSON uploads into typed tables.")
+    parser.set_defaults(files=False)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of exported tables.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
@@ -343,7 +411,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = all_queries()[args.name](spark, args.folder)
         else:
             result = _COMMANDS[args.command][0](Warehouse(spark, args.warehouse), args)
-    except (JobFailed, NotInWarehouse, CommitConflict) as failure:
+    except (JobFailed, NotInWarehouse, CommitConflict, UnsafeRelease) as failure:
         log.error("%s", failure)
         return 1
     if isinstance(result, DataFrame) and args.out:

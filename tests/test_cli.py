@@ -10,7 +10,7 @@ from tablewright.cli import main
 from tablewright.queries import all_queries
 from tests.support.awkward import START
 from tests.support.tables import envelope, write_table
-from tests.support.warehouses import column, fill, orders
+from tests.support.warehouses import column, fill, orders, upload
 
 # The tables of a made-up shop.
 SHOP = {
@@ -98,7 +98,9 @@ def test_a_command_writes_its_table(run, warehouse, line, table, rows):
         (["tables"], 4),
         (["show prod_orders"], 2),
         (["dictionary"], 31),
-        (["draft"], 5),
+        (["draft"], 11),
+        (["review-proposal"], 0),
+        (["child-tables"], 0),
         (["retry"], 1),
         (["train {record_labels}", "classify"], 2),
     ],
@@ -109,6 +111,25 @@ def test_a_command_returns_its_report(spark, run, tmp_path, lines, rows):
     assert spark.read.parquet(str(tmp_path / "out")).count() == rows
 
 
+def test_a_discovered_design_is_modelled_loaded_reviewed_and_published(run, warehouse):
+    for line in ("write-models", "build-models orders", "draft", "load-draft", "cycle --bootstrap --threshold 2"):
+        run(line)
+    assert main(["promote", warehouse.root, "--reviewed"]) == 1
+    for line in ("columns", "review-proposal", "promote --reviewed"):
+        run(line)
+    assert column(warehouse, "prod_orders", "color") == [None, None, "red", "red"]
+    assert column(warehouse, "learned_orders", "color") == ["red", "red"]
+
+
+@pytest.mark.parametrize(
+    "line",
+    ["stream-files FILES", "stream-announced {push_envelopes} FILES", "ingest-notified {push_envelopes} FILES --files"],
+)
+def test_uploads_are_staged_from_their_files(run, warehouse, tmp_path, line):
+    run(line.replace("FILES", upload(tmp_path / "uploads", {"inbox/order-9.json": b"{}"})))
+    assert column(warehouse, "staged_objects", "object_name") == ["order-9.json"]
+
+
 def test_a_failed_job_sets_the_exit_status(warehouse, tmp_path):
     (tmp_path / "broken.sql").write_text("SELECT nothing")
     assert main(["sql", warehouse.root, "broken", str(tmp_path / "broken.sql")]) == 1
