@@ -26,7 +26,7 @@ from tablewright.llm.shingles import Shingles, first_connected, similarities
 from tablewright.operators.components import connected_components
 from tablewright.operators.joins import join_salted
 from tablewright.operators.numbering import unique_numbers
-from tablewright.runtime import freeing_shuffles, stash
+from tablewright.runtime import Keeper, stash, workspace
 
 # Every text is hit by over a thousand darts, so many short texts need as much memory as a few long ones.
 _TEXTS_PER_SKETCH = 128
@@ -62,21 +62,21 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
         `doc_id`, `class_id` (the representative's id), `class_size` (rows), `is_representative`, `text_hash`.
     """
     rows = identified(documents).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    with freeing_shuffles(documents.sparkSession):
-        sketches = stash(_sketches(rows, likeness))
-        nodes = stash(_distinct_texts(sketches))
-        followers = stash(_followers(nodes))
-        units = stash(_units(rows, nodes, followers, likeness))
-
-        circles = stash(followers.select("leader", "node", "seats").distinct())
-        leaders = stash(circles.groupBy("leader").agg(F.count("*").alias("n"), _tiles(F.sum("seats"), likeness)))
+    with workspace(documents.sparkSession) as keep:
+        sketches = keep(_sketches(rows, likeness))
+        nodes = keep(_distinct_texts(sketches))
+        followers = keep(_followers(nodes, keep))
+        units = keep(_units(rows, nodes, followers, likeness))
+
+        circles = keep(followers.select("leader", "node", "seats").distinct())
+        leaders = keep(circles.groupBy("leader").agg(F.count("*").alias("n"), _tiles(F.sum("seats"), likeness)))
         classes = connected_components(_links(_tiles_by_leader(circles, leaders), units, likeness), max_collected=0)
         crowded = leaders.where(F.col("tiles") > 1)
         if not crowded.isEmpty():
             crowd = _with_component(join_salted(followers, crowded, ["leader"], weight="n", how="left_semi"), classes)
-            links = _links(_tiles_across(stash(_hopeful(stash(crowd), units, likeness)), likeness), units, likeness)
-            classes = connected_components(links.union(classes), max_collected=0)
-        return _per_document(sketches, stash(_with_component(nodes.drop("buckets"), classes)))
+            seating = _tiles_across(keep(_hopeful(keep(crowd), units, likeness, keep)), likeness, keep)
+            classes = connected_components(_links(seating, units, likeness).union(classes), max_collected=0)
+        return stash(_per_document(sketches, keep(_with_component(nodes.drop("buckets"), classes)), keep))
 
 
 def remove_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -109,11 +109,11 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     return unique_numbers(texts, "node")
 
 
-def _followers(nodes: DataFrame) -> DataFrame:
+def _followers(nodes: DataFrame, keep: Keeper) -> DataFrame:
     """The (`bucket`, `node`, `seats`, `leader`) of every node in a bucket but its lowest."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "seats")
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    shared = join_salted(members, stash(buckets.where(F.col("n") > 1)), ["bucket"], weight="n")
+    shared = join_salted(members, keep(buckets.where(F.col("n") > 1)), ["bucket"], weight="n")
     return shared.where(F.col("node") != F.col("leader")).drop("n")
 
 
@@ -155,17 +155,17 @@ def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _hopeful(crowd: DataFrame, units: DataFrame, likeness: Likeness) -> DataFrame:
+def _hopeful(crowd: DataFrame, units: DataFrame, likeness: Likeness, keep: Keeper) -> DataFrame:
     """The rows of the nodes that have at least the threshold's share of their units in common with other classes."""
     held = crowd.select("node", "component").distinct().join(units, "node")
     held = held.select("node", "component", F.size("units").alias("size"), F.explode("units").alias("unit"))
     spread = held.groupBy("unit").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("mixed"))
-    foreign = join_salted(held, stash(spread.where("mixed")), ["unit"], weight="n", how="left_semi")
+    foreign = join_salted(held, keep(spread.where("mixed")), ["unit"], weight="n", how="left_semi")
     shares = foreign.groupBy("node").agg((F.count("*") / F.max("size")).alias("share"))
     return crowd.join(shares.where(F.col("share") >= likeness.threshold), "node", "left_semi")
 
 
-def _tiles_across(crowd: DataFrame, likeness: Likeness) -> DataFrame:
+def _tiles_across(crowd: DataFrame, likeness: Likeness, keep: Keeper) -> DataFrame:
     """Seat the nodes of each bucket so that any two meet, unless both are in its largest class, the core."""
     parts = crowd.groupBy("bucket", "component").agg(F.sum("seats").alias("seats"), F.count("*").alias("n"))
     layout = parts.groupBy("bucket").agg(
@@ -174,7 +174,7 @@ def _tiles_across(crowd: DataFrame, likeness: Likeness) -> DataFrame:
         _tiles(F.max("seats"), likeness, "core_tiles"),
         _tiles(F.sum("seats") - F.max("seats"), likeness, "other_tiles"),
     )
-    members = join_salted(crowd, stash(layout.where(F.col("other_tiles") > 0)), ["bucket"], weight="n")
+    members = join_salted(crowd, keep(layout.where(F.col("other_tiles") > 0)), ["bucket"], weight="n")
     in_core, others, draw = F.col("component") == F.col("core"), F.col("other_tiles"), F.xxhash64("node")
     tile = F.when(in_core, others + F.pmod(draw, "core_tiles")).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(in_core, others).otherwise(others + F.col("core_tiles")) - 1)
@@ -183,12 +183,12 @@ def _tiles_across(crowd: DataFrame, likeness: Likeness) -> DataFrame:
     return meetings.where(F.col("tile") != F.col("partner")).select(task.alias("task"), "node")
 
 
-def _per_document(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+def _per_document(sketches: DataFrame, nodes: DataFrame, keep: Keeper) -> DataFrame:
     classes = nodes.groupBy("component").agg(
         F.min("first").alias("representative"), F.sum("copies").alias("class_size"), F.count("*").alias("n")
     )
-    named = join_salted(nodes, stash(classes), ["component"], weight="n")
-    texts = stash(named.select("digest", "copies", "representative", "class_size"))
+    named = join_salted(nodes, keep(classes), ["component"], weight="n")
+    texts = keep(named.select("digest", "copies", "representative", "class_size"))
     return join_salted(sketches.select("doc_id", "text_hash", "digest"), texts, ["digest"], weight="copies").select(
         "doc_id",
         F.col("representative.doc_id").alias("class_id"),
