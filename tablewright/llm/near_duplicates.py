@@ -156,13 +156,21 @@ def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _hopeful(crowd: DataFrame, units: DataFrame, likeness: Likeness, keep: Keeper) -> DataFrame:
-    """The rows of the nodes that have at least the threshold's share of their units in common with other classes."""
+    """The rows of the nodes whose best conceivable partner in another class would reach the threshold.
+
+    A partner shares at most the units that other classes have. It has at least the threshold's share of
+    them, so it is no smaller than that quantile of their smallest holders.
+    """
     held = crowd.select("node", "component").distinct().join(units, "node")
     held = held.select("node", "component", F.size("units").alias("size"), F.explode("units").alias("unit"))
-    spread = held.groupBy("unit").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("mixed"))
-    foreign = join_salted(held, keep(spread.where("mixed")), ["unit"], weight="n", how="left_semi")
-    shares = foreign.groupBy("node").agg((F.count("*") / F.max("size")).alias("share"))
-    return crowd.join(shares.where(F.col("share") >= likeness.threshold), "node", "left_semi")
+    spread = held.groupBy("unit").agg(
+        F.count("*").alias("n"), F.min("size").alias("least"), (F.min("component") < F.max("component")).alias("mixed")
+    )
+    foreign = join_salted(held, keep(spread.where("mixed")), ["unit"], weight="n")
+    quantile = F.expr(f"percentile_disc({0.99 * likeness.threshold}) WITHIN GROUP (ORDER BY least)")
+    best = F.count("*") / (F.max("size") + F.greatest(quantile - F.count("*"), F.lit(0)))
+    bounds = foreign.groupBy("node").agg(best.alias("best"))
+    return crowd.join(bounds.where(F.col("best") >= likeness.threshold), "node", "left_semi")
 
 
 def _tiles_across(crowd: DataFrame, likeness: Likeness, keep: Keeper) -> DataFrame:
