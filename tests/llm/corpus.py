@@ -18,8 +18,8 @@ SYLLABLES = {
     "east": "да ди ду ва ви ву ра ри ан ин".split(),
 }
 # Names that operators give to their own columns.
-CLASHING = """n_words kept perplexity language row_no keys weight text_hash held_out score rejected lang_pred digest node
-    seats buckets first class_id size shard slot row group position number length piece start offset ids matches
+CLASHING = """n_words kept perplexity language row_no keys weight text_hash held_out score rejected lang_pred digest
+    node seats buckets first class_id size shard slot row group position number length piece start offset ids matches
     contaminated payload head draw part salt""".split()
 
 

@@ -38,7 +38,7 @@ def record(kind, content_type, block):
 FOREIGN = [
     record("warcinfo", "application/warc-fields", b"software: test\r\n\r\nmore"),
     record("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n"),
-    *(record("response", "application/http", b"HTTP/1.1 200 OK\r\nAge: %d\r\n\r\n\xff\x00\r\n\r\n" % n) for n in range(9)),
+    *(record("response", "application/http", b"HTTP/1.1 200\r\nAge: %d\r\n\r\n\xff\x00\r\n\r\n" % n) for n in range(9)),
     record("resource", "image/png", b"\xff\x00\r\n\r\n"),
     record("metadata", "text/plain", b""),
 ]

@@ -22,7 +22,8 @@ def test_held_out_sample_documents_get_their_language(spark, sample_root):
 
 
 def test_a_foreign_text_is_rejected_and_held_out_labels_teach_nothing(spark):
-    tested = [(100, prose(1, 60, "east"), "east"), (101, prose(101, 4), "south"), (102, prose(102, 5000, "south"), None)]
+    foreign, short, long = prose(1, 60, "east"), prose(101, 4), prose(102, 5000, "south")
+    tested = [(100, foreign, "east"), (101, short, "south"), (102, long, None)]
     result = identify_languages(frame(spark, TAUGHT + tested), held_out=F.col("doc_id") >= 100).cache()
     assert bag(result.where("rejected"), "doc_id") == {(100,): 1}
     assert bag(result.where("doc_id > 100"), "doc_id", "lang_pred").keys() == {(101, "north"), (102, "south")}

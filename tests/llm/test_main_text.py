@@ -25,8 +25,10 @@ LAYOUTS = {
     "no hints": f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div><p>{NOISE}</p></div>",
     "table": f"<table><tr><td>{MENU}<td>{TITLE}<br>{FIRST}<br><br>{SECOND}<tr><td>{prose(5, 8, 'south')}</table>",
     "interrupted": f'<article><header><h1>{TITLE}</h1></header><div class="ad slot"><a href="#">{NOISE}</a></div>'
-    f"<p>{FIRST}<form><label>{NOISE}</label><input></form><p hidden>{NOISE}<p>{SECOND}<footer>{NOISE}</footer></article>",
-    "wrapped": f'<form id="page"><div class="with-sidebar"><div>{STORY}</div><div class="sidebar">{NOISE}</div></div></form>',
+    f"<p>{FIRST}<form><label>{NOISE}</label><input></form><p hidden>{NOISE}"
+    f"<p>{SECOND}<footer>{NOISE}</footer></article>",
+    "wrapped": f'<form id="page"><div class="with-sidebar"><div>{STORY}</div>'
+    f'<div class="sidebar">{NOISE}</div></div></form>',
     "teasers": f"<div>{STORY}</div><div><article><h3><a href=/a>{NOISE}</a></h3><p>{prose(6, 5)}</p></article></div>",
     "scripts": f'<title>{NOISE}</title><style>p{{}}</style><article>{STORY}<script>"</p>{NOISE}"</script><!-- <p>x -->',
 }
@@ -60,7 +62,8 @@ def test_words_score_positive_and_tags_negative(learned):
 
 def test_labelled_pages_change_what_is_extracted(spark):
     def page(tag, n):
-        return f"<div><{tag}><h1>{prose(n, 30)}</h1><p>{prose(-n, 30)}</p></{tag}><address>{NOISE} {NOISE}</address></div>"
+        story = f"<h1>{prose(n, 30)}</h1><p>{prose(-n, 30)}</p>"
+        return f"<div><{tag}>{story}</{tag}><address>{NOISE} {NOISE}</address></div>"
 
     weights = fit_token_weights(frame(spark, [(n, None, page("article", n)) for n in range(1, 900)], PAGES))
     assert NOISE in main_text(page("div", 1), TokenWeights())
@@ -68,7 +71,7 @@ def test_labelled_pages_change_what_is_extracted(spark):
 
 
 def test_references_are_decoded_and_only_blocks_part_words():
-    page = f"<article><h1>a<b>b</b> &amp;lt; &#233;&#x4E2D;</h1><p>1 < 2\n\t<i title='>'>c</i>&nbsp;d<br>&#{'9' * 5000};"
+    page = f"<main><h1>a<b>b</b> &amp;lt; &#233;&#x4E2D;</h1><p>1 < 2\n\t<i title='>'>c</i>&nbsp;d<br>&#{'9' * 5000};"
     assert main_text(page, TokenWeights()) == "ab &lt; é中 1 < 2 c d �"
 
 

@@ -12,7 +12,8 @@ ITEM = prose(500, 20)
 
 def write_tables(spark, folder, rows):
     frame(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    frame(spark, [(1, ITEM), (None, None)], "item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = frame(spark, [(1, ITEM), (None, None)], "item_id bigint, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):

@@ -32,7 +32,7 @@ def checked_shards(rows, size):
 
 @pytest.mark.parametrize(
     "positions, groups, shards, tail",
-    [(2**63, 3000, 24, 1.2), (2**63, 3000, 7, 0.6), (2000, 1500, 24, 3), (40, 30, 24, 50), (3, 3, 5, 1), (99, 50, 1, 2)],
+    [(2**63, 3000, 24, 1.2), (2**63, 3000, 7, 0.6), (2000, 1500, 24, 3), (40, 30, 24, 50), (3, 3, 5, 1), (9, 50, 1, 2)],
 )
 def test_the_largest_shard_is_as_small_as_any_contiguous_cut_allows(spark, positions, groups, shards, tail):
     chance = random.Random(groups)
@@ -54,9 +54,9 @@ def test_the_largest_shard_is_as_small_as_any_contiguous_cut_allows(spark, posit
 def test_a_huge_group_gets_its_own_shard_and_the_rest_stays_balanced(spark):
     rows = [(n, prose(n if n % 3 else 0, 10), None) for n in range(3000)]
     result = shard_documents(frame(spark, rows), 8).collect()
-    smallest, *_, second, _ = sorted(checked_shards(result, "size").values())
+    *others, _ = sorted(checked_shards(result, "size").values())
     assert len({row.shard for row in result if row.doc_id % 3 == 0}) == 1
-    assert len({row.shard for row in result}) == 8 and second <= sum(row.size for row in result) * 2 / 3 / 5 and smallest
+    assert len(others) == 7 and max(others) <= sum(others) / 5.9
 
 
 def test_odd_rows_all_get_a_slot(spark):
