@@ -67,14 +67,20 @@ def label_records(rows: DataFrame) -> DataFrame:
 def match_live_tables(stems: DataFrame, live: Mapping[str, StructType]) -> DataFrame:
     """For each discovered entity, the live table that shares most of its core keys, or a new table's name."""
     fits = F.array(*(_fit(table, schema) for table, schema in live.items()))
-    best_fits = (
-        stems.select("entity", F.explode_outer("core_keys").alias("key"))
-        .distinct()
+    # Each stem is counted with its first key, or with the NULL that stands in for no key.
+    is_first = F.zeroifnull("position") == 0
+    entities = (
+        stems.select("entity", "stem_rows", F.posexplode_outer("core_keys").alias("position", "key"))
+        .groupBy("entity", "key")
+        .agg(F.count_if(is_first).alias("stems"), F.sum(F.when(is_first, F.col("stem_rows"))).alias("records"))
         .groupBy("entity")
-        .agg(F.array_min(fits.cast("array<struct<rank: int, name: string>>")).alias("fit"))
+        .agg(
+            F.array_min(fits.cast("array<struct<rank: int, name: string>>")).alias("fit"),
+            F.sum("stems").alias("stem_count"),
+            F.sum("records").alias("record_count"),
+        )
     )
-    sizes = stems.groupBy("entity").agg(F.count("*").alias("stem_count"), F.sum("stem_rows").alias("record_count"))
-    return best_fits.join(sizes, "entity").select(
+    return entities.select(
         "entity",
         F.coalesce("fit.name", F.concat(F.lit(NEW_TABLE_PREFIX), "entity")).alias("table_name"),
         F.col("fit").isNotNull().alias("is_live"),

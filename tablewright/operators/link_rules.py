@@ -1,22 +1,34 @@
-"""When two sets of keys are similar enough to be linked."""
+"""When two sets of keys are similar enough to be linked, and the links within one tile of sets."""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, TypeVar
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+# This code travels with its tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Sizes = TypeVar("Sizes", Column, np.ndarray)
+
+_KEYS_PER_PRODUCT = 2048
 
 
 class LinkRule(Protocol):
     """A rule that depends only on the sizes of two sets and on how many keys they share."""
 
-    def needed(self, smaller: Column, larger: Column) -> Column:
-        """How many keys two sets of these sizes must share."""
+    def needed(self, smaller: Sizes, larger: Sizes) -> Sizes:
+        """Two sets of these sizes must share at least this many keys."""
 
-    def fewest(self, size: Column) -> Column:
-        """The fewest keys that a set of this size can share with any smaller set it is linked to."""
+    def fewest(self, size: Sizes) -> Sizes | int:
+        """A set of this size shares at least this many keys with any smaller set it is linked to."""
 
 
 @dataclass(frozen=True)
@@ -25,11 +37,11 @@ class Jaccard:
 
     percent: int
 
-    def needed(self, smaller: Column, larger: Column) -> Column:
-        return F.ceil((smaller + larger) * self.percent / (100 + self.percent))
+    def needed(self, smaller: Sizes, larger: Sizes) -> Sizes:
+        return (smaller + larger) * self.percent / (100 + self.percent)
 
-    def fewest(self, size: Column) -> Column:
-        return F.ceil(size * self.percent / 100).cast("int")
+    def fewest(self, size: Sizes) -> Sizes:
+        return size * self.percent / 100
 
 
 @dataclass(frozen=True)
@@ -38,8 +50,55 @@ class Containment:
 
     percent: int
 
-    def needed(self, smaller: Column, larger: Column) -> Column:
-        return F.ceil(smaller * self.percent / 100)
-
-    def fewest(self, size: Column) -> Column:
-        return F.lit(1)
+    def needed(self, smaller: Sizes, larger: Sizes) -> Sizes:
+        return smaller * self.percent / 100
+
+    def fewest(self, size: Sizes) -> int:
+        return 1
+
+
+def spanning_links(tile: pa.Table, rule: LinkRule) -> pa.Table:
+    """Just enough (`a`, `b`) links to connect each anchor of a tile with the other rows that it is linked to.
+
+    A row has a `node`, `is_anchor`, the `size` of its set, and as `tail` the keys that are to be compared.
+    """
+    anchors, partners = tile.filter(tile["is_anchor"]), tile.filter(pc.invert(tile["is_anchor"]))
+    (sizes, size_ids), others = np.unique(anchors["size"], return_inverse=True), partners["size"].to_numpy()
+    needed = np.ceil(rule.needed(np.minimum.outer(sizes, others), np.maximum.outer(sizes, others)))
+    is_linked = _shared_keys(anchors["tail"], partners["tail"]) >= np.maximum(needed, 1).astype(np.float32)[size_ids]
+
+    ends, nodes = [np.zeros((2, 0), np.int64)], (anchors["node"].to_numpy(), partners["node"].to_numpy())
+    for rows, columns in _connected(is_linked & np.not_equal.outer(*nodes)):
+        group = np.union1d(nodes[0][rows], nodes[1][columns])
+        ends.append(np.stack([group[1:], np.full(len(group) - 1, group[0])]))
+    return pa.table(list(np.concatenate(ends, axis=1)), ["a", "b"])
+
+
+def _shared_keys(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """How many keys each left list shares with each right one, by matrix products."""
+    common = pc.unique(pc.list_flatten(left))
+    common = common.filter(pc.is_in(common, pc.unique(pc.list_flatten(right))))
+
+    def incidence(lists: pa.ChunkedArray, keys: pa.Array) -> np.ndarray:
+        matrix = np.zeros((len(lists), len(keys) + 1), np.float32)
+        matrix[pc.list_parent_indices(lists), pc.index_in(pc.list_flatten(lists), keys).fill_null(len(keys))] = 1
+        return matrix[:, :-1]
+
+    parts = (common[start : start + _KEYS_PER_PRODUCT] for start in range(0, len(common) + 1, _KEYS_PER_PRODUCT))
+    products = (incidence(left, keys) @ incidence(right, keys).T for keys in parts)
+    return sum(products, next(products))
+
+
+def _connected(is_linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and the columns of each connected part of a matrix of links, as masks."""
+    is_open = is_linked.any(axis=1)
+    while is_open.any():
+        rows, columns = np.zeros_like(is_open), np.zeros(is_linked.shape[1], bool)
+        reached = [is_open.argmax()]
+        while len(reached):
+            rows[reached] = True
+            new_columns = is_linked[reached].any(axis=0) & ~columns
+            columns |= new_columns
+            reached = np.flatnonzero(is_linked[:, new_columns].any(axis=1) & ~rows)
+        is_open &= ~rows
+        yield rows, columns

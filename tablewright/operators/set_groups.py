@@ -1,17 +1,14 @@
 """Exact single-linkage grouping of sets, without comparing every set with every other.
 
-Each set's keys are ordered from rarest to most common. Three ideas then cut the comparisons down:
-
-* Blocks. Two linked sets must share one of their first few keys (prefix filtering; Xiao, Wang, Lin
-  and Yu, WWW 2008), so sets only meet in the blocks of those keys.
-* Classes. If a key is the first that two sets share, only their sizes and their *tails* from that
-  key on decide the link. Sets that agree in both form one class and are compared once. The tails
-  of a very common key hold nothing but commoner keys, so its block has few classes.
-* Passes. Grouping needs connectivity, not every link. Where a block is still crowded, sets that
-  differ in one key are connected first, by hashing. The block is then searched in slices that grow
-  from pass to pass, and each pass leaves out the pairs that earlier ones have connected.
-
-In the graph that is built, sets are nodes with ids from 0 and classes are nodes with negative ids.
+Sets are compared in tiles of bounded size, by a matrix product, and a tile returns only enough links to
+connect what is linked in it. With more sets than one tile holds, two ideas cut the tiles down:
+
+* Blocks. With each set's keys ordered from rarest to most common, two linked sets must share one of their
+  first few keys (prefix filtering; Xiao, Wang, Lin and Yu, WWW 2008). So sets only meet in the blocks of
+  those keys, and only their *tails* from that key on are compared. An *anchor* is a set whose tail is long
+  enough for it to be the smaller set of a link.
+* Passes. Grouping needs connectivity, not every link. A large block is searched in slices that grow from
+  pass to pass, and each pass leaves out the pairs within the largest group found so far, the *core*.
 """
 
 from __future__ import annotations
@@ -20,14 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.components import connected_components
-from tablewright.operators.joins import broadcast_if_small, join_lookup
-from tablewright.operators.link_rules import LinkRule
-from tablewright.runtime import materialize, on_all_cores
+from tablewright.operators.joins import join_lookup
+from tablewright.operators.link_rules import LinkRule, spanning_links
+from tablewright.runtime import materialize, observed, on_all_cores, small_frame, stashed
 
-_CROWDED_PAIRS = 4_000_000
-_FIRST_SLICE_SIZE = 128
+_SETS_PER_TILE = 2_048
 _SLICE_GROWTH = 16
-_ANCHORS_PER_TILE = 1_000
+_SMALL_BLOCK = 64
 
 
 def group_sets(sets: DataFrame, rule: LinkRule, *summaries: Column) -> DataFrame:
@@ -36,165 +32,92 @@ def group_sets(sets: DataFrame, rule: LinkRule, *summaries: Column) -> DataFrame
     `keys` is an array without repeats; an empty one links to nothing. `summaries` are named
     aggregates over a group. Returns the rows with their group's summaries.
     """
-    nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-    labelled = _with_components(nodes, rule)
+    numbered, size = observed(sets.withColumn("node", F.monotonically_increasing_id()), sets=F.count("*"))
+    nodes = materialize(numbered)
+    search = _search_one_tile if size.get["sets"] <= _SETS_PER_TILE else _search_blocks
+    labelled = _with_component(nodes, search(nodes, rule))
     groups = labelled.groupBy("component").agg(F.count("*").alias("group_size"), *summaries)
     return join_lookup(labelled, groups, ["component"], weight="group_size").drop("component", "node", "group_size")
 
 
-def _with_components(nodes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Add a `component` that is equal for connected sets."""
-    tails = materialize(_tails(nodes, rule))
-    classes = materialize(_classes(tails, rule))
-    # Both sides are materialized, so adaptive execution can split a class with very many members.
-    members = tails.join(classes, ["tail", "size"]).select("node", "id", "is_anchor")
-    nodes = nodes.withColumn("component", F.col("node"))
-
-    blocks = classes.groupBy("key").agg(F.count("*").alias("block_size"), F.count_if("is_anchor").alias("anchors"))
-    is_crowded = F.col("anchors").cast("double") * F.col("block_size") > _CROWDED_PAIRS
-    (largest_crowd,) = blocks.where(is_crowded).select(F.max("block_size")).first()
-    if largest_crowd is None:
-        whole_blocks = {"slice": F.lit(0), "label": F.col("id"), "in_main": F.lit(False), "tiles": F.lit(1)}
-        links = _links(classes.withColumns(whole_blocks), rule)
-        return _merged(nodes, _with_members(links, members.withColumnRenamed("node", "component")))
-
-    members = materialize(members)
-    classes = join_lookup(classes, blocks, ["key"], weight="block_size")
-    nodes, slice_size = materialize(_merged(nodes, _near_copies(nodes, rule))), _FIRST_SLICE_SIZE
-    while True:
-        slices = F.when(is_crowded, F.ceil(F.col("block_size") / slice_size)).otherwise(1)
-        sliced = classes.withColumn("slice", F.pmod(F.xxhash64("id", F.lit(slice_size)), slices))
-        placed_members = members.join(nodes.select("node", "component"), "node")
-        nodes = materialize(_merged(nodes, _new_edges(sliced, placed_members, rule)))
-        if slice_size >= largest_crowd:
-            return nodes
-        slice_size *= _SLICE_GROWTH
-
-
-def _merged(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The nodes after joining the components that edges lead between."""
-    merges = connected_components(edges).toDF("component", "merged")
-    moved = nodes.join(merges, "component", "left")
-    return moved.withColumn("component", F.coalesce("merged", "component")).drop("merged")
-
-
-def _tails(nodes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Each set's `size`, with its `tail` from every prefix key that another set has too."""
-    memberships = nodes.select("node", F.explode("keys").alias("key"))
-    frequencies = memberships.groupBy("key").agg(F.count("*").alias("frequency"))
-    rarest_first = (
-        join_lookup(memberships, frequencies, ["key"], weight="frequency")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "key"))).alias("ranked"))
-    )
-    size = F.size("ranked")
-    prefix = F.slice("ranked.frequency", 1, size - rule.fewest(size) + 1)
-    return (
-        rarest_first.select("node", "ranked", F.posexplode(prefix).alias("position", "frequency"))
-        .where(F.col("frequency") > 1)
-        .select("node", size.alias("size"), F.slice("ranked.key", F.col("position") + 1, size).alias("tail"))
-    )
-
-
-def _classes(tails: DataFrame, rule: LinkRule) -> DataFrame:
-    size = F.col("size")
-    bits = F.transform("tail", lambda key: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(key)))
-    described = {
-        "id": -1 - F.monotonically_increasing_id(),
-        "key": F.col("tail")[0],
-        "length": F.size("tail"),
-        # Each key flips one bit, so two tails differ in at least as many keys as their bitmaps do in bits.
-        "bitmap": _xor(bits),
-        # An anchor's tail is long enough for it to be the smaller set of a link, even to its own class.
-        "is_anchor": F.size("tail") >= rule.needed(size, size),
-    }
-    return tails.select("tail", "size").distinct().withColumns(described)
-
-
-def _links(classes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Links between `label`s, from comparing each anchor with the larger classes of its slice.
+def _search_one_tile(nodes: DataFrame, rule: LinkRule) -> DataFrame:
+    seats = {"size": F.size("keys"), "tail": F.col("keys"), "is_anchor": F.explode(F.lit([True, False]))}
+    return connected_components(_links(nodes.withColumns({"tile": F.lit("only"), **seats}), rule))
 
-    Anchors join on the `in_main` values that their partners may have, so pairs within the slice's
-    largest component are never formed. `tiles` splits the remaining work of a slice over tasks.
-    """
-    compared = ("id", "label", "size", "length", "bitmap", "tail")
-    a, b = ({name: F.col(f"{side}_{name}") for name in compared} for side in "ab")
-    partner_kinds = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
-    anchors = (
-        classes.where("is_anchor")
-        .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
-        .select("key", "slice", "tile", F.explode(partner_kinds).alias("in_main"), *compared)
-        .withColumnsRenamed({name: f"a_{name}" for name in compared})
-    )
-    partners = (
-        classes.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
-        .select("key", "slice", "tile", "in_main", *compared)
-        .withColumnsRenamed({name: f"b_{name}" for name in compared})
-    )
 
-    needed = rule.needed(a["size"], b["size"])
-    is_smaller = (a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["id"] < b["id"]))
-    may_link = a["length"] + b["length"] - F.bit_count(a["bitmap"].bitwiseXOR(b["bitmap"])) >= 2 * needed
-    do_link = F.size(F.array_intersect(a["tail"], b["tail"])) >= needed
-    meeting = ["key", "slice", "tile", "in_main"]
-    return (
-        on_all_cores(anchors, *meeting)
-        .join(on_all_cores(partners, *meeting), meeting)
-        .where(is_smaller & may_link & (b["length"] >= needed) & (a["label"] != b["label"]) & do_link)
-        .select(a["label"].alias("a"), b["label"].alias("b"))
-    )
+def _search_blocks(nodes: DataFrame, rule: LinkRule) -> DataFrame:
+    members, blocks = observed(_block_members(nodes, rule), largest=F.max("block_size"), members=F.count("*"))
+    components, slice_size = small_frame(nodes.sparkSession, [], "node bigint, component bigint"), _SETS_PER_TILE
+    with stashed(members) as members:
+        # Tails never share more than their sets do, so small blocks can be pooled to fill a tile.
+        pool = F.pmod(F.xxhash64("key"), F.lit(blocks.get["members"] // (4 * _SMALL_BLOCK) + 1))
+        while True:
+            part = F.pmod(F.xxhash64("node", "key", F.lit(slice_size)), F.ceil(F.col("block_size") / slice_size))
+            slices = F.when(F.col("block_size") < _SMALL_BLOCK, pool).otherwise(F.xxhash64("key", part))
+            seated = _seat_at_tiles(_with_component(members, components).withColumn("slice", slices))
+            components = connected_components(_links(seated, rule).union(components))
+            if slice_size >= (blocks.get["largest"] or 0):
+                return components
+            slice_size *= _SLICE_GROWTH
 
 
-def _with_members(links: DataFrame, members: DataFrame) -> DataFrame:
-    """The links, plus edges from each class that is an anchor or has a link to the components of its sets."""
-    links = materialize(links)
-    link_ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(True).alias("has_link")).distinct()
-    connected = members.join(broadcast_if_small(link_ends), "id", "left").where(F.col("is_anchor") | F.col("has_link"))
-    return links.union(connected.select("component", "id"))
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _near_copies(nodes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Links among sets that are equal once each drops at most one key. Each is compared with the first only."""
-    hashes = F.transform("keys", lambda key: F.xxhash64(key))
-    buckets = (
-        nodes.where(F.size("keys") > 0)
-        .select("node", _xor(hashes).alias("whole"), F.array_append(hashes, F.lit(0).cast("bigint")).alias("hashes"))
-        .select("node", F.explode(F.transform("hashes", lambda hashed: hashed.bitwiseXOR(F.col("whole")))))
-        .toDF("a", "bucket")
+def _block_members(nodes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each set's `size`, with its `tail` from every prefix `key` that another set has too."""
+    memberships = nodes.select("node", F.explode("keys").alias("key"))
+    frequencies = memberships.groupBy("key").agg(F.count("*").alias("frequency"))
+    # Numbers take less room than names in the tails.
+    numbered = frequencies.withColumn("number", F.monotonically_increasing_id())
+    rarest_first = (
+        join_lookup(memberships, numbered, ["key"], weight="frequency")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "number"))).alias("ranked"))
     )
-    firsts = buckets.groupBy("bucket").agg(F.min("a").alias("b"), F.count("*").alias("n")).where(F.col("n") > 1)
-    pairs = join_lookup(buckets, firsts, ["bucket"], weight="n").where(F.col("a") != F.col("b"))
-    for end in "ab":
-        pairs = pairs.join(nodes.select("node", "keys").toDF(end, f"{end}_keys"), end)
-    sizes = F.size("a_keys"), F.size("b_keys")
-    do_link = F.size(F.array_intersect("a_keys", "b_keys")) >= rule.needed(F.least(*sizes), F.greatest(*sizes))
-    return pairs.where(do_link).select("a", "b")
-
-
-def _new_edges(classes: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
-    """One pass over sliced classes. Each is labelled with the component that holds all its sets, or its own id."""
-    common_component = F.when(F.min("component") == F.max("component"), F.min("component"))
-    labels = members.groupBy("id").agg(F.coalesce(common_component, "id").alias("label"))
-    labelled = materialize(classes.join(labels, "id"))
-    mixed = labelled.where(F.col("label") == F.col("id")).select("id")
-    return _with_members(_links(_tiled(labelled), rule).distinct(), members.join(mixed, "id"))
-
-
-def _tiled(classes: DataFrame) -> DataFrame:
-    """Mark the largest component of each slice as `in_main`, and cut the other comparisons into `tiles`."""
-    components = classes.groupBy("key", "slice", "label").agg(
-        F.count("*").cast("double").alias("n"), F.count_if("is_anchor").alias("anchors")
+    size, length = F.size("ranked"), F.size("ranked") - F.col("position")
+    members = materialize(
+        rarest_first.select("node", "ranked", F.posexplode("ranked").alias("position", "first"))
+        .where((F.col("first.frequency") > 1) & (length >= rule.fewest(size)))
+        .select(
+            "node",
+            F.col("first.number").alias("key"),
+            size.alias("size"),
+            F.slice("ranked.number", F.col("position") + 1, length).alias("tail"),
+            (length >= rule.needed(size, size)).alias("may_anchor"),
+        )
     )
-    by_size = F.struct("n", "label")
-    open_pairs = F.sum("anchors") * F.sum("n") - F.max_by(F.col("anchors") * F.col("n"), by_size)
-    slices = components.groupBy("key", "slice").agg(
-        F.max_by("label", by_size).alias("main"),
-        F.sum("n").alias("classes"),
-        (F.floor(F.sqrt(open_pairs) / _ANCHORS_PER_TILE) + 1).alias("tiles"),
+    blocks = members.groupBy("key").agg(F.count("*").alias("block_size"), F.bool_or("may_anchor").alias("has_anchor"))
+    return join_lookup(members, blocks.where("has_anchor AND block_size > 1"), ["key"], weight="block_size")
+
+
+def _seat_at_tiles(members: DataFrame) -> DataFrame:
+    """Copy each member to tiles so that every anchor of a slice meets every member, unless both are in its core."""
+    core = F.max(F.struct("n", "anchors", "component")).alias("core")
+    slices = (
+        members.groupBy("slice", "component")
+        .agg(F.count("*").alias("n"), F.count_if("may_anchor").alias("anchors"))
+        .groupBy("slice")
+        .agg(F.sum("n").alias("n"), F.sum("anchors").alias("anchors"), core)
     )
-    tiled = join_lookup(classes, slices, ["key", "slice"], weight="classes")
-    return tiled.withColumn("in_main", F.col("label") == F.col("main"))
-
-
-def _xor(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total.bitwiseXOR(number))
+    roles = F.explode(F.when(F.col("may_anchor"), F.lit([True, False])).otherwise(F.lit([False])))
+    seats = join_lookup(members, slices, ["slice"], weight="n").withColumn("is_anchor", roles)
+    is_anchor, in_core, draw = F.col("is_anchor"), F.col("component") == F.col("core.component"), F.xxhash64("node")
+
+    def lots(of_anchors: Column) -> tuple[Column, Column]:
+        """Into how many lots one side is dealt outside the core, and inside it."""
+        total, core = (F.when(of_anchors, F.col(f"{at}anchors")).otherwise(F.col(f"{at}n")) for at in ("", "core."))
+        return F.ceil((total - core) / _SETS_PER_TILE), F.ceil(core / _SETS_PER_TILE)
+
+    (own_rest, own_core), (other_rest, other_core) = lots(is_anchor), lots(~is_anchor)
+    lot = F.when(in_core, own_rest + F.pmod(draw, own_core)).otherwise(F.pmod(draw, own_rest))
+    met = other_rest + F.when(in_core, 0).otherwise(other_core)
+    seats = seats.withColumn("lot", lot).withColumn("other", F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))))
+    tile = F.when(is_anchor, F.xxhash64("slice", "lot", "other")).otherwise(F.xxhash64("slice", "other", "lot"))
+    return seats.withColumn("tile", tile)
+
+
+def _links(seats: DataFrame, rule: LinkRule) -> DataFrame:
+    tiles = on_all_cores(seats.select("tile", "node", "size", "tail", "is_anchor"), "tile").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: spanning_links(tile, rule), "a bigint, b bigint")

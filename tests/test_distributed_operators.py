@@ -75,11 +75,10 @@ def test_contraction_joins_chains_and_stars(spark):
         (Containment(50), lambda a, b: 2 * len(a & b) >= min(len(a), len(b)) > 0, 4000),
     ],
 )
-@pytest.mark.parametrize("crowded_pairs", [10**9, 1])
-def test_set_groups_equal_all_pairs_linkage(spark, monkeypatch, rule, linked, vocabulary, crowded_pairs):
-    monkeypatch.setattr(set_groups, "_CROWDED_PAIRS", crowded_pairs)
-    monkeypatch.setattr(set_groups, "_ANCHORS_PER_TILE", 3)
-    monkeypatch.setattr(set_groups, "_FIRST_SLICE_SIZE", 8)
+@pytest.mark.parametrize("sets_per_tile", [10**6, 600, 20])
+def test_set_groups_equal_all_pairs_linkage(spark, monkeypatch, rule, linked, vocabulary, sets_per_tile):
+    monkeypatch.setattr(set_groups, "_SETS_PER_TILE", sets_per_tile)
+    monkeypatch.setattr(set_groups, "_SMALL_BLOCK", 5)
     random = Random(2)
     sets = [{f"k{int(vocabulary * random.random() ** 2)}" for _ in range(random.randrange(11))} for _ in range(700)]
     frame = small_frame(spark, enumerate(map(list, sets)), "id bigint, keys array<string>")
@@ -90,7 +89,7 @@ def test_set_groups_equal_all_pairs_linkage(spark, monkeypatch, rule, linked, vo
 
 
 def test_freely_combined_optional_keys_are_grouped_exactly(spark, monkeypatch):
-    monkeypatch.setattr(set_groups, "_CROWDED_PAIRS", 10_000)
+    monkeypatch.setattr(set_groups, "_SETS_PER_TILE", 100)
     random = Random(4)
     sets = [{"id", *(f"k{n}" for n in range(28) if random.random() < 0.25)} for _ in range(2000)]
     groups = profiling.linked_groups(
