@@ -68,7 +68,7 @@ class NgramModel:
             "n_bytes bigint, weight bigint, rare_keys array<bigint>",
             lambda block: _weigh(block, order, frequent.value),
         )
-        weighed = measured(_with_language_hash(rows), "text", *others, lookup, block_bytes=_BLOCK_BYTES)
+        weighed = measured(_by_language(rows), "text", *others, lookup, block_bytes=_BLOCK_BYTES)
         partial = stash(unique_numbers(weighed.drop("language"), "row_no"))
 
         wanted = partial.select("row_no", F.explode("rare_keys").alias("keys"))
@@ -126,8 +126,9 @@ class _SortedWeights:
         return is_here, self.weights[places] * is_here
 
 
-def _with_language_hash(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("language", _language_hash(F.col("lang"), F.col("half")))
+def _by_language(rows: DataFrame) -> DataFrame:
+    """A block of one language has far fewer distinct n-grams than a mixed one. This sorts and does not shuffle."""
+    return rows.withColumn("language", _language_hash(F.col("lang"), F.col("half"))).sortWithinPartitions("language")
 
 
 def _language_hash(lang: Column, half: Column) -> Column:
@@ -206,7 +207,7 @@ def _count(rows: DataFrame, order: int, learn_from: TextFilter | None, pooled: b
         grouped = grams.select("language", gram.alias("gram"), "uses", count.alias("count")).groupBy("language", "gram")
         return grouped.agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"), F.lit(length).alias("length"))
 
-    texts = _with_language_hash(rows).select("language", "text")
+    texts = _by_language(rows).select("language", "text")
     counted = map_batches(texts, count_blocks, "language bigint, gram bigint, uses bigint, count bigint")
     longest = stash(summed(counted, F.col("gram"), F.col("count"), order))
     if pooled:
