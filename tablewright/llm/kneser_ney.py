@@ -27,7 +27,7 @@ from tablewright.llm.arrays import bytes_of, factorize, lists, offsets_of, segme
 from tablewright.llm.batches import MEGABYTE, Measure, blocks, map_batches, measured
 from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.numbering import unique_numbers
-from tablewright.runtime import stash, union_all
+from tablewright.runtime import Keeper, stash, union_all, workspace
 
 TextFilter = Callable[[pa.Array], np.ndarray]
 
@@ -103,11 +103,13 @@ def train_ngram_model(
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
-    entries = stash(_weights(stash(_discounted(stash(_count(rows, order, learn_from, pooled)))), order))
-    shard = F.pmod("key", F.lit(entries.count() // _KEYS_PER_SHARD + 1))
-    arrays = entries.groupBy("tier", shard).agg(F.sort_array(F.collect_list(F.struct("key", "weight"))).alias("sorted"))
-    shards = arrays.select("tier", F.col("sorted.key").alias("keys"), F.col("sorted.weight").alias("weights"))
-    return NgramModel(order, stash(shards))
+    with workspace(rows.sparkSession) as keep:
+        grams = keep(_count(rows, order, learn_from, pooled, keep))
+        entries = keep(_weights(keep(_discounted(grams)), order, keep))
+        shard = F.pmod("key", F.lit(entries.count() // _KEYS_PER_SHARD + 1))
+        by_key = F.sort_array(F.collect_list(F.struct("key", "weight"))).alias("by_key")
+        shards = entries.groupBy("tier", shard).agg(by_key).select("tier", "by_key.key", "by_key.weight")
+        return NgramModel(order, stash(shards.toDF("tier", "keys", "weights")))
 
 
 @dataclass(frozen=True)
@@ -190,7 +192,7 @@ def _weigh(block: pa.RecordBatch, order: int, frequent: _SortedWeights) -> Seque
     return pc.binary_length(block["text"]), totals, lists(by_text, offsets_of(np.bincount(rows, minlength=len(totals))))
 
 
-def _count(rows: DataFrame, order: int, learn_from: TextFilter | None, pooled: bool) -> DataFrame:
+def _count(rows: DataFrame, order: int, learn_from: TextFilter | None, pooled: bool, keep: Keeper) -> DataFrame:
     """Every n-gram up to the order, with its `uses` in all texts and its Kneser-Ney `count`."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -209,11 +211,11 @@ def _count(rows: DataFrame, order: int, learn_from: TextFilter | None, pooled: b
 
     texts = _by_language(rows).select("language", "text")
     counted = map_batches(texts, count_blocks, "language bigint, gram bigint, uses bigint, count bigint")
-    longest = stash(summed(counted, F.col("gram"), F.col("count"), order))
+    longest = keep(summed(counted, F.col("gram"), F.col("count"), order))
     if pooled:
         all_languages = _language_hash(F.lit(""), F.col("language").bitwiseAND(1))
         twice = longest.withColumn("language", F.explode(F.array_distinct(F.array("language", all_languages))))
-        longest = stash(summed(twice, F.col("gram"), F.col("count"), order))
+        longest = keep(summed(twice, F.col("gram"), F.col("count"), order))
     levels = [longest]
     for length in range(order - 1, 0, -1):
         # A shorter n-gram counts the different bytes before it, unless it starts a text and so has none.
@@ -250,7 +252,7 @@ def _discounted(grams: DataFrame) -> DataFrame:
     )
 
 
-def _weights(grams: DataFrame, order: int) -> DataFrame:
+def _weights(grams: DataFrame, order: int, keep: Keeper) -> DataFrame:
     """The `key`, `weight` and `tier` of every n-gram and context. A context is coded by its negative."""
     contexts = grams.groupBy("language", (-F.shiftright("gram", 8)).alias("code"))
     parts = [contexts.agg(F.sum("uses").alias("uses"), F.log(F.max("backoff")).alias("nats"))]
@@ -260,7 +262,7 @@ def _weights(grams: DataFrame, order: int) -> DataFrame:
     for length in range(1, order + 1):
         entries = level.select("language", "gram", "uses", gain, probability).toDF(*parts[0].columns, "shorter")
         if length < order:
-            entries = stash(entries)
+            entries = keep(entries)
             longer = grams.where(F.col("length") == length + 1).withColumn("code", _last_bytes(length))
             level = longer.join(entries.drop("uses", "nats"), ["language", "code"])
         parts.append(entries.drop("shorter"))
