@@ -51,10 +51,10 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
         languages, scores, sizes = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         for row, (features, weights) in enumerate(_vectors(texts, self.idf)):
+            sizes[row] = has_letter[row] * len(features)
             if has_letter[row] and self.languages:
                 cosines = weights @ self.centroids.take(features, axis=0)
-                best = cosines.argmax()
-                languages[row], scores[row], sizes[row] = self.languages[best], min(cosines[best], 1.0), len(features)
+                languages[row], scores[row] = self.languages[cosines.argmax()], min(cosines.max(), 1.0)
         return languages, scores, sizes
 
 
@@ -70,7 +70,7 @@ def identify_languages(
 
     Rows teach the model if they have a `lang` and a letter and are not `held_out`; a null condition holds
     nothing out. A text without a letter, null included, is 'und' with score 0 and is rejected. If no row
-    teaches anything, that is the result for all of them. Equal texts get equal results.
+    teaches anything, the other texts are 'und' too, but are not rejected. Equal texts get equal results.
 
     Args:
         max_examples: Centroids are fitted to a hash sample of at most this many distinct texts per language.
@@ -84,14 +84,15 @@ def identify_languages(
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     label = F.when(~is_held_out, F.col("lang").cast("string"))
     rows = identified(documents, is_held_out.alias("held_out"), label.alias("lang"))
-    matches = stash(nearest_languages(rows, fit_language_model(rows, centroids_per_language, max_examples)))
+    model = fit_language_model(rows, centroids_per_language, max_examples)
+    matches = stash(nearest_languages(rows, model))
 
     # The squared tangent of the angle to the centroid falls in step with the number of features.
     scatter = F.greatest(F.try_divide(F.lit(1), F.pow("score", 2)) - 1, F.lit(1e-6)) * F.col("n_features")
     confirmed = matches.where((F.col("lang") == F.col("lang_pred")) & (F.col("n_features") > 0))
-    one_per_language = quantiles(confirmed, "lang_pred", F.log(scatter), log_scatter=0.5)
+    one_per_language = quantiles(confirmed, ["lang_pred"], F.log(scatter), log_scatter=0.5)
     usual = F.pow(1 + F.try_divide(F.exp("log_scatter"), "n_features"), -0.5)
-    min_score = min_closeness * F.coalesce(usual, F.lit(1.0))
+    min_score = min_closeness * F.coalesce(usual, F.lit(1.0 if model.languages else 0.0))
     return matches.join(F.broadcast(one_per_language), "lang_pred", "left").select(
         "doc_id",
         "held_out",

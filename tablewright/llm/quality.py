@@ -17,6 +17,8 @@ from tablewright.operators.joins import broadcast_if_small
 from tablewright.runtime import freeing_shuffles, stash
 
 _MIN_WORDS_PER_SYMBOL = 10
+# In a language with few documents one half's model can be much the better one, so each has its own band.
+_MODEL = ["lang", "half"]
 
 
 def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, min_ratio: float = 2.5) -> DataFrame:
@@ -48,7 +50,7 @@ def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, m
         scores = stash(model.score(rows.withColumn("half", 1 - half), SURFACE))
     bands = perplexity_bands(scores.where(_is_ordinary(scores)), fence, min_ratio)
     in_band = F.coalesce(F.col("perplexity").between(F.col("lower_bound"), F.col("upper_bound")), F.lit(False))
-    return scores.join(broadcast_if_small(bands), "lang", "left").select(
+    return scores.join(broadcast_if_small(bands), _MODEL, "left").select(
         "doc_id",
         *Surface._fields,
         (in_band & ~F.col("base_failed")).alias("kept"),
@@ -61,11 +63,11 @@ def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, m
 
 
 def perplexity_bands(scores: DataFrame, fence: float, min_ratio: float) -> DataFrame:
-    """The `lower_bound` and `upper_bound` of each `lang`, from the `perplexity` of all its rows."""
-    spread = quantiles(scores, "lang", F.log("perplexity"), low=0.25, median=0.5, high=0.75)
+    """The `lower_bound` and `upper_bound` of each `lang` and `half`, from the `perplexity` of all its rows."""
+    spread = quantiles(scores, _MODEL, F.log("perplexity"), low=0.25, median=0.5, high=0.75)
     median, least = F.col("median"), F.lit(math.log(min_ratio))
     return spread.select(
-        "lang",
+        *_MODEL,
         F.exp(median - F.greatest(fence * (median - F.col("low")), least)).alias("lower_bound"),
         F.exp(median + F.greatest(fence * (F.col("high") - median), least)).alias("upper_bound"),
     )

@@ -53,5 +53,6 @@ def test_odd_rows_each_get_a_result(spark):
 
 
 def test_without_labels_or_rows_nothing_is_identified(spark):
-    assert bag(identify_languages(frame(spark, [(1, prose(1), None)])), "lang_pred", "rejected") == {("und", True): 1}
+    unlabelled = identify_languages(frame(spark, [(1, prose(1), None), (2, "123", None)]))
+    assert bag(unlabelled, "doc_id", "lang_pred", "rejected").keys() == {(1, "und", False), (2, "und", True)}
     assert identify_languages(frame(spark, [])).collect() == []

@@ -117,7 +117,13 @@ def test_both_bands_reject_and_clean_text_stays_however_often_it_is_copied(spark
     assert {doc_id for doc_id, row in verdicts.items() if not row.kept} == junk.keys()
     assert not any(verdicts[doc_id].base_failed for doc_id in junk)
     assert verdicts[300].perplexity > verdicts[300].upper_bound and verdicts[303].perplexity < verdicts[303].lower_bound
-    assert len({row.upper_bound for row in verdicts.values()}) == 3
+    assert len({(row.lang, row.upper_bound) for row in verdicts.values()}) == 3 * 2
+    assert len({round(row.upper_bound, 1) for row in verdicts.values()}) > 1
+
+
+def test_a_language_of_two_unequal_documents_keeps_both(spark):
+    rows = [(2 * n + long, prose(2 * n + long, 3000 if long else 12), str(n)) for n in range(12) for long in (0, 1)]
+    assert bag(judge_quality(frame(spark, rows), min_ratio=1.2), "kept") == {(True,): 24}
 
 
 def test_odd_rows_each_get_their_counts_and_a_verdict(spark):
