@@ -41,7 +41,7 @@ class Likeness:
         threshold: The least weighted Jaccard similarity of their shingle counts.
         bands, band_length: A pair of similarity s shares no bucket with chance (1 - s ** band_length) ** bands,
             which with the defaults is 3 in a million at the threshold.
-        tile_seats: About how many texts are compared at once. A text takes a seat per 512 shingles.
+        tile_seats: The size of a tile. A text takes a seat per 512 shingles, or a whole tile.
     """
 
     shingle_words: int = 5
@@ -90,7 +90,8 @@ def _sketches(rows: DataFrame, likeness: Likeness) -> DataFrame:
             Shingles.of(block["text"][start : start + _TEXTS_PER_SKETCH], likeness.shingle_words)
             for start in range(0, block.num_rows, _TEXTS_PER_SKETCH)
         ]
-        seats = -(-np.concatenate([part.sizes() for part in parts]) // _UNITS_PER_SEAT)
+        sizes = np.concatenate([part.sizes() for part in parts])
+        seats = np.minimum(-(-sizes // _UNITS_PER_SEAT), likeness.tile_seats)
         return seats, pa.concat_arrays([part.band_keys(likeness.bands, likeness.band_length) for part in parts])
 
     return measured(rows, "text", Measure("seats bigint, buckets array<bigint>", sketch), block_bytes=MEGABYTE // 4)

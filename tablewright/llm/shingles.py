@@ -12,7 +12,7 @@ from tablewright.llm.arrays import combine, expand, factorize, lists, offsets_of
 from tablewright.llm.darts import dart_signatures
 from tablewright.llm.words import split_words
 
-_COLUMNS_PER_PRODUCT = 2048
+_CELLS_PER_PRODUCT = 2**22
 
 
 class Shingles(NamedTuple):
@@ -58,9 +58,10 @@ def similarities(units: pa.ListArray) -> np.ndarray:
     is_shared = np.bincount(ids) > 1
     rows, columns = owners(sizes)[is_shared[ids]], (np.cumsum(is_shared) - 1)[ids[is_shared[ids]]]
     common, width = np.zeros((len(sizes), len(sizes))), np.count_nonzero(is_shared)
-    for start in range(0, width, _COLUMNS_PER_PRODUCT):
-        part = np.zeros((len(sizes), min(_COLUMNS_PER_PRODUCT, width - start)), np.float32)
-        inside = (columns >= start) & (columns < start + _COLUMNS_PER_PRODUCT)
+    step = max(_CELLS_PER_PRODUCT // len(sizes), 1)
+    for start in range(0, width, step):
+        part = np.zeros((len(sizes), min(step, width - start)), np.float32)
+        inside = (columns >= start) & (columns < start + step)
         part[rows[inside], columns[inside] - start] = 1
         common += part @ part.T
     np.fill_diagonal(common, sizes)

@@ -65,7 +65,8 @@ def test_no_link_is_lost_however_crowded_a_bucket_is(spark, monkeypatch, tile_se
 
 
 def test_of_odd_rows_exactly_one_of_each_class_stays(spark):
-    documents = frame(spark, [*odd_rows(), (None, prose(907), "north"), (None, prose(912), "south")])
+    copies = [(None, prose(907), "north"), (None, prose(912), "south"), (999, edited(prose(904, 60_000), 1, 9), None)]
+    documents = frame(spark, [*odd_rows(), *copies])
     kept = remove_near_duplicates(documents)
     assert kept.columns == documents.columns
     ids = [900, 903, 904, 905, 906, 907, 909, 909, None, None, -(2**63), 2**63 - 1]
