@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import reduce, wraps
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,20 @@ def count_filled(names: Iterable[str]) -> Column:
     return count_true(F.isnotnull(quoted(name)) for name in names)
 
 
+def reused(build: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """Build a large expression once for each `Column` object. Every node of it costs calls to the JVM."""
+    built: dict[int, Column] = {}
+
+    @wraps(build)
+    def build_once(column: Column) -> Column:
+        if id(column) not in built:
+            built[id(column)] = build(column)
+            weakref.finalize(column, built.pop, id(column), None)
+        return built[id(column)]
+
+    return build_once
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly `value` once, however often `body` uses it."""
     return F.get(F.transform(F.array(value), body), 0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tablewright.functions import outlines, tokens
-from tablewright.functions.columns import any_of, let, string_array
+from tablewright.functions.columns import any_of, let, reused, string_array
 
 _TEXT = StringType()
 _UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
@@ -27,6 +27,7 @@ _MARKER = "m" + secrets.token_hex(5)
 _ONLY_MARKER = StructType([StructField(_MARKER, _TEXT)])
 
 
+@reused
 def is_json(document: Column) -> Column:
     """Whether the text is exactly one standard JSON value."""
     return _parse(tokens.tokenize(document), _TEXT).isNotNull() | _oversized(document).isNotNull()
@@ -58,6 +59,7 @@ def may_mention(document: Column, names: Iterable[str]) -> Column:
     return any_of(document.contains(text) for text in [*(f'"{name}"' for name in dict.fromkeys(names)), "\\"])
 
 
+@reused
 def written_keys(document: Column) -> Column:
     """The top-level keys as written, repeats included, or NULL unless the text is an object."""
     found = F.map_keys(_parse(document, MapType(_TEXT, _TEXT)))
@@ -74,6 +76,7 @@ def has_repeats(written: Column) -> Column:
     return F.size(F.array_distinct(written)) < F.size(written)
 
 
+@reused
 def members(document: Column) -> Column:
     """A map from each top-level key to its token, or NULL unless the text is an object.
 
@@ -118,6 +121,7 @@ def pick(document: Column, wanted: Sequence[str]) -> Column:
     return F.coalesce(picked, _if_opens_with("{", document, let(_oversized_members(document), pick_from)))
 
 
+@reused
 def elements(document: Column) -> Column:
     """The tokens of an array's elements, or NULL unless the text is an array."""
     found = _parse(tokens.tokenize(document), ArrayType(_TEXT))
@@ -151,6 +155,7 @@ def _parse(document: Column, value_type: DataType) -> Column:
     return let(F.from_json(wrapped, schema, _STRICT | _UNLIMITED), first_if_marked)
 
 
+@reused
 def _oversized(document: Column) -> Column:
     """The `outlines.flattened` content of a long, valid container; NULL for any other text."""
     skipped = F.concat(F.lit('{"":'), outlines.with_empty_strings(document), F.lit("}"))
@@ -158,6 +163,7 @@ def _oversized(document: Column) -> Column:
     return F.when(is_long & is_valid, _parse(outlines.flattened(tokens.tokenize(document)), ArrayType(_TEXT)))
 
 
+@reused
 def _oversized_members(document: Column) -> Column:
     return let(_oversized(document), lambda flat: _last_of_each_key(_every_other(flat, 0), _every_other(flat, 1)))
 

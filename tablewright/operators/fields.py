@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ class FieldPicker:
 
     def read(self, rows: DataFrame) -> DataFrame:
         """Add the column `picked`, which is NULL unless the payload is an object."""
-        return rows.withColumn("picked", once(documents.pick(F.col("raw_payload"), list(self._fields))))
+        return rows.withColumn("picked", _picked(tuple(self._fields)))
 
     def token(self, key: str) -> Column:
         """The key's token: NULL if the key is missing or the payload is no object."""
@@ -44,7 +45,7 @@ class FieldPicker:
         is_member = F.expr(self._choice(keys, Precedence.PRESENT)).isNotNull()
         if not bare_names:
             return is_member
-        return F.when(F.col("picked").isNull(), documents.names_any(F.col("raw_payload"), keys)).otherwise(is_member)
+        return F.when(F.col("picked").isNull(), documents.names_any(_payload(), keys)).otherwise(is_member)
 
     def find(self, column: ColumnDesign) -> Column:
         """The token that a column takes from its source keys, or NULL."""
@@ -62,7 +63,7 @@ class FieldPicker:
     def is_record(self) -> Column:
         """The same test as `is_record`, without listing all keys. `_raw` must be among those picked."""
         is_unwrapped = F.col("picked").isNotNull() & self.token(RAW_KEY).isNull()
-        return is_unwrapped & ~documents.is_empty_object(F.col("raw_payload"))
+        return is_unwrapped & ~documents.is_empty_object(_payload())
 
     def _choice(self, keys: Sequence[str], precedence: Precedence) -> str:
         constants = {"null": tokens.JSON_NULL, "empty": tokens.EMPTY_STRING}
@@ -72,12 +73,12 @@ class FieldPicker:
 
 def payload_keys() -> Column:
     """The sorted distinct keys of `raw_payload`, or NULL unless it is an object."""
-    return documents.keys(F.col("raw_payload"))
+    return documents.keys(_payload())
 
 
 def payload_members() -> Column:
     """The members of `raw_payload` as a map from key to token, or NULL unless it is an object."""
-    return documents.members(F.col("raw_payload"))
+    return documents.members(_payload())
 
 
 def is_record(keys: Column) -> Column:
@@ -87,7 +88,7 @@ def is_record(keys: Column) -> Column:
 
 def mentioning(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Leave out payloads that cannot have any of the keys. That costs a small fraction of parsing them."""
-    return rows.where(documents.may_mention(F.col("raw_payload"), keys))
+    return rows.where(documents.may_mention(_payload(), keys))
 
 
 def with_keys(rows: DataFrame) -> DataFrame:
@@ -148,6 +149,17 @@ def date_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+@cache
+def _payload() -> Column:
+    """Always the same object, so that the expressions which read it are `reused`."""
+    return F.col("raw_payload")
+
+
+@lru_cache(maxsize=64)
+def _picked(keys: tuple[str, ...]) -> Column:
+    return once(documents.pick(_payload(), keys))
+
+
 def _listed_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per payload and listed key that holds anything but JSON null."""
     picker = FieldPicker(keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from codecs import BOM_UTF8
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,7 @@ def parse_payloads(objects: DataFrame) -> DataFrame:
 
     Adds `size_bytes`, `is_json`, `raw_text`, `raw_payload`, `payload_type` and `member_count`.
     """
-    content, keys, is_json = F.col("content"), F.col("written_keys"), F.col("is_json")
-    after_mark = F.substr(content, F.lit(len(BOM_UTF8) + 1))
-    body = F.when(F.startswith(content, F.lit(BOM_UTF8)), after_mark).otherwise(content).cast("string")
+    content, body, keys, is_json = F.col("content"), _body(), F.col("written_keys"), F.col("is_json")
     is_valid = F.is_valid_utf8(body) & (keys.isNotNull() | documents.is_json(body))
 
     raw_text = F.make_valid_utf8(content.cast("string"))
@@ -48,3 +47,11 @@ def parse_payloads(objects: DataFrame) -> DataFrame:
         )
         .drop("written_keys")
     )
+
+
+@cache
+def _body() -> Column:
+    """The content as text, without a byte order mark."""
+    content = F.col("content")
+    after_mark = F.substr(content, F.lit(len(BOM_UTF8) + 1))
+    return F.when(F.startswith(content, F.lit(BOM_UTF8)), after_mark).otherwise(content).cast("string")
