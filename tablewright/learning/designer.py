@@ -79,7 +79,8 @@ def learn_design(rows: DataFrame, live: Mapping[str, DataFrame]) -> Draft:
     sizes = shapes.groupBy("entity").agg(F.sum("n").alias("total"))
     families, keys = _split_off_families(_profile(shapes.select("entity", "n", F.inline("fields")), "entity", sizes))
     links = _same_field(shapes, keys, lookalikes, live).join(keys, ["entity", "field_key"])
-    profiles = (_collect(found.join(measures, "field_key", "left")) for found in (keys.where("is_frequent"), links))
+    main_class = ["field_key", "value_class"]
+    profiles = (_collect(found.join(measures, main_class, "left")) for found in (keys.where("is_frequent"), links))
     findings = drafts.Findings([table for _, table in routes], *profiles, list_members, families)
 
     columns = small_frame(spark, drafts.draft_columns(findings), drafts.DRAFT)
@@ -128,7 +129,8 @@ def _split_off_families(keys: DataFrame) -> tuple[list[Row], DataFrame]:
 
 def _measure_values(fields: DataFrame, *key: str) -> DataFrame:
     token = F.col("token")
-    return fields.where(tokens.is_filled(token)).groupBy(*key).agg(*value_measures(token, F.xxhash64("id", token)))
+    by_class = fields.where(tokens.is_filled(token)).groupBy(*key, value_class(token).alias("value_class"))
+    return by_class.agg(*value_measures(token, F.xxhash64("id", token)))
 
 
 def _lookalike_columns(fields: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
@@ -156,7 +158,7 @@ def _list_members(fields: DataFrame) -> list[Row]:
         )
         sizes = cells.groupBy("list_key").agg(F.sum("elements").alias("total"))
         frequent = _profile(cells, "list_key", sizes.where(F.col("total") > 1)).where("is_frequent")
-        return _collect(frequent.join(_measure_values(parsed, *member), member, "left"))
+        return _collect(frequent.join(_measure_values(parsed, *member), [*member, "value_class"], "left"))
 
 
 def _profile(cells: DataFrame, owner: str, sizes: DataFrame) -> DataFrame:

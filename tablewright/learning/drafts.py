@@ -143,7 +143,7 @@ def _field_column(field: Sequence[Row], owner: str) -> _Column:
     if kind == TEXT and integers * 100 > filled * _MOSTLY_PERCENT:
         kind = INTEGER
     # Of `user` and `email`, the name that says what the values are is the better one.
-    name = next((key.base for key in field if main.value_class in key.base.split("_")), main.base)
+    name = next((key.base for key in field if main.value_class == "email" and "mail" in key.base), main.base)
     keys = [key.field_key for key in field]
     return _Column(name, kind, FIELD, keys, min(1.0, filled / main.total), describe_field(name, owner, main))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ _ENDINGS = {
 
 
 def value_measures(token: Column, draw: Column) -> list[Column]:
-    """The aggregates over a key's filled tokens that `describe_field` reads. The lowest `draw` picks the example."""
+    """What `describe_field` reads, as aggregates over a key's tokens. The lowest `draw` picks the example."""
     text = tokens.to_scalar_text(token)
     return [
         F.count("*").alias("values"),
@@ -54,6 +56,8 @@ def _kind_of_values(profile: Row) -> str:
         return "true or false"
     elif profile.value_class == "integer":
         kind = "a whole number"
+    elif re.fullmatch(r"-?[0-9]+\.[0-9]+", profile.example):
+        kind = "a decimal number"
     elif profile.distinct_values <= min(_MAX_CATEGORIES, profile["values"] / 3):
         kind = f"one of about {profile.distinct_values} categories"
     elif profile.mean_words >= _MIN_WORDS_IN_PROSE:
