@@ -15,13 +15,14 @@ _SPARE_ROWS = 20
 
 
 def quantiles(rows: DataFrame, group: Sequence[str], logarithm: Column, **shares: float) -> DataFrame:
-    """Named quantiles per group, over all rows and to three decimals.
+    """The number of `rows` and named quantiles per group, over all rows and to three decimals.
 
     They are read from a histogram, which stays small for a value of narrow range such as a logarithm.
     """
     histogram = rows.groupBy(*group, F.round(logarithm, _DECIMALS).alias("value")).count()
     return histogram.groupBy(*group).agg(
-        *(F.percentile("value", share, F.col("count")).alias(name) for name, share in shares.items())
+        F.sum("count").alias("rows"),
+        *(F.percentile("value", share, F.col("count")).alias(name) for name, share in shares.items()),
     )
 
 

@@ -17,6 +17,7 @@ from tablewright.operators.joins import broadcast_if_small
 from tablewright.runtime import freeing_shuffles, stash
 
 _MIN_WORDS_PER_SYMBOL = 10
+_INEXPERIENCE = 3.0
 # In a language with few documents one half's model can be much the better one, so each has its own band.
 _MODEL = ["lang", "half"]
 
@@ -39,6 +40,7 @@ def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, m
         fence: The band reaches this many times as far from the median log perplexity as the quartile
             on that side does. 7 gives Tukey's outer fences.
         min_ratio: However uniform a language is, its band spans the median divided and multiplied by this.
+            For a language of few documents it reaches further up.
 
     Returns:
         `doc_id`, the counts of `Surface`, `kept`, `perplexity`, `lower_bound`, `upper_bound`, `lang`, `text_hash`.
@@ -66,10 +68,12 @@ def perplexity_bands(scores: DataFrame, fence: float, min_ratio: float) -> DataF
     """The `lower_bound` and `upper_bound` of each `lang` and `half`, from the `perplexity` of all its rows."""
     spread = quantiles(scores, _MODEL, F.log("perplexity"), low=0.25, median=0.5, high=0.75)
     median, least = F.col("median"), F.lit(math.log(min_ratio))
+    # A model of few documents has not met the notices and quotations that ordinary ones hold now and then.
+    inexperience = 1 + _INEXPERIENCE / F.sqrt("rows")
     return spread.select(
         *_MODEL,
         F.exp(median - F.greatest(fence * (median - F.col("low")), least)).alias("lower_bound"),
-        F.exp(median + F.greatest(fence * (F.col("high") - median), least)).alias("upper_bound"),
+        F.exp(median + F.greatest(fence * (F.col("high") - median), least * inexperience)).alias("upper_bound"),
     )
 
 
