@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tablewright.operators import migrate
 from tablewright.operators.extract import Extraction, Tally, Target
 from tablewright.plans.design import TableDesign
-from tablewright.plans.evolution import covering, narrowed_columns, only_widens
+from tablewright.plans.evolution import covering, keeps_all_values, narrowed_columns, only_widens
 from tablewright.runtime import in_even_files, in_parallel, union_all
 from tablewright.sources import layout
 from tablewright.sources.layout import LIVE_PREFIX, PROPOSED_PREFIX
@@ -109,7 +109,7 @@ def backfill(change: Change, designs: Sequence[TableDesign]) -> None:
         change.tables[PROPOSED_PREFIX + design.entity] = Table(design.schema)
     for (design, table), copy in zip(sources, copies):
         change.extend(PROPOSED_PREFIX + design.entity, copy)
-        if covering(design, table.schema) != design:
+        if not keeps_all_values(design, table.schema):
             change.tables |= {original_name(part): table for part in copy.parts}
     awaiting = set(change.notes.get(_AWAITING_BACKFILL, ()))
     change.notes[_AWAITING_BACKFILL] = sorted(awaiting.difference(design.entity for design in designs))

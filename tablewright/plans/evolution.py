@@ -18,6 +18,15 @@ def only_widens(design: TableDesign, stored: StructType) -> bool:
     )
 
 
+def keeps_all_values(design: TableDesign, stored: StructType) -> bool:
+    """Whether the design has every stored column, in a type that holds all its values."""
+    proposed = column_types(design.schema)
+    return all(
+        name in proposed and common_type([proposed[name], kind]) == proposed[name]
+        for name, kind in column_types(stored).items()
+    )
+
+
 def narrowed_columns(design: TableDesign, stored: StructType) -> list[ColumnDesign]:
     """The design's columns whose new type cannot hold every value of the stored one."""
     types = column_types(stored)

@@ -61,7 +61,7 @@ def after_cycle(stored, proposed):
     return tables
 
 
-def count_filled(rows, name):
+def values_in(rows, name):
     return sum(row.get(name) is not None for row in rows)
 
 
@@ -79,7 +79,7 @@ def proposal_review(tables):
         status = "NEW" if not old else "UNCHANGED" if old == new else "MODIFIED"
         for name, kind in new.items():
             change = "added" if name not in old else "same" if old[name] == kind else "retyped"
-            values = (count_filled(side, name) for side in (live, rows, rows))
+            values = (values_in(side, name) for side in (live, rows, rows))
             yield table, name, old.get(name), kind, change, status, len(live), len(rows), len(rows), *values
 
 
