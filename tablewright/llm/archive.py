@@ -64,7 +64,8 @@ class ContentArchive:
         `response` and the others are `revisit` records that refer to it. A null id ranks lowest, and of
         repeated rows exactly one is the response. Null html is empty, a null address is 'about:blank', and
         control characters in an address are percent-encoded. Ids are kept in the fields `Page-ID` and
-        `Refers-To-Page-ID`, which are left out when null.
+        `Refers-To-Page-ID`, which are left out when null. Pages are stored whole, other columns are ignored,
+        and an empty table adds nothing.
         """
         payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
         described = pages.select(

@@ -38,6 +38,7 @@ def find_contamination(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered. An item of fewer
     words must occur whole. Null texts have no words, and an item without words matches nothing. Items
     that share an id count as one. An item with a null id makes hits but is not among the `item_ids`.
+    Every row is searched whole and answered, other columns are ignored, and an empty benchmark gives no hits.
 
     Args:
         shard_bytes: Text per suffix array. A task needs about 25 times as much memory. Raise it for a

@@ -71,6 +71,7 @@ def identify_languages(
     Rows teach the model if they have a `lang` and a letter and are not `held_out`; a null condition holds
     nothing out. A text without a letter, null included, is 'und' with score 0 and is rejected. If no row
     teaches anything, the other texts are 'und' too, but are not rejected. Equal texts get equal results.
+    Texts are read whole, other columns are ignored, and an empty table gives no rows.
 
     Args:
         max_examples: Centroids are fitted to a hash sample of at most this many distinct texts per language.

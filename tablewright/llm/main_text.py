@@ -66,6 +66,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     Character references are decoded, and blocks and words are parted by one space. Furniture inside the
     chosen stretch, such as an advert between two paragraphs, is left out. A page that is null, empty or
     nothing but furniture gives ''. Null and repeated ids and addresses are passed on as they are.
+    Pages are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = pages.sparkSession.sparkContext.broadcast(weights)
     extract = Measure("text string", lambda block: [[main_text(h, shared.value) for h in block["html"].to_pylist()]])

@@ -57,6 +57,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     Words are lower-cased and parted by ASCII white space. Texts shorter than a shingle are alike only if
     all their words are, so null, empty and blank texts form one class. A class is represented by its lowest
     `doc_id`; null ids rank last, and ties go to the lowest `text_hash`. Repeated rows get the same result.
+    Texts are read whole, other columns are ignored, and an empty table gives no rows.
 
     Returns:
         `doc_id`, `class_id` (the representative's id), `class_size` (rows), `is_representative`, `text_hash`.

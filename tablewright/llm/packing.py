@@ -26,6 +26,7 @@ def cut_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> DataFra
     """Encode (`doc_id`, `text`) rows into pieces of `capacity` ids, but for a first one that takes the remainder.
 
     A null or empty text is one piece that holds the end id. Rows with a null or repeated id are cut like any other.
+    Texts are read whole, other columns are ignored, and an empty table gives no rows.
 
     Returns:
         `doc_id`, `piece` (from 0), `start` (in the document), `length`, `ids` (little-endian unsigned 32-bit).

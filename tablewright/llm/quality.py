@@ -33,7 +33,7 @@ def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, m
 
     Rows with a null or empty `lang` are scored by the model of all languages and share a band. A language
     without an ordinary document has no band and keeps nothing. A null or empty text fails the base rules.
-    Equal rows get equal verdicts.
+    Equal rows get equal verdicts. Texts are read whole, other columns are ignored, and an empty table gives no rows.
 
     Args:
         order: The length of the longest n-grams.

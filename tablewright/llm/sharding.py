@@ -39,7 +39,8 @@ def shard_documents(documents: DataFrame, shards: int, *carried: Column | str) -
     """Shard (`doc_id`, `text`) rows by bytes, in the shuffled order of a hash of the text, keeping copies together.
 
     A row's `size` is its text's UTF-8 bytes plus 8; null and empty texts are one group. Within a group slots
-    follow `doc_id`, null first, and repeated rows take one slot each.
+    follow `doc_id`, null first, and repeated rows take one slot each. A text too long to share a shard gets its
+    own. Columns that are not `carried` are ignored, and an empty table gives no rows.
 
     Returns:
         `doc_id`, `size`, the `carried` columns, `shard` and `slot`.

@@ -41,6 +41,7 @@ def write_token_files(
     A null or empty text is just the end id. Null ids come first, and rows that share an id are all
     written, in the order of their text's hash. Each attempt of a task writes a file of its own and only
     the manifest, written last, says which files count, so a lost executor leaves nothing half-read.
+    Texts are encoded whole, other columns are ignored, and an empty table gives a manifest without files.
 
     Args:
         files: How many files to aim for; by default the session's number of shuffle partitions.

@@ -102,7 +102,8 @@ def count_word_pieces(documents: DataFrame, automaton: PieceAutomaton) -> DataFr
     """The `doc_id`, `text_hash`, `n_words`, `n_tokens` and `n_unknown` of each (`doc_id`, `text`) row.
 
     Words are parted by ASCII white space and may have any length. A word that the vocabulary cannot
-    spell is one unknown token. A null or empty text has none of the three.
+    spell is one unknown token. A null or empty text has none of the three. Rows with a null or repeated id
+    are counted like any other, other columns are ignored, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(automaton)
 
