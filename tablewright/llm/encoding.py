@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tablewright.llm.arrays import binaries, bytes_of
@@ -96,11 +97,18 @@ class Encoder:
             # The stretches that came first are mostly the frequent ones.
             half = len(self._known) // 2
             self._known, self._known_ids = self._known[:half], self._known_ids[:half]
-        before = len(self._known)
-        encoded = pa.concat_arrays([self._known, stretches]).dictionary_encode()
-        known_ids = pa.concat_arrays([self._known_ids, self._tokenize(encoded.dictionary[before:])])
-        self._known, self._known_ids = encoded.dictionary, known_ids
-        return known_ids.take(encoded.indices[before:])
+        encoded = stretches.dictionary_encode()
+        # The block's distinct stretches are the smaller side, so they are the ones put into a hash table.
+        in_block = pc.index_in(self._known, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[in_block.drop_null()] = pc.indices_nonzero(in_block.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._known) + np.arange(len(unknown))
+
+        new = encoded.dictionary.take(unknown)
+        known_ids = pa.concat_arrays([self._known_ids, self._tokenize(new)])
+        self._known, self._known_ids = pa.concat_arrays([self._known, new]), known_ids
+        return known_ids.take(places).take(encoded.indices)
 
     def _tokenize(self, texts: pa.Array) -> pa.LargeListArray:
         parts = [pa.array([], _ID_LISTS)]
