@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -75,6 +77,22 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def first_true(test: Callable[[np.ndarray, np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Many binary searches at once: where in each range a test turns true, or its end if it never does.
+
+    The test takes the numbers of some of the ranges, and a place in each.
+    """
+    low, high = low.copy(), high.copy()
+    searching = np.flatnonzero(low < high)
+    while len(searching):
+        middle = (low[searching] + high[searching]) >> 1
+        holds = test(searching, middle)
+        high[searching[holds]] = middle[holds]
+        low[searching[~holds]] = middle[~holds] + 1
+        searching = searching[low[searching] < high[searching]]
+    return low
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's number among the distinct values, and those values. Unlike `np.unique`, it does not sort."""
     encoded = pa.array(values).dictionary_encode()

@@ -46,8 +46,8 @@ def find_contamination(
 
     Returns:
         `doc_id`, `text_hash`, `n_words`, `n_hit` (words inside a match), `matches` (the longest verbatim runs:
-        `start` and `length` in words, `item_id`, `item_start`), `longest_match`, `item_ids` (distinct, sorted
-        as strings) and `contaminated`.
+        `start` and `length` in words, `item_id`, and the first `item_start`), `longest_match`, `item_ids`
+        (distinct, sorted as strings) and `contaminated`.
     """
     spark = documents.sparkSession
     folder = scratch_path(spark, "benchmark")

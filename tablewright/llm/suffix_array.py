@@ -7,9 +7,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.compute as pc
 
-from tablewright.llm.arrays import expand, owners, run_starts
+from tablewright.llm.arrays import expand, first_true, owners, run_starts
+from tablewright.llm.runs import Track, longest_runs
 from tablewright.llm.words import Words
 
+_HITS_PER_TURN = 2**20
+
 
 class Matches(NamedTuple):
     """Runs of words that a passage and a document have in common. Starts count words from 0."""
@@ -34,55 +37,53 @@ class SuffixArray:
     def matches(self, passages: Words, min_words: int) -> Matches:
         """Wherever a document has `min_words` words of a passage in a row, or all of a shorter one, the longest run.
 
-        A run that lies inside another run of the same passage is left out.
+        A run that lies inside another run of the same passage is left out. One that the passage has several
+        times is given its first place there.
         """
-        passage, source, position, length = self._longest_at_each_position(passages, min_words)
-        in_order = np.lexsort((position, passage))
-        reach = np.maximum.accumulate((passage * len(self._symbols) + position + length)[in_order])
-        maximal = in_order[run_starts(reach)]
-        passage, source, position, length = (column[maximal] for column in (passage, source, position, length))
-        document = np.searchsorted(self._starts, position, "right") - 1
-        return Matches(document, position - self._starts[document], length, passage, source - passages.offsets[passage])
-
-    def _longest_at_each_position(self, passages: Words, min_words: int) -> np.ndarray:
-        """Narrow the range of every suffix of the passages by binary search, one word per step.
-
-        What drops out of all ranges of a passage at a step has its longest match with it at that length.
-        So each position is reported once per passage, even if both repeat the same word many times.
+        passage, width = owners(passages.counts), np.minimum(passages.counts, min_words)
+        sources, low, high = self._search(passages, passage, width[passage])
+        # Many passages may share a window that many documents have, so they are followed up in turns.
+        turn = (np.cumsum(np.bincount(passage[sources], high - low)) // _HITS_PER_TURN)[passage[sources]]
+        turns = np.split(np.stack([passage[sources], sources, low, high]), np.flatnonzero(np.diff(turn)) + 1, axis=1)
+        found, source, position, windows = np.concatenate([self._runs(*ranges) for ranges in turns], axis=1)
+
+        document, length = np.searchsorted(self._starts, position, "right") - 1, windows + width[found] - 1
+        return Matches(document, position - self._starts[document], length, found, source - passages.offsets[found])
+
+    def _search(self, passages: Words, passage: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The suffixes of the passages whose first `width` words, their window, occur here, and the range of each.
+
+        Every range is narrowed by binary search, one word per step.
         """
         symbols = pc.index_in(passages.vocabulary, self._vocabulary).fill_null(-1).to_numpy()[passages.ids]
-        passage, needed = owners(passages.counts), np.minimum(passages.counts, min_words)
         # A suffix can match as far as its passage goes, or up to the first word that this shard lacks.
         limits = np.where(symbols < 0, np.arange(len(symbols)), passages.offsets[passage + 1])
         available = np.minimum.accumulate(limits[::-1])[::-1] - np.arange(len(symbols))
-        sources = np.flatnonzero(available >= needed[passage])
+        sources = np.flatnonzero(available >= width)
         low, high = np.zeros(len(sources), np.int64), np.full(len(sources), len(self._suffixes))
-
-        found, depth, stride = [np.zeros((4, 0), np.int64)], 0, len(self._suffixes) + 1
-        while len(sources):
-            wanted = np.where(available[sources] > depth, symbols.take(sources + depth, mode="clip"), -1)
-            new_low = self._first_not_below(wanted, depth, low, high)
-            new_high = self._first_not_below(wanted + 1, depth, new_low, high)
-            if len(due := np.flatnonzero(needed[passage[sources]] <= depth)):
-                shift = passage[sources[due]] * stride
-                which, slots = _dropped(*(bound[due] + shift for bound in (low, high, new_low, new_high)))
-                source, position = sources[due[which]], self._suffixes[slots % stride]
-                found.append(np.stack([passage[source], source, position, np.full(len(source), depth)]))
-            alive = new_low < new_high
-            sources, low, high, depth = sources[alive], new_low[alive], new_high[alive], depth + 1
-        return np.concatenate(found, axis=1)
+        for depth in range(width.max(initial=0)):
+            going = np.flatnonzero(width[sources] > depth)
+            wanted = symbols[sources[going] + depth]
+            low[going] = self._first_not_below(wanted, depth, low[going], high[going])
+            high[going] = self._first_not_below(wanted + 1, depth, low[going], high[going])
+            sources, low, high = (column[low < high] for column in (sources, low, high))
+        return sources, low, high
 
     def _first_not_below(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """In each range of suffixes that agree up to `depth`, the first whose next symbol is at least as wanted."""
-        low, high = low.copy(), high.copy()
-        searching = np.flatnonzero(low < high)
-        while len(searching):
-            middle = (low[searching] + high[searching]) >> 1
-            is_below = self._symbols[self._suffixes[middle] + depth] < wanted[searching]
-            low[searching[is_below]] = middle[is_below] + 1
-            high[searching[~is_below]] = middle[~is_below]
-            searching = searching[low[searching] < high[searching]]
-        return low
+        return first_true(lambda ranges, at: self._symbols[self._suffixes[at] + depth] >= wanted[ranges], low, high)
+
+    def _runs(self, passage: np.ndarray, sources: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Chain the windows that follow each other on both sides: each run's passage, source, position and windows."""
+        stride = len(self._symbols)
+        # Two suffixes of a passage have the same window if they have the same range.
+        _, firsts, windows = np.unique(passage * stride + low, return_index=True, return_inverse=True)
+        window, slot = expand((high - low)[firsts])
+        hits = passage[firsts][window] * stride + self._suffixes[low[firsts][window] + slot]
+        ascending = np.argsort(hits)
+        in_documents = Track(hits[ascending], window[ascending])
+        start, length, source = longest_runs(in_documents, Track(sources + passage, windows))
+        return np.stack([passage[source], sources[source], in_documents.places[start] % stride, length])
 
 
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
@@ -104,17 +105,3 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
         slots, tied = slots[is_tied], tied[is_tied]
         keys, width = ranks[tied] * count + ranks[tied + width], 2 * width
     return suffixes
-
-
-def _dropped(low: np.ndarray, high: np.ndarray, new_low: np.ndarray, new_high: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The slots that are in an old range and in no new one, each with the index of such an old range.
-
-    Any two old ranges are equal or apart, as are any two new ones, and each new one lies in its old one.
-    """
-    old_lows, first = np.unique(low, return_index=True)
-    alive = new_low < new_high
-    starts = np.sort(np.concatenate([old_lows, np.unique(new_high[alive])]))
-    stops = np.sort(np.concatenate([np.unique(new_low[alive]), high[first]]))
-    gap, position = expand(stops - starts)
-    slots = starts[gap] + position
-    return first[np.searchsorted(old_lows, slots, "right") - 1], slots

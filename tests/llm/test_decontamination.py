@@ -6,6 +6,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -61,7 +62,7 @@ def test_matches_are_exactly_the_longest_shared_runs(documents, passages):
     }
     longest = [(d, a, b - a, p) for d, a, b, p in runs if not {(d, a - 1, b, p), (d, a, b + 1, p)} & runs]
     assert sorted(zip(*found[:4])) == sorted(longest)
-    assert all(documents[d][a : a + n] == passages[p][b : b + n] for d, a, n, p, b in zip(*found))
+    assert all(passages[p].index(documents[d][a : a + n]) == b for d, a, n, p, b in zip(*found))
 
 
 def test_one_word_repeated_on_both_sides_is_reported_once_per_position():
@@ -69,6 +70,19 @@ def test_one_word_repeated_on_both_sides_is_reported_once_per_position():
     assert len(index.matches(split_words(pa.array(["a " * 200])), 10).start) == 50_000 - 199
 
 
+@pytest.mark.parametrize("text", [prose(3, 100_000), "ka ti " * 50_000], ids=["prose", "periodic"])
+def test_a_very_long_item_that_is_quoted_whole_is_one_match(text):
+    found = SuffixArray(split_words(pa.array([f"before {text} after"]))).matches(split_words(pa.array([text])), 10)
+    assert list(zip(*found)) == [(0, 1, 100_000, 0, 0)]
+
+
+def test_items_that_share_a_common_passage_are_matched_in_turns(monkeypatch):
+    monkeypatch.setattr("tablewright.llm.suffix_array._HITS_PER_TURN", 500)
+    documents, items = ([f"{side}{n} {OTHER}" for n in range(20)] for side in ("document", "item"))
+    found = SuffixArray(split_words(pa.array(documents))).matches(split_words(pa.array(items)), 10)
+    assert sorted(zip(*found)) == [(document, 1, 25, item, 1) for document in range(20) for item in range(20)]
+
+
 def test_planted_passages_and_odd_rows_equal_a_plain_search(spark):
     words = LONG.split()
     planted = [
