@@ -4,8 +4,8 @@ Each word scores the chance that a word like it is main text, which is positive.
 logarithm of the chance that the main text runs across a tag like it, which is negative. The main text
 is the stretch of the page with the highest sum, found in one scan.
 
-The chances are counted on labelled pages. A page labels itself by putting its main text into an
-`article` or `main` element, so a crawl brings its own training set; to label a page by hand, add one.
+The chances are counted on labelled pages. A label is the main text as someone has copied it out. A page also
+labels itself by putting its main text into an `article` or `main` element, so a crawl brings its own training set.
 """
 
 from __future__ import annotations
@@ -49,10 +49,17 @@ class TokenWeights(dict):
         return self[key]
 
 
-def fit_token_weights(pages: DataFrame, *, max_pages: int = 5000) -> TokenWeights:
-    """Learn from the pages that mark their article, among a hash sample of at most `max_pages` distinct `html`."""
-    strata, draw = min(_SAMPLE_STRATA, max_pages), F.xxhash64("html")
-    hashed = pages.select(F.pmod(draw, F.lit(strata)).alias("part"), draw.alias("draw"), readable("html").alias("html"))
+def fit_token_weights(pages: DataFrame, *, label: str | None = None, max_pages: int = 5000) -> TokenWeights:
+    """Learn from the labelled pages among a hash sample of at most `max_pages` distinct ones.
+
+    Args:
+        label: A column with the main text of each `html`, which need not be copied exactly. Without it, or where
+            it is null, the page's own marks are its label. A label that the page does not hold teaches nothing.
+    """
+    copied = F.make_valid_utf8(label) if label else F.lit(None).cast("string")
+    strata, draw = min(_SAMPLE_STRATA, max_pages), F.xxhash64("html", "label")
+    labelled = pages.select(readable("html").alias("html"), copied.alias("label"))
+    hashed = labelled.withColumns({"part": F.pmod(draw, F.lit(strata)), "draw": draw})
     sample = on_all_cores(sample_per_group(hashed, "part", "draw", max_pages // strata), "draw")
     schema = "zone string, kind string, element string, length int, in_text bigint, total bigint"
     # Features come from fixed lists of elements, so there are a few thousand at most.
@@ -99,14 +106,15 @@ def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
 
 def _count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     in_text, total = Counter(), Counter()
-    for page in (Page(html.as_py()) for batch in batches for html in batch["html"]):
-        if page.marks_article:
-            marked = page.marked_words()
+    for html, copied in (pair for batch in batches for pair in zip(batch["html"], batch["label"])):
+        page = Page(html.as_py())
+        marked = page.quoted_words(copied.as_py()) if copied.is_valid else page.marked_words()
+        if any(marked):
             first, stop = marked.index(True), len(marked) - marked[::-1].index(True)
             labels = [marked[n] or (t.kind != "words" and first < n < stop) for n, t in enumerate(page.tokens)]
             # Counted a second time with its marks hidden, a page teaches how to read pages that have none.
-            for features in (page.features(), page.features(use_marks=False)):
-                for token, feature, label in zip(page.tokens, features, labels):
+            for use_marks in {page.marks_article, False}:
+                for token, feature, label in zip(page.tokens, page.features(use_marks=use_marks), labels):
                     if token.words or token.kind != "words":
                         total[feature] += 1
                         in_text[feature] += label

@@ -12,6 +12,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -45,6 +46,7 @@ _FURNITURE_NAMES = frozenset(
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _BLOCK_LENGTHS = (4, 12, 40)
+_QUOTE_WORDS = 4
 
 # Where a token lies: against the element that the page marks as its article, or against the bulk of its prose.
 INSIDE, OUTSIDE, NEAR, FAR = "inside", "outside", "near", "far"
@@ -143,6 +145,19 @@ class Page:
         """For each token, whether it is text of the marked article."""
         return [t.words > 0 and t.element.is_marked and not t.element.is_furniture for t in self.tokens]
 
+    def quoted_words(self, text: str) -> list[bool]:
+        """For each token, whether most of its words lie in runs of four that the text has too. Furniture is skipped."""
+        quoted = text.split()
+        width = min(_QUOTE_WORDS, len(quoted))
+        runs = {tuple(quoted[start : start + width]) for start in range(len(quoted) - width + 1)}
+        counts = [0 if token.element.is_furniture else token.words for token in self.tokens]
+        words = [word for token, count in zip(self.tokens, counts) if count for word in token.text.split()]
+        is_quoted = [False] * len(words)
+        for start in range(len(words)):
+            if tuple(words[start : start + width]) in runs:
+                is_quoted[start : start + width] = [True] * width
+        return [2 * sum(is_quoted[stop - count : stop]) > count for count, stop in zip(counts, accumulate(counts))]
+
     def text(self, start: int, stop: int) -> str:
         """The words of a range of tokens, parted by single spaces, without the furniture that interrupts them."""
         kept = (t.text for t in self.tokens[start:stop] if not (t.words and t.element.is_furniture))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tablewright.llm.main_text import TokenWeights, best_stretch, extract_main_text, fit_token_weights, main_text
 from tablewright.llm.queries import page_main_text, read_table
-from tests.llm.corpus import bag, frame, prose
+from tests.llm.corpus import bag, edited, frame, prose
 
 PAGES = "page_id bigint, url string, html string"
 TITLE, FIRST, SECOND = prose(1, 6), prose(2, 45), prose(3, 60)
@@ -70,6 +70,23 @@ def test_labelled_pages_change_what_is_extracted(spark):
     assert main_text(page("div", 1), weights) == f"{prose(1, 30)} {prose(-1, 30)}"
 
 
+def test_pages_without_marks_teach_through_their_copied_text(spark):
+    def page(n):
+        story = f"<h1>{prose(n, 30)}</h1><p>{prose(-n, 30)}</p>"
+        return f"<div><div>{story}</div><address>{NOISE} {NOISE}</address></div>"
+
+    def fitted(rows):
+        return fit_token_weights(frame(spark, rows, "html string, story string"), label="story")
+
+    weights = fitted([(page(n), edited(f"{prose(n, 30)}\n{prose(-n, 30)}", n, 2)) for n in range(1, 900)])
+    assert NOISE in main_text(page(1000), TokenWeights())
+    assert main_text(page(1000), weights) == f"{prose(1000, 30)} {prose(-1000, 30)}"
+
+    useless = [(page(1), None), (page(2), ""), (page(3), prose(3, 30, "east")), (None, FIRST), (None, None)]
+    marked = LAYOUTS["interrupted"]
+    assert fitted([*useless, (marked, None)]).counts == fitted([(marked, f"{TITLE} {FIRST} {SECOND}")]).counts != {}
+
+
 def test_references_are_decoded_and_only_blocks_part_words():
     page = f"<main><h1>a<b>b</b> &amp;lt; &#233;&#x4E2D;</h1><p>1 < 2\n\t<i title='>'>c</i>&nbsp;d<br>&#{'9' * 5000};"
     assert main_text(page, TokenWeights()) == "ab &lt; é中 1 < 2 c d �"
