@@ -11,10 +11,12 @@ table passes through all stages as an empty table.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.folders import Folder
 from tablewright.llm.decontamination import remove_contaminated
 from tablewright.llm.documents import without
 from tablewright.llm.encoding import Encoder, tokenizer_file
@@ -23,7 +25,8 @@ from tablewright.llm.near_duplicates import remove_near_duplicates
 from tablewright.llm.packing import cut_pieces, pack_pieces
 from tablewright.llm.quality import judge_quality
 from tablewright.llm.queries import END_ID, SEQUENCE_TOKENS, read_table
-from tablewright.runtime import build_session, freeing_shuffles, stash
+from tablewright.llm.stages import StageStore
+from tablewright.runtime import build_session, freeing_shuffles, scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +66,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet in the shared folder."""
+    return resume(spark, sf_dir, scratch_path(spark, "corpus-pipeline"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like `run`, with the results in `work_folder`. Stages that an earlier job finished there are not run again."""
+    store = StageStore(spark, work_folder, source=Folder(spark, sf_dir).path)
     docs = read_table(spark, sf_dir, "documents")
     with freeing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = stash(stage(spark, docs, sf_dir))
+        for name, stage in STAGES:
+            docs = store.advance(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -74,5 +83,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("data_folder")
     parser.add_argument("output_folder")
+    parser.add_argument("--work-folder", help="keep each stage's result here, and go on after the last one found")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_folder).write.parquet(arguments.output_folder)
+    session = build_session("corpus-pipeline")
+    work = arguments.work_folder or scratch_path(session, "corpus-pipeline")
+    resume(session, arguments.data_folder, work).write.parquet(arguments.output_folder)

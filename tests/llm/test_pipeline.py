@@ -2,6 +2,10 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tablewright.runtime import stash
 from tests.llm.corpus import bag, edited, frame, odd_rows, prose
@@ -41,6 +45,30 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert checked_sequences(packed.collect(), 1024) < packed.count()
 
 
+def test_a_stopped_job_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path, [(n, prose(n), "north") for n in range(10)])
+    data, work, started = str(tmp_path), str(tmp_path / "work"), Counter()
+
+    def halve(spark, docs, sf_dir):
+        started["halve"] += 1
+        return docs.where("doc_id < 5")
+
+    def fail_once(spark, docs, sf_dir):
+        started["fail_once"] += 1
+        return docs.where(F.assert_true((docs.doc_id != 3) | F.lit(started["fail_once"] > 1)).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("halve", halve), ("fail_once", fail_once)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.resume(spark, data, work)
+    for _ in range(2):
+        assert bag(corpus_pipeline.resume(spark, data, work), "doc_id") == Counter(zip(range(5)))
+    assert started == {"halve": 1, "fail_once": 2}
+
+    write_tables(spark, tmp_path / "other", [])
+    with pytest.raises(ValueError, match="holds halve of"):
+        corpus_pipeline.resume(spark, str(tmp_path / "other"), work)
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
