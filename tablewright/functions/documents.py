@@ -98,10 +98,10 @@ def to_object(members: Column) -> Column:
 def to_struct(document: Column, schema: StructType) -> Column:
     """An object read as a (nested) struct of tokens, or NULL if it does not have that form.
 
-    This is for messages of a fixed form, and gives oversized keys and values no second reading.
+    This is for messages of a fixed form, whose own fields have ordinary names and nest less than 1,000 deep.
+    Their other members are skipped, whatever their size.
     """
-    marked = StructType([*schema, *_ONLY_MARKER])
-    return _if_opens_with("{", document, _parse(tokens.tokenize(document), marked))
+    return _struct_of_tokens(outlines.with_long_keys_emptied(document), schema)
 
 
 def pick(document: Column, wanted: Sequence[str]) -> Column:
@@ -111,7 +111,7 @@ def pick(document: Column, wanted: Sequence[str]) -> Column:
     struct fields are not.
     """
     by_position = StructType([StructField(f"k{position}", _TEXT) for position in range(len(wanted) + 1)])
-    picked = to_struct(document, StructType([StructField(key, _TEXT) for key in wanted])).cast(by_position)
+    picked = _struct_of_tokens(document, StructType([StructField(key, _TEXT) for key in wanted])).cast(by_position)
 
     def pick_from(found: Column) -> Column:
         names = F.from_json(F.lit(json.dumps(list(wanted))), ArrayType(_TEXT), _UNLIMITED)
@@ -135,6 +135,11 @@ def names_any(document: Column, names: Sequence[str]) -> Column:
     return F.arrays_overlap(held, string_array(map(tokens.of_string, names))).eqNullSafe(True)
 
 
+def _struct_of_tokens(document: Column, schema: StructType) -> Column:
+    marked = StructType([*schema, *_ONLY_MARKER])
+    return _if_opens_with("{", document, _parse(tokens.tokenize(document), marked))
+
+
 def _parse(document: Column, value_type: DataType) -> Column:
     """`document` as `value_type`, or NULL unless it is exactly one standard JSON value.
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import let
 
-_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_STRING_BODY = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+'
+_STRING = f'"{_STRING_BODY}"'
+_SHORT_BODY = r'(?:[^"\\]|\\.){0,10000}+'
+_MAX_KEY_BYTES = 50_000
 
 
 def with_empty_strings(document: Column) -> Column:
@@ -19,6 +22,13 @@ def with_empty_strings(document: Column) -> Column:
     return F.regexp_replace(document, rf'\G([^"]*+){_STRING}', '$1""')
 
 
+def with_long_keys_emptied(document: Column) -> Column:
+    """The text with '' in place of any key that the parser might refuse. It is valid JSON exactly if the text is."""
+    next_string = rf'\G([^"]*+)"(?:({_SHORT_BODY})"|({_STRING_BODY})"(?!\s*+:)|{_STRING_BODY}")'
+    emptied = F.regexp_replace(document, next_string, '$1"$2$3"')
+    return F.when(F.octet_length(document) > _MAX_KEY_BYTES, emptied).otherwise(document)
+
+
 def flattened(container: Column) -> Column:
     """A valid, tokenized container as a flat JSON array of strings: its tokens, each after its key if it has one."""
 

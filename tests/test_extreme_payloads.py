@@ -1,4 +1,4 @@
-"""Made-up orders with one member that is beyond the usual limits of JSON parsers."""
+"""Made-up orders and notifications with one member that is beyond the usual limits of JSON parsers."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +47,20 @@ def test_they_are_routed_and_have_a_shape(spark, folder):
     assert_rows(profiling.shape_census(spark, folder).select("key_count"), [(2,)] * len(EXTRAS))
 
 
+def test_notifications_are_decoded_whatever_else_they_hold(spark, tmp_path):
+    def envelope(name, extra):
+        attributes = f'{{{extra}, "bucketId": "inbox", "objectId": "{name}", "eventType": "OBJECT_FINALIZE"}}'
+        return f'{{{extra}, "message": {{"attributes": {attributes}, {extra}}}}}'
+
+    long = "k" * 50_001
+    valid = [(key[:6], f'"{key}": {value}') for key, value, kind in EXTRAS if kind != "string"]
+    valid += [(long, f'"{long}\\"" : {{"{long}": 1}}'), ("accents", f'"{"é" * 50_001}": 1')]
+    broken = [("bad escape", f'"{long}\\x": 1'), ("bare tab", f'"{long}\t": 1'), ("no value", f'"{long}":')]
+    rows = [(n, START, envelope(*case)) for n, case in enumerate(valid + broken)]
+    decoded = intake.notification_decode(spark, write_tables(tmp_path, push_envelopes=rows).folder)
+    assert_rows(decoded.select("delivery_id", "object_name"), [(n, name) for n, (name, _) in enumerate(valid)])
+
+
 def test_paths_are_profiled_past_the_limits_of_python(spark, tmp_path):
     documents = [order("n", "9" * 4400), order("d", "[" * 20_000 + "]" * 20_000)]
     paths = profiling.nested_path_profile(spark, write_tables(tmp_path, staging_raw=buffer_of(documents)).folder)
