@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -24,6 +25,7 @@ MEGABYTE = 2**20
 MAX_BLOCK_ROWS = 2**13
 
 _LIBRARY = Path(__file__).resolve().parents[1]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -56,12 +58,25 @@ def map_batches(
     arrow_schema = to_arrow_schema(struct)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_unused_memory()
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_unused_memory()
 
     return rows.mapInArrow(typed, struct)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Have the block's actions send rows to Python in batches of about this size. Both sides buffer a whole one."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, str(max_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a column holds at most `max_bytes` in each. A longer value is a block of its own."""
     for batch in batches:
@@ -87,3 +102,9 @@ def ship_library(spark: SparkSession) -> None:
     folder = Folder(spark, shared)
     folder.publish(name, packed.getvalue())
     spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
+
+
+def _release_unused_memory() -> None:
+    """Spark reuses its Python workers, whose allocators would otherwise keep what earlier tasks have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

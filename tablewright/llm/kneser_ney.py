@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import bytes_of, factorize, lists, offsets_of, segment_sums, xxhash64
-from tablewright.llm.batches import MEGABYTE, Measure, blocks, map_batches, measured
+from tablewright.llm.batches import MEGABYTE, Measure, blocks, map_batches, measured, small_batches
 from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.numbering import unique_numbers
 from tablewright.runtime import Keeper, stash, union_all, workspace
@@ -68,8 +68,10 @@ class NgramModel:
             "n_bytes bigint, weight bigint, rare_keys array<bigint>",
             lambda block: _weigh(block, order, frequent.value),
         )
-        weighed = measured(_by_language(rows), "text", *others, lookup, block_bytes=_BLOCK_BYTES)
-        partial = stash(unique_numbers(weighed.drop("language"), "row_no"))
+        # These tasks hold the frequent keys too, so they take less text at a time than those that count.
+        weighed = measured(_by_language(rows), "text", *others, lookup, block_bytes=MEGABYTE)
+        with small_batches(rows.sparkSession, 4 * MEGABYTE):
+            partial = stash(unique_numbers(weighed.drop("language"), "row_no"))
 
         wanted = partial.select("row_no", F.explode("rare_keys").alias("keys"))
         found = wanted.join(self.shards.select(F.inline(F.arrays_zip("keys", "weights"))), "keys")
