@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.documents import identified
+from tablewright.llm.families import one_per_family, with_families
 from tablewright.llm.groups import quantiles
 from tablewright.llm.kneser_ney import train_ngram_model
 from tablewright.llm.surface import SURFACE, Surface, measure_surface
+from tablewright.llm.words import Words
 from tablewright.operators.joins import broadcast_if_small
 from tablewright.runtime import freeing_shuffles, stash
 
@@ -25,9 +27,10 @@ _MODEL = ["lang", "half"]
 def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, min_ratio: float = 2.5) -> DataFrame:
     """Decide for each (`doc_id`, `text`, `lang`) row whether it is `kept`.
 
-    The models of a language describe all of its ordinary documents: those that pass the base rules of
+    The models of a language describe its ordinary documents: those that pass the base rules of
     `surface.Surface` and have at most one symbol in ten words. Whatever taught a model looks normal to it,
-    so the corpus is halved by a hash of the text, and each half is scored by the model of the other.
+    so the corpus is halved, and each half is scored by the model of the other. A family of exact and near copies
+    lies in one half and counts once in the model and in the band; each of its rows is still scored on its own text.
     A document is kept if it passes the base rules and its perplexity is inside its language's band.
     Above the band lie gibberish and markup debris, and below it text that is nothing but stock phrases.
 
@@ -46,11 +49,13 @@ def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, m
         `doc_id`, the counts of `Surface`, `kept`, `perplexity`, `lower_bound`, `upper_bound`, `lang`, `text_hash`.
     """
     rows = identified(documents, F.coalesce(F.col("lang"), F.lit("")).alias("lang"))
-    half, has_unlabelled = F.col("text_hash").bitwiseAND(1), rows.where(F.col("lang") == "").count() > 0
+    half, has_unlabelled = F.col("family").bitwiseAND(1), rows.where(F.col("lang") == "").count() > 0
+    rows = with_families(rows, prefer=_ordinary_texts)
     with freeing_shuffles(documents.sparkSession):
-        model = train_ngram_model(rows.withColumn("half", half), order, _ordinary_texts, pooled=has_unlabelled)
+        counted = one_per_family(rows).withColumn("half", half)
+        model = train_ngram_model(counted, order, _ordinary_texts, pooled=has_unlabelled)
         scores = stash(model.score(rows.withColumn("half", 1 - half), SURFACE))
-    bands = perplexity_bands(scores.where(_is_ordinary(scores)), fence, min_ratio)
+    bands = perplexity_bands(one_per_family(scores.where(_is_ordinary(scores))), fence, min_ratio)
     in_band = F.coalesce(F.col("perplexity").between(F.col("lower_bound"), F.col("upper_bound")), F.lit(False))
     return scores.join(broadcast_if_small(bands), _MODEL, "left").select(
         "doc_id",
@@ -77,8 +82,8 @@ def perplexity_bands(scores: DataFrame, fence: float, min_ratio: float) -> DataF
     )
 
 
-def _ordinary_texts(texts: pa.Array) -> np.ndarray:
-    return _is_ordinary(measure_surface(texts))
+def _ordinary_texts(texts: pa.Array, words: Words | None = None) -> np.ndarray:
+    return _is_ordinary(measure_surface(texts, words))
 
 
 def _is_ordinary(counts: Surface | DataFrame) -> np.ndarray | Column:

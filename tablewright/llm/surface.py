@@ -38,9 +38,9 @@ class Surface(NamedTuple):
     base_failed: np.ndarray
 
 
-def measure_surface(texts: pa.Array) -> Surface:
-    """Count over a block of texts."""
-    words = split_words(texts)
+def measure_surface(texts: pa.Array, words: Words | None = None) -> Surface:
+    """Count over a block of texts, whose `words` may have been split already."""
+    words = words or split_words(texts)
     spellings, offsets = bytes_of(words.vocabulary)
     repeated = _repeated_words(words)
     return Surface(

@@ -16,7 +16,7 @@ from tablewright.llm.quality import judge_quality
 from tablewright.llm.queries import perplexity_quality, read_table
 from tablewright.llm.surface import Surface, measure_surface
 from tablewright.runtime import small_frame
-from tests.llm.corpus import bag, frame, odd_rows, prose
+from tests.llm.corpus import bag, edited, frame, odd_rows, prose
 
 
 def plain_surface(text):
@@ -121,6 +121,33 @@ def test_both_bands_reject_and_clean_text_stays_however_often_it_is_copied(spark
     assert len({round(row.upper_bound, 1) for row in verdicts.values()}) > 1
 
 
+def judged_with_copies(spark, **copies):
+    """Verdicts by id on clean texts (below 500), junk (below 1000) and copies of one text, most of them edited."""
+    languages = ["north"] * 180 + ["east"] * 180 + ["south"] * 40
+    rows = [(n, prose(n, 200, lang), lang) for n, lang in enumerate(languages)]
+    for start, lang in ((500, "north"), (750, "south")):
+        # Made-up junk: prose with markup debris.
+        rows += [(start + n, prose(start + n, 80, lang).replace(" ", "### "), lang) for n in range(3)]
+        original = prose(1000, 200, lang)
+        rows += [(2 * start + n, edited(original, n, min(n % 5, 1)), lang) for n in range(copies.get(lang, 1))]
+    return {row.doc_id: row for row in judge_quality(frame(spark, rows)).collect()}
+
+
+@pytest.fixture(scope="module")
+def uncopied(spark):
+    return judged_with_copies(spark)
+
+
+@pytest.mark.parametrize("lang", ["north", "south"])
+def test_copies_that_are_a_third_of_all_rows_move_no_band(spark, uncopied, lang):
+    crowded = judged_with_copies(spark, **{lang: 204})
+    assert len(crowded) == 611
+    for name in ("upper_bound", "lower_bound", "perplexity"):
+        for doc_id in range(400):
+            assert crowded[doc_id][name] == pytest.approx(uncopied[doc_id][name], rel=0.1)
+    assert {doc_id for doc_id, row in crowded.items() if not row.kept} == {500, 501, 502, 750, 751, 752}
+
+
 def test_a_language_of_two_unequal_documents_keeps_both(spark):
     rows = [(2 * n + long, prose(2 * n + long, 3000 if long else 12), str(n)) for n in range(12) for long in (0, 1)]
     assert bag(judge_quality(frame(spark, rows), min_ratio=1.2), "kept") == {(True,): 24}
