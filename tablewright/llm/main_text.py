@@ -28,6 +28,7 @@ _PRIOR_TOKENS = 10
 _MIN_CHANCE = 0.001
 _PRIOR_BY_BLOCK_LENGTH = (0.3, 0.5, 0.8, 0.95)
 _SAMPLE_STRATA = 50
+_MARK = r"(?i)<(?:article|main)[\s/>]"
 
 
 class TokenWeights(dict):
@@ -50,17 +51,20 @@ class TokenWeights(dict):
 
 
 def fit_token_weights(pages: DataFrame, *, label: str | None = None, max_pages: int = 5000) -> TokenWeights:
-    """Learn from the labelled pages among a hash sample of at most `max_pages` distinct ones.
+    """Learn from all pages that were labelled by hand, and from pages that mark their article. Repeats count once.
 
     Args:
         label: A column with the main text of each `html`, which need not be copied exactly. Without it, or where
             it is null, the page's own marks are its label. A label that the page does not hold teaches nothing.
+        max_pages: The size of the hash sample of the other pages that have an `article` or `main` element.
     """
     copied = F.make_valid_utf8(label) if label else F.lit(None).cast("string")
     strata, draw = min(_SAMPLE_STRATA, max_pages), F.xxhash64("html", "label")
     labelled = pages.select(readable("html").alias("html"), copied.alias("label"))
     hashed = labelled.withColumns({"part": F.pmod(draw, F.lit(strata)), "draw": draw})
-    sample = on_all_cores(sample_per_group(hashed, "part", "draw", max_pages // strata), "draw")
+    by_hand = hashed.where(F.col("label").isNotNull()).dropDuplicates(["draw"])
+    marked = hashed.where(F.col("label").isNull() & F.col("html").rlike(_MARK))
+    sample = on_all_cores(by_hand.unionByName(sample_per_group(marked, "part", "draw", max_pages // strata)), "draw")
     schema = "zone string, kind string, element string, length int, in_text bigint, total bigint"
     # Features come from fixed lists of elements, so there are a few thousand at most.
     counts = map_batches(sample, _count_labels, schema).groupBy(*Feature._fields).sum("in_text", "total").collect()

@@ -87,6 +87,21 @@ def test_pages_without_marks_teach_through_their_copied_text(spark):
     assert fitted([*useless, (marked, None)]).counts == fitted([(marked, f"{TITLE} {FIRST} {SECOND}")]).counts != {}
 
 
+def test_unlabelled_pages_crowd_out_no_labels_and_every_hand_label_counts(spark):
+    def fitted(rows, max_pages):
+        pages = frame(spark, rows, "html string, story string")
+        return fit_token_weights(pages, label="story", max_pages=max_pages).counts
+
+    def taught(counts, element):
+        return sum(in_text for key, (in_text, _) in counts.items() if key[:3] == ("near", "words", element))
+
+    by_hand = [(f"<pre>{prose(n, 30)}</pre>", prose(n, 30)) for n in range(70)]
+    marked = [(f"<MAIN\nid=a><p>{FIRST}</p></MAIN>", None)]
+    unlabelled = [(f"<main-menu><p>{prose(n, 10)}</p>", None) for n in range(3000)]
+    counts = fitted([*by_hand, *by_hand, *marked, *unlabelled], max_pages=50)
+    assert (taught(counts, "pre"), taught(counts, "p")) == (70, 1)
+
+
 def test_references_are_decoded_and_only_blocks_part_words():
     page = f"<main><h1>a<b>b</b> &amp;lt; &#233;&#x4E2D;</h1><p>1 < 2\n\t<i title='>'>c</i>&nbsp;d<br>&#{'9' * 5000};"
     assert main_text(page, TokenWeights()) == "ab &lt; é中 1 < 2 c d �"
