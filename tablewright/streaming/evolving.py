@@ -17,7 +17,7 @@ from tablewright.operators.buffer import waiting
 from tablewright.operators.extract import extract_routed
 from tablewright.operators.fields import with_members
 from tablewright.operators.joins import broadcast_if_small
-from tablewright.plans.design import BIGINT, INTEGER, LINEAGE, MAX_DESIGN_COLUMNS, ColumnDesign, TableDesign, free_name
+from tablewright.plans.design import BIGINT, INTEGER, LINEAGE, ColumnDesign, TableDesign, free_name
 from tablewright.runtime import in_even_files, in_parallel, small_frame, stashed
 from tablewright.sources.warehouse import Change, Snapshot, Table, Warehouse
 from tablewright.streaming.sink import start_stream
@@ -34,8 +34,7 @@ class EvolvingTable:
     A key gets a column once `min_rows` rows have had it. Until then its few values wait in
     `<name>_waiting_values`, so a payload is parsed once and never again. A new column rewrites just the
     folders with a waiting value for it, and a new type just those that have the column; widening an
-    integer to 64 bits rewrites nothing. Once the table has the most columns allowed, further keys keep waiting.
-    Each change is recorded in `<name>_schema_changes`.
+    integer to 64 bits rewrites nothing. Each change is recorded in `<name>_schema_changes`.
     """
 
     def __init__(self, name: str, min_rows: int = 10) -> None:
@@ -70,7 +69,7 @@ class EvolvingTable:
         with stashed(batch) as rows:
             fields = rows.select("source_id", F.explode("members").alias("field_key", "token"))
             before = self.columns(change)
-            columns = _grown(before, self._update_keys(change, fields, list(before)))
+            columns = _grown(before, self._update_keys(change, fields))
             change.notes[self._columns_note] = [[key, column.name, column.type] for key, column in columns.items()]
             design = TableDesign(self.name, tuple(columns.values()))
 
@@ -85,7 +84,7 @@ class EvolvingTable:
                 writes[self.changes_table] = small_frame(change.spark, lines, _CHANGES).coalesce(1)
             in_parallel(change.spark, [partial(change.append, name, frame) for name, frame in writes.items()])
 
-    def _update_keys(self, change: Change, fields: DataFrame, with_column: Sequence[str]) -> list[Row]:
+    def _update_keys(self, change: Change, fields: DataFrame) -> list[Row]:
         """Add a batch to the running key statistics, and return the keys that have or merit a column."""
         seen = fields.select(
             "field_key", F.lit(1).cast("bigint").alias("row_count"), type_evidence(F.col("token")).alias("evidence")
@@ -99,7 +98,8 @@ class EvolvingTable:
         frequent = stored.where(F.col("row_count") >= self.min_rows).select(
             key, column_base(key).alias("base"), inferred_type(key, F.col("evidence")).alias("column_type")
         )
-        return frequent.orderBy(~key.isin(with_column), key).take(MAX_DESIGN_COLUMNS)
+        # One row per column, so this is no larger than the table's schema.
+        return frequent.collect()
 
     def _revised_parts(self, change: Change, changed: Sequence[ColumnDesign]) -> tuple[str, ...]:
         """The table's folders, with those rewritten that hold one of the changed columns or a value for it."""

@@ -211,6 +211,13 @@ def test_an_evolving_table_backfills_new_columns_and_rewrites_only_what_it_must(
     )
 
 
+def test_every_frequent_key_is_chosen_for_a_column_however_many_there_are(spark, warehouse):
+    keys = 100_001
+    fields = spark.range(2 * keys + 1).selectExpr("concat('k', id DIV 2) AS field_key", "'1 ' AS token")
+    chosen = EvolvingTable("grown", min_rows=2)._update_keys(warehouse.begin(), fields)
+    assert len({row.field_key for row in chosen}) == keys
+
+
 def test_a_schema_change_leaves_the_folders_without_the_key_alone(deliver, warehouse):
     send = partial(deliver, partial(EvolvingTable("grown", min_rows=2).follow, route=ORDERS_LOAD))
     negative_zero = (2, "b", "zero", START, "pending", '{"customer_email": "a@shop.example", "n": -0}')
