@@ -36,8 +36,7 @@ def hand_over_staged(warehouse: Warehouse, uploads: UploadFolder, clear: Clearer
     if STAGED_OBJECTS not in change.tables:
         return
     new_ids = change.notes.get(_HANDED_OVER, 0) + 1, staging.last_id(change)
-    recent = change.read(change.around_ids(change.tables[STAGED_OBJECTS], *new_ids))
-    due = recent.where(F.col("id").between(*new_ids)).select(*UPLOAD)
+    due = change.read(STAGED_OBJECTS).where(F.col("id").between(*new_ids)).select(*UPLOAD)
     if UNCLEARED_OBJECTS in change.tables:
         due = due.unionByName(change.read(UNCLEARED_OBJECTS).select(*UPLOAD))
 

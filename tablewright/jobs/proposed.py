@@ -141,8 +141,8 @@ def quarantine_rows(change: Change, extraction: Extraction, tally: Tally, target
 def append_new(change: Change, name: str, rows: DataFrame, tally: Tally) -> Table:
     """Append the rows of an extraction whose source id a table does not hold yet."""
     change.create(name, rows.schema.toNullable())
-    if tally.id_range and (nearby := change.around_ids(change.tables[name], *tally.id_range)).parts:
-        rows = migrate.not_yet_loaded(rows, change.read(nearby), tally.id_range)
+    if tally.id_range and change.tables[name].parts:
+        rows = migrate.not_yet_loaded(rows, change.read(name), tally.id_range)
     return change.append(name, rows)
 
 

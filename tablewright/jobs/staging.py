@@ -56,8 +56,8 @@ def append_rows(change: Change, rows: DataFrame) -> Table:
     """Add rows that bring their own unique ids to the buffer, creating it if it is absent."""
     change.create(BUFFER, stored_buffer(change).schema)
     added = change.append(BUFFER, rows)
-    for part in added.parts:
-        reserve_ids(change, change.warehouse.part_ids[part][1])
+    if added.parts:
+        reserve_ids(change, change.read(added).select(F.max("id")).first()[0])
     return added
 
 

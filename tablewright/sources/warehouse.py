@@ -25,13 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.folders import Folder
-from tablewright.functions.columns import null
 from tablewright.runtime import in_parallel, observed, scratch_path
 
 log = logging.getLogger(__name__)
 
-_ID_COLUMNS = {("source_id", "bigint"), ("id", "bigint")}
-
 
 class CommitConflict(RuntimeError):
     """Another job committed while this one ran. Nothing was changed; run the job again."""
@@ -71,8 +68,6 @@ class Warehouse:
         self._commits = Folder(spark, f"{self.root}/commits")
         # Row counts by data folder. Folders never change, so each is counted at most once.
         self.part_rows: dict[str, int] = {}
-        # The lowest and the highest buffer id by data folder, where they are known.
-        self.part_ids: dict[str, list[int]] = {}
         self._known_version = 0
 
     def latest_version(self) -> int:
@@ -93,7 +88,6 @@ class Warehouse:
             return Snapshot(self, 0, {}, {})
         commit = self._read_commit(version)
         self.part_rows.update(commit["part_rows"])
-        self.part_ids.update(commit.get("part_ids", {}))
         tables = {
             name: Table(StructType.fromJson(table["schema"]), tuple(table["parts"]))
             for name, table in commit["tables"].items()
@@ -125,7 +119,6 @@ class Warehouse:
                 for name, table in snapshot.tables.items()
             },
             "part_rows": {part: self.part_rows[part] for part in parts if part in self.part_rows},
-            "part_ids": {part: self.part_ids[part] for part in parts if part in self.part_ids},
         }
         return self._commits.publish_text(_commit_name(snapshot.version), json.dumps(commit))
 
@@ -167,11 +160,6 @@ class Snapshot:
         """The rows of the tables `with_prefix`."""
         return {name: self.read(table) for name, table in self.with_prefix(prefix).items()}
 
-    def around_ids(self, table: Table, lowest: int, highest: int) -> Table:
-        """The folders that may hold ids in a range. Ids rise with arrival, so for new rows these are few."""
-        ranges = {part: self.warehouse.part_ids.get(part, (lowest, highest)) for part in table.parts}
-        return table.only(part for part, (first, last) in ranges.items() if first <= highest and lowest <= last)
-
     def count_rows(self, table: Table) -> int:
         """A table's size. Rows are counted as they are written, so only attached folders are scanned."""
         known = self.warehouse.part_rows
@@ -195,14 +183,10 @@ class Change(Snapshot):
     def write(self, rows: DataFrame) -> Table:
         """Store rows in a new folder that no table refers to yet. Without rows, the result names no folder."""
         path = f"{self.warehouse.root}/data/{uuid.uuid4().hex}"
-        row_id = next((F.col(name) for name, kind in rows.dtypes if (name, kind) in _ID_COLUMNS), null("bigint"))
-        counted, written = observed(rows, row_count=F.count("*"), lowest=F.min(row_id), highest=F.max(row_id))
+        counted, written = observed(rows, row_count=F.count("*"))
         counted.write.parquet(path)
-        found = written.get
-        self.warehouse.part_rows[path] = found["row_count"]
-        if found["lowest"] is not None:
-            self.warehouse.part_ids[path] = [found["lowest"], found["highest"]]
-        return Table(rows.schema.toNullable(), (path,) if found["row_count"] else ())
+        row_count = self.warehouse.part_rows[path] = written.get["row_count"]
+        return Table(rows.schema.toNullable(), (path,) if row_count else ())
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table unless one of that name exists."""

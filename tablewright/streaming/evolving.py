@@ -111,12 +111,12 @@ class EvolvingTable:
         due = change.read(self.waiting_table).where(key.isin([column.keys[0] for column in changed]))
         due = broadcast_if_small(due.groupBy("source_id").agg(F.array(*values).alias("_due")))
         ids = due.select(F.min("source_id"), F.max("source_id")).first()
-        nearby = change.around_ids(table, *ids).parts if ids[0] is not None else ()
+        is_nearby = F.col("source_id").between(*ids) if ids[0] is not None else F.lit(False)
 
         def revise(part: str) -> tuple[str, ...]:
             rows = change.spark.read.parquet(part)
             has_column = any(column.name in rows.columns for column in changed)
-            if not has_column and (part not in nearby or rows.join(due, "source_id", "left_semi").isEmpty()):
+            if not has_column and rows.where(is_nearby).join(due, "source_id", "left_semi").isEmpty():
                 return (part,)
             cells = {}
             for position, column in enumerate(changed):

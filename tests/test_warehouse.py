@@ -1,6 +1,10 @@
 """Atomic commits, for one writer at a time."""
 
+import json
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.jobs.upkeep import compact_table
 from tablewright.sources.warehouse import CommitConflict, Warehouse
@@ -52,11 +56,18 @@ def test_empty_writes_add_no_folder_and_folders_are_found_by_their_ids(spark, wa
     reopened = Warehouse(spark, warehouse.root).snapshot()
     table = reopened.table("t")
     assert len(table.parts) == 2
-    assert [reopened.around_ids(table, *ids).parts for ids in ((4, 5), (8, 20), (9, 20))] == [
-        table.parts,
-        table.parts[1:],
-        (),
-    ]
+
+    def folders(lowest, highest):
+        files = reopened.read(table).where(F.col("id").between(lowest, highest)).select("_metadata.file_path").collect()
+        return tuple(part for part in table.parts if any(Path(file).parent.name == Path(part).name for file, in files))
+
+    assert [folders(*ids) for ids in ((4, 5), (8, 20), (9, 20))] == [table.parts, table.parts[1:], ()]
+
+
+def test_a_commit_keeps_no_id_statistics(warehouse, tmp_path):
+    commit_rows(warehouse, "append", 0, 5)
+    (commit,) = (tmp_path / "warehouse" / "commits").glob("*.json")
+    assert json.loads(commit.read_text()).keys() == {"summary", "notes", "tables", "part_rows"}
 
 
 def test_two_rewrites_of_a_table_conflict(spark, warehouse):
