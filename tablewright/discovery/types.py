@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import tokens
+from tablewright.functions import numbers, tokens
 from tablewright.functions.names import is_time_like
 from tablewright.plans.design import BIGINT, INTEGER, INTEGER_TYPES, JSON, TEXT
 
 # What a value can be, as bits. `_QUOTED` is added to the first three for a JSON string.
 _FITS_INT, _FITS_BIGINT, _NO_INTEGER, _NESTED, _QUOTED = 1, 2, 4, 8, 16
-_INT_RANGE = (-(2**31), 2**31 - 1)
 
 
 def type_evidence(token: Column) -> Column:
@@ -19,8 +18,9 @@ def type_evidence(token: Column) -> Column:
 
     Evidence is combined with `bit_or`, across values and across batches alike.
     """
-    number = tokens.to_integer(token, "bigint")
-    width = F.when(number.isNull(), _NO_INTEGER).when(number.between(*_INT_RANGE), _FITS_INT).otherwise(_FITS_BIGINT)
+    # The number is named only once, because inside a lambda every mention would read it again.
+    fits_int = numbers.fits_int(tokens.to_integer(token, "bigint"))
+    width = F.coalesce(F.get(F.lit([_FITS_BIGINT, _FITS_INT]), fits_int.cast("int")), F.lit(_NO_INTEGER))
     quoting = F.when(tokens.is_string(token), _QUOTED).otherwise(0)
     return F.when(~tokens.is_filled(token), 0).when(tokens.is_container(token), _NESTED).otherwise(width + quoting)
 

@@ -26,8 +26,14 @@ def value_class(token: Column) -> Column:
     """'json', 'integer', 'email', 'date' or 'text'; NULL for JSON null and ''."""
     text = tokens.to_scalar_text(token)
     found = F.when(~tokens.is_filled(token), None).when(tokens.is_container(token), "json")
+    # Comparing bytes costs far less than matching a pattern, and rules out most values.
+    may_match = {
+        "integer": tokens.may_be_number(token),
+        "email": token.contains("@"),
+        "date": tokens.may_be_number(token) | token.contains(", "),
+    }
     for name, pattern in _CLASS_PATTERNS.items():
-        found = found.when(text.rlike(pattern), name)
+        found = found.when(may_match[name] & text.rlike(pattern), name)
     return found.otherwise("text")
 
 

@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """Any text as a SQL constant. It is spelled in bytes, so that quotes, backslashes and `${...}` mean nothing."""
+    return f"CAST(X'{text.encode().hex()}' AS string)"
+
+
 def column_named(name: str) -> Column:
     """The column of exactly this name. Use it for every name that comes from a design or from data."""
     return F.col(quoted(name))

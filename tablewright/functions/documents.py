@@ -128,6 +128,18 @@ def elements(document: Column) -> Column:
     return _if_opens_with("[", document, F.coalesce(found, _oversized(document)))
 
 
+def nested_members(token: Column) -> Column:
+    """Like `members`, for a token. A short one is read as it is, because it is valid and tokenized already."""
+    parsed = let(F.from_json(token, MapType(_TEXT, _TEXT)), _without_repeats)
+    return F.when(tokens.is_object(token), F.when(_is_long(token), members(tokens.to_json(token))).otherwise(parsed))
+
+
+def nested_elements(token: Column) -> Column:
+    """Like `elements`, for a token, which is read as in `nested_members`."""
+    parsed = F.from_json(token, ArrayType(_TEXT))
+    return F.when(tokens.is_array(token), F.when(_is_long(token), elements(tokens.to_json(token))).otherwise(parsed))
+
+
 def names_any(document: Column, names: Sequence[str]) -> Column:
     """Whether the text is one of the names as a JSON string, or an array that directly holds one."""
     lone_string = _if_opens_with('"', document, _parse(tokens.tokenize(document), _TEXT))
@@ -164,7 +176,7 @@ def _parse(document: Column, value_type: DataType) -> Column:
 def _oversized(document: Column) -> Column:
     """The `outlines.flattened` content of a long, valid container; NULL for any other text."""
     skipped = F.concat(F.lit('{"":'), outlines.with_empty_strings(document), F.lit("}"))
-    is_long, is_valid = F.octet_length(document) >= _MIN_OVERSIZED_BYTES, _parse(skipped, _ONLY_MARKER).isNotNull()
+    is_long, is_valid = _is_long(document), _parse(skipped, _ONLY_MARKER).isNotNull()
     return F.when(is_long & is_valid, _parse(outlines.flattened(tokens.tokenize(document)), ArrayType(_TEXT)))
 
 
@@ -173,6 +185,10 @@ def _oversized_members(document: Column) -> Column:
     return let(_oversized(document), lambda flat: _last_of_each_key(_every_other(flat, 0), _every_other(flat, 1)))
 
 
+def _is_long(document: Column) -> Column:
+    return F.octet_length(document) >= _MIN_OVERSIZED_BYTES
+
+
 def _every_other(items: Column, first: int) -> Column:
     return F.filter(items, lambda _, position: position % 2 == first)
 

@@ -14,6 +14,11 @@ def to_integer(text: Column, sql_type: str = "int") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
 
 
+def fits_int(number: Column) -> Column:
+    """Whether a bigint is in the range of an int. Unlike `between`, this evaluates the number only once."""
+    return F.shiftright(number, 31).isin(-1, 0)
+
+
 def to_cents(text: Column) -> Column:
     """A plain decimal amount times 100, halves going away from zero; NULL for other text."""
     return F.when(text.rlike(_AMOUNT), F.round(text.try_cast("decimal(30, 15)") * 100).cast("bigint"))

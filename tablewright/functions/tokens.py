@@ -74,6 +74,11 @@ def is_filled(token: Column) -> Column:
     return ~token.isin(JSON_NULL, EMPTY_STRING)
 
 
+def may_be_number(token: Column) -> Column:
+    """A test without a pattern that is true for every scalar whose text begins with a digit or a minus."""
+    return token.between(" -", " :") | token.between("-", ":")
+
+
 def json_type(token: Column) -> Column:
     """One of `JSON_TYPES`. A number with a fraction or an exponent is 'decimal', even `2.0`."""
     return (

@@ -29,6 +29,7 @@ MAX_CLUSTERS = 16
 _SEED_SHAPES = 400
 _CENTRE_PERCENT = 40
 _DRAWS = 2**48
+_LOOKUP_SHAPES, _LOOKUP_SHAPE_BYTES = 10_000, 1_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,16 @@ class Clustering:
         """Add the `cluster_no` whose centre is most similar to each row's `keys`."""
         return _assign(shapes, self.centres[:-1])
 
+    def assign_records(self, records: DataFrame) -> DataFrame:
+        """Like `assign`, for stored rows of which many have the same `keys`. The rows are not shuffled.
+
+        The commonest shapes are compared with the centres once and looked up; all others are compared row by row.
+        """
+        shapes = records.where(F.octet_length(F.array_join("keys", ",")) <= _LOOKUP_SHAPE_BYTES).groupBy("keys").count()
+        common = self.assign(shapes.orderBy(F.desc("count")).limit(_LOOKUP_SHAPES).select("keys"))
+        looked_up = records.join(F.broadcast(materialize(common)), "keys", "left")
+        return looked_up.withColumn("cluster_no", F.coalesce("cluster_no", _nearest(self.centres[:-1])))
+
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per cluster that has records, with its size and typical keys."""
         clusters = enumerate(zip(self.sizes, self.centres))
@@ -94,6 +105,10 @@ def _settle(shapes: DataFrame, centres: list[Centre]) -> Clustering:
 
 
 def _assign(shapes: DataFrame, centres: list[Centre]) -> DataFrame:
+    return shapes.withColumn("cluster_no", once(_nearest(centres)))
+
+
+def _nearest(centres: list[Centre]) -> Column:
     def similarity(shared: Column, size: Column) -> Column:
         return shared / (F.size("keys") + size - shared)
 
@@ -106,7 +121,7 @@ def _assign(shapes: DataFrame, centres: list[Centre]) -> DataFrame:
 
     sizes = F.lit([len(centre) for centre in centres])
     scores = F.zip_with(F.array(*map(count_shared, centres)), sizes, similarity)
-    return shapes.withColumn("cluster_no", once(let(scores, nearest)))
+    return let(scores, nearest)
 
 
 def _seeds(shapes: DataFrame, count: int) -> list[Centre]:

@@ -10,6 +10,7 @@ descriptions from what was measured. `loader` stores a draft and loads records i
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,12 +23,12 @@ from tablewright.discovery.stems import count_typed_shapes, with_stem
 from tablewright.discovery.types import inferred_type, type_evidence
 from tablewright.discovery.values import scalar_values, value_class
 from tablewright.functions import documents, tokens
-from tablewright.functions.columns import any_of
+from tablewright.functions.columns import any_of, once
 from tablewright.functions.names import column_base, name_words
 from tablewright.learning import drafts
 from tablewright.learning.clustering import Centre, fit_clusters
 from tablewright.learning.matcher import learn_columns
-from tablewright.learning.wording import value_measures
+from tablewright.learning.wording import as_example, value_measures
 from tablewright.operators.fields import is_record, with_members
 from tablewright.operators.joins import broadcast_if_small, join_lookup
 from tablewright.plans.design import INTEGER, MAX_DESIGN_COLUMNS, column_types
@@ -37,6 +38,7 @@ _MIN_CONFIDENCE = 0.7
 _MAX_TOGETHER_PERCENT = 5
 _MIN_FAMILY_KEYS = 12
 _SPARSE_PERCENT = 50
+_PARSED = ["id", "object_name", "members"]
 _TRAITS = {"value_class": value_class, "evidence": type_evidence, "is_array": tokens.is_array}
 
 
@@ -61,19 +63,28 @@ class Draft:
         return self.columns.unionByName(taken.withColumn("source_keys", F.array("overflow_key")), True)
 
 
+def parsed_records(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The `id`, `object_name` and `members` of the records among buffer rows, stored until the block ends.
+
+    Records that are parsed already stay as they are, so several steps can share one parse.
+    """
+    if rows.columns == _PARSED:
+        return nullcontext(rows)
+    return stashed(with_members(rows).where(is_record(F.map_keys("members"))).select(_PARSED))
+
+
 def learn_design(rows: DataFrame, live: Mapping[str, DataFrame]) -> Draft:
-    """Draft tables for the records among buffer rows."""
+    """Draft tables for the records among buffer rows, or for `parsed_records`."""
     spark = rows.sparkSession
-    records = with_stem(with_members(rows)).where(is_record(F.map_keys("members")))
-    with stashed(records.select("id", "stem", "members")) as parsed:
+    with parsed_records(rows) as parsed:
         fields = parsed.select("id", F.explode("members").alias("field_key", "token"))
         (shapes, routes), lookalikes, list_members, measures = in_parallel(
             spark,
             [
-                partial(_shapes_by_table, parsed, live),
+                partial(_shapes_by_table, with_stem(parsed), live),
                 partial(_lookalike_columns, fields, live),
                 partial(_list_members, fields),
-                partial(materialize, _measure_values(fields, "field_key")),
+                partial(_measure_values, fields, "field_key"),
             ],
         )
     sizes = shapes.groupBy("entity").agg(F.sum("n").alias("total"))
@@ -93,7 +104,7 @@ def learn_design(rows: DataFrame, live: Mapping[str, DataFrame]) -> Draft:
 
 def element_members(element: Column) -> Column:
     """The members of a list element's token. An element that is no object is its own 'value'."""
-    return F.coalesce(documents.members(tokens.to_json(element)), F.create_map(F.lit("value"), element))
+    return F.coalesce(documents.nested_members(element), F.create_map(F.lit("value"), element))
 
 
 def _shapes_by_table(parsed: DataFrame, live: Mapping[str, DataFrame]) -> tuple[DataFrame, list[tuple[Centre, str]]]:
@@ -128,9 +139,17 @@ def _split_off_families(keys: DataFrame) -> tuple[list[Row], DataFrame]:
 
 
 def _measure_values(fields: DataFrame, *key: str) -> DataFrame:
+    """The `value_measures` of the scalars of each key and class, and the one with the lowest hash as `example`.
+
+    The example is looked up afterwards: to keep a text in an aggregate, Spark would sort all values.
+    """
     token = F.col("token")
-    by_class = fields.where(tokens.is_filled(token)).groupBy(*key, value_class(token).alias("value_class"))
-    return by_class.agg(*value_measures(token, F.xxhash64("id", token)))
+    scalars = fields.where(tokens.is_filled(token) & ~tokens.is_container(token))
+    drawn = scalars.select(*key, token, F.xxhash64("id", token).alias("draw"))
+    by_class = drawn.withColumn("value_class", once(value_class(token))).groupBy(*key, "value_class")
+    measures = by_class.agg(*value_measures(token, F.col("value_class")), F.min("draw").alias("draw"))
+    examples = drawn.join(broadcast_if_small(measures), [*key, "draw"])
+    return materialize(examples.groupBy(measures.columns).agg(F.min(as_example(token)).alias("example")).drop("draw"))
 
 
 def _lookalike_columns(fields: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:
@@ -147,15 +166,14 @@ def _list_members(fields: DataFrame) -> list[Row]:
     token, member = F.col("token"), ["list_key", "field_key"]
     members = (
         fields.where(tokens.is_array(token))
-        .select("id", "field_key", F.explode(documents.elements(tokens.to_json(token))))
+        .select("id", "field_key", F.explode(documents.nested_elements(token)))
         .toDF("id", "list_key", "element")
         .select("id", "list_key", F.posexplode(element_members(F.col("element"))))
         .toDF("id", "list_key", "position", "field_key", "token")
     )
     with stashed(members) as parsed:
-        cells = parsed.groupBy(*member, *(trait(token).alias(name) for name, trait in _TRAITS.items())).agg(
-            F.count("*").alias("n"), F.count_if(F.col("position") == 0).alias("elements")
-        )
+        alike = parsed.groupBy(*member, *(trait(token).alias(name) for name, trait in _TRAITS.items()))
+        cells = materialize(alike.agg(F.count("*").alias("n"), F.count_if(F.col("position") == 0).alias("elements")))
         sizes = cells.groupBy("list_key").agg(F.sum("elements").alias("total"))
         frequent = _profile(cells, "list_key", sizes.where(F.col("total") > 1)).where("is_frequent")
         return _collect(frequent.join(_measure_values(parsed, *member), [*member, "value_class"], "left"))

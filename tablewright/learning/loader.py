@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,16 +17,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions import documents, tokens
-from tablewright.functions.columns import any_of, column_named, null, once
+from tablewright.functions import documents, numbers, tokens
+from tablewright.functions.columns import any_of, column_named, null, once, sql_string
 from tablewright.jobs import staging
 from tablewright.learning import drafts
 from tablewright.learning.clustering import Clustering
-from tablewright.learning.designer import element_members, learn_design
+from tablewright.learning.designer import element_members, learn_design, parsed_records
 from tablewright.operators.buffer import WAITING
-from tablewright.operators.fields import is_record, with_members
 from tablewright.operators.migrate import to_cells
-from tablewright.plans.design import BIGINT, INTEGER, JSON, LINEAGE, MAX_DESIGN_COLUMNS, typed_field
+from tablewright.plans.design import BIGINT, INTEGER, JSON, LINEAGE, MAX_DESIGN_COLUMNS, TEXT, typed_field
 from tablewright.runtime import collect_bounded, in_parallel, small_frame, stashed, union_all
 from tablewright.sources.layout import DRAFT_COLUMNS, DRAFT_ROUTES, LEARNED_PREFIX, LIVE_PREFIX
 from tablewright.sources.warehouse import Snapshot, Warehouse
@@ -34,6 +34,8 @@ _ROUTES = "cluster_no int, typical_keys array<string>, table_name string"
 _FIELDS = "array<struct<column_name: string, column_type: string, source_keys: array<string>>>"
 _VALUES = """source_id bigint, field_key string, table_name string, place string, column_name string,
     text_value string, json_value string"""
+# By column type, the narrowest types of the values that it can hold.
+_HOLDS = {JSON: [JSON], INTEGER: [INTEGER], BIGINT: [INTEGER, BIGINT], TEXT: [TEXT, INTEGER, BIGINT]}
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,18 @@ class _Table:
         return next((column for column in self.columns if column.role == role), None)
 
 
-def store_learned_design(warehouse: Warehouse) -> DataFrame:
-    """Learn a design from the waiting rows and the live tables, keep it in the warehouse, and describe it."""
+def waiting_records(snapshot: Snapshot) -> AbstractContextManager[DataFrame]:
+    """Parse the waiting rows once, for a block that both stores a design and loads them."""
+    return parsed_records(_waiting(snapshot))
+
+
+def store_learned_design(warehouse: Warehouse, records: DataFrame | None = None) -> DataFrame:
+    """Learn a design from the waiting rows and the live tables, keep it in the warehouse, and describe it.
+
+    `records` are the warehouse's `waiting_records`, if the caller has them.
+    """
     change = warehouse.begin()
-    draft = learn_design(staging.rows_to_parse(change, *WAITING), change.read_all(LIVE_PREFIX))
+    draft = learn_design(_waiting(change, records), change.read_all(LIVE_PREFIX))
     routes = [(number, list(keys), table) for number, (keys, table) in enumerate(draft.routes)]
     change.replace(DRAFT_COLUMNS, draft.columns.coalesce(1))
     change.replace(DRAFT_ROUTES, small_frame(change.spark, routes, _ROUTES).coalesce(1))
@@ -61,21 +71,21 @@ def store_learned_design(warehouse: Warehouse) -> DataFrame:
     return draft.describe()
 
 
-def load_learned_tables(warehouse: Warehouse) -> Snapshot:
-    """Rebuild the `learned_*` tables from the waiting records, by the stored design."""
+def load_learned_tables(warehouse: Warehouse, records: DataFrame | None = None) -> Snapshot:
+    """Rebuild the `learned_*` tables from the waiting records, by the stored design.
+
+    `records` are the warehouse's `waiting_records`, if the caller has them.
+    """
     change = warehouse.begin()
     tables, routes = _stored_tables(change), sorted(change.read(DRAFT_ROUTES).collect())
-    clustering = Clustering([tuple(route.typical_keys) for route in routes], sizes=[])
-    parsed = with_members(staging.rows_to_parse(change, *WAITING)).withColumn("keys", F.map_keys("members"))
-    table_name = F.get(F.lit([route.table_name for route in routes]), "cluster_no")
-    clustered = clustering.assign(parsed.where(is_record(F.col("keys"))))
-    routed = clustered.select("id", "object_name", "members", table_name)
-
     change.tables = {name: table for name, table in change.tables.items() if not name.startswith(LEARNED_PREFIX)}
-    with stashed(routed.toDF(*LINEAGE, "members", "table_name"), partition_by="table_name") as records:
+    with (
+        parsed_records(_waiting(change, records)) as parsed,
+        stashed(_routed(parsed, routes), partition_by="table_name") as routed,
+    ):
 
         def write(table: _Table) -> None:
-            own = records.where(F.col("table_name") == (table.parent or table.name))
+            own = routed.where(F.col("table_name") == (table.parent or table.name))
             build = _child_rows if table.parent else _main_rows
             change.replace(LEARNED_PREFIX + table.name, build(own, table, tables))
 
@@ -96,6 +106,17 @@ def learned_values(snapshot: Snapshot) -> DataFrame:
     return union_all(values.select(found[0].columns) for values in found)
 
 
+def _waiting(snapshot: Snapshot, records: DataFrame | None = None) -> DataFrame:
+    return staging.rows_to_parse(snapshot, *WAITING) if records is None else records
+
+
+def _routed(records: DataFrame, routes: Sequence[Row]) -> DataFrame:
+    clustering = Clustering([tuple(route.typical_keys) for route in routes], sizes=[])
+    table_name = F.get(F.lit([route.table_name for route in routes]), "cluster_no")
+    clustered = clustering.assign_records(records.withColumn("keys", F.map_keys("members")))
+    return clustered.select("id", "object_name", "members", table_name).toDF(*LINEAGE, "members", "table_name")
+
+
 def _stored_tables(snapshot: Snapshot) -> dict[str, _Table]:
     stored, columns = collect_bounded(snapshot.read(DRAFT_COLUMNS), MAX_DESIGN_COLUMNS, "columns"), defaultdict(list)
     for column in sorted(stored, key=lambda column: column.column_no):
@@ -103,16 +124,17 @@ def _stored_tables(snapshot: Snapshot) -> dict[str, _Table]:
     return {name: _Table(name, found[0].parent_table, found) for name, found in sorted(columns.items())}
 
 
-def _fits(token: Column, kind: Column) -> Column:
-    """Whether a column of this type can hold the value so that it reads back as it was written."""
-    text = tokens.to_scalar_text(token)
-    is_exact = (
-        F.when(kind == JSON, tokens.is_container(token))
-        .when(kind == INTEGER, text.try_cast(INTEGER).cast("string") == text)
-        .when(kind == BIGINT, text.try_cast(BIGINT).cast("string") == text)
-        .otherwise(text != "")
+def _narrowest_type(token: Column) -> Column:
+    """The narrowest column type from which the value reads back as it was written; NULL for JSON null and ''."""
+    number = tokens.to_integer(token, BIGINT)
+    return (
+        F.when(~tokens.is_filled(token), None)
+        .when(tokens.is_container(token), JSON)
+        .when(~tokens.may_be_number(token), TEXT)
+        .when(~number.cast("string").eqNullSafe(tokens.to_scalar_text(token)), TEXT)
+        .when(numbers.fits_int(number), INTEGER)
+        .otherwise(BIGINT)
     )
-    return is_exact.eqNullSafe(True)
 
 
 def _goes_to(child: _Table, parent: _Table, key: Column, token: Column) -> Column:
@@ -120,7 +142,7 @@ def _goes_to(child: _Table, parent: _Table, key: Column, token: Column) -> Colum
         return key.isin(element.source_keys) & tokens.is_array(token) & (token != "[]")
     (prefix,), value = child.with_role(drafts.FAMILY_KEY).source_keys, child.with_role(drafts.FAMILY_VALUE)
     in_columns = [source for field in parent.fields for source in field.source_keys if source.startswith(prefix)]
-    return key.startswith(prefix) & ~key.isin(in_columns) & _fits(token, F.lit(value.column_type))
+    return key.startswith(prefix) & ~key.isin(in_columns) & _narrowest_type(token).isin(_HOLDS[value.column_type])
 
 
 def _field_list(table: _Table) -> Column:
@@ -128,16 +150,25 @@ def _field_list(table: _Table) -> Column:
     return F.from_json(F.lit(json.dumps([field.asDict() for field in table.fields])), _FIELDS)
 
 
-def _typed(rows: DataFrame, table: _Table, others: Mapping[str, Column]) -> DataFrame:
-    """Rows of a table from lineage and `members`. `others` fills columns by role, and may read the `chosen` keys."""
+def _chosen_key(field: Row) -> str:
+    """SQL for the first of a field's keys whose value it can hold, given the narrowest `types` by key.
+
+    Spark compiles this, where it would interpret a loop over the fields, and it reaches the JVM in one call.
+    """
+    held = ", ".join(f"'{kind}'" for kind in _HOLDS[field.column_type])
+    cases = (f"WHEN types[{key}] IN ({held}) THEN {key}" for key in map(sql_string, field.source_keys))
+    return f"CASE {' '.join(cases)} END"
 
-    def choose(field: Column) -> Column:
-        return F.get(F.filter(field["source_keys"], lambda key: _fits(F.col("members")[key], field["column_type"])), 0)
 
-    texts = F.transform("chosen", lambda key: tokens.to_text(F.col("members")[key])).alias("texts")
-    chosen = rows.withColumn("chosen", once(F.transform(_field_list(table), choose)))
-    filled = chosen.select(*LINEAGE, texts, *(value.alias(role) for role, value in others.items()))
-    sources = {field.column_name: f"texts[{n}]" for n, field in enumerate(table.fields)} | dict(zip(LINEAGE, LINEAGE))
+def _typed(rows: DataFrame, table: _Table, others: Mapping[str, Column]) -> DataFrame:
+    """Rows of a table from lineage and `members`. `others` fills columns by role, and may read the `chosen` keys."""
+    types = F.transform_values("members", lambda _, token: _narrowest_type(token))
+    texts = F.transform_values("members", lambda _, token: tokens.to_text(token))
+    chosen = F.expr(f"array({', '.join(map(_chosen_key, table.fields))})").cast("array<string>")
+    placed = rows.withColumn("types", types).withColumns({"chosen": chosen, "texts": texts})
+    filled = placed.select(*LINEAGE, "chosen", "texts", *(value.alias(role) for role, value in others.items()))
+    sources = {field.column_name: f"texts[chosen[{n}]]" for n, field in enumerate(table.fields)}
+    sources |= dict(zip(LINEAGE, LINEAGE))
     schema = StructType([typed_field(column.column_name, column.column_type) for column in table.columns])
     cells = (
         f"CAST({sources.get(column.column_name, column.role)} AS {field.dataType.simpleString()})"
@@ -155,16 +186,17 @@ def _main_rows(records: DataFrame, table: _Table, tables: Mapping[str, _Table])
         return F.when(key != field["source_keys"][0], F.struct(field["column_name"], key))
 
     origins = F.to_json(F.map_from_entries(F.array_compact(F.zip_with(_field_list(table), "chosen", origin))))
-    overflow = documents.to_object(F.map_filter("members", has_no_place))
+    all_in_cells = F.size(F.array_compact("chosen")) == F.size("members")
+    overflow = F.when(all_in_cells, "{}").otherwise(documents.to_object(F.map_filter("members", has_no_place)))
     return _typed(records, table, {drafts.ORIGINS: origins, drafts.OVERFLOW: overflow})
 
 
 def _child_rows(records: DataFrame, table: _Table, tables: Mapping[str, _Table]) -> DataFrame:
-    taken = F.map_filter("members", lambda key, token: _goes_to(table, tables[table.parent], key, token))
     key, token = F.col("key"), F.col("token")
-    values = records.select(*LINEAGE, F.explode(taken).alias("key", "token"))
+    fields = records.select(*LINEAGE, F.explode("members").alias("key", "token"))
+    values = fields.where(_goes_to(table, tables[table.parent], key, token))
     if table.with_role(drafts.ELEMENT):
-        values = values.select(*LINEAGE, F.posexplode(documents.elements(tokens.to_json(token))).alias("key", "token"))
+        values = values.select(*LINEAGE, F.posexplode(documents.nested_elements(token)).alias("key", "token"))
         others = {drafts.POSITION: key + 1, drafts.ELEMENT: tokens.to_json(token)}
     else:
         others = {drafts.FAMILY_KEY: key, drafts.FAMILY_VALUE: tokens.to_text(token)}
@@ -175,7 +207,7 @@ def _column_values(rows: DataFrame, table: _Table) -> DataFrame:
     origins, names = table.with_role(drafts.ORIGINS).column_name, [field.column_name for field in table.fields]
     fields, name = _field_list(table), F.col("column_name")
     first_key = F.map_from_arrays(fields["column_name"], fields["source_keys"])[name][0]
-    sent_as = F.from_json(column_named(origins), "map<string, string>").alias("_sent_as")
+    sent_as = F.from_json(F.nullif(column_named(origins), F.lit("{}")), "map<string, string>").alias("_sent_as")
     cells = to_cells(rows.select(*LINEAGE, *map(column_named, names), sent_as), table.name, "_sent_as")
     return cells.withColumn("field_key", F.coalesce(F.col("_sent_as")[name], first_key))
 

@@ -24,17 +24,21 @@ _ENDINGS = {
 }
 
 
-def value_measures(token: Column, draw: Column) -> list[Column]:
-    """What `describe_field` reads, as aggregates over a key's tokens. The lowest `draw` picks the example."""
-    text = tokens.to_scalar_text(token)
+def value_measures(token: Column, value_class: Column) -> list[Column]:
+    """The figures that `describe_field` reads, as aggregates over a key's tokens of one class."""
+    plain_text = F.when(value_class == "text", token)
     return [
         F.count("*").alias("values"),
-        F.approx_count_distinct(token).alias("distinct_values"),
-        F.avg(F.regexp_count(text, F.lit(r"\S+"))).alias("mean_words"),
-        F.min_by(F.left(text, F.lit(_EXAMPLE_LENGTH)), F.when(text.isNotNull(), draw)).alias("example"),
+        F.approx_count_distinct(plain_text).alias("distinct_values"),
+        F.avg(F.regexp_count(plain_text, F.lit(r"\S+"))).alias("mean_words"),
     ]
 
 
+def as_example(token: Column) -> Column:
+    """A scalar as the `example` that `describe_field` quotes."""
+    return F.left(tokens.to_scalar_text(token), F.lit(_EXAMPLE_LENGTH))
+
+
 def describe_field(name: str, owner: str, profile: Row) -> str:
     """For instance "The carrier of the shipment: one of about 6 categories, such as 'post'." """
     *start, last = name.removeprefix("f_").split("_")

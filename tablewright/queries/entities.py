@@ -13,7 +13,7 @@ from tablewright.jobs.nesting import child_values, write_child_tables
 from tablewright.learning.classifier import agreed_labels, train_classifier
 from tablewright.learning.clustering import cluster_records
 from tablewright.learning.designer import learn_design
-from tablewright.learning.loader import learned_values, load_learned_tables, store_learned_design
+from tablewright.learning.loader import learned_values, load_learned_tables, store_learned_design, waiting_records
 from tablewright.learning.matcher import learn_columns
 from tablewright.operators.buffer import waiting
 from tablewright.operators.fields import explode_fields, with_keys
@@ -79,9 +79,11 @@ def learned_design_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting records into a learned design, and find every value again. The label is only for comparison."""
     data = Dataset(spark, data_dir)
     warehouse = data.trial_warehouse()
-    store_learned_design(warehouse)
+    with waiting_records(warehouse.snapshot()) as records:
+        store_learned_design(warehouse, records)
+        loaded = load_learned_tables(warehouse, records)
     labels = agreed_labels(data.labels()).select(F.col("id").alias("source_id"), "label")
-    return learned_values(load_learned_tables(warehouse)).join(labels, "source_id", "left")
+    return learned_values(loaded).join(labels, "source_id", "left")
 
 
 def child_tables_discovered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,17 @@ def test_only_standard_json_is_valid(texts):
     assert 1000 < sum(not row.valid for row in rows) < 3000
 
 
+def test_nested_tokens_read_like_their_json_text(spark, texts):
+    deep = "[" * 1200 + "]" * 1200
+    oversized = small_frame(spark, [(f'{{"a": {deep}, "b": {{"{"k" * 60_000}": {deep}}}}}',)], "text string")
+    values = texts.union(oversized).select(F.explode(documents.members(F.col("text"))).alias("key", "token"))
+    token, text = F.col("token"), tokens.to_json(F.col("token"))
+    direct = F.struct(documents.nested_members(token), documents.nested_elements(token)).alias("direct")
+    rows = fetch(values.select(direct, F.struct(documents.members(text), documents.elements(text)).alias("parsed")))
+    assert [row for row in rows if row.direct != row.parsed] == []
+    assert sum(any(row.direct.values()) for row in rows) > 1000
+
+
 def test_members_keep_their_type_and_spelling(texts):
     members = texts.select("text", F.explode(documents.members(F.col("text"))).alias("key", "token"))
     token = F.col("token")

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from tablewright.discovery.shapes import count_shapes
 from tablewright.discovery.values import scalar_values
 from tablewright.learning.classifier import load_classifier, train_classifier
-from tablewright.learning.clustering import fit_clusters
+from tablewright.learning.clustering import Clustering, fit_clusters
+from tablewright.learning.loader import learned_values, load_learned_tables, store_learned_design
 from tablewright.learning.matcher import learn_columns
+from tablewright.operators import fields
 from tablewright.operators.buffer import waiting
 from tablewright.operators.fields import explode_fields, records_with_keys
 from tablewright.queries import entities
@@ -19,7 +22,8 @@ from tablewright.sources.dataset import Dataset
 from tests.brute_force import values as v
 from tests.brute_force.designs import stored_value
 from tests.brute_force.entities import labels
-from tests.support.tables import Tables, assert_rows, fetch
+from tests.support.tables import Tables, assert_rows, fetch, staged, write_tables
+from tests.support.warehouses import fill, orders
 
 SAME_KIND = [
     {"customer_email", "email", "user"},
@@ -174,6 +178,31 @@ def test_a_learned_design_gives_back_every_value(spark, tables):
     check_learned_load(spark, tables)
 
 
+def test_designing_and_loading_share_one_parse_of_the_payloads(spark, tmp_path):
+    with patch.object(fields, "payload_members", wraps=fields.payload_members) as parse:
+        check_learned_load(spark, write_tables(tmp_path, staging_raw=orders(range(12), tags=["new", {"rank": 2}])))
+    assert parse.call_count == 1
+
+
+def test_records_go_to_the_same_cluster_whether_or_not_their_shape_is_looked_up(spark, monkeypatch):
+    monkeypatch.setattr("tablewright.learning.clustering._LOOKUP_SHAPES", 1)
+    expected = [*[(["a", "b"], 0)] * 3, *[(["c", "k" * 2000], 1)] * 4, (["b", "c"], 1), (["b"], 0), (["z"], 2)]
+    records = small_frame(spark, [(keys,) for keys, _ in expected], "keys array<string>")
+    assert_rows(Clustering([("a", "b"), ("b", "c"), ()], []).assign_records(records), expected)
+
+
+def test_a_cell_takes_only_what_reads_back_as_written_whatever_its_key(warehouse):
+    key, misfits = "it's a \\ ${key} é", ["07", "+7", " 7", "-0", 2**31, 7.5, True]
+    values = [*range(60), "7", -(2**31), 2**31 - 1, *misfits]
+    fill(warehouse, live=False, staging_raw=[staged(n, {key: value}) for n, value in enumerate(values)])
+    store_learned_design(warehouse)
+    places = ["column"] * (len(values) - len(misfits)) + ["overflow"] * len(misfits)
+    assert_rows(
+        learned_values(load_learned_tables(warehouse)).select("source_id", "field_key", "text_value", "place"),
+        [(n, key, str(value).lower(), places[n]) for n, value in enumerate(values)],
+    )
+
+
 def test_learned_tables_agree_with_the_labels_and_hold_most_values_in_columns(spark, sample):
     rows = check_learned_load(spark, sample)
     assert sum(row.place == "column" for row in rows) >= 0.85 * len(rows)
