@@ -43,7 +43,8 @@ def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, m
         fence: The band reaches this many times as far from the median log perplexity as the quartile
             on that side does. 7 gives Tukey's outer fences.
         min_ratio: However uniform a language is, its band spans the median divided and multiplied by this.
-            For a language of few documents it reaches further up.
+            For a language of few documents it reaches further up, to `upper_bound`, but only ordinary
+            documents are kept in that added stretch.
 
     Returns:
         `doc_id`, the counts of `Surface`, `kept`, `perplexity`, `lower_bound`, `upper_bound`, `lang`, `text_hash`.
@@ -56,7 +57,8 @@ def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, m
         model = train_ngram_model(counted, order, _ordinary_texts, pooled=has_unlabelled)
         scores = stash(model.score(rows.withColumn("half", 1 - half), SURFACE))
     bands = perplexity_bands(one_per_family(scores.where(_is_ordinary(scores))), fence, min_ratio)
-    in_band = F.coalesce(F.col("perplexity").between(F.col("lower_bound"), F.col("upper_bound")), F.lit(False))
+    highest = F.when(_is_ordinary(scores), F.col("upper_bound")).otherwise(F.col("strict_bound"))
+    in_band = F.coalesce(F.col("perplexity").between(F.col("lower_bound"), highest), F.lit(False))
     return scores.join(broadcast_if_small(bands), _MODEL, "left").select(
         "doc_id",
         *Surface._fields,
@@ -70,7 +72,10 @@ def judge_quality(documents: DataFrame, *, order: int = 5, fence: float = 7.0, m
 
 
 def perplexity_bands(scores: DataFrame, fence: float, min_ratio: float) -> DataFrame:
-    """The `lower_bound` and `upper_bound` of each `lang` and `half`, from the `perplexity` of all its rows."""
+    """The `lower_bound` and `upper_bound` of each `lang` and `half`, from the `perplexity` of all its rows.
+
+    `strict_bound` is the upper bound without the allowance for a model of few documents.
+    """
     spread = quantiles(scores, _MODEL, F.log("perplexity"), low=0.25, median=0.5, high=0.75)
     median, least = F.col("median"), F.lit(math.log(min_ratio))
     # A model of few documents has not met the notices and quotations that ordinary ones hold now and then.
@@ -79,6 +84,7 @@ def perplexity_bands(scores: DataFrame, fence: float, min_ratio: float) -> DataF
         *_MODEL,
         F.exp(median - F.greatest(fence * (median - F.col("low")), least)).alias("lower_bound"),
         F.exp(median + F.greatest(fence * (F.col("high") - median), least * inexperience)).alias("upper_bound"),
+        F.exp(median + F.greatest(fence * (F.col("high") - median), least)).alias("strict_bound"),
     )
 
 
